@@ -1,0 +1,49 @@
+"""Which elements a page's own styles hide.
+
+Covers the ``hidden`` attribute, inline styles, and rules of embedded style sheets whose selector is
+a tag name, classes and an id, such as ``div.promo``. Rules with other selectors, rules inside
+at-rules and linked sheets are left out.
+"""
+
+import re
+from collections.abc import Callable
+
+_NEVER_SHOWN = frozenset(("head", "iframe", "noscript", "template", "title"))
+_HIDING_VALUES = {"display": ("none",), "visibility": ("hidden", "collapse")}
+
+_SHEET = re.compile(r"<!--.*?-->|<script\b.*?</script|<style\b[^>]*>(.*?)</style", re.I | re.S)
+_IGNORED = re.compile(r"/\*.*?\*/|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})", re.S)
+_SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]++)*+")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
+
+_INLINE_SPECIFICITY = (float("inf"),)
+
+
+def hidden_test(html: str) -> Callable[[str, dict[str, str]], bool]:
+    """A test of an element's name and attributes against the styles of the page ``html``."""
+    rules = []
+    for rule in _IGNORED.sub("", "".join(_SHEET.findall(html))).split("}"):
+        selectors, _, body = rule.partition("{")
+        declarations = _DECLARATION.findall(body.lower())
+        for selector in map(str.strip, selectors.split(",")):
+            if declarations and selector and _SELECTOR.fullmatch(selector):
+                parts = re.findall(r"[.#]?[\w-]+", selector)
+                needs = {part if part[0] in ".#" else part.lower() for part in parts}
+                specificity = (selector.count("#"), selector.count("."), len(parts))
+                rules.append((needs, specificity, declarations))
+
+    def is_hidden(name: str, attributes: dict[str, str]) -> bool:
+        classes = (f".{word}" for word in attributes.get("class", "").split())
+        traits = {name, f"#{attributes.get('id', '')}", *classes}
+        inline = _DECLARATION.findall(attributes.get("style", "").lower())
+        cascade = [
+            ((bool(important), specificity), style, value)
+            for needs, specificity, declarations in [*rules, (set(), _INLINE_SPECIFICITY, inline)]
+            if needs <= traits
+            for style, value, important in declarations
+        ]
+        styles = {"display": "none"} if "hidden" in attributes else {}
+        styles.update(entry[1:] for entry in sorted(cascade, key=lambda entry: entry[0]))
+        return name in _NEVER_SHOWN or any(v in _HIDING_VALUES[k] for k, v in styles.items())
+
+    return is_hidden
