@@ -6,6 +6,7 @@ ends inside a block) stays where it was written.
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from html import unescape
@@ -76,8 +77,10 @@ _XML_NAME = re.compile(r"(?!xmlns)[a-z][a-z0-9_.-]{0,200}")
 _XML_UNSAFE = re.compile(r'[&<>"\x00-\x1f\ufffe\uffff]')
 _XML_ESCAPES = {char: f"&#{ord(char)};" for char in '&<>"\t\n\r'}
 
-# Browsers stop nesting at this depth; Java's XML parser refuses more attributes than this.
+# Bounds on structure, never on text. Browsers, too, stop nesting and reopening elements, and
+# Java's XML parser refuses an element with more attributes.
 _MAX_DEPTH = 512
+_MAX_REOPENED = 8
 _MAX_ATTRIBUTES = 9_999
 
 
@@ -140,7 +143,8 @@ class _Page:
     def __init__(self, text_mode, read_tag, is_hidden):
         self.in_lines, self.read_tag, self.is_hidden = text_mode != RAW, read_tag, is_hidden
         self.xml, self.text, self.hrefs, self.text_length = [], [], [], 0
-        self.names, self.elements, self.interrupted_formatting = [], [], []
+        self.names, self.elements = [], []
+        self.interrupted_formatting = deque(maxlen=_MAX_REOPENED)
         self.in_body = self.muted = False
 
     def start_tag(self, name, source):
@@ -246,9 +250,8 @@ class _Page:
             name = self.names[depth]
             if name in ended:
                 while len(self.names) > depth + 1:
-                    tag = (self.names[-1], self.elements[-1][0])
-                    if tag[0] in _FORMATTING and self.interrupted_formatting.count(tag) < 3:
-                        self.interrupted_formatting.append(tag)
+                    if self.names[-1] in _FORMATTING:
+                        self.interrupted_formatting.append((self.names[-1], self.elements[-1][0]))
                     self.close()
                 if name in _SCOPE or name in _TABLE_PARTS:
                     self.interrupted_formatting.clear()

@@ -30,6 +30,9 @@ DEFAULT_PAY = 35_000.0
 
 _HASHED_FEATURES = 1 << 16
 
+# Most hashed features never occur. Adding the usual 1 to each would drown the smaller roles' words.
+_SMOOTHING = 0.05
+
 
 def estimate_pay(postings: DataFrame, test_from: date) -> DataFrame:
     """Each advert's ``stated_pay`` and an ``estimated_pay`` from its title, place and board.
@@ -84,7 +87,8 @@ def classify_roles(postings: DataFrame, test_from: date) -> DataFrame:
     if not learned:
         return featured.select(*result, F.lit("other").alias("predicted_role"))
     roles = string_array(learned)
-    model = NaiveBayes().fit(training.withColumn("label", F.array_position(roles, F.col("title_role")) - 1))
+    label = F.array_position(roles, F.col("title_role")) - 1
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(training.withColumn("label", label))
     predicted = roles[F.col("prediction").cast("int")].alias("predicted_role")
     return model.transform(featured).select(*result, predicted)
 
