@@ -59,7 +59,8 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
     """For every usable place, the adverts and distinct companies within ``radius_km`` of it.
 
     Adverts lie at gazetteer points, so distances are taken between points only, and only between
-    those in neighbouring grid cells.
+    those in neighbouring grid cells. A company has at most one row per point, and these are brought
+    together before they fan out to the places in reach, so the fan-out is never shuffled.
     """
     point = ["latitude", "longitude"]
     latitude, longitude = (F.col(name).cast("double") for name in point)
@@ -75,13 +76,22 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
         places.withColumn("cell", F.explode(cells_in_reach(*own, radius_km)))
         .join(points, "cell")
         .where(distance_km(*own, latitude, longitude) <= radius_km)
-        .select("place_id", *point)
+        .groupBy(*point)
+        .agg(F.collect_list("place_id").alias("place_ids"))
+    )
+    employers = (
+        geocode(adverts, gazetteer)
+        .groupBy("company_name", *point)
+        .count()
+        .repartition(adverts.sparkSession.sparkContext.defaultParallelism, "company_name")
     )
-    employers = geocode(adverts.groupBy("location", "company_name").count(), gazetteer)
     counts = (
-        employers.join(in_reach, point)
+        join_null_safe(employers, in_reach, point, "left")
+        .select("company_name", "count", F.explode_outer("place_ids").alias("place_id"))
+        .groupBy("company_name", "place_id")
+        .agg(F.sum("count").alias("count"))
         .groupBy("place_id")
-        .agg(F.sum("count").alias("adverts"), F.count_distinct("company_name").alias("companies"))
+        .agg(F.sum("count").alias("adverts"), F.count("company_name").alias("companies"))
     )
     return places.select("place_id").join(counts, "place_id", "left").fillna(0)
 

@@ -1,13 +1,13 @@
 """Finding search terms in titles and descriptions, and the boards' date filter."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from advertmart.functions.dates import start_of
-from advertmart.functions.text import string_array
 from advertmart.operators.adverts import dated_sightings
 
 # Up to this many terms are built into the plan and tried one by one; more are joined.
@@ -36,12 +36,12 @@ def find_terms(
     Case does not matter and every character of a term is literal. With ``whole_words`` no ASCII
     letter or digit may touch the term.
     """
-    terms = terms.select("term").where("term != ''").distinct()
+    needles = _distinct_terms(terms).withColumn("needle", F.lower("term"))
     texts = rows.select(*keep, F.lower(text_column).alias("text"))
-    few = terms.take(max_inline_terms + 1)
+    few = needles.take(max_inline_terms + 1)
     if len(few) <= max_inline_terms:
-        return _try_each(texts, [row.term for row in few], whole_words).select("term", *keep)
-    return _join_on_anchors(texts, terms, whole_words).select("term", *keep).distinct()
+        return _try_each(texts, few, whole_words).select("term", *keep)
+    return _join_on_anchors(texts, needles, whole_words).select("term", *keep).distinct()
 
 
 def monthly_term_demand(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -57,9 +57,7 @@ def monthly_term_demand(postings: DataFrame, terms: DataFrame) -> DataFrame:
     totals = rows.groupBy("month").agg(F.count_distinct("job_url").alias("total"))
     calendar = totals.agg(F.collect_list(F.struct("month", "total"))).scalar()
     return (
-        terms.select("term")
-        .where("term != ''")
-        .distinct()
+        _distinct_terms(terms)
         .withColumn("calendar", calendar)
         .select("term", F.inline("calendar"))
         .join(mentions, ["term", "month"], "left")
@@ -68,20 +66,26 @@ def monthly_term_demand(postings: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def _try_each(texts: DataFrame, terms: Sequence[str], whole_words: bool) -> DataFrame:
+def _distinct_terms(terms: DataFrame) -> DataFrame:
+    return terms.select("term").where("term != ''").distinct()
+
+
+def _try_each(texts: DataFrame, needles: Sequence[Row], whole_words: bool) -> DataFrame:
     """No shuffle: the cheap substring test rules out most terms before any pattern is tried."""
-    candidates = texts.select("*", F.explode(string_array(terms)).alias("term"))
-    found = candidates.where("contains(text, lower(term))")
-    if not whole_words:
-        return found
-    literal = F.regexp_replace(F.lower("term"), r"\p{Punct}", r"\\$0")
-    pattern = F.concat(F.lit(_NO_WORD_BEFORE), literal, F.lit(_NO_WORD_AFTER))
-    return found.where(F.regexp_like("text", pattern))
+    text = F.col("text")
+
+    def term_if_found(term: str, needle: str) -> Column:
+        found = text.contains(needle)
+        if whole_words:
+            found &= text.rlike(_NO_WORD_BEFORE + re.escape(needle) + _NO_WORD_AFTER)
+        return F.when(found, term)
+
+    found = F.array(*(term_if_found(*needle) for needle in needles)).cast("array<string>")
+    return texts.withColumn("term", F.explode(F.array_compact(found)))
 
 
-def _join_on_anchors(texts: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+def _join_on_anchors(texts: DataFrame, needles: DataFrame, whole_words: bool) -> DataFrame:
     """Cut the texts into overlapping windows and equi-join on the first letters of each term."""
-    needles = terms.selectExpr("term", "lower(term) AS needle")
     needles = needles.withColumn("anchor", F.left("needle", F.lit(_MAX_ANCHOR_LENGTH)))
     longest, anchor_lengths = needles.agg(
         F.max(F.length("needle")), F.collect_set(F.length("anchor"))

@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and a way to run several actions on it at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -29,6 +30,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of ``settings`` that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark looks up each file that it is given by name in a task of its own; use one per core."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

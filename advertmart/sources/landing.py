@@ -12,6 +12,7 @@ from advertmart.functions.urls import site_from_url
 from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
+from advertmart.session import default_settings, listing_settings
 from advertmart.sources.csv_records import WHOLE_FILE_BYTES, literal_path, read_records
 from advertmart.sources.listing import list_files
 
@@ -107,7 +108,8 @@ class LandingStore:
         chosen = self.folders().select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
         named = chosen.dropna().take(max_named + 1)
         if 0 < len(named) <= max_named:
-            return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
+            with default_settings(self.spark, listing_settings(self.spark)):
+                return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
         return self.files().join(chosen, "path", "left_semi")
 
     def arriving_files(self, max_files_per_batch: int) -> DataFrame:

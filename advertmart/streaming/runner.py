@@ -1,11 +1,10 @@
 """Starting the streaming jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from advertmart.session import default_settings, listing_settings
+
 # Rows may be weeks late and still count, so state is not expired. It is kept on disk, where it
 # can outgrow memory, and only its changes are uploaded with each batch.
 _STATE_SETTINGS = {
@@ -25,18 +24,6 @@ def start_stream(
     ``every``, keeps running.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_configured(spark, _STATE_SETTINGS):
+    # A stream copies the session's settings as it starts, so they need to last only that long.
+    with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to last only that long."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
