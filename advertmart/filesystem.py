@@ -1,6 +1,9 @@
 """Questions about paths, answered by the file system that Spark itself uses for them."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -32,3 +35,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` or, if there is none, one that Spark knows to be empty."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(literal_path(path))

@@ -1,4 +1,4 @@
-"""Site names and absolute links."""
+"""Site names, landing paths and absolute links."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def site_from_url(url: Column) -> Column:
     return F.nullif(F.regexp_extract(url, r"\.([^.]+)\.", 1), F.lit(""))
 
 
+def landing_path(site: Column, day: Column, file_name: Column) -> Column:
+    """Where a board's file of a run day is uploaded: 'site/year/month/day/name', unpadded."""
+    return F.format_string("%s/%d/%d/%d/%s", site, F.year(day), F.month(day), F.day(day), file_name)
+
+
 def resolve_url(base: Column, link: Column) -> Column:
     """Make ``link`` absolute against ``base`` (RFC 3986, 5.2), leaving case and escapes alone."""
 

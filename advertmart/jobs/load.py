@@ -5,7 +5,6 @@ members and facts that are not stored yet, and it adds the facts last. A replay
 nothing, and a load that stopped halfway is finished by repeating it.
 """
 
-from collections.abc import Mapping
 from enum import Enum
 from functools import partial
 
@@ -13,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.functions.identity import content_uuid
+from advertmart.jobs.reach import BatchReach
 from advertmart.operators.geocoding import geocode
 from advertmart.operators.joins import union_by_name
-from advertmart.operators.keys import verify_keys
+from advertmart.operators.keys import verify_new_facts
 from advertmart.operators.members import (
     dimension_keys,
     first_seen,
+    highest_ids,
     keyed_postings,
     merge_members,
     number_members,
@@ -42,7 +43,6 @@ from advertmart.schema import (
     LANDING,
     LOCATION,
     POSTING_FIELDS,
-    PRIMARY_KEYS,
     WEBSITE,
     Dimension,
 )
@@ -73,8 +73,8 @@ def next_load_kind(warehouse: Warehouse) -> LoadKind:
 class Loader:
     """Loads batches into ``warehouse``, giving new locations and boards their attributes.
 
-    A load fails on any repeated or null primary key in a dimension. Set ``unrepaired`` for a
-    warehouse that is known to hold some from earlier days; the batch's own keys are still checked.
+    A load fails if one of its facts would point to an id that several dimension rows share. Set
+    ``unrepaired`` for a warehouse that is known to hold such ids from earlier days.
     """
 
     def __init__(
@@ -101,12 +101,10 @@ class Loader:
         with scratch_scope(spark):
             facts, *_ = run_together(
                 spark,
-                partial(self._merge_dimensions, accepted, kind, delivery),
+                partial(self._prepare_facts, accepted, kind, delivery),
                 partial(warehouse.replace, LANDING, accepted),
                 partial(self._quarantine, batch),
             )
-            dimensions = {d.table: warehouse.scan(d.table) for d in DIMENSIONS}
-            verify_keys({**dimensions, FACT: facts}, [FACT] if self.unrepaired else PRIMARY_KEYS)
             warehouse.append(FACT, facts)
         warehouse.create_views()
         return kind
@@ -131,42 +129,40 @@ class Loader:
             return with_website_url(members, self.board_settings)
         return date_rows(members) if dimension == DATE else members
 
-    def _merge_dimensions(
+    def _prepare_facts(
         self, accepted: DataFrame, kind: LoadKind, delivery: str | None
     ) -> DataFrame:
-        """Store the batch's new members and return its new facts, as a scratch table."""
-        warehouse = self.warehouse
+        """Store the batch's new members and return its new facts, checked, as a scratch table."""
         columns = ["ingest_seq", *POSTING_FIELDS, *filter(None, [delivery])]
         keyed = materialize(keyed_postings(accepted.select(*columns)))
-        seen = first_seen(keyed, DIMENSIONS)
-        if kind is LoadKind.FIRST:
-            numbered = number_members(seen)
-        else:
-            stored = union_by_name(dimension_keys(warehouse.scan(d.table), d) for d in DIMENSIONS)
-            numbered = merge_members(seen, stored)
-        members = split_members(numbered, DIMENSIONS)
-        lookups = {**members, DATE: with_date_uuids(members[DATE], warehouse.scan(DATE.table))}
+        reach = BatchReach(self.warehouse, keyed)
+        members = split_members(self._assign_ids(keyed, reach, kind), DIMENSIONS)
+
+        lookups = {**members, DATE: with_date_uuids(members[DATE], reach.dates())}
+        facts = fact_rows(keyed, lookups, delivery)
+        if kind is LoadKind.INCREMENTAL:
+            facts = facts.join(reach.fact_ids(members[DATE]).distinct(), "unique_id", "left_anti")
         facts, *_ = run_together(
-            warehouse.spark,
-            partial(self._new_facts, keyed, lookups, delivery),
-            *(partial(self._append_members, d, members[d], accepted) for d in DIMENSIONS),
+            self.warehouse.spark,
+            partial(materialize, facts),
+            *(partial(self._add_members, d, members[d], accepted) for d in DIMENSIONS),
         )
+        verify_new_facts(facts, reach.primary_keys(facts), shared_ids_allowed=self.unrepaired)
         return facts
 
-    def _append_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
+    def _assign_ids(self, keyed: DataFrame, reach: BatchReach, kind: LoadKind) -> DataFrame:
+        seen = first_seen(keyed, DIMENSIONS)
+        if kind is LoadKind.FIRST:
+            return number_members(seen)
+        stored = union_by_name(dimension_keys(self.warehouse.scan(d.table), d) for d in DIMENSIONS)
+        return merge_members(seen, reach.members(seen), highest_ids(stored))
+
+    def _add_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
         new = members.where("is_new")
         if dimension == DESCRIPTION:
             new = with_descriptions(new, accepted)
         self.warehouse.append(dimension.table, self.with_attributes(dimension, new))
 
-    def _new_facts(
-        self, keyed: DataFrame, members: Mapping[Dimension, DataFrame], delivery: str | None
-    ) -> DataFrame:
-        stored = self.warehouse.scan(FACT).select("unique_id")
-        if self.unrepaired:
-            stored = stored.distinct()
-        return materialize(fact_rows(keyed, members, delivery).join(stored, "unique_id", "left_anti"))
-
     def _quarantine(self, batch: DataFrame) -> None:
         """Set misfits aside whole. A record is known by its origin and values, and kept once."""
         origin = ["file_path", "row_in_file"] if "file_path" in batch.columns else ["ingest_seq"]

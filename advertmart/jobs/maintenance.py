@@ -12,6 +12,7 @@ from advertmart.jobs.load import Loader
 from advertmart.operators.members import (
     dimension_keys,
     first_seen,
+    highest_ids,
     keyed_members,
     keyed_postings,
     merge_members,
@@ -54,9 +55,8 @@ def upsert_members(postings: DataFrame, export_dir: str) -> DataFrame:
     """Append the postings' new text values to the members in ``export_dir``; return those rows."""
     spark = postings.sparkSession
     stored = read_table(spark, export_dir, "stored_members")
-    text_members = stored.where(F.col("dim_name").isin([d.table for d in TEXT_DIMENSIONS]))
     batch = first_seen(keyed_postings(postings), TEXT_DIMENSIONS)
-    new = merge_members(batch, keyed_members(text_members)).where("is_new")
+    new = merge_members(batch, keyed_members(stored), highest_ids(stored)).where("is_new")
     added = materialize(with_values(new, postings).select(*stored.columns))
     write_input_table(added, export_dir, "stored_members", mode="append")
     return added
@@ -65,8 +65,8 @@ def upsert_members(postings: DataFrame, export_dir: str) -> DataFrame:
 def upsert_dates(postings: DataFrame, export_dir: str) -> DataFrame:
     """Append the postings' new times to the dates in ``export_dir``; return the id of every time."""
     stored = dimension_keys(read_table(postings.sparkSession, export_dir, "stored_dates"), DATE)
-    times = as_dimension(merge_members(first_seen(postings, [DATE]), stored), DATE)
-    times = materialize(times.select(DATE.field, DATE.id_column, "is_new"))
+    merged = merge_members(first_seen(postings, [DATE]), stored, highest_ids(stored))
+    times = materialize(as_dimension(merged, DATE).select(DATE.field, DATE.id_column, "is_new"))
     added = times.where("is_new").withColumn("date_uuid", date_uuid(F.col(DATE.field)))
     write_input_table(added, export_dir, "stored_dates", mode="append")
     return times

@@ -1,6 +1,7 @@
 """Joins and unions with the warehouse's rules for nulls and missing columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def within_span_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
+    """Whether the wall-clock time ``column`` is within ``margin`` of the span it has in ``rows``.
+
+    The ends are constants, so as a filter before a join this skips whole Parquet files.
+    """
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+    leeway = F.expr(f"INTERVAL {margin // timedelta(microseconds=1)} MICROSECONDS")
+    return F.col(column).between(first - leeway, last + leeway)
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

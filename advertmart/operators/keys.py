@@ -4,7 +4,7 @@ Keys and the facts that point to them are counted in one aggregate rather than j
 that most facts share is reduced inside each task.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from advertmart.operators.joins import stack, union_by_name
 from advertmart.schema import FACT, FOREIGN_KEYS, PRIMARY_KEYS
 
 _KEY = ("table_name", "key_value")
+_BROKEN_PRIMARY = "(holders > 1 OR (holders > 0 AND key_value IS NULL))"
+_ORPHAN = "(holders = 0 AND key_value IS NOT NULL)"
 _EXAMPLES_IN_ERROR = 10
 
 
@@ -29,6 +31,11 @@ def primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def foreign_keys(facts: DataFrame) -> DataFrame:
+    """``table_name`` and ``key_value``, as text, for each dimension that each fact points to."""
+    return facts.select(stack(*_KEY, {name: f"string({c})" for name, c in FOREIGN_KEYS.items()}))
+
+
 def primary_key_violations(keys: DataFrame) -> DataFrame:
     """The keys that are null or repeated, with the ``row_count`` that holds each."""
     counts = keys.groupBy(*_KEY).agg(F.count("*").alias("row_count"))
@@ -37,15 +44,14 @@ def primary_key_violations(keys: DataFrame) -> DataFrame:
 
 def foreign_key_report(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """One row for each of the fact's foreign keys. A null key is counted but breaks nothing."""
-    orphan = "key_value IS NOT NULL AND holders = 0"
     counts = (
         _key_usage(facts, keys)
         .groupBy(F.col("table_name").alias("dim_name"))
         .agg(
             F.expr("sum(facts) FILTER (WHERE key_value IS NOT NULL) AS checked_rows"),
             F.expr("sum(facts) FILTER (WHERE key_value IS NULL) AS null_rows"),
-            F.expr(f"sum(facts) FILTER (WHERE {orphan}) AS orphan_rows"),
-            F.expr(f"count_if({orphan}) AS orphan_keys"),
+            F.expr(f"sum(facts) FILTER (WHERE {_ORPHAN}) AS orphan_rows"),
+            F.expr(f"count_if({_ORPHAN}) AS orphan_keys"),
         )
     )
     names = stack("fact_column", "dim_name", {c: f"'{table}'" for table, c in FOREIGN_KEYS.items()})
@@ -53,15 +59,24 @@ def foreign_key_report(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return report.selectExpr("fact_column", *counts.columns, "orphan_rows = 0 AS holds")
 
 
-def verify_keys(tables: Mapping[str, DataFrame], unique: Collection[str] = PRIMARY_KEYS) -> None:
-    """Raise ``KeyViolation`` unless all foreign keys, and the primary keys of ``unique``, hold."""
-    broken_primary = F.col("table_name").isin(*unique) & F.expr(
-        "holders > 1 OR (holders > 0 AND key_value IS NULL)"
-    )
-    broken_foreign = F.expr("holders = 0 AND key_value IS NOT NULL")
+def verify_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``KeyViolation`` unless all eight primary and seven foreign keys hold."""
     usage = _key_usage(tables[FACT], primary_keys(tables))
-    violations = usage.where(broken_primary | broken_foreign).orderBy(*_KEY)
-    if examples := violations.take(_EXAMPLES_IN_ERROR):
+    _raise_on_any(usage.where(f"{_BROKEN_PRIMARY} OR {_ORPHAN}"))
+
+
+def verify_new_facts(
+    facts: DataFrame, dimension_keys: DataFrame, shared_ids_allowed: bool = False
+) -> None:
+    """Raise ``KeyViolation`` unless each fact has a key of its own and points to exactly one row of
+    every dimension, or, with ``shared_ids_allowed``, to at least one."""
+    usage = _key_usage(facts, dimension_keys.union(primary_keys({FACT: facts})))
+    must_be_unique = f"table_name = '{FACT}' OR (facts > 0 AND NOT {shared_ids_allowed})"
+    _raise_on_any(usage.where(f"(({must_be_unique}) AND {_BROKEN_PRIMARY}) OR {_ORPHAN}"))
+
+
+def _raise_on_any(violations: DataFrame) -> None:
+    if examples := violations.orderBy(*_KEY).take(_EXAMPLES_IN_ERROR):
         raise KeyViolation(
             "; ".join(
                 f"key {row.key_value} of {row.table_name} is held by {row.holders} rows"
@@ -72,9 +87,8 @@ def verify_keys(tables: Mapping[str, DataFrame], unique: Collection[str] = PRIMA
 
 def _key_usage(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """For each key, the rows that hold it (``holders``) and the ``facts`` that point to it."""
-    pointers = facts.select(stack(*_KEY, {t: f"string({c})" for t, c in FOREIGN_KEYS.items()}))
     return (
-        union_by_name([keys.withColumn("is_held", F.lit(True)), pointers])
+        union_by_name([keys.withColumn("is_held", F.lit(True)), foreign_keys(facts)])
         .groupBy(*_KEY)
         .agg(F.count("is_held").alias("holders"), F.expr("count_if(is_held IS NULL) AS facts"))
     )

@@ -14,7 +14,7 @@ from advertmart.functions.identity import compact_key
 from advertmart.functions.text import string_array
 from advertmart.operators.joins import join_null_safe, stack, union_by_name
 from advertmart.operators.ordering import number_rows
-from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, TEXT_DIMENSIONS, Dimension
+from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, TEXT_DIMENSIONS, Dimension
 
 MEMBER = ("dim_name", "member_key")
 
@@ -54,11 +54,17 @@ def number_members(batch: DataFrame) -> DataFrame:
     return numbered.withColumn("is_new", F.lit(True))
 
 
-def merge_members(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def highest_ids(stored: DataFrame) -> DataFrame:
+    """The ``highest`` id of each of the seven dimensions that has stored members."""
+    members = stored.where(F.col("dim_name").isin([dimension.table for dimension in DIMENSIONS]))
+    return members.groupBy("dim_name").agg(F.max("member_id").alias("highest"))
+
+
+def merge_members(batch: DataFrame, stored: DataFrame, highest: DataFrame) -> DataFrame:
     """Give the members from ``first_seen`` their ids in dimensions that already hold ``stored``.
 
     A known member takes the lowest id stored for it. The others are ``is_new`` and follow the
-    highest stored id in order of first appearance; gaps are never filled.
+    ``highest_ids`` in order of first appearance; gaps are never filled.
     """
     matched = (
         union_by_name([batch, stored.select(*MEMBER, "member_id")])
@@ -68,7 +74,7 @@ def merge_members(batch: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("is_new", F.isnull("stored_id"))
     )
     ranked = number_rows(matched, "member_id", ["first_seq"], ["dim_name", "is_new"], few_groups=True)
-    moved = _above_stored_ids(ranked, stored)
+    moved = _moved_above(ranked, highest)
     return moved.withColumn("member_id", F.coalesce("stored_id", "member_id")).drop("stored_id")
 
 
@@ -99,7 +105,7 @@ def offset_and_union(postings: DataFrame, stored: DataFrame) -> DataFrame:
     """
     batch = number_members(first_seen(keyed_postings(postings), TEXT_DIMENSIONS))
     known = keyed_members(stored.where("member_id IS NOT NULL")).select(*MEMBER).distinct()
-    unknown = join_null_safe(_above_stored_ids(batch, stored), known, MEMBER, "left_anti")
+    unknown = join_null_safe(_moved_above(batch, highest_ids(stored)), known, MEMBER, "left_anti")
     sides = {"stored": lowest_ids(stored), "batch": with_values(unknown, postings)}
     return union_by_name(
         side.select("dim_name", "member_value", "member_id", F.lit(origin).alias("origin"))
@@ -132,9 +138,7 @@ def overlap_counts(
     )
 
 
-def _above_stored_ids(members: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each dimension's highest stored id to ``member_id``. There is one such id per table."""
-    highest = stored.groupBy("dim_name").agg(F.max("member_id").alias("highest"))
+def _moved_above(members: DataFrame, highest: DataFrame) -> DataFrame:
     moved = F.expr("member_id + coalesce(highest, 0)")
     joined = members.join(F.broadcast(highest), "dim_name", "left")
     return joined.withColumn("member_id", moved).drop("highest")

@@ -11,6 +11,7 @@ from advertmart.operators.crawl import (
     crawl,
     first_listings,
     ranked_in_search,
+    unlinked_adverts,
     visit_adverts,
 )
 from advertmart.operators.pages import (
@@ -79,6 +80,12 @@ def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("page_id", "position", "website_name", "job_url")
 
 
+def unlinked_advert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored adverts that no result page links to, and that no search will therefore find."""
+    adverts = read_table(spark, data_dir, "advert_pages")
+    return unlinked_adverts(extract_card_links(spark, data_dir), adverts)
+
+
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search's result pages, followed to the very end regardless of page limits."""
     pages = _crawl(spark, data_dir, page_limits=False, cards=False).pages

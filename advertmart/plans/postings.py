@@ -13,6 +13,7 @@ from advertmart.plans.inputs import MARKERS_SQL, WITH_INPUTS, clean_postings, ra
 from advertmart.schema import POSTING, POSTING_FIELDS, TEXT_FIELDS, declared_width
 from advertmart.scratch import new_folder
 from advertmart.sources.catalog import write_validated
+from advertmart.sources.landing import with_folder
 from advertmart.sources.tables import read_table
 
 
@@ -72,6 +73,24 @@ SELECT job_url,
 FROM postings WHERE job_url IS NOT NULL GROUP BY job_url"""
 
 
+def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file that each site's run of each day is due to upload, and the records it must hold."""
+    filed = with_folder(raw_postings(spark, data_dir), read_table(spark, data_dir, "job_boards"))
+    runs = filed.groupBy("site", "load_date").agg(F.count("*").alias("records"))
+    file_name = F.concat("site", F.lit("_jobs.csv"))
+    return runs.withColumn("file_path", urls.landing_path(runs.site, runs.load_date, file_name))
+
+
+LANDING_PATHS_SQL = r"""
+WITH filed AS (
+    SELECT coalesce(nullif(regexp_extract(website_url, '\.([^.]+)\.', 1), ''), 'unknown') AS site,
+        load_date
+    FROM job_postings LEFT JOIN job_boards USING (website_name))
+SELECT site, load_date, count(*) AS records,
+    site || strftime(load_date, '/%Y/%-m/%-d/') || site || '_jobs.csv' AS file_path
+FROM filed GROUP BY site, load_date"""
+
+
 def filter_recent_postings(
     spark: SparkSession,
     data_dir: str,
@@ -91,8 +110,7 @@ FROM job_postings WHERE date_extracted BETWEEN TIMESTAMP '2024-04-23' AND TIMEST
 
 def match_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting once for every search term that its title contains, ignoring case."""
-    titled = raw_postings(spark, data_dir)
-    titled = titled.where(~is_marker(F.col("job_title")))
+    titled = raw_postings(spark, data_dir).where(~is_marker(F.col("job_title")))
     terms = read_table(spark, data_dir, "search_terms")
     return find_terms(titled, "job_title", terms, keep=["ingest_seq", "job_title", "job_url"])
 

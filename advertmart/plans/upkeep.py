@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from advertmart.jobs.maintenance import repair_export
 from advertmart.operators.keys import foreign_key_report, primary_key_violations, primary_keys
 from advertmart.operators.repair import mark_repeats, renumber_ids
+from advertmart.operators.star import member_usage
 from advertmart.operators.views import star_listing, with_date_position
 from advertmart.schema import FACT, FOREIGN_KEYS, ID_COLUMNS, TEXT_DIMENSIONS
 from advertmart.scratch import new_folder
@@ -68,6 +69,18 @@ FROM (
     JOIN stored_members u ON u.dim_name = 'dim_job_url' AND u.member_id = job_url_id)"""
 
 
+def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored member with the number of facts that point to it, to find the unused ones."""
+    return member_usage(KeyExport.read(spark, data_dir).tables())
+
+
+DIMENSION_MEMBER_USAGE_SQL = " UNION ALL ".join(
+    f"""SELECT *, (SELECT count(*) FROM stored_facts WHERE {d.id_column} = member_id) AS fact_count
+        FROM stored_members WHERE dim_name = '{d.table}'"""
+    for d in TEXT_DIMENSIONS
+)
+
+
 def dedup_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored member with the lowest id of its value, to which its own id gives way."""
     return mark_repeats(KeyExport.read(spark, data_dir).members)

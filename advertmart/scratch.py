@@ -11,9 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from advertmart.filesystem import child_names, hadoop_path
+from advertmart.filesystem import hadoop_path, read_or_empty
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,18 +56,7 @@ def read_split(
 ) -> dict[str, DataFrame]:
     """Read ``rows`` back from ``path``, where they were written partitioned by ``column``."""
     spark, schema = rows.sparkSession, rows.drop(column).schema
-    written = child_names(spark, path)
-    return {
-        name: spark.read.schema(schema).parquet(f"{path}/{column}={name}")
-        if f"{column}={name}" in written
-        else no_rows(spark, schema)
-        for name in names
-    }
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the planner knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return {name: read_or_empty(spark, f"{path}/{column}={name}", schema) for name in names}
 
 
 @contextmanager

@@ -5,12 +5,12 @@ rewrites line ends inside quoted fields, and cannot split a file whose fields sp
 Spark's file sources deliver the text and built-in functions cut it by the rules of RFC 4180.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from advertmart.filesystem import literal_path
 from advertmart.operators.joins import join_null_safe
 from advertmart.operators.ordering import running_total
 from advertmart.scratch import materialize
@@ -22,11 +22,6 @@ _FIELD = r'(?>"[^"]*")*+(?>[^,\r\n]+|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 
-def literal_path(path: str) -> str:
-    """``path`` with the characters escaped that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def read_records(
     files: DataFrame, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -36,6 +31,7 @@ def read_records(
     column that it lacks is null and others are ignored. Empty lines are skipped.
     """
     records = _whole_file_records(files.where(F.col("length") <= whole_file_bytes), columns)
+    # Spark's readers take paths as a list. It has at most one entry per ``whole_file_bytes`` read.
     large_files = files.where(F.col("length") > whole_file_bytes).select("path").collect()
     if large_files:
         paths = [literal_path(file.path) for file in large_files]

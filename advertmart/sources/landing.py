@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmart.filesystem import qualified
+from advertmart.filesystem import literal_path, qualified
 from advertmart.functions.dates import parse_time
 from advertmart.functions.text import MISSING_MARKERS
 from advertmart.functions.urls import site_from_url
@@ -13,7 +13,7 @@ from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
 from advertmart.session import default_settings, listing_settings
-from advertmart.sources.csv_records import WHOLE_FILE_BYTES, literal_path, read_records
+from advertmart.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from advertmart.sources.listing import list_files
 
 FOLDER_COLUMNS = ("site", "year", "month", "day")

@@ -9,15 +9,20 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from advertmart.filesystem import qualified
 
+_Batches = Iterator[pa.RecordBatch]
 _ENTRY = "file_path string, is_folder boolean, length bigint"
 
-# Folders this far down (site, year, month) are dealt out to tasks, which list them to any depth.
-_LEVELS_BEFORE_SPLIT = 3
+# Folders this far down (site, year, month, day) are dealt out to tasks, which list them in full.
+_LEVELS_BEFORE_SPLIT = 4
+
+_BOOKKEEPING = r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|\.spark-staging)"
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -32,35 +37,32 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     uri = arrow_uri(spark, root)
 
-    def open_folders(recursive: bool):
-        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bookkeeping = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|\.spark-staging)")
-            file_system, base = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for entry in batch.to_pylist():
-                    found = [entry]
-                    if entry["is_folder"]:
-                        folder = f"{base}/{entry['file_path']}".rstrip("/")
-                        found = [
-                            {"file_path": path, "is_folder": not info.is_file, "length": info.size}
-                            for info in file_system.get_file_info(fs.FileSelector(folder, False, recursive))
-                            if not bookkeeping.search(path := info.path[len(base) + 1 :])
-                        ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        return entries
+    def open_folders(batches: _Batches, recursive: bool = True) -> _Batches:
+        """Pass files through and replace each folder by what it holds."""
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
+                selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
+                found = file_system.get_file_info(selector)
+                entries = {
+                    "file_path": [entry.path[len(base) + 1 :] for entry in found],
+                    "is_folder": [entry.type == fs.FileType.Directory for entry in found],
+                    "length": [entry.size for entry in found],
+                }
+                yield pa.record_batch(entries, batch.schema)
 
-    def top_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_top_levels(batches: _Batches) -> _Batches:
         for _ in range(_LEVELS_BEFORE_SPLIT):
-            batches = open_folders(recursive=False)(batches)
+            batches = open_folders(batches, recursive=False)
         return batches
 
     return (
         spark.range(1, numPartitions=1)
         .selectExpr("'' AS file_path", "TRUE AS is_folder", "bigint(NULL) AS length")
-        .mapInArrow(top_levels, _ENTRY)
+        .mapInArrow(open_top_levels, _ENTRY)
         .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(open_folders(recursive=True), _ENTRY)
-        .where("NOT is_folder")
+        .mapInArrow(open_folders, _ENTRY)
+        .where(~F.col("is_folder") & ~F.col("file_path").rlike(_BOOKKEEPING))
         .drop("is_folder")
     )

@@ -10,11 +10,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from advertmart.filesystem import child_names, exists, qualified
+from advertmart.filesystem import child_names, qualified, read_or_empty
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
 from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, POSTING, TABLES, text_field
-from advertmart.scratch import no_rows
 
 QUARANTINE = "quarantine"
 
@@ -62,10 +61,7 @@ class Warehouse:
 
     def scan(self, name: str) -> DataFrame:
         """All stored columns of a table, as it is now. A table that does not exist is empty."""
-        schema, path = STORED_SCHEMAS[name], f"{self.path}/{name}"
-        if not exists(self.spark, path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return read_or_empty(self.spark, f"{self.path}/{name}", STORED_SCHEMAS[name])
 
     def tables(self) -> dict[str, DataFrame]:
         """The nine tables with their declared columns."""

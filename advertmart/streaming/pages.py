@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from advertmart.functions.dates import micros_between
+from advertmart.filesystem import read_or_empty
+from advertmart.operators.crawl import match_fetches
+from advertmart.operators.joins import union_by_name, within_span_of
 from advertmart.operators.pages import advert_records, card_links, on_boards, page_links
 from advertmart.sources.boards import Board
 from advertmart.streaming.runner import start_stream
@@ -41,13 +43,18 @@ class AdvertRecords:
 class LinkFetches:
     """Each link on a result page with the advert pages fetched for it ``within`` a given time.
 
-    Either side may come first, however late. The join key includes the period of the fetch, so a
-    URL that is listed all the time is spread over tasks and compared only with nearby fetches.
+    Either side may come first, however late, so a join of the two streams could never drop any
+    state. Links and fetches are instead kept as Parquet, and a micro-batch is joined with just the
+    stretch of time that it touches. All its output goes to folders named after it, so repeating it
+    is harmless.
     """
 
     SCHEMA = """
         listing_page_id bigint, position int, advert_page_id bigint, job_url string,
         delay_micros bigint"""
+    _SEEN = """
+        page_id bigint, website_name string, job_url string, fetched_at timestamp_ntz,
+        position int, batch bigint"""
 
     def __init__(
         self,
@@ -56,37 +63,28 @@ class LinkFetches:
         boards: Sequence[Board],
         within: timedelta = timedelta(hours=1),
     ):
-        self.spark, self.checkpoint, self.table = spark, f"{path}/checkpoint", f"{path}/table"
-        self.boards, self.max_delay = boards, within // timedelta(microseconds=1)
+        self.spark, self.path, self.checkpoint = spark, path, f"{path}/checkpoint"
+        self.boards, self.within = boards, within
 
     def start(
         self, listing_pages: DataFrame, advert_pages: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        period = self._period(F.col("fetched_at"))
-        links = (
-            card_links(page_links(listing_pages, self.boards, next_page=False))
-            .withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumnsRenamed({"page_id": "listing_page_id", "fetched_at": "listed_at"})
-            .drop("url")
-        )
-        fetches = (
-            on_boards(advert_pages, self.boards)
-            .withColumn("period", period)
-            .withColumnsRenamed({"page_id": "advert_page_id", "url": "job_url"})
-            .drop("html")
-        )
-        delay = micros_between(F.col("listed_at"), F.col("fetched_at"))
-        matches = (
-            links.join(fetches, ["website_name", "job_url", "period"])
-            .where(delay.between(0, self.max_delay))
-            .select("listing_page_id", "position", "advert_page_id", "job_url", delay.alias("delay_micros"))
-        )
-        writer = matches.writeStream.format("parquet").option("path", self.table)
+        links = card_links(page_links(listing_pages, self.boards, next_page=False)).drop("url")
+        fetches = on_boards(advert_pages, self.boards).withColumnRenamed("url", "job_url")
+        writer = union_by_name([links, fetches.drop("html")]).writeStream.foreachBatch(self.add)
         return start_stream(self.spark, writer, self.checkpoint, every)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.table)
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Match links, and fetches (which have no position), with each other and earlier ones."""
+        rows.write.parquet(f"{self.path}/seen/batch={batch_id}", mode="overwrite")
+        seen = read_or_empty(self.spark, f"{self.path}/seen", self._SEEN)
+        is_new, is_link = F.col("batch") == batch_id, F.isnotnull("position")
+        nearby = seen.where(within_span_of(seen.where(is_new), "fetched_at", self.within))
+        links, fetches = nearby.where(is_link), nearby.where(~is_link)
+        matches = match_fetches(links.where(is_new), fetches, self.within).union(
+            match_fetches(links.where(~is_new), fetches.where(is_new), self.within)
+        )
+        matches.write.parquet(f"{self.path}/table/batch={batch_id}", mode="overwrite")
 
-    def _period(self, time: Column) -> Column:
-        since_year_one = micros_between(F.lit("0001-01-01").cast("timestamp_ntz"), time)
-        return F.call_function("div", since_year_one, F.lit(self.max_delay))
+    def read(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/table", self.SCHEMA).drop("batch")

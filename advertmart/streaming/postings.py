@@ -7,15 +7,14 @@ Each job keeps its table and its checkpoint under one ``path``. ``start`` resume
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from advertmart.filesystem import exists
+from advertmart.filesystem import read_or_empty
 from advertmart.functions.dates import day_of, start_of
 from advertmart.operators.adverts import VERSIONED_FIELDS, latest_adverts
 from advertmart.operators.joins import join_null_safe
 from advertmart.operators.validation import accepted_postings, null_markers
 from advertmart.operators.views import VIEW_COLUMNS, view_names
-from advertmart.scratch import materialize, no_rows, scratch_scope
+from advertmart.scratch import materialize, scratch_scope
 from advertmart.streaming.runner import start_stream
 from advertmart.streaming.upsert import UpsertTable
 
@@ -101,10 +100,9 @@ class RoleViewRows:
         """Append those of ``rows`` that are not stored yet."""
         with scratch_scope(self.spark):
             new = materialize(rows.distinct())
-            days = new.select("month", "date").distinct().collect()
             stored = self._stored()
-            for column in ("month", "date"):
-                touched = list({day[column] for day in days} - {None})
+            months, days = new.agg(F.collect_set("month"), F.collect_set("date")).first()
+            for column, touched in (("month", months), ("date", days)):
                 stored = stored.where(F.col(column).isin(touched) | F.isnull(column))
             (
                 join_null_safe(new, stored, new.columns, "left_anti")
@@ -116,6 +114,4 @@ class RoleViewRows:
         return self._stored().drop("month")
 
     def _stored(self) -> DataFrame:
-        if not exists(self.spark, self.table):
-            return no_rows(self.spark, StructType.fromDDL(self.SCHEMA))
-        return self.spark.read.schema(self.SCHEMA).parquet(self.table)
+        return read_or_empty(self.spark, self.table, self.SCHEMA)

@@ -68,6 +68,15 @@ def test_card_links(spark, data_dir, site):
     assert_rows(extraction.extract_card_links(spark, data_dir), expected)
 
 
+def test_unlinked_advert_pages(spark, data_dir, site):
+    linked = {(page["website_name"], link) for page in site.listings for link in page["links"]}
+    fetches = {}
+    for page in read_rows(data_dir, "advert_pages"):
+        fetches.setdefault((page["website_name"], page["url"]), []).append(page["fetched_at"])
+    expected = [(*key, len(at), max(at)) for key, at in fetches.items() if key not in linked]
+    assert_rows(extraction.unlinked_advert_pages(spark, data_dir), expected)
+
+
 def test_pagination(spark, data_dir, site):
     expected = [
         {**search, **page, "page_number": number}
