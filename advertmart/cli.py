@@ -97,9 +97,12 @@ def adopt(spark, data, warehouse, export=None):
 
 
 def publish(spark, warehouse, url, mode="replace"):
-    """Copy the nine warehouse tables to a relational database."""
+    """Copy the nine warehouse tables to a relational database, with their keys and views."""
     credentials = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-    SqlDatabase(url, credentials).publish(_existing(spark, warehouse).tables(), mode)
+    database = SqlDatabase(spark, url, credentials)
+    database.publish(_existing(spark, warehouse).tables(), mode)
+    if mode != "append":
+        database.add_keys_and_views()
 
 
 def show(spark, warehouse, view, target=None):

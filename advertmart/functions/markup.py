@@ -7,10 +7,11 @@ ends inside a block) stays where it was written.
 
 import re
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from xml.sax.saxutils import escape, quoteattr
 
 from advertmart.functions.styles import hidden_test
 
@@ -21,12 +22,17 @@ RAW, VISIBLE, RENDERED = "raw", "visible", "rendered"
 # that of its last descendant, and the start and length of its part of the page's text.
 STAMP = "_at"
 
+# Links get two more, holding their number and the attribute's own name. One XPath union can then
+# select links for two purposes, and other elements, and still tell all its results apart.
+CARD_LINK, NEXT_LINK = "_card", "_next"
+
 
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
 
 
 # Element classes of the HTML standard's parsing rules.
+_FRAME = _names("html head body")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _TEXT_ONLY = _names("iframe noembed noframes script style textarea title xmp")
@@ -64,18 +70,21 @@ _LINE_BREAKING = _HEADINGS | _names(
     "article br dd div dl dt footer header hr li ol p section table tr ul"
 )
 
-_MARKUP = re.compile(
-    r"""<(?: (/?) ([a-zA-Z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*) (>?)
-           | !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?:[!?]|/(?!\Z))[^>]*>? )""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+_REST_OF_TAG = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+>"""
+_TEXT_AND_TAG = re.compile(
+    rf"""((?:[^<]+|<(?![a-z!?]|/.))*+)
+    (?: (<({"|".join(sorted(_TEXT_ONLY))})(?=[\s/>]){_REST_OF_TAG} | </?[a-z]{_REST_OF_TAG})
+        (?(3)((?:[^<]+|<(?!/\3[\s/>]))*+))    # the content of an element that holds only text
+      | <!--(?:-?>|.*?(?:--!?>|\Z))           # a comment
+      | <[!?/][^>]*>? | .*                    # a doctype or the like, or a tag that is cut off
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_END_OF_TEXT = {n: re.compile(rf"</{n}[\s/>]", re.ASCII | re.IGNORECASE) for n in _TEXT_ONLY}
+_TAG_PARTS = re.compile(r"<(/?)([^\s/>]+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
 _XML_NAME = re.compile(r"(?!xmlns)[a-z][a-z0-9_.-]{0,200}")
-_XML_UNSAFE = re.compile(r'[&<>"\x00-\x1f\ufffe\uffff]')
-_XML_ESCAPES = {char: f"&#{ord(char)};" for char in '&<>"\t\n\r'}
+_NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 # Bounds on structure, never on text. Browsers, too, stop nesting and reopening elements, and
 # Java's XML parser refuses an element with more attributes.
@@ -86,40 +95,27 @@ _MAX_ATTRIBUTES = 9_999
 
 def tidy_pages(pages: Iterable[tuple[str | None, str]]) -> list[dict]:
     """For each (html, text mode): ``xml`` with stamped elements, ``text``, ``hrefs`` by element."""
-    read_tag = lru_cache(maxsize=4096)(_read_tag)
+    read_tag = lru_cache(maxsize=4096)(_Tag)
     return [_tidy_page(html or "", text_mode, read_tag) for html, text_mode in pages]
 
 
-def _tidy_page(html: str, text_mode: str, read_tag: Callable) -> dict:
+def _tidy_page(html: str, text_mode: str, read_tag: Callable[[str], "_Tag"]) -> dict:
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    page = _Page(text_mode, read_tag, hidden_test(html) if text_mode == RENDERED else None)
-    position = 0
-    while markup := _MARKUP.search(html, position):
-        if markup.start() > position:
-            page.add_flow_text(unescape(html[position : markup.start()]))
-        position = markup.end()
-        is_end_tag, name, attributes, is_complete_tag = markup.groups()
-        if not is_complete_tag:
-            continue
-        name = name.lower()
-        if is_end_tag:
-            page.end_tag(name)
-            continue
-        page.start_tag(name, attributes)
-        if name in ("pre", "textarea") and html.startswith("\n", position):
-            position += 1
-        if name in _TEXT_ONLY and page.names[-1] == name:
-            end_tag = _END_OF_TEXT[name].search(html, position)
-            text = html[position : end_tag.start() if end_tag else None]
-            page.add_text(unescape(text) if name in ("textarea", "title") else text)
-            position += len(text)
-    page.add_flow_text(unescape(html[position:]))
+    page = _Page(text_mode != RAW, hidden_test(html) if text_mode == RENDERED else None)
+    for text, source, _, content in _TEXT_AND_TAG.findall(html):
+        if text:
+            page.add_flow_text(unescape(text))
+        if source:
+            tag = read_tag(source)
+            if tag.is_end:
+                page.end_tag(tag.name)
+            else:
+                page.start_tag(tag)
+            if content:
+                page.add_text(unescape(content) if tag.name in ("textarea", "title") else content)
     page.close_to(0)
-    return {"xml": "".join(page.xml) or None, "text": "".join(page.text), "hrefs": page.hrefs}
-
-
-def _escape(text: str) -> str:
-    return _XML_UNSAFE.sub(lambda unsafe: _XML_ESCAPES.get(unsafe[0], "\ufffd"), text)
+    xml = _NOT_IN_XML.sub("\ufffd", "".join(page.xml))
+    return {"xml": xml or None, "text": "".join(page.text), "hrefs": page.hrefs}
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
@@ -127,133 +123,140 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
 
 
-def _read_tag(name: str, source: str) -> tuple[str, str, dict[str, str]]:
-    """A start tag's XML name, its attributes as XML and their values. The first of a name wins."""
-    values = {}
-    for key, *quotings in _ATTRIBUTE.findall(source):
-        if _XML_NAME.fullmatch(key := key.lower()) and len(values) < _MAX_ATTRIBUTES:
-            values.setdefault(key, _ENTITY.sub(_decode_in_attribute, "".join(quotings)))
-    as_xml = "".join(f' {key}="{_escape(value)}"' for key, value in values.items())
-    return name if _XML_NAME.fullmatch(name) else "unknown", as_xml, values
+class _Tag:
+    """A tag with its names in lower case. Of attributes with the same name the first counts."""
+
+    def __init__(self, source: str):
+        slash, name, rest = _TAG_PARTS.fullmatch(source).groups()
+        self.name, self.is_end, self.closes_itself = name.lower(), bool(slash), rest.endswith("/")
+        self.xml_name = self.name if _XML_NAME.fullmatch(self.name) else "unknown"
+        self.attributes, self.xml_attributes = {}, ""
+        for key, *quotings in _ATTRIBUTE.findall(rest)[:_MAX_ATTRIBUTES]:
+            if _XML_NAME.fullmatch(key := key.lower()) and key not in self.attributes:
+                self.attributes[key] = _ENTITY.sub(_decode_in_attribute, "".join(quotings))
+                self.xml_attributes += f" {key}={quoteattr(self.attributes[key])}"
 
 
 class _Page:
     """The output so far and the stack of open elements."""
 
-    def __init__(self, text_mode, read_tag, is_hidden):
-        self.in_lines, self.read_tag, self.is_hidden = text_mode != RAW, read_tag, is_hidden
+    def __init__(self, in_lines: bool, is_hidden: Callable[[str, dict], bool] | None):
+        self.in_lines, self.is_hidden = in_lines, is_hidden
         self.xml, self.text, self.hrefs, self.text_length = [], [], [], 0
         self.names, self.elements = [], []
         self.interrupted_formatting = deque(maxlen=_MAX_REOPENED)
         self.in_body = self.muted = False
 
-    def start_tag(self, name, source):
+    def start_tag(self, tag: _Tag) -> None:
+        name, names = tag.name, self.names
         if not self.in_body:
-            self.open_frame(name, source)
-        if name in ("html", "head", "body") or (name in _TABLE_PARTS and "table" not in self.names):
+            self.open_frame(tag)
+        if name in _FRAME or (name in _TABLE_PARTS and "table" not in names):
             return
-        if name == "a":
+        if name == "a" and ("a" in names or self.interrupted_formatting):
             self.end_tag("a")
         elif name in _ENDED_BY_START:
             self.close_nearest(*_ENDED_BY_START[name])
         if name in _CLOSES_PARAGRAPH:
-            if "p" in self.names:
+            if "p" in names:
                 self.close_nearest({"p"}, _END_TAG_SCOPE["p"])
-            if name in _HEADINGS and self.names[-1] in _HEADINGS:
+            if name in _HEADINGS and names[-1] in _HEADINGS:
                 self.close()
-        elif name in _TABLE_PARTS:
-            if name in ("td", "th", "tr") and self.names[-1] == "table":
-                self.open("tbody")
-            if name in ("td", "th") and self.names[-1] != "tr":
-                self.open("tr")
-        elif self.interrupted_formatting and name not in _IN_HEAD:
+        elif name in ("td", "th", "tr"):
+            if names[-1] == "table":
+                self.open(_Tag("<tbody>"))
+            if name != "tr" and names[-1] != "tr":
+                self.open(_Tag("<tr>"))
+        elif self.interrupted_formatting and name not in _IN_HEAD and name not in _TABLE_PARTS:
             self.resume_formatting()
-        self.open(name, source)
-        if name in _VOID or (source.endswith("/") and not {"math", "svg"}.isdisjoint(self.names)):
+        self.open(tag)
+        if name in _VOID or (tag.closes_itself and ("svg" in names or "math" in names)):
             self.close()
 
-    def end_tag(self, name):
-        interrupted = [tag for tag in self.interrupted_formatting if tag[0] == name]
-        if interrupted:
-            self.interrupted_formatting.remove(interrupted[-1])
-        elif name not in ("html", "head", "body"):
+    def end_tag(self, name: str) -> None:
+        for tag in self.interrupted_formatting:
+            if tag.name == name:
+                self.interrupted_formatting.remove(tag)
+                return
+        if name not in _FRAME:
             ended = _HEADINGS if name in _HEADINGS else (name,)
             was_open = self.close_nearest(ended, _END_TAG_SCOPE.get(name, _SPECIAL))
             if not was_open and name in ("br", "p") and self.in_body:
-                self.open(name)
+                self.open(_Tag(f"<{name}>"))
                 self.close()
 
-    def add_flow_text(self, text):
-        if not self.in_body:
-            self.open_frame("body" if text.strip(" \t\n\f") else None, "")
-        if text and self.in_body:
+    def add_flow_text(self, text: str) -> None:
+        if not self.in_body and text.strip(" \t\n\f"):
+            self.open_frame(_Tag("<body>"))
+        if self.interrupted_formatting:
             self.resume_formatting()
+        if self.in_body:
             self.add_text(text)
 
-    def add_text(self, text):
-        self.xml.append(_escape(text))
+    def add_text(self, text: str) -> None:
+        if not self.xml[-1] and self.names[-1] in ("pre", "textarea"):
+            text = text.removeprefix("\n")
+        self.xml.append(escape(text))
         self.emit(text.replace("\n", " ") if self.in_lines else text)
 
-    def emit(self, text):
+    def emit(self, text: str) -> None:
         if not self.muted:
             self.text.append(text)
             self.text_length += len(text)
 
-    def open_frame(self, name, source):
-        """Supply whichever of html, head and body must be open before the element ``name``."""
-        if name is None:
-            return
+    def open_frame(self, tag: _Tag) -> None:
+        """Open whichever of html, head and body ``tag`` is, or has to be inside."""
         if not self.names:
-            self.open("html", source if name == "html" else "")
-        if name != "html" and len(self.names) == 1:
-            self.open("head", source if name == "head" else "")
-        if name not in _IN_HEAD and name not in ("html", "head"):
+            self.open(tag if tag.name == "html" else _Tag("<html>"))
+        if tag.name != "html" and len(self.names) == 1:
+            self.open(tag if tag.name == "head" else _Tag("<head>"))
+        if tag.name not in _IN_HEAD and tag.name not in ("html", "head"):
             self.close_to(1)
-            self.open("body", source if name == "body" else "")
+            self.open(tag if tag.name == "body" else _Tag("<body>"))
             self.in_body = True
 
-    def resume_formatting(self):
+    def resume_formatting(self) -> None:
         """Reopen formatting that a block's end cut short, as in '<p><b>bold<p>still bold'."""
         while self.interrupted_formatting:
-            self.open(*self.interrupted_formatting.pop())
+            self.open(self.interrupted_formatting.pop())
 
-    def open(self, name, source=""):
+    def open(self, tag: _Tag) -> None:
+        """Leave an empty slot for the start tag, whose stamp is known only at the element's end."""
         if len(self.names) >= _MAX_DEPTH:
             self.close()
-        tag = self.read_tag(name, source)
-        start = (len(self.xml), len(self.hrefs), self.text_length, self.muted)
-        self.names.append(name)
-        self.elements.append((source, tag, start))
+        self.names.append(tag.name)
+        self.elements.append((tag, len(self.xml), len(self.hrefs), self.text_length, self.muted))
         self.xml.append("")
-        self.hrefs.append(tag[2].get("href"))
-        if self.in_lines:
-            if name in ("script", "style") or (self.is_hidden and self.is_hidden(name, tag[2])):
-                self.muted = True
-            elif name in _LINE_BREAKING:
+        self.hrefs.append(tag.attributes.get("href"))
+        if self.in_lines and not self.muted:
+            is_hidden = self.is_hidden and self.is_hidden(tag.name, tag.attributes)
+            self.muted = is_hidden or tag.name in ("script", "style")
+            if tag.name in _LINE_BREAKING:
                 self.emit("\n")
 
-    def close(self):
+    def close(self) -> None:
         if self.names.pop() in _LINE_BREAKING and self.in_lines:
             self.emit("\n")
-        _, (name, attributes, _), (slot, number, offset, self.muted) = self.elements.pop()
-        stamp = f"{number} {len(self.hrefs) - 1} {offset + 1} {self.text_length - offset}"
-        self.xml[slot] = f'<{name} {STAMP}="{stamp}"{attributes}>'
-        self.xml.append(f"</{name}>")
-
-    def close_to(self, depth):
+        tag, slot, number, offset, self.muted = self.elements.pop()
+        stamps = f'{STAMP}="{number} {len(self.hrefs) - 1} {offset + 1} {self.text_length - offset}"'
+        if tag.name == "a" or "href" in tag.attributes:
+            stamps += f' {CARD_LINK}="{number} {CARD_LINK}" {NEXT_LINK}="{number} {NEXT_LINK}"'
+        self.xml[slot] = f"<{tag.xml_name} {stamps}{tag.xml_attributes}>"
+        self.xml.append(f"</{tag.xml_name}>")
+
+    def close_to(self, depth: int) -> None:
         while len(self.names) > depth:
             self.close()
 
-    def close_nearest(self, ended, scope) -> bool:
+    def close_nearest(self, ended: Container[str], scope: Container[str]) -> bool:
         """Close the innermost element named in ``ended``, unless one in ``scope`` comes first."""
-        for depth in range(len(self.names) - 1, 0, -1):
-            name = self.names[depth]
+        for name in reversed(self.names):
             if name in ended:
-                while len(self.names) > depth + 1:
+                while self.names[-1] != name:
                     if self.names[-1] in _FORMATTING:
-                        self.interrupted_formatting.append((self.names[-1], self.elements[-1][0]))
+                        self.interrupted_formatting.append(self.elements[-1][0])
                     self.close()
-                if name in _SCOPE or name in _TABLE_PARTS:
+                if self.interrupted_formatting and (name in _SCOPE or name in _TABLE_PARTS):
                     self.interrupted_formatting.clear()
                 self.close()
                 return True

@@ -11,8 +11,11 @@ from collections.abc import Callable
 _NEVER_SHOWN = frozenset(("head", "iframe", "noscript", "template", "title"))
 _HIDING_VALUES = {"display": ("none",), "visibility": ("hidden", "collapse")}
 
-_SHEET = re.compile(r"<!--.*?-->|<script\b.*?</script|<style\b[^>]*>(.*?)</style", re.I | re.S)
-_IGNORED = re.compile(r"/\*.*?\*/|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\})", re.S)
+_SHEET = re.compile(
+    r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<style\b[^>]*+>?(.*?)(?:</style|\Z)",
+    re.DOTALL | re.IGNORECASE,
+)
+_IGNORED = re.compile(r"/\*.*?(?:\*/|\Z)|@[^{};]*+(?:;|\{(?:[^{}]++|\{[^{}]*+\})*+\}?)?", re.DOTALL)
 _SELECTOR = re.compile(r"[\w-]*+(?:[.#][\w-]++)*+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
 
@@ -33,6 +36,8 @@ def hidden_test(html: str) -> Callable[[str, dict[str, str]], bool]:
                 rules.append((needs, specificity, declarations))
 
     def is_hidden(name: str, attributes: dict[str, str]) -> bool:
+        if not rules and "style" not in attributes:
+            return name in _NEVER_SHOWN or "hidden" in attributes
         classes = (f".{word}" for word in attributes.get("class", "").split())
         traits = {name, f"#{attributes.get('id', '')}", *classes}
         inline = _DECLARATION.findall(attributes.get("style", "").lower())

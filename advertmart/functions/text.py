@@ -32,7 +32,12 @@ MISSING_MARKERS = (
     "null",
 )
 
+# Unicode's White_Space property, as a pattern and spelled out.
 _SPACE = r"\p{IsWhite_Space}"
+_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def string_array(values: Sequence[str]) -> Column:
@@ -51,7 +56,7 @@ def null_if_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Co
 
 def strip(text: Column) -> Column:
     """``text`` without Unicode white space at its ends; ``trim`` knows plain spaces only."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def tidy_lines(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from advertmart.functions import markup, styles
-from advertmart.functions.markup import STAMP, tidy_pages
+from advertmart.functions.markup import CARD_LINK, NEXT_LINK, STAMP, tidy_pages
 
 # The tidying code travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -38,18 +38,39 @@ def parse_page(html: Column, text_mode: Column) -> Column:
 
 
 def first_matches(page: Column, paths: Sequence[str]) -> Column:
-    """For each path the stamp of its first match in document order, or '' if it has none.
+    """For each path the stamp of its first match in document order, or null if it has none.
 
     Every XPath call parses the page anew, so as many paths as Java allows share one call.
     """
     calls = (f"concat({', '.join(terms)})" for terms in _packed(paths))
     found = F.concat(*(F.xpath_string(page["xml"], F.lit(call)) for call in calls))
-    return F.split(F.coalesce(found, F.lit(";" * len(paths))), ";")
+    return F.transform(F.split(found, ";"), lambda stamp: F.when(stamp != "", stamp))
 
 
-def all_matches(page: Column, path: str) -> Column:
-    """The stamps of all elements that ``path`` selects, in document order."""
-    return F.xpath(page["xml"], F.lit(f"({path})/@{STAMP}"))
+def link_matches(page: Column, card_path: str, link_path: str, next_path: str) -> Column:
+    """The stamps of all cards, of the links inside them and of the first next link, in one call."""
+    cards = f"({card_path})"
+    union = f"{cards}/@{STAMP} | {cards}/{link_path}/@{CARD_LINK} | ({next_path})[1]/@{NEXT_LINK}"
+    return F.coalesce(F.xpath(page["xml"], F.lit(union)), F.array())
+
+
+def next_href(page: Column, matches: Column) -> Column:
+    """The ``href`` of the next link among ``link_matches``; null if there is none."""
+    return href_of(page, F.get(F.filter(matches, lambda stamp: stamp.endswith(NEXT_LINK)), 0))
+
+
+def card_hrefs(page: Column, matches: Column) -> Column:
+    """The ``href`` of each card's first link among ``link_matches``, where there is one."""
+
+    def first_href(card: Column) -> Column:
+        first, last = _stamp_part(card, 0) + 1, _stamp_part(card, 1)
+        inside = F.filter(
+            matches, lambda link: link.endswith(CARD_LINK) & _stamp_part(link, 0).between(first, last)
+        )
+        return href_of(page, F.get(inside, 0))
+
+    cards = F.filter(matches, lambda stamp: ~stamp.endswith(CARD_LINK) & ~stamp.endswith(NEXT_LINK))
+    return F.array_compact(F.transform(cards, first_href))
 
 
 def first_attribute(page: Column, path: str, attribute: str) -> Column:
@@ -67,15 +88,8 @@ def href_of(page: Column, stamp: Column) -> Column:
     return F.get(page["hrefs"], _stamp_part(stamp, 0))
 
 
-def first_inside(container: Column, stamps: Column) -> Column:
-    """The first of the elements ``stamps`` that is a descendant of the element ``container``."""
-    first, last = _stamp_part(container, 0) + 1, _stamp_part(container, 1)
-    return F.get(F.filter(stamps, lambda stamp: _stamp_part(stamp, 0).between(first, last)), 0)
-
-
 def _stamp_part(stamp: Column, index: int) -> Column:
-    part = F.substring_index(F.substring_index(stamp, " ", index + 1), " ", -1)
-    return F.when(stamp != "", part.cast("int"))
+    return F.substring_index(F.substring_index(stamp, " ", index + 1), " ", -1).cast("int")
 
 
 def _packed(paths: Sequence[str]) -> Iterator[list[str]]:

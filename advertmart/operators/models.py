@@ -94,7 +94,7 @@ def classify_roles(postings: DataFrame, test_from: date) -> DataFrame:
 
 
 def hiring_areas(
-    postings: DataFrame, gazetteer: DataFrame, areas: int = 12, attempts: int = 4
+    postings: DataFrame, gazetteer: DataFrame, areas: int = 12, attempts: int = 2
 ) -> DataFrame:
     """Each geocoded location's ``adverts``, and the area it falls in by k-means weighted by them.
 

@@ -18,14 +18,17 @@ PLACE = "_place"
 _COPIES_PER_CHUNK = 50_000
 
 
-def sorted_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def sorted_blocks(
+    rows: DataFrame, order_by: Sequence[str], then_by: Sequence[str] = ()
+) -> DataFrame:
     """Cut ``rows`` into blocks of similar size that follow ``order_by``, nulls first.
 
     Adds ``BLOCK``, which rises with the order, and ``PLACE``, which rises by one from row to row
     inside a block. Spark picks the borders from a sample, so the result is written down: every
-    reader, and every retry, must see the same blocks.
+    reader, and every retry, must see the same blocks. Columns ``then_by`` only order rows inside a
+    block, which keeps long values out of that sample.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by, *then_by)
     return materialize(
         ordered.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
@@ -37,13 +40,14 @@ def number_rows(
     order_by: Sequence[str],
     within: Sequence[str] = (),
     few_groups: bool = False,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: 1 to n in each group ``within``, by ``order_by``, which must leave no ties.
+    """Add ``name``: 1 to n in each group ``within``, in an order that must leave no ties.
 
     Set ``few_groups`` when the code, not the data, fixes the number of groups. The offsets then
     have at most one row per block plus one per group, and are broadcast.
     """
-    blocks = sorted_blocks(rows, [*within, *order_by])
+    blocks = sorted_blocks(rows, [*within, *order_by], then_by)
     pieces = blocks.groupBy(BLOCK, *within).agg(
         F.count("*").alias("_size"), F.max(PLACE).alias("_last_place")
     )

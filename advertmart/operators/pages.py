@@ -55,12 +55,15 @@ def extract_fields(
     matched = pages.withColumn("_page", xpath.parse_page(F.col("html"), mode)).withColumn(
         "_stamps", xpath.first_matches(page, [selector.path for selector in fields.values()])
     )
-    values = {
-        name: _or_not_found(strip(xpath.first_attribute(page, selector.path, selector.attribute)))
-        if selector.attribute
-        else _field_text(page, F.col("_stamps")[index], mode)
-        for index, (name, selector) in enumerate(fields.items())
-    }
+
+    def value(selector: Selector, stamp: Column) -> Column:
+        if selector.attribute is None:
+            return _field_text(page, stamp, mode)
+        if selector.attribute == "href":
+            return _or_not_found(strip(xpath.href_of(page, stamp)))
+        return _or_not_found(strip(xpath.first_attribute(page, selector.path, selector.attribute)))
+
+    values = {name: value(fields[name], F.col("_stamps")[n]) for n, name in enumerate(fields)}
     return matched.drop("html").withColumns(values).drop("_page", "_stamps")
 
 
@@ -92,32 +95,22 @@ def advert_records(
     )
 
 
-def page_links(
-    pages: DataFrame, boards: Sequence[Board], cards: bool = True, next_page: bool = True
-) -> DataFrame:
+def page_links(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """The absolute ``link`` at each ``position`` of every result page of a known board.
 
     Each page has a row at ``NEXT_PAGE``, with a null link if it is the last. Then comes the first
     matching link of each card; a card without one, or whose link has no href, takes no position.
-    Turn off ``cards`` or ``next_page`` to save the search for links that are not needed.
     """
-    page = F.col("_page")
+    page, matches = F.col("_page"), F.col("_matches")
 
-    def stamps(wanted: bool, find: Callable[[Board], Column]) -> Column:
-        return F.coalesce(by_board(boards if wanted else [], find, "array<string>"), F.array())
+    def matches_on(board: Board) -> Column:
+        return xpath.link_matches(page, board.card_path, board.link_path, board.next_path)
 
-    found = {
-        "_next": stamps(next_page, lambda b: xpath.first_matches(page, [b.next_path])),
-        "_cards": stamps(cards, lambda b: xpath.all_matches(page, b.card_path)),
-        "_links": stamps(cards, lambda b: xpath.all_matches(page, f"({b.card_path})/{b.link_path}")),
-    }
-    first_links = F.transform("_cards", lambda card: xpath.first_inside(card, F.col("_links")))
-    card_hrefs = F.array_compact(F.transform(first_links, lambda link: xpath.href_of(page, link)))
-    hrefs = F.concat(F.array(xpath.href_of(page, F.get("_next", 0))), card_hrefs)
+    hrefs = F.array_prepend(xpath.card_hrefs(page, matches), xpath.next_href(page, matches))
     return (
         on_boards(pages, boards)
         .withColumn("_page", xpath.parse_page(F.col("html"), F.lit(RAW)))
-        .withColumns(found)
+        .withColumn("_matches", by_board(boards, matches_on, "array<string>"))
         .select(*PAGE_COLUMNS, F.posexplode(hrefs).alias("position", "href"))
         .withColumn("href", strip(F.col("href")))
         .select(*PAGE_COLUMNS, "position", resolve_url(F.col("url"), F.col("href")).alias("link"))

@@ -11,6 +11,9 @@ from advertmart.operators.members import MEMBER, keyed_members, lowest_ids
 from advertmart.operators.ordering import number_rows
 from advertmart.schema import Dimension
 
+# Values that share an id are ordered in full, but dealt out to tasks by this many characters.
+_SORT_HINT_LENGTH = 100
+
 
 def mark_repeats(stored: DataFrame) -> DataFrame:
     """Each distinct row that has an id, with ``kept_id``, the lowest id of its value."""
@@ -35,7 +38,13 @@ def renumber_ids(stored: DataFrame) -> DataFrame:
 def repaired_members(stored: DataFrame) -> DataFrame:
     """Each value once, numbered 1 to n by its lowest old id and then by the value itself."""
     survivors = lowest_ids(stored).withColumnRenamed("member_id", "old_id")
-    renumbered = number_rows(survivors, "member_id", ["old_id", "member_value"], ["dim_name"])
+    renumbered = number_rows(
+        survivors.withColumn("sort_hint", F.left("member_value", F.lit(_SORT_HINT_LENGTH))),
+        "member_id",
+        within=["dim_name"],
+        order_by=["old_id", "sort_hint"],
+        then_by=["member_value"],
+    )
     return renumbered.select("dim_name", "member_id", "member_value")
 
 

@@ -14,7 +14,7 @@ from advertmart.operators.members import (
     with_values,
 )
 from advertmart.operators.star import as_dimension, date_rows, with_website_url
-from advertmart.plans.inputs import WITH_INPUTS, clean_postings, raw_postings
+from advertmart.plans.inputs import UUID_OF_HEX_SQL, WITH_INPUTS, clean_postings, raw_postings
 from advertmart.schema import DATE, TABLES, TEXT_DIMENSIONS, WEBSITE
 from advertmart.scratch import new_folder
 from advertmart.sources.key_export import KeyExport
@@ -38,15 +38,14 @@ def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_rows(as_dimension(members, DATE))
 
 
-BUILD_DATE_DIMENSION_SQL = """
+BUILD_DATE_DIMENSION_SQL = f"""
 WITH times AS (
     SELECT date_extracted, CAST(date_extracted AS DATE) AS date, min(ingest_seq) AS first_seq,
         date_extracted::VARCHAR AS text,
         sha256('4:time:' || coalesce(length(text) || ':' || text, '-1')) AS hex
     FROM job_postings GROUP BY date_extracted)
 SELECT row_number() OVER (ORDER BY first_seq) AS date_extracted_id,
-    concat(hex[1:8], '-', hex[9:12], '-8', hex[14:16], '-8', hex[18:20], '-', hex[21:32])
-        AS date_uuid,
+    {UUID_OF_HEX_SQL} AS date_uuid,
     year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day, date,
     strftime(date_extracted, '%H:%M:%S') AS timestamp, date_extracted,
     quarter(date)::INT AS quarter, dayname(date) AS day_of_week, monthname(date) AS month_name,

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from advertmart.functions.markup import RAW, RENDERED, VISIBLE
 from advertmart.operators.crawl import (
     Crawl,
+    advert_visits,
     coverage,
     crawl,
     first_listings,
     ranked_in_search,
     unlinked_adverts,
-    visit_adverts,
+    with_postings,
 )
 from advertmart.operators.pages import (
     Selector,
@@ -23,6 +24,7 @@ from advertmart.operators.pages import (
 )
 from advertmart.operators.quality import miss_rates
 from advertmart.plans.inputs import boards
+from advertmart.schema import POSTING_FIELDS
 from advertmart.sources.boards import FIELD_SELECTORS
 from advertmart.sources.tables import read_pages, read_table
 
@@ -76,7 +78,7 @@ def extract_fields_from_messy_html(
 def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute advert link of every card on the stored result pages, in page order."""
     pages = read_pages(spark, data_dir, "listing_pages")
-    links = card_links(page_links(pages, boards(spark, data_dir), next_page=False))
+    links = card_links(page_links(pages, boards(spark, data_dir)))
     return links.select("page_id", "position", "website_name", "job_url")
 
 
@@ -112,5 +114,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_board_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that every search leads to, read as its board's settings say."""
-    adverts = read_pages(spark, data_dir, "advert_pages")
-    return visit_adverts(_crawl(spark, data_dir).links, adverts, boards(spark, data_dir))
+    pages, known_boards = read_pages(spark, data_dir, "advert_pages"), boards(spark, data_dir)
+    visits = advert_visits(_crawl(spark, data_dir).links, pages, known_boards)
+    postings = with_postings(ranked_in_search(visits, "visit_number"), pages, known_boards)
+    return postings.select("search_id", "visit_number", *POSTING_FIELDS)

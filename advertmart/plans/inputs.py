@@ -34,6 +34,9 @@ def new_loader(spark: SparkSession, data_dir: str, unrepaired: bool = False) ->
 
 
 MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+UUID_OF_HEX_SQL = (
+    "concat(hex[1:8], '-', hex[9:12], '-8', hex[14:16], '-8', hex[18:20], '-', hex[21:32])"
+)
 WHITE_SPACE_SQL = r"[\t-\r\x{85}\p{Z}]"
 
 

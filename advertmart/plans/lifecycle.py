@@ -75,3 +75,19 @@ FROM gaps g GROUP BY website_name, week_start"""
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert with its group of reposts, edits and cross-board copies."""
     return adverts.group_vacancies(clean_postings(spark, data_dir))
+
+
+VACANCY_GROUPS_SQL = f"""{WITH_INPUTS},
+traits AS (
+    SELECT job_url, [company_name, job_description] AS trait FROM postings
+    UNION SELECT job_url, [company_name, job_title, location] FROM postings),
+ties AS (
+    SELECT job_url AS a, min(job_url) OVER (PARTITION BY trait) AS b
+    FROM traits WHERE job_url IS NOT NULL AND list_count(trait) = len(trait)),
+reached (job_url, origin) AS (
+    SELECT job_url, job_url FROM latest
+    UNION
+    SELECT b, origin FROM reached JOIN (FROM ties UNION SELECT b, a FROM ties) ON a = job_url
+    WHERE b > origin)
+SELECT *, count(*) OVER (PARTITION BY group_url) AS group_size
+FROM (SELECT job_url, min(origin) AS group_url FROM reached GROUP BY job_url)"""

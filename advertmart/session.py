@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Landing folders hold many small files; a lower cost per file packs more of them into a task.
     "spark.sql.files.openCostInBytes": "512k",
+    # One load generates several hundred classes; keep them compiled for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

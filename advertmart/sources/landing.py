@@ -21,9 +21,17 @@ UNKNOWN_SITE = "unknown"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-
-# Keeps written files of typical adverts small enough to be read whole.
-_RECORDS_PER_FILE = 20_000
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    # Keeps files of typical adverts small enough to be read whole.
+    "maxRecordsPerFile": 20_000,
+    "header": True,
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _MAX_NAMED_FILES = 100_000
 
 
@@ -57,25 +65,27 @@ class LandingStore:
         self.root = qualified(spark, root)
         self.whole_file_bytes = whole_file_bytes
 
-    def write(self, postings: DataFrame, board_settings: DataFrame) -> None:
-        """File postings by site and ``load_date``, replacing those folders and no others."""
-        (
+    def write(
+        self,
+        postings: DataFrame,
+        board_settings: DataFrame,
+        order_by: Sequence[str] = ("ingest_seq",),
+    ) -> None:
+        """File postings by site and ``load_date``, replacing those folders and no others.
+
+        A large folder is written by several tasks. Each file lists its records by ``order_by``.
+        """
+        writer = (
             with_folder(postings, board_settings)
-            .select(*POSTING_FIELDS, *FOLDER_COLUMNS)
             .hint("rebalance", *FOLDER_COLUMNS)
+            .sortWithinPartitions(*FOLDER_COLUMNS, *order_by)
+            .select(*POSTING_FIELDS, *FOLDER_COLUMNS)
             .write.partitionBy(*FOLDER_COLUMNS)
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            .csv(
-                self.root,
-                mode="overwrite",
-                header=True,
-                escape='"',
-                quoteAll=True,
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-            )
         )
+        # Creating a folder costs more than its rows do, so even little data is worth many tasks.
+        many_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+        with default_settings(self.spark, many_tasks):
+            writer.options(**_WRITE_OPTIONS).csv(self.root, mode="overwrite")
 
     def folders(self) -> DataFrame:
         """One row per folder that directly holds a file: its site, run day and CSV files."""

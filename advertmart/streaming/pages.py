@@ -69,7 +69,7 @@ class LinkFetches:
     def start(
         self, listing_pages: DataFrame, advert_pages: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        links = card_links(page_links(listing_pages, self.boards, next_page=False)).drop("url")
+        links = card_links(page_links(listing_pages, self.boards)).drop("url")
         fetches = on_boards(advert_pages, self.boards).withColumnRenamed("url", "job_url")
         writer = union_by_name([links, fetches.drop("html")]).writeStream.foreachBatch(self.add)
         return start_stream(self.spark, writer, self.checkpoint, every)

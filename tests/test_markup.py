@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from advertmart.functions.markup import RAW, RENDERED, STAMP, VISIBLE, tidy_pages
+from advertmart.functions.markup import CARD_LINK, NEXT_LINK, RAW, RENDERED, STAMP, VISIBLE, tidy_pages
 from advertmart.operators.pages import Selector, extract_fields
 from tests.support.tables import assert_rows, frame
 
@@ -45,7 +45,7 @@ def tidy(html, text_mode=RAW):
     ],
 )
 def test_tree_is_the_one_a_browser_builds(html, body):
-    xml = re.sub(f' {STAMP}="[^"]*"', "", tidy(html)["xml"])
+    xml = re.sub(f' ({STAMP}|{CARD_LINK}|{NEXT_LINK})="[^"]*"', "", tidy(html)["xml"])
     assert xml == f"<html><head></head><body>{body}</body></html>"
 
 
@@ -92,9 +92,9 @@ def test_selectors_may_use_all_of_xpath(spark):
         "no_attribute": Selector("//dd", attribute="title"),
         **{f"many_{n}": Selector(f"(//dl[not(@x='{n}')]//*[self::dd and not(@y)])") for n in range(25)},
     }
-    html = "<dl><dt> Pay <dd>£1\x0b2<dt>Town<dd title=' T '>🚀 York</dl>"
+    html = "<dl><dt> Pay <dd>£1\x0b2<dt>Town<dd title=' T\n\tU '>🚀 York</dl>"
     result = extract_fields(frame(spark, "html string", [(html,)]), fields)
-    assert_rows(result, [("£1\x0b2", "🚀 York", "Pay", "T", "N/A", *["£1\x0b2"] * 25)])
+    assert_rows(result, [("£1\x0b2", "🚀 York", "Pay", "T\n\tU", "N/A", *["£1\x0b2"] * 25)])
 
 
 def test_no_page_stops_the_job(spark):

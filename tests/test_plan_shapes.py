@@ -76,11 +76,10 @@ def test_the_date_filter_reaches_the_files(spark, awkward_dir):
 
 def test_pages_are_parsed_once_and_not_shuffled(spark, awkward_dir):
     pages, known = read_table(spark, awkward_dir, "advert_pages"), boards(spark, awkward_dir)
-    records, links = advert_records(pages, known), card_links(page_links(pages, known))
-    for rows, searches_per_board in ((records, 1), (links, 3)):
+    for rows in (advert_records(pages, known), card_links(page_links(pages, known))):
         plan = plan_of(rows)
         assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
-        assert plan.count("XPath") == searches_per_board * len(known)
+        assert plan.count("XPath") == len(known)
 
 
 def test_ordinary_landing_files_are_read_without_a_shuffle(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from advertmart.jobs.load import Loader
 from advertmart.jobs.maintenance import repair_export, upsert_dates, upsert_members
 from advertmart.plans.inputs import clean_postings
 from advertmart.schema import AMOUNT, text_field
@@ -16,7 +17,8 @@ from advertmart.sources.catalog import MisfitValues, write_table, write_validate
 from advertmart.sources.jdbc import SqlDatabase
 from advertmart.sources.key_export import KeyExport
 from advertmart.sources.tables import read_table, write_input_table
-from tests.support.tables import assert_rows, frame
+from advertmart.sources.warehouse import Warehouse
+from tests.support.tables import assert_rows, frame, postings
 
 DECLARED = StructType(
     [text_field("name", 2), StructField("pay", AMOUNT), StructField("seen", TimestampNTZType())]
@@ -48,8 +50,23 @@ def test_write_modes(spark, tmp_path):
     assert_rows(spark.table("modes").select("name", "pay"), [("b", Decimal(1)), ("c", Decimal(1))])
 
 
-def test_sql_databases_get_the_declared_widths():
-    types = SqlDatabase("jdbc:postgresql://localhost/adverts").column_types("dim_website")
+def test_published_tables_get_keys_and_views_and_can_be_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    batch = postings(spark, {"job_title": "Analyst" + "🚀" * 248}, {"job_title": "Cloud Lead"})
+    Loader(warehouse, frame(spark, "job_boards", []), frame(spark, "gazetteer", [])).load(batch)
+    database = SqlDatabase.embedded(spark, str(tmp_path / "database"))
+    for mode in ("fail", "replace"):
+        database.publish(warehouse.tables(), mode)
+        database.add_keys_and_views()
+    assert_rows(database.read("data_analyst_jobs"), spark.table("data_analyst_jobs").collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        database.publish(warehouse.tables(), "fail")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.publish(warehouse.tables(), "append")
+
+
+def test_sql_databases_get_the_declared_widths(spark):
+    types = SqlDatabase(spark, "jdbc:postgresql://localhost/adverts").column_types("dim_website")
     assert types == "`website_name` VARCHAR(50), `website_url` VARCHAR(255)"
 
 
