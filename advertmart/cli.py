@@ -5,6 +5,7 @@ import inspect
 import os
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +32,14 @@ _OPTIONS = {
     "landing": {"help": "landing folder with CSV files at any depth"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "database": {"help": "also enter the tables and views in this catalog database"},
+    "day": {"type": date.fromisoformat, "nargs": "+", "help": "read only these run days' folders"},
     "last_only": {"action": "store_true", "help": "read only the last CSV file of each folder"},
     "unrepaired": {"action": "store_true", "help": "accept repeated ids in the stored dimensions"},
     "checkpoint": {"help": "folder where the stream records its progress"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "target": {"help": "new folder for the result"},
     "export": {"help": "folder with the stored_ tables, if not that of the input tables"},
-    "url": {"help": f"JDBC URL; credentials come from {' and '.join(CREDENTIAL_VARIABLES.values())}"},
+    "url": {"help": f"JDBC URL; also reads {' and '.join(CREDENTIAL_VARIABLES.values())}"},
     "mode": {"choices": WRITE_MODES, "help": "what to do with tables that exist"},
     "view": {"choices": ROLE_VIEWS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -59,12 +61,14 @@ def run(spark, data, landing, warehouse, database=None):
     _print_sizes(target)
 
 
-def load(spark, data, warehouse, landing=None, last_only=False, unrepaired=False, database=None):
+def load(
+    spark, data, warehouse, landing=None, day=None, last_only=False, unrepaired=False, database=None
+):
     """Load a landing folder or, without one, the table job_postings."""
-    loader = _loader(data, Warehouse(spark, warehouse, database), unrepaired)
+    loader = Loader.from_folder(Warehouse(spark, warehouse, database), data, unrepaired)
     if landing:
         store = LandingStore(spark, landing)
-        loader.load_files(store, store.last_files() if last_only else store.files())
+        loader.load_files(store, store.last_files(day) if last_only else store.files(day))
     else:
         loader.load(read_table(spark, data, "job_postings"))
     _print_sizes(loader.warehouse)
@@ -72,7 +76,7 @@ def load(spark, data, warehouse, landing=None, last_only=False, unrepaired=False
 
 def watch(spark, data, landing, warehouse, checkpoint, every=None, database=None):
     """Load each file that has landed since the last time."""
-    loader = _loader(data, Warehouse(spark, warehouse, database))
+    loader = Loader.from_folder(Warehouse(spark, warehouse, database), data)
     load_arriving_files(LandingStore(spark, landing), loader, checkpoint, every).awaitTermination()
     _print_sizes(loader.warehouse)
 
@@ -91,7 +95,7 @@ def repair(spark, data, target):
 
 def adopt(spark, data, warehouse, export=None):
     """Start a warehouse from the stored_ tables, keeping their ids."""
-    loader = _loader(data, Warehouse(spark, warehouse))
+    loader = Loader.from_folder(Warehouse(spark, warehouse), data)
     adopt_export(KeyExport.read(spark, export or data), loader)
     _print_sizes(loader.warehouse)
 
@@ -141,11 +145,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _loader(data: str, warehouse: Warehouse, unrepaired: bool = False) -> Loader:
-    settings, gazetteer = (read_table(warehouse.spark, data, n) for n in ("job_boards", "gazetteer"))
-    return Loader(warehouse, settings, gazetteer, unrepaired)
-
-
 def _existing(spark: SparkSession, path: str) -> Warehouse:
     warehouse = Warehouse(spark, path)
     if not warehouse.stored_tables():

@@ -1,6 +1,7 @@
-"""Questions about paths, answered by the file system that Spark itself uses for them."""
+"""Paths and Parquet folders, on whichever file system Spark itself uses for them."""
 
 import re
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,3 +48,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     if not exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(literal_path(path))
+
+
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add ``rows`` to the table at ``path``, and nothing else.
+
+    Appends to a table normally share one staging folder, so each would also publish what the tasks
+    of a killed one had finished. An attempt number of its own gives this one its own folder.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")

@@ -16,7 +16,7 @@ def compact_key(text: Column) -> Column:
 
 
 def row_digest(*values: Column) -> Column:
-    """SHA-256 over several values. Length prefixes keep ('ab', 'c'), ('a', 'bc') and nulls apart."""
+    """SHA-256 of the values. Length prefixes keep ('ab', 'c'), ('a', 'bc') and nulls apart."""
     texts = [value.cast("string") for value in values]
     parts = [part for text in texts for part in (F.ifnull(F.octet_length(text), F.lit(-1)), text)]
     return F.sha2(F.concat_ws(":", *parts), 256)

@@ -238,7 +238,8 @@ class _Page:
         if self.names.pop() in _LINE_BREAKING and self.in_lines:
             self.emit("\n")
         tag, slot, number, offset, self.muted = self.elements.pop()
-        stamps = f'{STAMP}="{number} {len(self.hrefs) - 1} {offset + 1} {self.text_length - offset}"'
+        last, length = len(self.hrefs) - 1, self.text_length - offset
+        stamps = f'{STAMP}="{number} {last} {offset + 1} {length}"'
         if tag.name == "a" or "href" in tag.attributes:
             stamps += f' {CARD_LINK}="{number} {CARD_LINK}" {NEXT_LINK}="{number} {NEXT_LINK}"'
         self.xml[slot] = f"<{tag.xml_name} {stamps}{tag.xml_attributes}>"

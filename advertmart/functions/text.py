@@ -47,7 +47,8 @@ def string_array(values: Sequence[str]) -> Column:
 
 def is_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the whole of ``text`` is a missing marker; null for null."""
-    return F.array_contains(string_array(markers), text)
+    is_short = F.octet_length(text) <= max(len(marker.encode()) for marker in markers)
+    return is_short & F.array_contains(string_array(markers), text)
 
 
 def null_if_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -24,11 +24,12 @@ def resolve_url(base: Column, link: Column) -> Column:
     def base_prefix(pattern: str) -> Column:
         return F.regexp_extract(base, rf"\A{pattern}", 0)
 
+    base_has_no_path = base.rlike(rf"\A{_SCHEME}?//[^/?#]*+(?!/)")
     inherited = (
         F.when(link.rlike(rf"\A{_SCHEME}"), "")
         .when(link.startswith("//"), base_prefix(_SCHEME))
         .when(link.startswith("/"), base_prefix(_ORIGIN))
-        .when(base.rlike(rf"\A{_SCHEME}?//[^/?#]*+(?!/)"), F.concat(base_prefix(_ORIGIN), F.lit("/")))
+        .when(base_has_no_path, F.concat(base_prefix(_ORIGIN), F.lit("/")))
         .otherwise(base_prefix(f"{_ORIGIN}(?:[^?#]*/)?"))
     )
     return (
@@ -46,7 +47,9 @@ def _without_dot_segments(url: Column) -> Column:
             .otherwise(F.concat(kept, segment))
         )
 
-    origin, path, rest = (F.regexp_extract(url, f"(?s)({_ORIGIN})([^?#]*)(.*)", n) for n in (1, 2, 3))
+    origin, path, rest = (
+        F.regexp_extract(url, f"(?s)({_ORIGIN})([^?#]*)(.*)", n) for n in (1, 2, 3)
+    )
     # A final dot segment names a folder, and leading ones have nothing to climb out of.
     path = F.regexp_replace(path, r"(?:\A|/)\.\.?\z", "$0/")
     path = F.regexp_replace(path, r"\A(?:\.\.?/)++", "")

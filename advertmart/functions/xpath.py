@@ -64,9 +64,8 @@ def card_hrefs(page: Column, matches: Column) -> Column:
 
     def first_href(card: Column) -> Column:
         first, last = _stamp_part(card, 0) + 1, _stamp_part(card, 1)
-        inside = F.filter(
-            matches, lambda link: link.endswith(CARD_LINK) & _stamp_part(link, 0).between(first, last)
-        )
+        links = F.filter(matches, lambda stamp: stamp.endswith(CARD_LINK))
+        inside = F.filter(links, lambda link: _stamp_part(link, 0).between(first, last))
         return href_of(page, F.get(inside, 0))
 
     cards = F.filter(matches, lambda stamp: ~stamp.endswith(CARD_LINK) & ~stamp.endswith(NEXT_LINK))

@@ -5,6 +5,7 @@ members and facts that are not stored yet, and it adds the facts last. A replay
 nothing, and a load that stopped halfway is finished by repeating it.
 """
 
+from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
@@ -49,6 +50,7 @@ from advertmart.schema import (
 from advertmart.scratch import materialize, scratch_scope
 from advertmart.session import run_together
 from advertmart.sources.landing import LandingStore
+from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
 
 
@@ -70,6 +72,7 @@ def next_load_kind(warehouse: Warehouse) -> LoadKind:
     return LoadKind.FIRST if len(missing) == len(DIMENSIONS) else LoadKind.INCREMENTAL
 
 
+@dataclass(frozen=True)
 class Loader:
     """Loads batches into ``warehouse``, giving new locations and boards their attributes.
 
@@ -77,17 +80,16 @@ class Loader:
     ``unrepaired`` for a warehouse that is known to hold such ids from earlier days.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        board_settings: DataFrame,
-        gazetteer: DataFrame,
-        unrepaired: bool = False,
-    ):
-        self.warehouse = warehouse
-        self.board_settings = board_settings
-        self.gazetteer = gazetteer
-        self.unrepaired = unrepaired
+    warehouse: Warehouse
+    board_settings: DataFrame
+    gazetteer: DataFrame
+    unrepaired: bool = False
+
+    @classmethod
+    def from_folder(cls, warehouse: Warehouse, data_dir: str, unrepaired: bool = False) -> "Loader":
+        """A loader that takes the tables ``job_boards`` and ``gazetteer`` from ``data_dir``."""
+        read = partial(read_table, warehouse.spark, data_dir)
+        return cls(warehouse, read("job_boards"), read("gazetteer"), unrepaired)
 
     def load(self, batch: DataFrame, delivery: str | None = None) -> LoadKind:
         """Load postings that have a unique ``ingest_seq``, which sets the order of new ids.
@@ -173,7 +175,7 @@ class Loader:
 
 
 def trace_to_facts(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """``ingest_seq`` of each accepted posting of a loaded batch, with its sighting's stored fact."""
+    """Each accepted ``ingest_seq`` of a loaded batch, with the stored fact of its sighting."""
     first_copy = fact_id(sighting_digest(), F.lit(1)).alias("unique_id")
     wanted = keyed_postings(accepted_postings(batch)).select("ingest_seq", first_copy)
     return wanted.join(warehouse.scan(FACT), "unique_id", "left")

@@ -37,11 +37,8 @@ def repair_export(export: KeyExport, target_dir: str) -> KeyExport:
     """
     spark = export.facts.sparkSession
     with scratch_scope(spark):
-        run_together(
-            spark,
-            lambda: write_input_table(repaired_members(export.members), target_dir, "stored_members"),
-            lambda: write_input_table(export.dates, target_dir, "stored_dates"),
-        )
+        write_input_table(repaired_members(export.members), target_dir, "stored_members")
+    write_input_table(export.dates, target_dir, "stored_dates")
     changes = id_changes(export.members, read_table(spark, target_dir, "stored_members"))
     changes_path = table_path(target_dir, ID_CHANGES)
     changes.write.partitionBy("dim_name").parquet(changes_path)
@@ -58,17 +55,17 @@ def upsert_members(postings: DataFrame, export_dir: str) -> DataFrame:
     batch = first_seen(keyed_postings(postings), TEXT_DIMENSIONS)
     new = merge_members(batch, keyed_members(stored), highest_ids(stored)).where("is_new")
     added = materialize(with_values(new, postings).select(*stored.columns))
-    write_input_table(added, export_dir, "stored_members", mode="append")
+    write_input_table(added, export_dir, "stored_members", append=True)
     return added
 
 
 def upsert_dates(postings: DataFrame, export_dir: str) -> DataFrame:
-    """Append the postings' new times to the dates in ``export_dir``; return the id of every time."""
+    """Append the postings' new times to the dates in ``export_dir``; return every time's id."""
     stored = dimension_keys(read_table(postings.sparkSession, export_dir, "stored_dates"), DATE)
     merged = merge_members(first_seen(postings, [DATE]), stored, highest_ids(stored))
     times = materialize(as_dimension(merged, DATE).select(DATE.field, DATE.id_column, "is_new"))
     added = times.where("is_new").withColumn("date_uuid", date_uuid(F.col(DATE.field)))
-    write_input_table(added, export_dir, "stored_dates", mode="append")
+    write_input_table(added, export_dir, "stored_dates", append=True)
     return times
 
 
@@ -79,8 +76,8 @@ def adopt_export(export: KeyExport, loader: Loader) -> None:
         raise FileExistsError(f"{warehouse.path} already holds warehouse tables")
     exported = export.tables()
     tables = {d.table: loader.with_attributes(d, exported[d.table]) for d in DIMENSIONS}
-    description_key = compact_key(F.col(DESCRIPTION.field))
-    tables[DESCRIPTION.table] = tables[DESCRIPTION.table].withColumn(DESCRIPTION_KEY, description_key)
+    key, salary = compact_key(F.col(DESCRIPTION.field)), F.col("salary_range")
+    tables[DESCRIPTION.table] = tables[DESCRIPTION.table].withColumn(DESCRIPTION_KEY, key)
     run_together(warehouse.spark, *(partial(warehouse.append, *table) for table in tables.items()))
-    salary = F.col("salary_range")
-    warehouse.append(FACT, export.facts.withColumns(salary_bounds(salary) | employment_flags(salary)))
+    measures = salary_bounds(salary) | employment_flags(salary)
+    warehouse.append(FACT, export.facts.withColumns(measures))

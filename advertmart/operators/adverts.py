@@ -68,7 +68,8 @@ def version_history(postings: DataFrame) -> DataFrame:
     """
     readings = dated_sightings(postings).dropna(how="all", subset=VERSIONED_FIELDS)
     order = ["job_url", "date_extracted", "ingest_seq"]
-    blocks = sorted_blocks(readings.select(*order, F.struct(*VERSIONED_FIELDS).alias("state")), order)
+    state = F.struct(*VERSIONED_FIELDS).alias("state")
+    blocks = sorted_blocks(readings.select(*order, state), order)
     runs = _runs_in_blocks(blocks)
     return (
         runs.join(F.broadcast(_border_corrections(blocks)), [BLOCK, "job_url"], "left")
@@ -89,6 +90,7 @@ def _runs_in_blocks(blocks: DataFrame) -> DataFrame:
         "starts_run": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
         "piece_end": F.max(PLACE).over(piece) + 1,
     }
+    run_end = F.coalesce(F.lead(PLACE).over(in_order), "piece_end")
     return (
         blocks.withColumns(marks)
         .where("starts_run")
@@ -99,7 +101,7 @@ def _runs_in_blocks(blocks: DataFrame) -> DataFrame:
             F.row_number().over(in_order).alias("run"),
             F.col("date_extracted").alias("valid_from"),
             F.lead("date_extracted").over(in_order).alias("valid_to"),
-            (F.coalesce(F.lead(PLACE).over(in_order), "piece_end") - F.col(PLACE)).alias("sightings"),
+            (run_end - F.col(PLACE)).alias("sightings"),
         )
     )
 

@@ -10,7 +10,8 @@ from advertmart.operators.joins import join_null_safe
 
 # Words at the end of a name that give the legal form, not the identity.
 LEGAL_FORMS = (
-    "ag bv cic co company corp corporation gmbh inc incorporated limited llc llp lp ltd nv plc pty sa"
+    "ag bv cic co company corp corporation gmbh inc incorporated limited "
+    "llc llp lp ltd nv plc pty sa"
 ).split()
 
 # Common abbreviations in company names and what they stand for.
@@ -59,9 +60,10 @@ def resolve_companies(postings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sightings"))
         .withColumn("company_key", company_key(F.col("company_name")))
     )
-    preference = "-sightings, length(company_name), company_name = upper(company_name), company_name"
+    name = F.col("company_name")
+    preference = F.struct(-F.col("sightings"), F.length(name), name == F.upper(name), name)
     companies = spellings.groupBy("company_key").agg(
-        F.expr(f"min_by(company_name, struct({preference})) AS canonical_name"),
+        F.min_by(name, preference).alias("canonical_name"),
         F.count("*").alias("spellings"),
     )
     return join_null_safe(spellings, companies, ["company_key"]).select(

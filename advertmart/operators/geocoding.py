@@ -99,5 +99,10 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
 def _preferred_places(gazetteer: DataFrame, name: Column) -> DataFrame:
     """One place per ``name``, with coordinates as the warehouse stores them."""
     best = F.expr(f"min_by(struct({', '.join(_PLACE)}), struct({_PREFERENCE})) AS place")
-    places = usable_places(gazetteer).groupBy(name.alias("name")).agg(best).select("name", "place.*")
-    return places.withColumns({c: F.col(c).cast(COORDINATE) for c in ("latitude", "longitude")})
+    return (
+        usable_places(gazetteer)
+        .groupBy(name.alias("name"))
+        .agg(best)
+        .select("name", "place.*")
+        .withColumns({axis: F.col(axis).cast(COORDINATE) for axis in ("latitude", "longitude")})
+    )

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,16 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
     first_steps = starts.selectExpr("start", "start AS node", "1L AS step", "max_length")
     shortcuts = successors.selectExpr("node AS start", "successor AS node")
     state = materialize(first_steps.where(within_limit).unionByName(shortcuts, True))
+    hops = [f"hop_{hop}" for hop in range(_GROWTH_PER_PASS)]
     stride = 1
     while not state.where(f"step = {stride} AND (max_length > step) IS NOT FALSE").isEmpty():
         shortcuts = state.where(~is_walk).select("start", "node")
-        ahead = state.withColumnRenamed("node", "hop_0")
-        for hop in range(1, _GROWTH_PER_PASS):
-            ahead = ahead.join(shortcuts.toDF(f"hop_{hop - 1}", f"hop_{hop}"), f"hop_{hop - 1}", "left")
-        hops = F.posexplode(F.array(*(f"hop_{hop}" for hop in range(_GROWTH_PER_PASS))))
+        ahead = state.withColumnRenamed("node", hops[0])
+        for here, there in pairwise(hops):
+            ahead = ahead.join(shortcuts.toDF(here, there), here, "left")
+        reached = F.posexplode(F.array(*hops)).alias("hop", "node")
         state = materialize(
-            ahead.select("start", "step", "max_length", hops.alias("hop", "node"))
+            ahead.select("start", "step", "max_length", reached)
             .where(f"node IS NOT NULL AND (step IS NOT NULL OR hop = {_GROWTH_PER_PASS - 1})")
             .withColumn("step", F.expr(f"step + hop * {stride}L"))
             .where(within_limit)

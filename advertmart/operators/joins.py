@@ -38,6 +38,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def stack(label: str, value: str, expressions: Mapping[str, str]) -> Column:
-    """For ``select``: one row per SQL expression, its name in ``label``, its result in ``value``."""
+    """For ``select``: a row per SQL expression, with its name as ``label`` and its ``value``."""
     entries = (f"named_struct('{label}', '{k}', '{value}', {v})" for k, v in expressions.items())
     return F.expr(f"inline(array({', '.join(entries)}))")

@@ -53,7 +53,8 @@ def top_companies(postings: DataFrame, places: int = 10) -> DataFrame:
         .agg(F.count_distinct("job_url").alias("adverts"))
     )
     ranking = Window.partitionBy(*group).orderBy(F.desc("adverts"), "company_name")
-    leaders = counts.withColumn("position", F.row_number().over(ranking)).where(f"position <= {places}")
+    ranked = counts.withColumn("position", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("position") <= places)
     totals = counts.groupBy(*group).agg(F.sum("adverts").alias("total"))
     return join_null_safe(leaders, totals, group).selectExpr(
         *group, "position", "company_name", "adverts", "adverts / total AS share"
@@ -63,7 +64,12 @@ def top_companies(postings: DataFrame, places: int = 10) -> DataFrame:
 def profile_companies(postings: DataFrame) -> DataFrame:
     """How much, where and when each company advertises, and the title with most adverts."""
     named = postings.where("company_name IS NOT NULL")
-    spread = {"adverts": "job_url", "titles": "job_title", "locations": "location", "boards": "website_name"}
+    spread = {
+        "adverts": "job_url",
+        "titles": "job_title",
+        "locations": "location",
+        "boards": "website_name",
+    }
     variants = named.groupBy("company_name", *spread.values()).agg(
         F.count("*").alias("sightings"),
         F.expr("count_if(salary_range IS NULL) AS unpriced"),

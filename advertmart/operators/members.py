@@ -73,7 +73,9 @@ def merge_members(batch: DataFrame, stored: DataFrame, highest: DataFrame) -> Da
         .where("first_seq IS NOT NULL")
         .withColumn("is_new", F.isnull("stored_id"))
     )
-    ranked = number_rows(matched, "member_id", ["first_seq"], ["dim_name", "is_new"], few_groups=True)
+    ranked = number_rows(
+        matched, "member_id", ["first_seq"], ["dim_name", "is_new"], few_groups=True
+    )
     moved = _moved_above(ranked, highest)
     return moved.withColumn("member_id", F.coalesce("stored_id", "member_id")).drop("stored_id")
 

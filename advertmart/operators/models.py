@@ -1,9 +1,10 @@
 """Filling gaps in the adverts with MLlib models: pay, role and hiring area."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -49,14 +50,16 @@ def estimate_pay(postings: DataFrame, test_from: date) -> DataFrame:
 
     tokens = F.concat(*(_tagged_words(name) for name in ("job_title", "location", "website_name")))
     featured = _with_features(adverts, tokens)
-    training = featured.where("split = 'train' AND stated_pay > 0").withColumn("label", F.log("stated_pay"))
+    priced = featured.where("split = 'train' AND stated_pay > 0")
+    training = priced.withColumn("label", F.log("stated_pay"))
     quartiles = training.approxQuantile("label", [0.25, 0.75], 0.001)
     if not quartiles:
         return adverts.select(*result, F.lit(DEFAULT_PAY).alias("estimated_pay"))
+    lower, upper = quartiles
+    margin = max(2 * (upper - lower), 0.5)
 
     def within_range(log_pay: str) -> Column:
-        margin = max(2 * (quartiles[1] - quartiles[0]), 0.5)
-        return F.least(F.greatest(log_pay, F.lit(quartiles[0] - margin)), F.lit(quartiles[1] + margin))
+        return F.least(F.greatest(log_pay, F.lit(lower - margin)), F.lit(upper + margin))
 
     regression = LinearRegression(regParam=0.01, standardization=False, maxIter=20, solver="l-bfgs")
     model = regression.fit(training.withColumn("label", within_range("label")))
@@ -79,7 +82,8 @@ def classify_roles(postings: DataFrame, test_from: date) -> DataFrame:
         .withColumn("split", _split("title_role", "unlabelled", test_from))
     )
     result = ["job_url", "split", "title_role"]
-    featured = materialize(_with_features(adverts, _words("job_description")).select(*result, "features"))
+    featured = _with_features(adverts, _words("job_description"))
+    featured = materialize(featured.select(*result, "features"))
     training = featured.where("split = 'train'")
 
     # MLlib numbers the classes that it meets, so only roles with examples get a label.
@@ -107,13 +111,13 @@ def hiring_areas(
     points = located.groupBy("latitude", "longitude").agg(F.sum("adverts").alias("adverts"))
     points = points.withColumn("features", features)
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=areas, weightCol="adverts", maxIter=30, tol=0.01, seed=seed).fit(points)
 
     if located.isEmpty():
         centres, assigned = [], located.withColumn("prediction", F.lit(0))
     else:
-        runs = (lambda seed=seed: fit(seed) for seed in range(attempts))
+        runs = (partial(fit, seed) for seed in range(attempts))
         best = min(run_together(postings.sparkSession, *runs), key=lambda m: m.summary.trainingCost)
         centres = [centre.tolist() for centre in best.clusterCenters()]
         assigned = best.transform(located.withColumn("features", features))
@@ -144,5 +148,7 @@ def _tagged_words(column: str) -> Column:
 
 
 def _with_features(rows: DataFrame, tokens: Column) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     return hashing.transform(rows.withColumn("tokens", tokens))

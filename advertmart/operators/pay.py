@@ -57,7 +57,9 @@ def pay_quantiles(postings: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     salary = F.col("salary_range")
     fractions = [percentile / 100 for percentile in percentiles]
     amounts = postings.select(
-        "website_name", pay_period(salary).alias("pay_period"), mid_pay(salary).cast("double").alias("amount")
+        "website_name",
+        pay_period(salary).alias("pay_period"),
+        mid_pay(salary).cast("double").alias("amount"),
     )
     return (
         amounts.groupBy("website_name", "pay_period")

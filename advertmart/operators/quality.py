@@ -35,7 +35,8 @@ def profile_fields(raw_postings: DataFrame) -> DataFrame:
     values = (
         raw_postings.withColumn("website_name", F.when(~is_marker(board), board))
         .select(board, fields)
-        .groupBy(board, "field_name", compact_key(value).alias("key"), F.length(value).alias("length"))
+        .withColumns({"key": compact_key(value), "length": F.length(value)})
+        .groupBy(board, "field_name", "key", "length")
         .count()
         .withColumn("is_marker", is_marker(F.col("key")))
     )

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from advertmart.operators.joins import union_by_name
 
-SKETCHED_FIELDS = {"adverts": "job_url", "companies": "company_name", "descriptions": "job_description"}
+SKETCHED_FIELDS = {
+    "adverts": "job_url",
+    "companies": "company_name",
+    "descriptions": "job_description",
+}
 
 # 2**14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
@@ -24,13 +28,13 @@ def monthly_sketches(postings: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Estimates per ``period`` and for 'all', from the ``monthly_sketches`` of any number of loads."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SKETCHED_FIELDS]
-    return (
-        sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
-        .groupBy("period")
-        .agg(F.sum("sightings").alias("sightings"), *estimates)
-    )
+    """Estimates per ``period`` and for 'all', from the ``monthly_sketches`` of any loads."""
+    totals = [
+        F.expr("coalesce(sum(sightings), 0) AS sightings"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SKETCHED_FIELDS),
+    ]
+    overall = sketches.agg(F.lit("all").alias("period"), *totals)
+    return sketches.groupBy("period").agg(*totals).union(overall)
 
 
 def frequent_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0.01) -> DataFrame:

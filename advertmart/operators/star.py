@@ -28,7 +28,9 @@ def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def split_members(members: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+def split_members(
+    members: DataFrame, dimensions: Sequence[Dimension]
+) -> dict[Dimension, DataFrame]:
     """One written table per dimension, so that each is joined in the way its own size calls for."""
     tables = materialize_split(members, "dim_name", [dimension.table for dimension in dimensions])
     return {dimension: as_dimension(tables[dimension.table], dimension) for dimension in dimensions}

@@ -53,7 +53,9 @@ def fitting_rows(rows: DataFrame, schema: StructType = POSTING) -> DataFrame:
 def misfit_rows(rows: DataFrame, schema: StructType = POSTING) -> DataFrame:
     """The other rows, unchanged. ``misfits`` lists each value that does not fit, and why."""
     findings = ", ".join(rule.finding for rule in _rules(rows, schema))
-    return rows.where(is_misfit(rows, schema)).selectExpr("*", f"array_compact(array({findings})) AS misfits")
+    return rows.where(is_misfit(rows, schema)).selectExpr(
+        "*", f"array_compact(array({findings})) AS misfits"
+    )
 
 
 def accepted_postings(postings: DataFrame) -> DataFrame:
@@ -66,15 +68,16 @@ def _retyped_fields(rows: DataFrame, schema: StructType) -> list[StructField]:
 
 
 def _rules(rows: DataFrame, schema: StructType) -> list[_Rule]:
-    rules = []
+    rules, retyped = [], _retyped_fields(rows, schema)
     for field in schema:
+        value = f"`{field.name}`"
         if width := declared_width(field):
             # The size in bytes is known at once; counting code points takes a pass over the text.
-            too_long = f"octet_length(`{field.name}`) > {width} AND length(`{field.name}`) > {width}"
+            too_long = f"octet_length({value}) > {width} AND length({value}) > {width}"
             rules.append(_Rule(field.name, "too_long", too_long, width))
-    for field in _retyped_fields(rows, schema):
-        cast = f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
-        rules.append(_Rule(field.name, "unreadable", f"`{field.name}` IS NOT NULL AND {cast} IS NULL"))
+        if field in retyped:
+            cast = f"try_cast({value} AS {field.dataType.simpleString()})"
+            rules.append(_Rule(field.name, "unreadable", f"{value} IS NOT NULL AND {cast} IS NULL"))
     if UNREADABLE_TIME in rows.columns:
         rules.append(_Rule("date_extracted", "unreadable", f"{UNREADABLE_TIME} IS NOT NULL"))
     return rules

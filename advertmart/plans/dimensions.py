@@ -25,7 +25,9 @@ def build_text_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six text dimensions: each distinct value with a dense id, by first appearance."""
     postings = clean_postings(spark, data_dir)
     members = number_members(first_seen(keyed_postings(postings), TEXT_DIMENSIONS))
-    return with_values(members, postings).select("dim_name", "member_id", "member_value", "first_seq")
+    return with_values(members, postings).select(
+        "dim_name", "member_id", "member_value", "first_seq"
+    )
 
 
 BUILD_TEXT_DIMENSIONS_SQL = f"""{WITH_INPUTS}
@@ -60,7 +62,9 @@ FROM times"""
 def build_website_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board dimension, with each board's base URL looked up by name."""
     members = number_members(first_seen(clean_postings(spark, data_dir), [WEBSITE]))
-    boards = with_website_url(as_dimension(members, WEBSITE), read_table(spark, data_dir, "job_boards"))
+    boards = with_website_url(
+        as_dimension(members, WEBSITE), read_table(spark, data_dir, "job_boards")
+    )
     return boards.select(*TABLES[WEBSITE.table].names)
 
 

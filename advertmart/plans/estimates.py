@@ -16,7 +16,8 @@ TEST_FROM = date(2024, 4, 1)
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct adverts, companies and descriptions per month and overall, from stored sketches."""
-    monthly, path = sketches.monthly_sketches(clean_postings(spark, data_dir)), new_folder(spark, "sketches")
+    monthly = sketches.monthly_sketches(clean_postings(spark, data_dir))
+    path = new_folder(spark, "sketches")
     monthly.write.parquet(path)
     return sketches.distinct_estimates(spark.read.schema(monthly.schema).parquet(path))
 

@@ -29,8 +29,7 @@ def boards(spark: SparkSession, data_dir: str) -> list[Board]:
 def new_loader(spark: SparkSession, data_dir: str, unrepaired: bool = False) -> Loader:
     """A loader for a new, empty warehouse in the shared folder."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    settings, gazetteer = (read_table(spark, data_dir, name) for name in ("job_boards", "gazetteer"))
-    return Loader(warehouse, settings, gazetteer, unrepaired)
+    return Loader.from_folder(warehouse, data_dir, unrepaired)
 
 
 MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -41,12 +40,15 @@ WHITE_SPACE_SQL = r"[\t-\r\x{85}\p{Z}]"
 
 
 def _amount_sql(figure: str) -> str:
-    return f"TRY_CAST(CASE WHEN regexp_matches({figure}, '[0-9]') THEN replace({figure}, ',', '') END AS DECIMAL(8, 2))"
+    digits = f"CASE WHEN regexp_matches({figure}, '[0-9]') THEN replace({figure}, ',', '') END"
+    return f"TRY_CAST({digits} AS DECIMAL(8, 2))"
 
 
 _FIRST_AMOUNT = _amount_sql("regexp_extract(salary_range, '£([0-9,.]+)', 1)")
 _LAST_AMOUNT = _amount_sql("regexp_extract(salary_range, '£([0-9,.]+)[^£]*$', 1)")
-_NULLED = ", ".join(f"CASE WHEN {n} NOT IN ({MARKERS_SQL}) THEN {n} END AS {n}" for n in TEXT_FIELDS)
+_NULLED = ", ".join(
+    f"CASE WHEN {n} NOT IN ({MARKERS_SQL}) THEN {n} END AS {n}" for n in TEXT_FIELDS
+)
 _TOO_LONG = " OR ".join(f"length({n}) > {declared_width(POSTING[n])}" for n in TEXT_FIELDS)
 _MEMBERS = " UNION ALL ".join(
     f"SELECT '{d.table}' AS dim_name, {d.field} AS member_value, ingest_seq FROM postings"
@@ -58,7 +60,8 @@ WITH_INPUTS = f"""
 WITH RECURSIVE
 cleaned AS (SELECT * REPLACE ({_NULLED}) FROM job_postings),
 shaped AS (
-    SELECT *, regexp_replace(regexp_replace(salary_range, '£[0-9,.]+', '£0', 'g'), '\\n$', '') AS form
+    SELECT *,
+        regexp_replace(regexp_replace(salary_range, '£[0-9,.]+', '£0', 'g'), '\\n$', '') AS form
     FROM cleaned),
 postings AS (
     SELECT * EXCLUDE (form),

@@ -61,7 +61,7 @@ SELECT ingest_seq, full_time_flag, contract_flag, competitive_flag FROM postings
 
 def site_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert URL with the site name in it, by the rule that names landing folders."""
-    adverts = clean_postings(spark, data_dir).where("job_url IS NOT NULL").groupBy("job_url").count()
+    adverts = clean_postings(spark, data_dir).groupBy("job_url").count().dropna()
     site = urls.site_from_url(F.col("job_url")).alias("site")
     return adverts.select("job_url", site, F.col("count").alias("sightings"))
 

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "advertmart",
     # Joins on a frequent company, title or URL rely on adaptive execution to split that key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,7 +29,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The settings affect speed only, never a result."""
-    builder = SparkSession.builder.appName("advertmart").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

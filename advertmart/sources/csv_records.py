@@ -38,9 +38,8 @@ def read_records(
         records = records.unionByName(_split_file_records(files.sparkSession, paths, columns))
 
     fields = records.select("path", "row_in_file", "places", _fields("record").alias("fields"))
-    raw = fields.selectExpr(
-        "path", "row_in_file", *(f"get(fields, places[{n}]) AS `{c}`" for n, c in enumerate(columns))
-    )
+    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    raw = fields.selectExpr("path", "row_in_file", *bound)
     return raw.withColumns({name: _unquoted(raw[name]) for name in columns})
 
 
@@ -91,7 +90,8 @@ def _fields(record: Column | str) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+    without_quoting = F.regexp_replace(field, r'\A"|"("?)', "$1")
+    return F.when(field.startswith('"'), without_quoting).otherwise(field)
 
 
 def _column_places(header: Column, columns: Sequence[str]) -> Column:

@@ -1,6 +1,8 @@
 """The landing store: postings as CSV files, in one folder per board and run day."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from advertmart.schema import POSTING_FIELDS
 from advertmart.session import default_settings, listing_settings
 from advertmart.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from advertmart.sources.listing import list_files
+from advertmart.sources.tables import ANY_FILE_AGE
 
 FOLDER_COLUMNS = ("site", "year", "month", "day")
 UNKNOWN_SITE = "unknown"
@@ -39,19 +42,27 @@ def folder_parts(file_path: Column) -> dict[str, Column]:
     """The ``FOLDER_COLUMNS`` of a path such as 'board/2024/3/5/…' or 'site=board/year=2024/…'."""
     segments = F.split(file_path, "/")
     site = F.get(segments, 0)
-    escaped_site = F.replace(F.regexp_replace(site, r"\Asite=", ""), F.lit("+"), F.lit("%2B"))
-    parts = {"site": F.when(site.startswith("site="), F.try_url_decode(escaped_site)).otherwise(site)}
+    escaped = F.replace(F.regexp_replace(site, r"\Asite=", ""), F.lit("+"), F.lit("%2B"))
+    parts = {"site": F.when(site.startswith("site="), F.try_url_decode(escaped)).otherwise(site)}
     for index, name in enumerate(FOLDER_COLUMNS[1:], start=1):
         digits = F.regexp_extract(F.get(segments, index), rf"\A(?:{name}=)?(\d+)\z", 1)
         parts[name] = digits.try_cast("int")
     return parts
 
 
+def run_date(file_path: Column) -> Column:
+    """The day that a path's ``folder_parts`` give; null if they are no real date."""
+    _, year, month, day = folder_parts(file_path).values()
+    as_text = F.format_string("%04d-%d-%d", year, month, day)
+    return F.when(year.between(1, 9999), as_text.try_cast("date"))
+
+
 def with_folder(postings: DataFrame, board_settings: DataFrame) -> DataFrame:
     """Add the ``FOLDER_COLUMNS``: the site in the board's base URL and the day of ``load_date``."""
     sites = board_settings.select("website_name", site_from_url(F.col("website_url")).alias("site"))
     day = {"year": F.year("load_date"), "month": F.month("load_date"), "day": F.day("load_date")}
-    return postings.join(sites, "website_name", "left").fillna({"site": UNKNOWN_SITE}).withColumns(day)
+    with_site = postings.join(sites, "website_name", "left").fillna({"site": UNKNOWN_SITE})
+    return with_site.withColumns(day)
 
 
 class LandingStore:
@@ -90,9 +101,6 @@ class LandingStore:
     def folders(self) -> DataFrame:
         """One row per folder that directly holds a file: its site, run day and CSV files."""
         is_csv = "endswith(file_path, '.csv')"
-        parts = folder_parts(F.col("folder"))
-        date_text = F.format_string("%04d-%d-%d", parts["year"], parts["month"], parts["day"])
-        run_date = F.when(parts["year"].between(1, 9999), date_text.try_cast("date"))
         totals = (
             list_files(self.spark, self.root)
             .groupBy(F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"))
@@ -103,24 +111,36 @@ class LandingStore:
                 F.expr(f"max(file_path) FILTER (WHERE {is_csv}) AS last_csv"),
             )
         )
-        site = parts["site"].alias("site")
-        return totals.select("folder", site, run_date.alias("run_date"), *totals.columns[1:])
-
-    def files(self) -> DataFrame:
-        """Every file whose name ends in '.csv'."""
-        return self.spark.read.load(literal_path(self.root), "binaryFile", **_ALL_CSV_FILES)
-
-    def last_files(self, max_named: int = _MAX_NAMED_FILES) -> DataFrame:
-        """The CSV file with the greatest name in each folder.
+        site = folder_parts(totals.folder)["site"].alias("site")
+        day = run_date(totals.folder).alias("run_date")
+        return totals.select("folder", site, day, *totals.columns[1:])
+
+    def files(self, days: Collection[date] | None = None) -> DataFrame:
+        """Every file whose name ends in '.csv', or only those in the folders of some run days."""
+        files = self.spark.read.load(literal_path(self.root), "binaryFile", **_ALL_CSV_FILES)
+        if days is None:
+            return files
+        # Spark applies a condition on file metadata before it opens any file.
+        root_segments = rf"\A[^/]*(?:/+[^/]+){{{len(re.findall('/+', self.root))}}}/"
+        below_root = F.regexp_replace("_metadata.file_path", root_segments, "")
+        return files.where(run_date(below_root).isin(list(days)))
+
+    def last_files(
+        self, days: Collection[date] | None = None, max_named: int = _MAX_NAMED_FILES
+    ) -> DataFrame:
+        """Of ``files``, the one with the greatest name in each folder.
 
         Up to ``max_named`` files are opened by name. Beyond that a join picks them from a scan.
         """
-        chosen = self.folders().select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
+        folders = self.folders()
+        if days is not None:
+            folders = folders.where(F.col("run_date").isin(list(days)))
+        chosen = folders.select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
         named = chosen.dropna().take(max_named + 1)
         if 0 < len(named) <= max_named:
             with default_settings(self.spark, listing_settings(self.spark)):
                 return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
-        return self.files().join(chosen, "path", "left_semi")
+        return self.files(days).join(chosen, "path", "left_semi")
 
     def arriving_files(self, max_files_per_batch: int) -> DataFrame:
         """A stream of the CSV files as they land. Large ones come without content."""
@@ -129,6 +149,7 @@ class LandingStore:
             "binaryFile",
             _FILE_SCHEMA,
             maxFilesPerTrigger=max_files_per_batch,
+            maxFileAge=ANY_FILE_AGE,
             **_ALL_CSV_FILES,
         )
         large = files.where(F.col("length") > self.whole_file_bytes).drop("content")

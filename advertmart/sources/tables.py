@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from advertmart.filesystem import size_in_bytes
+from advertmart.filesystem import append_parquet, size_in_bytes
 
-_STORED_PAGES = "page_id bigint, website_name string, url string, fetched_at timestamp_ntz, html string"
+_STORED_PAGES = """
+    page_id bigint, website_name string, url string, fetched_at timestamp_ntz, html string"""
 
 INPUT_SCHEMAS = {
     "job_postings": """
@@ -35,6 +36,9 @@ INPUT_SCHEMAS = {
         website_name_id bigint, salary_range string""",
 }
 
+# A file stream would otherwise skip files whose time stamp is a week older than the newest one's.
+ANY_FILE_AGE = "36500d"
+
 _SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
 
@@ -58,18 +62,19 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive below ``folder``, as a stream with table ``name``'s schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(folder)
 
 
-def write_input_table(
-    rows: DataFrame, data_dir: str, name: str, mode: str = "errorifexists"
-) -> None:
-    """Store ``rows`` where ``read_table`` finds them."""
-    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
-    rows.to(schema).write.mode(mode).parquet(table_path(data_dir, name))
+def write_input_table(rows: DataFrame, data_dir: str, name: str, append: bool = False) -> None:
+    """Store ``rows`` where ``read_table`` finds them. Without ``append`` the table must be new."""
+    rows, path = rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])), table_path(data_dir, name)
+    if append:
+        append_parquet(rows, path)
+    else:
+        rows.write.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from advertmart.filesystem import child_names, qualified, read_or_empty
+from advertmart.filesystem import append_parquet, child_names, qualified, read_or_empty
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
 from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, POSTING, TABLES, text_field
@@ -68,10 +68,10 @@ class Warehouse:
         return {name: self.scan(name).drop(DESCRIPTION_KEY) for name in TABLES}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "append")
+        append_parquet(rows.to(STORED_SCHEMAS[name]), f"{self.path}/{name}")
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, "overwrite")
+        rows.to(STORED_SCHEMAS[name]).write.parquet(f"{self.path}/{name}", mode="overwrite")
 
     def create_views(self) -> None:
         """Define the three role views over the tables as they are now."""
@@ -81,9 +81,6 @@ class Warehouse:
         if self.database:
             self._enter_in_catalog()
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.to(STORED_SCHEMAS[name]).write.mode(mode).parquet(f"{self.path}/{name}")
-
     def _enter_in_catalog(self) -> None:
         catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})

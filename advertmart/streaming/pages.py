@@ -25,7 +25,8 @@ class AdvertRecords:
 
     SCHEMA = """
         website_name string, job_url string, page_id bigint, job_title string, company_name string,
-        location string, salary_range string, job_description string, date_extracted timestamp_ntz"""
+        location string, salary_range string, job_description string,
+        date_extracted timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str, boards: Sequence[Board]):
         self.spark, self.checkpoint, self.boards = spark, f"{path}/checkpoint", boards
@@ -33,7 +34,8 @@ class AdvertRecords:
         self.table = UpsertTable(spark, f"{path}/table", self.SCHEMA, key, newest_by)
 
     def start(self, advert_pages: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = advert_records(advert_pages, self.boards).writeStream.foreachBatch(self.table.upsert)
+        records = advert_records(advert_pages, self.boards)
+        writer = records.writeStream.foreachBatch(self.table.upsert)
         return start_stream(self.spark, writer, self.checkpoint, every)
 
     def read(self) -> DataFrame:

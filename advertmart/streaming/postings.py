@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from advertmart.filesystem import read_or_empty
+from advertmart.filesystem import append_parquet, read_or_empty
 from advertmart.functions.dates import day_of, start_of
 from advertmart.operators.adverts import VERSIONED_FIELDS, latest_adverts
 from advertmart.operators.joins import join_null_safe
@@ -104,11 +104,8 @@ class RoleViewRows:
             months, days = new.agg(F.collect_set("month"), F.collect_set("date")).first()
             for column, touched in (("month", months), ("date", days)):
                 stored = stored.where(F.col(column).isin(touched) | F.isnull(column))
-            (
-                join_null_safe(new, stored, new.columns, "left_anti")
-                .sortWithinPartitions("month", "date")
-                .write.parquet(self.table, mode="append", partitionBy="month")
-            )
+            unseen = join_null_safe(new, stored, new.columns, "left_anti")
+            append_parquet(unseen.sortWithinPartitions("month", "date"), self.table, "month")
 
     def read(self) -> DataFrame:
         return self._stored().drop("month")

@@ -8,8 +8,11 @@ from advertmart.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import settings, write_tables
 
-# Folders in TEST_DATA_DIR to test on, such as "sf0.01,sf0.1" for a more thorough run.
-SAMPLES = os.environ.get("TEST_SAMPLES", "sf0.001").split(",")
+# What every query is tested on: folders in TEST_DATA_DIR, or "mixed", "awkward" or "empty".
+SAMPLES = os.environ.get("TEST_SAMPLES", "mixed").split(",")
+
+# Tests run many tiny jobs, which never repay the work of Java's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn512m"
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -43,6 +47,14 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory):
+    """The smallest generated tables together with the awkward rows."""
+    generated = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    tables = {name: read_rows(generated, name) + rows for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -55,9 +67,9 @@ def many_tasks(spark):
         yield
 
 
-@pytest.fixture(params=["awkward", *SAMPLES])
+@pytest.fixture(params=SAMPLES)
 def data_dir(request):
     """Each folder of tables in turn."""
-    if request.param in ("awkward", "empty"):
+    if request.param in ("mixed", "awkward", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
     return f"{os.environ['TEST_DATA_DIR']}/{request.param}"

@@ -101,7 +101,7 @@ GAZETTEER = [
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     draw = random.Random(seed)
     terms = ["SQL", "SQL", "sql", "C++", ".NET", "Java", "100%", "data_ops", "café", "", "Engineer"]
-    return {
+    tables = {
         "job_postings": _postings(draw),
         "landing_files": _landing_files(draw),
         "job_boards": BOARDS,
@@ -110,6 +110,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         **_stored_warehouse(draw),
         **_stored_pages(draw),
     }
+    # Negative ids are as valid as any, and let these rows join generated tables without a clash.
+    for name in ("gazetteer", "listing_pages", "advert_pages", "board_searches", "pages"):
+        tables[name] = [(row_id - 1000, *rest) for row_id, *rest in tables[name]]
+    return tables
 
 
 def _sightings(draw: random.Random, count: int) -> list[dict]:
@@ -139,7 +143,9 @@ def _landing_files(draw: random.Random) -> list[tuple]:
 
     def text(records: int) -> str:
         columns = draw.sample([*POSTING_FIELDS, "rank"], draw.choice([8, 9, 9]))
-        ending, quoting = draw.choice(["\n", "\r\n"]), draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        ending, quoting = draw.choice(["\n", "\r\n"]), draw.choice(
+            [csv.QUOTE_ALL, csv.QUOTE_MINIMAL]
+        )
         lines = []
         for row in [dict(zip(columns, columns)), *draw.choices(pool, k=records)]:
             fields, line = [row.get(column) for column in columns], io.StringIO()
@@ -179,7 +185,9 @@ def _stored_warehouse(draw: random.Random) -> dict[str, list]:
     ]
     return {
         "stored_members": [*members, *members[::9]],
-        "stored_dates": [(draw.choice(ids), draw.choice(uuids), t) for t in draw.choices(times, k=25)],
+        "stored_dates": [
+            (draw.choice(ids), draw.choice(uuids), t) for t in draw.choices(times, k=25)
+        ],
         "stored_facts": [*facts, *facts[:5]],
     }
 
@@ -196,13 +204,17 @@ def _stored_pages(draw: random.Random) -> dict[str, list]:
             f"<dl><dt>Pay<dd>{value('salary_range')}<dt>More</dl><div id=text>"
             f"<p>{value('job_description')}<p>one<br>two <b>three</b><style>b{{}}</style></div>"
         )
-        return draw.choice([*[whole] * 9, whole[: whole.index("<dl>")], None, "", "Slow down & wait"])
+        return draw.choice(
+            [*[whole] * 9, whole[: whole.index("<dl>")], None, "", "Slow down & wait"]
+        )
 
     def listing(number: int) -> str:
         def card() -> str:
             form = draw.choice(["/ad/{}", " ../ad/{} ", "//site.example/ad/{}", "/ad/{}?a=1&amp;b"])
             link = f'<a rel=ad href="{form.format(draw.randrange(14))}">Job</a>'
-            inside = draw.choice([*[link] * 5, "", f"<a rel=ad>No href</a>{link}", f"<a></a>{link}"])
+            inside = draw.choice(
+                [*[link] * 5, "", f"<a rel=ad>No href</a>{link}", f"<a></a>{link}"]
+            )
             return f"<div class='big card'>{inside}</div>"
 
         following = {21: 5, 24: 24, 26: 99}.get(number, number + 1)
@@ -217,7 +229,9 @@ def _stored_pages(draw: random.Random) -> dict[str, list]:
 
     boards, results = ["one", "two", "idle", "unknown"], "https://site.example/find/all?page={}"
     listings = [(b, results.format(n), listing(n)) for b in boards for n in [*range(27), 2, 2, 7]]
-    adverts = [(b, f"https://site.example/ad/{n % 12}", advert()) for b in boards for n in range(18)]
+    adverts = [
+        (b, f"https://site.example/ad/{n % 12}", advert()) for b in boards for n in range(18)
+    ]
     starts = [(board, page) for board in boards for page in (0, 0, 9, 20, 22, 24, 25, 50, 77)]
     return {
         "listing_pages": stored([*listings, ("one", results.format(50), None)]),

@@ -16,7 +16,10 @@ WIDTHS = dict(zip(TEXT_FIELDS, (255, 255, 255, 255, 2000, 30000, 50)))
 
 
 def cleaned(row):
-    return {**row, **{n: None if row.get(n) in MISSING_MARKERS else row.get(n) for n in POSTING_FIELDS}}
+    return {
+        **row,
+        **{n: None if row.get(n) in MISSING_MARKERS else row.get(n) for n in POSTING_FIELDS},
+    }
 
 
 def fits(row):

@@ -94,7 +94,9 @@ class Site:
     def record(self, page, visible=None):
         board, document = self.boards[page["website_name"]], Document(page["html"])
         visible = board["visible_text"] if visible is None else visible
-        fields = {name: document.text(board[path], visible) for name, path in FIELD_SELECTORS.items()}
+        fields = {
+            name: document.text(board[path], visible) for name, path in FIELD_SELECTORS.items()
+        }
         return {**page, **fields, "job_url": page["url"], "date_extracted": page["fetched_at"]}
 
     def walk(self, search, limited=True):
@@ -130,6 +132,8 @@ class Site:
         for listing in self.listings:
             for position, link in enumerate(listing["links"], 1):
                 for page in fetches.get((listing["website_name"], link), []):
-                    delay = (page["fetched_at"] - listing["fetched_at"]) // timedelta(microseconds=1)
+                    delay = (
+                        page["fetched_at"] - listing["fetched_at"]
+                    ) // timedelta(microseconds=1)
                     if 0 <= delay <= 3_600_000_000:
                         yield listing["page_id"], position, page["page_id"], link, delay

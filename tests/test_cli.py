@@ -14,7 +14,9 @@ def test_load_check_and_show(spark, awkward_dir, tmp_path, capsys):
     assert main(["check", *warehouse]) == 1
     assert "no warehouse tables" in capsys.readouterr().err
 
-    assert main(["load", "--data", awkward_dir, "--landing", landing, "--last-only", *warehouse]) == 0
+    assert main(
+        ["load", "--data", awkward_dir, "--landing", landing, "--last-only", *warehouse]
+    ) == 0
     assert main(["check", *warehouse]) == 0
     assert main(["show", *warehouse, "--view", "data_analyst_jobs", "--target", view]) == 0
     assert_rows(spark.read.parquet(view).select("job_title"), [("Analyst 2",)])

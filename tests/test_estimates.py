@@ -1,4 +1,4 @@
-"""Sketches stay within their error bounds, and models beat a constant answer on held-out adverts."""
+"""Sketches keep their error bounds, and models beat a constant answer on held-out adverts."""
 
 import math
 from collections import Counter
@@ -71,13 +71,20 @@ def test_role_predictions(spark, sample_dir):
     adverts = estimates.classify_role_from_description(spark, sample_dir).collect()
     [(usual, _)] = Counter(row.title_role for row in adverts if row.split == "train").most_common(1)
     held_out = [row for row in adverts if row.split == "test"]
-    gain = sum((row.predicted_role == row.title_role) - (usual == row.title_role) for row in held_out)
+    gain = sum(
+        (row.predicted_role == row.title_role) - (usual == row.title_role) for row in held_out
+    )
     assert gain / len(held_out) >= 0.2
 
 
-def test_hiring_areas(spark, data_dir):
-    located = estimates.cluster_hiring_areas(spark, data_dir).collect()
-    coordinates = {row[0]: row[1:] for row in run_sql(data_dir, GEOCODE_LOCATIONS_SQL)[1]}
+def test_hiring_areas(spark, sample_dir):
+    located = estimates.cluster_hiring_areas(spark, sample_dir).collect()
+    coordinates = {row[0]: row[1:] for row in run_sql(sample_dir, GEOCODE_LOCATIONS_SQL)[1]}
+    postings = map(cleaned, read_rows(sample_dir, "job_postings"))
+    adverts = {(row["location"], row["job_url"]) for row in postings if row["job_url"]}
+    counts = Counter(location for location, _ in adverts if None not in coordinates[location])
+    assert sorted(row[:2] for row in located) == sorted(counts.items())
+
     points = np.array([coordinates[row.location] for row in located], dtype=float)
     own = np.array([(row.centre_latitude, row.centre_longitude) for row in located])
     weights = np.array([row.adverts for row in located])
@@ -96,5 +103,7 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path, title, salar
     advert = {"job_url": "u", "job_title": title, "salary_range": salary, "job_description": "..."}
     folder = write_tables(tmp_path, job_postings=posting_rows(advert))
     assert 0 < estimates.estimate_missing_salaries(spark, folder).first().estimated_pay < math.inf
-    assert estimates.classify_role_from_description(spark, folder).first().predicted_role in TITLE_ROLES
+    assert estimates.classify_role_from_description(
+        spark, folder
+    ).first().predicted_role in TITLE_ROLES
     assert estimates.cluster_hiring_areas(spark, folder).isEmpty()

@@ -44,7 +44,9 @@ def test_selector_miss_rates(spark, data_dir, site):
         for field in FIELD_SELECTORS:
             values.setdefault((record["website_name"], month, field), Counter())[record[field]] += 1
     expected = [
-        (*key, n.total(), n["N/A"], n[""], (n["N/A"] + n[""]) / n.total()) for key, n in values.items()
+        (
+            *key, n.total(), n["N/A"], n[""], (n["N/A"] + n[""]) / n.total()
+        ) for key, n in values.items()
     ]
     assert_rows(extraction.selector_miss_rates(spark, data_dir), expected)
 

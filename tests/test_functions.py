@@ -77,7 +77,12 @@ def test_calendar_columns_ignore_the_session_zone(spark):
 
 def test_parse_time(spark):
     unreadable = ["2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01"]
-    unreadable += ["2024-1-1 00:00:00", "2024-01-01 00:00:00.1234567", "2024-01-01 00:00:00\n", None]
+    unreadable += [
+        "2024-1-1 00:00:00",
+        "2024-01-01 00:00:00.1234567",
+        "2024-01-01 00:00:00\n",
+        None,
+    ]
     cases = {
         "2024-03-31 01:30:00": datetime(2024, 3, 31, 1, 30),
         "2024-01-01 00:00:00.5": datetime(2024, 1, 1, 0, 0, 0, 500000),
@@ -135,8 +140,18 @@ def test_white_space(spark):
 
 
 def test_content_uuid_tells_apart_what_concatenates_alike(spark):
-    pairs = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("", "a"), ("-1", "a"), (None, None)]
+    pairs = [
+        ("ab", "c"),
+        ("a", "bc"),
+        ("a", None),
+        (None, "a"),
+        ("", "a"),
+        ("-1", "a"),
+        (None, None),
+    ]
     uuid = identity.content_uuid(F.col("a"), F.col("b"))
-    uuids = {UUID(row[0]) for row in frame(spark, "a string, b string", pairs).select(uuid).collect()}
+    uuids = {
+        UUID(row[0]) for row in frame(spark, "a string, b string", pairs).select(uuid).collect()
+    }
     assert len(uuids) == len(pairs)
     assert {uuid.version for uuid in uuids} == {8}

@@ -1,11 +1,13 @@
 """Listing, reading and writing the landing store."""
 
+import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from advertmart.schema import POSTING_FIELDS
+from advertmart.schema import POSTING_FIELDS, TEXT_FIELDS
 from advertmart.sources.landing import FOLDER_COLUMNS, LandingStore, folder_parts
 from advertmart.sources.tables import read_table
 from tests.support.awkward import BOARDS
@@ -37,7 +39,9 @@ def test_load_order_is_by_board_then_path_then_row(spark, awkward_dir, tmp_path)
     store = LandingStore(spark, write_files(tmp_path, landed_texts(awkward_dir)))
     records = store.read_in_load_order(store.files(), frame(spark, "job_boards", BOARDS))
     ordered = records.orderBy("ingest_seq").select("file_path", "row_in_file").collect()
-    assert ordered == [(r["file_path"], r["row_in_file"]) for r in records_in_load_order(awkward_dir)]
+    assert ordered == [
+        (r["file_path"], r["row_in_file"]) for r in records_in_load_order(awkward_dir)
+    ]
 
 
 @pytest.mark.parametrize("max_named", [100, 1])
@@ -46,7 +50,7 @@ def test_last_file_of_each_folder(spark, awkward_dir, tmp_path, max_named):
     last = {path.rpartition("/")[0]: path for path in sorted(texts) if path.endswith(".csv")}
     expected = [record for path in last.values() for record in file_records(path, texts[path])]
     store = LandingStore(spark, write_files(tmp_path, texts))
-    assert_rows(store.read(store.last_files(max_named)), expected)
+    assert_rows(store.read(store.last_files(max_named=max_named)), expected)
 
 
 def test_folders(spark, tmp_path):
@@ -106,3 +110,27 @@ def test_a_failed_write_raises(spark, tmp_path):
     rows = postings(spark, {"date_extracted": datetime(2024, 1, 1)})
     with pytest.raises(Exception, match="(?i)director|mkdirs"):
         store.write(rows, frame(spark, "job_boards", BOARDS))
+
+
+def test_any_text_survives_the_files(spark, tmp_path):
+    draw = random.Random(5)
+    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\x85", "\ufeff", "🚀"]
+    rows = [
+        {name: "".join(draw.choices(pieces, k=draw.randint(1, 5))) for name in TEXT_FIELDS}
+        for _ in range(500)
+    ]
+    store = LandingStore(spark, str(tmp_path))
+    store.write(postings(spark, *rows), frame(spark, "job_boards", BOARDS))
+    records = store.read(store.files()).select("row_in_file", *TEXT_FIELDS)
+    assert_rows(records, [{"row_in_file": number, **row} for number, row in enumerate(rows, 1)])
+
+
+def test_files_of_other_days_are_not_opened(spark, tmp_path):
+    wanted = ["a/2024/03/05/x.csv", "site=b/year=2024/month=3/day=5/x.csv"]
+    root = write_files(
+        tmp_path / "2024/3/6", dict.fromkeys([*wanted, "a/2024/3/6/x.csv"], "job_url\nu")
+    )
+    store = LandingStore(spark, root)
+    files = store.files(days=[date(2024, 3, 5)])
+    Path(root, "a/2024/3/6/x.csv").unlink()
+    assert_rows(store.read(files).select("file_path"), [(path,) for path in wanted])

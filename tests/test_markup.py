@@ -7,14 +7,40 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from advertmart.functions.markup import CARD_LINK, NEXT_LINK, RAW, RENDERED, STAMP, VISIBLE, tidy_pages
+from advertmart.functions.markup import (
+    CARD_LINK,
+    NEXT_LINK,
+    RAW,
+    RENDERED,
+    STAMP,
+    VISIBLE,
+    tidy_pages,
+)
 from advertmart.operators.pages import Selector, extract_fields
 from tests.support.tables import assert_rows, frame
 
 FRAGMENTS = [
-    *(f"<{slash}{name}>" for slash in ("", "/") for name in "a b p li td tr table svg html".split()),
-    *"<script> </script> <title> <body> <head> <br/> <o:p <div <!-- --> <! <? </ < > = ' \"".split(),
-    *[" x", " xmlns=y", " 1=2", "&", "&amp", "&#0;", "&#xD800;", "\x0b", "\0", "\uffff", "]]>", "é"],
+    *(
+        f"<{slash}{name}>"
+        for slash in ("", "/")
+        for name in "a b p li td tr table svg html".split()
+    ),
+    *"<script> </script> <title> <body> <head> <br/> <o:p <div".split(),
+    *"<!-- --> <! <? </ < > = ' \"".split(),
+    *[
+        " x",
+        " xmlns=y",
+        " 1=2",
+        "&",
+        "&amp",
+        "&#0;",
+        "&#xD800;",
+        "\x0b",
+        "\0",
+        "\uffff",
+        "]]>",
+        "é",
+    ],
 ]
 
 
@@ -56,8 +82,17 @@ def test_tree_is_the_one_a_browser_builds(html, body):
         ("<title>a<b>&lt;</title><script>'</p>&lt;", RAW, "a<b><'</p>&lt;"),
         ("<p>a</p><p>b<script>c</script></p>", RAW, "abc"),
         ("<p>a</p><p hidden>b<script>c</script></p>", VISIBLE, "a b"),
-        ("a<p hidden>b</p><i style='DISPLAY: none'><b>c</b></i><noscript>d</noscript>e", RENDERED, "ae"),
-        ("<style>.x,#y{display:none} b.x{display:inline}</style><i class=x>a</i><b class=x>b</b>", RENDERED, "b"),
+        (
+            "a<p hidden>b</p><i style='DISPLAY: none'><b>c</b></i><noscript>d</noscript>e",
+            RENDERED,
+            "ae",
+        ),
+        (
+            "<style>.x,#y{display:none} b.x{display:inline}</style>"
+            "<i class=x>a</i><b class=x>b</b>",
+            RENDERED,
+            "b",
+        ),
         ("<style>i{display:none!important}</style><i style=display:block>a</i>b", RENDERED, "b"),
         ("<style>@media print{i{display:none}}</style><i>a</i>", RENDERED, "a"),
         ("<!-- <style>i{display:none}</style> --><i>a</i>", RENDERED, "a"),
@@ -90,7 +125,10 @@ def test_selectors_may_use_all_of_xpath(spark):
         "either": Selector("//h2 | //dt"),
         "absolute": Selector("/html/body/dl/dd[2]", attribute="Title"),
         "no_attribute": Selector("//dd", attribute="title"),
-        **{f"many_{n}": Selector(f"(//dl[not(@x='{n}')]//*[self::dd and not(@y)])") for n in range(25)},
+        **{
+            f"many_{n}": Selector(f"(//dl[not(@x='{n}')]//*[self::dd and not(@y)])")
+            for n in range(25)
+        },
     }
     html = "<dl><dt> Pay <dd>£1\x0b2<dt>Town<dd title=' T\n\tU '>🚀 York</dl>"
     result = extract_fields(frame(spark, "html string", [(html,)]), fields)

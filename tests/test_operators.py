@@ -32,7 +32,9 @@ def merged_groups(groups):
 
 
 def test_numbering_equals_a_window_but_splits_the_large_group(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 2 = 0, NULL, id % 41) AS key", "xxhash64(id) AS at")
+    rows = spark.range(3000).selectExpr(
+        "IF(id % 2 = 0, NULL, id % 41) AS key", "xxhash64(id) AS at"
+    )
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
     assert_rows(number_rows(rows, "n", ["at"], ["key"]), expected.collect())
     sizes = sorted_blocks(rows, ["key", "at"]).groupBy(BLOCK).count().collect()
@@ -57,7 +59,17 @@ def test_versions_that_span_several_blocks(spark):
     rows = ({"job_url": "u", "job_title": t, "date_extracted": at} for t, at in zip(titles, times))
     runs = [list(run) for _, run in groupby(range(len(titles)), titles.__getitem__)]
     expected = [
-        ("u", n, titles[run[0]], None, None, None, times[run[0]], after and times[after[0]], len(run))
+        (
+            "u",
+            n,
+            titles[run[0]],
+            None,
+            None,
+            None,
+            times[run[0]],
+            after and times[after[0]],
+            len(run),
+        )
         for n, (run, after) in enumerate(pairwise([*runs, None]), 1)
     ]
     assert_rows(version_history(postings(spark, *rows)), expected)
@@ -97,7 +109,11 @@ def test_vacancy_groups(spark, data_dir):
     sharing = {}
     for row in map(cleaned, read_rows(data_dir, "job_postings")):
         url, company = row["job_url"], row["company_name"]
-        traits = [(url,), (company, row["job_description"]), (company, row["job_title"], row["location"])]
+        traits = [
+            (url,),
+            (company, row["job_description"]),
+            (company, row["job_title"], row["location"]),
+        ]
         for trait in traits:
             if url is not None and None not in trait:
                 sharing.setdefault(trait, set()).add(url)
@@ -109,24 +125,42 @@ def test_vacancy_groups(spark, data_dir):
 @pytest.mark.parametrize("max_inline_terms", [100, 0])
 @pytest.mark.parametrize("whole_words", [False, True])
 def test_terms_are_literal_whether_inlined_or_joined(spark, whole_words, max_inline_terms):
-    texts = ["SQL and sql", "NoSQL, JavaScript", "C++\n(R) 100%", "aXb CAFÉ \\E", None, "x" * 99 + " java"]
+    texts = [
+        "SQL and sql",
+        "NoSQL, JavaScript",
+        "C++\n(R) 100%",
+        "aXb CAFÉ \\E",
+        None,
+        "x" * 99 + " java",
+    ]
     terms = ["SQL", "SQL", "Java", "c++", "++\n(", "R", "a_b", "a.b", "100%", "café", "\\e", ""]
 
     def mentions(text, term):
         text, term = f" {text or ''} ".lower(), term.lower()
-        edges = (text[n - 1] + text[n + len(term)] for n in range(len(text)) if text.startswith(term, n))
-        return any(not whole_words or not any(c.isascii() and c.isalnum() for c in e) for e in edges)
+        edges = (
+            text[n - 1] + text[n + len(term)] for n in range(len(text)) if text.startswith(term, n)
+        )
+        return any(
+            not whole_words or not any(c.isascii() and c.isalnum() for c in e) for e in edges
+        )
 
     rows = frame(spark, "id int, body string", enumerate(texts))
     term_rows = frame(spark, "search_terms", [(term,) for term in terms])
     found = find_terms(rows, "body", term_rows, ["id"], whole_words, max_inline_terms)
     wanted = set(terms) - {""}
-    assert_rows(found, [(t, n) for n, text in enumerate(texts) for t in wanted if mentions(text, t)])
+    assert_rows(
+        found, [(t, n) for n, text in enumerate(texts) for t in wanted if mentions(text, t)]
+    )
 
 
 def test_spellings_of_a_company_are_merged(spark):
     companies = {
-        "Café Nord Ltd": ["Café Nord Ltd", "CAFE NORD", " Cafe\u0301 Nord, Ltd. Limited", "cafe nord p.l.c."],
+        "Café Nord Ltd": [
+            "Café Nord Ltd",
+            "CAFE NORD",
+            " Cafe\u0301 Nord, Ltd. Limited",
+            "cafe nord p.l.c.",
+        ],
         "Hale & Sons": ["Hale & Sons", "The Hale and Sons Company", "Hale + Son's & Co."],
         "Orbit International": ["Orbit International", "Orbit Int'l", "orbit intl. inc"],
         "Orbit": [],

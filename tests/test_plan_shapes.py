@@ -7,11 +7,11 @@ import pytest
 
 from advertmart.jobs.reach import BatchReach
 from advertmart.operators.members import first_seen
+from advertmart.operators.pages import advert_records, card_links, page_links
 from advertmart.operators.repair import mark_repeats, remap_facts
 from advertmart.operators.star import resolve_keys
 from advertmart.plans.catalogue import QUERIES
 from advertmart.plans.inputs import boards
-from advertmart.operators.pages import advert_records, card_links, page_links
 from advertmart.schema import COMPANY, DATE
 from advertmart.sources.landing import LandingStore
 from advertmart.sources.tables import read_table
@@ -36,7 +36,9 @@ def plan_of(rows) -> str:
 def skewed(spark):
     """Rows of which a third have the key 0."""
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+        yield spark.range(0, 60_000, numPartitions=8).selectExpr(
+            "id", "IF(id % 3 = 0, 0, id) AS key"
+        )
 
 
 def splits_the_frequent_key(rows) -> bool:
@@ -89,7 +91,9 @@ def test_ordinary_landing_files_are_read_without_a_shuffle(spark, tmp_path):
 
 def test_a_small_batch_reaches_only_its_own_members(spark, tmp_path):
     warehouse, days = Warehouse(spark, str(tmp_path)), [datetime(2024, 1, n) for n in (1, 2, 3)]
-    for dimension, kind, values in ((COMPANY, "string", ["A", "B", None]), (DATE, "timestamp_ntz", days)):
+    for dimension, kind, values in (
+        (COMPANY, "string", ["A", "B", None]), (DATE, "timestamp_ntz", days)
+    ):
         schema = f"{dimension.id_column} bigint, {dimension.field} {kind}"
         warehouse.append(dimension.table, frame(spark, schema, enumerate(values, 1)))
     batch = postings(spark, {"company_name": "A", "date_extracted": days[1]}, {})

@@ -1,4 +1,4 @@
-"""Each stream is stopped between arrivals that come out of order, and must lose or double nothing."""
+"""Streams are stopped between arrivals that come out of order, and lose or double nothing."""
 
 from pathlib import Path
 from statistics import median_low
@@ -11,7 +11,7 @@ from advertmart.plans.inputs import boards
 from advertmart.plans.loads import VALUE_COLUMNS
 from advertmart.schema import DIMENSIONS
 from advertmart.sources.landing import LandingStore
-from advertmart.sources.tables import INPUT_SCHEMAS, read_table, stream_table
+from advertmart.sources.tables import INPUT_SCHEMAS, stream_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
 from advertmart.streaming.landing import load_arriving_files
 from advertmart.streaming.pages import AdvertRecords, LinkFetches
@@ -49,8 +49,12 @@ def test_current_adverts(spark, awkward_dir, tmp_path):
     for url in {row["job_url"] for row in rows}:
         own = [row for row in rows if row["job_url"] == url]
         times = sorted(filter(None, (row["date_extracted"] for row in own))) or [None]
-        latest = max((r for r in own if r["date_extracted"] == times[-1]), key=lambda r: r["ingest_seq"])
-        expected.append(latest | {"first_seen": times[0], "last_seen": times[-1], "sightings": len(own)})
+        latest = max(
+            (r for r in own if r["date_extracted"] == times[-1]), key=lambda r: r["ingest_seq"]
+        )
+        expected.append(
+            latest | {"first_seen": times[0], "last_seen": times[-1], "sightings": len(own)}
+        )
     job = CurrentAdverts(spark, str(tmp_path / "job"))
     assert_rows(drained(spark, job, awkward_dir, tmp_path, "job_postings"), expected)
 
@@ -97,7 +101,7 @@ def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     median_size = median_low(len(text.encode()) for text in texts.values())
     store = LandingStore(spark, str(tmp_path / "landing"), whole_file_bytes=median_size)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    loader = Loader(warehouse, *(read_table(spark, awkward_dir, n) for n in ("job_boards", "gazetteer")))
+    loader = Loader.from_folder(warehouse, awkward_dir)
     for arrival in range(2):
         write_files(tmp_path / "landing", dict(list(texts.items())[arrival::2]))
         load_arriving_files(store, loader, checkpoint).awaitTermination()
@@ -121,6 +125,8 @@ def test_upserts_across_snapshots_and_repeats(spark, tmp_path):
     batches = [[("a", 2, "first"), (None, 1, "first")], [("b", 1, "second")], [("a", 1, "late")]]
     for batch_id in (0, 1, 1, 2):
         table.upsert(frame(spark, schema, [*batches[batch_id], ("c", 1, str(batch_id))]), batch_id)
-    write_files(tmp_path, {"snapshots/3/unfinished.parquet": "", "changes/3/unfinished.parquet": ""})
+    write_files(
+        tmp_path, {"snapshots/3/unfinished.parquet": "", "changes/3/unfinished.parquet": ""}
+    )
     assert_rows(table.read(), [*batches[0], *batches[1], ("c", 1, "2")])
     assert not any("changes/0" in path for path in table.read().inputFiles())

@@ -27,10 +27,17 @@ RAW = "name string, pay string, seen string, extra int"
 
 
 def test_misfits_are_set_aside_with_their_reasons(spark, tmp_path):
-    rows = [("🚀🚀", "1.5", "2024-03-31 01:30:00", 1), (None, None, None, 2), ("abc", "1e6", "soon", 3)]
+    rows = [
+        ("🚀🚀", "1.5", "2024-03-31 01:30:00", 1),
+        (None, None, None, 2),
+        ("abc", "1e6", "soon", 3),
+    ]
     accepted, quarantined = write_validated(frame(spark, RAW, rows), DECLARED, str(tmp_path))
     assert_rows(accepted, [("🚀🚀", Decimal("1.5"), datetime(2024, 3, 31, 1, 30), 1), rows[1]])
-    reasons = [("name", "too_long", 3, 2), *((n, "unreadable", None, None) for n in ("pay", "seen"))]
+    reasons = [
+        ("name", "too_long", 3, 2),
+        *((n, "unreadable", None, None) for n in ("pay", "seen")),
+    ]
     assert quarantined.collect() == [(*rows[2], reasons)]
 
 
