@@ -6,7 +6,7 @@ import pytest
 
 from advertmart.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.tables import settings, write_tables
+from tests.support.tables import read_rows, settings, write_tables
 
 # What every query is tested on: folders in TEST_DATA_DIR, or "mixed", "awkward" or "empty".
 SAMPLES = os.environ.get("TEST_SAMPLES", "mixed").split(",")
