@@ -11,9 +11,6 @@ from tests.support.tables import read_rows, settings, write_tables
 # What every query is tested on: folders in TEST_DATA_DIR, or "mixed", "awkward" or "empty".
 SAMPLES = os.environ.get("TEST_SAMPLES", "mixed").split(",")
 
-# Tests run many tiny jobs, which never repay the work of Java's optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
         },
     )
