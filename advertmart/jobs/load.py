@@ -157,7 +157,7 @@ class Loader:
         if kind is LoadKind.FIRST:
             return number_members(seen)
         stored = union_by_name(dimension_keys(self.warehouse.scan(d.table), d) for d in DIMENSIONS)
-        return merge_members(seen, reach.members(seen), highest_ids(stored))
+        return merge_members(seen, reach.members(), highest_ids(stored))
 
     def _add_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
         new = members.where("is_new")

@@ -7,16 +7,12 @@ the cost of a load. Leaving out what cannot match changes no result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.operators.joins import union_by_name, within_span_of
+from advertmart.operators.joins import possible_matches, union_by_name, within_span_of
 from advertmart.operators.keys import foreign_keys, primary_keys
-from advertmart.operators.members import MEMBER, dimension_keys
+from advertmart.operators.members import dimension_keys, each_member
 from advertmart.schema import DATE, DIMENSIONS, FACT, LANDING
 from advertmart.sources.warehouse import Warehouse
 
-# A batch of up to this many postings has at most seven times as many keys, whose 8-byte hashes
-# are broadcast to filter the stored keys where they are read.
-SMALL_BATCH_ROWS = 200_000
-
 
 class BatchReach:
     """Reads, from the warehouse as it is at each call, at least the rows that ``batch`` can match.
@@ -25,20 +21,19 @@ class BatchReach:
     """
 
     def __init__(self, warehouse: Warehouse, batch: DataFrame):
-        self.warehouse = warehouse
-        self.is_small, self.in_span = False, F.lit(True)
-        if warehouse.stored_tables() - {LANDING}:
-            self.is_small = batch.count() <= SMALL_BATCH_ROWS
-            self.in_span = within_span_of(batch, DATE.field) | F.isnull(DATE.field)
+        stored = warehouse.stored_tables()
+        self.warehouse, self.batch = warehouse, batch
+        self.is_empty = not any(d.table in stored for d in DIMENSIONS)
+        self.in_span = F.lit(True) if self.is_empty else within_span_of(batch, DATE.field)
 
     def dates(self) -> DataFrame:
-        return self.warehouse.scan(DATE.table).where(self.in_span)
+        return self.warehouse.scan(DATE.table).where(self.in_span | F.isnull(DATE.field))
 
-    def members(self, wanted: DataFrame) -> DataFrame:
-        """Stored members, among them all that are ``wanted``."""
+    def members(self) -> DataFrame:
+        """Stored members, among them all that occur in the batch."""
         tables = self._dimensions()
         stored = union_by_name(dimension_keys(tables[d.table], d) for d in DIMENSIONS)
-        return self._narrowed(stored, wanted.select(*MEMBER))
+        return self._narrowed(stored, self.batch.select(each_member(DIMENSIONS)))
 
     def fact_ids(self, times: DataFrame) -> DataFrame:
         """The ``unique_id`` of stored facts, among them all at the batch's date members ``times``.
@@ -61,8 +56,4 @@ class BatchReach:
         return {**others, DATE.table: self.dates()}
 
     def _narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        if not self.is_small:
-            return stored
-        key_hash = F.xxhash64(*keys.columns)
-        hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
-        return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return stored if self.is_empty else possible_matches(stored, keys)

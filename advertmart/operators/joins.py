@@ -1,4 +1,4 @@
-"""Joins and unions with the warehouse's rules for nulls and missing columns."""
+"""Joins in which null matches null, filters that shrink a join's input, and unions."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 21
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -21,6 +23,26 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that equal one of ``keys`` in its columns, and a few that do not.
+
+    ``rows`` are not shuffled: they are tested against a Bloom filter of the keys, one 64-bit word
+    per row, whose broadcast size is bounded however many keys there are. With tens of millions of
+    keys it fills up and lets more rows through.
+    """
+    word = f"pmod(shiftright(_hash, 12), {_FILTER_WORDS})"
+    bits = "shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))"
+    key_hash = F.xxhash64(*keys.columns)
+    words = (
+        keys.select(key_hash.alias("_hash"))
+        .groupBy(F.expr(f"{word} AS _word"))
+        .agg(F.expr(f"bit_or({bits}) AS _bits"))
+    )
+    all_set = F.expr(f"{word} = _word AND _bits | {bits} = _bits")
+    hashed = rows.withColumn("_hash", key_hash)
+    return hashed.join(F.broadcast(words), all_set, "left_semi").drop("_hash")
+
+
 def within_span_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
     """Whether the wall-clock time ``column`` is within ``margin`` of the span it has in ``rows``.
 

@@ -41,11 +41,15 @@ def dimension_keys(table: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def each_member(dimensions: Sequence[Dimension]) -> Column:
+    """For ``select`` on ``keyed_postings``: a row for the posting's member of each dimension."""
+    return stack(*MEMBER, {d.table: f"string({d.key_column})" for d in dimensions})
+
+
 def first_seen(keyed: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The distinct members among ``keyed_postings``, null included, with their ``first_seq``."""
-    members = stack(*MEMBER, {d.table: f"string({d.key_column})" for d in dimensions})
-    first_seq = F.min("ingest_seq").alias("first_seq")
-    return keyed.select(members, "ingest_seq").groupBy(*MEMBER).agg(first_seq)
+    members = keyed.select(each_member(dimensions), "ingest_seq")
+    return members.groupBy(*MEMBER).agg(F.min("ingest_seq").alias("first_seq"))
 
 
 def number_members(batch: DataFrame) -> DataFrame:
@@ -88,9 +92,12 @@ def with_values(members: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def with_descriptions(members: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add each member's description, from the one posting that had it first."""
+    """Add each member's description, from the one posting that had it first.
+
+    The hint keeps Spark from judging the texts by their compressed size and broadcasting them.
+    """
     texts = postings.selectExpr("ingest_seq AS first_seq", DESCRIPTION.field)
-    return members.join(texts, "first_seq")
+    return members.join(texts.hint("merge"), "first_seq")
 
 
 def lowest_ids(stored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from advertmart.operators.adverts import version_history
 from advertmart.operators.companies import resolve_companies
 from advertmart.operators.graphs import connected_components, follow_chains
-from advertmart.operators.joins import union_by_name
+from advertmart.operators.joins import possible_matches, union_by_name
 from advertmart.operators.ordering import BLOCK, number_rows, repeat_rows, sorted_blocks
 from advertmart.operators.terms import find_terms
 from advertmart.plans.lifecycle import vacancy_groups
@@ -53,6 +53,14 @@ def test_union_fills_missing_columns(spark):
     assert_rows(union_by_name(frames), [(1, 2, None), (4, None, 3)])
 
 
+def test_the_key_filter_loses_no_match_and_passes_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key % 4 = 0")
+    passed = possible_matches(rows, keys)
+    assert keys.exceptAll(passed).isEmpty()
+    assert passed.count() < 1.01 * keys.count()
+
+
 def test_versions_that_span_several_blocks(spark):
     titles = ["a"] * 90 + ["b", "a", "c"] * 10 + ["c"] * 60 + ["a"]
     times = [datetime(2024, 1, 1) + timedelta(hours=n // 7) for n in range(len(titles))]

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from advertmart.jobs.reach import BatchReach
-from advertmart.operators.members import first_seen
+from advertmart.operators.members import keyed_postings
 from advertmart.operators.pages import advert_records, card_links, page_links
 from advertmart.operators.repair import mark_repeats, remap_facts
 from advertmart.operators.star import resolve_keys
@@ -89,7 +89,7 @@ def test_ordinary_landing_files_are_read_without_a_shuffle(spark, tmp_path):
     assert not re.search("Exchange|Python", plan_of(store.read(store.files())))
 
 
-def test_a_small_batch_reaches_only_its_own_members(spark, tmp_path):
+def test_a_batch_reaches_only_its_own_members(spark, tmp_path):
     warehouse, days = Warehouse(spark, str(tmp_path)), [datetime(2024, 1, n) for n in (1, 2, 3)]
     for dimension, kind, values in (
         (COMPANY, "string", ["A", "B", None]), (DATE, "timestamp_ntz", days)
@@ -97,7 +97,7 @@ def test_a_small_batch_reaches_only_its_own_members(spark, tmp_path):
         schema = f"{dimension.id_column} bigint, {dimension.field} {kind}"
         warehouse.append(dimension.table, frame(spark, schema, enumerate(values, 1)))
     batch = postings(spark, {"company_name": "A", "date_extracted": days[1]}, {})
-    reach = BatchReach(warehouse, batch)
+    reach = BatchReach(warehouse, keyed_postings(batch))
     assert_rows(reach.dates().select(DATE.field), [(days[1],)])
-    members = reach.members(first_seen(batch, [COMPANY, DATE])).select("dim_name", "member_id")
+    members = reach.members().select("dim_name", "member_id")
     assert_rows(members, [(COMPANY.table, 1), (COMPANY.table, 3), (DATE.table, 2)])
