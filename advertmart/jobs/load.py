@@ -49,10 +49,12 @@ from advertmart.schema import (
 )
 from advertmart.scratch import materialize, scratch_scope
 from advertmart.session import run_together
-from advertmart.sources.landing import LandingStore
+from advertmart.sources.landing import LandingStore, delivery_of
 from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
 
+_DELIVERY = "delivery"
+
 
 class LoadKind(Enum):
     FIRST = "first"
@@ -121,7 +123,8 @@ class Loader:
         """
         with scratch_scope(self.warehouse.spark):
             batch = materialize(store.read_in_load_order(files, self.board_settings))
-            return self.load(batch, delivery="file_path" if files_may_repeat else None)
+            batch = batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
+            return self.load(batch, _DELIVERY if files_may_repeat else None)
 
     def with_attributes(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """Add what a dimension holds besides its id and value."""
@@ -167,7 +170,7 @@ class Loader:
 
     def _quarantine(self, batch: DataFrame) -> None:
         """Set misfits aside whole. A record is known by its origin and values, and kept once."""
-        origin = ["file_path", "row_in_file"] if "file_path" in batch.columns else ["ingest_seq"]
+        origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
         record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
         misfits = misfit_rows(batch).withColumn("record_id", record_id)
         known = self.warehouse.scan(QUARANTINE).select("record_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from advertmart.operators.joins import possible_matches, union_by_name, within_span_of
 from advertmart.operators.keys import foreign_keys, primary_keys
 from advertmart.operators.members import dimension_keys, each_member
-from advertmart.schema import DATE, DIMENSIONS, FACT, LANDING
+from advertmart.schema import DATE, DIMENSIONS, FACT
 from advertmart.sources.warehouse import Warehouse
 
 

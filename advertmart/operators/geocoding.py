@@ -79,14 +79,10 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
         .groupBy(*point)
         .agg(F.collect_list("place_id").alias("place_ids"))
     )
-    employers = (
-        geocode(adverts, gazetteer)
-        .groupBy("company_name", *point)
-        .count()
-        .repartition(adverts.sparkSession.sparkContext.defaultParallelism, "company_name")
-    )
+    employers = geocode(adverts, gazetteer).groupBy("company_name", *point).count()
     counts = (
         join_null_safe(employers, in_reach, point, "left")
+        .repartition("company_name")
         .select("company_name", "count", F.explode_outer("place_ids").alias("place_id"))
         .groupBy("company_name", "place_id")
         .agg(F.sum("count").alias("count"))

@@ -46,10 +46,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Spark looks up each file that it is given by name in a task of its own; use one per core."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have named files looked up by one task per core, not by one each, unless configured.
+
+    The setting stays, because a file stream reads it from this session for every micro-batch.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmart.filesystem import literal_path, qualified
+from advertmart.filesystem import exists, literal_path, qualified
 from advertmart.functions.dates import parse_time
 from advertmart.functions.text import MISSING_MARKERS
 from advertmart.functions.urls import site_from_url
 from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
-from advertmart.session import default_settings, listing_settings
+from advertmart.session import default_settings, limit_listing_tasks
 from advertmart.sources.csv_records import WHOLE_FILE_BYTES, read_records
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import ANY_FILE_AGE
@@ -57,6 +57,14 @@ def run_date(file_path: Column) -> Column:
     return F.when(year.between(1, 9999), as_text.try_cast("date"))
 
 
+def delivery_of(file_path: Column) -> Column:
+    """The upload that a file belongs to: itself, or its folder if ``LandingStore.write`` made it.
+
+    Such a folder is one upload in several parts, which get new names whenever it is rewritten.
+    """
+    return F.regexp_replace(file_path, r"/part-\d+-[0-9a-f-]{36}[^/]*\z", "")
+
+
 def with_folder(postings: DataFrame, board_settings: DataFrame) -> DataFrame:
     """Add the ``FOLDER_COLUMNS``: the site in the board's base URL and the day of ``load_date``."""
     sites = board_settings.select("website_name", site_from_url(F.col("website_url")).alias("site"))
@@ -117,6 +125,8 @@ class LandingStore:
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
         """Every file whose name ends in '.csv', or only those in the folders of some run days."""
+        if not exists(self.spark, self.root):
+            raise FileNotFoundError(f"no landing folder {self.root}")
         files = self.spark.read.load(literal_path(self.root), "binaryFile", **_ALL_CSV_FILES)
         if days is None:
             return files
@@ -138,8 +148,8 @@ class LandingStore:
         chosen = folders.select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
         named = chosen.dropna().take(max_named + 1)
         if 0 < len(named) <= max_named:
-            with default_settings(self.spark, listing_settings(self.spark)):
-                return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
+            limit_listing_tasks(self.spark)
+            return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
         return self.files(days).join(chosen, "path", "left_semi")
 
     def arriving_files(self, max_files_per_batch: int) -> DataFrame:

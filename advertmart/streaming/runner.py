@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from advertmart.session import default_settings, listing_settings
+from advertmart.session import default_settings, limit_listing_tasks
 
 # Rows may be weeks late and still count, so state is not expired. It is kept on disk, where it
 # can outgrow memory, and only its changes are uploaded with each batch.
@@ -24,6 +24,7 @@ def start_stream(
     ``every``, keeps running.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    limit_listing_tasks(spark)
     # A stream copies the session's settings as it starts, so they need to last only that long.
-    with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

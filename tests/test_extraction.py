@@ -7,7 +7,9 @@ from functools import cache
 import pytest
 
 from advertmart.plans import extraction, loads
+from advertmart.schema import FACT
 from advertmart.sources.boards import FIELD_SELECTORS
+from advertmart.sources.warehouse import STORED_SCHEMAS, Warehouse
 from tests.support.load_model import ModelWarehouse
 from tests.support.page_model import Document, Site
 from tests.support.tables import assert_rows, read_rows
@@ -114,5 +116,11 @@ def test_board_postings(spark, data_dir, site):
     assert_rows(extraction.extract_board_postings(spark, data_dir), site.postings())
 
 
-def test_pages_to_views(spark, data_dir, site):
-    assert_rows(loads.run_end_to_end(spark, data_dir), ModelWarehouse(site.postings()).view_rows())
+def test_pages_to_views_and_a_second_run_adds_nothing(spark, data_dir, site, monkeypatch, tmp_path):
+    monkeypatch.setattr(loads, "new_folder", lambda _, label: str(tmp_path / label))
+    model, warehouse = ModelWarehouse(site.postings()), Warehouse(spark, f"{tmp_path}/warehouse")
+    sizes = []
+    for _ in range(2):
+        assert_rows(loads.run_end_to_end(spark, data_dir), model.view_rows())
+        sizes.append({name: warehouse.scan(name).count() for name in STORED_SCHEMAS})
+    assert sizes[0] == sizes[1] and sizes[1][FACT] == len(model.facts)
