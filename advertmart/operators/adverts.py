@@ -164,20 +164,21 @@ def group_vacancies(postings: DataFrame) -> DataFrame:
     millions share costs one edge for each of them.
     """
 
-    def trait(*fields: str) -> Column:
+    def node(*fields: str) -> Column:
         is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fields))
-        return F.when(is_complete, F.concat(F.lit("trait "), row_digest(*map(F.col, fields))))
+        return F.when(is_complete, F.unhex(row_digest(*map(F.col, fields))))
 
-    adverts = postings.where("job_url IS NOT NULL").withColumn("node", F.expr("'url ' || job_url"))
+    adverts = postings.where("job_url IS NOT NULL")
     traits = F.array(
-        trait("company_name", "job_description"), trait("company_name", "job_title", "location")
+        node("company_name", "job_description"), node("company_name", "job_title", "location")
     )
     company = F.xxhash64(F.lower(F.trim("company_name"))).alias("company")
-    edges = adverts.select(company, F.col("node").alias("a"), F.explode(traits).alias("b"))
+    edges = adverts.select(company, node("job_url").alias("a"), F.explode(traits).alias("b"))
     labels = connected_components(edges.where("b IS NOT NULL").distinct())
     grouped = materialize(
-        adverts.select("job_url", "node")
+        adverts.select("job_url")
         .distinct()
+        .withColumn("node", node("job_url"))
         .join(labels, "node", "left")
         .selectExpr("job_url", "coalesce(component, node) AS component")
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.operators.joins import join_null_safe
+from advertmart.operators.joins import join_null_safe, union_by_name
 from advertmart.scratch import materialize
 
 _GROWTH_PER_PASS = 4
@@ -30,7 +30,7 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
     within_limit = "step IS NULL OR max_length IS NULL OR step <= max_length"
     first_steps = starts.selectExpr("start", "start AS node", "1L AS step", "max_length")
     shortcuts = successors.selectExpr("node AS start", "successor AS node")
-    state = materialize(first_steps.where(within_limit).unionByName(shortcuts, True))
+    state = materialize(union_by_name([first_steps.where(within_limit), shortcuts]))
     hops = [f"hop_{hop}" for hop in range(_GROWTH_PER_PASS)]
     stride = 1
     while not state.where(f"step = {stride} AND (max_length > step) IS NOT FALSE").isEmpty():
@@ -53,18 +53,18 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """A ``component`` label for each ``node`` of the undirected graph with text ends ``a``, ``b``.
+    """A ``component`` label for each ``node`` of a graph whose edges join ``a`` and ``b``.
 
-    Each pass cuts the edges into even slices, however skewed the graph, and shrinks every piece
-    that is connected within a slice to one node. Nodes that several slices share become the edges
-    of the next pass. Slices follow the order of the columns of ``edges``, so a leading column that
-    neighbours tend to share makes the first pass do most of the work.
+    Nodes are binary values. Each pass cuts the edges into even slices, however skewed the graph,
+    and shrinks every piece that is connected within a slice to one node. Nodes that several slices
+    share become the edges of the next pass. Slices follow the order of the columns of ``edges``,
+    so a leading column that neighbours tend to share makes the first pass do most of the work.
     """
-    slices = edges.sparkSession.sparkContext.defaultParallelism
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     merges = []
     edges = materialize(edges)
     while edge_count := edges.count():
-        slices = max(math.ceil(edge_count / edges_per_task), 1 if merges else slices)
+        slices = max(math.ceil(edge_count / edges_per_task), 1 if merges else cores)
         sliced = edges.repartitionByRange(slices, *edges.columns).select("a", "b")
         roots = materialize(_roots_per_slice(sliced, seed=len(merges)))
         merges.append(roots.groupBy("node").agg(F.min("root").alias("component")))
@@ -99,4 +99,4 @@ def _roots_per_slice(edges: DataFrame, seed: int) -> DataFrame:
             pairs = parent[pairs]
         yield pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[parent]]})
 
-    return edges.mapInPandas(find_roots, "node string, root string")
+    return edges.mapInPandas(find_roots, "node binary, root binary")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from advertmart.functions.dates import day_of
 from advertmart.operators.joins import join_null_safe, union_by_name
-from advertmart.operators.members import first_seen, number_members
+from advertmart.operators.members import first_seen
 from advertmart.operators.star import resolve_keys, split_members
 from advertmart.schema import COMPANY, DATE, FACT, LOCATION, TITLE, URL, WEBSITE
 from advertmart.scratch import materialize
@@ -59,10 +59,15 @@ def star_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def listing_star(postings: DataFrame) -> dict[str, DataFrame]:
-    """As much of the star as the views read, for postings that are not in a warehouse."""
+    """As much of the star as the views read, for postings that are not in a warehouse.
+
+    No view shows an id, so a member simply goes by the first ``ingest_seq`` that has it.
+    """
     fields = [dimension.field for dimension in LISTED_DIMENSIONS]
     batch = materialize(postings.select("ingest_seq", "salary_range", *fields))
-    members = split_members(number_members(first_seen(batch, LISTED_DIMENSIONS)), LISTED_DIMENSIONS)
+    ids = {"member_id": F.col("first_seq"), "is_new": F.lit(True)}
+    numbered = first_seen(batch, LISTED_DIMENSIONS).withColumns(ids)
+    members = split_members(numbered, LISTED_DIMENSIONS)
     tables = {dimension.table: rows for dimension, rows in members.items()}
     tables[DATE.table] = members[DATE].withColumn("date", day_of(F.col(DATE.field)))
     return {**tables, FACT: resolve_keys(batch, members)}

@@ -108,8 +108,9 @@ def test_components_of_a_graph_that_no_task_holds(spark):
         *((f"node {draw.randrange(500)}", f"node {draw.randrange(500)}") for _ in range(300)),
         ("alone", "alone"),
     ]
-    labels = connected_components(frame(spark, "a string, b string", edges), edges_per_task=150)
-    found = labels.groupBy("component").agg(F.collect_list("node")).collect()
+    graph = frame(spark, "a string, b string", edges).selectExpr("binary(a) a", "binary(b) b")
+    labels = connected_components(graph, edges_per_task=150)
+    found = labels.groupBy("component").agg(F.expr("collect_list(string(node))")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, merged_groups(edges)))
 
 
