@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Sequence
@@ -46,7 +47,9 @@ _OPTIONS = {
 }
 
 
-def run(spark, data, landing, warehouse, database=None):
+def run(
+    spark: SparkSession, data: str, landing: str, warehouse: str, database: str | None = None
+) -> None:
     """Extract the stored searches, land them as CSV and load the landing folder."""
     target = Warehouse(spark, warehouse, database)
     extract_and_load(
@@ -62,8 +65,15 @@ def run(spark, data, landing, warehouse, database=None):
 
 
 def load(
-    spark, data, warehouse, landing=None, day=None, last_only=False, unrepaired=False, database=None
-):
+    spark: SparkSession,
+    data: str,
+    warehouse: str,
+    landing: str | None = None,
+    day: list[date] | None = None,
+    last_only: bool = False,
+    unrepaired: bool = False,
+    database: str | None = None,
+) -> None:
     """Load a landing folder or, without one, the table job_postings."""
     loader = Loader.from_folder(Warehouse(spark, warehouse, database), data, unrepaired)
     if landing:
@@ -74,33 +84,41 @@ def load(
     _print_sizes(loader.warehouse)
 
 
-def watch(spark, data, landing, warehouse, checkpoint, every=None, database=None):
+def watch(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    warehouse: str,
+    checkpoint: str,
+    every: str | None = None,
+    database: str | None = None,
+) -> None:
     """Load each file that has landed since the last time."""
     loader = Loader.from_folder(Warehouse(spark, warehouse, database), data)
     load_arriving_files(LandingStore(spark, landing), loader, checkpoint, every).awaitTermination()
     _print_sizes(loader.warehouse)
 
 
-def check(spark, warehouse):
+def check(spark: SparkSession, warehouse: str) -> None:
     """Check all primary and foreign keys of a warehouse."""
     stored = _existing(spark, warehouse)
     verify_keys(stored.tables())
     _print_sizes(stored)
 
 
-def repair(spark, data, target):
+def repair(spark: SparkSession, data: str, target: str) -> None:
     """Write a copy of the stored_ tables without repeated members or gaps in the ids."""
     repair_export(KeyExport.read(spark, data), target)
 
 
-def adopt(spark, data, warehouse, export=None):
+def adopt(spark: SparkSession, data: str, warehouse: str, export: str | None = None) -> None:
     """Start a warehouse from the stored_ tables, keeping their ids."""
     loader = Loader.from_folder(Warehouse(spark, warehouse), data)
     adopt_export(KeyExport.read(spark, export or data), loader)
     _print_sizes(loader.warehouse)
 
 
-def publish(spark, warehouse, url, mode="replace"):
+def publish(spark: SparkSession, warehouse: str, url: str, mode: str = "replace") -> None:
     """Copy the nine warehouse tables to a relational database, with their keys and views."""
     credentials = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
     database = SqlDatabase(spark, url, credentials)
@@ -109,13 +127,13 @@ def publish(spark, warehouse, url, mode="replace"):
         database.add_keys_and_views()
 
 
-def show(spark, warehouse, view, target=None):
+def show(spark: SparkSession, warehouse: str, view: str, target: str | None = None) -> None:
     """Print the first rows of a role view, or write all of it as Parquet."""
     _existing(spark, warehouse).create_views()
     _deliver(spark.table(view), target)
 
 
-def query(spark, name, data, target=None):
+def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
     """Print the first rows of a ready-made query, or write all of it as Parquet."""
     _deliver(QUERIES[name](spark, data), target)
 
@@ -123,6 +141,8 @@ def query(spark, name, data, target=None):
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("advertmart").setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **options)
     except (KeyViolation, IncompleteWarehouse, FileExistsError, FileNotFoundError) as problem:

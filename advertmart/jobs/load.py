@@ -5,6 +5,7 @@ members and facts that are not stored yet, and it adds the facts last. A replay
 nothing, and a load that stopped halfway is finished by repeating it.
 """
 
+import logging
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -53,6 +54,8 @@ from advertmart.sources.landing import LandingStore, delivery_of
 from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
 
+log = logging.getLogger(__name__)
+
 _DELIVERY = "delivery"
 
 
@@ -101,6 +104,7 @@ class Loader:
         """
         warehouse, spark = self.warehouse, self.warehouse.spark
         kind = next_load_kind(warehouse)
+        log.info("Starting %s load into %s", kind.value, warehouse.path)
         accepted = accepted_postings(batch)
         with scratch_scope(spark):
             facts, *_ = run_together(
@@ -109,8 +113,10 @@ class Loader:
                 partial(warehouse.replace, LANDING, accepted),
                 partial(self._quarantine, batch),
             )
+            log.info("Members are stored and keys are checked; adding the facts")
             warehouse.append(FACT, facts)
         warehouse.create_views()
+        log.info("Finished the load into %s", warehouse.path)
         return kind
 
     def load_files(

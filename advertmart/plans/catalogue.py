@@ -1,7 +1,8 @@
 """All ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,21 @@ from advertmart.plans import (
     upkeep,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = (extraction, postings, dimensions, loads, upkeep, market, lifecycle, quality, estimates)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in _MODULES
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and inspect.getmodule(query) is module and name[0] != "_"
-}
+
+def _queries_in(module: ModuleType) -> Iterator[Query]:
+    """The module's own public functions of ``(spark, data_dir)``."""
+    for name, function in vars(module).items():
+        is_own = inspect.isfunction(function) and inspect.getmodule(function) is module
+        if is_own and not name.startswith("_"):
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                yield function
+
+
+QUERIES = {query.__name__: query for module in _MODULES for query in _queries_in(module)}
 
 
 def sql_statement(name: str) -> str | None:

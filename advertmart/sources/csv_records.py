@@ -16,7 +16,7 @@ from advertmart.operators.ordering import running_total
 from advertmart.scratch import materialize
 
 # A task holds a file up to this size in memory. Larger files are read in splits.
-WHOLE_FILE_BYTES = 64 << 20
+WHOLE_FILE_BYTES = 32 << 20
 
 _FIELD = r'(?>"[^"]*")*+(?>[^,\r\n]+|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"

@@ -76,7 +76,7 @@ def with_folder(postings: DataFrame, board_settings: DataFrame) -> DataFrame:
 class LandingStore:
     """The CSV files at any depth below ``root``.
 
-    ``files``, ``last_files`` and ``arriving_files`` choose files; ``read`` gives their postings.
+    ``files``, ``last_files`` and ``named_files`` choose files; ``read`` gives their postings.
     """
 
     def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
@@ -148,23 +148,19 @@ class LandingStore:
         chosen = folders.select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
         named = chosen.dropna().take(max_named + 1)
         if 0 < len(named) <= max_named:
-            limit_listing_tasks(self.spark)
-            return self.spark.read.load([literal_path(row.path) for row in named], "binaryFile")
+            return self.named_files([row.path for row in named])
         return self.files(days).join(chosen, "path", "left_semi")
 
-    def arriving_files(self, max_files_per_batch: int) -> DataFrame:
-        """A stream of the CSV files as they land. Large ones come without content."""
-        files = self.spark.readStream.load(
-            literal_path(self.root),
-            "binaryFile",
-            _FILE_SCHEMA,
-            maxFilesPerTrigger=max_files_per_batch,
-            maxFileAge=ANY_FILE_AGE,
-            **_ALL_CSV_FILES,
-        )
-        large = files.where(F.col("length") > self.whole_file_bytes).drop("content")
-        small = files.where(F.col("length") <= self.whole_file_bytes)
-        return small.unionByName(large, allowMissingColumns=True)
+    def named_files(self, paths: Sequence[str]) -> DataFrame:
+        """The files with these full paths."""
+        limit_listing_tasks(self.spark)
+        return self.spark.read.load([literal_path(path) for path in paths], "binaryFile")
+
+    def arriving_paths(self, max_files_per_batch: int) -> DataFrame:
+        """A stream with the ``path`` of each CSV file as it lands. No file is opened."""
+        limits = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        reader = self.spark.readStream.options(**_ALL_CSV_FILES, **limits)
+        return reader.load(literal_path(self.root), "binaryFile", _FILE_SCHEMA).select("path")
 
     def read(self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
         """The postings in ``files``, with ``file_path`` below the root and ``row_in_file``.

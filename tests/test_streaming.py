@@ -75,6 +75,8 @@ def test_daily_board_counts(spark, awkward_dir, tmp_path):
     ]
     job = DailyBoardCounts(spark, str(tmp_path / "job"))
     assert_rows(drained(spark, job, awkward_dir, tmp_path, "job_postings"), expected)
+    assert "RocksDB" in Path(job.checkpoint, "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_role_view_rows(spark, awkward_dir, tmp_path):
