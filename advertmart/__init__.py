@@ -1,3 +1,10 @@
 """A job-advert warehouse on Spark: stored pages to landing files to a star schema and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs in tasks travels with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

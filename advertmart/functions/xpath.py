@@ -8,17 +8,11 @@ import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from advertmart.functions import markup, styles
 from advertmart.functions.markup import CARD_LINK, NEXT_LINK, STAMP, tidy_pages
 
-# The tidying code travels with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(styles)
-
 # Java refuses an XPath expression with more than 100 operators or 10 bracketed groups.
 _MAX_OPERATORS = 95
 _MAX_GROUPS = 9

@@ -1,0 +1,83 @@
+"""Cutting a large CSV file into pieces of whole records, although its fields may span lines.
+
+A line starts a record if an even number of quotes precede it, provided that quotes appear in
+quoted fields only. No task knows that number for its own stretch of the file, so each one reports
+its record starts for both cases, and a running count of quotes then picks the right one.
+"""
+
+import codecs
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from advertmart.scratch import materialize
+from advertmart.sources.listing import arrow_path
+
+_RECORD_STARTS = "quotes bigint, firsts array<bigint>, counts array<bigint>"
+
+
+def cut_into_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """``path``, the byte range ``start`` to ``end``, and ``records_before`` for every piece."""
+    stretches = files.selectExpr(
+        "path", "length", f"explode(sequence(0, length - 1, {piece_bytes})) AS offset"
+    )
+    examine = _on_byte_ranges(_record_starts, _RECORD_STARTS)
+    found = examine("path", "offset", F.least(F.col("offset") + piece_bytes, "length"))
+    in_order = Window.partitionBy("path").orderBy("offset")
+    parity = ((F.sum("quotes").over(in_order) - F.col("quotes")) % 2).cast("int")
+    return materialize(
+        stretches.repartition(tasks)
+        .withColumn("found", found)
+        .select("path", "length", "offset", "found.*")
+        .withColumns({"start": F.get("firsts", parity), "records": F.get("counts", parity)})
+        .where("records > 0")
+        .select(
+            "path",
+            "start",
+            F.coalesce(F.lead("start").over(in_order), "length").alias("end"),
+            (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
+        )
+    )
+
+
+def with_content(pieces: DataFrame, tasks: int) -> DataFrame:
+    """Add the bytes of each piece as ``content``."""
+    content = _on_byte_ranges(_read, "binary")("path", "start", "end")
+    return pieces.repartition(tasks).withColumn("content", content)
+
+
+def _on_byte_ranges(function: Callable[[str, int, int], object], result_type: str) -> Callable:
+    def on_batch(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array(map(function, paths.to_pylist(), starts.to_pylist(), ends.to_pylist()))
+
+    return F.arrow_udf(on_batch, result_type)
+
+
+def _read(path: str, start: int, end: int) -> bytes:
+    file_system, name = arrow_path(path)
+    with file_system.open_input_file(name) as file:
+        return file.read_at(end - start, start)
+
+
+def _record_starts(path: str, start: int, end: int) -> dict:
+    """The quotes in a stretch of a file and, for an even and for an odd number of them, the first
+    offset and the count of the lines that follow and are not blank."""
+    text = _read(path, start, end + len("\r\n"))
+    if start == 0:
+        # The file's first line, too, needs a line end before it.
+        unmarked = b"\n" + text.removeprefix(codecs.BOM_UTF8)
+        start, text = len(text) - len(unmarked), unmarked
+    data = np.frombuffer(text + b"\n\n", np.uint8)
+    quotes, line_ends = (np.flatnonzero(data[: end - start] == byte) for byte in b'"\n')
+    first, second = data[line_ends + 1], data[line_ends + 2]
+    is_blank = (first == ord("\n")) | ((first == ord("\r")) & (second == ord("\n")))
+    lines = line_ends[~is_blank] + 1
+    cases = [lines[np.searchsorted(quotes, lines) % 2 == parity] + start for parity in (0, 1)]
+    return {
+        "quotes": len(quotes),
+        "firsts": [int(case[0]) if len(case) else -1 for case in cases],
+        "counts": [len(case) for case in cases],
+    }

@@ -5,21 +5,20 @@ rewrites line ends inside quoted fields, and cannot split a file whose fields sp
 Spark's file sources deliver the text and built-in functions cut it by the rules of RFC 4180.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.filesystem import literal_path
-from advertmart.operators.joins import join_null_safe
-from advertmart.operators.ordering import running_total
-from advertmart.scratch import materialize
+from advertmart.sources.csv_pieces import cut_into_pieces, with_content
 
-# A task holds a file up to this size in memory. Larger files are read in splits.
+# A task holds a file up to this size in memory. Larger files are read in pieces of half of it.
 WHOLE_FILE_BYTES = 32 << 20
 
 _FIELD = r'(?>"[^"]*")*+(?>[^,\r\n]+|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\A\uFEFF|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_SKIP_BYTE_ORDER_MARK = r"(?!\A\uFEFF)"
 
 
 def read_records(
@@ -28,61 +27,45 @@ def read_records(
     """``path``, ``row_in_file`` from 1, and the text of ``columns`` for every record.
 
     ``files`` are rows of Spark's ``binaryFile`` source. Fields bind by each file's own header: a
-    column that it lacks is null and others are ignored. Empty lines are skipped.
+    column that it lacks is null and others are ignored. Empty lines are skipped. Text is cut up in
+    the task that reads it and never shuffled.
     """
-    records = _whole_file_records(files.where(F.col("length") <= whole_file_bytes), columns)
-    # Spark's readers take paths as a list. It has at most one entry per ``whole_file_bytes`` read.
-    large_files = files.where(F.col("length") > whole_file_bytes).select("path").collect()
-    if large_files:
-        paths = [literal_path(file.path) for file in large_files]
-        records = records.unionByName(_split_file_records(files.sparkSession, paths, columns))
-
-    fields = records.select("path", "row_in_file", "places", _fields("record").alias("fields"))
-    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
-    raw = fields.selectExpr("path", "row_in_file", *bound)
-    return raw.withColumns({name: _unquoted(raw[name]) for name in columns})
-
+    is_large = F.col("length") > whole_file_bytes
+    pieces = _whole_files(files.where(~is_large), columns)
+    if large_bytes := files.where(is_large).agg(F.sum("length")).first()[0]:
+        piece_bytes = whole_file_bytes // 2
+        tasks = math.ceil(large_bytes / piece_bytes)
+        ranges = cut_into_pieces(files.where(is_large), piece_bytes, tasks)
+        pieces = pieces.unionByName(_file_ranges(ranges, columns, tasks))
 
-def _whole_file_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each file is cut up inside the task that reads it, so nothing is shuffled."""
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
+    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
     return (
-        files.select("path", records.alias("records"))
-        .withColumn("places", _column_places(F.get("records", 0), columns))
-        .select("path", "places", F.posexplode_outer("records").alias("row_in_file", "record"))
+        pieces.select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("row_in_file", F.expr("records_before + index"))
         .where("row_in_file > 0")
-        .withColumn("row_in_file", F.col("row_in_file").cast("bigint"))
+        .withColumn("fields", _fields("record"))
+        .selectExpr("path", "row_in_file", *bound)
+        .withColumns({name: _unquoted(F.col(name)) for name in columns})
     )
 
 
-def _split_file_records(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    """Many tasks read the lines of a file. A line starts a record if an even number of quotes
-    precede it, which holds as long as quotes appear in quoted fields only."""
-    in_file_order = {"within": ["path"], "block": "split", "order_by": "place"}
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "value AS line",
-            "value IN ('', '\\r') AS is_blank",
-            "octet_length(value) - octet_length(replace(value, '\"')) AS quotes",
-        )
-    )
-    lines = (
-        running_total(lines, "quotes_so_far", F.col("quotes"), **in_file_order)
-        .withColumn("starts_record", F.expr("(quotes_so_far - quotes) % 2 = 0"))
-        .where("NOT (starts_record AND is_blank)")
-    )
-    records = materialize(
-        running_total(lines, "number", F.col("starts_record").cast("int"), **in_file_order)
-        .groupBy("path", F.expr("number - 1 AS row_in_file"))
-        .agg(F.sort_array(F.collect_list(F.struct("split", "place", "line"))).alias("lines"))
-        .select("path", "row_in_file", F.array_join("lines.line", "\n").alias("record"))
-    )
-    places = _column_places(F.col("record"), columns).alias("places")
-    headers = records.where("row_in_file = 0").select("path", places)
-    return join_null_safe(records.where("row_in_file > 0"), headers, ["path"])
+def _whole_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    records = F.regexp_extract_all(_text(), F.lit(_SKIP_BYTE_ORDER_MARK + _RECORD), 0)
+    pieces = files.select("path", F.expr("0L AS records_before"), records.alias("records"))
+    return pieces.withColumn("places", _column_places(F.get("records", 0), columns))
+
+
+def _file_ranges(ranges: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
+    """Each range learns its file's header before it is read."""
+    places = _column_places(F.regexp_extract(_text(), _RECORD, 0), columns).alias("places")
+    headers = with_content(ranges.where("records_before = 0"), tasks).select("path", places)
+    pieces = with_content(ranges.join(headers, "path", "left"), tasks)
+    records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("records")
+    return pieces.select("path", "records_before", records, "places")
+
+
+def _text() -> Column:
+    return F.col("content").cast("string")
 
 
 def _fields(record: Column | str) -> Column:

@@ -25,9 +25,9 @@ _LEVELS_BEFORE_SPLIT = 4
 _BOOKKEEPING = r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|\.spark-staging)"
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """A Spark path as Arrow's file systems spell it."""
-    return quote(re.sub(r"\As3[an]:", "s3:", qualified(spark, path)), safe=":/@")
+def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a full path as Spark reports it, and the path within it."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -35,11 +35,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     What Spark's writers keep for themselves (checksums, markers, unfinished output) is left out.
     """
-    uri = arrow_uri(spark, root)
+    root = qualified(spark, root)
 
     def open_folders(batches: _Batches, recursive: bool = True) -> _Batches:
         """Pass files through and replace each folder by what it holds."""
-        file_system, base = fs.FileSystem.from_uri(uri)
+        file_system, base = arrow_path(root)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():

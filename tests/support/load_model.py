@@ -58,7 +58,8 @@ def landed_texts(data_dir):
 def file_records(path, text):
     if not path.endswith(".csv"):
         return
-    reader = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    from_header = text.removeprefix("\ufeff").lstrip("\r\n")
+    reader = csv.DictReader(io.StringIO(from_header, newline=""))
     for number, row in enumerate(map(cleaned, reader), 1):
         written, time = row["date_extracted"], None
         for pattern in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from advertmart.sources.landing import FOLDER_COLUMNS, LandingStore, folder_part
 from advertmart.sources.tables import read_table
 from tests.support.awkward import BOARDS
 from tests.support.load_model import file_records, landed_texts, records_in_load_order
-from tests.support.tables import assert_rows, frame, postings, read_rows, settings, write_files
+from tests.support.tables import assert_rows, frame, postings, read_rows, write_files
 
 
 def test_records_equal_those_of_the_csv_module(spark, data_dir, tmp_path):
@@ -20,19 +21,23 @@ def test_records_equal_those_of_the_csv_module(spark, data_dir, tmp_path):
     assert_rows(store.read(store.files()), records_in_load_order(data_dir))
 
 
-def test_large_files_are_read_in_splits(spark, awkward_dir, tmp_path):
-    root = write_files(tmp_path, landed_texts(awkward_dir))
-    store = LandingStore(spark, root, whole_file_bytes=100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        assert_rows(store.read(store.files()), records_in_load_order(awkward_dir))
+def test_large_files_are_read_in_pieces(spark, awkward_dir, tmp_path):
+    root = write_files(tmp_path / "odd [name] 100%", landed_texts(awkward_dir))
+    store = LandingStore(spark, root, whole_file_bytes=1500)
+    assert_rows(store.read(store.files()), records_in_load_order(awkward_dir))
 
 
-def test_a_record_may_span_several_splits(spark, tmp_path):
-    long_text = "\n".join(f'line ""{n}"",' for n in range(60))
-    text = f'\ufeff"job_url",job_description\r\nu1,"{long_text}"\r\n\r\nu2,short\r\nu3,"a\n\nb"'
-    store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}), whole_file_bytes=10)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        assert_rows(store.read(store.files()), file_records("a.csv", text))
+def test_a_piece_may_start_anywhere_in_a_record(spark, tmp_path):
+    records = 'u1,"é,\n""two""\r\n\nlines, and more than a piece"\r\n\r\n\ufeffu2,\n\n\nu3,"a\n"'
+    texts = {
+        f"{shift}.csv": f'{lead}"job_url",job_description,{"x" * shift}\r\n{records}{end}'
+        for shift, (lead, end) in enumerate(
+            product(["", "\ufeff", "\ufeff\r\n"], ["", "\n", "\r\n"])
+        )
+    }
+    store = LandingStore(spark, write_files(tmp_path, texts), whole_file_bytes=18)
+    expected = [record for file in texts.items() for record in file_records(*file)]
+    assert_rows(store.read(store.files()), expected)
 
 
 def test_load_order_is_by_board_then_path_then_row(spark, awkward_dir, tmp_path):
