@@ -172,7 +172,7 @@ def group_vacancies(postings: DataFrame) -> DataFrame:
     traits = F.array(
         node("company_name", "job_description"), node("company_name", "job_title", "location")
     )
-    company = F.xxhash64(F.lower(F.trim("company_name"))).alias("company")
+    company = F.xxhash64("company_name").alias("company")
     edges = adverts.select(company, node("job_url").alias("a"), F.explode(traits).alias("b"))
     labels = connected_components(edges.where("b IS NOT NULL").distinct())
     grouped = materialize(
