@@ -33,7 +33,7 @@ _OPTIONS = {
     "landing": {"help": "landing folder with CSV files at any depth"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "database": {"help": "also enter the tables and views in this catalog database"},
-    "day": {"type": date.fromisoformat, "nargs": "+", "help": "read only these run days' folders"},
+    "day": {"type": date.fromisoformat, "nargs": "+", "help": "load only these run days"},
     "last_only": {"action": "store_true", "help": "read only the last CSV file of each folder"},
     "unrepaired": {"action": "store_true", "help": "accept repeated ids in the stored dimensions"},
     "checkpoint": {"help": "folder where the stream records its progress"},
@@ -50,7 +50,7 @@ _OPTIONS = {
 def run(
     spark: SparkSession, data: str, landing: str, warehouse: str, database: str | None = None
 ) -> None:
-    """Extract the stored searches, land them as CSV and load the landing folder."""
+    """Extract the stored searches, land their postings as CSV and load those."""
     target = Warehouse(spark, warehouse, database)
     extract_and_load(
         searches=read_table(spark, data, "board_searches"),
@@ -80,7 +80,8 @@ def load(
         store = LandingStore(spark, landing)
         loader.load_files(store, store.last_files(day) if last_only else store.files(day))
     else:
-        loader.load(read_table(spark, data, "job_postings"))
+        postings = read_table(spark, data, "job_postings")
+        loader.load(postings.where(postings.load_date.isin(day)) if day else postings)
     _print_sizes(loader.warehouse)
 
 

@@ -12,11 +12,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertmart.filesystem import hadoop_path, read_or_empty
+from advertmart.filesystem import hadoop_path, literal_path, read_or_empty
 from advertmart.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_ID = uuid.uuid4().hex
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 
 
@@ -29,14 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = f"file:{tempfile.mkdtemp(prefix='advertmart-')}"
-    _remove_on_exit(spark, own_folder)
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)
     context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. It is removed when Spark exits."""
+    own_folder = f"{shared_folder(spark)}/advertmart-{_RUN_ID}"
+    file_system, location = hadoop_path(spark, own_folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(_write(rows)))
 
 
 def materialize_split(rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -80,11 +87,4 @@ def _write(rows: DataFrame, *partition_by: str) -> str:
     spark, scope = rows.sparkSession, _scope_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
     rows.write.partitionBy(*partition_by).parquet(path)
-    if not scope:
-        _remove_on_exit(spark, path)
     return path
-
-
-def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = hadoop_path(spark, own_folder)
-    file_system.deleteOnExit(location)
