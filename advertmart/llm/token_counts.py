@@ -135,16 +135,21 @@ def _tallies(chunk: pa.RecordBatch, common: pa.Table) -> arrays.Batches:
     places = pc.index_in(coded.dictionary, common["pre_token"])
     pieces = common["amount"].take(places).fill_null(0).to_numpy()[codes]
     tokens = arrays.row_sums(frequencies * pieces, np.searchsorted(owners, range(len(chunk) + 1)))
-    documents = chunk.drop_columns("pre_tokens").append_column("amount", pa.array(tokens))
-    yield documents.append_column("pre_token", pa.nulls(len(chunk), coded.dictionary.type))
-
+    yield pa.record_batch(
+        {
+            **{name: chunk[name] for name in ("doc_id", "variant", "n_bytes")},
+            "amount": tokens,
+            "pre_token": pa.nulls(len(chunk), coded.dictionary.type),
+        }
+    )
     rare = np.flatnonzero(pieces == 0)
-    yield (
-        chunk.select(["doc_id", "variant"])
-        .take(owners[rare])
-        .append_column("n_bytes", pa.nulls(len(rare), pa.int64()))
-        .append_column("amount", pa.array(frequencies[rare]))
-        .append_column("pre_token", coded.dictionary.take(codes[rare]))
+    yield pa.record_batch(
+        {
+            **{name: chunk[name].take(owners[rare]) for name in ("doc_id", "variant")},
+            "n_bytes": pa.nulls(len(rare), pa.int64()),
+            "amount": frequencies[rare],
+            "pre_token": coded.dictionary.take(codes[rare]),
+        }
     )
 
 
