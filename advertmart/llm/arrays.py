@@ -33,6 +33,19 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_SIZE) -> Iterator[pa
             yield batch.slice(first, end - first)
 
 
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by the integer column ``key``, so that none divides a key."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_group := np.searchsorted(keys, keys[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts``, none of them null, and their offsets."""
     texts = texts.cast(pa.large_binary())
@@ -93,19 +106,6 @@ def true_runs(flags: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(edges & after), np.flatnonzero(edges & before)
 
 
-def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of spans, as spans that neither touch nor overlap."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] > ends[:-1]
-    return starts[apart[:-1]], ends[apart[1:]]
-
-
-def without_spans(text: bytes, starts: Iterable[int], ends: Iterable[int]) -> bytes:
-    """``text`` without the given spans, which are in order and do not overlap."""
-    return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
-
-
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the next eight bytes as one number that sorts as they do."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))

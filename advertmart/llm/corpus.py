@@ -49,6 +49,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def outside_spans(text: Column, spans: Column) -> Column:
+    """Binary ``text`` without ``spans``, which have a ``start`` and an ``end`` and are in order."""
+    starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+    ends = F.array_append(spans["start"], F.length(text).cast("bigint"))
+    parts = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
+    return F.array_join(parts, "").cast("binary")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table, and free the shuffle files behind them straight away."""
     settings = {

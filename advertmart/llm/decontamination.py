@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm import arrays
-from advertmart.llm.corpus import settle, text_bytes, whole_row
+from advertmart.llm.corpus import outside_spans, settle, text_bytes, whole_row
 from advertmart.llm.words import WindowHasher, Words, byte_class, lower_ascii
 
 WINDOW_WORDS = 13
@@ -67,7 +67,7 @@ def decontaminate(
     others = whole_row().withField("text", F.lit("")).alias("row")
     carried = docs.select(others, is_null, text_bytes().alias("text"))
     found = _scan(carried, benchmark, window_words, broadcast_bytes, keep_text=True)
-    text = _outside_spans(F.col("text"), F.col("spans")) if cut_spans else F.col("text")
+    text = outside_spans(F.col("text"), F.col("spans")) if cut_spans else F.col("text")
     row = F.col("row").withField("text", F.when(~F.col("is_null"), text.cast("string")))
     kept = found if cut_spans else found.where(~_is_contaminated())
     return kept.select(row.alias("row")).select("row.*")
@@ -77,13 +77,6 @@ def _is_contaminated() -> Column:
     return F.expr(f"n_hit > 0 AND 100 * n_hit >= {CONTAMINATED_PERCENT} * n_words")
 
 
-def _outside_spans(text: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
-    ends = F.array_append(spans["start"], F.length(text).cast("bigint"))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a).cast("string"))
-    return F.array_join(parts, "")
-
-
 def _scan(
     rows: DataFrame,
     benchmark: DataFrame,

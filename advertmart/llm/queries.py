@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from advertmart.llm.corpus import read_corpus, text_bytes
 from advertmart.llm.decontamination import find_contamination
+from advertmart.llm.near_duplicates import near_duplicate_classes
+from advertmart.llm.packing import cut_into_pieces, pack_pieces
+from advertmart.llm.personal_data import replace_personal_data
 from advertmart.llm.quality import judge_quality, learn_quality_rules
+from advertmart.llm.repeats import remove_repeats
 from advertmart.llm.sharding import assign_shards, record_size
 from advertmart.llm.token_counts import count_tokens
 from advertmart.llm.token_files import read_token_files, token_manifest, write_token_files
@@ -16,8 +20,23 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 STORED_END_ID = 1
+PACKED_END_ID = 0
 SHARDS = 40
 
+SURROGATE_KEY_SETTING = "spark.advertmart.surrogates.secret"
+EXAMPLE_SURROGATE_KEY = "an example key that everyone knows"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Set your own before you publish a corpus."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, EXAMPLE_SURROGATE_KEY)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many entities it had."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark))
+
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more than ``TOKEN_LIMIT``."""
@@ -62,6 +81,11 @@ SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS
 FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id"""
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of exact and near copies."""
+    return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document among ``SHARDS`` shards of nearly equal size in bytes."""
     sizes = read_corpus(spark, data_dir, "documents").select(
@@ -83,6 +107,23 @@ SELECT doc_id, size, 'bytes' AS law, shard,
 FROM placed"""
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document with its place in a training sequence."""
+    docs, path = read_corpus(spark, data_dir, "documents"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+    return pack_pieces(cut_into_pieces(docs, path, PACKED_END_ID, with_ids=False))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what remains."""
+    return remove_repeats(read_corpus(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base counts of each document, and its verdict under rules learned from ``labels``."""
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
