@@ -1,266 +1,80 @@
-"""Tidy one HTML page into XML, the only form that Spark's XPath functions accept.
-
-Tags are closed, lower-cased and nested as a browser would, for the mistakes that pages commonly
-make. Content that a browser moves elsewhere (out of a table, or out of a formatting element that
-ends inside a block) stays where it was written.
-"""
+"""Tidy HTML pages into XML, the only form that Spark's XPath functions accept."""
 
 import re
-from collections import deque
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import lru_cache
-from html import unescape
-from html.entities import html5
 from xml.sax.saxutils import escape, quoteattr
 
-from advertmart.functions.styles import hidden_test
+from advertmart.functions.html_tree import HEADINGS, Element, page_parser, tag_names
 
-# How text is read: all of it, without scripts and in lines, or also without what styles hide.
-RAW, VISIBLE, RENDERED = "raw", "visible", "rendered"
+# How text is read: all of it, or without scripts and in lines.
+RAW, VISIBLE = "raw", "visible"
 
 # An attribute added to every element. It holds four numbers: the element's own in document order,
-# that of its last descendant, and the start and length of its part of the page's text.
-STAMP = "_at"
+# that of its last descendant, and the start and length of its part of the page's text. The page's
+# own names are all in lower case.
+STAMP = "At"
 
 # Links get two more, holding their number and the attribute's own name. One XPath union can then
 # select links for two purposes, and other elements, and still tell all its results apart.
-CARD_LINK, NEXT_LINK = "_card", "_next"
-
-
-def _names(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
-# Element classes of the HTML standard's parsing rules.
-_FRAME = _names("html head body")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_TEXT_ONLY = _names("iframe noembed noframes script style textarea title xmp")
-_IN_HEAD = _names("base link meta noscript script style template title")
-_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
-_TABLE_PARTS = _names("caption colgroup tbody td tfoot th thead tr")
-_CLOSES_PARAGRAPH = _HEADINGS | _names(
-    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul xmp"
-)
-_SCOPE = _names("applet caption html marquee object table td template th")
-_SPECIAL = _CLOSES_PARAGRAPH | _SCOPE | _TABLE_PARTS | _names("body button head select")
-_LIST_SCOPE = _SPECIAL - _names("address div p")
-
-# The open elements that a start tag ends, and the elements that shield them from it.
-_ENDED_BY_START = {
-    "li": ({"li"}, _LIST_SCOPE),
-    "option": ({"option"}, _SPECIAL),
-    "button": ({"button"}, _SCOPE),
-    "tr": (_names("caption colgroup tr"), {"table"}),
-    **dict.fromkeys(("dd", "dt"), (_names("dd dt"), _LIST_SCOPE)),
-    **dict.fromkeys(("td", "th"), (_names("caption colgroup td th"), {"table"})),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS - _names("td th tr"), {"table"})),
-}
-# The elements that an end tag cannot reach past; for other end tags, all special elements.
-_END_TAG_SCOPE = {
-    **dict.fromkeys(_SPECIAL, _SCOPE),
-    **dict.fromkeys(_TABLE_PARTS | {"table"}, {"table"}),
-    "li": _SCOPE | _names("ol ul"),
-    "p": _SCOPE | {"button"},
-}
+CARD_LINK, NEXT_LINK = "Card", "Next"
 
 # Elements that start and end a line of visible text.
-_LINE_BREAKING = _HEADINGS | _names(
+_LINE_BREAKING = HEADINGS | tag_names(
     "article br dd div dl dt footer header hr li ol p section table tr ul"
 )
 
-_REST_OF_TAG = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+>"""
-_TEXT_AND_TAG = re.compile(
-    rf"""((?:[^<]+|<(?![a-z!?]|/.))*+)
-    (?: (<({"|".join(sorted(_TEXT_ONLY))})(?=[\s/>]){_REST_OF_TAG} | </?[a-z]{_REST_OF_TAG})
-        (?(3)((?:[^<]+|<(?!/\3[\s/>]))*+))    # the content of an element that holds only text
-      | <!--(?:-?>|.*?(?:--!?>|\Z))           # a comment
-      | <[!?/][^>]*>? | .*                    # a doctype or the like, or a tag that is cut off
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_TAG_PARTS = re.compile(r"<(/?)([^\s/>]+)(.*)>", re.ASCII | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
-_XML_NAME = re.compile(r"(?!xmlns)[a-z][a-z0-9_.-]{0,200}")
-_NOT_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
-
-# Bounds on structure, never on text. Browsers, too, stop nesting and reopening elements, and
-# Java's XML parser refuses an element with more attributes.
-_MAX_DEPTH = 512
-_MAX_REOPENED = 8
-_MAX_ATTRIBUTES = 9_999
-
-
-def tidy_pages(pages: Iterable[tuple[str | None, str]]) -> list[dict]:
-    """For each (html, text mode): ``xml`` with stamped elements, ``text``, ``hrefs`` by element."""
-    read_tag = lru_cache(maxsize=4096)(_Tag)
-    return [_tidy_page(html or "", text_mode, read_tag) for html, text_mode in pages]
-
-
-def _tidy_page(html: str, text_mode: str, read_tag: Callable[[str], "_Tag"]) -> dict:
-    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    page = _Page(text_mode != RAW, hidden_test(html) if text_mode == RENDERED else None)
-    for text, source, _, content in _TEXT_AND_TAG.findall(html):
-        if text:
-            page.add_flow_text(unescape(text))
-        if source:
-            tag = read_tag(source)
-            if tag.is_end:
-                page.end_tag(tag.name)
-            else:
-                page.start_tag(tag)
-            if content:
-                page.add_text(unescape(content) if tag.name in ("textarea", "title") else content)
-    page.close_to(0)
-    xml = _NOT_IN_XML.sub("\ufffd", "".join(page.xml))
-    return {"xml": xml or None, "text": "".join(page.text), "hrefs": page.hrefs}
-
-
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Only whole entity names count in attributes, so that '?a=1&region=2' keeps its '&reg'."""
-    return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
-
-
-class _Tag:
-    """A tag with its names in lower case. Of attributes with the same name the first counts."""
-
-    def __init__(self, source: str):
-        slash, name, rest = _TAG_PARTS.fullmatch(source).groups()
-        self.name, self.is_end, self.closes_itself = name.lower(), bool(slash), rest.endswith("/")
-        self.xml_name = self.name if _XML_NAME.fullmatch(self.name) else "unknown"
-        self.attributes, self.xml_attributes = {}, ""
-        for key, *quotings in _ATTRIBUTE.findall(rest)[:_MAX_ATTRIBUTES]:
-            if _XML_NAME.fullmatch(key := key.lower()) and key not in self.attributes:
-                self.attributes[key] = _ENTITY.sub(_decode_in_attribute, "".join(quotings))
-                self.xml_attributes += f" {key}={quoteattr(self.attributes[key])}"
-
-
-class _Page:
-    """The output so far and the stack of open elements."""
-
-    def __init__(self, in_lines: bool, is_hidden: Callable[[str, dict], bool] | None):
-        self.in_lines, self.is_hidden = in_lines, is_hidden
-        self.xml, self.text, self.hrefs, self.text_length = [], [], [], 0
-        self.names, self.elements = [], []
-        self.interrupted_formatting = deque(maxlen=_MAX_REOPENED)
-        self.in_body = self.muted = False
-
-    def start_tag(self, tag: _Tag) -> None:
-        name, names = tag.name, self.names
-        if not self.in_body:
-            self.open_frame(tag)
-        if name in _FRAME or (name in _TABLE_PARTS and "table" not in names):
-            return
-        if name == "a" and ("a" in names or self.interrupted_formatting):
-            self.end_tag("a")
-        elif name in _ENDED_BY_START:
-            self.close_nearest(*_ENDED_BY_START[name])
-        if name in _CLOSES_PARAGRAPH:
-            if "p" in names:
-                self.close_nearest({"p"}, _END_TAG_SCOPE["p"])
-            if name in _HEADINGS and names[-1] in _HEADINGS:
-                self.close()
-        elif name in ("td", "th", "tr"):
-            if names[-1] == "table":
-                self.open(_Tag("<tbody>"))
-            if name != "tr" and names[-1] != "tr":
-                self.open(_Tag("<tr>"))
-        elif self.interrupted_formatting and name not in _IN_HEAD and name not in _TABLE_PARTS:
-            self.resume_formatting()
-        self.open(tag)
-        if name in _VOID or (tag.closes_itself and ("svg" in names or "math" in names)):
-            self.close()
-
-    def end_tag(self, name: str) -> None:
-        for tag in self.interrupted_formatting:
-            if tag.name == name:
-                self.interrupted_formatting.remove(tag)
-                return
-        if name not in _FRAME:
-            ended = _HEADINGS if name in _HEADINGS else (name,)
-            was_open = self.close_nearest(ended, _END_TAG_SCOPE.get(name, _SPECIAL))
-            if not was_open and name in ("br", "p") and self.in_body:
-                self.open(_Tag(f"<{name}>"))
-                self.close()
-
-    def add_flow_text(self, text: str) -> None:
-        if not self.in_body and text.strip(" \t\n\f"):
-            self.open_frame(_Tag("<body>"))
-        if self.interrupted_formatting:
-            self.resume_formatting()
-        if self.in_body:
-            self.add_text(text)
-
-    def add_text(self, text: str) -> None:
-        if not self.xml[-1] and self.names[-1] in ("pre", "textarea"):
-            text = text.removeprefix("\n")
-        self.xml.append(escape(text))
-        self.emit(text.replace("\n", " ") if self.in_lines else text)
-
-    def emit(self, text: str) -> None:
-        if not self.muted:
-            self.text.append(text)
-            self.text_length += len(text)
-
-    def open_frame(self, tag: _Tag) -> None:
-        """Open whichever of html, head and body ``tag`` is, or has to be inside."""
-        if not self.names:
-            self.open(tag if tag.name == "html" else _Tag("<html>"))
-        if tag.name != "html" and len(self.names) == 1:
-            self.open(tag if tag.name == "head" else _Tag("<head>"))
-        if tag.name not in _IN_HEAD and tag.name not in ("html", "head"):
-            self.close_to(1)
-            self.open(tag if tag.name == "body" else _Tag("<body>"))
-            self.in_body = True
-
-    def resume_formatting(self) -> None:
-        """Reopen formatting that a block's end cut short, as in '<p><b>bold<p>still bold'."""
-        while self.interrupted_formatting:
-            self.open(self.interrupted_formatting.pop())
-
-    def open(self, tag: _Tag) -> None:
-        """Leave an empty slot for the start tag, whose stamp is known only at the element's end."""
-        if len(self.names) >= _MAX_DEPTH:
-            self.close()
-        self.names.append(tag.name)
-        self.elements.append((tag, len(self.xml), len(self.hrefs), self.text_length, self.muted))
-        self.xml.append("")
-        self.hrefs.append(tag.attributes.get("href"))
-        if self.in_lines and not self.muted:
-            is_hidden = self.is_hidden and self.is_hidden(tag.name, tag.attributes)
-            self.muted = is_hidden or tag.name in ("script", "style")
-            if tag.name in _LINE_BREAKING:
-                self.emit("\n")
-
-    def close(self) -> None:
-        if self.names.pop() in _LINE_BREAKING and self.in_lines:
-            self.emit("\n")
-        tag, slot, number, offset, self.muted = self.elements.pop()
-        last, length = len(self.hrefs) - 1, self.text_length - offset
-        stamps = f'{STAMP}="{number} {last} {offset + 1} {length}"'
-        if tag.name == "a" or "href" in tag.attributes:
-            stamps += f' {CARD_LINK}="{number} {CARD_LINK}" {NEXT_LINK}="{number} {NEXT_LINK}"'
-        self.xml[slot] = f"<{tag.xml_name} {stamps}{tag.xml_attributes}>"
-        self.xml.append(f"</{tag.xml_name}>")
-
-    def close_to(self, depth: int) -> None:
-        while len(self.names) > depth:
-            self.close()
-
-    def close_nearest(self, ended: Container[str], scope: Container[str]) -> bool:
-        """Close the innermost element named in ``ended``, unless one in ``scope`` comes first."""
-        for name in reversed(self.names):
-            if name in ended:
-                while self.names[-1] != name:
-                    if self.names[-1] in _FORMATTING:
-                        self.interrupted_formatting.append(self.elements[-1][0])
-                    self.close()
-                if self.interrupted_formatting and (name in _SCOPE or name in _TABLE_PARTS):
-                    self.interrupted_formatting.clear()
-                self.close()
-                return True
-            if name in scope:
-                break
-        return False
+# The names that Java's XML parser takes. Other elements are renamed, other attributes left out.
+XML_NAME = re.compile(r"(?!xmlns\Z)[a-z_ß-öø-ÿ][a-z0-9_.ß-öø-ÿ-]{0,999}")
+_RENAMED = "Other"
+_NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]")
+
+
+def tidy_pages(
+    pages: Iterable[tuple[str | None, str]], attributes: Collection[str] | None = None
+) -> list[dict]:
+    """For each (html, text mode): ``xml`` with stamped elements, ``text``, ``hrefs`` by element.
+
+    Given ``attributes``, the XML leaves out those that are not named. An empty page has no XML.
+    """
+    parse = page_parser(None if attributes is None else {*attributes, "href"})
+    xml_tag = lru_cache(maxsize=4096)(_xml_tag)
+    return [
+        _tidy(parse(html), mode == VISIBLE, xml_tag) if html else {"xml": None, "text": "", "hrefs": []}
+        for html, mode in pages
+    ]
+
+
+def _xml_tag(name: str, *attributes: tuple[str, str]) -> tuple[str, str]:
+    written = (f" {key}={quoteattr(value)}" for key, value in attributes if XML_NAME.fullmatch(key))
+    return name if XML_NAME.fullmatch(name) else _RENAMED, "".join(written)
+
+
+def _tidy(root: Element, in_lines: bool, xml_tag: Callable[..., tuple[str, str]]) -> dict:
+    """A start tag gets its slot filled when the element ends, for only then is its stamp known."""
+    xml, texts, hrefs, text_length = [], [], [], 0
+    pending, muted = [root], False
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            xml.append(escape(node))
+            text = "" if muted else node.replace("\n", " ") if in_lines else node
+        elif isinstance(node, Element):
+            text = "\n" if in_lines and node.name in _LINE_BREAKING else ""
+            muted = in_lines and node.name in ("script", "style")
+            pending += (node, text, len(xml), len(hrefs), text_length), *reversed(node.children)
+            xml.append("")
+            hrefs.append(node.attributes.get("href"))
+        else:
+            element, text, slot, number, offset = node
+            length, muted = text_length + len(text) - offset, False
+            stamps = f'{STAMP}="{number} {len(hrefs) - 1} {offset + 1} {length}"'
+            if element.name == "a" or "href" in element.attributes:
+                stamps += f' {CARD_LINK}="{number} {CARD_LINK}" {NEXT_LINK}="{number} {NEXT_LINK}"'
+            name, attributes = xml_tag(element.name, *element.attributes.items())
+            xml[slot] = f"<{name} {stamps}{attributes}>"
+            xml.append(f"</{name}>")
+        texts.append(text)
+        text_length += len(text)
+    well_formed = _NOT_IN_XML.sub("\N{REPLACEMENT CHARACTER}", "".join(xml))
+    return {"xml": well_formed, "text": "".join(texts), "hrefs": hrefs}

@@ -5,27 +5,32 @@ stamp of the element that it selects, and the stamp locates that element's text
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from advertmart.functions.markup import CARD_LINK, NEXT_LINK, STAMP, tidy_pages
+from advertmart.functions.markup import CARD_LINK, NEXT_LINK, STAMP, XML_NAME, tidy_pages
 
 # Java refuses an XPath expression with more than 100 operators or 10 bracketed groups.
 _MAX_OPERATORS = 95
 _MAX_GROUPS = 9
 _QUOTED = re.compile(r"""'[^']*'|"[^"]*\"""")
 _OPERATOR = re.compile(r"//|::|[/\[(@*=<>|+!$]|(?<!\w)-|\s(?:and|or|div|mod)\s")
+_ATTRIBUTE_TEST = re.compile(r"(?:@|attribute\s*::)\s*(\*|node\s*\(|[\w.:-]+)")
 
 
-def parse_page(html: Column, text_mode: Column) -> Column:
-    """The page in the form that the other functions here take. Give it a column of its own."""
+def parse_page(html: Column, text_mode: Column, paths: Iterable[str]) -> Column:
+    """The page in the form that the other functions here take. Give it a column of its own.
+
+    Its elements have only the attributes that ``paths`` can see, which Spark then parses faster.
+    """
+    attributes = _attributes_in(paths)
 
     def tidy(htmls: pa.Array, text_modes: pa.Array) -> pa.Array:
         fields = {"xml": pa.string(), "text": pa.string(), "hrefs": pa.list_(pa.string())}
-        pages = tidy_pages(zip(htmls.to_pylist(), text_modes.to_pylist()))
+        pages = tidy_pages(zip(htmls.to_pylist(), text_modes.to_pylist()), attributes)
         return pa.array(pages, pa.struct(fields))
 
     return F.arrow_udf(tidy, "xml string, text string, hrefs array<string>")(html, text_mode)
@@ -81,6 +86,15 @@ def href_of(page: Column, stamp: Column) -> Column:
     return F.get(page["hrefs"], _stamp_part(stamp, 0))
 
 
+def _attributes_in(paths: Iterable[str]) -> set[str] | None:
+    """The attributes that ``paths`` name, or None if one of them tests all attributes."""
+    names = {name.lower() for path in paths for name in _ATTRIBUTE_TEST.findall(_QUOTED.sub("", path))}
+    wildcards = {name for name in names if name.endswith(("*", "("))}
+    if unusable := [name for name in names - wildcards if not XML_NAME.fullmatch(name)]:
+        raise ValueError(f"selectors cannot test the attributes {', '.join(sorted(unusable))}")
+    return None if wildcards else names
+
+
 def _stamp_part(stamp: Column, index: int) -> Column:
     return F.substring_index(F.substring_index(stamp, " ", index + 1), " ", -1).cast("int")
 

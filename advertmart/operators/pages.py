@@ -1,7 +1,7 @@
 """Reading fields and links from stored pages. Each page is parsed once and no step shuffles."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,22 @@ class Selector:
 
 
 def by_board(boards: Sequence[Board], value: Callable[[Board], Column], data_type: str) -> Column:
-    """``value`` for the board that a row's ``website_name`` names; null for unknown boards."""
-    name = F.col("website_name")
-    choice = F.when(F.lit(False), F.lit(None).cast(data_type))
+    """``value`` for the board that a row's ``website_name`` names; null for unknown boards.
+
+    Boards that differ in name only share one expression.
+    """
+    groups = {}
     for board in boards:
-        choice = choice.when(name == board.name, value(board))
+        groups.setdefault(replace(board, name=""), []).append(board)
+    choice = F.when(F.lit(False), F.lit(None).cast(data_type))
+    for alike in groups.values():
+        choice = choice.when(_is_on(alike), value(alike[0]))
     return choice
 
 
 def on_boards(rows: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """The rows whose ``website_name`` is one of the boards."""
-    return rows.where(F.col("website_name").isin([board.name for board in boards]))
+    return rows.where(_is_on(boards))
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
@@ -52,7 +57,8 @@ def extract_fields(
 ) -> DataFrame:
     """Replace ``html`` by one stripped column per selector, 'N/A' where it finds nothing."""
     page, mode = F.col("_page"), F.lit(text_mode)
-    matched = pages.withColumn("_page", xpath.parse_page(F.col("html"), mode)).withColumn(
+    paths = [f"{selector.path}/@{selector.attribute or 'href'}" for selector in fields.values()]
+    matched = pages.withColumn("_page", xpath.parse_page(F.col("html"), mode, paths)).withColumn(
         "_stamps", xpath.first_matches(page, [selector.path for selector in fields.values()])
     )
 
@@ -78,7 +84,7 @@ def advert_records(
     def mode_of(board: Board) -> Column:
         return F.lit(VISIBLE if board.visible_text else RAW)
 
-    page = F.col("_page")
+    page, paths = F.col("_page"), [path for board in boards for path in board.field_paths]
     mode = F.lit(text_mode) if text_mode else by_board(boards, mode_of, "string")
     stamps = by_board(boards, lambda b: xpath.first_matches(page, b.field_paths), "array<string>")
     fields = {
@@ -87,7 +93,7 @@ def advert_records(
     }
     return (
         on_boards(pages, boards)
-        .withColumn("_page", xpath.parse_page(F.col("html"), mode))
+        .withColumn("_page", xpath.parse_page(F.col("html"), mode, paths))
         .withColumn("_stamps", stamps)
         .withColumns(fields)
         .withColumnsRenamed({"url": "job_url", "fetched_at": "date_extracted"})
@@ -102,6 +108,7 @@ def page_links(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     matching link of each card; a card without one, or whose link has no href, takes no position.
     """
     page, matches = F.col("_page"), F.col("_matches")
+    paths = [path for b in boards for path in (b.card_path, b.link_path, b.next_path)]
 
     def matches_on(board: Board) -> Column:
         return xpath.link_matches(page, board.card_path, board.link_path, board.next_path)
@@ -109,7 +116,7 @@ def page_links(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     hrefs = F.array_prepend(xpath.card_hrefs(page, matches), xpath.next_href(page, matches))
     return (
         on_boards(pages, boards)
-        .withColumn("_page", xpath.parse_page(F.col("html"), F.lit(RAW)))
+        .withColumn("_page", xpath.parse_page(F.col("html"), F.lit(RAW), paths))
         .withColumn("_matches", by_board(boards, matches_on, "array<string>"))
         .select(*PAGE_COLUMNS, F.posexplode(hrefs).alias("position", "href"))
         .withColumn("href", strip(F.col("href")))
@@ -122,6 +129,10 @@ def card_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("position") > NEXT_PAGE).withColumnRenamed("link", "job_url")
 
 
+def _is_on(boards: Sequence[Board]) -> Column:
+    return F.col("website_name").isin([board.name for board in boards])
+
+
 def _field_text(page: Column, stamp: Column, text_mode: Column) -> Column:
     text = xpath.text_of(page, stamp)
     return _or_not_found(F.when(text_mode == RAW, strip(text)).otherwise(tidy_lines(text)))

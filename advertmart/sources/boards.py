@@ -13,8 +13,6 @@ FIELD_SELECTORS = {
     "job_description": "description_xpath",
 }
 
-MAX_BOARDS = 1_000
-
 
 @dataclass(frozen=True)
 class Board:
@@ -32,9 +30,6 @@ class Board:
 
 def read_boards(settings: DataFrame) -> list[Board]:
     """One ``Board`` per row of a table shaped like ``job_boards``."""
-    rows = settings.take(MAX_BOARDS + 1)
-    if len(rows) > MAX_BOARDS:
-        raise ValueError(f"One run takes at most {MAX_BOARDS} boards; split the settings table")
     return [
         Board(
             name=row.website_name,
@@ -46,5 +41,5 @@ def read_boards(settings: DataFrame) -> list[Board]:
             next_path=row.next_xpath,
             field_paths=tuple(row[column] for column in FIELD_SELECTORS.values()),
         )
-        for row in rows
+        for row in settings.collect()
     ]

@@ -1,18 +1,19 @@
 """The queries over stored pages against a page-by-page model."""
 
-import re
 from collections import Counter
 from functools import cache
 
 import pytest
 
+from advertmart.operators.pages import advert_records
 from advertmart.plans import extraction, loads
 from advertmart.schema import FACT
-from advertmart.sources.boards import FIELD_SELECTORS
+from advertmart.sources.boards import FIELD_SELECTORS, read_boards
 from advertmart.sources.warehouse import STORED_SCHEMAS, Warehouse
+from tests.support.awkward import BOARDS
 from tests.support.load_model import ModelWarehouse
 from tests.support.page_model import Document, Site
-from tests.support.tables import assert_rows, read_rows
+from tests.support.tables import assert_rows, frame, read_rows
 
 site_in = cache(Site)
 
@@ -32,11 +33,11 @@ def test_visible_text(spark, data_dir, site):
     assert_rows(extraction.extract_visible_text(spark, data_dir), expected)
 
 
-def test_rendered_text_is_visible_text_without_hidden_blocks(spark, data_dir, site):
-    hidden = re.compile('<div style="display:none">[^<]*</div>')
-    shown = [{**page, "html": hidden.sub("", page["html"] or "")} for page in site.adverts]
-    expected = [site.record(page, visible=True) for page in shown]
-    assert_rows(extraction.extract_rendered_text(spark, data_dir), expected)
+def test_any_number_of_boards(spark):
+    settings = [{**BOARDS[0], "website_name": f"b{n}", "title_xpath": "//h1"} for n in range(1_200)]
+    pages = frame(spark, "advert_pages", [{"website_name": "b1199", "html": "<h1>Last</h1>"}])
+    records = advert_records(pages, read_boards(frame(spark, "job_boards", settings)))
+    assert_rows(records.select("website_name", "job_title"), [("b1199", "Last")])
 
 
 def test_selector_miss_rates(spark, data_dir, site):

@@ -7,15 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from advertmart.functions.markup import (
-    CARD_LINK,
-    NEXT_LINK,
-    RAW,
-    RENDERED,
-    STAMP,
-    VISIBLE,
-    tidy_pages,
-)
+from advertmart.functions.markup import CARD_LINK, NEXT_LINK, RAW, STAMP, VISIBLE, tidy_pages
 from advertmart.operators.pages import Selector, extract_fields
 from tests.support.tables import assert_rows, frame
 
@@ -23,7 +15,7 @@ FRAGMENTS = [
     *(
         f"<{slash}{name}>"
         for slash in ("", "/")
-        for name in "a b p li td tr table svg html".split()
+        for name in "a b i p div li td tr table caption object svg html template".split()
     ),
     *"<script> </script> <title> <body> <head> <br/> <o:p <div".split(),
     *"<!-- --> <! <? </ < > = ' \"".split(),
@@ -68,6 +60,14 @@ def tidy(html, text_mode=RAW):
         ("a<!-- <b> -->b<!-->c</body></html>d", "abcd"),
         ("a<div class='cut > off", "a"),
         ("a<!-- cut off", "a"),
+        ("a<template><h1>b<template></template>c</template>d", "a<template></template>d"),
+        ("<a>a<div>b</a>c</div>d", "<a>a</a><div><a>b</a>c</div>d"),
+        ("<b>a<i>b<p>c</b>d", "<b>a<i>b</i></b><i><p><b>c</b>d</p></i>"),
+        ("<b>a<div>b<p>c</b>d", "<b>a</b><div><b>b</b><p><b>c</b>d</p></div>"),
+        (
+            "<table>a<tr><td>b</td></tr><h1>c</h1></table>",
+            "a<h1>c</h1><table><tbody><tr><td>b</td></tr></tbody></table>",
+        ),
     ],
 )
 def test_tree_is_the_one_a_browser_builds(html, body):
@@ -82,20 +82,7 @@ def test_tree_is_the_one_a_browser_builds(html, body):
         ("<title>a<b>&lt;</title><script>'</p>&lt;", RAW, "a<b><'</p>&lt;"),
         ("<p>a</p><p>b<script>c</script></p>", RAW, "abc"),
         ("<p>a</p><p hidden>b<script>c</script></p>", VISIBLE, "a b"),
-        (
-            "a<p hidden>b</p><i style='DISPLAY: none'><b>c</b></i><noscript>d</noscript>e",
-            RENDERED,
-            "ae",
-        ),
-        (
-            "<style>.x,#y{display:none} b.x{display:inline}</style>"
-            "<i class=x>a</i><b class=x>b</b>",
-            RENDERED,
-            "b",
-        ),
-        ("<style>i{display:none!important}</style><i style=display:block>a</i>b", RENDERED, "b"),
-        ("<style>@media print{i{display:none}}</style><i>a</i>", RENDERED, "a"),
-        ("<!-- <style>i{display:none}</style> --><i>a</i>", RENDERED, "a"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", RAW, "A\N{REPLACEMENT CHARACTER}"),
     ],
 )
 def test_text(html, text_mode, words):
@@ -108,7 +95,7 @@ def test_query_strings_are_not_taken_for_entities():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.sampled_from([RAW, VISIBLE, RENDERED]))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40), st.sampled_from([RAW, VISIBLE]))
 def test_any_markup_gives_well_formed_xml_with_true_stamps(fragments, text_mode):
     page = tidy("".join(fragments), text_mode)
     elements = ElementTree.fromstring(page["xml"]).iter() if page["xml"] else []
@@ -124,6 +111,7 @@ def test_selectors_may_use_all_of_xpath(spark):
         "last": Selector("(//dd)[last()]"),
         "either": Selector("//h2 | //dt"),
         "absolute": Selector("/html/body/dl/dd[2]", attribute="Title"),
+        "any_attribute": Selector("//dd[@*[contains(., 'U')]]"),
         "no_attribute": Selector("//dd", attribute="title"),
         **{
             f"many_{n}": Selector(f"(//dl[not(@x='{n}')]//*[self::dd and not(@y)])")
@@ -132,7 +120,8 @@ def test_selectors_may_use_all_of_xpath(spark):
     }
     html = "<dl><dt> Pay <dd>£1\x0b2<dt>Town<dd title=' T\n\tU '>🚀 York</dl>"
     result = extract_fields(frame(spark, "html string", [(html,)]), fields)
-    assert_rows(result, [("£1\x0b2", "🚀 York", "Pay", "T\n\tU", "N/A", *["£1\x0b2"] * 25)])
+    found = ("£1\x0b2", "🚀 York", "Pay", "T\n\tU", "🚀 York", "N/A")
+    assert_rows(result, [(*found, *["£1\x0b2"] * 25)])
 
 
 def test_no_page_stops_the_job(spark):
@@ -145,3 +134,30 @@ def test_no_page_stops_the_job(spark):
     ]
     rows = frame(spark, "html string", [(f"<h1>Title</h1>{page}",) for page in pages])
     assert_rows(extract_fields(rows, {"title": Selector("//h1")}), [("Title",)] * len(pages))
+
+
+def test_fields_are_those_a_browser_shows_however_large_the_markup(spark):
+    many_attributes = " ".join(f"a{n}" for n in range(12_000))
+    many_formats = "".join(f"<b class=f{n}>" for n in range(20))
+    cases = [
+        ("<template><h1>Fake</h1></template><h1>Real</h1>", "//h1", "Real"),
+        ("<a>Acme<div>x</a> other</div> rest of page", "//a", "Acme"),
+        ("<script><!--<script>x</script><h1>Fake</h1>--></script><h1>Real</h1>", "//h1", "Real"),
+        ("<script><!-- </script><h1>Real</h1>-->", "//h1", "Real"),
+        ("x<body class=job><h1>T</h1>", "//body[@class='job']/h1", "T"),
+        ("<table><tr><td><h1>Cell</h1></td></tr><h1>Stray</h1></table>", "//h1", "Stray"),
+        ("<div>" * 3_000 + "<h1>Data <b>Engineer</b> II</h1>", "//h1", "Data Engineer II"),
+        (f"<p>{many_formats}a<p>b", "//p[2]/b[@class='f0']", "b"),
+        (f"<i {many_attributes}>last", "//i[@a11999]", "last"),
+        ("<i _ngcontent-c1 At=1>scoped", "//i[@_ngcontent-c1]", "scoped"),
+        (f"<{'x' * 300} {'y' * 300}>long", f"//{'x' * 300}[@{'y' * 300}]", "long"),
+    ]
+    pages = frame(spark, "number int, html string", [(n, case[0]) for n, case in enumerate(cases)])
+    fields = {f"field_{n}": Selector(case[1]) for n, case in enumerate(cases)}
+    rows = sorted(extract_fields(pages, fields).collect())
+    assert [row[f"field_{row.number}"] for row in rows] == [case[2] for case in cases]
+
+
+def test_an_attribute_that_xml_cannot_name_is_refused(spark):
+    with pytest.raises(ValueError, match="v-on:click"):
+        extract_fields(frame(spark, "html string", []), {"x": Selector("//a[@v-on:click]")})
