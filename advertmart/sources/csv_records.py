@@ -1,74 +1,92 @@
 """Records of CSV files whose columns differ from file to file.
 
-Spark's CSV source does not fit landed files: it binds columns by position, reports no row number,
-rewrites line ends inside quoted fields, and cannot split a file whose fields span lines. Here
-Spark's file sources deliver the text and built-in functions cut it by the rules of RFC 4180.
+Spark's sources do not fit landed files. None of them opens a file whose name starts with '_' or
+'.', and the CSV source binds columns by position, reports no row number and rewrites line ends
+inside quoted fields. So tasks stream the listed files, and built-in functions cut the fields.
 """
 
-import math
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.sources.csv_pieces import cut_into_pieces, with_content
+from advertmart.sources.listing import arrow_path
 
-# A task holds a file up to this size in memory. Larger files are read in pieces of half of it.
-WHOLE_FILE_BYTES = 32 << 20
+BUFFER_BYTES = 4 << 20
 
-_FIELD = r'(?>"[^"]*")*+(?>[^,\r\n]+|\r(?!\n|\z))*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_SKIP_BYTE_ORDER_MARK = r"(?!\A\uFEFF)"
+_BYTES_PER_TASK = 128 << 20
 
+# RFC 4180. A quote is special only at the start of a field; one that never closes takes the rest.
+_FIELD = r'(?>"[^"]*+"?)*+(?>[^,\r\n]+|\r(?=[^\n]))*+'
+_RECORD = re.compile(rf"(?=[^\r\n]|\r[^\n]){_FIELD}(?:,{_FIELD})*+".encode())
 
-def read_records(
-    files: DataFrame, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+_BLOCK = pa.schema(
+    {
+        "path": pa.string(),
+        "header": pa.binary(),
+        "records_before": pa.int64(),
+        "records": pa.list_(pa.binary()),
+    }
+)
+
+
+def read_records(files: DataFrame, columns: Sequence[str], buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
     """``path``, ``row_in_file`` from 1, and the text of ``columns`` for every record.
 
-    ``files`` are rows of Spark's ``binaryFile`` source. Fields bind by each file's own header: a
-    column that it lacks is null and others are ignored. Empty lines are skipped. Text is cut up in
-    the task that reads it and never shuffled.
+    ``files`` have a ``path`` and a ``length``. Fields bind by each file's own header: a column that
+    it lacks is null and others are ignored. Empty lines are skipped.
+
+    Where a record starts depends on all that comes before it, so one task reads a file, as in Spark's
+    own multi-line mode. It takes ``buffer_bytes`` at a time, and the text is never shuffled.
     """
-    is_large = F.col("length") > whole_file_bytes
-    pieces = _whole_files(files.where(~is_large), columns)
-    if large_bytes := files.where(is_large).agg(F.sum("length")).first()[0]:
-        piece_bytes = whole_file_bytes // 2
-        tasks = math.ceil(large_bytes / piece_bytes)
-        ranges = cut_into_pieces(files.where(is_large), piece_bytes, tasks)
-        pieces = pieces.unionByName(_file_ranges(ranges, columns, tasks))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                file_system, name = arrow_path(path)
+                with file_system.open_input_stream(name, compression=None) as stream:
+                    for block in _blocks(stream, buffer_bytes):
+                        yield pa.RecordBatch.from_pylist([{"path": path, **block}], _BLOCK)
+
+    total_bytes = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total_bytes // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    places = _column_places(F.col("header").cast("string"), columns).alias("places")
     bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
     return (
-        pieces.select("*", F.posexplode_outer("records").alias("index", "record"))
+        files.select("path")
+        .repartition(tasks, "path")
+        .mapInArrow(read, "path string, header binary, records_before bigint, records array<binary>")
+        .select("path", "records_before", "records", places)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("row_in_file", F.expr("records_before + index"))
         .where("row_in_file > 0")
-        .withColumn("fields", _fields("record"))
+        .withColumn("fields", _fields(F.col("record").cast("string")))
         .selectExpr("path", "row_in_file", *bound)
         .withColumns({name: _unquoted(F.col(name)) for name in columns})
     )
 
 
-def _whole_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    records = F.regexp_extract_all(_text(), F.lit(_SKIP_BYTE_ORDER_MARK + _RECORD), 0)
-    pieces = files.select("path", F.expr("0L AS records_before"), records.alias("records"))
-    return pieces.withColumn("places", _column_places(F.get("records", 0), columns))
-
-
-def _file_ranges(ranges: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
-    """Each range learns its file's header before it is read."""
-    places = _column_places(F.regexp_extract(_text(), _RECORD, 0), columns).alias("places")
-    headers = with_content(ranges.where("records_before = 0"), tasks).select("path", places)
-    pieces = with_content(ranges.join(headers, "path", "left"), tasks)
-    records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("records")
-    return pieces.select("path", "records_before", records, "places")
-
-
-def _text() -> Column:
-    return F.col("content").cast("string")
+def _blocks(stream: BinaryIO, buffer_bytes: int) -> Iterator[dict]:
+    """A file's records, some at a time. The last record of a buffer waits for the next one."""
+    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    header, records_before, has_more = None, 0, True
+    while has_more:
+        more = stream.read(max(buffer_bytes, len(text)))
+        text, has_more = text + more, bool(more)
+        matches = list(_RECORD.finditer(text))
+        if has_more:
+            text = text[matches.pop().start() if matches else -1 :]
+        if records := [match[0] for match in matches]:
+            header = header or records[0]
+            yield {"header": header, "records_before": records_before, "records": records}
+            records_before += len(records)
 
 
-def _fields(record: Column | str) -> Column:
+def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 

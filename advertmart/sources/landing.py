@@ -1,6 +1,5 @@
 """The landing store: postings as CSV files, in one folder per board and run day."""
 
-import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -14,19 +13,24 @@ from advertmart.functions.urls import site_from_url
 from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
-from advertmart.session import default_settings, limit_listing_tasks
-from advertmart.sources.csv_records import WHOLE_FILE_BYTES, read_records
+from advertmart.scratch import materialize
+from advertmart.session import default_settings
+from advertmart.sources.csv_records import BUFFER_BYTES, read_records
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import ANY_FILE_AGE
 
 FOLDER_COLUMNS = ("site", "year", "month", "day")
 UNKNOWN_SITE = "unknown"
+FILE_SCHEMA = "path string, length bigint"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ALL_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_STREAM_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The paths that Spark's file stream may pass over.
+_HIDDEN = r"(\A|/)[_.]|\._COPYING_/"
+# Where ``write`` keeps its files until all of them are complete.
+_UNFINISHED_WRITE = r"\A\.spark-staging-[0-9a-f-]{36}/"
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
-    # Keeps files of typical adverts small enough to be read whole.
+    # One task reads a file, so a large folder needs many.
     "maxRecordsPerFile": 20_000,
     "header": True,
     "escape": '"',
@@ -35,7 +39,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_MAX_NAMED_FILES = 100_000
 
 
 def folder_parts(file_path: Column) -> dict[str, Column]:
@@ -76,13 +79,13 @@ def with_folder(postings: DataFrame, board_settings: DataFrame) -> DataFrame:
 class LandingStore:
     """The CSV files at any depth below ``root``.
 
-    ``files``, ``last_files`` and ``named_files`` choose files; ``read`` gives their postings.
+    ``files`` and ``last_files`` list files, in ``FILE_SCHEMA``; ``read`` opens exactly those.
     """
 
-    def __init__(self, spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str, buffer_bytes: int = BUFFER_BYTES):
         self.spark = spark
         self.root = qualified(spark, root)
-        self.whole_file_bytes = whole_file_bytes
+        self.buffer_bytes = buffer_bytes
 
     def write(
         self,
@@ -111,7 +114,7 @@ class LandingStore:
         is_csv = "endswith(file_path, '.csv')"
         totals = (
             list_files(self.spark, self.root)
-            .groupBy(F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"))
+            .groupBy(_folder())
             .agg(
                 F.expr(f"count_if({is_csv}) AS csv_files"),
                 F.expr(f"count_if(NOT {is_csv}) AS other_files"),
@@ -125,49 +128,35 @@ class LandingStore:
 
     def files(self, days: Collection[date] | None = None) -> DataFrame:
         """Every file whose name ends in '.csv', or only those in the folders of some run days."""
-        if not exists(self.spark, self.root):
-            raise FileNotFoundError(f"no landing folder {self.root}")
-        files = self.spark.read.load(literal_path(self.root), "binaryFile", **_ALL_CSV_FILES)
-        if days is None:
-            return files
-        # Spark applies a condition on file metadata before it opens any file.
-        root_segments = rf"\A[^/]*(?:/+[^/]+){{{len(re.findall('/+', self.root))}}}/"
-        below_root = F.regexp_replace("_metadata.file_path", root_segments, "")
-        return files.where(run_date(below_root).isin(list(days)))
-
-    def last_files(
-        self, days: Collection[date] | None = None, max_named: int = _MAX_NAMED_FILES
-    ) -> DataFrame:
-        """Of ``files``, the one with the greatest name in each folder.
-
-        Up to ``max_named`` files are opened by name. Beyond that a join picks them from a scan.
-        """
-        folders = self.folders()
-        if days is not None:
-            folders = folders.where(F.col("run_date").isin(list(days)))
-        chosen = folders.select(F.concat(F.lit(f"{self.root}/"), "last_csv").alias("path"))
-        named = chosen.dropna().take(max_named + 1)
-        if 0 < len(named) <= max_named:
-            return self.named_files([row.path for row in named])
-        return self.files(days).join(chosen, "path", "left_semi")
-
-    def named_files(self, paths: Sequence[str]) -> DataFrame:
-        """The files with these full paths."""
-        limit_listing_tasks(self.spark)
-        return self.spark.read.load([literal_path(path) for path in paths], "binaryFile")
-
-    def arriving_paths(self, max_files_per_batch: int) -> DataFrame:
-        """A stream with the ``path`` of each CSV file as it lands. No file is opened."""
-        limits = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": ANY_FILE_AGE}
-        reader = self.spark.readStream.options(**_ALL_CSV_FILES, **limits)
-        return reader.load(literal_path(self.root), "binaryFile", _FILE_SCHEMA).select("path")
+        return materialize(self._csv_files(days).select(self._path(), "length"))
+
+    def last_files(self, days: Collection[date] | None = None) -> DataFrame:
+        """Of ``files``, the one with the greatest name in each folder."""
+        last = F.max(F.struct("file_path", "length")).alias("last")
+        chosen = self._csv_files(days).groupBy(_folder()).agg(last).select("last.*")
+        return materialize(chosen.select(self._path(), "length"))
+
+    def arriving_files(self, max_files_per_batch: int) -> DataFrame:
+        """A stream of the ``files`` as they land, but for the ``hidden_files``. None is opened."""
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True,
+            pathGlobFilter="*.csv",
+            maxFilesPerTrigger=max_files_per_batch,
+            maxFileAge=ANY_FILE_AGE,
+        )
+        files = reader.load(literal_path(self.root), "binaryFile", _STREAM_SCHEMA)
+        return files.where(~self._file_path().rlike(_HIDDEN)).select("path", "length")
+
+    def hidden_files(self) -> DataFrame:
+        """The ``files`` that have a name, or are in a folder, that Spark takes for hidden."""
+        return self._csv_files(None).where(F.col("file_path").rlike(_HIDDEN)).select(self._path(), "length")
 
     def read(self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
         """The postings in ``files``, with ``file_path`` below the root and ``row_in_file``.
 
         A time that cannot be read is null, and its text is kept in ``unreadable_time``.
         """
-        records = read_records(files, POSTING_FIELDS, self.whole_file_bytes)
+        records = read_records(files, POSTING_FIELDS, self.buffer_bytes)
         text = F.col("date_extracted")
         time = parse_time(text)
         typed = {"date_extracted": time, UNREADABLE_TIME: F.when(time.isNull(), text)}
@@ -201,5 +190,29 @@ class LandingStore:
             .drop("file_number")
         )
 
+    def _csv_files(self, days: Collection[date] | None) -> DataFrame:
+        """Folders of other years, months and days are not opened."""
+        if not exists(self.spark, self.root):
+            raise FileNotFoundError(f"no landing folder {self.root}")
+        path = F.col("file_path")
+        is_csv = path.endswith(".csv") & ~path.rlike(_UNFINISHED_WRITE)
+        if days is None:
+            return list_files(self.spark, self.root).where(is_csv)
+        wanted = {day.timetuple()[:depth] for day in days for depth in range(4)}
+
+        def leads_to_a_day(folder: str) -> bool:
+            parts = [segment.rpartition("=")[2] for segment in folder.split("/")[1:4]]
+            return all(map(str.isdecimal, parts)) and tuple(map(int, parts)) in wanted
+
+        listed = list_files(self.spark, self.root, leads_to_a_day)
+        return listed.where(is_csv & run_date(path).isin(list(days)))
+
+    def _path(self) -> Column:
+        return F.concat(F.lit(f"{self.root}/"), "file_path").alias("path")
+
     def _file_path(self) -> Column:
         return F.substr("path", F.lit(len(self.root) + 2)).alias("file_path")
+
+
+def _folder() -> Column:
+    return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")

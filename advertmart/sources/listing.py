@@ -1,28 +1,26 @@
 """A table of the files below a folder.
 
-Spark's file sources leave out empty files, and an empty file matters here: it supersedes earlier
-ones. So tasks list the folders themselves, through Arrow's file systems.
+Spark's file sources list on the driver, and leave out empty files and names that start with '_' or
+'.'. All of those matter here, so tasks list the folders, through Arrow's file systems.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from advertmart.filesystem import qualified
 
-_Batches = Iterator[pa.RecordBatch]
-_ENTRY = "file_path string, is_folder boolean, length bigint"
+_ENTRY = pa.schema({"file_path": pa.string(), "length": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
 
-# Folders this far down (site, year, month, day) are dealt out to tasks, which list them in full.
-_LEVELS_BEFORE_SPLIT = 4
-
-_BOOKKEEPING = r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|\.spark-staging)"
+# The folders at these depths (sites, then months) are dealt out to tasks anew.
+_SPLIT_DEPTHS = (1, 3)
 
 
 def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
@@ -30,39 +28,34 @@ def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = lambda folder: True
+) -> DataFrame:
     """``file_path``, relative to ``root``, and ``length`` in bytes of every file below ``root``.
 
-    What Spark's writers keep for themselves (checksums, markers, unfinished output) is left out.
+    A folder is opened only if its relative path ``is_wanted``.
     """
     root = qualified(spark, root)
 
-    def open_folders(batches: _Batches, recursive: bool = True) -> _Batches:
-        """Pass files through and replace each folder by what it holds."""
+    def descend(depth: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace folders, which have no length, by what they hold, down to ``depth``."""
         file_system, base = arrow_path(root)
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-                selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                found = file_system.get_file_info(selector)
-                entries = {
-                    "file_path": [entry.path[len(base) + 1 :] for entry in found],
-                    "is_folder": [entry.type == fs.FileType.Directory for entry in found],
-                    "length": [entry.size for entry in found],
-                }
-                yield pa.record_batch(entries, batch.schema)
-
-    def open_top_levels(batches: _Batches) -> _Batches:
-        for _ in range(_LEVELS_BEFORE_SPLIT):
-            batches = open_folders(batches, recursive=False)
-        return batches
 
-    return (
-        spark.range(1, numPartitions=1)
-        .selectExpr("'' AS file_path", "TRUE AS is_folder", "bigint(NULL) AS length")
-        .mapInArrow(open_top_levels, _ENTRY)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(open_folders, _ENTRY)
-        .where(~F.col("is_folder") & ~F.col("file_path").rlike(_BOOKKEEPING))
-        .drop("is_folder")
-    )
+        def below(file_path: str, length: int | None) -> Iterator[dict]:
+            if length is not None or (file_path and file_path.count("/") + 1 == depth):
+                yield {"file_path": file_path, "length": length}
+            elif is_wanted(file_path):
+                for entry in file_system.get_file_info(fs.FileSelector(f"{base}/{file_path}".rstrip("/"))):
+                    if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                        yield from below(entry.path[len(base) + 1 :], entry.size if entry.is_file else None)
+
+        entries = (entry for batch in batches for row in batch.to_pylist() for entry in below(**row))
+        for some in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+    schema = "file_path string, length bigint"
+    found = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "bigint(NULL) AS length")
+    for depth in _SPLIT_DEPTHS:
+        found = found.mapInArrow(partial(descend, depth), schema)
+        found = found.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return found.mapInArrow(partial(descend, None), schema)

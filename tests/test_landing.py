@@ -4,12 +4,14 @@ import random
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
 from advertmart.schema import POSTING_FIELDS, TEXT_FIELDS
 from advertmart.sources.landing import FOLDER_COLUMNS, LandingStore, folder_parts
+from advertmart.sources.listing import list_files
 from advertmart.sources.tables import read_table
 from tests.support.awkward import BOARDS
 from tests.support.load_model import file_records, landed_texts, records_in_load_order
@@ -21,13 +23,13 @@ def test_records_equal_those_of_the_csv_module(spark, data_dir, tmp_path):
     assert_rows(store.read(store.files()), records_in_load_order(data_dir))
 
 
-def test_large_files_are_read_in_pieces(spark, awkward_dir, tmp_path):
+def test_files_may_be_larger_than_the_buffer(spark, awkward_dir, tmp_path):
     root = write_files(tmp_path / "odd [name] 100%", landed_texts(awkward_dir))
-    store = LandingStore(spark, root, whole_file_bytes=1500)
+    store = LandingStore(spark, root, buffer_bytes=1500)
     assert_rows(store.read(store.files()), records_in_load_order(awkward_dir))
 
 
-def test_a_piece_may_start_anywhere_in_a_record(spark, tmp_path):
+def test_a_buffer_may_end_anywhere_in_a_record(spark, tmp_path):
     records = 'u1,"é,\n""two""\r\n\nlines, and more than a piece"\r\n\r\n\ufeffu2,\n\n\nu3,"a\n"'
     texts = {
         f"{shift}.csv": f'{lead}"job_url",job_description,{"x" * shift}\r\n{records}{end}'
@@ -35,7 +37,7 @@ def test_a_piece_may_start_anywhere_in_a_record(spark, tmp_path):
             product(["", "\ufeff", "\ufeff\r\n"], ["", "\n", "\r\n"])
         )
     }
-    store = LandingStore(spark, write_files(tmp_path, texts), whole_file_bytes=18)
+    store = LandingStore(spark, write_files(tmp_path, texts), buffer_bytes=18)
     expected = [record for file in texts.items() for record in file_records(*file)]
     assert_rows(store.read(store.files()), expected)
 
@@ -49,13 +51,30 @@ def test_load_order_is_by_board_then_path_then_row(spark, awkward_dir, tmp_path)
     ]
 
 
-@pytest.mark.parametrize("max_named", [100, 1])
-def test_last_file_of_each_folder(spark, awkward_dir, tmp_path, max_named):
+def test_last_file_of_each_folder(spark, awkward_dir, tmp_path):
     texts = landed_texts(awkward_dir)
     last = {path.rpartition("/")[0]: path for path in sorted(texts) if path.endswith(".csv")}
     expected = [record for path in last.values() for record in file_records(path, texts[path])]
     store = LandingStore(spark, write_files(tmp_path, texts))
-    assert_rows(store.read(store.last_files(max_named=max_named)), expected)
+    assert_rows(store.read(store.last_files()), expected)
+
+
+@pytest.mark.parametrize("buffer_bytes", [7, 1 << 20])
+def test_stray_quotes_are_ordinary_characters(spark, tmp_path, buffer_bytes):
+    titles = ['24" monitor tester', "plain", "two\nlines", '5" disk tester', "last"]
+    text = 'job_title,job_url\n24" monitor tester,u\nplain,u\n"two\nlines",u\n5" disk tester,u\nlast'
+    store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}), buffer_bytes)
+    assert_rows(store.read(store.files()).select("row_in_file", "job_title"), enumerate(titles, 1))
+
+
+def test_every_name_is_read(spark, tmp_path):
+    last = ["a/2024/1/2/_retry.csv", "a/2024/1/3/.late.csv", "_b/2024/1/4/jobs_10:30.csv"]
+    names = [*last, "a/2024/1/2/Jobs.csv"]
+    unfinished = f".spark-staging-{UUID(int=1)}/site=a/part-0.csv"
+    texts = {name: f"job_url\n{name}" for name in (*names, unfinished, "a/2024/1/2/_SUCCESS")}
+    store = LandingStore(spark, write_files(tmp_path, texts))
+    for files, expected in ((store.files(), names), (store.last_files(), last)):
+        assert_rows(store.read(files).select("file_path", "job_url"), zip(expected, expected))
 
 
 def test_folders(spark, tmp_path):
@@ -69,6 +88,7 @@ def test_folders(spark, tmp_path):
         "site=c%2Fd/year=2024/month=1/day=2/part.csv": "a",
         "site=c%2Fd/year=2024/month=1/day=2/.part.csv.crc": "a",
         "_temporary/0/part.csv": "a",
+        "d/_SUCCESS": "",
     }
     written = "site=c%2Fd/year=2024/month=1/day=2"
     assert_rows(
@@ -78,7 +98,9 @@ def test_folders(spark, tmp_path):
             ("a/2023/2/29", "a", None, 0, 1, 0, None),
             ("b/2024/1/2/extra", "b", date(2024, 1, 2), 1, 0, 3, "b/2024/1/2/extra/more.csv"),
             ("b", "b", None, 1, 0, 2, "b/loose.csv"),
-            (written, "c/d", date(2024, 1, 2), 1, 0, 1, f"{written}/part.csv"),
+            (written, "c/d", date(2024, 1, 2), 1, 1, 1, f"{written}/part.csv"),
+            ("_temporary/0", "_temporary", None, 1, 0, 1, "_temporary/0/part.csv"),
+            ("d", "d", None, 0, 1, 0, None),
         ],
     )
 
@@ -130,12 +152,19 @@ def test_any_text_survives_the_files(spark, tmp_path):
     assert_rows(records, [{"row_in_file": number, **row} for number, row in enumerate(rows, 1)])
 
 
-def test_files_of_other_days_are_not_opened(spark, tmp_path):
+def test_only_the_wanted_days_are_read(spark, tmp_path):
     wanted = ["a/2024/03/05/x.csv", "site=b/year=2024/month=3/day=5/x.csv"]
-    root = write_files(
-        tmp_path / "2024/3/6", dict.fromkeys([*wanted, "a/2024/3/6/x.csv"], "job_url\nu")
-    )
+    others = ["a/2024/3/6/x.csv", "a/2023/3/5/x.csv"]
+    root = write_files(tmp_path / "2024/3/6", dict.fromkeys(wanted + others, "job_url\nu"))
     store = LandingStore(spark, root)
     files = store.files(days=[date(2024, 3, 5)])
-    Path(root, "a/2024/3/6/x.csv").unlink()
     assert_rows(store.read(files).select("file_path"), [(path,) for path in wanted])
+
+
+def test_unwanted_folders_are_not_opened(spark, tmp_path):
+    def is_wanted(folder):
+        assert not folder.startswith("a/2023/")
+        return folder != "a/2023"
+
+    root = write_files(tmp_path, {"a/2023/1/2/x.csv": "", "a/2024/1/2/deep/y.csv": "y", "z": ""})
+    assert_rows(list_files(spark, root, is_wanted), [("a/2024/1/2/deep/y.csv", 1), ("z", 0)])

@@ -32,6 +32,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def exchanged_columns(rows) -> set[str]:
+    """The columns that the plan shuffles or broadcasts."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
@@ -84,9 +91,9 @@ def test_pages_are_parsed_once_and_not_shuffled(spark, awkward_dir):
         assert plan.count("XPath") == len(known)
 
 
-def test_ordinary_landing_files_are_read_without_a_shuffle(spark, tmp_path):
+def test_only_the_names_of_landing_files_are_shuffled(spark, tmp_path):
     store = LandingStore(spark, write_files(tmp_path, {"a.csv": "job_url\nu"}))
-    assert not re.search("Exchange|Python", plan_of(store.read(store.files())))
+    assert exchanged_columns(store.read(store.files())) == {"path"}
 
 
 def test_a_batch_reaches_only_its_own_members(spark, tmp_path):

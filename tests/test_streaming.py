@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from statistics import median_low
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
@@ -101,7 +102,7 @@ def test_link_fetches(spark, awkward_dir, tmp_path):
 def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     texts, checkpoint = landed_texts(awkward_dir), str(tmp_path / "checkpoint")
     median_size = median_low(len(text.encode()) for text in texts.values())
-    store = LandingStore(spark, str(tmp_path / "landing"), whole_file_bytes=median_size)
+    store = LandingStore(spark, str(tmp_path / "landing"), buffer_bytes=median_size)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     loader = Loader.from_folder(warehouse, awkward_dir)
     for arrival in range(2):
@@ -120,6 +121,20 @@ def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     assert_rows(warehouse.scan(QUARANTINE).select("file_path", "row_in_file"), misfits)
 
 
+def test_files_with_hidden_names_arrive_once_even_on_their_own(spark, tmp_path):
+    arrivals = [["a/_retry.csv", "a/jobs_10:30.csv"], ["a/.late.csv", "_b/jobs.csv"], []]
+    store, loaded = LandingStore(spark, str(tmp_path / "landing")), []
+
+    def load_files(store, files, files_may_repeat):
+        loaded.append(sorted(row.job_url for row in store.read(files).collect()))
+
+    for names in arrivals:
+        write_files(tmp_path / "landing", {name: f"job_url\n{name}" for name in names})
+        loader = SimpleNamespace(load_files=load_files)
+        load_arriving_files(store, loader, str(tmp_path / "checkpoint")).awaitTermination()
+    assert loaded == [sorted(names) for names in arrivals if names]
+
+
 def test_upserts_across_snapshots_and_repeats(spark, tmp_path):
     schema = "key string, version int, value string"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], snapshot_every=2)
