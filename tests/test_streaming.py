@@ -147,3 +147,14 @@ def test_upserts_across_snapshots_and_repeats(spark, tmp_path):
     )
     assert_rows(table.read(), [*batches[0], *batches[1], ("c", 1, "2")])
     assert not any("changes/0" in path for path in table.read().inputFiles())
+
+
+def test_superseded_folders_go_if_this_run_wrote_them(spark, tmp_path):
+    for batch_ids in ([0], range(1, 6)):
+        table = UpsertTable(spark, str(tmp_path), "key int", ["key"], snapshot_every=2)
+        for batch_id in batch_ids:
+            table.upsert(frame(spark, "key int", [(batch_id,)]), batch_id)
+    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/*")}
+    assert left == {"changes/0", "changes/4", "changes/5", "snapshots/3", "snapshots/5"}
+    assert f"{tmp_path}/changes/0" in table.superseded()
+    assert_rows(table.read(), [(n,) for n in range(6)])
