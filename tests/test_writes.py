@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from advertmart.jobs.load import Loader
 from advertmart.jobs.maintenance import repair_export, upsert_dates, upsert_members
 from advertmart.plans.inputs import clean_postings
-from advertmart.schema import AMOUNT, text_field
+from advertmart.schema import AMOUNT, FACT, text_field
 from advertmart.scratch import materialize, shared_folder
 from advertmart.sources.catalog import MisfitValues, write_table, write_validated
 from advertmart.sources.jdbc import SqlDatabase
@@ -66,15 +66,35 @@ def test_published_tables_get_keys_and_views_and_can_be_replaced(spark, tmp_path
         database.publish(warehouse.tables(), mode)
         database.add_keys_and_views()
     assert_rows(database.read("data_analyst_jobs"), spark.table("data_analyst_jobs").collect())
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         database.publish(warehouse.tables(), "fail")
     with pytest.raises(Exception, match="duplicate key"):
         database.publish(warehouse.tables(), "append")
 
 
-def test_sql_databases_get_the_declared_widths(spark):
-    types = SqlDatabase(spark, "jdbc:postgresql://localhost/adverts").column_types("dim_website")
-    assert types == "`website_name` VARCHAR(50), `website_url` VARCHAR(255)"
+def test_publishing_after_each_load_equals_publishing_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loader = Loader(warehouse, frame(spark, "job_boards", []), frame(spark, "gazetteer", []))
+    database = SqlDatabase.embedded(spark, str(tmp_path / "database"))
+    first = {"job_title": "Analyst", "date_extracted": datetime(2024, 3, 1, 9, 5, 7, 999_999)}
+    added = []
+    for batch in ([first], [first, {"job_title": "Analyst "}]):
+        loader.load(postings(spark, *batch))
+        added.append(database.bring_up_to_date(warehouse.tables()))
+    added.append(database.bring_up_to_date(warehouse.tables()))
+
+    assert set(added[0].values()) == {1} and set(added[2].values()) == {0}
+    assert [name for name, rows in added[1].items() if rows] == ["dim_job_title", "dim_date", FACT]
+    for name, table in warehouse.tables().items():
+        assert_rows(database.read(name), table.collect())
+
+
+def test_sql_databases_get_the_declared_widths_and_their_own_types(spark):
+    types = SqlDatabase(spark, "jdbc:postgresql://localhost/adverts").column_types
+    assert types("dim_website") == (
+        '"website_name_id" BIGINT, "website_name" VARCHAR(50), "website_url" VARCHAR(255)'
+    )
+    assert '"date_uuid" UUID' in types("dim_date") and '"timestamp" TIME,' in types("dim_date")
 
 
 @pytest.mark.parametrize(
