@@ -2,6 +2,7 @@
 
 import re
 import secrets
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +39,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move_into(spark: SparkSession, folder: str, paths: Iterable[str]) -> None:
+    file_system, target = hadoop_path(spark, folder)
+    file_system.mkdirs(target)
+    for path in paths:
+        _, source = hadoop_path(spark, path)
+        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
+            raise OSError(f"could not move {path} to {folder}")
+
+
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -6,11 +6,12 @@ nothing, and a load that stopped halfway is finished by repeating it.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.functions.identity import content_uuid
@@ -29,11 +30,11 @@ from advertmart.operators.members import (
 )
 from advertmart.operators.star import (
     date_rows,
-    fact_id,
     fact_rows,
-    sighting_digest,
+    resolve_keys,
     split_members,
     with_date_uuids,
+    with_measures,
     with_website_url,
 )
 from advertmart.operators.validation import accepted_postings, misfit_rows
@@ -50,6 +51,7 @@ from advertmart.schema import (
 )
 from advertmart.scratch import materialize, scratch_scope
 from advertmart.session import run_together
+from advertmart.sources.boards import extra_field_names, read_boards
 from advertmart.sources.landing import LandingStore, delivery_of
 from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
@@ -81,8 +83,9 @@ def next_load_kind(warehouse: Warehouse) -> LoadKind:
 class Loader:
     """Loads batches into ``warehouse``, giving new locations and boards their attributes.
 
-    A load fails if one of its facts would point to an id that several dimension rows share. Set
-    ``unrepaired`` for a warehouse that is known to hold such ids from earlier days.
+    A load is refused if one of its facts would point to a key that is null or that several
+    dimension rows share. Set ``unrepaired`` for a warehouse that is known to hold such keys from
+    earlier days; facts that get a null key are then reported in the log.
     """
 
     warehouse: Warehouse
@@ -102,22 +105,18 @@ class Loader:
         ``batch`` is read more than once, so it should come from a table. For ``delivery`` see
         ``fact_rows``.
         """
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        kind = next_load_kind(warehouse)
-        log.info("Starting %s load into %s", kind.value, warehouse.path)
-        accepted = accepted_postings(batch)
-        with scratch_scope(spark):
-            facts, *_ = run_together(
-                spark,
-                partial(self._prepare_facts, accepted, kind, delivery),
-                partial(warehouse.replace, LANDING, accepted),
-                partial(self._quarantine, batch),
-            )
-            log.info("Members are stored and keys are checked; adding the facts")
-            warehouse.append(FACT, facts)
-        warehouse.create_views()
-        log.info("Finished the load into %s", warehouse.path)
-        return kind
+        return self._load(batch, delivery, fact_id=None)
+
+    def append(self, batch: DataFrame) -> DataFrame:
+        """Like ``load``, but add a fact for every accepted row, whether or not its like is stored.
+
+        Returns the added facts as read back, with the ``ingest_seq`` of their rows. Their ids
+        follow from that and from the number of facts before them.
+        """
+        fact_id = content_uuid(F.lit(self.warehouse.scan(FACT).count()), F.col("ingest_seq"))
+        self._load(batch, None, fact_id)
+        rows = batch.select("ingest_seq", fact_id.alias("unique_id"))
+        return rows.join(self.warehouse.scan(FACT), "unique_id")
 
     def load_files(
         self, store: LandingStore, files: DataFrame, files_may_repeat: bool = False
@@ -128,8 +127,7 @@ class Loader:
         has already delivered, so a file that was uploaded twice counts once.
         """
         with scratch_scope(self.warehouse.spark):
-            batch = materialize(store.read_in_load_order(files, self.board_settings))
-            batch = batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
+            batch = _file_batch(store, files, self.board_settings, self._extra_fields())
             return self.load(batch, _DELIVERY if files_may_repeat else None)
 
     def with_attributes(self, dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -140,8 +138,33 @@ class Loader:
             return with_website_url(members, self.board_settings)
         return date_rows(members) if dimension == DATE else members
 
+    def _extra_fields(self) -> list[str]:
+        return extra_field_names(read_boards(self.board_settings))
+
+    def _load(self, batch: DataFrame, delivery: str | None, fact_id: Column | None) -> LoadKind:
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        kind = next_load_kind(warehouse)
+        log.info("Starting %s load into %s", kind.value, warehouse.path)
+        accepted = accepted_postings(batch)
+        extras = [name for name in self._extra_fields() if name in batch.columns]
+        with scratch_scope(spark):
+            facts, _ = run_together(
+                spark,
+                partial(self._prepare_facts, accepted, kind, delivery, fact_id),
+                partial(_quarantine, warehouse, batch),
+            )
+            log.info("Members are stored and keys are checked; adding the facts")
+            run_together(
+                spark,
+                partial(warehouse.replace, LANDING, accepted, extras),
+                partial(warehouse.append, FACT, facts),
+            )
+        warehouse.create_views()
+        log.info("Finished the load into %s", warehouse.path)
+        return kind
+
     def _prepare_facts(
-        self, accepted: DataFrame, kind: LoadKind, delivery: str | None
+        self, accepted: DataFrame, kind: LoadKind, delivery: str | None, fact_id: Column | None
     ) -> DataFrame:
         """Store the batch's new members and return its new facts, checked, as a scratch table."""
         columns = ["ingest_seq", *POSTING_FIELDS, *filter(None, [delivery])]
@@ -150,15 +173,21 @@ class Loader:
         members = split_members(self._assign_ids(keyed, reach, kind), DIMENSIONS)
 
         lookups = {**members, DATE: with_date_uuids(members[DATE], reach.dates())}
-        facts = fact_rows(keyed, lookups, delivery)
-        if kind is LoadKind.INCREMENTAL:
-            facts = facts.join(reach.fact_ids(members[DATE]).distinct(), "unique_id", "left_anti")
+        if fact_id is not None:
+            facts = with_measures(resolve_keys(keyed, lookups).withColumn("unique_id", fact_id))
+        elif kind is LoadKind.FIRST:
+            facts = fact_rows(keyed, lookups, delivery)
+        else:
+            stored = reach.fact_ids(members[DATE]).distinct()
+            facts = fact_rows(keyed, lookups, delivery).join(stored, "unique_id", "left_anti")
         facts, *_ = run_together(
             self.warehouse.spark,
             partial(materialize, facts),
             *(partial(self._add_members, d, members[d], accepted) for d in DIMENSIONS),
         )
-        verify_new_facts(facts, reach.primary_keys(facts), shared_ids_allowed=self.unrepaired)
+        verify_new_facts(facts, reach.primary_keys(facts), self.unrepaired)
+        if self.unrepaired and (undated := facts.where("date_uuid IS NULL").count()):
+            log.warning("%d new facts point to stored dates that have no date_uuid", undated)
         return facts
 
     def _assign_ids(self, keyed: DataFrame, reach: BatchReach, kind: LoadKind) -> DataFrame:
@@ -174,17 +203,38 @@ class Loader:
             new = with_descriptions(new, accepted)
         self.warehouse.append(dimension.table, self.with_attributes(dimension, new))
 
-    def _quarantine(self, batch: DataFrame) -> None:
-        """Set misfits aside whole. A record is known by its origin and values, and kept once."""
-        origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
-        record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
-        misfits = misfit_rows(batch).withColumn("record_id", record_id)
-        known = self.warehouse.scan(QUARANTINE).select("record_id")
-        self.warehouse.append(QUARANTINE, misfits.join(known, "record_id", "left_anti"))
+
+def fill_landing_table(
+    warehouse: Warehouse,
+    store: LandingStore,
+    files: DataFrame,
+    board_settings: DataFrame,
+    columns: Sequence[str],
+) -> None:
+    """Put landed files, with further text ``columns``, into the landing table and the quarantine.
+
+    The star stays as it is.
+    """
+    with scratch_scope(warehouse.spark):
+        batch = _file_batch(store, files, board_settings, columns)
+        run_together(
+            warehouse.spark,
+            partial(_quarantine, warehouse, batch),
+            partial(warehouse.replace, LANDING, accepted_postings(batch), columns),
+        )
+
+
+def _file_batch(
+    store: LandingStore, files: DataFrame, board_settings: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    batch = materialize(store.read_in_load_order(files, board_settings, columns))
+    return batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
 
 
-def trace_to_facts(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each accepted ``ingest_seq`` of a loaded batch, with the stored fact of its sighting."""
-    first_copy = fact_id(sighting_digest(), F.lit(1)).alias("unique_id")
-    wanted = keyed_postings(accepted_postings(batch)).select("ingest_seq", first_copy)
-    return wanted.join(warehouse.scan(FACT), "unique_id", "left")
+def _quarantine(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Set misfits aside whole. A record is known by its origin and values, and kept once."""
+    origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
+    record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
+    misfits = misfit_rows(batch).withColumn("record_id", record_id)
+    known = warehouse.scan(QUARANTINE).select("record_id")
+    warehouse.append(QUARANTINE, misfits.join(known, "record_id", "left_anti"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from advertmart.functions.dates import date_uuid
 from advertmart.functions.identity import compact_key
-from advertmart.functions.salary import employment_flags, salary_bounds
 from advertmart.jobs.load import Loader
 from advertmart.operators.members import (
     dimension_keys,
@@ -19,7 +18,7 @@ from advertmart.operators.members import (
     with_values,
 )
 from advertmart.operators.repair import id_changes, remap_facts, repaired_members
-from advertmart.operators.star import as_dimension
+from advertmart.operators.star import as_dimension, with_measures
 from advertmart.schema import DATE, DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, FACT, TEXT_DIMENSIONS
 from advertmart.scratch import materialize, read_split, scratch_scope
 from advertmart.session import run_together
@@ -76,8 +75,7 @@ def adopt_export(export: KeyExport, loader: Loader) -> None:
         raise FileExistsError(f"{warehouse.path} already holds warehouse tables")
     exported = export.tables()
     tables = {d.table: loader.with_attributes(d, exported[d.table]) for d in DIMENSIONS}
-    key, salary = compact_key(F.col(DESCRIPTION.field)), F.col("salary_range")
+    key = compact_key(F.col(DESCRIPTION.field))
     tables[DESCRIPTION.table] = tables[DESCRIPTION.table].withColumn(DESCRIPTION_KEY, key)
     run_together(warehouse.spark, *(partial(warehouse.append, *table) for table in tables.items()))
-    measures = salary_bounds(salary) | employment_flags(salary)
-    warehouse.append(FACT, export.facts.withColumns(measures))
+    warehouse.append(FACT, with_measures(export.facts))

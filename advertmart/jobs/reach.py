@@ -7,7 +7,7 @@ the cost of a load. Leaving out what cannot match changes no result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.operators.joins import possible_matches, union_by_name, within_span_of
+from advertmart.operators.joins import near_times_of, possible_matches, union_by_name
 from advertmart.operators.keys import foreign_keys, primary_keys
 from advertmart.operators.members import dimension_keys, each_member
 from advertmart.schema import DATE, DIMENSIONS, FACT
@@ -24,10 +24,10 @@ class BatchReach:
         stored = warehouse.stored_tables()
         self.warehouse, self.batch = warehouse, batch
         self.is_empty = not any(d.table in stored for d in DIMENSIONS)
-        self.in_span = F.lit(True) if self.is_empty else within_span_of(batch, DATE.field)
+        self.is_near = F.lit(True) if self.is_empty else near_times_of(batch, DATE.field)
 
     def dates(self) -> DataFrame:
-        return self.warehouse.scan(DATE.table).where(self.in_span | F.isnull(DATE.field))
+        return self.warehouse.scan(DATE.table).where(self.is_near | F.isnull(DATE.field))
 
     def members(self) -> DataFrame:
         """Stored members, among them all that occur in the batch."""

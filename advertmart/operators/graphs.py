@@ -24,32 +24,33 @@ def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
 
     A pass begins with the first ``stride`` nodes of every walk and with shortcuts that lead
     ``stride`` nodes ahead. Following those three times makes both four times as long, so a chain
-    of a million nodes takes ten passes. Shortcuts share the walks' table, with a null step.
+    of a million nodes takes ten passes. Shortcuts share the walks' table, with a null step. A walk
+    that has ended is set aside, and a row that leads nowhere takes no part in the next join.
     """
     is_walk = F.col("step").isNotNull()
     within_limit = "step IS NULL OR max_length IS NULL OR step <= max_length"
     first_steps = starts.selectExpr("start", "start AS node", "1L AS step", "max_length")
     shortcuts = successors.selectExpr("node AS start", "successor AS node")
     state = materialize(union_by_name([first_steps.where(within_limit), shortcuts]))
-    hops = [f"hop_{hop}" for hop in range(_GROWTH_PER_PASS)]
-    stride = 1
-    while not state.where(f"step = {stride} AND (max_length > step) IS NOT FALSE").isEmpty():
-        shortcuts = state.where(~is_walk).select("start", "node")
-        ahead = state.withColumnRenamed("node", hops[0])
-        for here, there in pairwise(hops):
-            ahead = ahead.join(shortcuts.toDF(here, there), here, "left")
-        reached = F.posexplode(F.array(*hops)).alias("hop", "node")
+    ended, stride = [], 1
+    while True:
+        walks = state.where(is_walk)
+        going = walks.where(f"step = {stride} AND (max_length > step) IS NOT FALSE").select("start")
+        if going.isEmpty():
+            return union_by_name([*ended, walks]).select("start", "node", "step")
+        ended.append(walks.join(going, "start", "left_anti"))
+        shortcuts = state.where(~is_walk).selectExpr("start AS node", "node AS ahead")
+        hops = [state.where(~is_walk).unionByName(walks.join(going, "start", "left_semi"))]
+        while len(hops) < _GROWTH_PER_PASS:
+            columns = ("start", "ahead AS node", f"step + {stride}L AS step", "max_length")
+            hops.append(hops[-1].join(shortcuts, "node").selectExpr(*columns).where(within_limit))
         state = materialize(
-            ahead.select("start", "step", "max_length", reached)
-            .where(f"node IS NOT NULL AND (step IS NOT NULL OR hop = {_GROWTH_PER_PASS - 1})")
-            .withColumn("step", F.expr(f"step + hop * {stride}L"))
-            .where(within_limit)
+            union_by_name([*(hop.where(is_walk) for hop in hops[:-1]), hops[-1]])
             .groupBy("start", "node", "max_length", is_walk.alias("is_walk"))
             .agg(F.min("step").alias("step"))
             .drop("is_walk")
         )
         stride *= _GROWTH_PER_PASS
-    return state.where(is_walk).select("start", "node", "step")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FILTER_WORDS = 1 << 21
+BROADCAST_ROWS = 500_000
+
+_MAX_TIME_RANGES = 64
 
 
 def join_null_safe(
@@ -23,35 +26,40 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether there are at most ``BROADCAST_ROWS`` of these rows, which must be narrow."""
+    return rows.count() <= BROADCAST_ROWS
+
+
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All ``rows`` that equal one of ``keys`` in its columns, and a few that do not.
+    """At least the ``rows`` that equal one of ``keys`` in its columns, without shuffling them.
 
-    ``rows`` are not shuffled: they are tested against a Bloom filter of the keys, one 64-bit word
-    per row, whose broadcast size is bounded however many keys there are. With tens of millions of
-    keys it fills up and lets more rows through.
+    If the keys are too many to broadcast their hashes, all rows pass.
     """
-    word = f"pmod(shiftright(_hash, 12), {_FILTER_WORDS})"
-    bits = "shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))"
+    if not fits_broadcast(keys):
+        return rows
     key_hash = F.xxhash64(*keys.columns)
-    words = (
-        keys.select(key_hash.alias("_hash"))
-        .groupBy(F.expr(f"{word} AS _word"))
-        .agg(F.expr(f"bit_or({bits}) AS _bits"))
-    )
-    all_set = F.expr(f"{word} = _word AND _bits | {bits} = _bits")
-    hashed = rows.withColumn("_hash", key_hash)
-    return hashed.join(F.broadcast(words), all_set, "left_semi").drop("_hash")
+    hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+    return rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
-def within_span_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
-    """Whether the wall-clock time ``column`` is within ``margin`` of the span it has in ``rows``.
+def near_times_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
+    """True at least where the wall-clock time ``column`` is within ``margin`` of one in ``rows``.
 
-    The ends are constants, so as a filter before a join this skips whole Parquet files.
+    It is a list of constant ranges, one for each run of days that ``rows`` touch, so as a filter it
+    skips the Parquet files of the days between. The narrowest gaps close if there are many.
     """
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-    leeway = F.expr(f"INTERVAL {margin // timedelta(microseconds=1)} MICROSECONDS")
-    return F.col(column).between(first - leeway, last + leeway)
+    time, leeway = F.col(column), F.expr(f"INTERVAL {margin // timedelta(microseconds=1)} MICROSECONDS")
+    day = F.expr(f"timestampdiff(DAY, TIMESTAMP_NTZ '0001-01-01', `{column}`)").alias("day")
+    ends = (F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last"))
+    days = sorted(rows.where(time.isNotNull()).groupBy(day).agg(*ends).collect())
+    gaps = sorted((b.day - a.day, n) for n, (a, b) in enumerate(pairwise(days), 1))
+    cuts = {n for gap, n in gaps[1 - _MAX_TIME_RANGES :] if gap > 1}
+    is_near = F.lit(False)
+    for start, end in pairwise(sorted({0, *cuts, len(days)})):
+        first, last = (F.lit(t).cast("timestamp_ntz") for t in (days[start].first, days[end - 1].last))
+        is_near |= time.between(first - leeway, last + leeway)
+    return is_near
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -65,14 +65,13 @@ def verify_keys(tables: Mapping[str, DataFrame]) -> None:
     _raise_on_any(usage.where(f"{_BROKEN_PRIMARY} OR {_ORPHAN}"))
 
 
-def verify_new_facts(
-    facts: DataFrame, dimension_keys: DataFrame, shared_ids_allowed: bool = False
-) -> None:
+def verify_new_facts(facts: DataFrame, dimension_keys: DataFrame, unrepaired: bool = False) -> None:
     """Raise ``KeyViolation`` unless each fact has a key of its own and points to exactly one row of
-    every dimension, or, with ``shared_ids_allowed``, to at least one."""
+    every dimension. In an ``unrepaired`` warehouse it may point to a null or shared key."""
     usage = _key_usage(facts, dimension_keys.union(primary_keys({FACT: facts})))
-    must_be_unique = f"table_name = '{FACT}' OR (facts > 0 AND NOT {shared_ids_allowed})"
-    _raise_on_any(usage.where(f"(({must_be_unique}) AND {_BROKEN_PRIMARY}) OR {_ORPHAN}"))
+    must_be_sound = f"table_name = '{FACT}' OR (facts > 0 AND NOT {unrepaired})"
+    broken = "holders > 1 OR key_value IS NULL"
+    _raise_on_any(usage.where(f"(({must_be_sound}) AND ({broken})) OR {_ORPHAN}"))
 
 
 def _raise_on_any(violations: DataFrame) -> None:

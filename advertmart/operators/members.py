@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from advertmart.functions.identity import compact_key
 from advertmart.functions.text import string_array
-from advertmart.operators.joins import join_null_safe, stack, union_by_name
+from advertmart.operators.joins import fits_broadcast, join_null_safe, stack, union_by_name
 from advertmart.operators.ordering import number_rows
 from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, TEXT_DIMENSIONS, Dimension
 
@@ -87,17 +87,26 @@ def merge_members(batch: DataFrame, stored: DataFrame, highest: DataFrame) -> Da
 def with_values(members: DataFrame, postings: DataFrame) -> DataFrame:
     """Add ``member_value`` to members of the text dimensions."""
     plain = members.where(~_is_description()).withColumn("member_value", F.col("member_key"))
-    described = with_descriptions(members.where(_is_description()), postings)
-    return plain.unionByName(described.withColumnRenamed(DESCRIPTION.field, "member_value"))
+    keys = members.where(_is_description()).withColumnRenamed("member_key", DESCRIPTION_KEY)
+    names = {DESCRIPTION_KEY: "member_key", DESCRIPTION.field: "member_value"}
+    return plain.unionByName(with_descriptions(keys, postings).withColumnsRenamed(names))
 
 
 def with_descriptions(members: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add each member's description, from the one posting that had it first.
+    """Add each member's description from ``postings``.
 
-    The hint keeps Spark from judging the texts by their compressed size and broadcasting them.
+    Few members are sent to the postings that had them first, and no text moves. For many, each task
+    passes on one copy of each text. Texts are never broadcast, however well they compress.
     """
-    texts = postings.selectExpr("ingest_seq AS first_seq", DESCRIPTION.field)
-    return members.join(texts.hint("merge"), "first_seq")
+    text = F.col(DESCRIPTION.field)
+    if fits_broadcast(members):
+        return postings.select(F.col("ingest_seq").alias("first_seq"), text).join(
+            F.broadcast(members), "first_seq"
+        )
+    distinct = postings.groupBy(compact_key(text).alias(DESCRIPTION_KEY)).agg(
+        F.first(text).alias(DESCRIPTION.field)
+    )
+    return members.join(distinct.hint("merge"), DESCRIPTION_KEY, "left")
 
 
 def lowest_ids(stored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from advertmart.functions.text import NOT_FOUND, strip, tidy_lines
 from advertmart.functions.urls import resolve_url
 from advertmart.operators.ordering import last_per_key
 from advertmart.schema import POSTING_FIELDS
-from advertmart.sources.boards import FIELD_SELECTORS, Board
+from advertmart.sources.boards import FIELD_SELECTORS, Board, extra_field_names
 
 PAGE_COLUMNS = ("page_id", "website_name", "url", "fetched_at")
 
@@ -78,12 +79,18 @@ def advert_records(
 ) -> DataFrame:
     """``page_id`` and a posting for every advert page of a known board. Also runs on streams.
 
-    Text is read as each board's ``visible_text`` setting says, unless ``text_mode`` is given.
+    Text is read as each board's ``visible_text`` setting says, unless ``text_mode`` is given. Extra
+    fields follow the posting; they are null for the boards that do not name them.
     """
 
     def mode_of(board: Board) -> Column:
         return F.lit(VISIBLE if board.visible_text else RAW)
 
+    def extra(name: str, board: Board) -> Column:
+        if name not in board.fields:
+            return F.lit(None)
+        return _field_text(page, F.col("_stamps")[board.fields.index(name)], mode)
+
     page, paths = F.col("_page"), [path for board in boards for path in board.field_paths]
     mode = F.lit(text_mode) if text_mode else by_board(boards, mode_of, "string")
     stamps = by_board(boards, lambda b: xpath.first_matches(page, b.field_paths), "array<string>")
@@ -91,13 +98,14 @@ def advert_records(
         name: _field_text(page, F.col("_stamps")[index], mode)
         for index, name in enumerate(FIELD_SELECTORS)
     }
+    extras = {n: by_board(boards, partial(extra, n), "string") for n in extra_field_names(boards)}
     return (
         on_boards(pages, boards)
         .withColumn("_page", xpath.parse_page(F.col("html"), mode, paths))
         .withColumn("_stamps", stamps)
-        .withColumns(fields)
+        .withColumns(fields | extras)
         .withColumnsRenamed({"url": "job_url", "fetched_at": "date_extracted"})
-        .select("page_id", *POSTING_FIELDS)
+        .select("page_id", *POSTING_FIELDS, *extras)
     )
 
 

@@ -95,12 +95,13 @@ def fact_rows(
         copies = F.max("copies").alias("copies")
     sightings = keyed.groupBy(*_SIGHTING).agg(copies).withColumn("sighting", sighting_digest())
     facts = repeat_rows(resolve_keys(sightings, members), "copies", "copy", key="sighting")
+    return with_measures(facts.withColumn("unique_id", fact_id(F.col("sighting"), F.col("copy"))))
+
+
+def with_measures(facts: DataFrame) -> DataFrame:
+    """The fact's columns, with the amounts and flags that follow from ``salary_range``."""
     salary = F.col("salary_range")
-    measures = {
-        "unique_id": fact_id(F.col("sighting"), F.col("copy")),
-        **salary_bounds(salary),
-        **employment_flags(salary),
-    }
+    measures = salary_bounds(salary) | employment_flags(salary)
     return facts.withColumns(measures).select(*TABLES[FACT].names)
 
 

@@ -40,8 +40,10 @@ def find_terms(
     texts = rows.select(*keep, F.lower(text_column).alias("text"))
     few = needles.take(max_inline_terms + 1)
     if len(few) <= max_inline_terms:
-        return _try_each(texts, few, whole_words).select("term", *keep)
-    return _join_on_anchors(texts, needles, whole_words).select("term", *keep).distinct()
+        found = _try_each(texts, few, whole_words)
+    else:
+        found = _join_on_anchors(texts, needles, whole_words)
+    return found.select("term", *keep).distinct()
 
 
 def monthly_term_demand(postings: DataFrame, terms: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertmart.functions.dates import day_of
+from advertmart.functions.identity import row_digest
 from advertmart.operators.joins import join_null_safe, union_by_name
-from advertmart.operators.members import first_seen
-from advertmart.operators.star import resolve_keys, split_members
+from advertmart.operators.validation import accepted_postings
 from advertmart.schema import COMPANY, DATE, FACT, LOCATION, TITLE, URL, WEBSITE
-from advertmart.scratch import materialize
 
 # Each view, and the text that a title must contain, in this case, to appear in it.
 ROLE_VIEWS = {
@@ -58,19 +57,24 @@ def star_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _over_star(_LISTING, tables)
 
 
-def listing_star(postings: DataFrame) -> dict[str, DataFrame]:
-    """As much of the star as the views read, for postings that are not in a warehouse.
+def view_star(postings: DataFrame, view: str) -> dict[str, DataFrame]:
+    """As much of the star as one view reads, from postings that are not in a warehouse.
 
-    No view shows an id, so a member simply goes by the first ``ingest_seq`` that has it.
+    The scan picks the view's titles. No view shows an id, so a member simply goes by a digest of
+    its value. Nothing is written: all tables read the one shuffle that merges a sighting's copies.
     """
+    has_title = F.col(TITLE.field).contains(ROLE_VIEWS[view])
+    accepted = accepted_postings(postings.where(has_title)).where(has_title)
     fields = [dimension.field for dimension in LISTED_DIMENSIONS]
-    batch = materialize(postings.select("ingest_seq", "salary_range", *fields))
-    ids = {"member_id": F.col("first_seq"), "is_new": F.lit(True)}
-    numbered = first_seen(batch, LISTED_DIMENSIONS).withColumns(ids)
-    members = split_members(numbered, LISTED_DIMENSIONS)
-    tables = {dimension.table: rows for dimension, rows in members.items()}
-    tables[DATE.table] = members[DATE].withColumn("date", day_of(F.col(DATE.field)))
-    return {**tables, FACT: resolve_keys(batch, members)}
+    # The count, and ids that cannot be null, keep Spark from adapting the scan to each table.
+    sightings = accepted.groupBy("salary_range", *fields).count().where("count > 0")
+    ids = {
+        d: F.coalesce(F.unhex(row_digest(F.col(d.field))), F.lit(b"")).alias(d.id_column)
+        for d in LISTED_DIMENSIONS
+    }
+    tables = {d.table: sightings.select(d.field).distinct().select("*", ids[d]) for d in ids}
+    tables[DATE.table] = tables[DATE.table].withColumn("date", day_of(F.col(DATE.field)))
+    return {**tables, FACT: sightings.select("salary_range", *ids.values())}
 
 
 def with_date_position(listing: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Board settings. Selectors must be constants in a Spark plan, so they are read into Python."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from advertmart.schema import POSTING_FIELDS
+
 # The settings column that holds the selector of each field read from an advert page.
 FIELD_SELECTORS = {
     "job_title": "title_xpath",
@@ -12,6 +15,8 @@ FIELD_SELECTORS = {
     "salary_range": "salary_xpath",
     "job_description": "description_xpath",
 }
+# An optional settings column: a map from the names of further fields to their selectors.
+EXTRA_SELECTORS = "extra_xpaths"
 
 
 @dataclass(frozen=True)
@@ -26,20 +31,35 @@ class Board:
     link_path: str
     next_path: str
     field_paths: tuple[str, ...]
+    extra_fields: tuple[str, ...] = ()
+
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The names that go with ``field_paths``."""
+        return (*FIELD_SELECTORS, *self.extra_fields)
 
 
 def read_boards(settings: DataFrame) -> list[Board]:
     """One ``Board`` per row of a table shaped like ``job_boards``."""
-    return [
-        Board(
-            name=row.website_name,
-            page_limit=row.number_of_pages,
-            distinct_links=row.distinct_links,
-            visible_text=row.visible_text,
-            card_path=row.card_xpath,
-            link_path=row.link_xpath,
-            next_path=row.next_xpath,
-            field_paths=tuple(row[column] for column in FIELD_SELECTORS.values()),
-        )
-        for row in settings.collect()
-    ]
+    return [_board(row.asDict()) for row in settings.collect()]
+
+
+def extra_field_names(boards: Iterable[Board]) -> list[str]:
+    return sorted({name for board in boards for name in board.extra_fields})
+
+
+def _board(row: dict) -> Board:
+    extras = row.get(EXTRA_SELECTORS) or {}
+    if taken := extras.keys() & POSTING_FIELDS:
+        raise ValueError(f"{row['website_name']} names {', '.join(taken)} as an extra field")
+    return Board(
+        name=row["website_name"],
+        page_limit=row["number_of_pages"],
+        distinct_links=row["distinct_links"],
+        visible_text=row["visible_text"],
+        card_path=row["card_xpath"],
+        link_path=row["link_xpath"],
+        next_path=row["next_xpath"],
+        field_paths=(*(row[column] for column in FIELD_SELECTORS.values()), *extras.values()),
+        extra_fields=tuple(extras),
+    )

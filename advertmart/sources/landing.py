@@ -1,5 +1,6 @@
 """The landing store: postings as CSV files, in one folder per board and run day."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
 from advertmart.scratch import materialize
 from advertmart.session import default_settings
+from advertmart.sources.boards import EXTRA_SELECTORS
 from advertmart.sources.csv_records import BUFFER_BYTES, read_records
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import ANY_FILE_AGE
@@ -92,22 +94,21 @@ class LandingStore:
         postings: DataFrame,
         board_settings: DataFrame,
         order_by: Sequence[str] = ("ingest_seq",),
+        columns: Sequence[str] = POSTING_FIELDS,
     ) -> None:
         """File postings by site and ``load_date``, replacing those folders and no others.
 
-        A large folder is written by several tasks. Each file lists its records by ``order_by``.
+        Files have ``columns`` and the extra fields of their own board. A large folder is written by
+        several tasks. Each file lists its records by ``order_by``.
         """
-        writer = (
-            with_folder(postings, board_settings)
-            .hint("rebalance", *FOLDER_COLUMNS)
-            .sortWithinPartitions(*FOLDER_COLUMNS, *order_by)
-            .select(*POSTING_FIELDS, *FOLDER_COLUMNS)
-            .write.partitionBy(*FOLDER_COLUMNS)
-        )
-        # Creating a folder costs more than its rows do, so even little data is worth many tasks.
-        many_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
-        with default_settings(self.spark, many_tasks):
-            writer.options(**_WRITE_OPTIONS).csv(self.root, mode="overwrite")
+        filed, sites_by_extras = with_folder(postings, board_settings), _sites_by_extras(board_settings)
+        if sites_by_extras:
+            filed = materialize(filed)
+        for extras, sites in sites_by_extras.items():
+            own = [name for name in extras if name in postings.columns]
+            self._write(filed.where(F.col("site").isin(sites)), order_by, [*columns, *own])
+            filed = filed.where(~F.col("site").isin(sites))
+        self._write(filed, order_by, columns)
 
     def folders(self) -> DataFrame:
         """One row per folder that directly holds a file: its site, run day and CSV files."""
@@ -151,22 +152,28 @@ class LandingStore:
         """The ``files`` that have a name, or are in a folder, that Spark takes for hidden."""
         return self._csv_files(None).where(F.col("file_path").rlike(_HIDDEN)).select(self._path(), "length")
 
-    def read(self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    def read(
+        self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS, extras: Sequence[str] = ()
+    ) -> DataFrame:
         """The postings in ``files``, with ``file_path`` below the root and ``row_in_file``.
 
-        A time that cannot be read is null, and its text is kept in ``unreadable_time``.
+        A time that cannot be read is null, and its text is kept in ``unreadable_time``. ``extras``
+        are further text columns, null for files that lack them.
         """
-        records = read_records(files, POSTING_FIELDS, self.buffer_bytes)
+        columns = [*POSTING_FIELDS, *extras]
+        records = read_records(files, columns, self.buffer_bytes)
         text = F.col("date_extracted")
         time = parse_time(text)
         typed = {"date_extracted": time, UNREADABLE_TIME: F.when(time.isNull(), text)}
         return (
-            null_markers(records, POSTING_FIELDS, markers)
-            .select(self._file_path(), "row_in_file", *POSTING_FIELDS)
+            null_markers(records, columns, markers)
+            .select(self._file_path(), "row_in_file", *columns)
             .withColumns(typed)
         )
 
-    def read_in_load_order(self, files: DataFrame, board_settings: DataFrame) -> DataFrame:
+    def read_in_load_order(
+        self, files: DataFrame, board_settings: DataFrame, extras: Sequence[str] = ()
+    ) -> DataFrame:
         """Like ``read``, with an ``ingest_seq`` by board's ``source_rank``, file path and row.
 
         A folder names its board directly or, if ``write`` made it, by the site in its base URL.
@@ -184,12 +191,24 @@ class LandingStore:
         )
         numbered = number_rows(ranked_files, "file_number", order_by=ranked_files.columns)
         return (
-            self.read(files)
+            self.read(files, extras=extras)
             .join(numbered.select("file_path", "file_number"), "file_path", "left")
             .withColumn("ingest_seq", F.expr("shiftleft(file_number, 32) + row_in_file"))
             .drop("file_number")
         )
 
+    def _write(self, filed: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> None:
+        writer = (
+            filed.hint("rebalance", *FOLDER_COLUMNS)
+            .sortWithinPartitions(*FOLDER_COLUMNS, *order_by)
+            .select(*columns, *FOLDER_COLUMNS)
+            .write.partitionBy(*FOLDER_COLUMNS)
+        )
+        # Creating a folder costs more than its rows do, so even little data is worth many tasks.
+        many_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+        with default_settings(self.spark, many_tasks):
+            writer.options(**_WRITE_OPTIONS).csv(self.root, mode="overwrite")
+
     def _csv_files(self, days: Collection[date] | None) -> DataFrame:
         """Folders of other years, months and days are not opened."""
         if not exists(self.spark, self.root):
@@ -216,3 +235,16 @@ class LandingStore:
 
 def _folder() -> Column:
     return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")
+
+
+def _sites_by_extras(board_settings: DataFrame) -> dict[tuple[str, ...], list[str]]:
+    """The sites whose boards have extra fields, by the names of those fields."""
+    if EXTRA_SELECTORS not in board_settings.columns:
+        return {}
+    site = F.coalesce(site_from_url(F.col("website_url")), F.lit(UNKNOWN_SITE))
+    extras, sites = defaultdict(set), defaultdict(list)
+    for name, extra, _ in board_settings.select(site, F.explode(EXTRA_SELECTORS)).collect():
+        extras[name].add(extra)
+    for name, own in extras.items():
+        sites[tuple(sorted(own))].append(name)
+    return sites

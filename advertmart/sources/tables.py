@@ -18,7 +18,7 @@ INPUT_SCHEMAS = {
         website_name string, website_url string, source_rank int, number_of_pages int,
         distinct_links boolean, visible_text boolean, card_xpath string, link_xpath string,
         next_xpath string, title_xpath string, company_xpath string, location_xpath string,
-        salary_xpath string, description_xpath string""",
+        salary_xpath string, description_xpath string, extra_xpaths map<string,string>""",
     "search_terms": "term string",
     "board_searches": """
         search_id bigint, website_name string, term string, start_url string,

@@ -1,5 +1,8 @@
 """The warehouse as a folder with one Parquet table per subfolder."""
 
+import uuid
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -10,10 +13,17 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from advertmart.filesystem import append_parquet, child_names, qualified, read_or_empty
+from advertmart.filesystem import (
+    append_parquet,
+    child_names,
+    literal_path,
+    move_into,
+    qualified,
+    read_or_empty,
+)
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
-from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, POSTING, TABLES, text_field
+from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, LANDING, POSTING, TABLES, text_field
 
 QUARANTINE = "quarantine"
 
@@ -63,6 +73,14 @@ class Warehouse:
         """All stored columns of a table, as it is now. A table that does not exist is empty."""
         return read_or_empty(self.spark, f"{self.path}/{name}", STORED_SCHEMAS[name])
 
+    def scan_files(self, name: str, file_names: Collection[str]) -> DataFrame:
+        paths = (literal_path(f"{self.path}/{name}/{file_name}") for file_name in file_names)
+        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(*paths)
+
+    def landing(self) -> DataFrame:
+        """The landing table with the undeclared columns that its batch had."""
+        return self.spark.read.parquet(literal_path(f"{self.path}/{LANDING}"))
+
     def tables(self) -> dict[str, DataFrame]:
         """The nine tables with their declared columns."""
         return {name: self.scan(name).drop(DESCRIPTION_KEY) for name in TABLES}
@@ -70,8 +88,20 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         append_parquet(rows.to(STORED_SCHEMAS[name]), f"{self.path}/{name}")
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        rows.to(STORED_SCHEMAS[name]).write.parquet(f"{self.path}/{name}", mode="overwrite")
+    def replace(self, name: str, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
+        """Store ``rows`` as the whole table, with any ``undeclared`` columns after its own."""
+        schema = StructType([*STORED_SCHEMAS[name], *(rows.schema[column] for column in undeclared)])
+        rows.to(schema).write.parquet(f"{self.path}/{name}", mode="overwrite")
+
+    def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:
+        """Store ``rows``, which may be computed from some files of a table, in their place.
+
+        The old files move to a new folder in ``superseded`` only after the new ones are stored. A
+        stop in between therefore loses nothing, and the key check finds the doubled rows.
+        """
+        self.append(name, rows)
+        paths = [f"{self.path}/{name}/{file_name}" for file_name in file_names]
+        move_into(self.spark, f"{self.path}/superseded/{name}-{uuid.uuid4().hex}", paths)
 
     def create_views(self) -> None:
         """Define the three role views over the tables as they are now."""

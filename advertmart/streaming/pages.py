@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from advertmart.filesystem import read_or_empty
 from advertmart.operators.crawl import match_fetches
-from advertmart.operators.joins import union_by_name, within_span_of
+from advertmart.operators.joins import near_times_of, union_by_name
 from advertmart.operators.pages import advert_records, card_links, on_boards, page_links
 from advertmart.sources.boards import Board
 from advertmart.streaming.runner import start_stream
@@ -81,7 +81,7 @@ class LinkFetches:
         rows.write.parquet(f"{self.path}/seen/batch={batch_id}", mode="overwrite")
         seen = read_or_empty(self.spark, f"{self.path}/seen", self._SEEN)
         is_new, is_link = F.col("batch") == batch_id, F.isnotnull("position")
-        nearby = seen.where(within_span_of(seen.where(is_new), "fetched_at", self.within))
+        nearby = seen.where(near_times_of(seen.where(is_new), "fetched_at", self.within))
         links, fetches = nearby.where(is_link), nearby.where(~is_link)
         matches = match_fetches(links.where(is_new), fetches, self.within).union(
             match_fetches(links.where(~is_new), fetches.where(is_new), self.within)

@@ -1,5 +1,6 @@
 """Writing small tables, reading them without Spark, and comparing results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date
@@ -20,12 +21,13 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table from dicts, which may leave out null columns, or from tuples."""
-    columns = dict(column.split() for column in schema.split(","))
+    columns = dict(column.split() for column in re.split(r",\s", schema))
     dicts = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(dicts, pa.schema({n: _ARROW_TYPES[t] for n, t in columns.items()}))
 

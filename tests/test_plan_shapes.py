@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 
 from advertmart.jobs.reach import BatchReach
-from advertmart.operators.members import keyed_postings
+from advertmart.operators import joins
+from advertmart.operators.crawl import with_postings
+from advertmart.operators.members import keyed_postings, with_descriptions
 from advertmart.operators.pages import advert_records, card_links, page_links
 from advertmart.operators.repair import mark_repeats, remap_facts
 from advertmart.operators.star import resolve_keys
@@ -91,6 +93,38 @@ def test_pages_are_parsed_once_and_not_shuffled(spark, awkward_dir):
         assert plan.count("XPath") == len(known)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_visited_pages_are_parsed_where_they_are_read(spark, awkward_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    pages, known = read_table(spark, awkward_dir, "advert_pages"), boards(spark, awkward_dir)
+    with settings(spark, AS_IF_LARGE):
+        moved = exchanged_columns(with_postings(spark.range(5).toDF("page_id"), pages, known))
+    assert "job_title" in moved and not {"html", "_page"} & moved
+
+
+def test_descriptions_move_only_when_very_many_are_new(spark, monkeypatch):
+    texts = ["a" * 100, None, "a" * 100, "b"]
+    batch = postings(spark, *({"job_description": text} for text in texts))
+    new = keyed_postings(batch).where("ingest_seq < 2")
+    new = new.selectExpr("ingest_seq AS first_seq", "job_description_key")
+    with settings(spark, AS_IF_LARGE):
+        few = with_descriptions(new, batch)
+        assert "job_description" not in exchanged_columns(few)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    many = with_descriptions(new, batch)
+    assert "Broadcast" not in plan_of(many) and "partial_first(job_description" in plan_of(many)
+    for rows in (few, many):
+        assert_rows(rows.select("first_seq", "job_description"), enumerate(texts[:2]))
+
+
+def test_a_role_view_reads_only_its_titles_and_only_once(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        view = QUERIES["cloud_engineering_jobs"](spark, awkward_dir)
+        view.collect()
+        plan = plan_of(view)
+    assert "StringContains(job_title,Cloud)" in plan and plan.count("FileScan") == 1
+
+
 def test_only_the_names_of_landing_files_are_shuffled(spark, tmp_path):
     store = LandingStore(spark, write_files(tmp_path, {"a.csv": "job_url\nu"}))
     assert exchanged_columns(store.read(store.files())) == {"path"}
@@ -103,6 +137,8 @@ def test_a_batch_reaches_only_its_own_members(spark, tmp_path):
     ):
         schema = f"{dimension.id_column} bigint, {dimension.field} {kind}"
         warehouse.append(dimension.table, frame(spark, schema, enumerate(values, 1)))
+    late = keyed_postings(postings(spark, *({"date_extracted": day} for day in days[::2])))
+    assert_rows(BatchReach(warehouse, late).dates().select(DATE.id_column), [(1,), (3,)])
     batch = postings(spark, {"company_name": "A", "date_extracted": days[1]}, {})
     reach = BatchReach(warehouse, keyed_postings(batch))
     assert_rows(reach.dates().select(DATE.field), [(days[1],)])
