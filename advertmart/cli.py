@@ -6,10 +6,12 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from advertmart.jobs.archive import archive_export
+from advertmart.jobs.backfill import correct_salaries
 from advertmart.jobs.end_to_end import extract_and_load
 from advertmart.jobs.load import IncompleteWarehouse, Loader
 from advertmart.jobs.maintenance import adopt_export, repair_export
@@ -17,6 +19,7 @@ from advertmart.operators.keys import KeyViolation, verify_keys
 from advertmart.operators.views import ROLE_VIEWS
 from advertmart.plans.catalogue import QUERIES
 from advertmart.session import build_session
+from advertmart.sources.boards import read_boards
 from advertmart.sources.catalog import WRITE_MODES
 from advertmart.sources.jdbc import SqlDatabase
 from advertmart.sources.key_export import KeyExport
@@ -41,7 +44,11 @@ _OPTIONS = {
     "target": {"help": "new folder for the result"},
     "export": {"help": "folder with the stored_ tables, if not that of the input tables"},
     "url": {"help": f"JDBC URL; also reads {' and '.join(CREDENTIAL_VARIABLES.values())}"},
-    "mode": {"choices": WRITE_MODES, "help": "what to do with tables that exist"},
+    "mode": {"choices": ["update", *WRITE_MODES], "help": "what to do with tables that exist"},
+    "before": {"type": datetime.fromisoformat, "help": "archive what was seen before this time"},
+    "since": {"type": datetime.fromisoformat, "help": "correct what was seen from this time on"},
+    "board": {"help": "a website_name in job_boards"},
+    "selector": {"help": "XPath of the salary on the board's new pages"},
     "view": {"choices": ROLE_VIEWS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -119,13 +126,33 @@ def adopt(spark: SparkSession, data: str, warehouse: str, export: str | None = N
     _print_sizes(loader.warehouse)
 
 
-def publish(spark: SparkSession, warehouse: str, url: str, mode: str = "replace") -> None:
-    """Copy the nine warehouse tables to a relational database, with their keys and views."""
+def archive(spark: SparkSession, data: str, before: datetime, target: str) -> None:
+    """Write the stored_ tables in two parts, 'archive' and 'live', each complete in itself."""
+    archive_export(KeyExport.read(spark, data), before, target)
+
+
+def backfill(
+    spark: SparkSession, data: str, warehouse: str, board: str, since: datetime, selector: str
+) -> None:
+    """Read a board's salaries from its stored pages again and correct the facts."""
+    known = {each.name: each for each in read_boards(read_table(spark, data, "job_boards"))}
+    if board not in known:
+        raise FileNotFoundError(f"no settings for the board {board} in {data}")
+    pages = read_pages(spark, data, "advert_pages")
+    changes = correct_salaries(_existing(spark, warehouse), pages, known[board], since, selector)
+    print(f"{changes.count():,} facts corrected")
+
+
+def publish(spark: SparkSession, warehouse: str, url: str, mode: str = "update") -> None:
+    """Bring a relational database up to date with the warehouse, or copy all its tables anew."""
     credentials = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-    database = SqlDatabase(spark, url, credentials)
-    database.publish(_existing(spark, warehouse).tables(), mode)
-    if mode != "append":
-        database.add_keys_and_views()
+    database, tables = SqlDatabase(spark, url, credentials), _existing(spark, warehouse).tables()
+    if mode == "update":
+        database.bring_up_to_date(tables)
+    else:
+        database.publish(tables, mode)
+        if mode != "append":
+            database.add_keys_and_views()
 
 
 def show(spark: SparkSession, warehouse: str, view: str, target: str | None = None) -> None:
@@ -156,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     """Each command's options are its function's parameters; those without default are required."""
     parser = argparse.ArgumentParser("advertmart", description="A job-advert warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (run, load, watch, check, repair, adopt, publish, show, query):
+    for command in (run, load, watch, check, repair, adopt, archive, backfill, publish, show, query):
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

@@ -15,12 +15,24 @@ from advertmart.plans import (
     market,
     postings,
     quality,
+    redesigns,
     upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (extraction, postings, dimensions, loads, upkeep, market, lifecycle, quality, estimates)
+_MODULES = (
+    extraction,
+    postings,
+    dimensions,
+    loads,
+    redesigns,
+    upkeep,
+    market,
+    lifecycle,
+    quality,
+    estimates,
+)
 
 
 def _queries_in(module: ModuleType) -> Iterator[Query]:

@@ -15,6 +15,7 @@ from advertmart.operators.crawl import (
     unlinked_adverts,
     with_postings,
 )
+from advertmart.operators.fetch_list import pages_to_fetch
 from advertmart.operators.pages import (
     Selector,
     advert_records,
@@ -107,6 +108,12 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(_crawl(spark, data_dir), read_table(spark, data_dir, "advert_pages"))
 
 
+def plan_next_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetcher's work list: pages that searches need but that are missing or have failed."""
+    listings, adverts = read_table(spark, data_dir, "listing_pages"), read_pages(spark, data_dir, "advert_pages")
+    return pages_to_fetch(_crawl(spark, data_dir), listings, adverts, boards(spark, data_dir))
+
+
 def extract_board_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that every search leads to, read as its board's settings say."""
     pages, known_boards = read_pages(spark, data_dir, "advert_pages"), boards(spark, data_dir)

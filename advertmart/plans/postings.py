@@ -74,11 +74,20 @@ FROM postings WHERE job_url IS NOT NULL GROUP BY job_url"""
 
 
 def landing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file that each site's run of each day is due to upload, and the records it must hold."""
+    """The records of each site's run of each day, and where they belong in the landing store.
+
+    ``file_path`` is for a run that uploads a single file; ``LandingStore.write`` fills ``folder``.
+    """
     filed = with_folder(raw_postings(spark, data_dir), read_table(spark, data_dir, "job_boards"))
     runs = filed.groupBy("site", "load_date").agg(F.count("*").alias("records"))
     file_name = F.concat("site", F.lit("_jobs.csv"))
-    return runs.withColumn("file_path", urls.landing_path(runs.site, runs.load_date, file_name))
+    day = F.date_format("load_date", "'/year='y'/month='M'/day='d")
+    return runs.withColumns(
+        {
+            "file_path": urls.landing_path(runs.site, runs.load_date, file_name),
+            "folder": F.concat(F.lit("site="), "site", day),
+        }
+    )
 
 
 LANDING_PATHS_SQL = r"""
@@ -87,7 +96,8 @@ WITH filed AS (
         load_date
     FROM job_postings LEFT JOIN job_boards USING (website_name))
 SELECT site, load_date, count(*) AS records,
-    site || strftime(load_date, '/%Y/%-m/%-d/') || site || '_jobs.csv' AS file_path
+    site || strftime(load_date, '/%Y/%-m/%-d/') || site || '_jobs.csv' AS file_path,
+    'site=' || site || strftime(load_date, '/year=%Y/month=%-m/day=%-d') AS folder
 FROM filed GROUP BY site, load_date"""
 
 

@@ -1,8 +1,13 @@
 """Queries that check, list and repair a warehouse left by earlier loads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from advertmart.jobs.archive import archive_export
 from advertmart.jobs.maintenance import repair_export
+from advertmart.operators.joins import union_by_name
 from advertmart.operators.keys import foreign_key_report, primary_key_violations, primary_keys
 from advertmart.operators.repair import mark_repeats, renumber_ids
 from advertmart.operators.star import member_usage
@@ -121,3 +126,39 @@ WITH id_changes AS (
             AS new_id
     FROM ({DEDUP_DIMENSION_MEMBERS_SQL}))
 SELECT * EXCLUDE (date_uuid, salary_range) REPLACE ({_NEW_IDS_SQL}) FROM stored_facts"""
+
+
+def archive_old_sightings(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 10, 1)
+) -> DataFrame:
+    """Divide the stored tables into an archive and a live part, and list the keys that each holds."""
+    stores = archive_export(KeyExport.read(spark, data_dir), cutoff, new_folder(spark, "stores"))
+    keys = union_by_name(
+        part.dimension_keys().union(primary_keys({FACT: part.facts})).withColumn("store", F.lit(store))
+        for store, part in stores.items()
+    )
+    return keys.groupBy("store", "table_name", "key_value").agg(F.count("*").alias("row_count"))
+
+
+_USES_SQL = " UNION ALL ".join(
+    f"SELECT '{d.table}' AS dim_name, {d.id_column} AS member_id, store FROM facts" for d in TEXT_DIMENSIONS
+)
+ARCHIVE_OLD_SIGHTINGS_SQL = f"""
+WITH facts AS (
+    SELECT *, if((
+        SELECT max(date_extracted) FROM stored_dates d
+        WHERE d.date_uuid = f.date_uuid OR d.date_extracted_id = f.date_extracted_id
+    ) < TIMESTAMP '2023-10-01', 'archive', 'live') AS store
+    FROM stored_facts f),
+held AS (
+    SELECT store, '{FACT}' AS table_name, unique_id AS key_value FROM facts
+    UNION ALL
+    SELECT coalesce(store, 'live'), dim_name, member_id::VARCHAR
+    FROM stored_members LEFT JOIN (SELECT DISTINCT * FROM ({_USES_SQL})) USING (dim_name, member_id)
+    UNION ALL
+    SELECT unnest(coalesce((
+        SELECT list(DISTINCT store) FROM facts f
+        WHERE d.date_uuid = f.date_uuid OR d.date_extracted_id = f.date_extracted_id
+    ), ['live'])), 'dim_date', date_uuid
+    FROM stored_dates d)
+SELECT *, count(*) AS row_count FROM held GROUP BY ALL"""
