@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from statistics import median
 
 import numpy as np
@@ -57,18 +58,54 @@ def test_salary_quantiles(spark, data_dir, rows):
         assert min(abs(place - count * percentile / 100) for place in places) <= 0.01 * count + 1
 
 
-def test_pay_estimates(spark, sample_dir):
-    adverts = estimates.estimate_missing_salaries(spark, sample_dir).collect()
+def latest_rows(rows):
+    """Each advert's latest row, with the ``split`` that it has if it is labelled."""
+    in_order = sorted(rows, key=lambda row: (row["date_extracted"] or datetime.min, row["ingest_seq"]))
+    return {
+        row["job_url"]: row | {"split": "train" if row["load_date"] < estimates.TEST_FROM else "test"}
+        for row in map(cleaned, in_order)
+        if row["job_url"]
+    }
+
+
+def with_other_test_labels(rows, folder, **label):
+    changed = [row | label if row["load_date"] >= estimates.TEST_FROM else row for row in rows]
+    return write_tables(folder, job_postings=changed)
+
+
+def test_pay_estimates(spark, sample_dir, tmp_path):
+    rows, expected = read_rows(sample_dir, "job_postings"), []
+    for url, row in latest_rows(rows).items():
+        measures = salary_measures(row["salary_range"])
+        bounds = [measures[n] for n in ("min_salary", "max_salary") if measures[n] is not None]
+        if bounds and " a year" in row["salary_range"]:
+            expected.append((url, row["split"], float(sum(bounds) / len(bounds))))
+        else:
+            expected.append((url, "unpriced", None))
+    adverts = sorted(estimates.estimate_missing_salaries(spark, sample_dir).collect())
+    assert [row[:3] for row in adverts] == sorted(expected)
+
     usual = median(row.stated_pay for row in adverts if row.split == "train")
     held_out = [row for row in adverts if row.split == "test"]
     error = median(abs(row.estimated_pay - row.stated_pay) for row in held_out)
     assert error <= 0.7 * median(abs(usual - row.stated_pay) for row in held_out)
     assert all(0 < row.estimated_pay < math.inf for row in adverts)
-    assert all((row.stated_pay is None) == (row.split == "unpriced") for row in adverts)
+
+    changed = with_other_test_labels(rows, tmp_path, salary_range="£900,000 a year")
+    again = sorted(estimates.estimate_missing_salaries(spark, changed).collect())
+    assert [row[3] for row in again] == pytest.approx([row[3] for row in adverts], rel=1e-3)
 
 
-def test_role_predictions(spark, sample_dir):
-    adverts = estimates.classify_role_from_description(spark, sample_dir).collect()
+def test_role_predictions(spark, sample_dir, tmp_path):
+    rows, expected = read_rows(sample_dir, "job_postings"), []
+    roles = {"Data Engineer": "data_engineering", "Cloud": "cloud", "Analyst": "analyst", "": "other"}
+    for url, row in latest_rows(rows).items():
+        role = row["job_title"] and next(roles[part] for part in roles if part in row["job_title"])
+        if row["job_description"]:
+            expected.append((url, row["split"] if role else "unlabelled", role))
+    adverts = sorted(estimates.classify_role_from_description(spark, sample_dir).collect())
+    assert [row[:3] for row in adverts] == sorted(expected)
+
     [(usual, _)] = Counter(row.title_role for row in adverts if row.split == "train").most_common(1)
     held_out = [row for row in adverts if row.split == "test"]
     gain = sum(
@@ -76,6 +113,10 @@ def test_role_predictions(spark, sample_dir):
     )
     assert gain / len(held_out) >= 0.2
 
+    changed = with_other_test_labels(rows, tmp_path, job_title="Cloud")
+    again = sorted(estimates.classify_role_from_description(spark, changed).collect())
+    assert [row.predicted_role for row in again] == [row.predicted_role for row in adverts]
+
 
 def test_hiring_areas(spark, sample_dir):
     located = estimates.cluster_hiring_areas(spark, sample_dir).collect()
