@@ -22,7 +22,7 @@ from advertmart.llm.words import WindowHasher, Words, lower_ascii
 
 @dataclass(frozen=True)
 class ShingleBags:
-    """The hash of every shingle of some texts, with ``offsets`` that divide them among the texts."""
+    """The hash of every shingle of some texts. ``offsets`` divide them among the texts."""
 
     shingles: np.ndarray
     offsets: np.ndarray
@@ -57,7 +57,7 @@ class ShingleBags:
         return arrays.list_array(elements.view(np.int64), self.offsets)
 
     def _grouped(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each shingle's text, an order that brings a text's equal ones together, and their counts."""
+        """Each shingle's text, an order that groups a text's equal ones, and the groups' sizes."""
         owners = arrays.owners_of(self.offsets)
         keys = self.shingles + owners.view(np.uint64) * arrays.GOLDEN_GAMMA
         order = np.argsort(keys)

@@ -67,7 +67,8 @@ def fit_chain_model(features: pa.Array, links: pa.Array, labels: pa.Array) -> Ch
         squares += gradient**2
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         parameters += _STEP_SIZE * velocity / np.sqrt(squares + 1)
-    return ChainModel(dict(zip(coded.dictionary.to_pylist(), weights.tolist())), transitions.tolist())
+    names = coded.dictionary.to_pylist()
+    return ChainModel(dict(zip(names, weights.tolist())), transitions.tolist())
 
 
 def _marginals(
@@ -82,8 +83,11 @@ def _marginals(
     local = normalised(np.stack([np.ones(len(scores)), np.exp(scores)], axis=1))
     forward, backward = local.copy(), np.ones_like(local)
     for here in by_position:
-        forward[here] = normalised(np.einsum("na,nab->nb", forward[here - 1], steps[here]) * local[here])
+        arriving = np.einsum("na,nab->nb", forward[here - 1], steps[here])
+        forward[here] = normalised(arriving * local[here])
     for here in reversed(by_position):
-        backward[here - 1] = normalised(np.einsum("nab,nb->na", steps[here], local[here] * backward[here]))
-    pairs = np.einsum("na,nab,nb->nab", forward[linked - 1], steps[linked], (local * backward)[linked])
+        onward = local[here] * backward[here]
+        backward[here - 1] = normalised(np.einsum("nab,nb->na", steps[here], onward))
+    onward = local[linked] * backward[linked]
+    pairs = np.einsum("na,nab,nb->nab", forward[linked - 1], steps[linked], onward)
     return normalised(forward * backward)[:, 1], pairs / np.einsum("nab->n", pairs)[:, None, None]

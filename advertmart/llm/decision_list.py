@@ -118,7 +118,9 @@ def _best_split(
     return (gains.max(), margin), Condition(name, is_above, (inside + outside) / 2)
 
 
-def _prune(conditions: tuple[Condition, ...], features: pd.DataFrame, is_target: np.ndarray) -> Rule:
+def _prune(
+    conditions: tuple[Condition, ...], features: pd.DataFrame, is_target: np.ndarray
+) -> Rule:
     """Drop final conditions while that does not lower the rule's worth on unseen examples."""
 
     def worth(rule: Rule) -> float:

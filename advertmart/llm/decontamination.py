@@ -178,7 +178,8 @@ def _with_hits(chunk: pa.RecordBatch, index: dict) -> pa.RecordBatch:
     for firsts, width, items in _occurrences(words, index):
         is_hit[np.unique(firsts)[:, None] + np.arange(width)] = True
         pairs = np.unique(owners[firsts] << 32 | items)
-        for row, item_id in zip(pairs >> 32, index["item_ids"].take(pairs & 0xFFFFFFFF).to_pylist()):
+        rows, items = pairs >> 32, pairs & 0xFFFFFFFF
+        for row, item_id in zip(rows, index["item_ids"].take(items).to_pylist()):
             item_ids[row].add(item_id)
 
     firsts, afters = arrays.true_runs(is_hit, words.offsets)

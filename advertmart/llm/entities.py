@@ -13,7 +13,10 @@ _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}(?:-?\p{Lu}\p{Ll}{1,40})?"
 
 # For each kind of entity, the pattern of a lead that stays and of the value that is replaced.
 _SHAPES = {
-    "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"),
+    "email": (
+        "",
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    ),
     "access_key": ("A[KS]IA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-", r"[\w-]{15,}[A-Za-z0-9]"),
     "secret": (
         rf"""{_SECRET_LABEL}(?: ?[:=] ?["']|=| ?[:=] ?(?=[^\s\d]{{0,64}}\d))""",
@@ -25,7 +28,8 @@ _SHAPES = {
     "ipv4": ("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "ipv6": (
         "",
-        rf"{_HEXTET}(?::{_HEXTET}){{7}}|[2f][0-9A-Fa-f]{{3}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
+        rf"{_HEXTET}(?::{_HEXTET}){{7}}"
+        rf"|[2f][0-9A-Fa-f]{{3}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
     ),
     "north_american_phone": (r"(?:\+?1[ .-]|\+1)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"),
     "international_phone": (
@@ -101,7 +105,8 @@ def iban_remainder(account: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
-    return F.aggregate(characters(F.regexp_replace(account, "^(.{4})(.*)", "$2$1")), F.lit(0), append)
+    country_last = F.regexp_replace(account, "^(.{4})(.*)", "$2$1")
+    return F.aggregate(characters(country_last), F.lit(0), append)
 
 
 def _part(lead: Column, value: Column, kind: Column) -> Column:

@@ -32,13 +32,14 @@ LATIN = Script(
     given_names={
         FEMALE_NAME: """
             Alice Ana Anna Anne Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma
-            Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Maria
-            María Marie Mary Monika Nathalie Olivia Patricia Petra Priya Sarah Sophie Susan
+            Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía
+            Maria María Marie Mary Monika Nathalie Olivia Patricia Petra Priya Sarah Sophie Susan
             """.split(),
         MALE_NAME: """
-            Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David François George Hans Jacques
-            James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Michel Miguel
-            Mohammed Paul Pedro Peter Pierre Richard Robert Stefan Steven Thomas William Wolfgang
+            Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David François George Hans
+            Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael
+            Michel Miguel Mohammed Paul Pedro Peter Pierre Richard Robert Stefan Steven Thomas
+            William Wolfgang
             """.split(),
     },
     endings={FEMALE_NAME: "na", MALE_NAME: "rio", SURNAME: "ler"},

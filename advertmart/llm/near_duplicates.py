@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first row of each of the ``near_duplicate_classes``, unchanged and only once."""
     firsts = settle(_firsts(_classes(docs, similarity)).select("head.id", "head.node"))
     keyed = docs.select(whole_row(), sortable_id().alias("id"), _node())
-    return keyed.join(firsts, ["id", "node"], "left_semi").dropDuplicates(["id", "node"]).select("row.*")
+    key = firsts.columns
+    return keyed.join(firsts, key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def _node() -> Column:
@@ -101,7 +102,8 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    own_if_unlinked = F.coalesce("component", "node")
+    return rows.join(classes, "node", "left").withColumn("component", own_if_unlinked)
 
 
 def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,7 +164,10 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     label = F.xxhash64("component")
     mixed = (
         members.groupBy("bucket")
-        .agg((F.min(label) < F.max(label)).alias("is_mixed"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .agg(
+            (F.min(label) < F.max(label)).alias("is_mixed"),
+            F.bit_xor(F.xxhash64("node")).alias("nodes"),
+        )
         .where("is_mixed")
         .groupBy("nodes")
         .agg(F.min("bucket").alias("bucket"))
@@ -190,7 +195,7 @@ def _within_reach(members: DataFrame, bags: DataFrame, similarity: Similarity) -
 
 
 def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare each bucket's members outside its heaviest class, the probes, with all its members."""
+    """Compare the members outside a bucket's heaviest class, the probes, with all its members."""
 
     def tiles(weight: str) -> str:
         return f"int(ceil(({weight}) / {similarity.tile_shingles}))"
@@ -209,7 +214,8 @@ def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) ->
         transform(sequence(0, probe_tiles - 1), tile -> struct(
             FALSE AS is_probe, tile AS probe_tile, pmod(hash(node), target_tiles) AS target_tile)),
         transform(IF(component = heaviest, array(), sequence(0, target_tiles - 1)), tile -> struct(
-            TRUE AS is_probe, pmod(hash(node), probe_tiles) AS probe_tile, tile AS target_tile))))"""
+            TRUE AS is_probe, pmod(hash(node), probe_tiles) AS probe_tile, tile AS target_tile))
+    ))"""
 
     def link(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
@@ -224,7 +230,7 @@ def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) ->
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between classes, fewer than there are classes, from an index of the targets' shingles."""
+    """Links between classes, fewer than the classes, from an index of the targets' shingles."""
     classes = tile["component"].combine_chunks().dictionary_encode()
     bags, is_probe = tile["bag"].combine_chunks(), tile["is_probe"].to_numpy()
     weights, elements = bags.value_lengths().to_numpy(), bags.flatten().to_numpy()
@@ -242,4 +248,5 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         similar = similarity.is_reached(overlaps, weights + weights[probe] - overlaps)
         merged[np.isin(merged, merged[labels[similar]])] = merged[labels[probe]]
     moved = np.flatnonzero(merged != np.arange(len(merged)))
-    return pa.table({"a": classes.dictionary.take(moved), "b": classes.dictionary.take(merged[moved])})
+    nodes = classes.dictionary
+    return pa.table({"a": nodes.take(moved), "b": nodes.take(merged[moved])})

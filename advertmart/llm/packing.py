@@ -63,7 +63,8 @@ def cut_into_pieces(
             }
             yield pa.record_batch(pieces | {"ids": ids} if with_ids else pieces)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     return texts.mapInArrow(cut, _PIECE_SCHEMA + (", ids array<int>" if with_ids else ""))
 
 
@@ -98,13 +99,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its ``doc_ids`` and their ``offsets``."""
+    """One row per sequence of packed pieces, with its ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .selectExpr(
-            "sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
+            "sequence_id",
+            "flatten(parts.ids) AS ids",
+            "parts.doc_id AS doc_ids",
+            "parts.offset AS offsets",
         )
     )
 

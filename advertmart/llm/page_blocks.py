@@ -7,7 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
-from advertmart.functions.html_tree import BLOCKS, HEADINGS, TABLE_PARTS, Element, page_parser, tag_names
+from advertmart.functions.html_tree import (
+    BLOCKS,
+    HEADINGS,
+    TABLE_PARTS,
+    Element,
+    page_parser,
+    tag_names,
+)
 
 _BLOCK_LEVEL = BLOCKS | TABLE_PARTS | tag_names("body legend search")
 _WITHOUT_PROSE = tag_names(
@@ -107,13 +114,15 @@ def _leaf_blocks(root: Element, cue_of: Callable) -> tuple[list[Block], list[Reg
 
         if texts and (text := _WHITE_SPACE.sub(" ", "".join(texts)).strip(" ")):
             is_leaf = node is None and region is regions[-1]
-            blocks.append(Block(text, linked / len(text), region, region.parent if is_leaf else region))
+            container = region.parent if is_leaf else region
+            blocks.append(Block(text, linked / len(text), region, container))
         texts, linked = [], 0
         if node is None:
             region = region.parent
         else:
             cue = cue_of(node.name, *(attributes.get(key, "") for key in ("class", "id", "role")))
-            region = Region(node.name, None if node.name == "body" else cue, region, region.tags | {node.name})
+            cue = None if node.name == "body" else cue
+            region = Region(node.name, cue, region, region.tags | {node.name})
             regions.append(region)
     return blocks, regions
 
@@ -134,7 +143,7 @@ def _inherit_cues(blocks: list[Block], regions: list[Region]) -> None:
 
 
 def _describe(blocks: list[Block]) -> None:
-    """Text and position count differently in each zone: marked as content, as other, or not at all."""
+    """Text and position count differently in each zone, which the ancestors' cues decide."""
     prose = Counter()
     for block in blocks:
         if set(block.region.cues) <= {CONTENT}:
@@ -143,7 +152,9 @@ def _describe(blocks: list[Block]) -> None:
     plain = [block for block in blocks if block.region.cues == (CONTENT,)]
     has_article = any("article" in block.region.tags for block in plain)
     headlines = [block for block in blocks if block.region.name == "h1"]
-    headline = min(headlines, key=lambda b: (b.link_share, CONTENT not in b.region.cues), default=None)
+    headline = min(
+        headlines, key=lambda b: (b.link_share, CONTENT not in b.region.cues), default=None
+    )
 
     previous, is_past_headline = None, False
     for block in blocks:
@@ -155,6 +166,7 @@ def _describe(blocks: list[Block]) -> None:
         else:
             zone = "beside_content" if plain else "unmarked"
         is_past_headline |= block is headline
+        around = (block.container, block.container.parent)
         traits = (
             "any",
             f"tag={block.region.name}",
@@ -163,9 +175,9 @@ def _describe(blocks: list[Block]) -> None:
             f"links={bisect(_SHARE_STEPS, block.link_share)}",
             f"sentence={block.text[-1] in '.!?。'}",
             f"copyright={'©' in block.text}",
-            f"in_fullest={fullest in (block.container, block.container.parent)}",
+            f"in_fullest={fullest in around}",
             f"past_headline={headline and is_past_headline}",
-            f"by_headline={headline and headline.container in (block.container, block.container.parent)}",
+            f"by_headline={headline and headline.container in around}",
         )
         block.features = [
             *(f"{zone}:{trait}" for trait in traits),

@@ -34,14 +34,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("canonical", canonical(F.col("kind"), F.col("value")))
     )
     kind, value = F.col("kind"), F.col("value")
-    new_value = F.when(kind.isNull(), value).otherwise(spelled_like(kind, value, F.col("surrogate")))
+    respelled = spelled_like(kind, value, F.col("surrogate"))
+    new_value = F.when(kind.isNull(), value).otherwise(respelled)
+    renaming = F.when(kind.isin(*NAME_KINDS), F.struct(value, "surrogate"))
     edit = F.struct("number", "place", F.concat("lead", new_value).alias("text"))
     edits = settle(
         parts.join(assign_surrogates(parts, key), ["kind", "canonical"], "left")
         .groupBy(*ROW_KEY)
         .agg(
             F.collect_set(edit).alias("edits"),
-            F.collect_set(F.when(kind.isin(*NAME_KINDS), F.struct(value, "surrogate"))).alias("names"),
+            F.collect_set(renaming).alias("names"),
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col("number")))).alias("n_entities"),
         )
     )

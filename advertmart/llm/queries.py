@@ -107,9 +107,12 @@ SELECT doc_id, size, 'bytes' AS law, shard,
 FROM placed"""
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each piece of each document with its place in a training sequence."""
-    docs, path = read_corpus(spark, data_dir, "documents"), tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+    docs = read_corpus(spark, data_dir, "documents")
+    path = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
     return pack_pieces(cut_into_pieces(docs, path, PACKED_END_ID, with_ids=False))
 
 
@@ -145,5 +148,6 @@ def token_file_manifest(
 ) -> DataFrame:
     """Write the token ids of all documents as ORC, and list what those files hold."""
     docs, folder = read_corpus(spark, data_dir, "documents"), new_folder(spark, "tokens")
-    write_token_files(docs, folder, tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir), STORED_END_ID)
+    path = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+    write_token_files(docs, folder, path, STORED_END_ID)
     return token_manifest(read_token_files(spark, folder))

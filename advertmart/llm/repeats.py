@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm import arrays
-from advertmart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, outside_spans, row_key, settle, text_bytes
+from advertmart.llm.corpus import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    outside_spans,
+    row_key,
+    settle,
+    text_bytes,
+)
 from advertmart.llm.suffix_sort import Runs, equal_suffix_groups
 
 WINDOW_BYTES = 100
@@ -90,7 +97,8 @@ def _segments(keyed: DataFrame, window: int, segment_windows: int) -> DataFrame:
     """Overlapping parts of each text, from ``offset`` on, that together hold each window once."""
     parts = f"""inline(transform(
         sequence(0L, length(text) - {window}, {segment_windows}),
-        at -> struct(at AS offset, substr(text, at + 1, {segment_windows + window - 1}) AS text)))"""
+        at -> struct(at AS offset, substr(text, at + 1, {segment_windows + window - 1}) AS text)
+    ))"""
     return keyed.where(F.length("text") >= window).selectExpr(*ROW_KEY, parts)
 
 
@@ -114,7 +122,7 @@ def _count_anchors(segments: DataFrame, window: int, bucket_runs: int) -> DataFr
         .groupBy("anchor")
         .agg(F.count("*").alias("runs"), *(F.min(name).alias(name) for name in (*ROW_KEY, "run")))
         .where(f"runs = 1 OR runs > {bucket_runs}")
-        .withColumns({"crowded": F.expr("IF(runs > 1, anchor, NULL)"), "cell": F.expr("run DIV 64")})
+        .selectExpr("*", "IF(runs > 1, anchor, NULL) AS crowded", "run DIV 64 AS cell")
         .groupBy("crowded", "runs", *ROW_KEY, "cell")
         .agg(F.expr("bit_or(shiftleft(1L, int(run % 64))) AS bits"))
     )
@@ -164,7 +172,8 @@ def _is_alone(chunk: pa.RecordBatch, runs: Runs) -> np.ndarray:
 def _rows(chunk: pa.RecordBatch, runs: Runs, pieces: list) -> pa.RecordBatch:
     starts = chunk["offset"].to_numpy()[runs.owners] + runs.starts
     key = (chunk[name].take(runs.owners) for name in ROW_KEY)
-    return pa.record_batch([runs.anchors, *key, starts, starts + runs.counts, pieces], _PIECE_FIELDS)
+    ends = starts + runs.counts
+    return pa.record_batch([runs.anchors, *key, starts, ends, pieces], _PIECE_FIELDS)
 
 
 def _pieces(chunk: pa.RecordBatch, runs: Runs, window: int) -> pa.RecordBatch:
@@ -175,10 +184,12 @@ def _pieces(chunk: pa.RecordBatch, runs: Runs, window: int) -> pa.RecordBatch:
 
 def _ranges(chunk: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
     """Neighbouring runs merged into rows without a piece, in buckets of their own."""
-    heads = arrays.run_heads(runs.owners) | arrays.run_heads(runs.numbers - np.arange(len(runs.numbers)))
+    skipped_before = runs.numbers - np.arange(len(runs.numbers))
+    heads = arrays.run_heads(runs.owners) | arrays.run_heads(skipped_before)
     firsts = runs[heads]
     counts = arrays.row_sums(runs.counts, np.append(np.flatnonzero(heads), len(heads)))
-    buckets = firsts.anchors + firsts.starts + sum(chunk[n].to_numpy() for n in ROW_KEY)[firsts.owners]
+    salts = chunk["id"].to_numpy() + chunk["variant"].to_numpy()
+    buckets = firsts.anchors + firsts.starts + salts[firsts.owners]
     merged = Runs(firsts.owners, firsts.numbers, firsts.starts, counts, buckets)
     return _rows(chunk, merged, [None] * len(counts))
 

@@ -43,7 +43,8 @@ class Runs:
         in_one_text = starts < ends[owners]
         owners, starts, counts = owners[in_one_text], starts[in_one_text], counts[in_one_text]
         numbers = arrays.ranges(0, np.bincount(owners))
-        return cls(owners, numbers, starts - offsets[owners], counts, anchors[starts].view(np.int64))
+        anchors = anchors[starts].view(np.int64)
+        return cls(owners, numbers, starts - offsets[owners], counts, anchors)
 
     def __getitem__(self, chosen: np.ndarray | slice) -> "Runs":
         return Runs(*(column[chosen] for column in vars(self).values()))

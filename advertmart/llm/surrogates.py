@@ -115,7 +115,8 @@ def _same_shape(value: Column, group_starts: Sequence[int] = ()) -> Column:
         return F.concat_ws("", F.transform(characters(value), redraw))
 
     is_hexadecimal = value.rlike(r"\A[0-9A-Fa-f:-]+\z")
-    return F.when(is_hexadecimal, drawn_from(["abcdef", "ABCDEF"])).otherwise(drawn_from(_ALPHABETS))
+    hexadecimal = drawn_from(["abcdef", "ABCDEF"])
+    return F.when(is_hexadecimal, hexadecimal).otherwise(drawn_from(_ALPHABETS))
 
 
 def _card(digits: Column) -> Column:
@@ -141,7 +142,8 @@ def _ipv4(address: Column, extra: int) -> Column:
     def octet(old: Column, place: Column) -> Column:
         if extra:
             return _draw(256, place)
-        least, choices = (F.lit(by_width)[F.length(old) - 1] for by_width in ([1, 10, 100], [9, 90, 124]))
+        width = F.length(old)
+        least, choices = (F.element_at(F.lit(n), width) for n in ([1, 10, 100], [9, 90, 124]))
         return least + _draw(choices, place)
 
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")

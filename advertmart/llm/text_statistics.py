@@ -51,8 +51,8 @@ def text_counts(text: Column) -> Column:
     """A struct of the ``COUNTS``, all 0 for a null text. Words end at ASCII white space.
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines that have a word,
-    and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words
-    in any run of three words that the text has twice or more.
+    and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the
+    words in any run of three words that the text has twice or more.
     """
 
     def count(texts: pa.Array) -> pa.Array:
@@ -79,18 +79,20 @@ def _count(texts: pa.Array) -> pa.Array:
     continuation_bytes = arrays.row_counts(data & 0xC0 == 0x80, offsets)
 
     lines = Words.find(data, offsets, byte_class(set(range(256)) - {ord("\n")}))
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = words.starts.searchsorted(lines.starts) < words.starts.searchsorted(lines.ends)
     line_owners = arrays.owners_of(lines.offsets)[has_word]
     n_lines = np.bincount(line_owners, minlength=len(texts))
+    n_distinct_lines = _distinct_per_text(line_owners, lines.codes()[has_word], len(texts))
+    is_repeated = _in_repeated_window(words, owners, codes)
 
     counts = {
         "n_words": np.diff(words.offsets),
         "word_chars": arrays.row_sums(sizes, words.offsets) - continuation_bytes,
         "n_short_words": arrays.row_sums(sizes <= _SHORT_WORD_BYTES, words.offsets),
         "n_distinct_words": _distinct_per_text(owners, codes, len(texts)),
-        "n_repeat_words": arrays.row_counts(_in_repeated_window(words, owners, codes), words.offsets),
+        "n_repeat_words": arrays.row_counts(is_repeated, words.offsets),
         "n_lines": n_lines,
-        "n_dup_lines": n_lines - _distinct_per_text(line_owners, lines.codes()[has_word], len(texts)),
+        "n_dup_lines": n_lines - n_distinct_lines,
     }
     for name, characters in _COUNTED_CHARACTERS.items():
         counts[name] = arrays.row_counts(in_class(data, byte_class(characters.encode())), offsets)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -148,8 +149,7 @@ def _is_wordwise(settings: dict) -> bool:
     """Whether a text's ids are those of its words, one after another."""
 
     def stands_alone(token: dict) -> bool:
-        content = token["content"]
-        is_marked_word = content.isascii() and not content.isalpha() and [content] == content.split()
+        is_marked_word = re.fullmatch("[!-~]+", token["content"]) and not token["content"].isalpha()
         return is_marked_word and not (token["normalized"] or token["single_word"])
 
     return bool(

@@ -36,7 +36,8 @@ ODD_TEXTS = [
 def prose(seed: int, n_words: int) -> str:
     """Random words that no other seed repeats."""
     rng = random.Random(seed)
-    words = ("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 8))) for _ in range(n_words))
+    letters = string.ascii_lowercase
+    words = ("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(n_words))
     return " ".join(words)
 
 

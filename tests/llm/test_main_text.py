@@ -33,19 +33,22 @@ def page(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_extractor(frame(spark, LABELLED, [*map(page, range(40)), (None, "x"), ("x", None)]))
+    pages = [*map(page, range(40)), (None, "x"), ("x", None)]
+    return train_extractor(frame(spark, LABELLED, pages))
 
 
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(0)
     for length in [*range(9)] * 5:
-        scores, steps, links = rng.normal(size=length), rng.normal(size=(2, 2, 2)), rng.integers(2, size=length)
+        scores, steps = rng.normal(size=length), rng.normal(size=(2, 2, 2))
+        links = rng.integers(2, size=length)
         totals = {
-            labels: scores @ labels + sum(steps[k][a][b] for k, (a, b) in zip(links[1:], pairwise(labels)))
-            for labels in product((0, 1), repeat=length)
+            path: scores @ path + sum(steps[k][pair] for k, pair in zip(links[1:], pairwise(path)))
+            for path in product((0, 1), repeat=length)
         }
         chain = ChainModel({str(n): score for n, score in enumerate(scores)}, steps.tolist())
-        assert tuple(chain.decode([[str(n)] for n in range(length)], links)) == max(totals, key=totals.get)
+        decoded = chain.decode([[str(n)] for n in range(length)], links)
+        assert tuple(decoded) == max(totals, key=totals.get)
 
 
 def test_transitions_carry_a_label_to_items_without_evidence():
@@ -57,7 +60,8 @@ def test_transitions_carry_a_label_to_items_without_evidence():
 
 def test_blocks():
     html = """<title>t</title><script>s = "</p>"</script>loose <b>te</b>xt<div>a &amp;&nbsp; b<br>c
-        <p hidden>h<p>\n&#x41;&lt;i&gt;<style>p{}</style></p><!-- note -->tail</div><table><td>1<td>2"""
+        <p hidden>h<p>\n&#x41;&lt;i&gt;<style>p{}</style></p><!-- note -->tail</div>
+        <table><td>1<td>2"""
     texts = [block.text for block in block_reader()(html)]
     assert texts == ["loose text", "a & b c", "A<i>", "tail", "1", "2"]
 
@@ -78,7 +82,8 @@ def test_odd_pages(spark, model):
         (3, *page(200)),
         (4, "<div>" * 5_000 + f"<article><p>{'<p>'.join(long)}", "\n".join(long)),
     ]
-    pages = frame(spark, "page_id bigint, html string, text string", [(*c[:2], "extra") for c in cases])
+    rows = [(page_id, html, "extra") for page_id, html, _ in cases]
+    pages = frame(spark, "page_id bigint, html string, text string", rows)
     assert_rows(extract_main_text(pages, model), [(page_id, text) for page_id, _, text in cases])
     assert extract_main_text(pages.where("page_id < 0"), model).isEmpty()
 

@@ -70,7 +70,8 @@ def test_classes_lose_no_link(spark, rows):
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
-    rows = [(5, text), (3, edited(text, 0, 1)), (9, text), (7, other), (7, other), (8, None), (10, "")]
+    rows = [(5, text), (3, edited(text, 0, 1)), (9, text), (7, other), (7, other)]
+    rows += [(8, None), (10, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -22,7 +22,8 @@ def base_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeats = len({n + step for n, w in enumerate(windows) if seen[w] > 1 for step in range(3)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
@@ -81,5 +82,6 @@ def test_empty_tables_and_unusable_labels(spark):
 
 def test_query(spark, corpus_dir):
     result = queries.quality_verdicts(spark, corpus_dir)
-    expected = [(r["doc_id"], *base_counts(r["text"]), False) for r in read_rows(corpus_dir, "documents")]
+    docs = read_rows(corpus_dir, "documents")
+    expected = [(row["doc_id"], *base_counts(row["text"]), False) for row in docs]
     assert_rows(result.selectExpr("doc_id", *BASE, "kept AND base_failed"), expected)

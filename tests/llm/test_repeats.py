@@ -41,7 +41,8 @@ def assert_matches_brute_force(spark, rows, window, **limits):
 @pytest.mark.parametrize("limits", [{}, {"bucket_runs": 3, "segment_windows": 192}])
 def test_corpus_with_copies_and_common_passages(spark, rows, many_tasks, limits):
     passage, exact = prose(1, 60), prose(2, 40)[:100]
-    rows = rows + [(1000 + n, f"{prose(100 + n, n)} {passage} {prose(200 + n, 9)}") for n in range(40)]
+    around = (f"{prose(100 + n, n)} {passage} {prose(200 + n, 9)}" for n in range(40))
+    rows = rows + list(enumerate(around, start=1000))
     rows += [(2000 + n, prose(3, 80)) for n in range(120)]
     rows += [(3000, exact), (3001, f"1{exact}2"), (3002, f"3{exact[:99]}4"), (3003, exact[:50])]
     rows += [(3004, exact[50:]), (3005, "\xe9" * 300), (3006, exact * 2)]

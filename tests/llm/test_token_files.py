@@ -31,7 +31,7 @@ def test_round_trip_in_id_order(spark, rows, tmp_path, many_tasks, name):
     starts = accumulate((len(row["ids"]) for row in stored), initial=0)
     assert_rows(
         token_manifest(read_token_files(spark, str(folder))),
-        [(r["doc_id"], start, len(r["ids"]), checksum(r["ids"])) for r, start in zip(stored, starts)],
+        [(r["doc_id"], at, len(r["ids"]), checksum(r["ids"])) for r, at in zip(stored, starts)],
     )
 
 
