@@ -183,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     """Each command's options are its function's parameters; those without default are required."""
     parser = argparse.ArgumentParser("advertmart", description="A job-advert warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (run, load, watch, check, repair, adopt, archive, backfill, publish, show, query):
+    jobs = (run, load, watch, check, repair, adopt, archive, backfill, publish, show, query)
+    for command in jobs:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

@@ -89,7 +89,7 @@ class Element:
 
 
 def page_parser(attributes: Container[str] | None = None) -> Callable[[str], Element]:
-    """A function from a page to its root. Elements keep the named ``attributes``, by default all."""
+    """A function from a page to its root. Elements keep the named ``attributes``, or all."""
     return partial(_parse, lru_cache(maxsize=4096)(partial(_read_tag, attributes)))
 
 
@@ -162,7 +162,8 @@ class _Tree:
         elif self.interrupted and name not in _IN_HEAD:
             self.resume_formatting()
         self.open(tag)
-        if name in _VOID or name == "template" or tag.closes_itself and is_open["svg"] + is_open["math"]:
+        is_foreign = is_open["svg"] or is_open["math"]
+        if name in _VOID or name == "template" or (tag.closes_itself and is_foreign):
             self.close_to(-1)
 
     def end_tag(self, name: str) -> None:
@@ -255,7 +256,7 @@ class _Tree:
         del self.stack[depth:]
 
     def depth_of(self, names: Collection[str], scope: Container[str]) -> int:
-        """Where the innermost of ``names`` is open; 0 if none is, or one in ``scope`` comes first."""
+        """Where the innermost of ``names`` is open; 0 if none is open inside of ``scope``."""
         if any(map(self.open_counts.get, names)):
             for depth in range(len(self.stack) - 1, 0, -1):
                 if (name := self.stack[depth].name) in names:

@@ -40,7 +40,7 @@ def tidy_pages(
     parse = page_parser(None if attributes is None else {*attributes, "href"})
     xml_tag = lru_cache(maxsize=4096)(_xml_tag)
     return [
-        _tidy(parse(html), mode == VISIBLE, xml_tag) if html else {"xml": None, "text": "", "hrefs": []}
+        _tidy(parse(html), mode == VISIBLE, xml_tag) if html else dict(xml=None, text="", hrefs=[])
         for html, mode in pages
     ]
 

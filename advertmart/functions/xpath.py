@@ -88,7 +88,8 @@ def href_of(page: Column, stamp: Column) -> Column:
 
 def _attributes_in(paths: Iterable[str]) -> set[str] | None:
     """The attributes that ``paths`` name, or None if one of them tests all attributes."""
-    names = {name.lower() for path in paths for name in _ATTRIBUTE_TEST.findall(_QUOTED.sub("", path))}
+    syntax = " ".join(_QUOTED.sub("", path) for path in paths)
+    names = set(_ATTRIBUTE_TEST.findall(syntax.lower()))
     wildcards = {name for name in names if name.endswith(("*", "("))}
     if unusable := [name for name in names - wildcards if not XML_NAME.fullmatch(name)]:
         raise ValueError(f"selectors cannot test the attributes {', '.join(sorted(unusable))}")

@@ -30,11 +30,12 @@ def archive_export(export: KeyExport, cutoff: datetime, target_dir: str) -> dict
     with scratch_scope(spark):
         facts = materialize(_with_store(export, cutoff))
         pointers = stack("dim_name", "member_id", {d.table: d.id_column for d in TEXT_DIMENSIONS})
-        members, dates = (rows.withColumn("users", F.lit(0)) for rows in (export.members, export.dates))
+        members = export.members.withColumn("users", F.lit(0))
+        dates = export.dates.withColumn("users", F.lit(0))
         members = _add_users(members, facts.select(pointers, "users"))
         for key in _DATE_KEYS:
             dates = _add_users(dates, facts.select(key, "users"))
-        members, dates = run_together(spark, partial(materialize, members), partial(materialize, dates))
+        members, dates = run_together(spark, *(partial(materialize, t) for t in (members, dates)))
         tables = {"stored_facts": facts, "stored_members": members, "stored_dates": dates}
         writes = (
             partial(write_input_table, rows.where(belongs), f"{target_dir}/{store}", name)
@@ -52,7 +53,8 @@ def _with_store(export: KeyExport, cutoff: datetime) -> DataFrame:
         facts = join_null_safe(facts, latest, [key], "left")
     latest = F.greatest(*(f"by_{key}" for key in _DATE_KEYS))
     is_old = latest < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    return facts.select(*export.facts.columns, F.when(is_old, _ARCHIVED).otherwise(_LIVE).alias("users"))
+    store = F.when(is_old, _ARCHIVED).otherwise(_LIVE)
+    return facts.select(*export.facts.columns, store.alias("users"))
 
 
 def _add_users(rows: DataFrame, pointers: DataFrame) -> DataFrame:

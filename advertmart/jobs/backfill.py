@@ -55,10 +55,15 @@ def _changes(
     )
 
     facts = warehouse.scan(FACT).withColumn("file_name", F.col("_metadata.file_name"))
-    wanted = {WEBSITE: F.col(WEBSITE.field) == board.name, DATE: F.col(DATE.field) >= start, URL: "TRUE"}
+    wanted = {
+        WEBSITE: F.col(WEBSITE.field) == board.name,
+        DATE: F.col(DATE.field) >= start,
+        URL: F.isnotnull(URL.field),
+    }
     for dimension, condition in wanted.items():
         members = warehouse.scan(dimension.table).where(condition)
-        facts = facts.join(members.select(dimension.id_column, dimension.field), dimension.id_column)
+        key = dimension.id_column
+        facts = facts.join(members.select(key, dimension.field), key)
     return (
         join_null_safe(facts, fitting, page)
         .where(f"NOT new_salary <=> {_SALARY}")

@@ -67,7 +67,9 @@ def _needs(found: Crawl, boards: Sequence[Board]) -> DataFrame:
     ).where("url IS NOT NULL")
 
 
-def _fetches(listing_pages: DataFrame, advert_pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
+def _fetches(
+    listing_pages: DataFrame, advert_pages: DataFrame, boards: Sequence[Board]
+) -> DataFrame:
     no_field = " AND ".join(f"{field} = '{NOT_FOUND}'" for field in FIELD_SELECTORS)
     records = advert_records(advert_pages, boards, RAW).withColumnsRenamed(
         {"job_url": "url", "date_extracted": "fetched_at"}

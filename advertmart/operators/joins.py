@@ -49,7 +49,8 @@ def near_times_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)
     It is a list of constant ranges, one for each run of days that ``rows`` touch, so as a filter it
     skips the Parquet files of the days between. The narrowest gaps close if there are many.
     """
-    time, leeway = F.col(column), F.expr(f"INTERVAL {margin // timedelta(microseconds=1)} MICROSECONDS")
+    time = F.col(column)
+    leeway = F.expr(f"INTERVAL {margin // timedelta(microseconds=1)} MICROSECONDS")
     day = F.expr(f"timestampdiff(DAY, TIMESTAMP_NTZ '0001-01-01', `{column}`)").alias("day")
     ends = (F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last"))
     days = sorted(rows.where(time.isNotNull()).groupBy(day).agg(*ends).collect())
@@ -57,7 +58,8 @@ def near_times_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)
     cuts = {n for gap, n in gaps[1 - _MAX_TIME_RANGES :] if gap > 1}
     is_near = F.lit(False)
     for start, end in pairwise(sorted({0, *cuts, len(days)})):
-        first, last = (F.lit(t).cast("timestamp_ntz") for t in (days[start].first, days[end - 1].last))
+        first = F.lit(days[start].first).cast("timestamp_ntz")
+        last = F.lit(days[end - 1].last).cast("timestamp_ntz")
         is_near |= time.between(first - leeway, last + leeway)
     return is_near
 

@@ -110,7 +110,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_next_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's work list: pages that searches need but that are missing or have failed."""
-    listings, adverts = read_table(spark, data_dir, "listing_pages"), read_pages(spark, data_dir, "advert_pages")
+    listings = read_table(spark, data_dir, "listing_pages")
+    adverts = read_pages(spark, data_dir, "advert_pages")
     return pages_to_fetch(_crawl(spark, data_dir), listings, adverts, boards(spark, data_dir))
 
 

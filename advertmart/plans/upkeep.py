@@ -131,17 +131,20 @@ SELECT * EXCLUDE (date_uuid, salary_range) REPLACE ({_NEW_IDS_SQL}) FROM stored_
 def archive_old_sightings(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 10, 1)
 ) -> DataFrame:
-    """Divide the stored tables into an archive and a live part, and list the keys that each holds."""
+    """Divide the stored tables into an archive and a live part, and list the keys in each."""
     stores = archive_export(KeyExport.read(spark, data_dir), cutoff, new_folder(spark, "stores"))
     keys = union_by_name(
-        part.dimension_keys().union(primary_keys({FACT: part.facts})).withColumn("store", F.lit(store))
+        part.dimension_keys()
+        .union(primary_keys({FACT: part.facts}))
+        .withColumn("store", F.lit(store))
         for store, part in stores.items()
     )
     return keys.groupBy("store", "table_name", "key_value").agg(F.count("*").alias("row_count"))
 
 
 _USES_SQL = " UNION ALL ".join(
-    f"SELECT '{d.table}' AS dim_name, {d.id_column} AS member_id, store FROM facts" for d in TEXT_DIMENSIONS
+    f"SELECT '{d.table}' AS dim_name, {d.id_column} AS member_id, store FROM facts"
+    for d in TEXT_DIMENSIONS
 )
 ARCHIVE_OLD_SIGHTINGS_SQL = f"""
 WITH facts AS (

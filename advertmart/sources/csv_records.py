@@ -24,6 +24,7 @@ _BYTES_PER_TASK = 128 << 20
 _FIELD = r'(?>"[^"]*+"?)*+(?>[^,\r\n]+|\r(?=[^\n]))*+'
 _RECORD = re.compile(rf"(?=[^\r\n]|\r[^\n]){_FIELD}(?:,{_FIELD})*+".encode())
 
+_BLOCK_SCHEMA = "path string, header binary, records_before bigint, records array<binary>"
 _BLOCK = pa.schema(
     {
         "path": pa.string(),
@@ -34,14 +35,16 @@ _BLOCK = pa.schema(
 )
 
 
-def read_records(files: DataFrame, columns: Sequence[str], buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
+def read_records(
+    files: DataFrame, columns: Sequence[str], buffer_bytes: int = BUFFER_BYTES
+) -> DataFrame:
     """``path``, ``row_in_file`` from 1, and the text of ``columns`` for every record.
 
     ``files`` have a ``path`` and a ``length``. Fields bind by each file's own header: a column that
     it lacks is null and others are ignored. Empty lines are skipped.
 
-    Where a record starts depends on all that comes before it, so one task reads a file, as in Spark's
-    own multi-line mode. It takes ``buffer_bytes`` at a time, and the text is never shuffled.
+    Where a record starts depends on all that comes before it, so one task reads a file, as in
+    Spark's own multi-line mode. It takes ``buffer_bytes`` at a time, and no text is shuffled.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +62,7 @@ def read_records(files: DataFrame, columns: Sequence[str], buffer_bytes: int = B
     return (
         files.select("path")
         .repartition(tasks, "path")
-        .mapInArrow(read, "path string, header binary, records_before bigint, records array<binary>")
+        .mapInArrow(read, _BLOCK_SCHEMA)
         .select("path", "records_before", "records", places)
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("row_in_file", F.expr("records_before + index"))

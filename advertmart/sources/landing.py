@@ -101,7 +101,8 @@ class LandingStore:
         Files have ``columns`` and the extra fields of their own board. A large folder is written by
         several tasks. Each file lists its records by ``order_by``.
         """
-        filed, sites_by_extras = with_folder(postings, board_settings), _sites_by_extras(board_settings)
+        filed = with_folder(postings, board_settings)
+        sites_by_extras = _sites_by_extras(board_settings)
         if sites_by_extras:
             filed = materialize(filed)
         for extras, sites in sites_by_extras.items():
@@ -150,7 +151,8 @@ class LandingStore:
 
     def hidden_files(self) -> DataFrame:
         """The ``files`` that have a name, or are in a folder, that Spark takes for hidden."""
-        return self._csv_files(None).where(F.col("file_path").rlike(_HIDDEN)).select(self._path(), "length")
+        hidden = self._csv_files(None).where(F.col("file_path").rlike(_HIDDEN))
+        return hidden.select(self._path(), "length")
 
     def read(
         self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS, extras: Sequence[str] = ()

@@ -45,11 +45,14 @@ def list_files(
             if length is not None or (file_path and file_path.count("/") + 1 == depth):
                 yield {"file_path": file_path, "length": length}
             elif is_wanted(file_path):
-                for entry in file_system.get_file_info(fs.FileSelector(f"{base}/{file_path}".rstrip("/"))):
+                folder = fs.FileSelector(f"{base}/{file_path}".rstrip("/"))
+                for entry in file_system.get_file_info(folder):
                     if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                        yield from below(entry.path[len(base) + 1 :], entry.size if entry.is_file else None)
+                        size = entry.size if entry.is_file else None
+                        yield from below(entry.path[len(base) + 1 :], size)
 
-        entries = (entry for batch in batches for row in batch.to_pylist() for entry in below(**row))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        entries = (entry for row in rows for entry in below(**row))
         for some in batched(entries, _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, _ENTRY)
 

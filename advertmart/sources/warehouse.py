@@ -90,7 +90,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
         """Store ``rows`` as the whole table, with any ``undeclared`` columns after its own."""
-        schema = StructType([*STORED_SCHEMAS[name], *(rows.schema[column] for column in undeclared)])
+        schema = StructType([*STORED_SCHEMAS[name], *(rows.schema[c] for c in undeclared)])
         rows.to(schema).write.parquet(f"{self.path}/{name}", mode="overwrite")
 
     def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:

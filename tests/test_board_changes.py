@@ -23,7 +23,8 @@ def listing(next_page, *adverts):
 
 
 def advert(title, old_salary, new_salary):
-    return f"<main><h1>{title}</h1></main><dl><dd>{old_salary}</dl><b>{new_salary}</b><ol><li>x<li>y"
+    salaries = f"<dl><dd>{old_salary}</dl><b>{new_salary}</b>"
+    return f"<main><h1>{title}</h1></main>{salaries}<ol><li>x<li>y"
 
 
 def pages(*rows):
@@ -90,7 +91,8 @@ def test_extra_fields_reach_the_landing_table(spark, folder, tmp_path):
         ],
     )
     headers = {file.read_text().split("\n")[0] for file in (tmp_path / "landing").rglob("*.csv")}
-    assert {h.split('"website_name",')[1] for h in headers} == {'"absent","duties"', '"duties","note"'}
+    own_columns = {header.split('"website_name",')[1] for header in headers}
+    assert own_columns == {'"absent","duties"', '"duties","note"'}
 
 
 def test_a_whole_run_takes_extra_fields_from_the_settings_table(spark, tmp_path):

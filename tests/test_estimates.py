@@ -60,11 +60,11 @@ def test_salary_quantiles(spark, data_dir, rows):
 
 def latest_rows(rows):
     """Each advert's latest row, with the ``split`` that it has if it is labelled."""
-    in_order = sorted(rows, key=lambda row: (row["date_extracted"] or datetime.min, row["ingest_seq"]))
+    in_order = sorted(rows, key=lambda r: (r["date_extracted"] or datetime.min, r["ingest_seq"]))
+    latest = {row["job_url"]: row for row in map(cleaned, in_order) if row["job_url"]}
     return {
-        row["job_url"]: row | {"split": "train" if row["load_date"] < estimates.TEST_FROM else "test"}
-        for row in map(cleaned, in_order)
-        if row["job_url"]
+        url: row | {"split": "train" if row["load_date"] < estimates.TEST_FROM else "test"}
+        for url, row in latest.items()
     }
 
 
@@ -98,7 +98,8 @@ def test_pay_estimates(spark, sample_dir, tmp_path):
 
 def test_role_predictions(spark, sample_dir, tmp_path):
     rows, expected = read_rows(sample_dir, "job_postings"), []
-    roles = {"Data Engineer": "data_engineering", "Cloud": "cloud", "Analyst": "analyst", "": "other"}
+    roles = {"Data Engineer": "data_engineering", "Cloud": "cloud", "Analyst": "analyst"}
+    roles[""] = "other"
     for url, row in latest_rows(rows).items():
         role = row["job_title"] and next(roles[part] for part in roles if part in row["job_title"])
         if row["job_description"]:

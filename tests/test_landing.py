@@ -3,7 +3,6 @@
 import random
 from datetime import date, datetime
 from itertools import product
-from pathlib import Path
 from uuid import UUID
 
 import pytest
@@ -62,7 +61,8 @@ def test_last_file_of_each_folder(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("buffer_bytes", [7, 1 << 20])
 def test_stray_quotes_are_ordinary_characters(spark, tmp_path, buffer_bytes):
     titles = ['24" monitor tester', "plain", "two\nlines", '5" disk tester', "last"]
-    text = 'job_title,job_url\n24" monitor tester,u\nplain,u\n"two\nlines",u\n5" disk tester,u\nlast'
+    records = '24" monitor tester,u\nplain,u\n"two\nlines",u\n5" disk tester,u\nlast'
+    text = f"job_title,job_url\n{records}"
     store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}), buffer_bytes)
     assert_rows(store.read(store.files()).select("row_in_file", "job_title"), enumerate(titles, 1))
 

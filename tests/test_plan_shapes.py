@@ -36,7 +36,8 @@ def plan_of(rows) -> str:
 
 def exchanged_columns(rows) -> set[str]:
     """The columns that the plan shuffles or broadcasts."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
@@ -94,7 +95,7 @@ def test_pages_are_parsed_once_and_not_shuffled(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
-def test_visited_pages_are_parsed_where_they_are_read(spark, awkward_dir, monkeypatch, broadcast_rows):
+def test_no_html_is_shuffled_for_visited_pages(spark, awkward_dir, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     pages, known = read_table(spark, awkward_dir, "advert_pages"), boards(spark, awkward_dir)
     with settings(spark, AS_IF_LARGE):

@@ -39,7 +39,8 @@ def vacancy(title, board, url, day=None):
 @pytest.fixture
 def run(spark, tmp_path):
     def run_query(name, *rows, **tables):
-        return QUERIES[name](spark, write_tables(tmp_path / name, job_postings=posting_rows(*rows), **tables))
+        folder = write_tables(tmp_path / name, job_postings=posting_rows(*rows), **tables)
+        return QUERIES[name](spark, folder)
 
     return run_query
 
@@ -53,7 +54,8 @@ def test_geocoding_whole_names(run):
 
 
 def test_geocoding_by_words(run):
-    places = {"near new-york": 5, "York, New York": 2, "New Old York": 6, "Yorkshire": None, "Yörk": None}
+    places = {"near new-york": 5, "York, New York": 2, "New Old York": 6}
+    places |= {"Yorkshire": None, "Yörk": None}
     rows = ({"location": name} for name in (*places, "N/A"))
     found = run("geocode_free_text", *rows, gazetteer=GAZETTEER)
     assert_rows(found.select("location", "place_id"), places.items())
@@ -71,8 +73,8 @@ def test_landing_paths(run):
     assert_rows(
         run("landing_paths", *rows, job_boards=[("one", "https://www.site.example/")]),
         [
-            ("site", JANUARY, 2, "site/2024/1/1/site_jobs.csv", "site=site/year=2024/month=1/day=1"),
-            ("unknown", JANUARY, 1, "unknown/2024/1/1/unknown_jobs.csv", "site=unknown/year=2024/month=1/day=1"),
+            (s, JANUARY, n, f"{s}/2024/1/1/{s}_jobs.csv", f"site={s}/year=2024/month=1/day=1")
+            for s, n in (("site", 2), ("unknown", 1))
         ],
     )
 
@@ -190,8 +192,9 @@ def test_pay_by_role_and_location(run):
     salaries = ["£10 a year", "£10 - £30 a year", "Up to £40 a year", "£130 a year", "£9 an hour"]
     rows = [seen(url, 2, job_title="Analyst", salary_range=s) for url, s in zip("abcde", salaries)]
     earlier = seen("a", 1, job_title="Analyst", salary_range="£999 a year")
+    unpaid = seen("f", job_title="Cloud", location="York")
     assert_rows(
-        run("salary_by_role_and_location", *rows, earlier, seen("f", job_title="Cloud", location="York")),
+        run("salary_by_role_and_location", *rows, earlier, unpaid),
         [(ANALYSTS, None, 5, 4, 10.0, 30.0, 50.0, 130.0), (CLOUD, "York", 1, 0, *[None] * 4)],
     )
 
@@ -225,8 +228,9 @@ def test_top_companies(run):
 
 def test_load_audit(run):
     later = [seen("u", 1), seen("v", 30, job_title="x" * 256), seen("N/A")]
+    later = [row | {"load_date": FEBRUARY} for row in later]
     assert_rows(
-        run("load_audit", seen("u", 1), seen(None), *(row | {"load_date": FEBRUARY} for row in later)),
+        run("load_audit", seen("u", 1), seen(None), *later),
         [(JANUARY, None, 2, 0, 0, 1, 0, 0, 1), (FEBRUARY, None, 3, 2, 31, 1, 1, 2, 1)],
     )
 
@@ -237,7 +241,10 @@ def test_field_completeness(run):
     others = ("company_name", "location", "salary_range", "job_url", "job_description")
     assert_rows(
         found,
-        [(None, "job_title", 6, 1, 2, 2, 4, 2.0), *((None, n, 6, 6, 0, 0, None, None) for n in others)],
+        [
+            (None, "job_title", 6, 1, 2, 2, 4, 2.0),
+            *((None, name, 6, 6, 0, 0, None, None) for name in others),
+        ],
     )
 
 

@@ -75,7 +75,10 @@ def test_repeated_members_and_gaps(spark, tmp_path):
     )
     assert_rows(
         upkeep.renumber_dimension_keys(spark, folder),
-        [(TITLE, 2, 1, 2), (TITLE, 5, 2, 2), (TITLE, 7, 3, 1), (TITLE, 9, 4, 1), (COMPANY, 7, 1, 1)],
+        [
+            *((TITLE, *ids) for ids in ((2, 1, 2), (5, 2, 2), (7, 3, 1), (9, 4, 1))),
+            (COMPANY, 7, 1, 1),
+        ],
     )
 
 
