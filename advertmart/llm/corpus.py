@@ -57,6 +57,16 @@ def outside_spans(text: Column, spans: Column) -> Column:
     return F.array_join(parts, "").cast("binary")
 
 
+def hash_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """At most ``size`` rows, those whose ``key`` has the least hashes, however they are stored.
+
+    A threshold first thins the rows out where they are read, so that only few meet in one task.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    place = F.xxhash64(*key) / 2.0**64 + 0.5
+    return rows.where(place <= share).orderBy(place, *key).limit(size)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table, and free the shuffle files behind them straight away."""
     settings = {

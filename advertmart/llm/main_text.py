@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm import arrays
-from advertmart.llm.corpus import whole_text
+from advertmart.llm.corpus import hash_sample, whole_text
 from advertmart.llm.crf import ChainModel, fit_chain_model
 from advertmart.llm.page_blocks import block_reader
 
@@ -43,7 +43,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
             yield pa.RecordBatch.from_pylist(chains, _CHAIN_FIELDS)
 
     pages = labelled.select("html", "main_text").dropna()
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = hash_sample(pages, max_pages, *pages.columns)
     chains = sample.mapInArrow(to_chains, _CHAINS).toArrow()
     return fit_chain_model(*(column.combine_chunks() for column in chains.columns))
 

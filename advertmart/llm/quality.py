@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advertmart.llm.corpus import hash_sample
 from advertmart.llm.decision_list import Rule, first_rule_that_holds, learn_rules
 from advertmart.llm.text_statistics import FEATURES, features, text_counts
 
@@ -19,26 +20,27 @@ def learn_quality_rules(
     """Rules that describe the documents whose ``quality`` in ``labels`` is 0.
 
     They are fitted on at most ``max_examples`` labelled documents, chosen by a hash of the id, so
-    the same tables always give the same rules. Labels with a null id or quality, or without a
-    document, are ignored, and of conflicting labels the lowest counts. No labels give no rules.
+    the same tables always give the same rules. The base rules head the list, so documents that they
+    cover teach nothing. Labels with a null id or quality, or without a document, are ignored, and
+    of conflicting labels the lowest counts. No labels give no rules.
     """
-    by_hash = (F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    verdicts = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg((F.min("quality") == 0).alias("is_poor"))
-        .orderBy(*by_hash)
-        .limit(max_examples)
     )
+    counts = F.col("counts")
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(hash_sample(verdicts, max_examples, "doc_id")), "doc_id")
         .select("doc_id", "is_poor", text_counts(F.col("text")).alias("counts"))
-        .orderBy(*by_hash, "counts")
+        .orderBy(F.xxhash64("doc_id"), counts)
         .limit(max_examples)
-        .select("is_poor", *(value.alias(n) for n, value in features(F.col("counts")).items()))
+        .withColumns({"base_failed": _fails_base_rules(counts), **features(counts)})
+        .drop("doc_id", "counts")
         .toArrow()
         .to_pandas()
+        .query("not base_failed")
     )
     return learn_rules(examples[list(FEATURES)], examples["is_poor"].to_numpy(bool))
 
@@ -60,9 +62,13 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return docs.where(kept)
 
 
-def _verdict(counts: Column, rules: Sequence[Rule]) -> tuple[Column, Column, Column]:
+def _fails_base_rules(counts: Column) -> Column:
     words, repeats = counts["n_words"], counts["n_repeat_words"]
-    base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+    return (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
+
+
+def _verdict(counts: Column, rules: Sequence[Rule]) -> tuple[Column, Column, Column]:
+    base_failed = _fails_base_rules(counts)
     rule = first_rule_that_holds(rules, features(counts))
     kept = ~base_failed & rule.isNull()
     return base_failed.alias("base_failed"), kept.alias("kept"), rule.alias("rejected_by")

@@ -24,19 +24,17 @@ COUNTS = (
     "n_words",
     "word_chars",
     "n_short_words",
-    "n_distinct_words",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
     *_COUNTED_CHARACTERS,
 )
 
-# Each feature is one count divided by another.
+# Each feature is one count divided by another, so that rules carry over to texts of other lengths.
 FEATURES = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "short_word_share": ("n_short_words", "n_words"),
@@ -75,7 +73,6 @@ def _count(texts: pa.Array) -> pa.Array:
     data, offsets = arrays.flat_bytes(texts)
     words = Words.find(data, offsets)
     sizes = words.ends - words.starts
-    owners, codes = arrays.owners_of(words.offsets), words.codes()
     continuation_bytes = arrays.row_counts(data & 0xC0 == 0x80, offsets)
 
     lines = Words.find(data, offsets, byte_class(set(range(256)) - {ord("\n")}))
@@ -83,13 +80,12 @@ def _count(texts: pa.Array) -> pa.Array:
     line_owners = arrays.owners_of(lines.offsets)[has_word]
     n_lines = np.bincount(line_owners, minlength=len(texts))
     n_distinct_lines = _distinct_per_text(line_owners, lines.codes()[has_word], len(texts))
-    is_repeated = _in_repeated_window(words, owners, codes)
+    is_repeated = _in_repeated_window(words)
 
     counts = {
         "n_words": np.diff(words.offsets),
         "word_chars": arrays.row_sums(sizes, words.offsets) - continuation_bytes,
         "n_short_words": arrays.row_sums(sizes <= _SHORT_WORD_BYTES, words.offsets),
-        "n_distinct_words": _distinct_per_text(owners, codes, len(texts)),
         "n_repeat_words": arrays.row_counts(is_repeated, words.offsets),
         "n_lines": n_lines,
         "n_dup_lines": n_lines - n_distinct_lines,
@@ -104,10 +100,10 @@ def _distinct_per_text(owners: np.ndarray, codes: np.ndarray, n_texts: int) -> n
     return np.bincount(pairs[arrays.run_heads(pairs)] >> 32, minlength=n_texts)
 
 
-def _in_repeated_window(words: Words, owners: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _in_repeated_window(words: Words) -> np.ndarray:
     """A window's key numbers its text and its words exactly, so no hash can collide."""
-    firsts = words.window_starts(_REPEATED_WINDOW_WORDS)
-    keys, base = owners[firsts], int(codes.max(initial=0)) + 1
+    codes, firsts = words.codes(), words.window_starts(_REPEATED_WINDOW_WORDS)
+    keys, base = arrays.owners_of(words.offsets)[firsts], int(codes.max(initial=0)) + 1
     for place in range(_REPEATED_WINDOW_WORDS):
         if (int(keys.max(initial=0)) + 1) * base >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]

@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from advertmart.llm import queries
-from advertmart.llm.corpus import CORPUS_SCHEMAS, read_corpus
+from advertmart.llm.corpus import CORPUS_SCHEMAS, hash_sample, read_corpus
 from advertmart.llm.decision_list import Condition, Rule, learn_rules
 from advertmart.llm.quality import judge_quality, keep_good_documents, learn_quality_rules
 from tests.llm.corpora import documents, prose
@@ -54,6 +55,13 @@ def test_rules_hold_on_unseen_documents(spark, sample_dir):
         assert verdicts.count(bool(quality)) >= least * len(verdicts) > 0
 
 
+def test_the_training_sample_is_bounded_and_does_not_depend_on_storage(spark):
+    rows = spark.range(20_000)
+    least = rows.orderBy(F.xxhash64("id")).take(50)
+    assert hash_sample(rows.repartition(7), 50, "id").collect() == least
+    assert hash_sample(rows, 30_000, "id").count() == 20_000
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [
         Rule((Condition("capital_share", True, 0.5), Condition("digit_share", False, 0.1))),
@@ -70,7 +78,10 @@ def test_the_first_rule_that_holds_is_named(spark):
             (4, None, False),
         ],
     )
-    assert keep_good_documents(docs, rules).collect() == docs.where("doc_id = 3").collect()
+    kept = keep_good_documents(docs, rules)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("count(") == 1
+    assert kept.collect() == docs.where("doc_id = 3").collect()
 
 
 def test_empty_tables_and_unusable_labels(spark):
