@@ -11,8 +11,8 @@ from advertmart.llm.names import NAME_KINDS
 from advertmart.llm.surrogates import assign_surrogates, spelled_like
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``n_entities``: how many were detected in it.
+def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) -> DataFrame:
+    """``docs`` with surrogates in ``text``, and perhaps ``n_entities``: how many were detected.
 
     It finds e-mail and IP addresses, phone, card, account and social security numbers, passwords,
     access keys, and names that follow a title or begin with a common given name. Once a name is
@@ -48,11 +48,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         )
     )
     text = F.col("row.text")
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.col("n_entities") > 0, _rewritten(text)).otherwise(text))
-        .withField("n_entities", F.coalesce("n_entities", F.lit(0)))
-    )
+    new_text = F.when(F.col("n_entities") > 0, _rewritten(text)).otherwise(text)
+    row = F.col("row").withField("text", new_text)
+    if with_count:
+        row = row.withField("n_entities", F.coalesce("n_entities", F.lit(0)))
     keyed = docs.select(whole_row(), *row_key())
     return keyed.join(edits, list(ROW_KEY), "left").select(row.alias("row")).select("row.*")
 

@@ -34,10 +34,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and keep ``n_chars`` true."""
-    n_chars = F.when(F.col("n_entities") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    replaced = replace_personal_data(docs, surrogate_key(spark))
-    return replaced.withColumn("n_chars", n_chars).select(*docs.columns)
+    """Put surrogates in place of personal data, and keep ``n_chars`` true where it is given."""
+    replaced = replace_personal_data(docs, surrogate_key(spark), with_count=False)
+    length = F.coalesce(F.length("text"), "n_chars")
+    return replaced.withColumn("n_chars", F.when(F.isnotnull("n_chars"), length))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
