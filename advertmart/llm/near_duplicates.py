@@ -4,7 +4,8 @@ Equal texts are one node. Nodes whose signatures agree in a band share a bucket,
 bucket are linked if their bags really are similar enough. Classes are the connected nodes. No
 bucket is cut short, and none is expanded into all its pairs:
 
-1. Each member is compared with the bucket's lightest one. That settles buckets of near copies.
+1. Each member is compared with two pivots. The member whose buckets are fullest is likely to be the
+   original of a group of edits, and the lightest one is closest to a passage that all share.
 2. Where a bucket still spans several classes, members leave it if too many of their shingles occur
    in no other class. That empties the buckets that a common passage has filled.
 3. What remains is compared in tiles of bounded size, which return only links that join classes.
@@ -84,12 +85,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", sortable_id().alias("id"), _node(), text_bytes().alias("text"))
     signed = settle(_with_bands(texts, similarity))
     members = settle(_shared_buckets(signed))
-    bags = settle(_bags(texts, settle(members.select("id", "node").distinct()), similarity))
+    nodes = settle(members.groupBy("id", "node").agg(F.sum("size").alias("centrality")))
+    bags = settle(_bags(texts, nodes, similarity))
 
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("weight", "node")).alias("pivot"))
-    others = settle(join_null_safe(members, pivots, ["bucket"]).where("node != pivot.node"))
-    classes = settle(_components(_pivot_links(others, bags, similarity)))
-    undecided = settle(_in_mixed_buckets(_labelled(others.drop("id", "pivot"), classes)))
+    members = settle(_with_pivots(members.drop("id", "size"), nodes))
+    classes = settle(_components(_pivot_links(members, bags, similarity)))
+    others = members.where("NOT array_contains(pivots.node, node)").drop("pivots")
+    undecided = settle(_in_mixed_buckets(_labelled(others, classes)))
     if not undecided.isEmpty():
         hopeful = settle(_in_mixed_buckets(settle(_within_reach(undecided, bags, similarity))))
         links = classes.toDF("a", "b").union(_tile_links(hopeful, bags, similarity))
@@ -125,13 +127,13 @@ def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``id``, ``node``, ``weight`` and ``bucket``, where two or more nodes share the bucket."""
+    """``id``, ``node``, ``weight``, ``bucket`` and its ``size``, where that is two or more."""
     nodes = signed.groupBy("node").agg(
         F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("weight", "buckets"))
     )
     entries = nodes.select("id", "node", "weight", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return entries.join(settle(shared), "bucket", "left_semi")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return entries.join(settle(shared), "bucket")
 
 
 def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,11 +148,21 @@ def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
     return chosen.select("node", "text").mapInArrow(shingle, "node binary, bag array<bigint>")
 
 
-def _pivot_links(others: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    close_in_weight = others.where(similarity.is_reached(F.col("pivot.weight"), F.col("weight")))
+def _with_pivots(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    pivot = F.struct("weight", "node")
+    both = F.array(F.min(pivot), F.max_by(pivot, F.struct("centrality", "node")))
+    pivots = members.join(nodes, "node").groupBy("bucket").agg(both.alias("pivots"))
+    return join_null_safe(members, pivots, ["bucket"])
+
+
+def _pivot_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
     overlap = F.size(F.array_intersect("bag_a", "bag_b"))
     return (
-        close_in_weight.selectExpr("pivot.node AS a", "node AS b")
+        members.withColumn("pivot", F.explode("pivots"))
+        .where(similarity.is_reached(lighter, heavier))
+        .selectExpr("least(node, pivot.node) AS a", "greatest(node, pivot.node) AS b")
+        .where("a != b")
         .distinct()
         .join(bags.toDF("b", "bag_b"), "b")
         .join(bags.toDF("a", "bag_a"), "a")

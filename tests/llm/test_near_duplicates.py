@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from advertmart.llm import near_duplicates
 from advertmart.llm.arrays import mix
 from advertmart.llm.bag_minhash import bag_minhash
 from advertmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -68,6 +69,14 @@ def test_classes_lose_no_link(spark, rows):
     assert found.where("is_first AND NOT doc_id <=> class_id").isEmpty()
 
 
+def test_edits_that_resemble_only_their_original_need_no_tiles(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tile_links")
+    original = prose(1, 300)
+    rows = list(enumerate([*(edited(original, seed, 5) for seed in range(400)), original]))
+    found = near_duplicate_classes(documents(spark, rows)).select("class_id", "class_size")
+    assert_rows(found, [(0, 401)] * 401)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(5, text), (3, edited(text, 0, 1)), (9, text), (7, other), (7, other)]
