@@ -11,13 +11,17 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}(?:-?\p{Lu}\p{Ll}{1,40})?"
 
-# For each kind of entity, the pattern of a lead that stays and of the value that is replaced.
+# The patterns of a lead that stays and of a value that is replaced. A name ends in its kind.
 _SHAPES = {
     "email": (
         "",
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     ),
-    "access_key": ("A[KS]IA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-", r"[\w-]{15,}[A-Za-z0-9]"),
+    "cloud_key": ("A[KS]IA", r"[A-Z\d]{16}"),
+    "service_key": (
+        "AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-",
+        r"(?=[\w-]*[A-Z\d])[\w-]{19,}[A-Za-z\d]",
+    ),
     "secret": (
         rf"""{_SECRET_LABEL}(?: ?[:=] ?["']|=| ?[:=] ?(?=[^\s\d]{{0,64}}\d))""",
         r"""[^\s"',;]{5,}[\p{L}\p{N}]""",
@@ -66,7 +70,7 @@ def mention_parts(mention: Column) -> Column:
     for shape, (lead, value) in _SHAPES.items():
         whole = rf"\A({lead})({value})\z"
         lead, value = (F.regexp_extract(mention, whole, group) for group in (1, 2))
-        kind = F.lit("phone" if shape.endswith("phone") else shape)
+        kind = F.lit(shape.rpartition("_")[2])
         if shape == "card":
             kind = F.when(luhn_remainder(F.regexp_replace(mention, SEPARATOR, "")) == 0, kind)
         elif shape == "iban":
