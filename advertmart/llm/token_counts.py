@@ -23,6 +23,8 @@ COMMON_PRE_TOKENS = 200_000
 
 _COMMON_BYTES = 64
 _SAMPLE_FRACTION = 0.02
+# A least share of the sample bounds how many pre-tokens compete, in one task, to be common.
+_CANDIDATES_PER_PLACE = 25
 
 # Unicode white space, and the pre-token pattern of byte-level BPE.
 _SPACE = r"\p{IsWhite_Space}"
@@ -113,11 +115,15 @@ def _pre_tokens(text: Column, settings: dict) -> Column:
 
 def _common_piece_counts(sample: DataFrame, limit: int, tokenizer: Broadcast) -> Broadcast:
     """A table of at most ``limit`` short ``pre_token``s, with their pieces as ``amount``."""
-    frequent = (
+    counts = (
         sample.select(F.explode("pre_tokens").alias("pre_token"))
         .where(F.octet_length("pre_token") <= _COMMON_BYTES)
         .groupBy("pre_token")
         .count()
+    )
+    total = counts.agg(F.sum("count")).scalar()
+    frequent = (
+        counts.where(F.col("count") / total * (_CANDIDATES_PER_PLACE * limit) >= 1)
         .orderBy(F.desc("count"), F.length("pre_token"))
         .limit(limit)
         .selectExpr("1L AS amount", "pre_token")
