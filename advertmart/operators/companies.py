@@ -1,12 +1,15 @@
 """Merging the spellings of one employer."""
 
+import json
 import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.functions.text import words
-from advertmart.operators.joins import join_null_safe
+from advertmart.operators.joins import join_null_safe, union_by_name
+from advertmart.scratch import materialize
 
 # Words at the end of a name that give the legal form, not the identity.
 LEGAL_FORMS = (
@@ -38,27 +41,29 @@ _UNACCENTED = {
 }
 
 
-def company_key(name: Column) -> Column:
+def company_key(name: Column, abbreviations: Mapping[str, str] = ABBREVIATIONS) -> Column:
     """What the spellings of a company share, whatever their case, accents, punctuation,
     abbreviations, leading 'The' and legal form. A name without words stands for itself."""
     plain = F.translate(F.lower(name), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
     plain = F.regexp_replace(plain, r"(?<=[a-z])\p{M}+|['’]|(?<=\b[a-z])\.", "")
     plain = F.regexp_replace(plain, r"&|\s\+\s", " and ")
-    long_forms = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
+    long_forms = F.from_json(F.lit(json.dumps(abbreviations)), "map<string, string>")
     spelled_out = F.transform(words(plain), lambda word: F.coalesce(long_forms[word], word))
     trimmings = rf"\Athe |(?:(?: and)? (?:{'|'.join(LEGAL_FORMS)})\b)++\z"
     key = F.regexp_replace(F.array_join(spelled_out, " "), trimmings, "")
     return F.coalesce(F.nullif(key, F.lit("")), name)
 
 
-def resolve_companies(postings: DataFrame) -> DataFrame:
+def resolve_companies(
+    postings: DataFrame, abbreviations: Mapping[str, str] = ABBREVIATIONS
+) -> DataFrame:
     """Each ``company_name`` with its ``company_key`` and ``canonical_name``, the spelling that was
     seen most often. ``sightings`` counts the spelling's own rows."""
     spellings = (
         postings.where("company_name IS NOT NULL")
         .groupBy("company_name")
         .agg(F.count("*").alias("sightings"))
-        .withColumn("company_key", company_key(F.col("company_name")))
+        .withColumn("company_key", company_key(F.col("company_name"), abbreviations))
     )
     name = F.col("company_name")
     preference = F.struct(-F.col("sightings"), F.length(name), name == F.upper(name), name)
@@ -69,3 +74,23 @@ def resolve_companies(postings: DataFrame) -> DataFrame:
     return join_null_safe(spellings, companies, ["company_key"]).select(
         "company_name", "company_key", "canonical_name", "spellings", "sightings"
     )
+
+
+def match_directory(
+    entries: DataFrame, postings: DataFrame, abbreviations: Mapping[str, str]
+) -> DataFrame:
+    """Each directory entry with its company, that company's ``entries`` and its ``sightings``.
+
+    An entry without a name has no company and counts of 0.
+    """
+    listed = materialize(resolve_companies(entries, abbreviations))
+    advertised = postings.groupBy("company_name").agg(F.count("*").alias("sightings"))
+    counts = [
+        listed.selectExpr("company_key", "sightings AS entries"),
+        advertised.withColumn("company_key", company_key(F.col("company_name"), abbreviations)),
+    ]
+    sums = (F.sum(name).alias(name) for name in ("entries", "sightings"))
+    companies = union_by_name(counts).groupBy("company_key").agg(*sums)
+    spellings = join_null_safe(listed.drop("spellings", "sightings"), companies, ["company_key"])
+    matched = join_null_safe(entries, spellings, ["company_name"], "left")
+    return matched.fillna(0, ["entries", "sightings"])

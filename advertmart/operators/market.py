@@ -8,6 +8,7 @@ from advertmart.functions.salary import employment_flags
 from advertmart.functions.text import comparable
 from advertmart.operators.adverts import dated_sightings
 from advertmart.operators.joins import join_null_safe
+from advertmart.operators.ordering import number_rows, repeat_rows
 from advertmart.operators.views import view_names
 
 _VACANCY = {"title_key": "job_title", "company_key": "company_name", "location_key": "location"}
@@ -158,11 +159,12 @@ def overlap_of_boards(postings: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared"))
     )
     sizes = members.groupBy("board_a").agg(F.sum("count").alias("vacancies"))
+    ranked = number_rows(sizes, "rank", ["board_a"])
+    later = ranked.select("board_a", "vacancies", F.col("rank") - 1)
+    later = later.toDF("board_b", "vacancies_b", "earlier")
     return (
-        sizes.agg(F.collect_list(F.struct("board_a", "vacancies")).alias("sizes"))
-        .selectExpr("sizes", "inline(sizes) AS (board_a, vacancies_a)")
-        .selectExpr("*", "inline(sizes) AS (board_b, vacancies_b)")
-        .where("board_a < board_b")
+        repeat_rows(later.where("earlier > 0"), "earlier", "rank", key="board_b")
+        .join(ranked.toDF("board_a", "vacancies_a", "rank"), "rank")
         .join(shared, ["board_a", "board_b"], "left")
         .fillna({"shared": 0})
         .select("board_a", "board_b", "vacancies_a", "vacancies_b", "shared")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advertmart.operators import market, pay
 from advertmart.operators.adverts import latest_adverts
-from advertmart.operators.companies import resolve_companies
+from advertmart.operators.companies import match_directory, resolve_companies
 from advertmart.operators.geocoding import count_near_places
 from advertmart.operators.terms import monthly_term_demand
+from advertmart.operators.validation import null_markers
 from advertmart.plans.inputs import WHITE_SPACE_SQL, WITH_INPUTS, clean_postings
 from advertmart.sources.tables import read_table
 
@@ -82,6 +83,13 @@ def resolve_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_companies(clean_postings(spark, data_dir))
 
 
+def match_employer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry of the boards' employer directories, its company, and how much that advertises."""
+    entries = null_markers(read_table(spark, data_dir, "board_employers"), ["company_name"])
+    abbreviations = dict(read_table(spark, data_dir, "name_abbreviations").collect())
+    return match_directory(entries, clean_postings(spark, data_dir), abbreviations)
+
+
 def employment_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time, contract and competitive sightings by board, quarter and month, with subtotals."""
     return market.employment_mix(clean_postings(spark, data_dir))

@@ -28,6 +28,8 @@ INPUT_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "gazetteer": """
         place_id bigint, place_name string, latitude double, longitude double, priority int""",
+    "board_employers": "entry_id bigint, website_name string, company_name string",
+    "name_abbreviations": "short_form string, full_form string",
     "stored_members": "dim_name string, member_id bigint, member_value string",
     "stored_dates": "date_extracted_id bigint, date_uuid string, date_extracted timestamp_ntz",
     "stored_facts": """

@@ -14,7 +14,7 @@ from advertmart.operators.repair import mark_repeats, remap_facts
 from advertmart.operators.star import resolve_keys
 from advertmart.plans.catalogue import QUERIES
 from advertmart.plans.inputs import boards
-from advertmart.schema import COMPANY, DATE
+from advertmart.schema import COMPANY, DATE, DIMENSIONS
 from advertmart.sources.landing import LandingStore
 from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import Warehouse
@@ -62,6 +62,18 @@ def test_key_lookup_splits_a_frequent_company(skewed):
     assert splits_the_frequent_key(resolve_keys(sightings, {COMPANY: members}))
 
 
+def test_every_join_of_a_chain_splits_its_frequent_key(skewed):
+    keys = (f"string(key) AS {d.key_column}" for d in DIMENSIONS)
+    sightings = skewed.selectExpr("sha2(string(id), 256) AS sighting", *keys)
+    members = {
+        d: skewed.selectExpr(f"id AS {d.id_column}", f"string(id) AS {d.key_column}")
+        for d in DIMENSIONS
+    }
+    facts = resolve_keys(sightings, members)
+    facts.collect()
+    assert plan_of(facts).count("skew=true") == len(DIMENSIONS)
+
+
 def test_repair_splits_a_frequent_value_and_a_frequent_id(skewed):
     members = skewed.selectExpr("'d' AS dim_name", "id AS member_id", "string(key) AS member_value")
     assert splits_the_frequent_key(mark_repeats(members))

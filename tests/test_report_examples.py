@@ -153,6 +153,24 @@ def test_company_profiles(run):
     )
 
 
+def test_employer_directory(run):
+    names = ["Acme Sys. Ltd", "ACMÉ systems", "ACMÉ systems", "Acme Stores", "N/A"]
+    found = run(
+        "match_employer_directory",
+        *({"company_name": name} for name in ("The Acme Sys", "Acme Systems plc", "Bolt", None)),
+        board_employers=[(n, "one", name) for n, name in enumerate(names)],
+        name_abbreviations=[("sys", "systems")],
+    )
+    assert_rows(
+        found.select("entry_id", "company_key", "canonical_name", "entries", "sightings"),
+        [
+            *((n, "acme systems", "ACMÉ systems", 3, 2) for n in range(3)),
+            (3, "acme stores", "Acme Stores", 1, 0),
+            (4, None, None, 0, 0),
+        ],
+    )
+
+
 def test_employment_mix(run):
     rows = [
         {"salary_range": "£9 an hour", "date_extracted": noon(1)},
