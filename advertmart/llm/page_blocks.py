@@ -3,7 +3,7 @@
 import re
 from bisect import bisect
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
@@ -27,12 +27,12 @@ CONTENT = "content"
 _CUE_WORDS = {
     "comments": "comment comments discussion disqus feedback replies reply respond responses",
     "advert": "ad ads adsbygoogle advert advertisement adverts promo promoted sponsor sponsored",
-    "notice": "alert announcement consent cookie cookies dialog gdpr modal notice paywall popup",
+    "notice": "alert banner consent cookie cookies dialog gdpr modal notice paywall popup",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags",
     "form": "form login newsletter search signup subscribe",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "banner header masthead topbar",
+    "header": "header masthead topbar",
     CONTENT: "article content entry main post story",
 }
 _CUES = {cue: frozenset(words.split()) for cue, words in _CUE_WORDS.items()}
@@ -42,7 +42,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x20]")
 _LENGTH_STEPS = (12, 30, 60, 120, 250)
 _SHARE_STEPS = (0.01, 0.3, 0.7, 0.99)
-# A marked element with this much of the page's text and its headline wraps the page.
+# An element with this much of the text and the headline, or a form around content, wraps the page.
 _WRAPPER_SHARE = 0.5
 
 
@@ -56,6 +56,7 @@ class Region:
     tags: frozenset[str]
     length: int = 0
     has_headline: bool = False
+    has_content: bool = False
     cues: tuple[str, ...] = ()
 
 
@@ -81,7 +82,7 @@ def _read_blocks(parse: Callable, cue_of: Callable, html: str | None) -> list[Bl
     blocks, regions = _leaf_blocks(parse(html or ""), cue_of)
     if blocks:
         _inherit_cues(blocks, regions)
-        _describe(blocks)
+        _describe(blocks, regions)
     return blocks
 
 
@@ -91,40 +92,49 @@ def _cue(*names: str) -> str | None:
 
 
 def _leaf_blocks(root: Element, cue_of: Callable) -> tuple[list[Block], list[Region]]:
+    """The blocks, and all regions with parents before their children."""
     region = Region("html", None, None, frozenset())
-    blocks, regions, texts, linked = [], [region], [], 0
-    pending = [(root, False)]
+    blocks, regions = [], [region]
+    for text, linked, opened in _text_runs(root):
+        if text := _WHITE_SPACE.sub(" ", text).strip(" "):
+            fills_region = opened is None and region is regions[-1]
+            container = region.parent if fills_region else region
+            blocks.append(Block(text, linked / len(text), region, container))
+        if opened is None:
+            region = region.parent
+        else:
+            names = (opened.attributes.get(key, "") for key in ("class", "id", "role"))
+            cue = None if opened.name == "body" else cue_of(opened.name, *names)
+            region = Region(opened.name, cue, region, region.tags | {opened.name})
+            regions.append(region)
+    return blocks, regions
+
+
+def _text_runs(root: Element) -> Iterator[tuple[str, int, Element | None]]:
+    """At each block-level start or end: the text before it, how much of that is in links, and the
+    element if it starts."""
+    pending, texts, linked = [(root, False)], [], 0
     while pending:
         node, in_link = pending.pop()
         if isinstance(node, str):
             texts.append(node)
             linked += len(node) * in_link
-            continue
-        if node is not None:
-            attributes = node.attributes
-            is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-            if is_hidden or node.name in _WITHOUT_PROSE:
-                continue
+        elif node is None:
+            yield "".join(texts), linked, None
+            texts, linked = [], 0
+        elif _is_shown(node):
             if node.name in _BLOCK_LEVEL:
+                yield "".join(texts), linked, node
+                texts, linked = [], 0
                 pending.append((None, False))
             children = [" "] if node.name == "br" else node.children
             pending += ((child, in_link or node.name == "a") for child in reversed(children))
-            if node.name not in _BLOCK_LEVEL:
-                continue
 
-        if texts and (text := _WHITE_SPACE.sub(" ", "".join(texts)).strip(" ")):
-            is_leaf = node is None and region is regions[-1]
-            container = region.parent if is_leaf else region
-            blocks.append(Block(text, linked / len(text), region, container))
-        texts, linked = [], 0
-        if node is None:
-            region = region.parent
-        else:
-            cue = cue_of(node.name, *(attributes.get(key, "") for key in ("class", "id", "role")))
-            cue = None if node.name == "body" else cue
-            region = Region(node.name, cue, region, region.tags | {node.name})
-            regions.append(region)
-    return blocks, regions
+
+def _is_shown(element: Element) -> bool:
+    attributes = element.attributes
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    return not is_hidden and element.name not in _WITHOUT_PROSE
 
 
 def _inherit_cues(blocks: list[Block], regions: list[Region]) -> None:
@@ -135,20 +145,26 @@ def _inherit_cues(blocks: list[Block], regions: list[Region]) -> None:
     for region in reversed(regions[1:]):
         region.parent.length += region.length
         region.parent.has_headline |= region.has_headline
+        region.parent.has_content |= region.has_content or region.cue == CONTENT
     for region in regions[1:]:
         region.cues = region.parent.cues
-        wraps_page = region.has_headline and region.length > _WRAPPER_SHARE * regions[0].length
+        has_article = region.has_headline or (region.name == "form" and region.has_content)
+        wraps_page = has_article and region.length > _WRAPPER_SHARE * regions[0].length
         if region.cue and (region.cue in (CONTENT, "header") or not wraps_page):
             region.cues = (*(cue for cue in region.cues if cue != region.cue), region.cue)
 
 
-def _describe(blocks: list[Block]) -> None:
+def _describe(blocks: list[Block], regions: list[Region]) -> None:
     """Text and position count differently in each zone, which the ancestors' cues decide."""
     prose = Counter()
     for block in blocks:
         if set(block.region.cues) <= {CONTENT}:
             prose[block.container] += len(block.text) * (1 - block.link_share)
     fullest = max(prose, key=prose.get, default=None)
+    under_fullest = {fullest}
+    for region in regions[1:]:
+        if region.parent in under_fullest:
+            under_fullest.add(region)
     plain = [block for block in blocks if block.region.cues == (CONTENT,)]
     has_article = any("article" in block.region.tags for block in plain)
     headlines = [block for block in blocks if block.region.name == "h1"]
@@ -176,6 +192,7 @@ def _describe(blocks: list[Block]) -> None:
             f"sentence={block.text[-1] in '.!?。'}",
             f"copyright={'©' in block.text}",
             f"in_fullest={fullest in around}",
+            f"under_fullest={block.region in under_fullest}",
             f"past_headline={headline and is_past_headline}",
             f"by_headline={headline and headline.container in around}",
         )
