@@ -6,7 +6,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from advertmart.llm import arrays
 from advertmart.llm.words import Words, byte_class, in_class, lower_ascii
@@ -25,16 +25,29 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Words of lower-case letters, which those steps neither change nor divide.
+_PLAIN_WORD = "^[a-zß-öø-ÿα-ωа-я]+$"
+# The first bytes in UTF-8 of U+0300 to U+037F.
+_COMBINING_ACCENTS = (b"\xcc", b"\xcd")
+# Byte-level vocabularies spell these bytes with the characters from U+0100 on, in this order.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [
+    0x100 + _UNPRINTABLE_BYTES.index(byte) if byte > 0x20 and byte in _UNPRINTABLE_BYTES else byte
+    for byte in range(256)
+]
 
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -92,6 +105,8 @@ class _Encoder:
             pieces, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
             self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.ends_word[[pieces[piece] for piece in pieces if piece.endswith(suffix)]] = True
+            self.bare_model = Tokenizer(self.tokenizer.model)
+            self.bare_model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.is_wordwise:
@@ -104,10 +119,13 @@ class _Encoder:
         return arrays.list_array(by_word.values, text_offsets)
 
     def _words_of(self, texts: pa.Array) -> Words:
-        """Lower case and cutting off marks leave fewer distinct words, and change no id."""
+        """Lower case and cutting off marks leave fewer distinct words, and change no id.
+
+        Case does matter in added tokens, and in what a combining accent is composed with.
+        """
         data, offsets = arrays.flat_bytes(texts)
         lowered = lower_ascii(data)
-        if not any(token in lowered.tobytes() for token in self.added):
+        if not any(part in lowered.tobytes() for part in (*self.added, *_COMBINING_ACCENTS)):
             data = lowered
         before_mark = in_class(data, self.letters)[:-1] & in_class(data, self.marks)[1:]
         return Words.find(data, offsets, cuts=np.flatnonzero(before_mark) + 1)
@@ -118,27 +136,27 @@ class _Encoder:
             # Frequent words tend to be met early, so the older half is the one to keep.
             half = (len(self.words) + 1) // 2
             self.words, self.ids = self.words[:half], self.ids[:half]
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words, new = coded.dictionary, coded.dictionary[known:]
-        is_plain = pc.utf8_is_alpha(new.cast(pa.large_string())).to_numpy(zero_copy_only=False)
-        plain, others = new.filter(is_plain).to_pylist(), new.filter(~is_plain).to_pylist()
-        parts = [
-            self._encode_together(plain[first : first + _WORDS_PER_CALL])
-            for first in range(0, len(plain), _WORDS_PER_CALL)
-        ]
-        parts.append(pa.array(self._library_ids(others), self.ids.type))
-        places = np.argsort(np.argsort(~is_plain, kind="stable"))
-        self.ids = pa.concat_arrays([self.ids, pa.concat_arrays(parts).take(places)])
-        return coded.indices.to_numpy()[known:]
-
-    def _encode_together(self, words: list[bytes]) -> pa.Array:
-        """Each word has a word-end token. If none has two, these divide the ids among them."""
-        ids = np.array(self._library_ids([b" ".join(words)])[0], np.int32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return pa.array(self._library_ids(words), self.ids.type)
-        return arrays.list_array(ids, np.concatenate(([0], ends)))
+        coded = words.dictionary_encode()
+        codes = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.zeros(len(coded.dictionary), np.int32)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+
+        new = np.flatnonzero(places == 0)
+        texts = coded.dictionary.take(new).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[new[np.argsort(~is_plain, kind="stable")]] = len(self.words) + np.arange(len(new))
+        plain, others = coded.dictionary.take(new[is_plain]), coded.dictionary.take(new[~is_plain])
+        plain_ids = map(self._plain_ids, batched(plain.to_pylist(), _WORDS_PER_CALL))
+        other_ids = pa.array(self._library_ids(others.to_pylist()), self.ids.type)
+        self.words = pa.concat_arrays([self.words, plain, others])
+        self.ids = pa.concat_arrays([self.ids, *plain_ids, other_ids])
+        return places[coded.indices.to_numpy()]
+
+    def _plain_ids(self, words: tuple[bytes, ...]) -> pa.Array:
+        """Plain words go straight to the model, many in a call. Word-end tokens part their ids."""
+        spelled = b" ".join(words).decode("latin-1").translate(_BYTE_SPELLINGS)
+        ids = np.array(self.bare_model.encode_batch_fast([spelled])[0].ids, np.int32)
+        return arrays.list_array(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
     def _library_ids(self, texts: list[bytes]) -> list[list[int]]:
         strings = [text.decode() for text in texts]
@@ -152,10 +170,12 @@ def _is_wordwise(settings: dict) -> bool:
         is_marked_word = re.fullmatch("[!-~]+", token["content"]) and not token["content"].isalpha()
         return is_marked_word and not (token["normalized"] or token["single_word"])
 
+    model, suffix = settings["model"], settings["model"].get("end_of_word_suffix")
     return bool(
         (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-        and (settings["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORDWISE_SPLIT
-        and settings["model"].get("end_of_word_suffix")
-        and not settings["model"].get("dropout")
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+        and suffix
+        and not model.get("dropout")
+        and all(f"{chr(letter)}{suffix}" in model["vocab"] for letter in _BYTE_SPELLINGS[0x21:])
         and all(map(stands_alone, settings["added_tokens"]))
     )

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow.orc
 import pytest
@@ -45,9 +46,11 @@ def test_remembered_words_give_the_library_ids(monkeypatch):
         return rng.choice(pieces) if rng.random() < 0.9 else chr(rng.randrange(0x3000))
 
     rows = [(n, "".join(piece() for _ in range(30))) for n in range(3000)]
+    rows += [(n, f"{chr(n)} a{chr(n)}{chr(n)}b J{chr(n)} T{chr(n)}") for n in range(0x500)]
     batch = pyarrow.record_batch({"text": [text for _, text in rows]})
-    with open(path, encoding="utf-8") as file:
-        encoded = pyarrow.Table.from_batches(encode_batches([batch], file.read(), 0))
+    definition = Path(path).read_text(encoding="utf-8")
+    assert vocabulary._Encoder(definition, 0).is_wordwise
+    encoded = pyarrow.Table.from_batches(encode_batches([batch], definition, 0))
     assert encoded["ids"].to_pylist() == [[*ids, 0] for ids in library_ids(path, rows)]
 
 
