@@ -15,7 +15,7 @@ CORPUS_SCHEMAS = {
 }
 
 ROW_KEY = ("id", "variant")
-ROW_KEY_SCHEMA = "id bigint, variant int"
+ROW_KEY_SCHEMA = "id bigint, variant bigint"
 
 _NULL_ID = -(2**63)
 
@@ -41,7 +41,7 @@ def sortable_id() -> Column:
 
 def row_key() -> tuple[Column, Column]:
     """The columns ``ROW_KEY``, which tell documents apart even if they share a ``doc_id``."""
-    return sortable_id().alias("id"), F.hash(whole_text()).alias("variant")
+    return sortable_id().alias("id"), F.xxhash64(whole_text()).alias("variant")
 
 
 def whole_row() -> Column:

@@ -43,7 +43,7 @@ _PIECE_FIELDS = pa.schema(
     {
         "bucket": pa.int64(),
         "id": pa.int64(),
-        "variant": pa.int32(),
+        "variant": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "piece": pa.binary(),

@@ -35,7 +35,7 @@ _PRE_TOKEN = (
 # Cuts that hold whichever class a character is in.
 _SPACED_WORD = rf" ?[^{_SPACE}]+|{_SPACE_RUNS}"
 
-_TALLY_SCHEMA = "doc_id bigint, variant int, n_bytes bigint, amount bigint, pre_token string"
+_TALLY_SCHEMA = "doc_id bigint, variant bigint, n_bytes bigint, amount bigint, pre_token string"
 
 
 def count_tokens(
@@ -62,7 +62,7 @@ def count_tokens(
 
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     tallies = (
-        texts.select("doc_id", F.hash("text").alias("variant"), n_bytes, pre_tokens)
+        texts.select("doc_id", F.xxhash64("text").alias("variant"), n_bytes, pre_tokens)
         .mapInArrow(tally, _TALLY_SCHEMA)
         .repartition(F.coalesce("pre_token", F.concat_ws(" ", "doc_id", "variant")))
         .sortWithinPartitions("pre_token")
