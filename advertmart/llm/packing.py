@@ -1,16 +1,16 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-Only documents longer than a sequence are cut. The pieces are then placed in rounds:
+Only documents longer than a sequence are cut. The pieces are then placed in passes:
 
 1. Open as many sequences as the larger waiting pieces are certain to need.
 2. Range-sort the waiting pieces and the gaps of open sequences together, largest first.
 3. Sweep along that order. Each piece takes the tightest gap that no larger piece has taken, as a
    closing bracket takes the nearest open one. A running total gives every piece and gap its nesting
    depth, and partners are then neighbours among the rows of one depth.
-4. Shrink the gaps by what they took. Pieces that found none wait for the next round.
+4. Shrink the gaps by what they took. Pieces that found none wait for the next pass.
 
 A gap that would hold several of the largest waiting pieces is offered that many times, so the
-number of rounds depends on the spread of lengths and not on the size of the corpus.
+number of passes depends on the spread of lengths and not on the size of the corpus.
 """
 
 from itertools import count
@@ -29,7 +29,7 @@ from advertmart.operators.joins import union_by_name
 SEQUENCE_TOKENS = 2048
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-# How often one gap may be offered in the first round. It doubles with every round.
+# How often one gap may be offered in the first pass. It doubles with every pass.
 _FIRST_OFFERS = 16
 
 
@@ -72,14 +72,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to rows whose ``length`` is from 1 to ``capacity``.
 
     Any other length is an error. Offsets have no gaps, and of equally long pieces the one read
-    first is placed first. All columns are passed on, but only lengths take part in the rounds.
+    first is placed first. All columns are passed on, but only lengths take part in the passes.
     """
     spark, piece_id = pieces.sparkSession, F.monotonically_increasing_id().alias("id")
     stored = settle(pieces.select(whole_row(), piece_id, F.col("length").cast("int").alias("size")))
     state = stored.selectExpr("TRUE AS is_piece", "id", "size")
     placements = [spark.range(0).selectExpr("id", "id AS sequence_id", "id AS offset")]
     opened = 0
-    for round_number in count():
+    for pass_number in count():
         waiting, gaps = _size_counts(state, capacity)
         if not waiting.any():
             break
@@ -87,7 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         first_new, opened = opened, opened + _sequences_needed(waiting, gaps)
         new = spark.range(first_new, opened).select(F.lit(False), "id", F.lit(capacity))
         usable = state.where(F.col("size") >= smallest).union(new)
-        matched = settle(_match(usable, largest, min(_FIRST_OFFERS << round_number, capacity)))
+        matched = settle(_match(usable, largest, min(_FIRST_OFFERS << pass_number, capacity)))
         placements.append(_placements(matched, capacity))
         left = "aggregate(taken, size, (gap, piece) -> gap - piece.size) AS size"
         state = matched.selectExpr("is_piece", "id", left)

@@ -83,7 +83,8 @@ FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id"""
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its class of exact and near copies."""
-    return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+    docs = read_corpus(spark, data_dir, "documents")
+    return near_duplicate_classes(docs).select("doc_id", "class_id")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ def assign_shards(
     the largest row is long. Shards stay empty only if rows are larger than that mean.
 
     ``size`` is positive and defaults to ``record_size``, in which a null text has no bytes. Nulls
-    sort first. Tied and repeated rows take neighbouring slots, the smaller first. All columns are
-    passed on, so select the ones that are needed first.
+    sort first. Tied and repeated rows take neighbouring slots, the smaller first; one task sums
+    them, so end ``order_by`` with an id. To keep equal texts next to each other, begin it with a
+    digest. All columns are passed on, so select the ones that are needed first.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

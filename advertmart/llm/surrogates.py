@@ -23,7 +23,7 @@ _ALPHABETS = [letters for script in SCRIPTS for letters in (script.letters, scri
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``canonical`` value in ``found``.
 
-    No two entities share one, and none is the value of any entity. In each round every waiting
+    No two entities share one, and none is the value of any entity. In each pass every waiting
     entity proposes a value that follows from ``key``; of rivals for a free value the least wins.
     """
     waiting = settle(found.select("kind", "canonical").dropna().distinct())

@@ -4,6 +4,8 @@ Each stage takes (spark, docs, data_dir) and works on all that the stage before
 the last return the columns of ``documents``; the last returns the place of every piece of text.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from advertmart.llm.personal_data import replace_personal_data
 from advertmart.llm.quality import keep_good_documents, learn_quality_rules
 from advertmart.llm.queries import PACKED_END_ID, TRAINING_TOKENIZER, surrogate_key
 from advertmart.llm.vocabulary import tokenizer_file
+from advertmart.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
