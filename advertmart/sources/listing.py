@@ -1,7 +1,7 @@
 """A table of the files below a folder.
 
-Spark's file sources list on the driver, and leave out empty files and names that start with '_' or
-'.'. All of those matter here, so tasks list the folders, through Arrow's file systems.
+Spark's file sources list in one process, and leave out empty files and names that start with '_'
+or '.'. All of those matter here, so tasks list the folders, through Arrow's file systems.
 """
 
 import re
