@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+BROADCAST_HASHES = 2_000_000
 
 _MAX_TIME_RANGES = 64
 
@@ -34,9 +35,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the ``rows`` that equal one of ``keys`` in its columns, without shuffling them.
 
-    If the keys are too many to broadcast their hashes, all rows pass.
+    The keys' hashes are broadcast. If there are more than ``BROADCAST_HASHES``, all rows pass.
     """
-    if not fits_broadcast(keys):
+    if keys.count() > BROADCAST_HASHES:
         return rows
     key_hash = F.xxhash64(*keys.columns)
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")))

@@ -108,7 +108,7 @@ def test_pages_are_parsed_once_and_not_shuffled(spark, awkward_dir):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_no_html_is_shuffled_for_visited_pages(spark, awkward_dir, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", broadcast_rows)
     pages, known = read_table(spark, awkward_dir, "advert_pages"), boards(spark, awkward_dir)
     with settings(spark, AS_IF_LARGE):
         moved = exchanged_columns(with_postings(spark.range(5).toDF("page_id"), pages, known))
