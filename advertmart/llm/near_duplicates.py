@@ -22,7 +22,7 @@ from advertmart.llm import arrays
 from advertmart.llm.bag_minhash import ShingleBags, band_hashes
 from advertmart.llm.corpus import settle, sortable_id, text_bytes, whole_row
 from advertmart.operators.graphs import connected_components
-from advertmart.operators.joins import join_null_safe
+from advertmart.operators.joins import fits_broadcast, join_null_safe, possible_matches
 
 _EDGES_PER_TASK = 250_000
 _TEXTS_PER_STEP = 512
@@ -93,6 +93,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     others = members.where("NOT array_contains(pivots.node, node)").drop("pivots")
     undecided = settle(_in_mixed_buckets(_labelled(others, classes)))
     if not undecided.isEmpty():
+        bags = possible_matches(bags, undecided.select("node"))
         hopeful = settle(_in_mixed_buckets(settle(_within_reach(undecided, bags, similarity))))
         links = classes.toDF("a", "b").union(_tile_links(hopeful, bags, similarity))
         classes = settle(_components(links))
@@ -103,6 +104,11 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links, _EDGES_PER_TASK)
 
 
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Spark's own threshold overlooks that the other side of the join is far wider."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     own_if_unlinked = F.coalesce("component", "node")
     return rows.join(classes, "node", "left").withColumn("component", own_if_unlinked)
@@ -133,7 +139,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     )
     entries = nodes.select("id", "node", "weight", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return entries.join(settle(shared), "bucket")
+    return entries.join(_broadcast_if_few(settle(shared)), "bucket")
 
 
 def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,7 +150,8 @@ def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
             bags = ShingleBags.of(chunk["text"], similarity.shingle_words)
             yield pa.record_batch({"node": chunk["node"], "bag": bags.occurrences()})
 
-    chosen = texts.join(wanted, ["id", "node"], "left_semi").dropDuplicates(["id", "node"])
+    key = ["id", "node"]
+    chosen = texts.join(_broadcast_if_few(wanted), key, "left_semi").dropDuplicates(key)
     return chosen.select("node", "text").mapInArrow(shingle, "node binary, bag array<bigint>")
 
 
