@@ -10,6 +10,10 @@ from advertmart.llm.entities import MENTION, NAME_WORD, canonical, mention_parts
 from advertmart.llm.names import NAME_KINDS
 from advertmart.llm.surrogates import assign_surrogates, spelled_like
 
+BROADCAST_BYTES = 32 << 20
+
+_EDIT_OVERHEAD_BYTES = 160
+
 
 def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) -> DataFrame:
     """``docs`` with surrogates in ``text``, and perhaps ``n_entities``: how many were detected.
@@ -23,7 +27,8 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
     Whoever knows ``key`` can test guesses at the originals; it appears in Spark's query plans.
 
     Texts without entities, null ones among them, stay as they are, and so do all other columns.
-    Repeated rows get the same text.
+    Repeated rows get the same text. Texts are shuffled, once, only if the edits come to more than
+    ``BROADCAST_BYTES``.
     """
     mentions = F.posexplode_outer(F.regexp_extract_all("text", F.lit(MENTION), 0))
     parts = settle(
@@ -47,6 +52,10 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col("number")))).alias("n_entities"),
         )
     )
+    edit_bytes = parts.agg(F.sum(2 * F.octet_length(value) + _EDIT_OVERHEAD_BYTES)).first()[0]
+    if (edit_bytes or 0) <= BROADCAST_BYTES:
+        edits = F.broadcast(edits)
+
     text = F.col("row.text")
     new_text = F.when(F.col("n_entities") > 0, _rewritten(text)).otherwise(text)
     row = F.col("row").withField("text", new_text)
