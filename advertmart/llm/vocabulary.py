@@ -45,7 +45,7 @@ _BYTE_SPELLINGS = [
     for byte in range(256)
 ]
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 512
 
@@ -84,6 +84,9 @@ def encode_batches(
     for chunk in arrays.chunks(batches, "text", _CHUNK_BYTES):
         encoder = encoder or _Encoder(definition, end_id)
         yield chunk.drop_columns("text").append_column("ids", encoder.encode(chunk["text"]))
+    # The worker process lives on for other tasks, and Arrow would keep this task's peak for it.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
