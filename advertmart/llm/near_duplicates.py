@@ -9,6 +9,8 @@ bucket is cut short, and none is expanded into all its pairs:
 2. Where a bucket still spans several classes, members leave it if too many of their shingles occur
    in no other class. That empties the buckets that a common passage has filled.
 3. What remains is compared in tiles of bounded size, which return only links that join classes.
+
+Joins on a text, a bucket, a pivot or a class are salted, because each can hold most of the corpus.
 """
 
 from dataclasses import dataclass
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 from advertmart.llm import arrays
 from advertmart.llm.bag_minhash import ShingleBags, band_hashes
 from advertmart.llm.corpus import settle, sortable_id, text_bytes, whole_row
+from advertmart.llm.hot_keys import SLICE_ROWS, HotKeys
 from advertmart.operators.graphs import connected_components
 from advertmart.operators.joins import fits_broadcast, join_null_safe, possible_matches
 
 _EDGES_PER_TASK = 250_000
 _TEXTS_PER_STEP = 512
+# So many shingles take as much room in a shuffle as one narrow row.
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,8 @@ class Similarity:
 
     Shingles are runs of words between ASCII white space, with A to Z in lower case. A pair with
     weighted Jaccard similarity s shares no bucket with probability (1 - s**band_size)**bands, which
-    by default is 5 in a million at the threshold. ``tile_shingles`` only bounds a task's memory.
+    by default is 5 in a million at the threshold. ``tile_shingles`` and ``slice_rows`` only bound
+    a task's work.
     """
 
     threshold: float = 0.8
@@ -42,6 +48,7 @@ class Similarity:
     bands: int = 40
     band_size: int = 6
     tile_shingles: int = 250_000
+    slice_rows: int = SLICE_ROWS
 
     def is_reached(self, overlap, union):
         """Works alike on Spark columns and NumPy arrays."""
@@ -55,7 +62,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     digest. Repeated rows share their result. Null, empty and blank texts form one class.
     """
     members = _classes(docs, similarity)
-    return join_null_safe(members, _firsts(members), ["component"]).selectExpr(
+    by_class = HotKeys.find(members, ["component"], similarity.slice_rows)
+    return by_class.join(members, _firsts(members)).selectExpr(
         "doc_id",
         "head.doc_id AS class_id",
         "class_size",
@@ -84,20 +92,27 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``id``, ``node`` and ``component`` of every row."""
     texts = docs.select("doc_id", sortable_id().alias("id"), _node(), text_bytes().alias("text"))
     signed = settle(_with_bands(texts, similarity))
-    members = settle(_shared_buckets(signed))
+    entries = _bucket_entries(signed)
+    shared = settle(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    by_bucket = HotKeys.find(shared, ["bucket"], similarity.slice_rows, F.col("size"))
+    members = settle(by_bucket.join(entries, _broadcast_if_few(shared)))
     nodes = settle(members.groupBy("id", "node").agg(F.sum("size").alias("centrality")))
     bags = settle(_bags(texts, nodes, similarity))
 
-    members = settle(_with_pivots(members.drop("id", "size"), nodes))
+    members = settle(_with_pivots(members.drop("id", "size"), nodes, by_bucket))
     classes = settle(_components(_pivot_links(members, bags, similarity)))
     others = members.where("NOT array_contains(pivots.node, node)").drop("pivots")
-    undecided = settle(_in_mixed_buckets(_labelled(others, classes)))
+    others = _own_class_if_unlinked(others.join(classes, "node", "left"))
+    undecided = settle(_in_mixed_buckets(others, by_bucket))
     if not undecided.isEmpty():
         bags = possible_matches(bags, undecided.select("node"))
-        hopeful = settle(_in_mixed_buckets(settle(_within_reach(undecided, bags, similarity))))
-        links = classes.toDF("a", "b").union(_tile_links(hopeful, bags, similarity))
+        in_reach = settle(_within_reach(undecided, bags, similarity, by_bucket))
+        hopeful = settle(_in_mixed_buckets(in_reach, by_bucket))
+        links = classes.toDF("a", "b").union(_tile_links(hopeful, bags, similarity, by_bucket))
         classes = settle(_components(links))
-    return settle(_labelled(signed.select("doc_id", "id", "node"), classes))
+    rows = signed.select("doc_id", "id", "node")
+    by_text = HotKeys.find(rows, ["node"], similarity.slice_rows)
+    return settle(_own_class_if_unlinked(by_text.join(rows, classes, "left")))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -109,9 +124,8 @@ def _broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
-def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    own_if_unlinked = F.coalesce("component", "node")
-    return rows.join(classes, "node", "left").withColumn("component", own_if_unlinked)
+def _own_class_if_unlinked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("component", F.coalesce("component", "node"))
 
 
 def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,14 +146,12 @@ def _with_bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, texts.drop("text").withColumns(added).schema)
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``id``, ``node``, ``weight``, ``bucket`` and its ``size``, where that is two or more."""
+def _bucket_entries(signed: DataFrame) -> DataFrame:
+    """``id``, ``node``, ``weight`` and ``bucket``, for each band of each distinct text."""
     nodes = signed.groupBy("node").agg(
         F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("weight", "buckets"))
     )
-    entries = nodes.select("id", "node", "weight", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return entries.join(_broadcast_if_few(settle(shared)), "bucket")
+    return nodes.select("id", "node", "weight", F.explode("buckets").alias("bucket"))
 
 
 def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,30 +167,36 @@ def _bags(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFr
     return chosen.select("node", "text").mapInArrow(shingle, "node binary, bag array<bigint>")
 
 
-def _with_pivots(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_pivots(members: DataFrame, nodes: DataFrame, by_bucket: HotKeys) -> DataFrame:
     pivot = F.struct("weight", "node")
     both = F.array(F.min(pivot), F.max_by(pivot, F.struct("centrality", "node")))
     pivots = members.join(nodes, "node").groupBy("bucket").agg(both.alias("pivots"))
-    return join_null_safe(members, pivots, ["bucket"])
+    return by_bucket.join(members, pivots)
 
 
 def _pivot_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from members ``a``, which have two pivots a band at most, to their pivots ``b``."""
     lighter, heavier = F.least("weight", "pivot.weight"), F.greatest("weight", "pivot.weight")
-    overlap = F.size(F.array_intersect("bag_a", "bag_b"))
-    return (
+    pairs = settle(
         members.withColumn("pivot", F.explode("pivots"))
         .where(similarity.is_reached(lighter, heavier))
-        .selectExpr("least(node, pivot.node) AS a", "greatest(node, pivot.node) AS b")
+        .selectExpr("node AS a", "pivot.node AS b", "weight")
         .where("a != b")
-        .distinct()
-        .join(bags.toDF("b", "bag_b"), "b")
-        .join(bags.toDF("a", "bag_a"), "a")
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .agg(F.expr("bool_or(a < b) AS rises"), F.max("weight").alias("weight"))
+        .selectExpr("IF(rises, low, high) AS a", "IF(rises, high, low) AS b", "weight")
+    )
+    load = F.col("weight") / _SHINGLES_PER_ROW
+    by_pivot = HotKeys.find(pairs, ["b"], similarity.slice_rows, load)
+    overlap = F.size(F.array_intersect("bag_a", "bag_b"))
+    return (
+        by_pivot.join(pairs.join(bags.toDF("a", "bag_a"), "a"), bags.toDF("b", "bag_b"))
         .where(similarity.is_reached(overlap, F.size("bag_a") + F.size("bag_b") - overlap))
         .select("a", "b")
     )
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, by_bucket: HotKeys) -> DataFrame:
     """The members of buckets that span several classes. Buckets with equal members count once."""
     label = F.xxhash64("component")
     mixed = (
@@ -191,10 +209,12 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .groupBy("nodes")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return members.join(mixed, "bucket", "left_semi")
+    return by_bucket.join(members, mixed, "left_semi")
 
 
-def _within_reach(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _within_reach(
+    members: DataFrame, bags: DataFrame, similarity: Similarity, by_bucket: HotKeys
+) -> DataFrame:
     """The members that could still be similar enough to one of another class.
 
     Shingles that only a node's own class has are missing from any such overlap, and those of the
@@ -207,13 +227,15 @@ def _within_reach(members: DataFrame, bags: DataFrame, similarity: Similarity) -
     counted = settle(members.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node"))
     least_own = counted.groupBy("bucket").agg(F.expr("min(weight - shared) AS least_own"))
     return (
-        join_null_safe(counted, least_own, ["bucket"])
+        by_bucket.join(counted, least_own)
         .where(similarity.is_reached(F.col("shared"), F.col("weight") + F.col("least_own")))
         .select(*members.columns)
     )
 
 
-def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_links(
+    members: DataFrame, bags: DataFrame, similarity: Similarity, by_bucket: HotKeys
+) -> DataFrame:
     """Compare the members outside a bucket's heaviest class, the probes, with all its members."""
 
     def tiles(weight: str) -> str:
@@ -240,7 +262,7 @@ def _tile_links(members: DataFrame, bags: DataFrame, similarity: Similarity) ->
         return _links_in_tile(tile, similarity)
 
     return (
-        join_null_safe(members, layouts, ["bucket"])
+        by_bucket.join(members, layouts)
         .selectExpr("bucket", "node", "component", places)
         .join(bags, "node")
         .groupBy("bucket", "probe_tile", "target_tile")

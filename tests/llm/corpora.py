@@ -54,6 +54,11 @@ def documents(spark, rows):
     return frame(spark, "doc_id bigint, text string", rows).withColumns(extras).repartition(3)
 
 
+def largest_task(rows) -> int:
+    """How many of ``rows`` the busiest task produces."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def library_ids(path: str, rows) -> list[list[int]]:
     encoded = Tokenizer.from_file(path).encode_batch_fast(
         [text or "" for _, text in rows], add_special_tokens=False

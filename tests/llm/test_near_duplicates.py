@@ -55,7 +55,8 @@ def test_signatures_agree_as_often_as_the_bags_overlap(first, second):
     assert (alone[0] == signatures[0]).all()
 
 
-def test_classes_lose_no_link(spark, rows):
+@pytest.mark.parametrize("slice_rows", [10, Similarity.slice_rows])
+def test_classes_lose_no_link(spark, rows, slice_rows):
     chain, base, passage = prose(1, 400).split(), prose(2, 200), prose(3, 100)
     texts = [" ".join(chain[first : first + 104]) for first in range(0, 290, 10)]
     texts += [edited(base, seed, 2 + seed % 3) for seed in range(60)]
@@ -64,7 +65,8 @@ def test_classes_lose_no_link(spark, rows):
     texts += [prose(5, 104), prose(5, 84), prose(6, 105), prose(6, 84)]
     texts += ["ha " * 104, "ha " * 90, "ha " * 30]
     rows = rows + list(enumerate(texts, start=1000))
-    found = near_duplicate_classes(documents(spark, rows), Similarity(tile_shingles=1_500))
+    similarity = Similarity(tile_shingles=1_500, slice_rows=slice_rows)
+    found = near_duplicate_classes(documents(spark, rows), similarity)
     assert_rows(found.select("doc_id", "class_id", "class_size"), brute_force(rows))
     assert found.where("is_first AND NOT doc_id <=> class_id").isEmpty()
 
