@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from advertmart.llm.corpus import ROW_KEY, row_key, settle, whole_row
 from advertmart.llm.entities import MENTION, NAME_WORD, canonical, mention_parts
+from advertmart.llm.hot_keys import SLICE_ROWS, HotKeys
 from advertmart.llm.names import NAME_KINDS
 from advertmart.llm.surrogates import assign_surrogates, spelled_like
 
@@ -15,7 +16,9 @@ BROADCAST_BYTES = 32 << 20
 _EDIT_OVERHEAD_BYTES = 160
 
 
-def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, with_count: bool = True, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """``docs`` with surrogates in ``text``, and perhaps ``n_entities``: how many were detected.
 
     It finds e-mail and IP addresses, phone, card, account and social security numbers, passwords,
@@ -28,7 +31,7 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
 
     Texts without entities, null ones among them, stay as they are, and so do all other columns.
     Repeated rows get the same text. Texts are shuffled, once, only if the edits come to more than
-    ``BROADCAST_BYTES``.
+    ``BROADCAST_BYTES``. Several tasks share an entity that has over ``slice_rows`` mentions.
     """
     mentions = F.posexplode_outer(F.regexp_extract_all("text", F.lit(MENTION), 0))
     parts = settle(
@@ -43,8 +46,9 @@ def replace_personal_data(docs: DataFrame, key: str, with_count: bool = True) ->
     new_value = F.when(kind.isNull(), value).otherwise(respelled)
     renaming = F.when(kind.isin(*NAME_KINDS), F.struct(value, "surrogate"))
     edit = F.struct("number", "place", F.concat("lead", new_value).alias("text"))
+    by_entity = HotKeys.find(parts, ["kind", "canonical"], slice_rows)
     edits = settle(
-        parts.join(assign_surrogates(parts, key), ["kind", "canonical"], "left")
+        by_entity.join(parts, assign_surrogates(parts, key), "left")
         .groupBy(*ROW_KEY)
         .agg(
             F.collect_set(edit).alias("edits"),
