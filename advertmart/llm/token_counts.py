@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from advertmart.llm import arrays
 from advertmart.llm.corpus import whole_text
+from advertmart.llm.hot_keys import origin
 from advertmart.llm.vocabulary import load_tokenizer, share_tokenizer
 
 COMMON_PRE_TOKENS = 200_000
@@ -48,7 +49,8 @@ def count_tokens(
 
     The join of frequencies and piece counts has two sides, because pre-tokens are very skewed. Up
     to ``common_pre_tokens`` short and frequent ones are broadcast and summed where the text is
-    read. All others are shuffled by pre-token. Which side one takes does not change any count.
+    read. The other short ones are shuffled by pre-token. A long one, such as a ruled line, may be
+    frequent too, so it is shuffled with its document. None of this changes any count.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     pre_tokens = _pre_tokens(F.col("text"), json.loads(tokenizer.value)).alias("pre_tokens")
@@ -61,10 +63,11 @@ def count_tokens(
             yield from _tallies(chunk, common.value)
 
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
+    if_short = F.when(F.octet_length("pre_token") <= _COMMON_BYTES, F.col("pre_token"))
     tallies = (
-        texts.select("doc_id", F.xxhash64("text").alias("variant"), n_bytes, pre_tokens)
+        texts.select("doc_id", F.xxhash64("text", origin()).alias("variant"), n_bytes, pre_tokens)
         .mapInArrow(tally, _TALLY_SCHEMA)
-        .repartition(F.coalesce("pre_token", F.concat_ws(" ", "doc_id", "variant")))
+        .repartition(F.coalesce(if_short, F.concat_ws(" ", "doc_id", "variant")))
         .sortWithinPartitions("pre_token")
     )
     return (
