@@ -25,4 +25,6 @@ def with_prefix_sums(rows: DataFrame, order_by: Sequence[str], /, **amounts: Col
         carried[f"{name}_total"] = F.sum(name).over(all_blocks)
         sums[before] = F.col(before) + F.sum(amount).over(so_far) - amount
     offsets = F.broadcast(totals.withColumns(carried).drop(*amounts))
-    return blocks.join(offsets, BLOCK).withColumns(sums).drop(BLOCK, PLACE)
+    # Hashing, as the window would, sends several blocks to some tasks and none to others.
+    one_per_task = blocks.repartitionById(max(len(blocks.inputFiles()), 1), BLOCK)
+    return one_per_task.join(offsets, BLOCK).withColumns(sums).drop(BLOCK, PLACE)

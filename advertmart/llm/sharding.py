@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm.corpus import whole_row, whole_text
+from advertmart.llm.hot_keys import origin
 from advertmart.llm.prefix_sums import with_prefix_sums
 
 RECORD_OVERHEAD_BYTES = 16
@@ -29,14 +30,15 @@ def assign_shards(
     the largest row is long. Shards stay empty only if rows are larger than that mean.
 
     ``size`` is positive and defaults to ``record_size``, in which a null text has no bytes. Nulls
-    sort first. Tied and repeated rows take neighbouring slots, the smaller first; one task sums
-    them, so end ``order_by`` with an id. To keep equal texts next to each other, begin it with a
-    digest. All columns are passed on, so select the ones that are needed first.
+    sort first. Tied and repeated rows take neighbouring slots, the smaller first, and many tasks
+    can share them. To keep equal texts next to each other, begin ``order_by`` with a digest. All
+    columns are passed on, so select the ones that are needed first.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     keys = [F.col(name).alias(f"key_{n}") for n, name in enumerate(order_by)]
-    sized = rows.select(whole_row(), *keys, (record_size() if size is None else size).alias("size"))
+    size = record_size() if size is None else size
+    sized = rows.select(whole_row(), *keys, size.alias("size"), origin().alias("origin"))
     summed = with_prefix_sums(sized, sized.columns[1:], bytes=F.col("size"), rows=F.lit(1))
     twice_middle = "CAST(2 * bytes_before + size AS DECIMAL(20))"
     shard = F.expr(f"int({twice_middle} * {shards} DIV (2 * bytes_total))")

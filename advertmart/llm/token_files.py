@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from advertmart.filesystem import literal_path
 from advertmart.llm import arrays
 from advertmart.llm.corpus import settle, whole_text
+from advertmart.llm.hot_keys import origin
 from advertmart.llm.prefix_sums import with_prefix_sums
 from advertmart.llm.vocabulary import encode_batches, ids_checksums, share_tokenizer
 
@@ -32,12 +33,13 @@ def write_token_files(
     they are encoded, because they are smaller than their ids and sampling then encodes nothing.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    order = ("doc_id", F.hash("text"))
+    order = ("doc_id", F.hash("text"), "origin")
     text = F.make_valid_utf8(whole_text()).alias("text")
     encoded = (
-        docs.select(F.col("doc_id").cast("bigint"), text)
+        docs.select(F.col("doc_id").cast("bigint"), text, origin().alias("origin"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .drop("origin")
         .mapInArrow(
             lambda batches: encode_batches(batches, tokenizer.value, end_id),
             "doc_id bigint, ids array<int>",

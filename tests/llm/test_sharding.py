@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from advertmart.llm import queries
 from advertmart.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import documents, run_corpus_sql
+from tests.llm.corpora import documents, largest_task, run_corpus_sql
 from tests.support.tables import assert_rows
 
 
@@ -39,6 +39,13 @@ def test_written_shards_are_equal_and_in_order(spark, tmp_path, many_tasks):
         assert ids == list(range(40 * shard, 40 * shard + 40))
 
 
+def test_copies_of_one_row_are_shared_among_tasks(spark, many_tasks):
+    copies = spark.range(0, 4000, 1, 80).selectExpr("7L AS doc_id", "'the same' AS text")
+    assigned = assign_shards(copies, 4)
+    assert_rows(assigned.select("shard", "slot"), [divmod(n, 1000) for n in range(4000)])
+    assert largest_task(assigned) <= 1000
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
 

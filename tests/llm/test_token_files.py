@@ -36,6 +36,14 @@ def test_round_trip_in_id_order(spark, rows, tmp_path, many_tasks, name):
     )
 
 
+def test_copies_of_one_row_are_shared_among_files(spark, tmp_path, many_tasks):
+    copies = spark.range(0, 4000, 1, 80).selectExpr("7L AS doc_id", "'the same' AS text")
+    folder = tmp_path / "tokens"
+    write_token_files(copies, str(folder), tokenizer_file(queries.TRAINING_TOKENIZER), end_id=1)
+    sizes = [pyarrow.orc.ORCFile(file).nrows for file in folder.glob("*.orc")]
+    assert sum(sizes) == 4000 and max(sizes) <= 1000
+
+
 def test_remembered_words_give_the_library_ids(monkeypatch):
     monkeypatch.setattr(vocabulary, "_CHUNK_BYTES", 2_000)
     monkeypatch.setattr(vocabulary, "_REMEMBERED_BYTES", 5_000)
