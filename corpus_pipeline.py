@@ -2,9 +2,11 @@
 
 Each stage takes (spark, docs, data_dir) and works on all that the stage before it kept. All but
 the last return the columns of ``documents``; the last returns the place of every piece of text.
+Run as a script, it stores the cleaned documents and the token ids of the packed sequences.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from advertmart.llm.corpus import read_corpus, settle
 from advertmart.llm.decontamination import decontaminate
 from advertmart.llm.near_duplicates import drop_near_duplicates
-from advertmart.llm.packing import cut_into_pieces, pack_pieces
+from advertmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from advertmart.llm.personal_data import replace_personal_data
 from advertmart.llm.quality import keep_good_documents, learn_quality_rules
 from advertmart.llm.queries import PACKED_END_ID, TRAINING_TOKENIZER, surrogate_key
 from advertmart.llm.vocabulary import tokenizer_file
 from advertmart.session import build_session
+from advertmart.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +46,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return replaced.withColumn("n_chars", F.when(F.isnotnull("n_chars"), length))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str, with_ids: bool = False) -> DataFrame:
     """Give each piece of each document its place in a training sequence."""
     tokenizer = tokenizer_file(TRAINING_TOKENIZER)
-    return pack_pieces(cut_into_pieces(docs, tokenizer, PACKED_END_ID, with_ids=False))
+    return pack_pieces(cut_into_pieces(docs, tokenizer, PACKED_END_ID, with_ids=with_ids))
 
 
 STAGES = [
@@ -60,18 +63,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_training_data(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Store two new tables in ``target``: the cleaned ``documents``, and their ``sequences``.
+
+    A sequence has its token ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it.
+    """
+    docs = _apply(spark, data_dir, STAGES[:-1])
+    docs.write.parquet(table_path(target, "documents"))
+    sequences = assemble_sequences(pack(spark, docs, data_dir, with_ids=True))
+    sequences.write.parquet(table_path(target, "sequences"))
+
+
+def _apply(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+    docs = read_corpus(spark, data_dir, "documents")
+    for _, stage in stages:
+        docs = settle(stage(spark, docs, data_dir))
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("target", help="new folder for the result")
+    parser.add_argument("target", help="new folder for the tables documents and sequences")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.target)
+    write_training_data(build_session(), options.data, options.target)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """Every stage's decisions take effect. The documents and the address in them are made up."""
 
+from itertools import batched, pairwise
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -7,7 +9,7 @@ from advertmart.llm.corpus import CORPUS_SCHEMAS
 from advertmart.llm.queries import TRAINING_TOKENIZER
 from advertmart.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import checksum, library_ids, prose
-from tests.support.tables import arrow_table, assert_rows
+from tests.support.tables import arrow_table, assert_rows, read_rows
 
 ADDRESS = "someone@mail.example.org"
 
@@ -62,5 +64,24 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     )
 
 
+def test_stored_sequences_hold_the_ids_of_the_stored_documents(spark, tmp_path):
+    texts = [prose(n, 60 + 150 * n) for n in range(8)]
+    texts += [texts[0], None, f"{prose(8, 80)} {ADDRESS}"]
+    rows = [(n, text, "en", "web", None, "extra") for n, text in enumerate(texts)]
+    target = tmp_path / "result"
+    corpus_pipeline.write_training_data(spark, write_corpus(tmp_path, documents=rows), str(target))
+
+    kept = {row["doc_id"]: row["text"] for row in read_rows(str(target), "documents")}
+    assert sorted(kept) == [*range(8), 10] and ADDRESS not in kept[10]
+    encoded = library_ids(tokenizer_file(TRAINING_TOKENIZER), kept.items())
+    expected = [(n, p) for n, ids in zip(kept, encoded) for p in batched([*ids, 0], 2048)]
+    stored = []
+    for row in read_rows(str(target), "sequences"):
+        assert len(row["ids"]) <= 2048
+        bounds = pairwise([*row["offsets"], len(row["ids"])])
+        stored += [(n, tuple(row["ids"][a:b])) for n, (a, b) in zip(row["doc_ids"], bounds)]
+    assert sorted(stored) == sorted(expected) and len(expected) > len(kept)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
