@@ -15,6 +15,7 @@ from advertmart.jobs.backfill import correct_salaries
 from advertmart.jobs.end_to_end import extract_and_load
 from advertmart.jobs.load import IncompleteWarehouse, Loader
 from advertmart.jobs.maintenance import adopt_export, repair_export
+from advertmart.jobs.upload import upload_files
 from advertmart.operators.keys import KeyViolation, verify_keys
 from advertmart.operators.views import ROLE_VIEWS
 from advertmart.plans.catalogue import QUERIES
@@ -34,6 +35,7 @@ CREDENTIAL_VARIABLES = {"user": "ADVERTMART_DB_USER", "password": "ADVERTMART_DB
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
     "landing": {"help": "landing folder with CSV files at any depth"},
+    "source": {"help": "folder with the files to upload, which executors can read"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "database": {"help": "also enter the tables and views in this catalog database"},
     "day": {"type": date.fromisoformat, "nargs": "+", "help": "load only these run days"},
@@ -71,6 +73,13 @@ def run(
     _print_sizes(target)
 
 
+def upload(spark: SparkSession, source: str, landing: str) -> None:
+    """Send the landing store the files that it lacks or holds damaged."""
+    folder = LandingStore(spark, source)
+    sent = upload_files(folder, folder.all_files(), LandingStore(spark, landing))
+    print(f"{sent.count():,} files sent")
+
+
 def load(
     spark: SparkSession,
     data: str,
@@ -183,8 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     """Each command's options are its function's parameters; those without default are required."""
     parser = argparse.ArgumentParser("advertmart", description="A job-advert warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    jobs = (run, load, watch, check, repair, adopt, archive, backfill, publish, show, query)
-    for command in jobs:
+    loading, upkeep = (run, upload, load, watch), (check, repair, adopt, archive, backfill)
+    for command in (*loading, *upkeep, publish, show, query):
         options = commands.add_parser(command.__name__, help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

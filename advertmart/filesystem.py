@@ -1,17 +1,39 @@
-"""Paths and Parquet folders, on whichever file system Spark itself uses for them."""
+"""Paths, folders and small files, through the Hadoop file system that the session itself uses."""
 
+import json
 import re
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, suppress
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# An object store answers each request slowly but takes many at once.
+_REQUESTS_AT_ONCE = 16
+_SEPARATOR = "\0"
+
+
+class Entry(NamedTuple):
+    """A file or folder. ``modified`` counts milliseconds from 1970."""
+
+    path: str
+    is_folder: bool
+    length: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``, under the session's settings."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -20,17 +42,52 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing ``path`` really lies, once mounts and links are followed."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create the folder {path}")
+
+
+def list_folders(spark: SparkSession, folders: Sequence[str]) -> list[Entry]:
+    """What lies directly in ``folders``, which are on one file system.
+
+    A call into Java costs more than listing a file does, so each attribute is fetched for all
+    entries at once.
+    """
+    file_system, _ = hadoop_path(spark, folders[0])
+    text = _java(spark, "org.apache.commons.lang3.StringUtils")
+    each = _java(spark, "org.apache.commons.collections4.IteratorUtils")
+    names = text.split(_SEPARATOR.join(folders), _SEPARATOR)
+    locations = _java(spark, "org.apache.hadoop.util.StringUtils").stringToPath(names)
+    statuses = file_system.listStatus(locations)
+
+    def column(getter: str) -> list[str]:
+        values = each.transformedIterator(each.arrayIterator(statuses), _getter(spark, getter))
+        return text.join(values, _SEPARATOR).split(_SEPARATOR)
+
+    columns = map(column, ("getPath", "isDirectory", "getLen", "getModificationTime"))
+    rows = zip(*columns) if len(statuses) else ()
+    return [Entry(path, kind == "true", int(size), int(time)) for path, kind, size, time in rows]
+
+
+def children(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly inside ``folder``; nothing if it does not exist."""
+    return list_folders(spark, [folder]) if exists(spark, folder) else []
+
+
 def child_names(spark: SparkSession, folder: str) -> set[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return set()
-    return {status.getPath().getName() for status in file_system.listStatus(location)}
+    return {entry.name for entry in children(spark, folder)}
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -39,13 +96,72 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def move_into(spark: SparkSession, folder: str, paths: Iterable[str]) -> None:
-    file_system, target = hadoop_path(spark, folder)
-    file_system.mkdirs(target)
-    for path in paths:
-        _, source = hadoop_path(spark, path)
-        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
-            raise OSError(f"could not move {path} to {folder}")
+def in_parallel(request: Callable, arguments: Iterable) -> list:
+    """The results of a file system request for each of the ``arguments``, in their order."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, arguments))
+
+
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give each file its new path on the same file system, in place of any file that is there."""
+    if not targets:
+        return
+    file_system, _ = hadoop_path(spark, next(iter(targets)))
+    path_of = _java(spark, "org.apache.hadoop.fs.Path")
+
+    def overwrite(source, target) -> None:
+        option = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        _java(spark, "org.apache.hadoop.fs.FileUtil").rename(file_system, source, target, options)
+
+    def move(path: str) -> None:
+        source, target = path_of(path), path_of(targets[path])
+        file_system.mkdirs(target.getParent())
+        # File systems differ in how a plain rename fails. The other form says why, or replaces.
+        with suppress(Py4JJavaError):
+            if file_system.rename(source, target):
+                return
+        overwrite(source, target)
+        # That form forgets the checksum which Hadoop keeps beside a local file.
+        checksums = [path_of(re.sub(r"/([^/]+)\Z", r"/.\1.crc", p)) for p in (path, targets[path])]
+        if file_system.exists(checksums[0]):
+            overwrite(*checksums)
+
+    in_parallel(move, targets)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream one file to a new path, which may be on another file system."""
+    reader, origin = hadoop_path(spark, source)
+    writer, destination = hadoop_path(spark, target)
+    if source.startswith("file:") and ":" in origin.getName():
+        # Hadoop cannot form the name of such a file's checksum.
+        reader = reader.getRawFileSystem()
+    with closing(reader.open(origin)) as old, closing(writer.create(destination, False)) as new:
+        old.transferTo(new)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a little JSON. It takes its name only when complete, so no reader sees a part of it."""
+    draft = f"{path}.{secrets.token_hex(8)}"
+    write_bytes(spark, draft, json.dumps(content).encode())
+    move_files(spark, {draft: path})
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What ``write_note`` stored, or None."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def literal_path(path: str) -> str:
@@ -53,18 +169,40 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark knows to be empty, so that it plans no work for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table at ``path`` or, if there is none, one that Spark knows to be empty."""
+    """The Parquet table at ``path`` or, if there is none, ``no_rows``."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(literal_path(path))
 
 
-def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add ``rows`` to the table at ``path``, and nothing else.
+def own_staging() -> dict[str, str]:
+    """The options under which an append adds its own rows, and nothing else.
 
     Appends to a table normally share one staging folder, so each would also publish what the tasks
     of a killed one had finished. An attempt number of its own gives this one its own folder.
     """
-    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-    writer.partitionBy(*partition_by).parquet(path, mode="append")
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+
+
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    rows.write.options(**own_staging()).partitionBy(*partition_by).parquet(path, mode="append")
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _getter(spark: SparkSession, name: str):
+    """A method of Hadoop's ``FileStatus`` as a Java function."""
+    status = _java(spark, "org.apache.hadoop.fs.FileStatus")._java_lang_class
+    function = _java(spark, "org.apache.commons.collections4.Transformer")._java_lang_class
+    lookup = _java(spark, "java.lang.invoke.MethodHandles").publicLookup()
+    handle = lookup.unreflect(status.getMethod(name, None))
+    proxies = _java(spark, "java.lang.invoke.MethodHandleProxies")
+    return proxies.asInterfaceInstance(function, handle)

@@ -46,11 +46,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table.
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that lasts until the enclosing ``scratch_scope`` ends, or else until Spark does."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
 
-    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
-    """
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table at a ``scratch_path``, and return that table."""
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(_write(rows)))
 
 
@@ -84,7 +87,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _write(rows: DataFrame, *partition_by: str) -> str:
-    spark, scope = rows.sparkSession, _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    path = scratch_path(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
     return path

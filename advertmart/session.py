@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 SETTINGS = {
     "spark.app.name": "advertmart",
@@ -61,6 +61,17 @@ def limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(name, spark.sparkContext.defaultParallelism)
 
 
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that must be small. More than ``limit`` are an error, never a cut."""
+    first = rows.limit(limit + 1)
+    # Without this Spark would try one task, then four, and so on, each time in a job of its own.
+    with default_settings(rows.sparkSession, {"spark.sql.limit.initialNumPartitions": "1000"}):
+        collected = first.collect()
+    if len(collected) > limit:
+        raise ValueError(f"There are more than {limit:,} {what}")
+    return collected
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

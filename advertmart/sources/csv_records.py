@@ -1,96 +1,142 @@
-"""Records of CSV files whose columns differ from file to file.
+"""Numbered records of CSV files whose columns differ from file to file.
 
-Spark's sources do not fit landed files. None of them opens a file whose name starts with '_' or
-'.', and the CSV source binds columns by position, reports no row number and rewrites line ends
-inside quoted fields. So tasks stream the listed files, and built-in functions cut the fields.
+Spark's CSV source binds columns by position, numbers no rows, rewrites line ends inside quoted
+fields and, if fields may span lines, gives a whole file to one task. So the lines come from its
+text source, which divides a large file among tasks, and are then put together as records.
+
+A block of lines does not show whether it starts inside a quoted field. It is read for both cases,
+and a window over one row per block settles which holds. The two readings soon agree, so the only
+text that is shuffled is a record or two at the border of a block.
 """
 
-import codecs
-import re
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertmart.sources.listing import arrow_path
+from advertmart.scratch import materialize
+from advertmart.sources.files import path_of, scan_files
 
-BUFFER_BYTES = 4 << 20
+# RFC 4180. A quote is special only at the start of a field; one that never closes takes the rest.
+_FIELD = r'(?>"[^"]*+"?)*+[^,]*+'
+_CLOSED_FIELD = r'(?>"[^"]*+")*+(?!")[^,]*+'
+_CLOSED_FIELDS = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 
-_BYTES_PER_TASK = 128 << 20
+# The records begun in a piece's block so far, and whether the piece starts and ends inside quotes.
+_READING = "struct<records: bigint, starts_inside: boolean, ends_inside: boolean>"
+_PIECE_SCHEMA = f"""
+    file string, split bigint, block bigint, place bigint, is_last boolean, text binary,
+    if_outside {_READING}, if_inside {_READING}"""
 
-# RFC 4180. A quote is special only at the start of a field; one that never closes takes the rest.
-_FIELD = r'(?>"[^"]*+"?)*+(?>[^,\r\n]+|\r(?=[^\n]))*+'
-_RECORD = re.compile(rf"(?=[^\r\n]|\r[^\n]){_FIELD}(?:,{_FIELD})*+".encode())
-
-_BLOCK_SCHEMA = "path string, header binary, records_before bigint, records array<binary>"
-_BLOCK = pa.schema(
-    {
-        "path": pa.string(),
-        "header": pa.binary(),
-        "records_before": pa.int64(),
-        "records": pa.list_(pa.binary()),
-    }
-)
-
-
-def read_records(
-    files: DataFrame, columns: Sequence[str], buffer_bytes: int = BUFFER_BYTES
-) -> DataFrame:
-    """``path``, ``row_in_file`` from 1, and the text of ``columns`` for every record.
-
-    ``files`` have a ``path`` and a ``length``. Fields bind by each file's own header: a column that
-    it lacks is null and others are ignored. Empty lines are skipped.
-
-    Where a record starts depends on all that comes before it, so one task reads a file, as in
-    Spark's own multi-line mode. It takes ``buffer_bytes`` at a time, and no text is shuffled.
-    """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                file_system, name = arrow_path(path)
-                with file_system.open_input_stream(name, compression=None) as stream:
-                    for block in _blocks(stream, buffer_bytes):
-                        yield pa.RecordBatch.from_pylist([{"path": path, **block}], _BLOCK)
-
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    tasks = max(total_bytes // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
-    places = _column_places(F.col("header").cast("string"), columns).alias("places")
-    bound = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(columns))
-    return (
-        files.select("path")
-        .repartition(tasks, "path")
-        .mapInArrow(read, _BLOCK_SCHEMA)
-        .select("path", "records_before", "records", places)
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("row_in_file", F.expr("records_before + index"))
-        .where("row_in_file > 0")
-        .withColumn("fields", _fields(F.col("record").cast("string")))
-        .selectExpr("path", "row_in_file", *bound)
-        .withColumns({name: _unquoted(F.col(name)) for name in columns})
+def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``row_in_file``, from 1, and the text of ``columns`` for every record in ``files``.
+
+    ``files`` have a ``path``; their other columns are passed on to their records. Fields bind by
+    each file's own header: a column that it lacks is null and others are ignored. A byte-order mark
+    and empty lines between records are skipped.
+    """
+    records = _records(scan_files(files, "text", lineSep="\n"))
+    places = _column_places(F.col("fields"), columns).alias("places")
+    headers = records.where("row_in_file = 0").select("file", places)
+    named = headers.join(files, path_of(F.col("file")) == F.col("path"), "left")
+    unlisted = F.raise_error(F.concat(F.lit("not listed under its full path: "), "file"))
+    bindings = materialize(named.withColumn("path", F.coalesce("path", unlisted)))
+    values = (
+        _unquoted(F.get("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(columns)
+    )
+    bound = records.where("row_in_file > 0").join(bindings, "file", "left")
+    return bound.select(*files.drop("path").columns, "row_in_file", *values)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """``file``, ``row_in_file`` and the ``fields``, still quoted. The header is row 0."""
+    flagged = lines.select(
+        "file",
+        "split",
+        F.monotonically_increasing_id().alias("place"),
+        lines.value.cast("binary").alias("text"),
+        lines.value.isin("", "\r").alias("is_empty"),
+        (~lines.value.rlike(rf"\A{_CLOSED_FIELDS}")).alias("opens"),
+        (~lines.value.rlike(rf'\A[^"]*+"{_CLOSED_FIELDS}')).alias("stays_open"),
     )
+    pieces = materialize(flagged.mapInArrow(_join_lines, _PIECE_SCHEMA))
+    settled = (
+        pieces.join(materialize(_block_starts(pieces)), "block", "left")
+        .withColumn("reading", F.expr("IF(is_inside, if_inside, if_outside)"))
+        .withColumn("row_in_file", F.expr("records_before + reading.records - 1"))
+        .withColumn("text", F.col("text").cast("string"))
+    )
+    is_part = F.expr("reading.starts_inside OR reading.ends_inside")
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    joined = settled.where(is_part).groupBy("file", "row_in_file").agg(F.array_join(parts, "\n"))
+    whole = settled.where(~is_part & ~F.col("text").isin("", "\r"))
+    records = whole.select("file", "row_in_file", "text").union(joined)
+    return records.select("file", "row_in_file", _fields(F.col("text")).alias("fields"))
 
 
-def _blocks(stream: BinaryIO, buffer_bytes: int) -> Iterator[dict]:
-    """A file's records, some at a time. The last record of a buffer waits for the next one."""
-    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    header, records_before, has_more = None, 0, True
-    while has_more:
-        more = stream.read(max(buffer_bytes, len(text)))
-        text, has_more = text + more, bool(more)
-        matches = list(_RECORD.finditer(text))
-        if has_more:
-            text = text[matches.pop().start() if matches else -1 :]
-        if records := [match[0] for match in matches]:
-            header = header or records[0]
-            yield {"header": header, "records_before": records_before, "records": records}
-            records_before += len(records)
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one piece of neighbouring lines that are in one record however their block starts.
+
+    A block is what one batch holds of one split of a file.
+    """
+    for batch in filter(len, batches):
+        lines = batch.drop_columns("text").to_pandas()
+        starts_block = (lines.file != lines.file.shift()) | (lines.split != lines.split.shift())
+        block = starts_block.cumsum()
+        # Some lines end the same way from both starts. Any other keeps or swaps the state.
+        decides = lines.opens == lines.stays_open
+        from_outside = lines.opens.groupby((starts_block | decides).cumsum()).cumsum() % 2 == 1
+        from_inside = from_outside ^ ~decides.groupby(block).cummax()
+
+        readings, is_continued = {}, ~starts_block
+        for name, ends_inside in {"if_outside": from_outside, "if_inside": from_inside}.items():
+            starts_inside = ends_inside.groupby(block).shift(fill_value=name == "if_inside")
+            records = (~starts_inside & ~lines.is_empty).groupby(block).cumsum()
+            readings[name] = records.values, starts_inside.values, ends_inside.values
+            is_continued &= starts_inside
+
+        borders = np.append(np.flatnonzero(~is_continued), len(batch)).astype(np.int32)
+        first, last = borders[:-1], borders[1:] - 1
+        pieces = {
+            "file": batch["file"].take(first),
+            "split": batch["split"].take(first),
+            "block": lines.place.groupby(block).transform("first").values[first],
+            "place": batch["place"].take(first),
+            "is_last": starts_block.shift(-1, fill_value=True).values[last],
+            "text": pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"]), b"\n"),
+        }
+        for name, (records, starts_inside, ends_inside) in readings.items():
+            values = records[first], starts_inside[first], ends_inside[last]
+            fields = ["records", "starts_inside", "ends_inside"]
+            pieces[name] = pa.StructArray.from_arrays(values, fields)
+        yield pa.record_batch(pieces)
+
+
+def _block_starts(pieces: DataFrame) -> DataFrame:
+    """Whether each ``block`` really starts inside quotes, and the ``records_before`` it."""
+    in_order = Window.partitionBy("file").orderBy("split", "block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.count_if("if_outside.ends_inside").over(earlier)
+    decides = F.expr("if_outside.ends_inside = if_inside.ends_inside")
+    void_swaps = F.coalesce(F.max(F.when(decides, F.col("swaps"))).over(earlier), F.lit(0))
+    records = F.sum(F.expr("IF(is_inside, if_inside, if_outside).records")).over(earlier)
+    return (
+        pieces.where("is_last")
+        .withColumn("swaps", swaps)
+        .withColumn("is_inside", (F.col("swaps") - void_swaps) % 2 == 1)
+        .select("block", "is_inside", F.coalesce(records, F.lit(0)).alias("records_before"))
+    )
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
+    text = F.concat(F.lit(","), without_return.otherwise(record))
+    return F.regexp_extract_all(text, F.lit(f",({_FIELD})"), 1)
 
 
 def _unquoted(field: Column) -> Column:
@@ -99,9 +145,6 @@ def _unquoted(field: Column) -> Column:
 
 
 def _column_places(header: Column, columns: Sequence[str]) -> Column:
-    """Where each column stands in the header, counted from 0, or -1."""
-
-    def places(names: Column) -> Column:
-        return F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
-
-    return F.transform(F.array(F.transform(_fields(header), _unquoted)), places)[0]
+    """Where each column stands among the fields of the header, counted from 0, or -1."""
+    names = F.transform(header, _unquoted)
+    return F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))

@@ -1,38 +1,37 @@
 """The landing store: postings as CSV files, in one folder per board and run day."""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advertmart.filesystem import exists, literal_path, qualified
 from advertmart.functions.dates import parse_time
 from advertmart.functions.text import MISSING_MARKERS
 from advertmart.functions.urls import site_from_url
-from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
 from advertmart.scratch import materialize
 from advertmart.session import default_settings
 from advertmart.sources.boards import EXTRA_SELECTORS
-from advertmart.sources.csv_records import BUFFER_BYTES, read_records
+from advertmart.sources.csv_records import read_records
+from advertmart.sources.files import UNFINISHED_WRITE, read_contents
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import ANY_FILE_AGE
 
 FOLDER_COLUMNS = ("site", "year", "month", "day")
 UNKNOWN_SITE = "unknown"
-FILE_SCHEMA = "path string, length bigint"
+FILE_SCHEMA = "path string, length bigint, modified bigint"
 
+_IS_CSV = "endswith(path, '.csv')"
 _STREAM_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The paths that Spark's file stream may pass over.
 _HIDDEN = r"(\A|/)[_.]|\._COPYING_/"
-# Where ``write`` keeps its files until all of them are complete.
-_UNFINISHED_WRITE = r"\A\.spark-staging-[0-9a-f-]{36}/"
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
-    # One task reads a file, so a large folder needs many.
+    # Small enough for any tool to hold one in memory.
     "maxRecordsPerFile": 20_000,
     "header": True,
     "escape": '"',
@@ -62,6 +61,10 @@ def run_date(file_path: Column) -> Column:
     return F.when(year.between(1, 9999), as_text.try_cast("date"))
 
 
+def folder_of(file_path: Column) -> Column:
+    return F.regexp_extract(file_path, r"(?s)\A(.*)/", 1).alias("folder")
+
+
 def delivery_of(file_path: Column) -> Column:
     """The upload that a file belongs to: itself, or its folder if ``LandingStore.write`` made it.
 
@@ -79,15 +82,14 @@ def with_folder(postings: DataFrame, board_settings: DataFrame) -> DataFrame:
 
 
 class LandingStore:
-    """The CSV files at any depth below ``root``.
+    """The files at any depth below ``root``, which is any address that the session can resolve.
 
     ``files`` and ``last_files`` list files, in ``FILE_SCHEMA``; ``read`` opens exactly those.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buffer_bytes: int = BUFFER_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualified(spark, root)
-        self.buffer_bytes = buffer_bytes
 
     def write(
         self,
@@ -116,7 +118,7 @@ class LandingStore:
         is_csv = "endswith(file_path, '.csv')"
         totals = (
             list_files(self.spark, self.root)
-            .groupBy(_folder())
+            .groupBy(folder_of(F.col("file_path")))
             .agg(
                 F.expr(f"count_if({is_csv}) AS csv_files"),
                 F.expr(f"count_if(NOT {is_csv}) AS other_files"),
@@ -128,18 +130,53 @@ class LandingStore:
         day = run_date(totals.folder).alias("run_date")
         return totals.select("folder", site, day, *totals.columns[1:])
 
+    def inventory(self) -> DataFrame:
+        """Each file's size and SHA-256 as read back and, for a CSV file, its number of records."""
+        files = self.all_files()
+        digests = self.contents(files).selectExpr(
+            "file_path",
+            "bigint(length(content)) AS size_bytes",
+            "sha2(content, 256) AS content_sha256",
+        )
+        counts = self.read(files.where(_IS_CSV)).groupBy("file_path").count()
+        return digests.join(counts, "file_path", "left").selectExpr(
+            *digests.columns, "IF(endswith(file_path, '.csv'), coalesce(count, 0), NULL) AS records"
+        )
+
+    def all_files(self, is_wanted: Callable[[str], bool] = lambda folder: True) -> DataFrame:
+        """The finished files of any name, in the folders whose relative path ``is_wanted``."""
+        if not exists(self.spark, self.root):
+            raise FileNotFoundError(f"no landing folder {self.root}")
+
+        def is_opened(folder: str) -> bool:
+            return is_wanted(folder) and not UNFINISHED_WRITE.fullmatch(folder)
+
+        path = F.concat(F.lit(f"{self.root}/"), "file_path").alias("path")
+        return list_files(self.spark, self.root, is_opened).select(path, "length", "modified")
+
     def files(self, days: Collection[date] | None = None) -> DataFrame:
-        """Every file whose name ends in '.csv', or only those in the folders of some run days."""
-        return materialize(self._csv_files(days).select(self._path(), "length"))
+        """Every file whose name ends in '.csv', or only those in the folders of some run days.
+
+        The folders of other years, months and days are not opened.
+        """
+        if days is None:
+            return self.all_files().where(_IS_CSV)
+        wanted = {day.timetuple()[:depth] for day in days for depth in range(4)}
+
+        def leads_to_a_day(folder: str) -> bool:
+            parts = [segment.rpartition("=")[2] for segment in folder.split("/")[1:4]]
+            return all(map(str.isdecimal, parts)) and tuple(map(int, parts)) in wanted
+
+        listed = self.all_files(leads_to_a_day).where(_IS_CSV)
+        return listed.where(run_date(self.file_path()).isin(list(days)))
 
     def last_files(self, days: Collection[date] | None = None) -> DataFrame:
         """Of ``files``, the one with the greatest name in each folder."""
-        last = F.max(F.struct("file_path", "length")).alias("last")
-        chosen = self._csv_files(days).groupBy(_folder()).agg(last).select("last.*")
-        return materialize(chosen.select(self._path(), "length"))
+        by_folder = self.files(days).groupBy(folder_of(F.col("path")))
+        return materialize(by_folder.agg(F.max(F.struct("*")).alias("last")).select("last.*"))
 
     def arriving_files(self, max_files_per_batch: int) -> DataFrame:
-        """A stream of the ``files`` as they land, but for the ``hidden_files``. None is opened."""
+        """A stream of the ``files`` as they land, unless a name ``is_hidden``. None is opened."""
         reader = self.spark.readStream.options(
             recursiveFileLookup=True,
             pathGlobFilter="*.csv",
@@ -147,12 +184,20 @@ class LandingStore:
             maxFileAge=ANY_FILE_AGE,
         )
         files = reader.load(literal_path(self.root), "binaryFile", _STREAM_SCHEMA)
-        return files.where(~self._file_path().rlike(_HIDDEN)).select("path", "length")
+        modified = F.unix_millis("modificationTime").alias("modified")
+        return files.where(~self.is_hidden()).select("path", "length", modified)
 
-    def hidden_files(self) -> DataFrame:
-        """The ``files`` that have a name, or are in a folder, that Spark takes for hidden."""
-        hidden = self._csv_files(None).where(F.col("file_path").rlike(_HIDDEN))
-        return hidden.select(self._path(), "length")
+    def file_path(self) -> Column:
+        """A listed file's path below the root."""
+        return F.substr("path", F.lit(len(self.root) + 2)).alias("file_path")
+
+    def is_hidden(self) -> Column:
+        """Whether a listed file has a name, or is in a folder, that Spark takes for hidden."""
+        return self.file_path().rlike(_HIDDEN)
+
+    def contents(self, files: DataFrame, **options) -> DataFrame:
+        """The ``file_path`` and ``content`` of ``files``, read with the binary source's options."""
+        return read_contents(files, **options).select(self.file_path(), "content")
 
     def read(
         self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS, extras: Sequence[str] = ()
@@ -162,16 +207,7 @@ class LandingStore:
         A time that cannot be read is null, and its text is kept in ``unreadable_time``. ``extras``
         are further text columns, null for files that lack them.
         """
-        columns = [*POSTING_FIELDS, *extras]
-        records = read_records(files, columns, self.buffer_bytes)
-        text = F.col("date_extracted")
-        time = parse_time(text)
-        typed = {"date_extracted": time, UNREADABLE_TIME: F.when(time.isNull(), text)}
-        return (
-            null_markers(records, columns, markers)
-            .select(self._file_path(), "row_in_file", *columns)
-            .withColumns(typed)
-        )
+        return _postings_in(files.select("path", self.file_path()), markers, extras)
 
     def read_in_load_order(
         self, files: DataFrame, board_settings: DataFrame, extras: Sequence[str] = ()
@@ -185,16 +221,17 @@ class LandingStore:
         folder_names = F.explode(F.array("website_name", written_name)).alias("top_folder")
         ranks = board_settings.select(folder_names, "source_rank")
         ranks = ranks.groupBy("top_folder").agg(F.min("source_rank").alias("source_rank"))
-        ranked_files = (
-            files.select(self._file_path())
+        # One task orders the names of the files, of which a scan takes a bounded number.
+        by_rank = F.asc_nulls_last("source_rank")
+        number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(by_rank, "file_path"))
+        numbered = (
+            files.select("path", self.file_path())
             .withColumn("top_folder", F.substring_index("file_path", "/", 1))
             .join(ranks, "top_folder", "left")
-            .selectExpr("source_rank IS NULL AS is_unknown", "source_rank", "file_path")
+            .select("path", "file_path", number.cast("bigint").alias("file_number"))
         )
-        numbered = number_rows(ranked_files, "file_number", order_by=ranked_files.columns)
         return (
-            self.read(files, extras=extras)
-            .join(numbered.select("file_path", "file_number"), "file_path", "left")
+            _postings_in(numbered, MISSING_MARKERS, extras)
             .withColumn("ingest_seq", F.expr("shiftleft(file_number, 32) + row_in_file"))
             .drop("file_number")
         )
@@ -211,32 +248,13 @@ class LandingStore:
         with default_settings(self.spark, many_tasks):
             writer.options(**_WRITE_OPTIONS).csv(self.root, mode="overwrite")
 
-    def _csv_files(self, days: Collection[date] | None) -> DataFrame:
-        """Folders of other years, months and days are not opened."""
-        if not exists(self.spark, self.root):
-            raise FileNotFoundError(f"no landing folder {self.root}")
-        path = F.col("file_path")
-        is_csv = path.endswith(".csv") & ~path.rlike(_UNFINISHED_WRITE)
-        if days is None:
-            return list_files(self.spark, self.root).where(is_csv)
-        wanted = {day.timetuple()[:depth] for day in days for depth in range(4)}
-
-        def leads_to_a_day(folder: str) -> bool:
-            parts = [segment.rpartition("=")[2] for segment in folder.split("/")[1:4]]
-            return all(map(str.isdecimal, parts)) and tuple(map(int, parts)) in wanted
-
-        listed = list_files(self.spark, self.root, leads_to_a_day)
-        return listed.where(is_csv & run_date(path).isin(list(days)))
-
-    def _path(self) -> Column:
-        return F.concat(F.lit(f"{self.root}/"), "file_path").alias("path")
-
-    def _file_path(self) -> Column:
-        return F.substr("path", F.lit(len(self.root) + 2)).alias("file_path")
-
 
-def _folder() -> Column:
-    return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")
+def _postings_in(files: DataFrame, markers: Sequence[str], extras: Sequence[str]) -> DataFrame:
+    columns = [*POSTING_FIELDS, *extras]
+    text = F.col("date_extracted")
+    time = parse_time(text)
+    typed = {"date_extracted": time, UNREADABLE_TIME: F.when(time.isNull(), text)}
+    return null_markers(read_records(files, columns), columns, markers).withColumns(typed)
 
 
 def _sites_by_extras(board_settings: DataFrame) -> dict[tuple[str, ...], list[str]]:

@@ -1,64 +1,47 @@
-"""A table of the files below a folder.
+"""A table of the files below a folder, on any store that the session can reach.
 
-Spark's file sources list in one process, and leave out empty files and names that start with '_'
-or '.'. All of those matter here, so tasks list the folders, through Arrow's file systems.
+Spark's own index of a folder leaves out empty files and names that start with '_' or '.', and all
+of those matter here. As for that index, names and sizes are gathered in one process; contents
+never are.
 """
 
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
-from urllib.parse import quote
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from advertmart.filesystem import qualified
+from advertmart.filesystem import Entry, in_parallel, list_folders, qualified
 
-_ENTRY = pa.schema({"file_path": pa.string(), "length": pa.int64()})
-_ENTRIES_PER_BATCH = 10_000
+_COLUMNS = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+_FOLDERS_PER_REQUEST = 256
 
-# The folders at these depths (sites, then months) are dealt out to tasks anew.
-_SPLIT_DEPTHS = (1, 3)
 
-
-def arrow_path(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a full path as Spark reports it, and the path within it."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
-
-
-def list_files(
+def walk(
     spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = lambda folder: True
-) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``length`` in bytes of every file below ``root``.
+) -> Iterator[Entry]:
+    """Every file below ``root``, with its path relative to that, one level of folders at a time.
 
     A folder is opened only if its relative path ``is_wanted``.
     """
     root = qualified(spark, root)
+    folders = [f"{root}/"]
+    while folders:
+        requests = batched(folders, _FOLDERS_PER_REQUEST)
+        found, folders = in_parallel(partial(list_folders, spark), requests), []
+        for entry in chain.from_iterable(found):
+            relative = entry.path[len(root) + 1 :]
+            if not entry.is_folder:
+                yield entry._replace(path=relative)
+            elif is_wanted(relative):
+                folders.append(entry.path)
 
-    def descend(depth: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace folders, which have no length, by what they hold, down to ``depth``."""
-        file_system, base = arrow_path(root)
 
-        def below(file_path: str, length: int | None) -> Iterator[dict]:
-            if length is not None or (file_path and file_path.count("/") + 1 == depth):
-                yield {"file_path": file_path, "length": length}
-            elif is_wanted(file_path):
-                folder = fs.FileSelector(f"{base}/{file_path}".rstrip("/"))
-                for entry in file_system.get_file_info(folder):
-                    if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                        size = entry.size if entry.is_file else None
-                        yield from below(entry.path[len(base) + 1 :], size)
-
-        rows = (row for batch in batches for row in batch.to_pylist())
-        entries = (entry for row in rows for entry in below(**row))
-        for some in batched(entries, _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, _ENTRY)
-
-    schema = "file_path string, length bigint"
-    found = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "bigint(NULL) AS length")
-    for depth in _SPLIT_DEPTHS:
-        found = found.mapInArrow(partial(descend, depth), schema)
-        found = found.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return found.mapInArrow(partial(descend, None), schema)
+def list_files(
+    spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = lambda folder: True
+) -> DataFrame:
+    """The ``file_path``, ``length`` and time ``modified`` of each file that ``walk`` finds."""
+    files = list(walk(spark, root, is_wanted))
+    columns = [[getattr(file, name) for file in files] for name in ("path", "length", "modified")]
+    return spark.createDataFrame(pa.table(columns, schema=_COLUMNS))

@@ -17,7 +17,7 @@ from advertmart.filesystem import (
     append_parquet,
     child_names,
     literal_path,
-    move_into,
+    move_files,
     qualified,
     read_or_empty,
 )
@@ -100,8 +100,8 @@ class Warehouse:
         stop in between therefore loses nothing, and the key check finds the doubled rows.
         """
         self.append(name, rows)
-        paths = [f"{self.path}/{name}/{file_name}" for file_name in file_names]
-        move_into(self.spark, f"{self.path}/superseded/{name}-{uuid.uuid4().hex}", paths)
+        folder = f"{self.path}/superseded/{name}-{uuid.uuid4().hex}"
+        move_files(self.spark, {f"{self.path}/{name}/{n}": f"{folder}/{n}" for n in file_names})
 
     def create_views(self) -> None:
         """Define the three role views over the tables as they are now."""

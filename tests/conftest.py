@@ -1,6 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
@@ -63,6 +64,14 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def mount(spark, tmp_path):
+    """An address of ``tmp_path`` that only the session's own storage settings resolve."""
+    name = uuid.uuid4().hex
+    with settings(spark, {f"fs.viewfs.mounttable.m{name}.link./data": tmp_path.as_uri()}):
+        yield f"viewfs://m{name}/data"
+
+
 @pytest.fixture(params=SAMPLES)
 def data_dir(request):
     """Each folder of tables in turn."""

@@ -1,6 +1,7 @@
 """Listing, reading and writing the landing store."""
 
 import random
+from collections import Counter
 from datetime import date, datetime
 from itertools import product
 from uuid import UUID
@@ -9,12 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertmart.schema import POSTING_FIELDS, TEXT_FIELDS
+from advertmart.sources.files import scan_files
 from advertmart.sources.landing import FOLDER_COLUMNS, LandingStore, folder_parts
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import read_table
 from tests.support.awkward import BOARDS
 from tests.support.load_model import file_records, landed_texts, records_in_load_order
-from tests.support.tables import assert_rows, frame, postings, read_rows, write_files
+from tests.support.tables import assert_rows, frame, postings, read_rows, settings, write_files
+
+
+def cut_into(spark, split_bytes, block_lines):
+    """Have Spark divide small files the way it divides large ones."""
+    return settings(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.maxPartitionNum": 8,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": block_lines,
+        },
+    )
 
 
 def test_records_equal_those_of_the_csv_module(spark, data_dir, tmp_path):
@@ -22,13 +36,16 @@ def test_records_equal_those_of_the_csv_module(spark, data_dir, tmp_path):
     assert_rows(store.read(store.files()), records_in_load_order(data_dir))
 
 
-def test_files_may_be_larger_than_the_buffer(spark, awkward_dir, tmp_path):
+def test_files_may_be_divided_among_tasks(spark, awkward_dir, tmp_path):
     root = write_files(tmp_path / "odd [name] 100%", landed_texts(awkward_dir))
-    store = LandingStore(spark, root, buffer_bytes=1500)
-    assert_rows(store.read(store.files()), records_in_load_order(awkward_dir))
+    store = LandingStore(spark, root)
+    with cut_into(spark, split_bytes=20_000, block_lines=7):
+        records = store.read(store.files())
+    assert_rows(records, records_in_load_order(awkward_dir))
 
 
-def test_a_buffer_may_end_anywhere_in_a_record(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes, block_lines", [(18, 100), (1 << 20, 1), (1 << 20, 5)])
+def test_a_block_may_end_anywhere_in_a_record(spark, tmp_path, split_bytes, block_lines):
     records = 'u1,"é,\n""two""\r\n\nlines, and more than a piece"\r\n\r\n\ufeffu2,\n\n\nu3,"a\n"'
     texts = {
         f"{shift}.csv": f'{lead}"job_url",job_description,{"x" * shift}\r\n{records}{end}'
@@ -36,9 +53,61 @@ def test_a_buffer_may_end_anywhere_in_a_record(spark, tmp_path):
             product(["", "\ufeff", "\ufeff\r\n"], ["", "\n", "\r\n"])
         )
     }
-    store = LandingStore(spark, write_files(tmp_path, texts), buffer_bytes=18)
+    store = LandingStore(spark, write_files(tmp_path, texts))
+    with cut_into(spark, split_bytes, block_lines):
+        records = store.read(store.files())
+    assert_rows(records, [record for file in texts.items() for record in file_records(*file)])
+
+
+def test_any_run_of_quotes_and_line_ends_reads_as_in_the_csv_module(spark, tmp_path):
+    draw = random.Random(3)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", " ", "é"]
+    # The last line closes any open field, and leaves none open.
+    texts = {
+        f"{n}.csv": f'job_title,location\n{"".join(draw.choices(pieces, k=n))}\nend"'
+        for n in range(150)
+    }
+    store = LandingStore(spark, write_files(tmp_path, texts))
+    with cut_into(spark, split_bytes=1 << 20, block_lines=11):
+        records = store.read(store.files())
+    counts = Counter(r["file_path"] for file in texts.items() for r in file_records(*file))
+    assert_rows(records.groupBy("file_path").agg(F.max("row_in_file")), counts.items())
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    records = "".join(f'{n},"first\n\nline ""{n}""\r\n"\r\n' for n in range(1, 60_001))
+    store = LandingStore(spark, write_files(tmp_path, {"a.csv": f"job_url,location\n{records}"}))
+    assert scan_files(store.files(), "text").select("split").distinct().count() > 2
+    read = store.read(store.files()).select("row_in_file", "job_url", "location")
+    assert_rows(read, [(n, str(n), f'first\n\nline "{n}"\r\n') for n in range(1, 60_001)])
+
+
+def test_a_store_that_only_the_session_can_open(spark, awkward_dir, tmp_path, mount):
+    hidden = {name: "job_url\nu" for name in ("x/2024/1/2/_a.csv", "x/2024/1/3/.b.csv", "_y/c.csv")}
+    texts = landed_texts(awkward_dir) | hidden | {"x/2024/1/4/empty.csv": ""}
+    direct = LandingStore(spark, write_files(tmp_path / "landing", texts))
+    mounted = LandingStore(spark, f"{mount}/landing")
+    assert_rows(mounted.folders(), direct.folders().collect())
+    assert_rows(mounted.all_files().select(mounted.file_path()), zip(texts))
     expected = [record for file in texts.items() for record in file_records(*file)]
-    assert_rows(store.read(store.files()), expected)
+    assert_rows(mounted.read(mounted.files()), expected)
+    assert_rows(mounted.read(mounted.last_files()), direct.read(direct.last_files()).collect())
+
+    written = LandingStore(spark, f"{mount}/written")
+    written.write(postings(spark, {"job_url": "u"}), frame(spark, "job_boards", BOARDS))
+    assert_rows(written.read(written.files()).select("job_url"), [("u",)])
+
+
+def test_only_the_chosen_files_are_handed_to_the_scan(spark, tmp_path, mount):
+    write_files(tmp_path, {f"a/{name}": "job_url\nu" for name in ("9.csv", "10.csv", "z.txt")})
+    scan = scan_files(LandingStore(spark, mount).last_files(), "text")
+    assert scan.inputFiles() == [f"{mount}/a/9.csv"]
+
+
+def test_a_store_without_csv_files_gives_no_record(spark, tmp_path):
+    store = LandingStore(spark, str(tmp_path))
+    for rows in (store.read(store.files()), store.read(store.last_files()), store.inventory()):
+        assert_rows(rows, [])
 
 
 def test_load_order_is_by_board_then_path_then_row(spark, awkward_dir, tmp_path):
@@ -58,13 +127,15 @@ def test_last_file_of_each_folder(spark, awkward_dir, tmp_path):
     assert_rows(store.read(store.last_files()), expected)
 
 
-@pytest.mark.parametrize("buffer_bytes", [7, 1 << 20])
-def test_stray_quotes_are_ordinary_characters(spark, tmp_path, buffer_bytes):
+@pytest.mark.parametrize("block_lines", [1, 100])
+def test_stray_quotes_are_ordinary_characters(spark, tmp_path, block_lines):
     titles = ['24" monitor tester', "plain", "two\nlines", '5" disk tester', "last"]
     records = '24" monitor tester,u\nplain,u\n"two\nlines",u\n5" disk tester,u\nlast'
     text = f"job_title,job_url\n{records}"
-    store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}), buffer_bytes)
-    assert_rows(store.read(store.files()).select("row_in_file", "job_title"), enumerate(titles, 1))
+    store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}))
+    with cut_into(spark, 1 << 20, block_lines):
+        records = store.read(store.files())
+    assert_rows(records.select("row_in_file", "job_title"), enumerate(titles, 1))
 
 
 def test_every_name_is_read(spark, tmp_path):
@@ -86,7 +157,7 @@ def test_folders(spark, tmp_path):
         "b/2024/1/2/extra/more.csv": "abc",
         "b/loose.csv": "ab",
         "site=c%2Fd/year=2024/month=1/day=2/part.csv": "a",
-        "site=c%2Fd/year=2024/month=1/day=2/.part.csv.crc": "a",
+        "site=c%2Fd/year=2024/month=1/day=2/.part.csv.swp": "a",
         "_temporary/0/part.csv": "a",
         "d/_SUCCESS": "",
     }
@@ -167,4 +238,5 @@ def test_unwanted_folders_are_not_opened(spark, tmp_path):
         return folder != "a/2023"
 
     root = write_files(tmp_path, {"a/2023/1/2/x.csv": "", "a/2024/1/2/deep/y.csv": "y", "z": ""})
-    assert_rows(list_files(spark, root, is_wanted), [("a/2024/1/2/deep/y.csv", 1), ("z", 0)])
+    listed = list_files(spark, root, is_wanted).select("file_path", "length")
+    assert_rows(listed, [("a/2024/1/2/deep/y.csv", 1), ("z", 0)])

@@ -42,6 +42,19 @@ def exchanged_columns(rows) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def shuffled_rows(rows) -> int:
+    """How many rows the plan shuffled when it was collected."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
@@ -138,9 +151,11 @@ def test_a_role_view_reads_only_its_titles_and_only_once(spark, awkward_dir):
     assert "StringContains(job_title,Cloud)" in plan and plan.count("FileScan") == 1
 
 
-def test_only_the_names_of_landing_files_are_shuffled(spark, tmp_path):
-    store = LandingStore(spark, write_files(tmp_path, {"a.csv": "job_url\nu"}))
-    assert exchanged_columns(store.read(store.files())) == {"path"}
+def test_only_records_at_the_border_of_a_block_are_shuffled(spark, tmp_path):
+    text = "job_url,location\n" + 'u,"two\nlines"\n' * 6_000
+    store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}))
+    records = store.read(store.files())
+    assert len(records.collect()) == 6_000 and shuffled_rows(records) == 2
 
 
 def test_a_batch_reaches_only_its_own_members(spark, tmp_path):

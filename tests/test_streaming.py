@@ -1,7 +1,6 @@
 """Streams are stopped between arrivals that come out of order, and lose or double nothing."""
 
 from pathlib import Path
-from statistics import median_low
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -101,8 +100,7 @@ def test_link_fetches(spark, awkward_dir, tmp_path):
 
 def test_arriving_files_are_loaded_once(spark, awkward_dir, tmp_path):
     texts, checkpoint = landed_texts(awkward_dir), str(tmp_path / "checkpoint")
-    median_size = median_low(len(text.encode()) for text in texts.values())
-    store = LandingStore(spark, str(tmp_path / "landing"), buffer_bytes=median_size)
+    store = LandingStore(spark, str(tmp_path / "landing"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     loader = Loader.from_folder(warehouse, awkward_dir)
     for arrival in range(2):
