@@ -1,20 +1,25 @@
 """Finding search terms in titles and descriptions, and the boards' date filter."""
 
-import re
-from collections.abc import Sequence
+import math
+import string
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+from ahocorasick import Automaton
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from advertmart.functions.dates import start_of
 from advertmart.operators.adverts import dated_sightings
+from advertmart.operators.joins import union_by_name
 
-# Up to this many terms are built into the plan and tried one by one; more are joined.
-MAX_INLINE_TERMS = 200
+# The terms in one automaton: some 200,000 of usual length, for which a task needs up to 200 MB.
+TERM_BYTES_PER_SCAN = 4 << 20
 
-_NO_WORD_BEFORE, _NO_WORD_AFTER = "(?<![a-z0-9])", "(?![a-z0-9])"
-_MAX_ANCHOR_LENGTH = 4
+_WORD_CHARACTERS = frozenset(string.ascii_lowercase + string.digits)
 
 
 def recent_postings(postings: DataFrame, as_of: datetime, period: timedelta) -> DataFrame:
@@ -29,21 +34,27 @@ def find_terms(
     terms: DataFrame,
     keep: Sequence[str],
     whole_words: bool = False,
-    max_inline_terms: int = MAX_INLINE_TERMS,
+    bytes_per_scan: int = TERM_BYTES_PER_SCAN,
 ) -> DataFrame:
-    """``term`` and the ``keep`` columns, which identify a row, for each term in a row's text.
+    """``term`` and the ``keep`` columns, once for each distinct term in each row's text.
 
     Case does not matter and every character of a term is literal. With ``whole_words`` no ASCII
     letter or digit may touch the term.
+
+    An Aho-Corasick automaton finds all terms in one pass over a text, however many they are, and
+    no row is shuffled. What is broadcast stays bounded: each ``bytes_per_scan`` of terms has a scan
+    of its own.
     """
     needles = _distinct_terms(terms).withColumn("needle", F.lower("term"))
-    texts = rows.select(*keep, F.lower(text_column).alias("text"))
-    few = needles.take(max_inline_terms + 1)
-    if len(few) <= max_inline_terms:
-        found = _try_each(texts, few, whole_words)
-    else:
-        found = _join_on_anchors(texts, needles, whole_words)
-    return found.select("term", *keep).distinct()
+    scans = math.ceil((terms.agg(F.sum(F.octet_length("term"))).first()[0] or 1) / bytes_per_scan)
+
+    def scan(number: int) -> DataFrame:
+        own = needles.where(F.pmod(F.xxhash64("term"), scans) == number).collect()
+        automaton = rows.sparkSession.sparkContext.broadcast(_automaton(own))
+        found = _terms_in(F.lower(text_column), automaton, whole_words)
+        return rows.select(F.explode(found).alias("term"), *keep)
+
+    return union_by_name(map(scan, range(scans)))
 
 
 def monthly_term_demand(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -72,34 +83,29 @@ def _distinct_terms(terms: DataFrame) -> DataFrame:
     return terms.select("term").where("term != ''").distinct()
 
 
-def _try_each(texts: DataFrame, needles: Sequence[Row], whole_words: bool) -> DataFrame:
-    """No shuffle: the cheap substring test rules out most terms before any pattern is tried."""
-    text = F.col("text")
-
-    def term_if_found(term: str, needle: str) -> Column:
-        found = text.contains(needle)
-        if whole_words:
-            found &= text.rlike(_NO_WORD_BEFORE + re.escape(needle) + _NO_WORD_AFTER)
-        return F.when(found, term)
-
-    found = F.array(*(term_if_found(*needle) for needle in needles)).cast("array<string>")
-    return texts.withColumn("term", F.explode(F.array_compact(found)))
-
-
-def _join_on_anchors(texts: DataFrame, needles: DataFrame, whole_words: bool) -> DataFrame:
-    """Cut the texts into overlapping windows and equi-join on the first letters of each term."""
-    needles = needles.withColumn("anchor", F.left("needle", F.lit(_MAX_ANCHOR_LENGTH)))
-    longest, anchor_lengths = needles.agg(
-        F.max(F.length("needle")), F.collect_set(F.length("anchor"))
-    ).first()
-    start = _NO_WORD_BEFORE if whole_words else ""
-    windows = F.regexp_extract_all("text", F.lit(f"(?s){start}(?=(.{{1,{longest + 1}}}))."), 1)
-    anchors = F.array(*(F.left("window", F.lit(length)) for length in anchor_lengths))
-    found = (
-        texts.withColumn("window", F.explode(windows))
-        .withColumn("anchor", F.explode(anchors))
-        .join(needles, "anchor")
-        .where("startswith(window, needle)")
-    )
-    rest = F.expr("substr(window, length(needle) + 1)")
-    return found.where(rest.rlike(rf"\A{_NO_WORD_AFTER}")) if whole_words else found
+def _automaton(needles: Iterable[Row]) -> Automaton:
+    """Finds each needle, and gives its length and the terms that it is the lower case of."""
+    spellings, automaton = defaultdict(list), Automaton()
+    for term, needle in needles:
+        spellings[needle].append(term)
+    for needle, terms in spellings.items():
+        automaton.add_word(needle, (len(needle), terms))
+    automaton.make_automaton()
+    return automaton
+
+
+def _terms_in(lowered: Column, automaton: Broadcast, whole_words: bool) -> Column:
+    def terms_in(text: str) -> list[str]:
+        found, padded = set(), f" {text} "
+        for last, (length, terms) in automaton.value.iter(text) if automaton.value else ():
+            neighbours = padded[last + 1 - length], padded[last + 2]
+            if not whole_words or _WORD_CHARACTERS.isdisjoint(neighbours):
+                found.update(terms)
+        return sorted(found)
+
+    def search(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        found = pa.array(map(terms_in, distinct.dictionary.to_pylist()), pa.list_(pa.string()))
+        return found.take(distinct.indices)
+
+    return F.arrow_udf(search, "array<string>")(lowered)

@@ -131,9 +131,9 @@ def test_vacancy_groups(spark, data_dir):
     assert_rows(vacancy_groups(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_inline_terms", [100, 0])
+@pytest.mark.parametrize("bytes_per_scan", [1000, 5])
 @pytest.mark.parametrize("whole_words", [False, True])
-def test_terms_are_literal_whether_inlined_or_joined(spark, whole_words, max_inline_terms):
+def test_terms_are_literal_in_one_scan_or_many(spark, whole_words, bytes_per_scan):
     texts = [
         "SQL and sql",
         "NoSQL, JavaScript",
@@ -155,13 +155,24 @@ def test_terms_are_literal_whether_inlined_or_joined(spark, whole_words, max_inl
 
     rows = frame(spark, "id int, body string", enumerate(texts))
     term_rows = frame(spark, "search_terms", [(term,) for term in terms])
-    found = find_terms(rows, "body", term_rows, ["id"], whole_words, max_inline_terms)
+    found = find_terms(rows, "body", term_rows, ["id"], whole_words, bytes_per_scan)
     wanted = set(terms) - {""}
     assert_rows(
         found, [(t, n) for n, text in enumerate(texts) for t in wanted if mentions(text, t)]
     )
 
 
+def test_a_hundred_thousand_terms_match_as_by_brute_force(spark):
+    draw = random.Random(4)
+    terms = {"".join(draw.choices("abcÉ🚀 ", k=draw.randint(3, 14))) for _ in range(160_000)}
+    texts = ["".join(draw.choices("abCé🚀 ", k=120)) for _ in range(20)]
+    rows = frame(spark, "id int, body string", enumerate(texts))
+    found = find_terms(rows, "body", frame(spark, "search_terms", zip(terms)), ["id"])
+    lowered = list(enumerate(map(str.lower, texts)))
+    assert len(terms) > 100_000
+    assert_rows(found, [(t, n) for t in terms for n, text in lowered if t.lower() in text])
+
+
 def test_spellings_of_a_company_are_merged(spark):
     companies = {
         "Café Nord Ltd": [
