@@ -71,6 +71,15 @@ _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]++(?:;|(?!=))))", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
+# Some mistakes take quadratic work to mend. A page may cause so many steps for each character, and
+# some more; looking at an open element is one step and copying one is many.
+_STEPS_PER_CHARACTER = _STEPS_PER_COPY = 50
+_FREE_STEPS = 2_000_000
+
+
+class TangledPage(ValueError):
+    """Mending the page's markup would take work or memory out of all proportion to its size."""
+
 
 class Tag(NamedTuple):
     name: str
@@ -97,7 +106,7 @@ def _parse(read_tag: Callable[[str], Tag], html: str) -> Element:
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
     # Python refuses to read very long numbers. Eight digits are already beyond all characters.
     html = _LONG_NUMBER.sub(r"&#\1", html.replace("\0", ""))
-    tree, templates = _Tree(), 0
+    tree, templates = _Tree(_FREE_STEPS + _STEPS_PER_CHARACTER * len(html)), 0
     for text, source, _, _, content in _TEXT_AND_TAG.findall(html):
         if text and not templates:
             tree.add_flow_text(unescape(text))
@@ -131,13 +140,19 @@ def _decode_in_attribute(entity: re.Match) -> str:
 class _Tree:
     """The elements so far, the ``stack`` of open ones, and formatting that a block cut short."""
 
-    def __init__(self):
+    def __init__(self, steps: int):
+        self.steps_left = steps
         self.frame = {name: Element(name, {}) for name in ("html", "head", "body")}
         root, head, body = self.frame.values()
         root.children += head, body
         self.stack, self.open_counts = [root, head], Counter(html=1, head=1)
         self.interrupted, self.in_body = [], False
 
+    def spend(self, steps: int) -> None:
+        self.steps_left -= steps
+        if self.steps_left < 0:
+            raise TangledPage
+
     def start_tag(self, tag: Tag) -> None:
         name, is_open = tag.name, self.open_counts
         if name in self.frame:
@@ -177,6 +192,7 @@ class _Tree:
 
     def end_formatting(self, name: str) -> None:
         """Blocks that are still open inside the element move out of it, and keep a copy of it."""
+        self.spend(len(self.interrupted))
         for element in self.interrupted:
             if element.name == name:
                 self.interrupted.remove(element)
@@ -191,7 +207,7 @@ class _Tree:
                 self.close_nearest((name,), _SCOPE)
                 self.resume_formatting()
                 self.open(element)
-                self.open(formatting).children = element.children
+                self.open_copy(formatting).children = element.children
             else:
                 self.push(element)
         self.close_nearest((name,), _SCOPE)
@@ -231,7 +247,11 @@ class _Tree:
                 resumed.append(element)
         self.interrupted.clear()
         for element in reversed(resumed):
-            self.open(element)
+            self.open_copy(element)
+
+    def open_copy(self, element: Element) -> Element:
+        self.spend(_STEPS_PER_COPY + sum(len(k) + len(v) for k, v in element.attributes.items()))
+        return self.open(element)
 
     def open(self, like: Tag | Element) -> Element:
         element = Element(like.name, like.attributes)
@@ -259,10 +279,9 @@ class _Tree:
         """Where the innermost of ``names`` is open; 0 if none is open inside of ``scope``."""
         if any(map(self.open_counts.get, names)):
             for depth in range(len(self.stack) - 1, 0, -1):
-                if (name := self.stack[depth].name) in names:
-                    return depth
-                if name in scope:
-                    break
+                if (name := self.stack[depth].name) in names or name in scope:
+                    self.spend(len(self.stack) - depth)
+                    return depth if name in names else 0
         return 0
 
     def close_nearest(self, names: Collection[str], scope: Container[str]) -> bool:

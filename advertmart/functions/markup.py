@@ -5,11 +5,14 @@ from collections.abc import Callable, Collection, Iterable
 from functools import lru_cache
 from xml.sax.saxutils import escape, quoteattr
 
-from advertmart.functions.html_tree import HEADINGS, Element, page_parser, tag_names
+from advertmart.functions.html_tree import HEADINGS, Element, TangledPage, page_parser, tag_names
 
 # How text is read: all of it, or without scripts and in lines.
 RAW, VISIBLE = "raw", "visible"
 
+# Why a page was not read.
+EMPTY, TOO_DEEP, TOO_TANGLED = "empty", "too_deep", "too_tangled"
+
 # An attribute added to every element. It holds four numbers: the element's own in document order,
 # that of its last descendant, and the start and length of its part of the page's text. The page's
 # own names are all in lower case.
@@ -31,18 +34,29 @@ _NOT_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]")
 
 
 def tidy_pages(
-    pages: Iterable[tuple[str | None, str]], attributes: Collection[str] | None = None
+    pages: Iterable[tuple[str | None, str, int | None]], attributes: Collection[str] | None = None
 ) -> list[dict]:
-    """For each (html, text mode): ``xml`` with stamped elements, ``text``, ``hrefs`` by element.
+    """For each (html, text mode, depth limit): stamped ``xml``, ``text``, ``hrefs`` by element.
 
-    Given ``attributes``, the XML leaves out those that are not named. An empty page has no XML.
+    Given ``attributes``, the XML leaves out those that are not named. A page that is empty, nested
+    deeper than its limit or too tangled to mend has a ``fault`` instead.
     """
     parse = page_parser(None if attributes is None else {*attributes, "href"})
     xml_tag = lru_cache(maxsize=4096)(_xml_tag)
-    return [
-        _tidy(parse(html), mode == VISIBLE, xml_tag) if html else dict(xml=None, text="", hrefs=[])
-        for html, mode in pages
-    ]
+
+    def tidy(html: str | None, mode: str, max_depth: int | None) -> dict:
+        if not html:
+            return _unread(EMPTY)
+        try:
+            return _tidy(parse(html), mode == VISIBLE, max_depth, xml_tag)
+        except TangledPage:
+            return _unread(TOO_TANGLED)
+
+    return [tidy(*page) for page in pages]
+
+
+def _unread(fault: str) -> dict:
+    return {"xml": None, "text": "", "hrefs": [], "fault": fault}
 
 
 def _xml_tag(name: str, *attributes: tuple[str, str]) -> tuple[str, str]:
@@ -50,16 +64,21 @@ def _xml_tag(name: str, *attributes: tuple[str, str]) -> tuple[str, str]:
     return name if XML_NAME.fullmatch(name) else _RENAMED, "".join(written)
 
 
-def _tidy(root: Element, in_lines: bool, xml_tag: Callable[..., tuple[str, str]]) -> dict:
+def _tidy(
+    root: Element, in_lines: bool, max_depth: int | None, xml_tag: Callable[..., tuple[str, str]]
+) -> dict:
     """A start tag gets its slot filled when the element ends, for only then is its stamp known."""
     xml, texts, hrefs, text_length = [], [], [], 0
-    pending, muted = [root], False
+    pending, muted, depth = [root], False, 0
     while pending:
         node = pending.pop()
         if isinstance(node, str):
             xml.append(escape(node))
             text = "" if muted else node.replace("\n", " ") if in_lines else node
         elif isinstance(node, Element):
+            if depth == max_depth:
+                return _unread(TOO_DEEP)
+            depth += 1
             text = "\n" if in_lines and node.name in _LINE_BREAKING else ""
             muted = in_lines and node.name in ("script", "style")
             pending += (node, text, len(xml), len(hrefs), text_length), *reversed(node.children)
@@ -67,7 +86,7 @@ def _tidy(root: Element, in_lines: bool, xml_tag: Callable[..., tuple[str, str]]
             hrefs.append(node.attributes.get("href"))
         else:
             element, text, slot, number, offset = node
-            length, muted = text_length + len(text) - offset, False
+            length, muted, depth = text_length + len(text) - offset, False, depth - 1
             stamps = f'{STAMP}="{number} {len(hrefs) - 1} {offset + 1} {length}"'
             if element.name == "a" or "href" in element.attributes:
                 stamps += f' {CARD_LINK}="{number} {CARD_LINK}" {NEXT_LINK}="{number} {NEXT_LINK}"'
@@ -77,4 +96,4 @@ def _tidy(root: Element, in_lines: bool, xml_tag: Callable[..., tuple[str, str]]
         texts.append(text)
         text_length += len(text)
     well_formed = _NOT_IN_XML.sub("\N{REPLACEMENT CHARACTER}", "".join(xml))
-    return {"xml": well_formed, "text": "".join(texts), "hrefs": hrefs}
+    return {"xml": well_formed, "text": "".join(texts), "hrefs": hrefs, "fault": None}

@@ -19,21 +19,38 @@ _MAX_GROUPS = 9
 _QUOTED = re.compile(r"""'[^']*'|"[^"]*\"""")
 _OPERATOR = re.compile(r"//|::|[/\[(@*=<>|+!$]|(?<!\w)-|\s(?:and|or|div|mod)\s")
 _ATTRIBUTE_TEST = re.compile(r"(?:@|attribute\s*::)\s*(\*|node\s*\(|[\w.:-]+)")
+# What a predicate may hold, besides attributes, without taking the text of an element.
+_NO_ELEMENT = re.compile(
+    r"(?:last|position|name|local-name|true|false|text)\s*\(\s*\)|[\w-]+\s*\((?!\s*\))"
+    r"|(?<![\w.-])(?:and|or|mod|\d+)(?![\w.-])|[\s(),=!<>+-]"
+)
 
+# Java gathers an element's text by recursion, and an overflowing stack ends the executor. A stack
+# of the usual 1 MB holds several times this depth.
+MAX_TEXT_DEPTH = 2_000
 
-def parse_page(html: Column, text_mode: Column, paths: Iterable[str]) -> Column:
+
+def depth_limit(paths: Iterable[str]) -> Column:
+    """How deeply a page may nest for ``paths``; null unless one may test an element's text."""
+    return F.lit(MAX_TEXT_DEPTH if any(map(_may_test_text, paths)) else None).cast("int")
+
+
+def parse_page(html: Column, text_mode: Column, max_depth: Column, paths: Iterable[str]) -> Column:
     """The page in the form that the other functions here take. Give it a column of its own.
 
     Its elements have only the attributes that ``paths`` can see, which Spark then parses faster.
+    If it cannot be read, nothing matches and its field ``fault`` says why.
     """
     attributes = _attributes_in(paths)
 
-    def tidy(htmls: pa.Array, text_modes: pa.Array) -> pa.Array:
-        fields = {"xml": pa.string(), "text": pa.string(), "hrefs": pa.list_(pa.string())}
-        pages = tidy_pages(zip(htmls.to_pylist(), text_modes.to_pylist()), attributes)
-        return pa.array(pages, pa.struct(fields))
+    def tidy(htmls: pa.Array, text_modes: pa.Array, max_depths: pa.Array) -> pa.Array:
+        text = pa.string()
+        fields = {"xml": text, "text": text, "hrefs": pa.list_(text), "fault": text}
+        columns = (column.to_pylist() for column in (htmls, text_modes, max_depths))
+        return pa.array(tidy_pages(zip(*columns), attributes), pa.struct(fields))
 
-    return F.arrow_udf(tidy, "xml string, text string, hrefs array<string>")(html, text_mode)
+    schema = "xml string, text string, hrefs array<string>, fault string"
+    return F.arrow_udf(tidy, schema)(html, text_mode, max_depth)
 
 
 def first_matches(page: Column, paths: Sequence[str]) -> Column:
@@ -96,6 +113,13 @@ def _attributes_in(paths: Iterable[str]) -> set[str] | None:
     return None if wildcards else names
 
 
+def _may_test_text(path: str) -> bool:
+    """False only where it is certain that all predicates test attributes, positions or own text."""
+    syntax = _ATTRIBUTE_TEST.sub("0", _QUOTED.sub("0", path))
+    predicates = re.findall(r"\[([^\]]*)", syntax)
+    return bool(re.search(r"\bid\s*\(", syntax)) or any(_NO_ELEMENT.sub("", p) for p in predicates)
+
+
 def _stamp_part(stamp: Column, index: int) -> Column:
     return F.substring_index(F.substring_index(stamp, " ", index + 1), " ", -1).cast("int")
 

@@ -11,12 +11,16 @@ from advertmart.functions import xpath
 from advertmart.functions.markup import RAW, VISIBLE
 from advertmart.functions.text import NOT_FOUND, strip, tidy_lines
 from advertmart.functions.urls import resolve_url
+from advertmart.operators.joins import union_by_name
 from advertmart.operators.ordering import last_per_key
 from advertmart.schema import POSTING_FIELDS
 from advertmart.sources.boards import FIELD_SELECTORS, Board, extra_field_names
 
 PAGE_COLUMNS = ("page_id", "website_name", "url", "fetched_at")
 
+# Why a page was not read: 'empty', 'too_deep' for its selectors or 'too_tangled'; else null.
+PAGE_FAULT = "page_fault"
+
 # In ``page_links`` the link to the next result page has this position; cards count from 1.
 NEXT_PAGE = 0
 
@@ -56,10 +60,14 @@ def current_pages(pages: DataFrame) -> DataFrame:
 def extract_fields(
     pages: DataFrame, fields: Mapping[str, Selector], text_mode: str = RAW
 ) -> DataFrame:
-    """Replace ``html`` by one stripped column per selector, 'N/A' where it finds nothing."""
+    """Replace ``html`` by one stripped column per selector, 'N/A' where it finds nothing.
+
+    No page stops the job: one that cannot be read has only 'N/A', and a ``page_fault``.
+    """
     page, mode = F.col("_page"), F.lit(text_mode)
     paths = [f"{selector.path}/@{selector.attribute or 'href'}" for selector in fields.values()]
-    matched = pages.withColumn("_page", xpath.parse_page(F.col("html"), mode, paths)).withColumn(
+    parsed = xpath.parse_page(F.col("html"), mode, xpath.depth_limit(paths), paths)
+    matched = pages.withColumn("_page", parsed).withColumn(
         "_stamps", xpath.first_matches(page, [selector.path for selector in fields.values()])
     )
 
@@ -71,6 +79,7 @@ def extract_fields(
         return _or_not_found(strip(xpath.first_attribute(page, selector.path, selector.attribute)))
 
     values = {name: value(fields[name], F.col("_stamps")[n]) for n, name in enumerate(fields)}
+    values[PAGE_FAULT] = page["fault"]
     return matched.drop("html").withColumns(values).drop("_page", "_stamps")
 
 
@@ -80,7 +89,8 @@ def advert_records(
     """``page_id`` and a posting for every advert page of a known board. Also runs on streams.
 
     Text is read as each board's ``visible_text`` setting says, unless ``text_mode`` is given. Extra
-    fields follow the posting; they are null for the boards that do not name them.
+    fields follow the posting; they are null for the boards that do not name them. Last comes the
+    ``page_fault``, as in ``extract_fields``.
     """
 
     def mode_of(board: Board) -> Column:
@@ -91,7 +101,7 @@ def advert_records(
             return F.lit(None)
         return _field_text(page, F.col("_stamps")[board.fields.index(name)], mode)
 
-    page, paths = F.col("_page"), [path for board in boards for path in board.field_paths]
+    page = F.col("_page")
     mode = F.lit(text_mode) if text_mode else by_board(boards, mode_of, "string")
     stamps = by_board(boards, lambda b: xpath.first_matches(page, b.field_paths), "array<string>")
     fields = {
@@ -100,12 +110,11 @@ def advert_records(
     }
     extras = {n: by_board(boards, partial(extra, n), "string") for n in extra_field_names(boards)}
     return (
-        on_boards(pages, boards)
-        .withColumn("_page", xpath.parse_page(F.col("html"), mode, paths))
+        _parsed(pages, boards, mode, lambda board: board.field_paths)
         .withColumn("_stamps", stamps)
         .withColumns(fields | extras)
         .withColumnsRenamed({"url": "job_url", "fetched_at": "date_extracted"})
-        .select("page_id", *POSTING_FIELDS, *extras)
+        .select("page_id", *POSTING_FIELDS, *extras, PAGE_FAULT)
     )
 
 
@@ -116,25 +125,54 @@ def page_links(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     matching link of each card; a card without one, or whose link has no href, takes no position.
     """
     page, matches = F.col("_page"), F.col("_matches")
-    paths = [path for b in boards for path in (b.card_path, b.link_path, b.next_path)]
+    kept = (*PAGE_COLUMNS, PAGE_FAULT)
 
     def matches_on(board: Board) -> Column:
         return xpath.link_matches(page, board.card_path, board.link_path, board.next_path)
 
     hrefs = F.array_prepend(xpath.card_hrefs(page, matches), xpath.next_href(page, matches))
     return (
-        on_boards(pages, boards)
-        .withColumn("_page", xpath.parse_page(F.col("html"), F.lit(RAW), paths))
+        _parsed(pages, boards, F.lit(RAW), lambda b: (b.card_path, b.link_path, b.next_path))
         .withColumn("_matches", by_board(boards, matches_on, "array<string>"))
-        .select(*PAGE_COLUMNS, F.posexplode(hrefs).alias("position", "href"))
+        .select(*kept, F.posexplode(hrefs).alias("position", "href"))
         .withColumn("href", strip(F.col("href")))
-        .select(*PAGE_COLUMNS, "position", resolve_url(F.col("url"), F.col("href")).alias("link"))
+        .select(*kept, "position", resolve_url(F.col("url"), F.col("href")).alias("link"))
     )
 
 
 def card_links(links: DataFrame) -> DataFrame:
     """The rows of ``page_links`` that lead to adverts, with the link as ``job_url``."""
-    return links.where(F.col("position") > NEXT_PAGE).withColumnRenamed("link", "job_url")
+    cards = links.where(F.col("position") > NEXT_PAGE).drop(PAGE_FAULT)
+    return cards.withColumnRenamed("link", "job_url")
+
+
+def page_faults(
+    listing_pages: DataFrame, advert_pages: DataFrame, boards: Sequence[Board]
+) -> DataFrame:
+    """Each stored page of a known board that extraction cannot read, with its ``page_kind``."""
+    listings = page_links(listing_pages, boards).where(F.col("position") == NEXT_PAGE)
+    names = {"job_url": "url", "date_extracted": "fetched_at"}
+    adverts = advert_records(advert_pages, boards).withColumnsRenamed(names)
+    # A filter on the fault would be pushed down, and have every page parsed a second time.
+    if_faulty = F.explode(F.array_compact(F.array(PAGE_FAULT))).alias(PAGE_FAULT)
+    return union_by_name(
+        pages.select(F.lit(kind).alias("page_kind"), *PAGE_COLUMNS, if_faulty)
+        for kind, pages in {"listing": listings, "advert": adverts}.items()
+    )
+
+
+def _parsed(
+    pages: DataFrame,
+    boards: Sequence[Board],
+    text_mode: Column,
+    paths_of: Callable[[Board], Sequence[str]],
+) -> DataFrame:
+    """The boards' pages with ``_page``, prepared for each board's own paths, and any fault."""
+    max_depth = by_board(boards, lambda board: xpath.depth_limit(paths_of(board)), "int")
+    paths = [path for board in boards for path in paths_of(board)]
+    page = xpath.parse_page(F.col("html"), text_mode, max_depth, paths)
+    parsed = on_boards(pages, boards).withColumn("_page", page)
+    return parsed.withColumn(PAGE_FAULT, F.col("_page.fault"))
 
 
 def _is_on(boards: Sequence[Board]) -> Column:

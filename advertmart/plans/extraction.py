@@ -17,10 +17,12 @@ from advertmart.operators.crawl import (
 )
 from advertmart.operators.fetch_list import pages_to_fetch
 from advertmart.operators.pages import (
+    PAGE_FAULT,
     Selector,
     advert_records,
     card_links,
     extract_fields,
+    page_faults,
     page_links,
 )
 from advertmart.operators.quality import miss_rates
@@ -51,7 +53,7 @@ def _crawl(spark: SparkSession, data_dir: str, **options: bool) -> Crawl:
 
 def extract_advert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A posting from every stored advert page, in raw text, by its board's selectors."""
-    return _records(spark, data_dir, RAW)
+    return _records(spark, data_dir, RAW).drop(PAGE_FAULT)
 
 
 def extract_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,12 @@ def extract_fields_from_messy_html(
     return extract_fields(read_pages(spark, data_dir, "pages"), fields).select("page_id", *fields)
 
 
+def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages that yield no field and no link because they cannot be read, and why."""
+    pages = (read_pages(spark, data_dir, name) for name in ("listing_pages", "advert_pages"))
+    return page_faults(*pages, boards(spark, data_dir))
+
+
 def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute advert link of every card on the stored result pages, in page order."""
     pages = read_pages(spark, data_dir, "listing_pages")

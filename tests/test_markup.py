@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from advertmart.functions.markup import CARD_LINK, NEXT_LINK, RAW, STAMP, VISIBLE, tidy_pages
+from advertmart.functions.xpath import MAX_TEXT_DEPTH
 from advertmart.operators.pages import Selector, extract_fields
 from tests.support.tables import assert_rows, frame
 
@@ -37,7 +38,7 @@ FRAGMENTS = [
 
 
 def tidy(html, text_mode=RAW):
-    return tidy_pages([(html, text_mode)])[0]
+    return tidy_pages([(html, text_mode, None)])[0]
 
 
 @pytest.mark.parametrize(
@@ -121,7 +122,7 @@ def test_selectors_may_use_all_of_xpath(spark):
     html = "<dl><dt> Pay <dd>£1\x0b2<dt>Town<dd title=' T\n\tU '>🚀 York</dl>"
     result = extract_fields(frame(spark, "html string", [(html,)]), fields)
     found = ("£1\x0b2", "🚀 York", "Pay", "T\n\tU", "🚀 York", "N/A")
-    assert_rows(result, [(*found, *["£1\x0b2"] * 25)])
+    assert_rows(result, [(*found, *["£1\x0b2"] * 25, None)])
 
 
 def test_no_page_stops_the_job(spark):
@@ -133,7 +134,42 @@ def test_no_page_stops_the_job(spark):
         "".join(f"<p><b id={n}>x" for n in range(3_000)),
     ]
     rows = frame(spark, "html string", [(f"<h1>Title</h1>{page}",) for page in pages])
-    assert_rows(extract_fields(rows, {"title": Selector("//h1")}), [("Title",)] * len(pages))
+    assert_rows(extract_fields(rows, {"title": Selector("//h1")}), [("Title", None)] * len(pages))
+
+
+@pytest.mark.parametrize(
+    "path",
+    [
+        "//p[contains(., 'Next')]",
+        "//p[normalize-space()]",
+        "//p[span = 'Next']",
+        "//p[* != 1]",
+        "//p[@id or string-length(node()) > 0]",
+    ],
+)
+def test_a_page_too_deep_for_a_test_of_text_is_reported(spark, path):
+    pages = [(n, "<p>" + "<span>" * n + "Next") for n in (MAX_TEXT_DEPTH - 3, 100_000)]
+    found = extract_fields(frame(spark, "n int, html string", pages), {"next": Selector(path)})
+    assert_rows(found, [(pages[0][0], "Next", None), (100_000, "N/A", "too_deep")])
+
+
+def test_other_tests_take_a_page_of_any_depth(spark):
+    paths = ["//p[contains(@class, 'a') and not(@id)][last()]", "//p[text() = 'x']", "(//p)[1]"]
+    page = frame(spark, "html string", [("<p class=a>x" + "<span>" * 100_000 + "y",)])
+    found = extract_fields(page, {f"f{n}": Selector(path) for n, path in enumerate(paths)})
+    assert_rows(found, [("xy", "xy", "xy", None)])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        lambda n: "".join(f"<p><b id={number}>x" for number in range(n)),
+        lambda n: f"<p><b id={'x' * 50 * n}>" + "<p>x" * n,
+        lambda n: "<h1><table><td>" + "<span>" * 9 * n + "</h1>" * 9 * n,
+    ],
+)
+def test_markup_that_takes_quadratic_work_is_reported(page):
+    assert [tidy(page(size))["fault"] for size in (50, 2_000)] == [None, "too_tangled"]
 
 
 def test_fields_are_those_a_browser_shows_however_large_the_markup(spark):
