@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from advertmart.functions import salary, urls
 from advertmart.functions.text import is_marker
 from advertmart.operators.geocoding import geocode, geocode_by_words
+from advertmart.operators.similar_places import similar_places
 from advertmart.operators.terms import find_terms, recent_postings
 from advertmart.plans.inputs import MARKERS_SQL, WITH_INPUTS, clean_postings, raw_postings
 from advertmart.schema import POSTING, POSTING_FIELDS, TEXT_FIELDS, declared_width
@@ -160,3 +161,9 @@ FROM texts LEFT JOIN names ON name != '  ' AND contains(text, name)
 WHERE location IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY location
     ORDER BY strpos(text, name), length(name) DESC, priority NULLS LAST, place_id) = 1"""
+
+
+def match_similar_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct location with every place that it names, perhaps misspelled; the best first."""
+    locations = clean_postings(spark, data_dir).select("location").dropna().distinct()
+    return similar_places(locations, read_table(spark, data_dir, "gazetteer"))
