@@ -1,7 +1,9 @@
 """Streams are stopped between arrivals that come out of order, and lose or double nothing."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 
@@ -10,10 +12,10 @@ from advertmart.operators.star import denormalize
 from advertmart.plans.inputs import boards
 from advertmart.plans.loads import VALUE_COLUMNS
 from advertmart.schema import DIMENSIONS
-from advertmart.sources.landing import LandingStore
+from advertmart.sources.landing import FILE_SCHEMA, LandingStore
 from advertmart.sources.tables import INPUT_SCHEMAS, stream_table
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
-from advertmart.streaming.landing import load_arriving_files
+from advertmart.streaming.landing import FileLedger, load_arriving_files
 from advertmart.streaming.pages import AdvertRecords, LinkFetches
 from advertmart.streaming.postings import CurrentAdverts, DailyBoardCounts, RoleViewRows
 from advertmart.streaming.upsert import UpsertTable
@@ -29,6 +31,14 @@ def forget_last_commit(checkpoint):
         path.unlink()
 
 
+def wait_until(stream, condition):
+    """Let a stream run until ``condition`` holds, for two minutes at most, and stop it."""
+    try:
+        assert any(stream.awaitTermination(0.1) or condition() for _ in range(1200))
+    finally:
+        stream.stop()
+
+
 def drained(spark, job, data_dir, folder, *names):
     """Deliver the tables in two arrivals, and have the second one processed twice."""
     for arrival in range(2):
@@ -133,6 +143,41 @@ def test_files_with_hidden_names_arrive_once_even_on_their_own(spark, tmp_path):
     assert loaded == [sorted(names) for names in arrivals if names]
 
 
+def test_idle_triggers_list_nothing_more_and_write_no_ledger(spark, tmp_path, monkeypatch):
+    store = LandingStore(spark, write_files(tmp_path / "landing", {"a/1.csv": "job_url\nu"}))
+    listings, loader = Mock(wraps=store.files), Mock()
+    monkeypatch.setattr(store, "files", listings)
+    stream = load_arriving_files(store, loader, str(tmp_path / "checkpoint"), "50 milliseconds")
+    wait_until(stream, lambda: len(stream.recentProgress) > 4)
+    assert listings.call_count == loader.load_files.call_count == 1
+    assert [folder.name for folder in tmp_path.glob("checkpoint/ledger/*/*")] == ["0"]
+
+
+def test_a_running_stream_sweeps_up_hidden_and_mended_files(spark, tmp_path):
+    store = LandingStore(spark, write_files(tmp_path / "landing", {"cut.csv": "", "full.csv": "a"}))
+    loaded = []
+
+    def load_files(store, files, files_may_repeat):
+        loaded.extend(files.select(store.file_path(), "length").collect())
+        if len(loaded) == 2:
+            write_files(tmp_path / "landing", {"cut.csv": "abc", "_late.csv": "ab"})
+
+    loader, checkpoint = SimpleNamespace(load_files=load_files), str(tmp_path / "checkpoint")
+    stream = load_arriving_files(store, loader, checkpoint, "1 second", sweep_every=timedelta(0))
+    wait_until(stream, lambda: len(stream.recentProgress) > 2)
+    assert sorted(loaded) == [("_late.csv", 2), ("cut.csv", 0), ("cut.csv", 3), ("full.csv", 1)]
+
+
+def test_the_ledger_is_compacted(spark, tmp_path):
+    ledger = FileLedger(spark, str(tmp_path), compact_every=3)
+    files = [(f"{n}.csv", 1, n) for n in range(8)]
+    for file in files[:7]:
+        ledger.add(frame(spark, FILE_SCHEMA, [file]))
+    assert_rows(ledger.lacking(frame(spark, FILE_SCHEMA, files)), files[7:])
+    read = {"/".join(path.split("/")[-3:-1]) for path in ledger.table.read().inputFiles()}
+    assert read == {"snapshots/5", "changes/6"}
+
+
 def test_upserts_across_snapshots_and_repeats(spark, tmp_path):
     schema = "key string, version int, value string"
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], snapshot_every=2)
