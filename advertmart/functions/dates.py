@@ -23,6 +23,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def format_time(time: Column) -> Column:
+    """As 'yyyy-MM-dd HH:mm:ss' with six decimals."""
+    parts = F.split(time.cast("string"), r"\.")
+    return F.concat(parts[0], F.lit("."), F.rpad(F.ifnull(F.get(parts, 1), F.lit("")), 6, "0"))
+
+
 def day_of(time: Column) -> Column:
     return time.cast("date")
 

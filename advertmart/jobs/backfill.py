@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from advertmart.operators.joins import join_null_safe
 from advertmart.operators.keys import verify_keys
 from advertmart.operators.ordering import last_per_key
-from advertmart.operators.pages import advert_records
+from advertmart.operators.pages import PAGE_FAULT, advert_records
 from advertmart.operators.star import with_measures
 from advertmart.operators.validation import null_markers
 from advertmart.schema import DATE, FACT, POSTING, URL, WEBSITE, declared_width
 from advertmart.scratch import materialize
 from advertmart.sources.boards import Board
-from advertmart.sources.warehouse import Warehouse
+from advertmart.sources.warehouse import RowChange, Warehouse
 
 _SALARY = "salary_range"
 
@@ -25,18 +25,22 @@ def correct_salaries(
 ) -> DataFrame:
     """Read the salary of the board's facts from ``since`` on anew, each from its own page.
 
-    Amounts and flags follow the new text; a text that is too long changes nothing. All ids stay,
-    and only the files that hold a changed fact are rewritten. Returns ``unique_id``, ``old_salary``
-    and ``new_salary`` of those facts, so a second call returns no row.
+    Amounts and flags follow the new text; an unreadable page or too long a text changes nothing.
+    All ids stay, and only the board's files that hold a changed fact are rewritten. Returns
+    ``unique_id``, ``old_salary`` and ``new_salary`` of those facts. A second call finishes one that
+    stopped, and otherwise changes nothing and returns no row.
     """
+    warehouse.prepare()
     changes = materialize(_changes(warehouse, advert_pages, board, since, selector))
-    if file_names := changes.agg(F.collect_set("file_name")).first()[0]:
-        facts = warehouse.scan_files(FACT, file_names).join(changes, "unique_id", "left")
-        salary = F.expr(f"IF(file_name IS NULL, {_SALARY}, new_salary)")
-        warehouse.replace_files(FACT, file_names, with_measures(facts.withColumn(_SALARY, salary)))
-        warehouse.create_views()
+
+    def corrected(facts: DataFrame) -> DataFrame:
+        marked = changes.selectExpr("unique_id", "new_salary", "TRUE AS is_changed")
+        salary = F.expr(f"IF(is_changed, new_salary, {_SALARY})")
+        return with_measures(facts.join(marked, "unique_id", "left").withColumn(_SALARY, salary))
+
+    warehouse.change_rows({FACT: RowChange(changes, corrected)})
     verify_keys(warehouse.tables())
-    return changes.drop("file_name")
+    return changes.drop("file")
 
 
 def _changes(
@@ -47,14 +51,15 @@ def _changes(
     redesigned = replace(board, field_paths=tuple(paths.values()))
     page = [URL.field, DATE.field]
     records = advert_records(advert_pages.where(F.col("fetched_at") >= start), [redesigned])
-    salaries = null_markers(records.select(*page, "page_id", _SALARY), [_SALARY])
+    salaries = null_markers(records.select(*page, "page_id", PAGE_FAULT, _SALARY), [_SALARY])
     fitting = (
         last_per_key(salaries, page, ["page_id"])
+        .where(F.isnull(PAGE_FAULT))
         .where(f"(length({_SALARY}) > {declared_width(POSTING[_SALARY])}) IS NOT TRUE")
         .withColumnRenamed(_SALARY, "new_salary")
     )
 
-    facts = warehouse.scan(FACT).withColumn("file_name", F.col("_metadata.file_name"))
+    facts = warehouse.scan_with_file(FACT)
     wanted = {
         WEBSITE: F.col(WEBSITE.field) == board.name,
         DATE: F.col(DATE.field) >= start,
@@ -67,5 +72,5 @@ def _changes(
     return (
         join_null_safe(facts, fitting, page)
         .where(f"NOT new_salary <=> {_SALARY}")
-        .selectExpr("unique_id", f"{_SALARY} AS old_salary", "new_salary", "file_name")
+        .selectExpr("unique_id", f"{_SALARY} AS old_salary", "new_salary", "file")
     )

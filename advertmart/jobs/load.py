@@ -6,21 +6,23 @@ nothing, and a load that stopped halfway is finished by repeating it.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advertmart.filesystem import no_rows
 from advertmart.functions.identity import content_uuid
-from advertmart.jobs.reach import BatchReach
+from advertmart.jobs.reach import known_members, stored_fact_ids
 from advertmart.operators.geocoding import geocode
 from advertmart.operators.joins import union_by_name
-from advertmart.operators.keys import verify_new_facts
+from advertmart.operators.keys import primary_keys, verify_new_facts
 from advertmart.operators.members import (
-    dimension_keys,
     first_seen,
     highest_ids,
     keyed_postings,
@@ -43,7 +45,6 @@ from advertmart.schema import (
     DESCRIPTION,
     DIMENSIONS,
     FACT,
-    LANDING,
     LOCATION,
     POSTING_FIELDS,
     WEBSITE,
@@ -53,12 +54,14 @@ from advertmart.scratch import materialize, scratch_scope
 from advertmart.session import run_together
 from advertmart.sources.boards import extra_field_names, read_boards
 from advertmart.sources.landing import LandingStore, delivery_of
+from advertmart.sources.member_table import IdSummary
 from advertmart.sources.tables import read_table
-from advertmart.sources.warehouse import QUARANTINE, Warehouse
+from advertmart.sources.warehouse import DELIVERED_KEYS, DELIVERIES, QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
 _DELIVERY = "delivery"
+_KNOWN_SCHEMA = "dim_name string, member_key string, member_id bigint, date_uuid string"
 
 
 class LoadKind(Enum):
@@ -86,12 +89,15 @@ class Loader:
     A load is refused if one of its facts would point to a key that is null or that several
     dimension rows share. Set ``unrepaired`` for a warehouse that is known to hold such keys from
     earlier days; facts that get a null key are then reported in the log.
+
+    The landing table keeps a batch's extra fields, and its ``further_columns`` in the given types.
     """
 
     warehouse: Warehouse
     board_settings: DataFrame
     gazetteer: DataFrame
     unrepaired: bool = False
+    further_columns: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_folder(cls, warehouse: Warehouse, data_dir: str, unrepaired: bool = False) -> "Loader":
@@ -99,27 +105,34 @@ class Loader:
         read = partial(read_table, warehouse.spark, data_dir)
         return cls(warehouse, read("job_boards"), read("gazetteer"), unrepaired)
 
-    def load(self, batch: DataFrame, delivery: str | None = None) -> LoadKind:
+    def load(
+        self, batch: DataFrame, delivery: str | None = None, name: str | None = None
+    ) -> LoadKind:
         """Load postings that have a unique ``ingest_seq``, which sets the order of new ids.
 
         ``batch`` is read more than once, so it should come from a table. For ``delivery`` see
-        ``fact_rows``.
+        ``fact_rows``. The load can be withdrawn by its ``name``, by default its time.
         """
-        return self._load(batch, delivery, fact_id=None)
+        return self._load(batch, name, delivery)
 
     def append(self, batch: DataFrame) -> DataFrame:
         """Like ``load``, but add a fact for every accepted row, whether or not its like is stored.
 
         Returns the added facts as read back, with the ``ingest_seq`` of their rows. Their ids
-        follow from that and from the number of facts before them.
+        follow from that and from the number of rows ever stored or delivered before them.
         """
-        fact_id = content_uuid(F.lit(self.warehouse.scan(FACT).count()), F.col("ingest_seq"))
-        self._load(batch, None, fact_id)
+        earlier = (F.lit(self.warehouse.scan(name).count()) for name in (FACT, DELIVERIES))
+        fact_id = content_uuid(*earlier, F.col("ingest_seq"))
+        self._load(batch, fact_id=fact_id)
         rows = batch.select("ingest_seq", fact_id.alias("unique_id"))
         return rows.join(self.warehouse.scan(FACT), "unique_id")
 
     def load_files(
-        self, store: LandingStore, files: DataFrame, files_may_repeat: bool = False
+        self,
+        store: LandingStore,
+        files: DataFrame,
+        files_may_repeat: bool = False,
+        name: str | None = None,
     ) -> LoadKind:
         """Load landed files as one batch.
 
@@ -127,8 +140,17 @@ class Loader:
         has already delivered, so a file that was uploaded twice counts once.
         """
         with scratch_scope(self.warehouse.spark):
-            batch = _file_batch(store, files, self.board_settings, self._extra_fields())
-            return self.load(batch, _DELIVERY if files_may_repeat else None)
+            batch = _file_batch(store, files, self.board_settings, list(self._undeclared()))
+            return self.load(batch, _DELIVERY if files_may_repeat else None, name)
+
+    def add_to_star(self, batch: DataFrame, name: str | None = None) -> None:
+        """Like ``load``, for rows that all fit, but leave the landing table as it is."""
+        warehouse, summaries = self.warehouse, self.warehouse.prepare()
+        accepted = accepted_postings(batch, warehouse.posting_schema())
+        with scratch_scope(warehouse.spark):
+            facts = self._prepare_facts(accepted, next_load_kind(warehouse), summaries)
+            _deliver(warehouse, name, {FACT: facts})
+        warehouse.create_views()
 
     def with_attributes(self, dimension: Dimension, members: DataFrame) -> DataFrame:
         """Add what a dimension holds besides its id and value."""
@@ -138,64 +160,87 @@ class Loader:
             return with_website_url(members, self.board_settings)
         return date_rows(members) if dimension == DATE else members
 
-    def _extra_fields(self) -> list[str]:
-        return extra_field_names(read_boards(self.board_settings))
+    def _undeclared(self) -> dict[str, str]:
+        extras = extra_field_names(read_boards(self.board_settings))
+        return {**self.further_columns, **dict.fromkeys(extras, "string")}
 
-    def _load(self, batch: DataFrame, delivery: str | None, fact_id: Column | None) -> LoadKind:
+    def _load(
+        self,
+        batch: DataFrame,
+        name: str | None = None,
+        delivery: str | None = None,
+        fact_id: Column | None = None,
+    ) -> LoadKind:
         warehouse, spark = self.warehouse, self.warehouse.spark
-        kind = next_load_kind(warehouse)
+        kind, summaries = next_load_kind(warehouse), warehouse.prepare()
         log.info("Starting %s load into %s", kind.value, warehouse.path)
-        accepted = accepted_postings(batch)
-        extras = [name for name in self._extra_fields() if name in batch.columns]
+        accepted = accepted_postings(batch, warehouse.posting_schema())
+        undeclared = self._undeclared().items()
+        typed = {c: F.col(f"`{c}`").try_cast(to) for c, to in undeclared if c in batch.columns}
         with scratch_scope(spark):
-            facts, _ = run_together(
+            facts, misfits = run_together(
                 spark,
-                partial(self._prepare_facts, accepted, kind, delivery, fact_id),
-                partial(_quarantine, warehouse, batch),
+                partial(self._prepare_facts, accepted, kind, summaries, delivery, fact_id),
+                partial(_prepare_misfits, warehouse, batch),
             )
             log.info("Members are stored and keys are checked; adding the facts")
             run_together(
                 spark,
-                partial(warehouse.replace, LANDING, accepted, extras),
-                partial(warehouse.append, FACT, facts),
+                partial(warehouse.replace_landing, accepted.withColumns(typed), list(typed)),
+                partial(_deliver, warehouse, name, {FACT: facts, QUARANTINE: misfits}),
             )
         warehouse.create_views()
         log.info("Finished the load into %s", warehouse.path)
         return kind
 
     def _prepare_facts(
-        self, accepted: DataFrame, kind: LoadKind, delivery: str | None, fact_id: Column | None
+        self,
+        accepted: DataFrame,
+        kind: LoadKind,
+        summaries: Mapping[Dimension, IdSummary],
+        delivery: str | None = None,
+        fact_id: Column | None = None,
     ) -> DataFrame:
-        """Store the batch's new members and return its new facts, checked, as a scratch table."""
-        columns = ["ingest_seq", *POSTING_FIELDS, *filter(None, [delivery])]
-        keyed = materialize(keyed_postings(accepted.select(*columns)))
-        reach = BatchReach(self.warehouse, keyed)
-        members = split_members(self._assign_ids(keyed, reach, kind), DIMENSIONS)
+        """Store the batch's new members, and return all its facts, checked, with ``is_new``."""
+        spark, columns = self.warehouse.spark, ["ingest_seq", *POSTING_FIELDS, delivery]
+        keyed = materialize(keyed_postings(accepted.select(*filter(None, columns))))
+        numbered, known = self._assign_ids(keyed, kind, summaries)
+        members, highest = run_together(
+            spark,
+            partial(split_members, numbered, DIMENSIONS),
+            partial(highest_ids, numbered.where("is_new")),
+        )
 
-        lookups = {**members, DATE: with_date_uuids(members[DATE], reach.dates())}
+        lookups = {**members, DATE: with_date_uuids(members[DATE], known)}
+        stored = no_rows(spark, "unique_id string")
         if fact_id is not None:
             facts = with_measures(resolve_keys(keyed, lookups).withColumn("unique_id", fact_id))
-        elif kind is LoadKind.FIRST:
-            facts = fact_rows(keyed, lookups, delivery)
         else:
-            stored = reach.fact_ids(members[DATE]).distinct()
-            facts = fact_rows(keyed, lookups, delivery).join(stored, "unique_id", "left_anti")
+            facts = fact_rows(keyed, lookups, delivery)
+            if kind is LoadKind.INCREMENTAL:
+                stored = stored_fact_ids(self.warehouse, members[DATE])
         facts, *_ = run_together(
-            self.warehouse.spark,
-            partial(materialize, facts),
+            spark,
+            partial(materialize, _with_is_new(facts, stored)),
             *(partial(self._add_members, d, members[d], accepted) for d in DIMENSIONS),
         )
-        verify_new_facts(facts, reach.primary_keys(facts), self.unrepaired)
-        if self.unrepaired and (undated := facts.where("date_uuid IS NULL").count()):
-            log.warning("%d new facts point to stored dates that have no date_uuid", undated)
+        self._check_keys(facts.where("is_new"), lookups, summaries)
+
+        notes = ((self.warehouse.members(d), summaries[d].raised(highest, d)) for d in DIMENSIONS)
+        run_together(spark, *(partial(table.record, summary) for table, summary in notes))
         return facts
 
-    def _assign_ids(self, keyed: DataFrame, reach: BatchReach, kind: LoadKind) -> DataFrame:
+    def _assign_ids(
+        self, keyed: DataFrame, kind: LoadKind, summaries: Mapping[Dimension, IdSummary]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The batch's members with their ids, and the stored rows of those that are known."""
         seen = first_seen(keyed, DIMENSIONS)
         if kind is LoadKind.FIRST:
-            return number_members(seen)
-        stored = union_by_name(dimension_keys(self.warehouse.scan(d.table), d) for d in DIMENSIONS)
-        return merge_members(seen, reach.members(), highest_ids(stored))
+            return number_members(seen), no_rows(keyed.sparkSession, _KNOWN_SCHEMA)
+        seen = materialize(seen)
+        known = materialize(known_members(self.warehouse, seen))
+        highest = dict(item for summary in summaries.values() for item in summary.highest.items())
+        return merge_members(seen, known, highest), known
 
     def _add_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
         new = members.where("is_new")
@@ -203,6 +248,21 @@ class Loader:
             new = with_descriptions(new, accepted)
         self.warehouse.append(dimension.table, self.with_attributes(dimension, new))
 
+    def _check_keys(
+        self,
+        facts: DataFrame,
+        lookups: Mapping[Dimension, DataFrame],
+        summaries: Mapping[Dimension, IdSummary],
+    ) -> None:
+        """Where a dimension's keys were sound, only the batch's members have to be checked."""
+        tables = {dimension.table: members for dimension, members in lookups.items()}
+        if not self.unrepaired:
+            unsound = (d.table for d in DIMENSIONS if not summaries[d].is_sound)
+            tables |= {name: self.warehouse.scan(name) for name in unsound}
+        verify_new_facts(facts, primary_keys(tables), self.unrepaired)
+        if self.unrepaired and (undated := facts.where("date_uuid IS NULL").count()):
+            log.warning("%d new facts point to stored dates that have no date_uuid", undated)
+
 
 def fill_landing_table(
     warehouse: Warehouse,
@@ -215,12 +275,14 @@ def fill_landing_table(
 
     The star stays as it is.
     """
+    warehouse.prepare()
     with scratch_scope(warehouse.spark):
         batch = _file_batch(store, files, board_settings, columns)
+        accepted = accepted_postings(batch, warehouse.posting_schema())
         run_together(
             warehouse.spark,
-            partial(_quarantine, warehouse, batch),
-            partial(warehouse.replace, LANDING, accepted_postings(batch), columns),
+            lambda: _deliver(warehouse, None, {QUARANTINE: _prepare_misfits(warehouse, batch)}),
+            partial(warehouse.replace_landing, accepted, columns),
         )
 
 
@@ -231,10 +293,28 @@ def _file_batch(
     return batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
 
 
-def _quarantine(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Set misfits aside whole. A record is known by its origin and values, and kept once."""
+def _prepare_misfits(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The misfits, whole, with ``is_new``. A record is known by its origin and values."""
     origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
     record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
-    misfits = misfit_rows(batch).withColumn("record_id", record_id)
-    known = warehouse.scan(QUARANTINE).select("record_id")
-    warehouse.append(QUARANTINE, misfits.join(known, "record_id", "left_anti"))
+    misfits = misfit_rows(batch, warehouse.posting_schema()).withColumn("record_id", record_id)
+    return materialize(_with_is_new(misfits, warehouse.scan(QUARANTINE).select("record_id")))
+
+
+def _with_is_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    known = stored_keys.distinct().withColumn("is_new", F.lit(False))
+    return rows.drop("is_new").join(known, stored_keys.columns, "left").fillna({"is_new": True})
+
+
+def _deliver(warehouse: Warehouse, name: str | None, tables: Mapping[str, DataFrame]) -> None:
+    """Record that this load delivered all these rows, and only then store the new ones."""
+    name = name or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    keys = union_by_name(
+        rows.selectExpr(f"'{table}' AS table_name", f"{DELIVERED_KEYS[table]} AS row_id", "is_new")
+        for table, rows in tables.items()
+    )
+    run = {"load_name": F.lit(name), "run_id": F.lit(uuid.uuid4().hex)}
+    warehouse.append(DELIVERIES, keys.withColumns(run))
+    appends = (partial(warehouse.append, t, rows.where("is_new")) for t, rows in tables.items())
+    run_together(warehouse.spark, *appends)
+    log.info("Stored the load %s", name)

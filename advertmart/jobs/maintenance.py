@@ -1,28 +1,27 @@
 """Jobs on a warehouse that earlier loads left behind: repair it, extend it, or take it over."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.functions.dates import date_uuid
-from advertmart.functions.identity import compact_key
 from advertmart.jobs.load import Loader
 from advertmart.operators.members import (
-    dimension_keys,
     first_seen,
     highest_ids,
-    keyed_members,
     keyed_postings,
     merge_members,
     with_values,
 )
 from advertmart.operators.repair import id_changes, remap_facts, repaired_members
 from advertmart.operators.star import as_dimension, with_measures
-from advertmart.schema import DATE, DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, FACT, TEXT_DIMENSIONS
+from advertmart.schema import DATE, DIMENSIONS, FACT, TEXT_DIMENSIONS, Dimension
 from advertmart.scratch import materialize, read_split, scratch_scope
 from advertmart.session import run_together
-from advertmart.sources.key_export import KeyExport
+from advertmart.sources.key_export import KeyExport, date_table, member_table
+from advertmart.sources.member_table import MemberTable
 from advertmart.sources.tables import read_table, table_path, write_input_table
 
 ID_CHANGES = "id_changes"
@@ -48,34 +47,54 @@ def repair_export(export: KeyExport, target_dir: str) -> KeyExport:
 
 
 def upsert_members(postings: DataFrame, export_dir: str) -> DataFrame:
-    """Append the postings' new text values to the members in ``export_dir``; return those rows."""
-    spark = postings.sparkSession
-    stored = read_table(spark, export_dir, "stored_members")
-    batch = first_seen(keyed_postings(postings), TEXT_DIMENSIONS)
-    new = merge_members(batch, keyed_members(stored), highest_ids(stored)).where("is_new")
-    added = materialize(with_values(new, postings).select(*stored.columns))
-    write_input_table(added, export_dir, "stored_members", append=True)
+    """Append the postings' new text values to the members in ``export_dir``; return those rows.
+
+    The first call gives a plain table its digests and buckets. After that no stored value is read
+    and no stored row is shuffled.
+    """
+    table = member_table(postings.sparkSession, export_dir)
+
+    def rows_of(new: DataFrame) -> DataFrame:
+        return materialize(with_values(new, postings).select(*table.schema.names))
+
+    _, added = _upsert(table, keyed_postings(postings), TEXT_DIMENSIONS, rows_of)
     return added
 
 
 def upsert_dates(postings: DataFrame, export_dir: str) -> DataFrame:
     """Append the postings' new times to the dates in ``export_dir``; return every time's id."""
-    stored = dimension_keys(read_table(postings.sparkSession, export_dir, "stored_dates"), DATE)
-    merged = merge_members(first_seen(postings, [DATE]), stored, highest_ids(stored))
-    times = materialize(as_dimension(merged, DATE).select(DATE.field, DATE.id_column, "is_new"))
-    added = times.where("is_new").withColumn("date_uuid", date_uuid(F.col(DATE.field)))
-    write_input_table(added, export_dir, "stored_dates", append=True)
-    return times
+
+    def rows_of(new: DataFrame) -> DataFrame:
+        return as_dimension(new, DATE).withColumn("date_uuid", date_uuid(F.col(DATE.field)))
+
+    merged, _ = _upsert(date_table(postings.sparkSession, export_dir), postings, [DATE], rows_of)
+    return as_dimension(merged, DATE).select(DATE.field, DATE.id_column, "is_new")
 
 
 def adopt_export(export: KeyExport, loader: Loader) -> None:
     """Fill the loader's empty warehouse from an export, keeping every row and id as it is."""
     warehouse = loader.warehouse
-    if warehouse.stored_tables():
-        raise FileExistsError(f"{warehouse.path} already holds warehouse tables")
+    warehouse.require_empty()
     exported = export.tables()
     tables = {d.table: loader.with_attributes(d, exported[d.table]) for d in DIMENSIONS}
-    key = compact_key(F.col(DESCRIPTION.field))
-    tables[DESCRIPTION.table] = tables[DESCRIPTION.table].withColumn(DESCRIPTION_KEY, key)
     run_together(warehouse.spark, *(partial(warehouse.append, *table) for table in tables.items()))
     warehouse.append(FACT, with_measures(export.facts))
+
+
+def _upsert(
+    table: MemberTable,
+    keyed: DataFrame,
+    dimensions: Sequence[Dimension],
+    rows_of: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Store ``rows_of`` the new members. Returns all members with their ids, and those rows."""
+    table.rewrites().finish()
+    table.prepare()
+    summary, seen = table.summary(), materialize(first_seen(keyed, dimensions))
+    known = materialize(table.matching(seen, seen.count()))
+    merged = merge_members(seen, known, summary.highest)
+    new = merged.where("is_new")
+    added, highest = run_together(table.spark, partial(rows_of, new), partial(highest_ids, new))
+    table.append(added)
+    table.record(summary.raised(highest, *dimensions))
+    return merged, added

@@ -4,56 +4,45 @@ A warehouse is hundreds of times the size of a batch, and shuffling all its keys
 the cost of a load. Leaving out what cannot match changes no result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.operators.joins import near_times_of, possible_matches, union_by_name
-from advertmart.operators.keys import foreign_keys, primary_keys
-from advertmart.operators.members import dimension_keys, each_member
-from advertmart.schema import DATE, DIMENSIONS, FACT
+from advertmart.operators.joins import near_times_of, union_by_name
+from advertmart.operators.members import MEMBER
+from advertmart.schema import DATE, DIMENSIONS, FACT, Dimension
+from advertmart.session import run_together
 from advertmart.sources.warehouse import Warehouse
 
 
-class BatchReach:
-    """Reads, from the warehouse as it is at each call, at least the rows that ``batch`` can match.
+def known_members(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
+    """Each stored row of the members in ``seen``, with its ``member_id`` and any ``date_uuid``.
 
-    Dates and facts are stored in load order, so Parquet statistics skip the files of other times.
+    Each dimension is read once, where it lies. A file of dates holds the times of one load, so
+    Parquet statistics skip most of those.
     """
+    batch_rows = seen.count()
+
+    def look_up(dimension: Dimension) -> DataFrame:
+        own, is_near = seen.where(F.col("dim_name") == dimension.table), F.lit(True)
+        if dimension == DATE:
+            times = own.selectExpr(f"CAST(member_key AS timestamp_ntz) AS {DATE.field}")
+            is_near = near_times_of(times, DATE.field) | F.isnull(DATE.field)
+        return warehouse.members(dimension).matching(own, batch_rows, is_near)
+
+    found = run_together(warehouse.spark, *(partial(look_up, d) for d in DIMENSIONS))
+    return union_by_name(found).select(*MEMBER, "member_id", "date_uuid")
 
-    def __init__(self, warehouse: Warehouse, batch: DataFrame):
-        stored = warehouse.stored_tables()
-        self.warehouse, self.batch = warehouse, batch
-        self.is_empty = not any(d.table in stored for d in DIMENSIONS)
-        self.is_near = F.lit(True) if self.is_empty else near_times_of(batch, DATE.field)
-
-    def dates(self) -> DataFrame:
-        return self.warehouse.scan(DATE.table).where(self.is_near | F.isnull(DATE.field))
-
-    def members(self) -> DataFrame:
-        """Stored members, among them all that occur in the batch."""
-        tables = self._dimensions()
-        stored = union_by_name(dimension_keys(tables[d.table], d) for d in DIMENSIONS)
-        return self._narrowed(stored, self.batch.select(each_member(DIMENSIONS)))
-
-    def fact_ids(self, times: DataFrame) -> DataFrame:
-        """The ``unique_id`` of stored facts, among them all at the batch's date members ``times``.
-
-        The member for an unknown time is usually old, so it gets a range of ids to itself.
-        """
-        date_id = F.col(DATE.id_column)
-        known = times.where("NOT is_new").groupBy(F.isnull(DATE.field))
-        in_range = F.lit(False)
-        for _, lowest, highest in known.agg(F.min(date_id), F.max(date_id)).collect():
-            in_range |= date_id.between(lowest, highest)
-        return self.warehouse.scan(FACT).where(in_range).select("unique_id")
-
-    def primary_keys(self, facts: DataFrame) -> DataFrame:
-        """Keys of stored dimension rows, among them all that ``facts`` point to."""
-        return self._narrowed(primary_keys(self._dimensions()), foreign_keys(facts))
-
-    def _dimensions(self) -> dict[str, DataFrame]:
-        others = {d.table: self.warehouse.scan(d.table) for d in DIMENSIONS if d != DATE}
-        return {**others, DATE.table: self.dates()}
-
-    def _narrowed(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        return stored if self.is_empty else possible_matches(stored, keys)
+
+def stored_fact_ids(warehouse: Warehouse, times: DataFrame) -> DataFrame:
+    """The ``unique_id`` of stored facts, among them all at the batch's date members ``times``.
+
+    The member for an unknown time is usually old, so it gets a range of ids to itself.
+    """
+    date_id = F.col(DATE.id_column)
+    known = times.where("NOT is_new").groupBy(F.isnull(DATE.field))
+    in_range = F.lit(False)
+    for _, lowest, highest in known.agg(F.min(date_id), F.max(date_id)).collect():
+        in_range |= date_id.between(lowest, highest)
+    return warehouse.scan(FACT).where(in_range).select("unique_id")

@@ -5,18 +5,19 @@ and one numbering serve all seven. The key is the value as text, except that a d
 its digest: long texts stay where they are until a new member needs its value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.functions.identity import compact_key
+from advertmart.functions.identity import compact_key, row_digest
 from advertmart.functions.text import string_array
 from advertmart.operators.joins import fits_broadcast, join_null_safe, stack, union_by_name
 from advertmart.operators.ordering import number_rows
 from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, TEXT_DIMENSIONS, Dimension
 
 MEMBER = ("dim_name", "member_key")
+MEMBER_DIGEST = "member_digest"
 
 
 def keyed_postings(postings: DataFrame) -> DataFrame:
@@ -32,15 +33,23 @@ def keyed_members(members: DataFrame) -> DataFrame:
     return members.withColumn("member_key", key)
 
 
-def dimension_keys(table: DataFrame, dimension: Dimension) -> DataFrame:
-    """One dimension table as rows of ``dim_name``, ``member_key`` and ``member_id``."""
-    return table.selectExpr(
-        f"'{dimension.table}' AS dim_name",
-        f"string({dimension.key_column}) AS member_key",
-        f"{dimension.id_column} AS member_id",
+def as_members(dimension: Dimension, table: DataFrame) -> DataFrame:
+    """Add ``dim_name``, ``member_key`` and ``member_id`` to the rows of one dimension's table."""
+    value = F.col(dimension.field).cast("string")
+    return table.withColumns(
+        {
+            "dim_name": F.lit(dimension.table),
+            "member_key": compact_key(value) if dimension == DESCRIPTION else value,
+            "member_id": F.col(dimension.id_column),
+        }
     )
 
 
+def member_digest() -> Column:
+    """32 bytes that stand for a member. The null member has them too, so a plain join finds it."""
+    return F.unhex(row_digest(*map(F.col, MEMBER)))
+
+
 def each_member(dimensions: Sequence[Dimension]) -> Column:
     """For ``select`` on ``keyed_postings``: a row for the posting's member of each dimension."""
     return stack(*MEMBER, {d.table: f"string({d.key_column})" for d in dimensions})
@@ -58,17 +67,18 @@ def number_members(batch: DataFrame) -> DataFrame:
     return numbered.withColumn("is_new", F.lit(True))
 
 
-def highest_ids(stored: DataFrame) -> DataFrame:
-    """The ``highest`` id of each of the seven dimensions that has stored members."""
-    members = stored.where(F.col("dim_name").isin([dimension.table for dimension in DIMENSIONS]))
-    return members.groupBy("dim_name").agg(F.max("member_id").alias("highest"))
+def highest_ids(members: DataFrame) -> dict[str, int]:
+    """The highest id of each of the seven dimensions that has numbered ``members``."""
+    own = members.where(F.col("dim_name").isin([dimension.table for dimension in DIMENSIONS]))
+    return dict(own.groupBy("dim_name").agg(F.max("member_id")).dropna().collect())
 
 
-def merge_members(batch: DataFrame, stored: DataFrame, highest: DataFrame) -> DataFrame:
+def merge_members(batch: DataFrame, stored: DataFrame, highest: Mapping[str, int]) -> DataFrame:
     """Give the members from ``first_seen`` their ids in dimensions that already hold ``stored``.
 
     A known member takes the lowest id stored for it. The others are ``is_new`` and follow the
-    ``highest_ids`` in order of first appearance; gaps are never filled.
+    ``highest`` ids in order of first appearance; gaps are never filled. ``stored`` need only have
+    the rows of the batch's members.
     """
     matched = (
         union_by_name([batch, stored.select(*MEMBER, "member_id")])
@@ -156,10 +166,9 @@ def overlap_counts(
     )
 
 
-def _moved_above(members: DataFrame, highest: DataFrame) -> DataFrame:
-    moved = F.expr("member_id + coalesce(highest, 0)")
-    joined = members.join(F.broadcast(highest), "dim_name", "left")
-    return joined.withColumn("member_id", moved).drop("highest")
+def _moved_above(members: DataFrame, highest: Mapping[str, int]) -> DataFrame:
+    offsets = (F.when(F.col("dim_name") == name, offset) for name, offset in highest.items())
+    return members.withColumn("member_id", F.col("member_id") + F.coalesce(*offsets, F.lit(0)))
 
 
 def _is_description() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.functions.dates import calendar_flags, calendar_parts, date_uuid
+from advertmart.functions.dates import calendar_flags, calendar_parts, date_uuid, format_time
 from advertmart.functions.identity import content_uuid, row_digest
 from advertmart.functions.salary import employment_flags, salary_bounds
 from advertmart.operators.joins import join_null_safe, stack, union_by_name
@@ -37,12 +37,12 @@ def split_members(
 
 
 def date_rows(times: DataFrame) -> DataFrame:
-    """Rows of the date dimension for ids and their times. UUIDs are derived unless given."""
+    """Add the date dimension's columns to ids and their times. UUIDs are derived unless given."""
     time = F.col(DATE.field)
     columns = calendar_parts(time) | calendar_flags(time)
     if "date_uuid" not in times.columns:
         columns["date_uuid"] = date_uuid(time)
-    return times.withColumns(columns).select(*TABLES[DATE.table].names)
+    return times.withColumns(columns)
 
 
 def with_website_url(rows: DataFrame, board_settings: DataFrame) -> DataFrame:
@@ -50,16 +50,19 @@ def with_website_url(rows: DataFrame, board_settings: DataFrame) -> DataFrame:
     return rows.join(board_settings.select("website_name", "website_url"), "website_name", "left")
 
 
-def with_date_uuids(times: DataFrame, stored_dates: DataFrame) -> DataFrame:
-    """Add ``date_uuid`` to date members: derived for a new time, as stored for a known one."""
+def with_date_uuids(times: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``date_uuid`` to date members: derived for a new time, as stored for a known one.
+
+    ``stored`` has members of any dimension, the dates among them with their ``date_uuid``.
+    """
     member = [DATE.id_column, DATE.field]
     new = times.where("is_new").select(*member, date_uuid(F.col(DATE.field)).alias("date_uuid"))
     known = (
-        join_null_safe(stored_dates, times.where("NOT is_new"), member, "left_semi")
-        .groupBy(*member)
-        .agg(F.min("date_uuid").alias("date_uuid"))
+        stored.where(f"dim_name = '{DATE.table}' AND member_id IS NOT NULL")
+        .groupBy(F.col("member_key").cast("timestamp_ntz").alias(DATE.field))
+        .agg(F.min(F.struct("member_id", "date_uuid")).alias("lowest"))
     )
-    return new.unionByName(known)
+    return new.union(known.select("lowest.member_id", DATE.field, "lowest.date_uuid"))
 
 
 def resolve_keys(keyed: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -95,14 +98,14 @@ def fact_rows(
         copies = F.max("copies").alias("copies")
     sightings = keyed.groupBy(*_SIGHTING).agg(copies).withColumn("sighting", sighting_digest())
     facts = repeat_rows(resolve_keys(sightings, members), "copies", "copy", key="sighting")
-    return with_measures(facts.withColumn("unique_id", fact_id(F.col("sighting"), F.col("copy"))))
+    facts = facts.withColumn("unique_id", fact_id(F.col("sighting"), F.col("copy")))
+    return with_measures(facts).select(*TABLES[FACT].names)
 
 
 def with_measures(facts: DataFrame) -> DataFrame:
-    """The fact's columns, with the amounts and flags that follow from ``salary_range``."""
+    """Add the amounts and flags that follow from ``salary_range``."""
     salary = F.col("salary_range")
-    measures = salary_bounds(salary) | employment_flags(salary)
-    return facts.withColumns(measures).select(*TABLES[FACT].names)
+    return facts.withColumns(salary_bounds(salary) | employment_flags(salary))
 
 
 def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,15 +122,22 @@ def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
     return facts
 
 
-def member_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the text dimensions with ``fact_count``, the facts that point to its id."""
-    pointers = stack("dim_name", "member_id", {d.table: d.id_column for d in TEXT_DIMENSIONS})
+def member_usage(
+    tables: Mapping[str, DataFrame], dimensions: Sequence[Dimension] = TEXT_DIMENSIONS
+) -> DataFrame:
+    """Every row of these dimensions with ``fact_count``, the facts that point to its id."""
+    pointers = stack("dim_name", "member_id", {d.table: d.id_column for d in dimensions})
     counts = tables[FACT].select(pointers).groupBy("dim_name", "member_id").count()
     members = union_by_name(
-        tables[d.table].selectExpr(
-            f"'{d.table}' AS dim_name", f"{d.id_column} AS member_id", f"{d.field} AS member_value"
-        )
-        for d in TEXT_DIMENSIONS
+        tables[d.table]
+        .select(F.lit(d.table), d.id_column, value_as_text(d))
+        .toDF("dim_name", "member_id", "member_value")
+        for d in dimensions
     )
     used = members.join(counts, ["dim_name", "member_id"], "left")
     return used.selectExpr(*members.columns, "coalesce(count, 0) AS fact_count")
+
+
+def value_as_text(dimension: Dimension) -> Column:
+    value = F.col(dimension.field)
+    return format_time(value) if dimension == DATE else value

@@ -50,17 +50,20 @@ def fitting_rows(rows: DataFrame, schema: StructType = POSTING) -> DataFrame:
     return rows.where(~is_misfit(rows, schema)).withColumns(casts)
 
 
+def findings(rows: DataFrame, schema: StructType = POSTING) -> Column:
+    """A list of each of a row's values that does not fit, and why."""
+    listed = ", ".join(rule.finding for rule in _rules(rows, schema))
+    return F.expr(f"array_compact(array({listed}))")
+
+
 def misfit_rows(rows: DataFrame, schema: StructType = POSTING) -> DataFrame:
-    """The other rows, unchanged. ``misfits`` lists each value that does not fit, and why."""
-    findings = ", ".join(rule.finding for rule in _rules(rows, schema))
-    return rows.where(is_misfit(rows, schema)).selectExpr(
-        "*", f"array_compact(array({findings})) AS misfits"
-    )
+    """The rows that do not fit, unchanged, with their ``findings`` in ``misfits``."""
+    return rows.where(is_misfit(rows, schema)).select("*", findings(rows, schema).alias("misfits"))
 
 
-def accepted_postings(postings: DataFrame) -> DataFrame:
+def accepted_postings(postings: DataFrame, schema: StructType = POSTING) -> DataFrame:
     """The postings as the warehouse takes them: misfits left out and missing markers made null."""
-    return null_markers(fitting_rows(postings))
+    return null_markers(fitting_rows(postings, schema))
 
 
 def _retyped_fields(rows: DataFrame, schema: StructType) -> list[StructField]:

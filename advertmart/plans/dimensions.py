@@ -17,8 +17,8 @@ from advertmart.operators.star import as_dimension, date_rows, with_website_url
 from advertmart.plans.inputs import UUID_OF_HEX_SQL, WITH_INPUTS, clean_postings, raw_postings
 from advertmart.schema import DATE, TABLES, TEXT_DIMENSIONS, WEBSITE
 from advertmart.scratch import new_folder
-from advertmart.sources.key_export import KeyExport
-from advertmart.sources.tables import read_table, write_input_table
+from advertmart.sources.key_export import KeyExport, date_table, member_table
+from advertmart.sources.tables import read_table
 
 
 def build_text_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ SELECT dim_name, member_id, member_value, first_seq FROM batch_members"""
 def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: each distinct extraction time with calendar columns and a stable UUID."""
     members = number_members(first_seen(raw_postings(spark, data_dir), [DATE]))
-    return date_rows(as_dimension(members, DATE))
+    return date_rows(as_dimension(members, DATE)).select(*TABLES[DATE.table].names)
 
 
 BUILD_DATE_DIMENSION_SQL = f"""
@@ -88,7 +88,7 @@ unknown AS (
 def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored text dimensions, with the batch's new values appended under next ids."""
     copy = new_folder(spark, "export")
-    write_input_table(KeyExport.read(spark, data_dir).text_members(), copy, "stored_members")
+    member_table(spark, copy).create(KeyExport.read(spark, data_dir).text_members())
     before = read_table(spark, copy, "stored_members")
     added = upsert_members(clean_postings(spark, data_dir), copy)
     return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
@@ -105,7 +105,7 @@ FROM unknown"""
 def upsert_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each of the batch's times, after merging them into a copy of the stored dates."""
     copy = new_folder(spark, "export")
-    write_input_table(read_table(spark, data_dir, "stored_dates"), copy, "stored_dates")
+    date_table(spark, copy).create(read_table(spark, data_dir, "stored_dates"))
     return upsert_dates(raw_postings(spark, data_dir), copy)
 
 

@@ -9,8 +9,11 @@ from advertmart.operators.geocoding import count_near_places
 from advertmart.operators.terms import monthly_term_demand
 from advertmart.operators.validation import null_markers
 from advertmart.plans.inputs import WHITE_SPACE_SQL, WITH_INPUTS, clean_postings
+from advertmart.session import collect_at_most
 from advertmart.sources.tables import read_table
 
+MAX_ABBREVIATIONS = 10_000
+
 
 def role_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing seven-day counts of adverts for each role view."""
@@ -86,7 +89,8 @@ def resolve_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_employer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry of the boards' employer directories, its company, and how much that advertises."""
     entries = null_markers(read_table(spark, data_dir, "board_employers"), ["company_name"])
-    abbreviations = dict(read_table(spark, data_dir, "name_abbreviations").collect())
+    short_forms = read_table(spark, data_dir, "name_abbreviations")
+    abbreviations = dict(collect_at_most(short_forms, MAX_ABBREVIATIONS, "abbreviations"))
     return match_directory(entries, clean_postings(spark, data_dir), abbreviations)
 
 

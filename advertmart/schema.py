@@ -4,6 +4,7 @@ A text column carries its width, in code points, as field metadata. Spark does n
 ``operators.validation`` does, before anything is stored.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -33,6 +34,12 @@ def declared_width(field: StructField) -> int | None:
     return field.metadata.get("width")
 
 
+def with_widths(schema: StructType, widths: Mapping[str, int]) -> StructType:
+    """``schema`` with other ``widths`` for the text columns of those names."""
+    fields = (text_field(f.name, widths[f.name]) if f.name in widths else f for f in schema)
+    return StructType(list(fields))
+
+
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 

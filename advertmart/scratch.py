@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path that lasts until the enclosing ``scratch_scope`` ends, or else until Spark does."""
+    """A new path that lasts until the enclosing ``scratch_scope`` ends, or until Spark does."""
     scope = _scope_folder.get()
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from advertmart.schema import POSTING_FIELDS
+from advertmart.session import collect_at_most
+
+MAX_BOARDS = 100_000
 
 # The settings column that holds the selector of each field read from an advert page.
 FIELD_SELECTORS = {
@@ -41,7 +44,7 @@ class Board:
 
 def read_boards(settings: DataFrame) -> list[Board]:
     """One ``Board`` per row of a table shaped like ``job_boards``."""
-    return [_board(row.asDict()) for row in settings.collect()]
+    return [_board(row.asDict()) for row in collect_at_most(settings, MAX_BOARDS, "boards")]
 
 
 def extra_field_names(boards: Iterable[Board]) -> list[str]:

@@ -1,11 +1,14 @@
 """The warehouse as a folder with one Parquet table per subfolder."""
 
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -17,15 +20,40 @@ from advertmart.filesystem import (
     append_parquet,
     child_names,
     literal_path,
-    move_files,
     qualified,
+    read_note,
     read_or_empty,
+    write_note,
 )
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
-from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, LANDING, POSTING, TABLES, text_field
+from advertmart.schema import (
+    DIMENSIONS,
+    FACT,
+    LANDING,
+    LOCATION,
+    POSTING,
+    TABLES,
+    TEXT_FIELDS,
+    TITLE,
+    WEBSITE,
+    Dimension,
+    declared_width,
+    text_field,
+    with_widths,
+)
+from advertmart.session import collect_at_most, run_together
+from advertmart.sources.files import MAX_FILES_PER_SCAN, path_of
+from advertmart.sources.member_table import IdSummary, MemberTable
+from advertmart.sources.rewrites import Replacement, Rewrites, is_data
 
 QUARANTINE = "quarantine"
+# Rows of an imported warehouse that break its keys.
+IMPORT_QUARANTINE = "import_quarantine"
+# The facts and quarantined records that each run of a load delivered, stored already or not.
+DELIVERIES = "deliveries"
+DELIVERED_KEYS = {FACT: "unique_id", QUARANTINE: "record_id"}
+WITHDRAWALS = "withdrawals"
 
 _FINDING = (
     StructType()
@@ -35,10 +63,13 @@ _FINDING = (
     .add("declared_width", IntegerType())
 )
 
+
+def _texts(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 STORED_SCHEMAS = {
     **TABLES,
-    # The key is stored so that a load can match descriptions without reading the stored texts.
-    DESCRIPTION.table: StructType([*TABLES[DESCRIPTION.table], text_field(DESCRIPTION_KEY, 64)]),
     QUARANTINE: StructType(
         [
             text_field("record_id", 36),
@@ -50,67 +81,169 @@ STORED_SCHEMAS = {
             StructField("misfits", ArrayType(_FINDING)),
         ]
     ),
+    IMPORT_QUARANTINE: (
+        _texts("table_name", "key_value", "reason", "row_json").add("copies", LongType())
+    ),
+    DELIVERIES: _texts("load_name", "run_id", "table_name", "row_id").add("is_new", BooleanType()),
+    WITHDRAWALS: _texts("run_id"),
 }
 
+_DIMENSIONS = {dimension.table: dimension for dimension in DIMENSIONS}
+# A correction to one board then leaves the files of the others alone.
+_FOLDER_COLUMNS = {FACT: [WEBSITE.id_column]}
+# These dimensions hardly grow with the postings, and get a sixteenth of the buckets.
+_SMALL_DIMENSIONS = (TITLE, LOCATION, WEBSITE)
+
+
+class RowChange(NamedTuple):
+    """``affected`` has the ``file`` of each row to change; ``apply`` maps all rows in those."""
+
+    affected: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
-    """The nine tables and the quarantine under ``path``. One load may write to it at a time.
+    """The nine tables and their records under ``path``. One job may write to it at a time.
 
     With a ``database`` name, the tables and views are also entered in the catalog, where other
-    sessions find them.
+    sessions find them. A large dimension that is new gets so many ``buckets``, by default one for
+    each core; as many tasks then share a look-up in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.path = qualified(spark, path)
         self.database = database
+        self.buckets = buckets
+        self.rewrites = Rewrites(spark, self.path)
 
     def stored_tables(self) -> set[str]:
         """Which of the nine tables exist. Anything else in the folder is ignored."""
         return child_names(self.spark, self.path) & TABLES.keys()
 
+    def require_empty(self) -> None:
+        if self.stored_tables():
+            raise FileExistsError(f"{self.path} already holds warehouse tables")
+
     def scan(self, name: str) -> DataFrame:
-        """All stored columns of a table, as it is now. A table that does not exist is empty."""
-        return read_or_empty(self.spark, f"{self.path}/{name}", STORED_SCHEMAS[name])
+        """A table as it is now. One that does not exist is empty."""
+        schema = STORED_SCHEMAS[name]
+        return read_or_empty(self.spark, f"{self.path}/{name}", schema).selectExpr(*schema.names)
 
-    def scan_files(self, name: str, file_names: Collection[str]) -> DataFrame:
-        paths = (literal_path(f"{self.path}/{name}/{file_name}") for file_name in file_names)
-        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(*paths)
+    def scan_with_file(self, name: str) -> DataFrame:
+        """Like ``scan``, with the ``file`` that holds each row."""
+        is_stored = name in child_names(self.spark, self.path)
+        file = "_metadata.file_path" if is_stored else "string(NULL)"
+        return self.scan(name).withColumn("file", F.expr(file))
 
     def landing(self) -> DataFrame:
         """The landing table with the undeclared columns that its batch had."""
         return self.spark.read.parquet(literal_path(f"{self.path}/{LANDING}"))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The nine tables with their declared columns."""
-        return {name: self.scan(name).drop(DESCRIPTION_KEY) for name in TABLES}
+        """The nine tables with this warehouse's widths, and any undeclared landing columns."""
+        self.rewrites.require_finished()
+        tables, widths = {name: self.scan(name) for name in TABLES}, self._raised_widths()
+        if tables[LANDING].inputFiles():
+            tables[LANDING] = self.landing()
+        return {name: rows.to(with_widths(rows.schema, widths)) for name, rows in tables.items()}
+
+    def members(self, dimension: Dimension) -> MemberTable:
+        name, buckets = dimension.table, self.buckets or self.spark.sparkContext.defaultParallelism
+        if dimension in _SMALL_DIMENSIONS:
+            buckets = max(buckets // 16, 1)
+        return MemberTable.of(dimension, self.spark, f"{self.path}/{name}", TABLES[name], buckets)
+
+    def posting_schema(self) -> StructType:
+        """What a posting must fit to be loaded here."""
+        return with_widths(POSTING, self._raised_widths())
+
+    def raise_widths(self, widths: Mapping[str, int]) -> None:
+        """Let these posting fields be longer from now on. Stored values forbid lowering one."""
+        schema = self.posting_schema()
+        for name, width in widths.items():
+            if name not in TEXT_FIELDS or width < declared_width(schema[name]):
+                raise ValueError(f"the width of {name} cannot be raised to {width}")
+        write_note(self.spark, f"{self.path}/_widths.json", {**self._raised_widths(), **widths})
+
+    def prepare(self) -> dict[Dimension, IdSummary]:
+        """Make good what a stopped job left undone, and return the summary of each dimension.
+
+        Every job that writes starts with this. It also gives tables that were stored as plain
+        Parquet their buckets and folders.
+        """
+        self.rewrites.finish()
+        if plain := [n for n in child_names(self.spark, f"{self.path}/{FACT}") if _is_plain(n)]:
+            write = partial(self._append_plain, FACT, self.scan(FACT))
+            self.rewrites.apply({FACT: Replacement(plain, write)})
+        tables = [self.members(dimension) for dimension in DIMENSIONS]
+        for table in tables:
+            table.prepare()
+        return dict(zip(DIMENSIONS, run_together(self.spark, *(t.summary for t in tables))))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        append_parquet(rows.to(STORED_SCHEMAS[name]), f"{self.path}/{name}")
+        if name in _DIMENSIONS:
+            self.members(_DIMENSIONS[name]).append(rows)
+        else:
+            self._append_plain(name, rows, f"{self.path}/{name}")
 
-    def replace(self, name: str, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
-        """Store ``rows`` as the whole table, with any ``undeclared`` columns after its own."""
-        schema = StructType([*STORED_SCHEMAS[name], *(rows.schema[c] for c in undeclared)])
-        rows.to(schema).write.parquet(f"{self.path}/{name}", mode="overwrite")
+    def replace_landing(self, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
+        """Store ``rows`` as the landing table, with any ``undeclared`` columns after its own."""
+        schema = StructType([*POSTING, *(rows.schema[name] for name in undeclared)])
+        rows.to(schema).write.parquet(f"{self.path}/{LANDING}", mode="overwrite")
 
-    def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:
-        """Store ``rows``, which may be computed from some files of a table, in their place.
+    def change_rows(self, changes: Mapping[str, RowChange]) -> None:
+        """Rewrite just the files that hold affected rows, table by table in this order.
 
-        The old files move to a new folder in ``superseded`` only after the new ones are stored. A
-        stop in between therefore loses nothing, and the key check finds the doubled rows.
+        If that stops, nothing has changed or else ``rewrites.finish`` completes all of it.
         """
-        self.append(name, rows)
-        folder = f"{self.path}/superseded/{name}-{uuid.uuid4().hex}"
-        move_files(self.spark, {f"{self.path}/{name}/{n}": f"{folder}/{n}" for n in file_names})
+        plans = (partial(self._replacement, *change) for change in changes.items())
+        planned = zip(changes, run_together(self.spark, *plans))
+        if replacements := {name: replacement for name, replacement in planned if replacement}:
+            self.rewrites.apply(replacements)
+        self.create_views()
+
+    def compact_dimensions(self) -> None:
+        """Merge the files that loads have added. Given ``buckets``, also change to that number."""
+        self.prepare()
+        for table in map(self.members, DIMENSIONS):
+            table.compact(table.buckets if self.buckets else None)
+        self.create_views()
 
     def create_views(self) -> None:
         """Define the three role views over the tables as they are now."""
+        self.rewrites.require_finished()
         tables = {name: self.scan(name) for name in LISTED_TABLES}
         for view in ROLE_VIEWS:
             create_view(tables, view)
         if self.database:
             self._enter_in_catalog()
 
+    def _raised_widths(self) -> dict[str, int]:
+        return read_note(self.spark, f"{self.path}/_widths.json") or {}
+
+    def _append_plain(self, name: str, rows: DataFrame, path: str) -> None:
+        append_parquet(rows.to(STORED_SCHEMAS[name]), path, *_FOLDER_COLUMNS.get(name, ()))
+
+    def _replacement(self, name: str, change: RowChange) -> Replacement | None:
+        files = change.affected.select("file").distinct().select(path_of(F.col("file")))
+        paths = [path for (path,) in collect_at_most(files, MAX_FILES_PER_SCAN, "files to rewrite")]
+        if not paths:
+            return None
+        table = f"{self.path}/{name}"
+        reader = self.spark.read.schema(STORED_SCHEMAS[name]).option("basePath", table)
+        rows = change.apply(reader.parquet(*map(literal_path, paths)))
+        old_files = [path[len(table) + 1 :] for path in paths]
+        if name in _DIMENSIONS:
+            return self.members(_DIMENSIONS[name]).replacement(old_files, rows)
+        return Replacement(old_files, partial(self._append_plain, name, rows))
+
     def _enter_in_catalog(self) -> None:
         catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
@@ -123,3 +256,7 @@ class Warehouse:
         for view in ROLE_VIEWS:
             query = view_query(view).format(**names)
             self.spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {query}")
+
+
+def _is_plain(name: str) -> bool:
+    return is_data(name) and "=" not in name

@@ -12,6 +12,7 @@ from advertmart.schema import FACT
 from advertmart.sources.warehouse import Warehouse
 from tests.support.awkward import BOARDS
 from tests.support.tables import assert_rows, write_tables
+from tests.support.warehouses import stop_at_move
 
 SITE = "https://jobs.example/"
 MARCH, APRIL = datetime(2024, 3, 5), datetime(2024, 4, 1)
@@ -116,8 +117,53 @@ def test_salaries_are_corrected_in_place_and_once(spark, folder, tmp_path, capsy
         ],
     )
     warehouse = str(tmp_path / "warehouse")
-    files = set(Path(warehouse, FACT).iterdir())
+    files = set(Path(warehouse, FACT).rglob("*"))
     correction = ["--board", "one", "--since", "2024-04-01", "--selector", "//b"]
     assert main(["backfill", "--data", folder, "--warehouse", warehouse, *correction]) == 0
     assert capsys.readouterr().out == "0 facts corrected\n"
-    assert set(Path(warehouse, FACT).iterdir()) == files
+    assert set(Path(warehouse, FACT).rglob("*")) == files
+
+
+def test_a_stopped_correction_is_finished_by_the_next(spark, folder, tmp_path, monkeypatch):
+    warehouse = str(tmp_path / "warehouse")
+    stop_at_move(monkeypatch, lambda path: f"{warehouse}/{FACT}" in path)
+    with pytest.raises(OSError):
+        redesigns.backfill_after_board_redesign(spark, folder, "one", APRIL, "//b")
+    correction = ["--board", "one", "--since", "2024-04-01", "--selector", "//b"]
+    assert main(["backfill", "--data", folder, "--warehouse", warehouse, *correction]) == 0
+    salaries = Warehouse(spark, warehouse).scan(FACT).groupBy("salary_range").count()
+    assert_rows(salaries, [("£5 - £7 an hour", 2), ("Permanent", 3), (None, 2)])
+    rewritten = {file.parent.name for file in Path(warehouse, "_superseded").rglob("*.parquet")}
+    assert rewritten == {"website_name_id=1"}
+
+
+def test_each_publication_has_the_extra_fields_of_its_boards(spark, tmp_path):
+    extras = {"one": {"duties": "//ol", "absent": "//i"}, "two": {"duties": "//ol", "note": "//b"}}
+    data = write_tables(tmp_path, **TABLES)
+    values = redesigns.publish_extra_board_fields(spark, data, None, extras, first_board="two")
+    assert_rows(
+        values.drop("job_url"),
+        [
+            (1, 3, 1, "duties", "x\ny", "two"),
+            (1, 3, 1, "note", "other board", "two"),
+            *((2, 1, n, "duties", "xy" if n < 6 else None, "one") for n in range(1, 7)),
+            *((2, 1, n, "absent", None, "one") for n in range(1, 7)),
+        ],
+    )
+
+
+def test_unreadable_pages_are_listed_and_stop_no_other(spark, tmp_path):
+    deep = advert("Deep", "", "") + "<p>" + "<span>" * 100_000
+    by_text = dict.fromkeys(("next_xpath", "company_xpath"), "//p[contains(., 'Next')]")
+    tables = {
+        "job_boards": [BOARDS[0] | by_text, BOARDS[1]],
+        "listing_pages": pages(("one", "p1", MARCH, deep), ("two", "p1", MARCH, None)),
+        "advert_pages": pages(("one", "a", MARCH, deep), ("two", "a", MARCH, deep)),
+    }
+    data = write_tables(tmp_path, **tables)
+    assert_rows(
+        extraction.unreadable_pages(spark, data).select("page_kind", "page_id", "page_fault"),
+        [("listing", 0, "too_deep"), ("listing", 1, "empty"), ("advert", 0, "too_deep")],
+    )
+    titles = extraction.extract_advert_records(spark, data).select("page_id", "job_title")
+    assert_rows(titles, [(0, "N/A"), (1, "Deep")])

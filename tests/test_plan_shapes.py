@@ -5,19 +5,22 @@ from datetime import datetime
 
 import pytest
 
-from advertmart.jobs.reach import BatchReach
+from advertmart.jobs.reach import known_members
 from advertmart.operators import joins
 from advertmart.operators.crawl import with_postings
-from advertmart.operators.members import keyed_postings, with_descriptions
+from advertmart.operators.members import first_seen, keyed_postings, with_descriptions
 from advertmart.operators.pages import advert_records, card_links, page_links
 from advertmart.operators.repair import mark_repeats, remap_facts
 from advertmart.operators.star import resolve_keys
 from advertmart.plans.catalogue import QUERIES
 from advertmart.plans.inputs import boards
-from advertmart.schema import COMPANY, DATE, DIMENSIONS
+from advertmart.schema import COMPANY, DATE, DIMENSIONS, TEXT_DIMENSIONS, TEXT_FIELDS
+from advertmart.scratch import materialize
+from advertmart.sources import member_table
 from advertmart.sources.landing import LandingStore
 from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import Warehouse
+from tests.support.plans import exchanged_columns, plan_of, shuffled_rows
 from tests.support.tables import assert_rows, frame, postings, settings, write_files
 
 # Makes Spark treat a few kilobytes the way it treats gigabytes.
@@ -30,31 +33,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-
-
-def exchanged_columns(rows) -> set[str]:
-    """The columns that the plan shuffles or broadcasts."""
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    plan = explain(rows._jdf.queryExecution(), "formatted")
-    inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
-
-
-def shuffled_rows(rows) -> int:
-    """How many rows the plan shuffled when it was collected."""
-
-    def below(node) -> int:
-        name, children = node.nodeName(), node.children()
-        if name.endswith("QueryStage"):
-            return below(node.plan())
-        own = node.longMetric("shuffleRecordsWritten").value() if name == "Exchange" else 0
-        return own + sum(below(children.apply(n)) for n in range(children.size()))
-
-    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
-
-
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
@@ -97,7 +75,7 @@ def test_repair_splits_a_frequent_value_and_a_frequent_id(skewed):
 @pytest.mark.parametrize(
     "name",
     """advert_lifetimes adverts_near_places board_overlap company_profiles cross_board_vacancies
-    geocode_free_text match_search_terms role_demand_by_day salary_bounds top_hiring_companies
+    geocode_free_text role_demand_by_day salary_bounds top_hiring_companies
     weekly_advert_turnover""".split(),
 )
 def test_reports_skip_descriptions_python_and_nested_loops(spark, awkward_dir, name):
@@ -106,6 +84,13 @@ def test_reports_skip_descriptions_python_and_nested_loops(spark, awkward_dir, n
     assert not re.search("job_description|Python|Cartesian|NestedLoop", plan)
 
 
+def test_terms_are_matched_where_the_titles_are_read(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = plan_of(QUERIES["match_search_terms"](spark, awkward_dir))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert not re.search("job_description|Exchange|Join", plan)
+
+
 def test_the_date_filter_reaches_the_files(spark, awkward_dir):
     plan = plan_of(QUERIES["filter_recent_postings"](spark, awkward_dir))
     assert "GreaterThanOrEqual(date_extracted" in plan
@@ -158,17 +143,22 @@ def test_only_records_at_the_border_of_a_block_are_shuffled(spark, tmp_path):
     assert len(records.collect()) == 6_000 and shuffled_rows(records) == 2
 
 
-def test_a_batch_reaches_only_its_own_members(spark, tmp_path):
-    warehouse, days = Warehouse(spark, str(tmp_path)), [datetime(2024, 1, n) for n in (1, 2, 3)]
-    for dimension, kind, values in (
-        (COMPANY, "string", ["A", "B", None]), (DATE, "timestamp_ntz", days)
-    ):
-        schema = f"{dimension.id_column} bigint, {dimension.field} {kind}"
-        warehouse.append(dimension.table, frame(spark, schema, enumerate(values, 1)))
-    late = keyed_postings(postings(spark, *({"date_extracted": day} for day in days[::2])))
-    assert_rows(BatchReach(warehouse, late).dates().select(DATE.id_column), [(1,), (3,)])
-    batch = postings(spark, {"company_name": "A", "date_extracted": days[1]}, {})
-    reach = BatchReach(warehouse, keyed_postings(batch))
-    assert_rows(reach.dates().select(DATE.field), [(days[1],)])
-    members = reach.members().select("dim_name", "member_id")
-    assert_rows(members, [(COMPANY.table, 1), (COMPANY.table, 3), (DATE.table, 2)])
+@pytest.mark.parametrize("rows_per_bucket, join", [(100, "ShuffledHash"), (0, "SortMerge")])
+def test_a_batch_goes_to_the_stored_members(spark, tmp_path, monkeypatch, rows_per_bucket, join):
+    monkeypatch.setattr(member_table, "BROADCAST_ROWS", rows_per_bucket)
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    days, texts = [datetime(2024, 1, n) for n in (1, 2, 3)], ["A" * 70, "B", None]
+    for d in DIMENSIONS:
+        kind, values = ("timestamp_ntz", days) if d == DATE else ("string", texts)
+        rows = frame(spark, f"{d.id_column} bigint, {d.field} {kind}", enumerate(values, 1))
+        warehouse.append(d.table, rows)
+    batch = postings(spark, dict.fromkeys(TEXT_FIELDS, texts[0]) | {DATE.field: days[1]}, {})
+    seen = materialize(first_seen(keyed_postings(batch), DIMENSIONS))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "5000"}):
+        known = known_members(warehouse, seen).select("dim_name", "member_id")
+        found = [(d.table, member_id) for d in TEXT_DIMENSIONS for member_id in (1, 3)]
+        assert_rows(known, [*found, (DATE.table, 2)])
+        plan = plan_of(known)
+    assert plan.count("Bucketed: true") == plan.count(f"{join}Join") == len(DIMENSIONS)
+    assert shuffled_rows(known) == seen.count()
+    assert "job_description:" not in plan and "GreaterThanOrEqual(date_extracted" in plan
