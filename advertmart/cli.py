@@ -15,7 +15,10 @@ from advertmart.jobs.backfill import correct_salaries
 from advertmart.jobs.end_to_end import extract_and_load
 from advertmart.jobs.load import IncompleteWarehouse, Loader
 from advertmart.jobs.maintenance import adopt_export, repair_export
+from advertmart.jobs.release import release_quarantine
+from advertmart.jobs.sql_import import import_warehouse
 from advertmart.jobs.upload import upload_files
+from advertmart.jobs.withdrawal import load_history, withdraw_load
 from advertmart.operators.keys import KeyViolation, verify_keys
 from advertmart.operators.views import ROLE_VIEWS
 from advertmart.plans.catalogue import QUERIES
@@ -25,6 +28,7 @@ from advertmart.sources.catalog import WRITE_MODES
 from advertmart.sources.jdbc import SqlDatabase
 from advertmart.sources.key_export import KeyExport
 from advertmart.sources.landing import LandingStore
+from advertmart.sources.rewrites import UnfinishedRewrite
 from advertmart.sources.tables import read_pages, read_table
 from advertmart.sources.warehouse import STORED_SCHEMAS, Warehouse
 from advertmart.streaming.landing import load_arriving_files
@@ -32,6 +36,8 @@ from advertmart.streaming.landing import load_arriving_files
 # Credentials are taken from the environment so that they stay out of process listings.
 CREDENTIAL_VARIABLES = {"user": "ADVERTMART_DB_USER", "password": "ADVERTMART_DB_PASSWORD"}
 
+_REFUSALS = KeyViolation, IncompleteWarehouse, UnfinishedRewrite, FileExistsError, FileNotFoundError
+
 _OPTIONS = {
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
     "landing": {"help": "landing folder with CSV files at any depth"},
@@ -41,6 +47,9 @@ _OPTIONS = {
     "day": {"type": date.fromisoformat, "nargs": "+", "help": "load only these run days"},
     "last_only": {"action": "store_true", "help": "read only the last CSV file of each folder"},
     "unrepaired": {"action": "store_true", "help": "accept repeated ids in the stored dimensions"},
+    "load_name": {"help": "the name by which a load is listed and withdrawn"},
+    "buckets": {"type": int, "help": "number of buckets for each large dimension"},
+    "width": {"nargs": 2, "action": "append", "metavar": ("FIELD", "WIDTH"), "help": "new width"},
     "checkpoint": {"help": "folder where the stream records its progress"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
     "target": {"help": "new folder for the result"},
@@ -89,15 +98,18 @@ def load(
     last_only: bool = False,
     unrepaired: bool = False,
     database: str | None = None,
+    load_name: str | None = None,
 ) -> None:
     """Load a landing folder or, without one, the table job_postings."""
     loader = Loader.from_folder(Warehouse(spark, warehouse, database), data, unrepaired)
     if landing:
         store = LandingStore(spark, landing)
-        loader.load_files(store, store.last_files(day) if last_only else store.files(day))
+        files = store.last_files(day) if last_only else store.files(day)
+        loader.load_files(store, files, name=load_name)
     else:
         postings = read_table(spark, data, "job_postings")
-        loader.load(postings.where(postings.load_date.isin(day)) if day else postings)
+        batch = postings.where(postings.load_date.isin(day)) if day else postings
+        loader.load(batch, name=load_name)
     _print_sizes(loader.warehouse)
 
 
@@ -123,6 +135,38 @@ def check(spark: SparkSession, warehouse: str) -> None:
     _print_sizes(stored)
 
 
+def history(spark: SparkSession, warehouse: str, target: str | None = None) -> None:
+    """Print the latest loads with what they delivered, or write all of them as Parquet."""
+    loads = load_history(_existing(spark, warehouse))
+    _deliver(loads.orderBy("load_name", ascending=False), target)
+
+
+def withdraw(spark: SparkSession, warehouse: str, load_name: str) -> None:
+    """Take out what only one load delivered, and the members that are then unused."""
+    stored = _existing(spark, warehouse)
+    if not withdraw_load(stored, load_name):
+        raise FileNotFoundError(f"no load named {load_name} in {warehouse}")
+    _print_sizes(stored)
+
+
+def release(
+    spark: SparkSession,
+    data: str,
+    warehouse: str,
+    width: list[tuple[str, str]],
+    load_name: str | None = None,
+) -> None:
+    """Raise the widths of posting fields and load the quarantined rows that then fit."""
+    loader = Loader.from_folder(_existing(spark, warehouse), data)
+    count = release_quarantine(loader, {name: int(value) for name, value in width}, load_name)
+    print(f"{count:,} rows released")
+
+
+def compact(spark: SparkSession, warehouse: str, buckets: int | None = None) -> None:
+    """Merge the files of the dimensions, and perhaps change their number of buckets."""
+    _existing(spark, warehouse, buckets).compact_dimensions()
+
+
 def repair(spark: SparkSession, data: str, target: str) -> None:
     """Write a copy of the stored_ tables without repeated members or gaps in the ids."""
     repair_export(KeyExport.read(spark, data), target)
@@ -135,6 +179,13 @@ def adopt(spark: SparkSession, data: str, warehouse: str, export: str | None = N
     _print_sizes(loader.warehouse)
 
 
+def take_over(spark: SparkSession, data: str, url: str, warehouse: str) -> None:
+    """Start a warehouse from a relational database, setting aside rows that break its keys."""
+    loader = Loader.from_folder(Warehouse(spark, warehouse), data)
+    import_warehouse(_database(spark, url), loader)
+    _print_sizes(loader.warehouse)
+
+
 def archive(spark: SparkSession, data: str, before: datetime, target: str) -> None:
     """Write the stored_ tables in two parts, 'archive' and 'live', each complete in itself."""
     archive_export(KeyExport.read(spark, data), before, target)
@@ -154,8 +205,7 @@ def backfill(
 
 def publish(spark: SparkSession, warehouse: str, url: str, mode: str = "update") -> None:
     """Bring a relational database up to date with the warehouse, or copy all its tables anew."""
-    credentials = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
-    database, tables = SqlDatabase(spark, url, credentials), _existing(spark, warehouse).tables()
+    database, tables = _database(spark, url), _existing(spark, warehouse).tables()
     if mode == "update":
         database.bring_up_to_date(tables)
     else:
@@ -182,7 +232,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("advertmart").setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **options)
-    except (KeyViolation, IncompleteWarehouse, FileExistsError, FileNotFoundError) as problem:
+    except _REFUSALS as problem:
         print(f"advertmart: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -192,9 +242,13 @@ def _parser() -> argparse.ArgumentParser:
     """Each command's options are its function's parameters; those without default are required."""
     parser = argparse.ArgumentParser("advertmart", description="A job-advert warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    loading, upkeep = (run, upload, load, watch), (check, repair, adopt, archive, backfill)
-    for command in (*loading, *upkeep, publish, show, query):
-        options = commands.add_parser(command.__name__, help=command.__doc__)
+    for command in (
+        *(run, upload, load, watch),
+        *(check, history, withdraw, release, backfill, compact),
+        *(repair, adopt, take_over, archive),
+        *(publish, show, query),
+    ):
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             is_required = parameter.default is parameter.empty
@@ -203,8 +257,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _existing(spark: SparkSession, path: str) -> Warehouse:
-    warehouse = Warehouse(spark, path)
+def _database(spark: SparkSession, url: str) -> SqlDatabase:
+    credentials = {k: os.environ[v] for k, v in CREDENTIAL_VARIABLES.items() if v in os.environ}
+    return SqlDatabase(spark, url, credentials)
+
+
+def _existing(spark: SparkSession, path: str, buckets: int | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, path, buckets=buckets)
     if not warehouse.stored_tables():
         raise FileNotFoundError(f"no warehouse tables in {path}")
     return warehouse
@@ -219,4 +278,4 @@ def _deliver(rows: DataFrame, target: str | None) -> None:
 
 def _print_sizes(warehouse: Warehouse) -> None:
     for name in STORED_SCHEMAS:
-        print(f"{name:<16}{warehouse.scan(name).count():>16,}")
+        print(f"{name:<20}{warehouse.scan(name).count():>16,}")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 from advertmart.jobs.load import Loader
 from advertmart.jobs.maintenance import repair_export, upsert_dates, upsert_members
 from advertmart.plans.inputs import clean_postings
-from advertmart.schema import AMOUNT, FACT, text_field
+from advertmart.schema import AMOUNT, FACT, TABLES, text_field
 from advertmart.scratch import materialize, shared_folder
 from advertmart.sources.catalog import MisfitValues, write_table, write_validated
 from advertmart.sources.jdbc import SqlDatabase
@@ -90,7 +90,9 @@ def test_publishing_after_each_load_equals_publishing_once(spark, tmp_path):
 
 
 def test_sql_databases_get_the_declared_widths_and_their_own_types(spark):
-    types = SqlDatabase(spark, "jdbc:postgresql://localhost/adverts").column_types
+    def types(name):
+        return SqlDatabase(spark, "jdbc:postgresql://localhost/adverts").column_types(TABLES[name])
+
     assert types("dim_website") == (
         '"website_name_id" BIGINT, "website_name" VARCHAR(50), "website_url" VARCHAR(255)'
     )
