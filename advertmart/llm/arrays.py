@@ -33,6 +33,12 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_SIZE) -> Iterator[pa
             yield batch.slice(first, end - first)
 
 
+def slices(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of at most so many ``rows``."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by the integer column ``key``, so that none divides a key."""
     held = []
