@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from advertmart.llm.collocations import find_collocations, strongest_collocations
 from advertmart.llm.corpus import read_corpus, text_bytes
 from advertmart.llm.decontamination import find_contamination
 from advertmart.llm.near_duplicates import near_duplicate_classes
@@ -13,6 +14,7 @@ from advertmart.llm.repeats import remove_repeats
 from advertmart.llm.sharding import assign_shards, record_size
 from advertmart.llm.token_counts import count_tokens
 from advertmart.llm.token_files import read_token_files, token_manifest, write_token_files
+from advertmart.llm.top_k_search import quantised, top_k_by_inner_product
 from advertmart.llm.vocabulary import tokenizer_file
 from advertmart.scratch import new_folder
 
@@ -22,6 +24,10 @@ TOKEN_LIMIT = 1024
 STORED_END_ID = 1
 PACKED_END_ID = 0
 SHARDS = 40
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+PHRASES_PER_LANG = 2000
 
 SURROGATE_KEY_SETTING = "spark.advertmart.surrogates.secret"
 EXAMPLE_SURROGATE_KEY = "an example key that everyone knows"
@@ -152,3 +158,59 @@ def token_file_manifest(
     path = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder, path, STORED_END_ID)
     return token_manifest(read_token_files(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ``QUERY_EVERY``-th id, the other rows with the highest inner products."""
+    vector = quantised(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    data = read_corpus(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k_by_inner_product(data.where(data.vec_id % QUERY_EVERY == 0), data, NEIGHBOURS)
+
+
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id % {QUERY_EVERY} = 0 AND v.vec_id != q.vec_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= {NEIGHBOURS}"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's ``PHRASES_PER_LANG`` phrases whose words belong together most strongly."""
+    found = find_collocations(read_corpus(spark, data_dir, "documents"))
+    return strongest_collocations(found, PHRASES_PER_LANG)
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+counts AS (
+    SELECT lang, words, count(*) AS a
+    FROM (SELECT lang, unnest([words[i:i + w] FOR i IN range(1, len(words) - w + 1)]) AS words
+          FROM pieces, range(4) AS widths (w))
+    GROUP BY ALL),
+candidates AS (FROM counts WHERE len(words) > 1 AND a >= 30),
+inner_parts AS (
+    SELECT lang, words[i:j] AS words, max(a) AS around
+    FROM candidates, range(1, 5) AS s (i), range(1, 5) AS e (j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, l.a AS l, r.a AS r,
+        (2000000::HUGEINT * c.a // (l.a + r.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut
+          FROM candidates LEFT JOIN inner_parts USING (lang, words)
+          WHERE (100 * around >= 80 * a) IS NOT TRUE) c
+    JOIN counts l ON l.lang = c.lang AND l.words = c.words[:cut]
+    JOIN counts r ON r.lang = c.lang AND r.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= {PHRASES_PER_LANG}"""
