@@ -77,7 +77,7 @@ def _parts(stripes: DataFrame, candidates: DataFrame) -> DataFrame:
 
     Any such candidate holds one, at least as frequent, that is only a word longer than the phrase.
     """
-    greatest_extension = "array_max(extensions.count) AS around"
+    greatest_extension = "array_max(counts) AS around"
     after_first_word = "substr(phrase, instr(phrase, ' ') + 1) AS part"
     as_prefix = stripes.selectExpr("lang", "prefix AS part", "total", greatest_extension)
     as_suffix = candidates.selectExpr("lang", after_first_word, "a AS around")

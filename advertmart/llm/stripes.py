@@ -35,10 +35,12 @@ _IN_WORD = byte_class(set(range(256)) - set(_PIECE_ENDS + b" \t"))
 # Stands in a stripe for the end of a piece, and for all words that cannot extend it frequently.
 _OTHER = b""
 _CHUNK_BYTES = 4 << 20
-_MERGED_ENTRIES = 1 << 19
 
 _KEY = ["lang", "prefix", "slice"]
-_STRIPE_SCHEMA = "lang string, prefix binary, slice int, words array<binary>, counts array<bigint>"
+# A stripe is shuffled with its words and counts as spaced text, which takes far less than arrays.
+_STRIPE_SCHEMA = "lang string, prefix binary, slice int, words binary, counts string"
+_MERGED_SCHEMA = """lang string, prefix string, total bigint,
+    words array<string>, counts array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ def count_phrases(
     """The merged stripes of rows of ``lang`` and binary ``text``, none of them null.
 
     Each row is a slice of the stripe of a ``prefix`` of fewer than ``max_words`` words: its part of
-    the ``total``, and the ``extensions`` (``word``, ``count``) that occur ``min_count`` times or
-    more. All frequent prefixes are there, and the empty one, whose total is the number of words.
+    the ``total``, and the ``words`` that extend it with ``counts`` of ``min_count`` or more. All
+    frequent prefixes are there, and the empty one, whose total is the number of words.
     """
     spark, levels = texts.sparkSession, []
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,28 +82,19 @@ def count_phrases(
         shared = spark.sparkContext.broadcast(prefixes)
         stripes = texts.mapInArrow(partial(_build_stripes, shared), _STRIPE_SCHEMA)
         keyed = stripes.repartition(tasks, *_KEY).withColumn("key", F.xxhash64(*_KEY))
-        merged = keyed.sortWithinPartitions("key").mapInArrow(_merge_stripes, _STRIPE_SCHEMA)
-        levels.append(settle(_summarised(merged, min_count)))
+        merge = partial(_merge_stripes, min_count)
+        levels.append(settle(keyed.sortWithinPartitions("key").mapInArrow(merge, _MERGED_SCHEMA)))
         shared.destroy()
     return union_by_name(levels)
 
 
 def extended_phrases(stripes: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` for each extension in the result of ``count_phrases``."""
-    extensions = stripes.select("lang", "prefix", F.inline("extensions"))
+    each = F.inline(F.arrays_zip("words", "counts")).alias("word", "count")
+    extensions = stripes.select("lang", "prefix", each)
     return extensions.selectExpr("lang", "ltrim(prefix || ' ' || word) AS phrase", "count")
 
 
-def _summarised(stripes: DataFrame, min_count: int) -> DataFrame:
-    entries = "CAST(arrays_zip(words, counts) AS array<struct<word: string, count: bigint>>)"
-    return stripes.selectExpr(
-        "lang",
-        "string(prefix)",
-        "aggregate(counts, 0L, (total, count) -> total + count) AS total",
-        f"filter({entries}, e -> e.count >= {min_count} AND e.word != '') AS extensions",
-    )
-
-
 def _place(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 6) % cells, np.uint64(1) << (hashes & 63)
 
@@ -132,7 +125,11 @@ def _frequent_prefixes(stripes: DataFrame, length: int, cells: int, tasks: int)
 
 def _build_stripes(prefixes: Broadcast, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches, "text", _CHUNK_BYTES):
-        yield from _as_stripes(_entries_in(batch, prefixes.value)).to_batches()
+        stripes = _grouped(_entries_in(batch, prefixes.value), _KEY, word="list", count="list")
+        words = pc.binary_join(stripes["word"], b" ")
+        counts = pc.binary_join(stripes["count"].cast(pa.list_(pa.string())), " ")
+        packed = stripes.select(_KEY).append_column("words", words).append_column("counts", counts)
+        yield from packed.to_batches()
 
 
 def _entries_in(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.Table:
@@ -177,24 +174,42 @@ def _entries_in(batch: pa.RecordBatch, prefixes: _Prefixes) -> pa.Table:
     )
 
 
-def _as_stripes(entries: pa.Table) -> pa.Table:
-    lists = [("word", "list"), ("count", "list")]
-    stripes = entries.group_by(_KEY, use_threads=False).aggregate(lists)
-    return stripes.rename_columns([*_KEY, "words", "counts"])
+def _grouped(entries: pa.Table, key: list[str], **functions: str) -> pa.Table:
+    """Aggregate columns by the named ``functions``, keeping their names."""
+    groups = entries.group_by(key, use_threads=False).aggregate(list(functions.items()))
+    return groups.rename_columns([*key, *functions])
 
 
-def _merge_stripes(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _merge_stripes(min_count: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     """Add up stripes that come sorted by ``key``. The last key's sum waits for the next of them."""
-    waiting = []
-    for batch in arrays.chunks(batches, "words", _MERGED_ENTRIES):
-        owners = pa.table(batch.select(["key", *_KEY]).take(pc.list_parent_indices(batch["words"])))
-        entries = owners.append_column("word", batch["words"].flatten())
-        entries = entries.append_column("count", batch["counts"].flatten())
+    waiting, key = [], ["key", *_KEY]
+    for batch in arrays.chunks(batches, "words", _CHUNK_BYTES):
+        words, counts = (pc.split_pattern(batch[name], " ") for name in ("words", "counts"))
+        entries = pa.table(batch.select(key).take(pc.list_parent_indices(words)))
+        entries = entries.append_column("word", words.flatten())
+        entries = entries.append_column("count", counts.flatten().cast(pa.int64()))
         unmerged = pa.concat_tables([*waiting, entries], promote_options="default")
-        by_word = unmerged.group_by(["key", *_KEY, "word"], use_threads=False)
-        summed = by_word.aggregate([("count", "sum")]).rename_columns(entries.column_names)
+        summed = _grouped(unmerged, [*key, "word"], count="sum")
         is_last = pc.equal(summed["key"], batch["key"][-1])
-        yield from _as_stripes(summed.filter(pc.invert(is_last))).to_batches()
+        yield from _summaries(summed.filter(pc.invert(is_last)), min_count)
         waiting = [summed.filter(is_last)]
     for entries in waiting:
-        yield from _as_stripes(entries).to_batches()
+        yield from _summaries(entries, min_count)
+
+
+def _summaries(entries: pa.Table, min_count: int) -> Iterator[pa.RecordBatch]:
+    """Of each complete stripe, the total and the frequent extensions."""
+    for stripes in filter(len, _grouped(entries, _KEY, word="list", count="list").to_batches()):
+        words, counts = stripes["word"].flatten(), stripes["count"].flatten().to_numpy()
+        offsets = arrays.offsets_of(stripes["word"].value_lengths().to_numpy())
+        is_kept = (counts >= min_count) & np.asarray(pc.not_equal(words, _OTHER))
+        kept = arrays.offsets_of(arrays.row_counts(is_kept, offsets))
+        yield pa.record_batch(
+            {
+                "lang": stripes["lang"],
+                "prefix": stripes["prefix"].view(pa.string()),
+                "total": arrays.row_sums(counts, offsets),
+                "words": arrays.list_array(words.filter(is_kept).view(pa.string()), kept),
+                "counts": arrays.list_array(counts[is_kept], kept),
+            }
+        )

@@ -72,7 +72,7 @@ def test_the_stripe_of_a_frequent_prefix_is_sliced(spark):
     texts = spark.range(4_000).selectExpr("'en' AS lang", "binary('the ' || id % 1000) AS text")
     slices = count_phrases(texts, 2, 2).where("prefix = 'the'").collect()
     assert sum(row.total for row in slices) == 4_000
-    assert sum(len(row.extensions) for row in slices) == 1_000
+    assert sum(len(row.words) for row in slices) == 1_000
     assert max(row.total for row in slices) < 1_500
 
 
