@@ -12,6 +12,9 @@ from advertmart.operators.ordering import number_rows
 UNDETERMINED = "und"
 FULL_SCORE = 1_000_000
 
+# Every candidate looks up the empty phrase, and many a common word, so those are salted early.
+_SLICE_ROWS = 500
+
 
 def find_collocations(
     docs: DataFrame,
@@ -36,7 +39,7 @@ def find_collocations(
     stripes = count_phrases(texts, max_words, min_count, filter_bits)
     candidates = extended_phrases(stripes.where("prefix != ''")).withColumnRenamed("count", "a")
     wanted, parts = _cut_everywhere(candidates), _parts(stripes, candidates)
-    looked_up = HotKeys.find(wanted, ["lang", "part"]).join(wanted, parts, "left")
+    looked_up = HotKeys.find(wanted, ["lang", "part"], _SLICE_ROWS).join(wanted, parts, "left")
     gathered = looked_up.groupBy("lang", "phrase", "a").agg(
         F.expr("sort_array(collect_list(struct(cut, side, total))).total AS totals"),
         F.expr("max(around) FILTER (WHERE part = phrase) AS around"),
