@@ -1,29 +1,42 @@
-"""Finding personal data and credentials in text, with built-in functions alone."""
+"""Finding personal data and credentials in text, with built-in functions alone.
 
-from pyspark.sql import Column
+No pattern limits the length of a name or an address. Repetitions are possessive, so that a very
+long one takes neither quadratic time nor a deep stack.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.llm.names import FEMALE_NAME, MALE_NAME, SURNAME, TITLES, given_names
+from advertmart.llm.names import FEMALE_NAME, MALE_NAME, PARTICLES, SURNAME, TITLES, given_names
+
+NAME, INITIAL = "name", "initial"
+
+# Thai, kana, Han and Hangul. No space need part them from an entity in other characters.
+_UNSPACED = r"[\x{E01}-\x{E4E}\x{3041}-\x{30FF}\x{3400}-\x{9FFF}\x{AC00}-\x{D7A3}]"
+_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _SECRET_LABEL = r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
-_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,40}(?:-?\p{Lu}\p{Ll}{1,40})?"
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?>-?\p{Lu}\p{Ll}++)*+"
+# The calling codes of one and of two digits. All others have three.
+_COUNTRY_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_LABEL = rf"(?>[{_IN_WORD}-]++|{_UNSPACED}++)"
+_DOMAIN = rf"{_LABEL}(?>\.(?=[\p{{L}}\p{{N}}]){_LABEL})++(?<=\p{{L}}{{2}})"
 
 # The patterns of a lead that stays and of a value that is replaced. A name ends in its kind.
 _SHAPES = {
-    "email": (
-        "",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    ),
+    "email": ("(?<![._%+-])[._%+-]*+", rf"[{_IN_WORD}._%+-]++@{_DOMAIN}"),
+    "unspaced_email": ("", rf"(?={_UNSPACED})(?<!{_UNSPACED}){_UNSPACED}++@{_DOMAIN}"),
     "cloud_key": ("A[KS]IA", r"[A-Z\d]{16}"),
     "service_key": (
         "AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-",
         r"(?=[\w-]*[A-Z\d])[\w-]{19,}[A-Za-z\d]",
     ),
     "secret": (
-        rf"""{_SECRET_LABEL}(?: ?[:=] ?["']|=| ?[:=] ?(?=[^\s\d]{{0,64}}\d))""",
+        rf"""{_SECRET_LABEL}(?: ?[:=] ?["']|=| ?[:=] ?(?=[^\s\d]*+\d))""",
         r"""[^\s"',;]{5,}[\p{L}\p{N}]""",
     ),
     "iban": ("", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
@@ -35,19 +48,20 @@ _SHAPES = {
         rf"{_HEXTET}(?::{_HEXTET}){{7}}"
         rf"|[2f][0-9A-Fa-f]{{3}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}",
     ),
-    "north_american_phone": (r"(?:\+?1[ .-]|\+1)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"),
-    "international_phone": (
-        r"\+(?:\d{1,3}[ .-]|[17]|\d\d)",
-        r"\(?\d(?:\)?[ .-]?\d){6,11}(?!\.\d)",
+    "north_american_phone": (
+        r"(?:\+?1[ .-]|\+1)?",
+        r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|(?:\([2-9]\d\d\)|[2-9]\d\d) [2-9]\d\d \d{4}",
     ),
+    "international_phone": (rf"\+{_COUNTRY_CODE}[ .-]?", r"\(?\d(?:\)?[ .-]?\d){6,12}(?!\.\d)"),
     "national_phone": ("0", r"[1-9](?:\d{1,3}[ -]\d{3,4}[ -]?\d{3,4}|(?:[ .]\d\d){4})"),
 }
 
-_ALL_TITLES = [title for titles in TITLES.values() for title in titles]
+_TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\b\.?"
+_GIVEN_NAME = "|".join(given_names(FEMALE_NAME) + given_names(MALE_NAME))
+_FURTHER_NAME = rf" (?>\p{{Lu}}\. ?)*+(?>(?:{'|'.join(PARTICLES)}) )*+(?!{_TITLE}){_CAPITALISED}"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{'|'.join(_ALL_TITLES)})\.?(?: {_CAPITALISED}){{1,3}}"
-    rf"|(?=\p{{L}}++ \p{{Lu}})(?:{'|'.join(given_names(FEMALE_NAME) + given_names(MALE_NAME))})"
-    rf"(?: {_CAPITALISED}){{1,2}})"
+    rf"(?=\p{{Lu}})(?:{_TITLE}(?> {_TITLE})*+|(?=\p{{L}}++{_FURTHER_NAME})(?:{_GIVEN_NAME}))"
+    rf"(?>{_FURTHER_NAME}{_END})++"
 )
 _SHAPED = "|".join(f"(?:{lead})(?:{value})" for lead, value in _SHAPES.values())
 
@@ -60,13 +74,14 @@ CASELESS_KINDS = ("email", "ipv6")
 SEPARATOR = "[^0-9A-Z]"
 
 
-def mention_parts(mention: Column) -> Column:
-    """A match of ``MENTION`` as an array of ``lead``, ``value`` and ``kind``, which spell it out.
+def mention_parts(mentions: DataFrame) -> DataFrame:
+    """Replace each ``mention``, a match of ``MENTION``, by the parts that spell it out.
 
-    A person has one part for each word. The kind is null for titles, and for card and account
-    numbers whose check digits are wrong.
+    A part has its ``place``, a ``lead`` that stays, a ``value`` and a ``kind``. A person has one
+    for each word, with the ``role`` that the mention suggests for it, if any. The kind is null for
+    card and account numbers whose check digits are wrong.
     """
-    parts = F.when(F.lit(False), F.array())
+    mention, shaped = F.col("mention"), F.when(F.lit(False), _part("", "", ""))
     for shape, (lead, value) in _SHAPES.items():
         whole = rf"\A({lead})({value})\z"
         lead, value = (F.regexp_extract(mention, whole, group) for group in (1, 2))
@@ -75,8 +90,11 @@ def mention_parts(mention: Column) -> Column:
             kind = F.when(luhn_remainder(F.regexp_replace(mention, SEPARATOR, "")) == 0, kind)
         elif shape == "iban":
             kind = F.when(iban_remainder(F.regexp_replace(mention, SEPARATOR, "")) == 1, kind)
-        parts = parts.when(mention.rlike(whole), F.array(_part(lead, value, kind)))
-    return parts.otherwise(_name_parts(F.split(mention, " ")))
+        shaped = shaped.when(mention.rlike(whole), _part(lead, value, kind))
+    is_person = mention.rlike(rf"\A{_PERSON}\z")
+    parts = F.when(is_person, _name_parts(mention)).otherwise(F.array(shaped))
+    numbered = mentions.select("*", F.posexplode(parts).alias("place", "part"))
+    return numbered.select(*mentions.drop("mention").columns, "place", "part.*")
 
 
 def canonical(kind: Column, value: Column) -> Column:
@@ -113,20 +131,25 @@ def iban_remainder(account: Column) -> Column:
     return F.aggregate(characters(country_last), F.lit(0), append)
 
 
-def _part(lead: Column, value: Column, kind: Column) -> Column:
-    return F.struct(lead.alias("lead"), value.alias("value"), kind.alias("kind"))
+def _part(*fields: Column | str, role: Column | None = None) -> Column:
+    named = zip((*fields, role), ("lead", "value", "kind", "role"))
+    return F.struct(*(F.lit(field).cast("string").alias(name) for field, name in named))
 
 
-def _name_parts(words: Column) -> Column:
-    title = F.rtrim(words[0], F.lit("."))
+def _name_parts(person: Column) -> Column:
+    """Each part takes the titles, particles and spaces before its word as its lead."""
+    lead = rf"(?>(?:{_TITLE}|{'|'.join(PARTICLES)})? )*+"
 
-    def part(word: Column, place: Column) -> Column:
-        kind = F.when((place == 0) & title.isin(_ALL_TITLES), F.lit(None).cast("string"))
-        kind = kind.when(place == F.size(words) - 1, SURNAME)
+    def part(piece: Column) -> Column:
+        before, word = (F.regexp_extract(piece, f"({lead})([^!]+)", group) for group in (1, 2))
+        role = F.when(F.lit(False), SURNAME)
         for gender in (FEMALE_NAME, MALE_NAME):
-            kind = kind.when(word.isin(given_names(gender)), gender)
+            role = role.when(word.isin(given_names(gender)), gender)
+        role = role.when(piece.endswith("!"), SURNAME)
         for gender in (FEMALE_NAME, MALE_NAME):
-            kind = kind.when((place == 1) & title.isin(TITLES[gender]), gender)
-        return _part(F.when(place == 0, "").otherwise(" "), word, kind.otherwise(SURNAME))
+            role = role.when(before.rlike(rf"\b(?:{'|'.join(TITLES[gender])})\b"), gender)
+        return _part(before, word, F.when(word.endswith("."), INITIAL).otherwise(NAME), role=role)
 
-    return F.transform(words, part)
+    # A mark on the last word saves each word from counting the others.
+    marked = F.concat(person, F.lit("!"))
+    return F.transform(F.regexp_extract_all(marked, F.lit(rf"{lead}[^ .]+\.?"), 0), part)

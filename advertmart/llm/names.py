@@ -1,10 +1,9 @@
 """What detecting and inventing personal names needs to know about each script."""
 
-import string
 from dataclasses import dataclass
 
 FEMALE_NAME, MALE_NAME, SURNAME = "female_name", "male_name", "surname"
-NAME_KINDS = (FEMALE_NAME, MALE_NAME, SURNAME)
+NAME_ROLES = (FEMALE_NAME, MALE_NAME, SURNAME)
 
 
 @dataclass(frozen=True)
@@ -15,7 +14,6 @@ class Script:
     """
 
     name: str
-    letters: str
     consonants: str
     vowels: str
     given_names: dict[str, list[str]]
@@ -26,7 +24,6 @@ class Script:
 
 LATIN = Script(
     name="Latin",
-    letters=string.ascii_lowercase,
     consonants="bdfghklmnprstv",
     vowels="aeiou",
     given_names={
@@ -46,7 +43,6 @@ LATIN = Script(
 )
 CYRILLIC = Script(
     name="Cyrillic",
-    letters="абвгдежзийклмнопрстуфхцчшщъыьэюя",
     consonants="бвгдзклмнпрст",
     vowels="аеиоу",
     given_names={
@@ -59,7 +55,6 @@ CYRILLIC = Script(
 )
 GREEK = Script(
     name="Greek",
-    letters="αβγδεζηθικλμνξοπρστυφχψω",
     consonants="βγδκλμνπρστ",
     vowels="αειο",
     given_names={
@@ -79,6 +74,9 @@ TITLES = {
     SURNAME: "Dr Mx Prof".split(),
 }
 
+# Words in lower case that may stand inside a name.
+PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von zu".split()
+
 
 def given_names(kind: str) -> list[str]:
     return [name for script in SCRIPTS for name in script.given_names[kind]]

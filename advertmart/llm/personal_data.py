@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm.corpus import ROW_KEY, row_key, settle, whole_row
-from advertmart.llm.entities import MENTION, NAME_WORD, canonical, mention_parts
+from advertmart.llm.entities import INITIAL, MENTION, NAME, NAME_WORD, canonical, mention_parts
 from advertmart.llm.hot_keys import SLICE_ROWS, HotKeys
-from advertmart.llm.names import NAME_KINDS
-from advertmart.llm.surrogates import assign_surrogates, spelled_like
+from advertmart.llm.surrogates import ENTITY, assign_surrogates, other_initial, spelled_like
 
 BROADCAST_BYTES = 32 << 20
 
@@ -22,8 +21,8 @@ def replace_personal_data(
     """``docs`` with surrogates in ``text``, and perhaps ``n_entities``: how many were detected.
 
     It finds e-mail and IP addresses, phone, card, account and social security numbers, passwords,
-    access keys, and names that follow a title or begin with a common given name. Once a name is
-    found, its words are also replaced where they stand alone in that document.
+    access keys, and names of any length that follow a title or begin with a common given name. Once
+    a name is found, its words are also replaced where they stand alone in that document.
 
     An entity has one surrogate throughout the corpus, however it is spelled, and different entities
     have different ones. Surrogates keep the format, and for names the script and the gender.
@@ -34,25 +33,23 @@ def replace_personal_data(
     ``BROADCAST_BYTES``. Several tasks share an entity that has over ``slice_rows`` mentions.
     """
     mentions = F.posexplode_outer(F.regexp_extract_all("text", F.lit(MENTION), 0))
-    parts = settle(
-        docs.select(*row_key(), mentions.alias("number", "mention"))
-        .where(F.col("number").isNotNull())
-        .select(*ROW_KEY, "number", F.posexplode(mention_parts(F.col("mention"))))
-        .selectExpr(*ROW_KEY, "number", "pos AS place", "col.*")
-        .withColumn("canonical", canonical(F.col("kind"), F.col("value")))
-    )
+    found = docs.select(*row_key(), mentions.alias("number", "mention")).dropna(subset="number")
     kind, value = F.col("kind"), F.col("value")
-    respelled = spelled_like(kind, value, F.col("surrogate"))
-    new_value = F.when(kind.isNull(), value).otherwise(respelled)
-    renaming = F.when(kind.isin(*NAME_KINDS), F.struct(value, "surrogate"))
+    parts = settle(mention_parts(found).withColumn("canonical", canonical(kind, value)))
+    new_value = (
+        F.when(kind.isNull(), value)
+        .when(kind == INITIAL, other_initial(value, key))
+        .otherwise(spelled_like(kind, value, F.col("surrogate")))
+    )
+    renaming = F.when(kind == NAME, F.struct(value, "surrogate"))
     edit = F.struct("number", "place", F.concat("lead", new_value).alias("text"))
-    by_entity = HotKeys.find(parts, ["kind", "canonical"], slice_rows)
+    by_entity = HotKeys.find(parts, ENTITY, slice_rows)
     edits = settle(
-        by_entity.join(parts, assign_surrogates(parts, key), "left")
+        by_entity.join(parts, assign_surrogates(parts.where(kind != INITIAL), key), "left")
         .groupBy(*ROW_KEY)
         .agg(
             F.collect_set(edit).alias("edits"),
-            F.collect_set(renaming).alias("names"),
+            F.sort_array(F.collect_set(renaming)).alias("names"),
             F.size(F.collect_set(F.when(kind.isNotNull(), F.col("number")))).alias("n_entities"),
         )
     )
@@ -73,8 +70,14 @@ def _rewritten(text: Column) -> Column:
     """The text between the mentions, interleaved with the column ``edits``."""
 
     def renamed(word: Column) -> Column:
-        matches = F.filter("names", lambda name: name["value"] == word)
-        return F.coalesce(F.array_min(matches["surrogate"]), word)
+        """By binary search in the column ``names``."""
+
+        def advance(place: Column, step: Column) -> Column:
+            return place + F.when(F.get("names", place + step)["value"] <= word, step).otherwise(0)
+
+        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(31))))
+        name = F.get("names", F.aggregate(steps, F.lit(0), advance))
+        return F.when(name["value"] == word, name["surrogate"]).otherwise(word)
 
     def between(gap: Column, number: Column) -> Column:
         gap = F.when(F.size("names") > 0, _replace_matches(gap, NAME_WORD, renamed)).otherwise(gap)

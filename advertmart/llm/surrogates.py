@@ -1,23 +1,22 @@
 """Keyed surrogates that look like the entities they replace, from built-in functions alone."""
 
-import string
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.llm import entities
+from advertmart.llm import entities, formats
 from advertmart.llm.corpus import settle
-from advertmart.llm.entities import characters
-from advertmart.llm.names import LATIN, NAME_KINDS, SCRIPTS, SURNAME, Script
+from advertmart.llm.entities import NAME, characters
+from advertmart.llm.names import LATIN, NAME_ROLES, SCRIPTS, SURNAME, Script
 from advertmart.operators.joins import union_by_name
+from advertmart.operators.ordering import number_rows, repeat_rows
 
-# After so many collisions a format counts as full, and each further attempt widens it.
-_ATTEMPTS_IN_FORMAT = 6
-_ATTEMPTS_AT_KNOWN_NAMES = 2
+ENTITY = ["kind", "canonical"]
 
-_ALPHABETS = [letters for script in SCRIPTS for letters in (script.letters, script.letters.upper())]
+_ATTEMPTS_AT_KNOWN_NAMES = 2
+# With each attempt, a format may have this many times more values per waiting entity to be listed.
+_LISTING_GROWTH = 4
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
@@ -25,27 +24,50 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
 
     No two entities share one, and none is the value of any entity. In each pass every waiting
     entity proposes a value that follows from ``key``; of rivals for a free value the least wins.
+    A name is drawn for the ``role`` that most of its mentions give it.
+
+    Where drawing keeps failing, the free values of that format are listed and dealt out. An entity
+    gets a wider format only when none of them is left.
     """
-    waiting = settle(found.select("kind", "canonical").dropna().distinct())
+    role = F.coalesce(F.mode("role", deterministic=True), F.lit(SURNAME)).alias("role")
+    waiting = settle(found.groupBy(*ENTITY).agg(role).withColumn("widenings", F.lit(0)))
     taken, assigned = waiting.select(F.col("canonical").alias("surrogate")), []
+    kind, value = map(F.col, ENTITY)
+    slots = F.when(kind != NAME, formats.slots_of(kind, value, F.col("widenings")))
+    draft = F.when(kind == NAME, _name(value)).otherwise(formats.drawn(F.col("slots"), _draw))
+    surrogate = formats.with_check_digits(kind, F.col("draft"))
     for attempt in count():
-        message = F.concat_ws("\n", F.lit(key), "kind", "canonical", F.lit(attempt))
-        seed = F.sha2(F.concat(F.lit(key), F.sha2(message, 256)), 256)
+        seed = _keyed(key, *ENTITY, F.lit(attempt))
+        seeded = waiting.withColumns({"attempt": F.lit(attempt), "seed": seed, "slots": slots})
+        proposals = seeded.withColumn("draft", draft).withColumn("surrogate", surrogate)
+        if attempt:
+            proposals = _dealt_where_crowded(proposals, taken, _LISTING_GROWTH**attempt, key)
+        proposals = settle(proposals.select(*waiting.columns, "surrogate"))
         winners = settle(
-            waiting.withColumn("seed", seed)
-            .withColumn("surrogate", _proposal(F.col("kind"), F.col("canonical"), attempt))
+            proposals.where("surrogate IS NOT NULL")
             .groupBy("surrogate")
-            .agg(F.min(F.struct("kind", "canonical")).alias("entity"))
+            .agg(F.min(F.struct(*ENTITY)).alias("entity"))
             .join(taken, "surrogate", "left_anti")
             .select("entity.*", "surrogate")
         )
         assigned.append(winners)
         taken = taken.union(winners.select("surrogate"))
-        waiting = settle(waiting.join(winners, ["kind", "canonical"], "left_anti"))
+        widened = proposals.withColumn("widenings", F.expr("widenings + int(surrogate IS NULL)"))
+        waiting = settle(widened.drop("surrogate").join(winners, ENTITY, "left_anti"))
         if waiting.isEmpty():
             return union_by_name(assigned)
 
 
+def other_initial(initial: Column, key: str) -> Column:
+    """The letter of an initial moved along its alphabet by a keyed step. All letters may be in use,
+    so that keeps different ones apart but cannot avoid the letters of other people."""
+    letter = initial.substr(1, 1)
+    slot = formats.slot_of(letter)
+    step = 1 + F.pmod(F.xxhash64(_keyed(key, F.lit(entities.INITIAL))), slot["size"] - 1)
+    moved = F.pmod(F.ascii(letter) - slot["first"] + step, slot["size"])
+    return F.concat(formats.spelled(slot, moved), F.lit("."))
+
+
 def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
     """``surrogate`` with the separators or the case of one spelling, ``value``, of its entity."""
 
@@ -54,13 +76,12 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
         is_separator = character.rlike(entities.SEPARATOR)
         return F.when(is_separator, character).otherwise(F.substring(surrogate, number, 1))
 
-    def cased(character: Column, place: Column) -> Column:
-        is_capital = F.substring(value, place + 1, 1).rlike(r"\p{Lu}")
-        return F.when(is_capital, F.upper(character)).otherwise(character)
+    def cased(new: Column, old: Column) -> Column:
+        return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     widening = F.substr(surrogate, F.length(entities.canonical(kind, value)) + 1)
     regrouped = F.concat_ws("", F.transform(characters(value), grouped), widening)
-    recased = F.concat_ws("", F.transform(characters(surrogate), cased))
+    recased = F.concat_ws("", F.zip_with(characters(surrogate), characters(value), cased))
     return (
         F.when(kind.isin(*entities.GROUPED_KINDS), regrouped)
         .when(kind.isin(*entities.CASELESS_KINDS), recased)
@@ -68,95 +89,65 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
     )
 
 
-def _draw(choices: Column | int, label: Column | int | str) -> Column:
-    """A number below ``choices``, decided by the column ``seed`` and by ``label``."""
-    return F.pmod(F.xxhash64("seed", F.lit(label)), F.lit(choices)).cast("int")
-
-
-def _pick(alphabet: Column | str, label: Column | int | str) -> Column:
-    return F.substring(F.lit(alphabet), _draw(F.length(F.lit(alphabet)), label) + 1, 1)
+def _keyed(key: str, *parts: Column | str) -> Column:
+    message = F.concat_ws("\n", F.lit(key), *parts)
+    return F.sha2(F.concat(F.lit(key), F.sha2(message, 256)), 256)
 
 
-def _proposal(kind: Column, value: Column, attempt: int) -> Column:
-    extra = max(attempt + 1 - _ATTEMPTS_IN_FORMAT, 0)
-    widened = F.concat(value, F.lit("0" * extra))
-    top_level_domain = F.substring_index(value, ".", -1)
-    mailbox = F.concat(F.lit("x" * extra), F.regexp_replace(value, r"[^.]+\z", ""))
-    proposal = (
-        F.when(kind == "email", F.concat(_same_shape(mailbox), top_level_domain))
-        .when(kind == "card", _card(widened))
-        .when(kind == "iban", _iban(widened))
-        .when(kind == "ipv4", _ipv4(value, extra))
-        .when(kind == "ipv6", _same_shape(F.concat(value, F.lit(":a" * extra))))
-        .when(kind.isin("phone", "ssn"), _same_shape(widened, group_starts=(0, 3)))
+def _dealt_where_crowded(
+    proposals: DataFrame, taken: DataFrame, values_per_entity: int, key: str
+) -> DataFrame:
+    """In formats with at most ``values_per_entity``, propose a free value each, or else null."""
+    proposals = settle(proposals.withColumn("format", F.xxhash64("kind", "slots")))
+    crowded = settle(
+        proposals.groupBy("format", "kind", "slots")
+        .count()
+        .withColumn("values", formats.capacity(F.col("slots")))
+        .where(F.col("values") <= float(values_per_entity) * F.col("count"))
     )
-    for script in sorted(SCRIPTS, key=lambda script: script is LATIN):
-        in_script = F.lit(script is LATIN) | value.rlike(rf"\p{{Is{script.name}}}")
-        for name_kind in NAME_KINDS:
-            name = _name(script, name_kind, value, attempt)
-            proposal = proposal.when((kind == name_kind) & in_script, name)
-    return proposal.otherwise(_same_shape(widened))
-
-
-def _same_shape(value: Column, group_starts: Sequence[int] = ()) -> Column:
-    """Each letter and digit drawn anew from its own alphabet. Hexadecimal stays hexadecimal.
-
-    Digits at ``group_starts`` avoid 0, 1 and 9, with which area codes and the like do not begin.
-    """
-
-    def drawn_from(alphabets: Sequence[str]) -> Column:
-        def redraw(character: Column, place: Column) -> Column:
-            alphabet = F.when(place.isin(list(group_starts)), "2345678")
-            for letters in (string.digits, *alphabets):
-                alphabet = alphabet.when(F.lit(letters).contains(character), letters)
-            alphabet = alphabet.when(character.rlike(r"[\p{L}\p{N}]"), LATIN.letters)
-            return _pick(alphabet.otherwise(character), place)
-
-        return F.concat_ws("", F.transform(characters(value), redraw))
-
-    is_hexadecimal = value.rlike(r"\A[0-9A-Fa-f:-]+\z")
-    hexadecimal = drawn_from(["abcdef", "ABCDEF"])
-    return F.when(is_hexadecimal, hexadecimal).otherwise(drawn_from(_ALPHABETS))
-
-
-def _card(digits: Column) -> Column:
-    """The same network, which the first two digits tell, and a right check digit."""
-    middle = F.transform(F.sequence(F.lit(4), F.length(digits)), lambda n: _pick(string.digits, n))
-    body = F.concat_ws("", F.substring(digits, 1, 2), middle)
-    check = (10 - entities.luhn_remainder(F.concat(body, F.lit("0")))) % 10
-    return F.concat(body, check.cast("string"))
+    if crowded.isEmpty():
+        return proposals
+    counted = crowded.withColumn("values", F.col("values").cast("bigint"))
+    free = settle(
+        repeat_rows(counted, "values", "number", key="format")
+        .withColumn("draft", formats.numbered(F.col("slots"), F.col("number")))
+        .withColumn("surrogate", formats.with_check_digits(F.col("kind"), F.col("draft")))
+        .select("format", "surrogate", _keyed(key, "surrogate").alias("seed"))
+        .join(taken, "surrogate", "left_anti")
+    )
+    needy = proposals.drop("surrogate").join(crowded, "format", "left_semi")
+    needy, free = (number_rows(rows, "place", ["seed"], ["format"]) for rows in (needy, free))
+    dealt = needy.join(free.drop("seed"), ["format", "place"], "left")
+    return union_by_name([proposals.join(crowded, "format", "left_anti"), dealt])
 
 
-def _iban(account: Column) -> Column:
-    """The same country and right check digits."""
-    country, body = F.substring(account, 1, 2), _same_shape(F.substr(account, F.lit(5)))
-    check = 98 - entities.iban_remainder(F.concat(country, F.lit("00"), body))
-    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
+def _draw(choices: Column | int, label: Column | str) -> Column:
+    """A number below ``choices``, decided by the column ``seed`` and by ``label``."""
+    return F.pmod(F.xxhash64("seed", F.lit(label)), F.lit(choices)).cast("int")
 
 
-def _ipv4(address: Column, extra: int) -> Column:
-    """Octets of the same widths, then of any width, and an IPv6 address if all seem taken."""
-    if extra > _ATTEMPTS_IN_FORMAT:
-        return F.concat(F.lit("2001:db8:"), _same_shape(F.lit(":a0a0" * 5)))
+def _name(value: Column) -> Column:
+    name = F.when(F.lit(False), "")
+    for script in sorted(SCRIPTS, key=lambda script: script is LATIN):
+        in_script = F.lit(script is LATIN) | value.rlike(rf"\p{{Is{script.name}}}")
+        for role in NAME_ROLES:
+            name = name.when((F.col("role") == role) & in_script, _name_in(script, role, value))
+    return name
 
-    def octet(old: Column, place: Column) -> Column:
-        if extra:
-            return _draw(256, place)
-        width = F.length(old)
-        least, choices = (F.element_at(F.lit(n), width) for n in ([1, 10, 100], [9, 90, 124]))
-        return least + _draw(choices, place)
 
-    return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
+def _name_in(script: Script, role: str, value: Column) -> Column:
+    """A common given name of the same gender and script while those last, else an invented name."""
 
+    def sound(place: Column) -> Column:
+        letters = F.when(place % 2 == 1, script.consonants).otherwise(script.vowels)
+        return F.substring(letters, _draw(F.length(letters), place) + 1, 1)
 
-def _name(script: Script, kind: str, value: Column, attempt: int) -> Column:
-    """A common given name of the same gender and script while those last, else an invented name."""
-    if kind != SURNAME and attempt < _ATTEMPTS_AT_KNOWN_NAMES:
-        known = script.given_names[kind]
-        return F.split(F.lit(" ".join(known)), " ")[_draw(len(known), "known")]
-    sounds = [script.consonants, script.vowels] * (2 + attempt // 2)
-    ending = F.lit(script.endings[kind])
-    if kind == SURNAME:
+    sounds = F.transform(F.expr("sequence(1, 4 + attempt - attempt % 2)"), sound)
+    if role == SURNAME:
         is_female = F.lit(script.female_marks).contains(F.right(value, F.lit(1)))
-        ending = F.when(is_female, script.female_surname_ending).otherwise(ending)
-    return F.initcap(F.concat(*(_pick(letters, n) for n, letters in enumerate(sounds)), ending))
+        ending = F.when(is_female, script.female_surname_ending).otherwise(script.endings[role])
+        return F.initcap(F.concat_ws("", sounds, ending))
+    known = script.given_names[role]
+    common = F.split(F.lit(" ".join(known)), " ")[_draw(len(known), "known")]
+    invented = F.initcap(F.concat_ws("", sounds, F.lit(script.endings[role])))
+    return F.when(F.col("attempt") < _ATTEMPTS_AT_KNOWN_NAMES, common).otherwise(invented)
