@@ -15,6 +15,7 @@ from advertmart.functions.html_tree import (
     page_parser,
     tag_names,
 )
+from advertmart.llm.page_cues import ADVERT, CONTENT, Naming, read_naming
 
 _BLOCK_LEVEL = BLOCKS | TABLE_PARTS | tag_names("body legend search")
 _WITHOUT_PROSE = tag_names(
@@ -22,22 +23,10 @@ _WITHOUT_PROSE = tag_names(
     "textarea title video"
 )
 
-# Words in tag names, classes, ids and roles, by the part of a page that they usually name.
-CONTENT = "content"
-_CUE_WORDS = {
-    "comments": "comment comments discussion disqus feedback replies reply respond responses",
-    "advert": "ad ads adsbygoogle advert advertisement adverts promo promoted sponsor sponsored",
-    "notice": "alert banner consent cookie cookies dialog gdpr modal notice paywall popup",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags",
-    "form": "form login newsletter search signup subscribe",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "header masthead topbar",
-    CONTENT: "article content entry main post story",
-}
-_CUES = {cue: frozenset(words.split()) for cue, words in _CUE_WORDS.items()}
-
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# An inline advert is always a block of its own; these parts are if they stand between blocks.
+_PARTS_IN_ANY_ELEMENT = {"notice", "menu", "sidebar"}
+_TEXT_LEVEL = HEADINGS | tag_names("blockquote dd dt figcaption li p pre td th")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x20]")
 _LENGTH_STEPS = (12, 30, 60, 120, 250)
@@ -48,16 +37,25 @@ _WRAPPER_SHARE = 0.5
 
 @dataclass(eq=False, slots=True)
 class Region:
-    """A block-level element. ``tags`` are its name and those of its ancestors."""
+    """A block-level element. ``tags`` are its name and those of its ancestors.
+
+    Of the ``length`` of its text, ``linked`` is in links and ``direct`` in its own paragraphs.
+    ``hinted`` is the nearest region around it, or itself, whose name gives a ``hint``.
+    """
 
     name: str
     cue: str | None
+    hint: str | None
     parent: "Region | None"
     tags: frozenset[str]
     length: int = 0
+    linked: float = 0
+    direct: int = 0
+    blocks: int = 0
     has_headline: bool = False
     has_content: bool = False
     cues: tuple[str, ...] = ()
+    hinted: "Region | None" = None
 
 
 @dataclass(slots=True)
@@ -75,60 +73,72 @@ class Block:
 def block_reader() -> Callable[[str | None], list[Block]]:
     """A function from a page to its blocks, with their features. It caches what pages share."""
     parse = page_parser({"class", "id", "role", "hidden", "style"})
-    return partial(_read_blocks, parse, lru_cache(maxsize=4096)(_cue))
+    return partial(_read_blocks, parse, lru_cache(maxsize=4096)(read_naming))
+
 
+def _read_blocks(parse: Callable, read_names: Callable, html: str | None) -> list[Block]:
+    def naming_of(element: Element) -> Naming:
+        names = (element.attributes.get(key, "") for key in ("class", "id", "role"))
+        return read_names(element.name, *names)
 
-def _read_blocks(parse: Callable, cue_of: Callable, html: str | None) -> list[Block]:
-    blocks, regions = _leaf_blocks(parse(html or ""), cue_of)
+    blocks, regions = _leaf_blocks(parse(html or ""), naming_of)
     if blocks:
-        _inherit_cues(blocks, regions)
+        _measure(blocks, regions)
+        _inherit_cues(regions)
         _describe(blocks, regions)
     return blocks
 
 
-def _cue(*names: str) -> str | None:
-    words = {word.lower() for name in names for word in _NAME_PART.findall(name)}
-    return next((cue for cue, cue_words in _CUES.items() if words & cue_words), None)
-
-
-def _leaf_blocks(root: Element, cue_of: Callable) -> tuple[list[Block], list[Region]]:
+def _leaf_blocks(root: Element, naming_of: Callable) -> tuple[list[Block], list[Region]]:
     """The blocks, and all regions with parents before their children."""
-    region = Region("html", None, None, frozenset())
+    region = Region("html", None, None, None, frozenset())
     blocks, regions = [], [region]
-    for text, linked, opened in _text_runs(root):
+    for text, linked, opened in _text_runs(root, naming_of):
         if text := _WHITE_SPACE.sub(" ", text).strip(" "):
-            fills_region = opened is None and region is regions[-1]
+            fills_region = (opened is None and region is regions[-1]) or region.name == "p"
             container = region.parent if fills_region else region
             blocks.append(Block(text, linked / len(text), region, container))
         if opened is None:
             region = region.parent
         else:
-            names = (opened.attributes.get(key, "") for key in ("class", "id", "role"))
-            cue = None if opened.name == "body" else cue_of(opened.name, *names)
-            region = Region(opened.name, cue, region, region.tags | {opened.name})
+            naming = Naming() if opened.name == "body" else naming_of(opened)
+            region = Region(opened.name, *naming, region, region.tags | {opened.name})
             regions.append(region)
     return blocks, regions
 
 
-def _text_runs(root: Element) -> Iterator[tuple[str, int, Element | None]]:
-    """At each block-level start or end: the text before it, how much of that is in links, and the
-    element if it starts."""
-    pending, texts, linked = [(root, False)], [], 0
+def _text_runs(root: Element, naming_of: Callable) -> Iterator[tuple[str, int, Element | None]]:
+    """At each block's start or end: the text before it, how much of that is in links, and the
+    element if it starts. An advert within a run waits for the end of that, to leave it whole."""
+    pending, texts, linked = [(root, False, False)], [], 0
+    has_text, waiting = False, []
     while pending:
-        node, in_link = pending.pop()
+        node, in_link, in_text = entry = pending.pop()
         if isinstance(node, str):
             texts.append(node)
             linked += len(node) * in_link
-        elif node is None:
-            yield "".join(texts), linked, None
-            texts, linked = [], 0
-        elif _is_shown(node):
-            if node.name in _BLOCK_LEVEL:
-                yield "".join(texts), linked, node
-                texts, linked = [], 0
-                pending.append((None, False))
+            has_text = has_text or not node.isspace()
+            continue
+        if node and not _is_shown(node):
+            continue
+        is_block = node is None or node.name in _BLOCK_LEVEL
+        cue = naming_of(node).cue if not is_block and node.attributes and node is not root else None
+        if cue == ADVERT and has_text:
+            waiting.append(entry)
+            continue
+        if is_block and waiting:
+            pending += (entry, *reversed(waiting))
+            has_text, waiting = False, []
+            continue
+        stands_alone = cue in _PARTS_IN_ANY_ELEMENT and not (in_text or has_text)
+        if is_block or stands_alone or cue == ADVERT:
+            yield "".join(texts), linked, node
+            texts, linked, has_text = [], 0, False
+            pending += [(None, False, False)] if node else []
+        if node:
+            inside = in_link or node.name == "a", in_text or node.name in _TEXT_LEVEL
             children = [" "] if node.name == "br" else node.children
-            pending += ((child, in_link or node.name == "a") for child in reversed(children))
+            pending += ((child, *inside) for child in reversed(children))
 
 
 def _is_shown(element: Element) -> bool:
@@ -137,23 +147,50 @@ def _is_shown(element: Element) -> bool:
     return not is_hidden and element.name not in _WITHOUT_PROSE
 
 
-def _inherit_cues(blocks: list[Block], regions: list[Region]) -> None:
-    """Give each region the distinct cues of its ancestors and itself, the nearest last."""
+def _measure(blocks: list[Block], regions: list[Region]) -> None:
+    """Sum up each region's text. In a page without ``h1``, any ``h2`` may be the headline."""
+    headline_tag = "h1" if any(block.region.name == "h1" for block in blocks) else "h2"
     for block in blocks:
         block.region.length += len(block.text)
-        block.region.has_headline |= block.region.name == "h1"
+        block.region.linked += len(block.text) * block.link_share
+        block.region.blocks += 1
+        block.region.has_headline |= block.region.name == headline_tag
+        for region in {block.region, block.container}:
+            region.direct += len(block.text)
     for region in reversed(regions[1:]):
         region.parent.length += region.length
+        region.parent.linked += region.linked
+        region.parent.blocks += region.blocks
         region.parent.has_headline |= region.has_headline
         region.parent.has_content |= region.has_content or region.cue == CONTENT
+
+
+def _inherit_cues(regions: list[Region]) -> None:
+    """Give each region the distinct cues of its ancestors and itself, the nearest last.
+
+    What wraps the article is no other part, whatever it is called. Comments, though, can outweigh
+    it, and have headings and articles of their own.
+    """
     for region in regions[1:]:
         region.cues = region.parent.cues
-        has_article = region.has_headline or (region.name == "form" and region.has_content)
+        region.hinted = region if region.hint else region.parent.hinted
+        has_article = (region.has_headline or region.has_content) and region.cue != "comments"
         wraps_page = has_article and region.length > _WRAPPER_SHARE * regions[0].length
         if region.cue and (region.cue in (CONTENT, "header") or not wraps_page):
             region.cues = (*(cue for cue in region.cues if cue != region.cue), region.cue)
 
 
+def _hint_features(region: Region, page: Region) -> list[str]:
+    """A name that may mislead is weighed together with the make-up of what it names."""
+    weight, _, part = region.hint.partition(" ")
+    make_up = "single" if region.blocks == 1 else f"flat={2 * region.direct > region.length}"
+    make_up += f",links={bisect(_SHARE_STEPS, region.linked / region.length)}"
+    holds_article = region.has_headline or region.cue == CONTENT or region.has_content
+    scope = f"article={holds_article},most={region.length > _WRAPPER_SHARE * page.length}"
+    traits = ("any", part, make_up, scope, f"{part},{make_up}", f"{make_up},{scope}")
+    return [f"hint={weight}:{trait}" for trait in traits]
+
+
 def _describe(blocks: list[Block], regions: list[Region]) -> None:
     """Text and position count differently in each zone, which the ancestors' cues decide."""
     prose = Counter()
@@ -174,7 +211,7 @@ def _describe(blocks: list[Block], regions: list[Region]) -> None:
 
     previous, is_past_headline = None, False
     for block in blocks:
-        cues, tags = block.region.cues, block.region.tags
+        cues, tags, hinted = block.region.cues, block.region.tags, block.region.hinted
         if cues == (CONTENT,):
             zone = "beside_article" if has_article and "article" not in tags else CONTENT
         elif cues:
@@ -200,6 +237,7 @@ def _describe(blocks: list[Block], regions: list[Region]) -> None:
             *(f"{zone}:{trait}" for trait in traits),
             *(f"ancestor={name}" for name in sorted(tags)),
             *(f"cue={cue}" for cue in cues),
+            *(_hint_features(hinted, regions[0]) if hinted else ()),
         ]
-        block.follows_sibling = previous == (block.container, zone)
-        previous = block.container, zone
+        block.follows_sibling = previous == (block.container, zone, hinted)
+        previous = block.container, zone, hinted

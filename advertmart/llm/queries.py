@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from advertmart.llm.collocations import find_collocations, strongest_collocations
 from advertmart.llm.corpus import read_corpus, text_bytes
 from advertmart.llm.decontamination import find_contamination
+from advertmart.llm.main_text import extract_main_text, train_extractor
 from advertmart.llm.near_duplicates import near_duplicate_classes
 from advertmart.llm.packing import cut_into_pieces, pack_pieces
+from advertmart.llm.page_layouts import labelled_pages
 from advertmart.llm.personal_data import replace_personal_data
 from advertmart.llm.quality import judge_quality, learn_quality_rules
 from advertmart.llm.repeats import remove_repeats
@@ -134,6 +136,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each of the ``pages``, by a model trained on the library's own layouts."""
+    model = train_extractor(labelled_pages(spark))
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), model)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base counts of each document, and its verdict under rules learned from ``labels``."""
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))

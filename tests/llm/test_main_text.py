@@ -1,20 +1,58 @@
 """Viterbi against all labellings, and extraction on unseen pages. All pages are made up."""
 
 import random
+import re
+from html import unescape
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from advertmart.llm.crf import ChainModel, fit_chain_model
+from advertmart.llm import queries
+from advertmart.llm.crf import ChainModel, _marginals, fit_chain_model
 from advertmart.llm.main_text import extract_main_text, train_extractor
 from advertmart.llm.page_blocks import block_reader
+from advertmart.llm.page_layouts import labelled_pages
 from tests.llm.corpora import prose
-from tests.support.tables import assert_rows, frame
+from tests.support.tables import assert_rows, frame, read_rows
 
 LABELLED = "html string, main_text string"
 
+HEAD, FIRST, SECOND = (
+    "The ferry returns",
+    "After two winters in dock, the ferry sailed again on Monday with forty people aboard.",
+    "The crew expects a full timetable by May, if the new engine holds up as promised.",
+)
+TEXT, OFFER = f"<p>{FIRST}</p><p>{SECOND}</p>", "Boots at half price, this week only."
+# Written by hand, each with the three blocks above as its article.
+HANDWRITTEN = [
+    f'<div class="layout has-sidebar"><article><h2>{HEAD}</h2>{TEXT}</article></div>',
+    f'<div class="layout has-sidebar"><h2>{HEAD}</h2>{TEXT}</div>',
+    f"<div class=content-sidebar-wrap><div><h2>{HEAD}</h2>{TEXT}</div><aside>{OFFER}</aside></div>",
+    f'<h1>{HEAD}</h1><article class="post category-social">{TEXT}</article>',
+    f'<article class="ad-supported comments-enabled"><h1>{HEAD}</h1>{TEXT}</article>',
+    f'<article><h1>{HEAD}</h1><div class="border-bottom">{TEXT}</div></article>',
+    f'<h1>{HEAD}</h1><div class="border-bottom">{TEXT}</div>',
+    *(
+        f'<article><h1>{HEAD}</h1><p>{FIRST}<section id="{name}"><p>{SECOND}</section></article>'
+        for name in ("discussion", "related-work")
+    ),
+    *(
+        f"<article><h1>{HEAD}</h1><p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+        for part in (
+            f'<span class="ad">{OFFER}</span>',
+            f'<ins class="adsbygoogle">{OFFER}</ins>',
+            f'<div id="dfp-ad-mpu1">{OFFER}</div>',
+            '<div class="related"><h3>See also</h3><ul><li><a href=/>The old ferry sold</a></div>',
+        )
+    ),
+    f"<main><h1>{HEAD}</h1>{TEXT.replace(' in ', f' <a class=advert>{OFFER}</a>in ')}</main>",
+    f"<main><h1>{HEAD}</h1><p>{FIRST}</p><pre><span class=comment>{SECOND}</span></pre></main>",
+    f"""<article><h1>{HEAD}</h1>{TEXT}</article><div id="discussion"><h3>2 replies</h3>
+        <div><b>sam</b><p>About time too.</p></div><div><b>jo</b><p>I was on it!</p></div></div>""",
+]
+
 
 def page(seed):
     rng = random.Random(seed)
@@ -37,6 +75,11 @@ def model(spark):
     return train_extractor(frame(spark, LABELLED, pages))
 
 
+@pytest.fixture(scope="module")
+def layout_model(spark):
+    return train_extractor(labelled_pages(spark))
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(0)
     for length in [*range(9)] * 5:
@@ -51,6 +94,19 @@ def test_viterbi_finds_the_best_labelling():
         assert tuple(decoded) == max(totals, key=totals.get)
 
 
+def test_forward_backward_equals_summing_over_all_labellings():
+    rng = np.random.default_rng(1)
+    scores, steps = rng.normal(size=6), rng.normal(size=(6, 2, 2))
+    paths = np.array(list(product((0, 1), repeat=6)))
+    weights = np.exp(paths @ scores + steps[range(1, 6), paths[:, :-1], paths[:, 1:]].sum(axis=1))
+    weights /= weights.sum()
+    linked = np.arange(1, 6)
+    single, pairs = _marginals(scores, np.exp(steps), list(linked[:, None]), linked)
+    assert np.allclose(single, weights @ paths)
+    for a, b in product((0, 1), repeat=2):
+        assert np.allclose(pairs[:, a, b], weights @ ((paths[:, :-1] == a) & (paths[:, 1:] == b)))
+
+
 def test_transitions_carry_a_label_to_items_without_evidence():
     features = [[["yes"], ["?"], ["?"], ["?"]], [["no"], ["?"], ["?"], ["?"]]] * 20
     links, labels = [[0, 1, 0, 1]] * 40, [[1, 1, 0, 0], [0, 0, 1, 1]] * 20
@@ -91,3 +147,28 @@ def test_odd_pages(spark, model):
 def test_a_model_learned_from_nothing_extracts_nothing(spark):
     untrained = train_extractor(frame(spark, LABELLED, []))
     assert extract_main_text(frame(spark, LABELLED, [page(1)]), untrained).first().text == ""
+
+
+def test_held_out_layouts(spark, layout_model):
+    unseen = extract_main_text(labelled_pages(spark, range(5000, 5300)), layout_model)
+    texts = unseen.select("text", "main_text").collect()
+    pairs = [(set(found.split("\n")), set(wanted.split("\n"))) for found, wanted in texts]
+    shared = sum(len(found & wanted) for found, wanted in pairs)
+    assert 2 * shared / sum(len(found) + len(wanted) for found, wanted in pairs) > 0.98
+
+
+def test_names_that_mislead_and_adverts_in_any_element(spark, layout_model):
+    around = "<nav><a href=/>Home</a> <a href=/>News</a></nav>{}<footer>© The Harbour Post</footer>"
+    pages = [(around.format(middle), f"{HEAD}\n{FIRST}\n{SECOND}") for middle in HANDWRITTEN]
+    rows = frame(spark, f"page string, {LABELLED}", [(page[0], *page) for page in pages])
+    assert_rows(extract_main_text(rows, layout_model).select("page", "text"), pages)
+
+
+def test_query_gives_the_article_of_every_page(spark, sample_dir):
+    expected = []
+    for row in read_rows(sample_dir, "pages"):
+        article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
+        blocks = (unescape(re.sub("<.*?>", "", part)) for part in article.split("<p>"))
+        text = "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
+        expected.append((row["page_id"], row["url"], text, len(text)))
+    assert_rows(queries.page_main_text(spark, sample_dir), expected)
