@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.llm import arrays
-from advertmart.llm.corpus import outside_spans, settle, text_bytes, whole_row
+from advertmart.llm.corpus import ROW_KEY, outside_spans, row_key, settle, text_bytes, whole_row
 from advertmart.llm.words import WindowHasher, Words, byte_class, lower_ascii
+from advertmart.operators.joins import union_by_name
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -43,9 +44,10 @@ def find_contamination(
 
     A null text has no words, on either side. An item with a null id hits words but is not listed;
     items that share an id are listed once. A benchmark of more than ``broadcast_bytes`` is divided
-    into parts of about that size, and the corpus is scanned once for each.
+    into parts of about that size, and the corpus is scanned once for each. Only hits are stored
+    between those scans, never a text.
     """
-    carried = docs.select("doc_id", text_bytes().alias("text"))
+    carried = docs.select("doc_id", *row_key(), text_bytes().alias("text"))
     found = _scan(carried, benchmark, window_words, broadcast_bytes)
     spans = F.transform("spans", lambda span: span.dropFields("first", "after")).alias("spans")
     verdict = _is_contaminated().alias("contaminated")
@@ -65,7 +67,7 @@ def decontaminate(
     """
     is_null = F.col("text").isNull().alias("is_null")
     others = whole_row().withField("text", F.lit("")).alias("row")
-    carried = docs.select(others, is_null, text_bytes().alias("text"))
+    carried = docs.select(others, is_null, *row_key(), text_bytes().alias("text"))
     found = _scan(carried, benchmark, window_words, broadcast_bytes, keep_text=True)
     text = outside_spans(F.col("text"), F.col("spans")) if cut_spans else F.col("text")
     row = F.col("row").withField("text", F.when(~F.col("is_null"), text.cast("string")))
@@ -84,21 +86,30 @@ def _scan(
     broadcast_bytes: int,
     keep_text: bool = False,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans``. Each part of the benchmark extends
-    what the earlier parts found."""
+    """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans``. The last part of the benchmark
+    extends what the others found."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + _ITEM_OVERHEAD_BYTES)).first()[0]
     parts = math.ceil((size or 1) / broadcast_bytes)
     span = "struct<first: bigint, after: bigint, start: bigint, end: bigint>"
     types = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>"}
     types["spans"] = f"array<{span}>"
-    rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-    for part in range(parts):
+    nothing_yet = {name: F.lit(None).cast(kind) for name, kind in types.items()}
+
+    def index_of(part: int) -> dict:
         in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
-        index = _build_index(items.where(in_part).toArrow(), window_words)
-        if part < parts - 1:
-            rows = settle(_scan_part(rows, index, keep_text=True))
-    return _scan_part(rows, index, keep_text)
+        return _build_index(items.where(in_part).toArrow(), window_words)
+
+    def hits_of(part: int) -> DataFrame:
+        texts = rows.select(*ROW_KEY, "text").withColumns(nothing_yet)
+        return settle(_scan_part(texts, index_of(part), keep_text=False).where("n_hit > 0"))
+
+    known = rows.withColumns(nothing_yet)
+    if hits := list(map(hits_of, range(1, parts))):
+        lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
+        earlier = settle(union_by_name(hits).groupBy(*ROW_KEY).agg(*lists))
+        known = known.drop("item_ids", "spans").join(earlier, list(ROW_KEY), "left")
+    return _scan_part(known.drop(*ROW_KEY), index_of(0), keep_text)
 
 
 def _scan_part(rows: DataFrame, index: dict, keep_text: bool) -> DataFrame:

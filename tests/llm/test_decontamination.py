@@ -1,6 +1,7 @@
 """Benchmark passages against a search for every window in every text."""
 
 import re
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,15 @@ def test_hits_do_not_depend_on_the_parts_of_the_benchmark(spark, rows, corpus_di
     assert_rows(found, brute_force(rows, items))
 
 
+def test_no_text_is_stored_between_the_parts(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "settle", lambda rows: stored.append(rows) or rows)
+    items = benchmark(spark, [(n, prose(n, 20)) for n in range(8)])
+    docs = documents(spark, [(1, f"{prose(1, 20)} {prose(5, 20)}"), (2, prose(50, 99))])
+    assert_rows(decontaminate(docs, items, broadcast_bytes=400).select("doc_id"), [(2,)])
+    assert len(stored) > 2 and not any({"text", "row"} & set(rows.columns) for rows in stored)
+
+
 def test_a_matching_hash_alone_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     index = decontamination._build_index(pa.table({"item_id": ["1"], "text": [b"b c"]}), 13)
@@ -91,3 +101,13 @@ def test_query_matches_its_sql(spark, corpus_dir):
     result = queries.benchmark_contamination(spark, corpus_dir)
     assert result.columns == columns and any(row[-1] for row in expected)
     assert_rows(result, expected)
+
+
+def test_query_digests_the_sorted_item_ids(spark, corpus_dir):
+    rows, items = (
+        [tuple(row.values())[:2] for row in read_rows(corpus_dir, name)]
+        for name in ("documents", "benchmark")
+    )
+    expected = [(row[0], sha256(row[3].encode()).hexdigest()) for row in brute_force(rows, items)]
+    found = queries.benchmark_contamination(spark, corpus_dir)
+    assert_rows(found.select("doc_id", "items_sha256"), expected)
