@@ -3,16 +3,15 @@
 The sort is a most-significant-digit radix sort whose first digit is a window's anchor (see
 ``suffix_sort``). Spark does that pass on hashes alone. Most suffixes are alone in their bucket and
 so are finished before any text moves. The others are shuffled by anchor as runs of text, and tasks
-sort them through the rest of the depth. Only first occurrences are reported back, so copies never
-need to be joined to their original.
+sort them on their real bytes through the whole depth; every repeat is found as an equal group of
+that sort. Only first occurrences are reported back, so no copy has to be joined to its original.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +32,9 @@ SEGMENT_WINDOWS = 1 << 18
 
 # Any anchor beyond these has under a millionth of all runs.
 _MAX_CROWDED_ANCHORS = 1 << 20
-_COMBINED_RUNS = 200_000
-_RUNS_PER_BATCH = 2_000
+# A task sorts so many runs of crowded anchors at a time, and holds so many of their windows.
+_COMBINED_RUNS = 10_000
+_HELD_WINDOWS = 100_000
 
 # A run's text is its ``piece``, and its windows start from ``start`` to before ``end``. Rows
 # without a piece give the ranges of windows that are being sorted at all.
@@ -144,18 +144,19 @@ def _contested_pieces(
     )
 
     def cut(batches: arrays.Batches) -> arrays.Batches:
-        earliest = {}
+        held, waiting = pa.RecordBatch.from_pylist([], _PIECE_FIELDS), []
         for chunk, runs in _runs_of(batches, window):
             runs = runs[~_is_alone(chunk, runs)]
             pieces = _pieces(chunk, runs, window)
             before, after = (crowded.value.searchsorted(runs.anchors, s) for s in ("left", "right"))
             yield pa.concat_batches([_ranges(chunk, runs), pieces.filter(before == after)])
-            columns = pieces.filter(before < after).select(["piece", *ROW_KEY, "start"])
-            _keep_earliest(earliest, zip(*columns.to_pydict().values()))
-            if len(earliest) > _COMBINED_RUNS:
-                yield from _single_windows(earliest, window)
-                earliest = {}
-        yield from _single_windows(earliest, window)
+            waiting += filter(len, [pieces.filter(before < after)])
+            if sum(map(len, waiting)) > _COMBINED_RUNS:
+                held, waiting = _distinct_windows(pa.concat_batches([held, *waiting]), window), []
+            if len(held) > _HELD_WINDOWS:
+                yield _dealt_singly(held, window)
+                held = held.slice(0, 0)
+        yield _dealt_singly(_distinct_windows(pa.concat_batches([held, *waiting]), window), window)
 
     return segments.join(alone, [*ROW_KEY, "offset"], "left").mapInArrow(cut, _PIECES)
 
@@ -194,25 +195,30 @@ def _ranges(chunk: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
     return _rows(chunk, merged, [None] * len(counts))
 
 
-def _keep_earliest(earliest: dict[bytes, tuple], occurrences: Iterable[tuple]) -> dict:
-    for piece, *place in occurrences:
-        earliest[piece] = min(place, earliest.get(piece, place))
-    return earliest
+def _in_corpus_order(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    return pieces.sort_by([(name, "ascending") for name in (*ROW_KEY, "start")])
 
 
-def _single_windows(runs: dict[bytes, tuple], window: int) -> arrays.Batches:
-    """The distinct windows of ``runs``, each in the bucket of its own hash."""
-    for some_runs in batched(runs.items(), _RUNS_PER_BATCH):
-        windows = (
-            (piece[skip : skip + window], *key, start + skip)
-            for piece, (*key, start) in some_runs
-            for skip in range(len(piece) - window + 1)
-        )
-        rows = (
-            (xxhash.xxh3_64_intdigest(piece) >> 1, *key, start, start + 1, piece)
-            for piece, (*key, start) in _keep_earliest({}, windows).items()
-        )
-        yield pa.record_batch(list(zip(*rows)), _PIECE_FIELDS)
+def _distinct_windows(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The head of each equal group among the windows of ``pieces``, as a piece of its own."""
+    pieces = _in_corpus_order(pieces)
+    data, offsets = arrays.flat_bytes(pieces["piece"])
+    firsts = np.flatnonzero(_first_occurrences(data, offsets, pieces["bucket"].to_numpy(), window))
+    owners, lengths = np.searchsorted(offsets, firsts, "right") - 1, np.full(len(firsts), window)
+    starts = pieces["start"].to_numpy()[owners] + firsts - offsets[owners]
+    windows = sliding_window_view(np.pad(data, (0, window)), window)[firsts]
+    texts = arrays.binary_array(windows.ravel(), arrays.offsets_of(lengths))
+    key = (pieces[name].take(owners) for name in ("bucket", *ROW_KEY))
+    return pa.record_batch([*key, starts, starts + 1, texts.cast(pa.binary())], _PIECE_FIELDS)
+
+
+def _dealt_singly(windows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Pieces of one window each, moved to buckets that follow from all their digits."""
+    data, offsets = arrays.flat_bytes(windows["piece"])
+    buckets = np.zeros(len(windows), np.uint64)
+    for place in range(window):
+        buckets = buckets * arrays.GOLDEN_GAMMA + data[offsets[:-1] + place]
+    return windows.set_column(0, "bucket", pa.array(buckets.view(np.int64)))
 
 
 def _repeat_bounds(batches: arrays.Batches, window: int) -> arrays.Batches:
@@ -226,9 +232,7 @@ def _repeat_bounds(batches: arrays.Batches, window: int) -> arrays.Batches:
         ranges = batch.filter(batch["piece"].is_null())
         yield pa.record_batch(ranges.select([*ROW_KEY, "start", "end"]).columns, names)
 
-        pieces = batch.drop_null().sort_by([(name, "ascending") for name in (*ROW_KEY, "start")])
-        codes = pieces["piece"].dictionary_encode().indices.to_numpy()
-        pieces = pieces.take(np.unique(codes, return_index=True)[1])
+        pieces = _in_corpus_order(batch.drop_null())
         data, offsets = arrays.flat_bytes(pieces["piece"])
         is_first = _first_occurrences(data, offsets, pieces["bucket"].to_numpy(), window)
         starts, ends = arrays.true_runs(is_first, offsets)
@@ -241,7 +245,7 @@ def _repeat_bounds(batches: arrays.Batches, window: int) -> arrays.Batches:
 def _first_occurrences(
     data: np.ndarray, offsets: np.ndarray, buckets: np.ndarray, window: int
 ) -> np.ndarray:
-    """Which bytes of distinct pieces, given in corpus order, start a window for the first time."""
+    """Which bytes of pieces, given in corpus order, start a window for the first time."""
     starts, counts = offsets[:-1], np.diff(offsets) - window + 1
     is_first = np.zeros(len(data), bool)
     is_first[arrays.ranges(starts, counts)] = True

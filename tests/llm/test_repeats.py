@@ -56,6 +56,11 @@ def test_texts_of_two_letters(spark, window):
     assert_matches_brute_force(spark, rows, window, bucket_runs=200, segment_windows=64)
 
 
+def test_a_task_may_meet_more_crowded_runs_than_it_holds(spark):
+    rows = [(n, prose(n % 40, 900)) for n in range(600)]
+    assert_matches_brute_force(spark, rows, 100, bucket_runs=5)
+
+
 def test_the_sort_orders_repeated_suffixes_through_its_depth():
     text = b"abracadabra abracadabra abracadabrx"
     suffixes = np.arange(len(text) - 10)
