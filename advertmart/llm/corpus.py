@@ -1,9 +1,12 @@
 """The corpus tables, and the columns and steps that all operators on them share."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmart.scratch import materialize
+from advertmart.scratch import materialize, scratch_scope
 from advertmart.session import default_settings
 from advertmart.sources.tables import table_path
 
@@ -77,3 +80,10 @@ def settle(rows: DataFrame) -> DataFrame:
     }
     with default_settings(rows.sparkSession, settings):
         return materialize(rows)
+
+
+def settle_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``compute`` returns, and free the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(settle, compute())

@@ -1,21 +1,27 @@
 """Every stage's decisions take effect. The documents and the address in them are made up."""
 
+from collections import Counter
 from itertools import batched, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from advertmart.llm.corpus import CORPUS_SCHEMAS
-from advertmart.llm.queries import TRAINING_TOKENIZER
+from advertmart.llm.queries import SURROGATE_KEY_SETTING, TRAINING_TOKENIZER
 from advertmart.llm.vocabulary import tokenizer_file
+from advertmart.scratch import new_folder
 from tests.llm.corpora import checksum, library_ids, prose
-from tests.support.tables import arrow_table, assert_rows, read_rows
+from tests.support.tables import arrow_table, assert_rows, read_rows, settings
 
 ADDRESS = "someone@mail.example.org"
 
 
 def write_corpus(folder, **tables):
-    for name, schema in CORPUS_SCHEMAS.items():
+    for name in ("documents", "labels", "benchmark"):
+        schema = CORPUS_SCHEMAS[name]
         if name == "documents":
             schema += ", n_entities string"
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
@@ -69,7 +75,11 @@ def test_stored_sequences_hold_the_ids_of_the_stored_documents(spark, tmp_path):
     texts += [texts[0], None, f"{prose(8, 80)} {ADDRESS}"]
     rows = [(n, text, "en", "web", None, "extra") for n, text in enumerate(texts)]
     target = tmp_path / "result"
-    corpus_pipeline.write_training_data(spark, write_corpus(tmp_path, documents=rows), str(target))
+    folder = write_corpus(tmp_path, documents=rows)
+    with pytest.raises(ValueError, match=SURROGATE_KEY_SETTING):
+        corpus_pipeline.write_training_data(spark, folder, str(target))
+    with settings(spark, {SURROGATE_KEY_SETTING: "made up for the test"}):
+        corpus_pipeline.write_training_data(spark, folder, str(target))
 
     kept = {row["doc_id"]: row["text"] for row in read_rows(str(target), "documents")}
     assert sorted(kept) == [*range(8), 10] and ADDRESS not in kept[10]
@@ -83,5 +93,17 @@ def test_stored_sequences_hold_the_ids_of_the_stored_documents(spark, tmp_path):
     assert sorted(stored) == sorted(expected) and len(expected) > len(kept)
 
 
+def test_odd_rows_leave_only_the_result_in_the_shared_folder(spark, tmp_path):
+    rows = [(None, prose(1, 70)), (5, prose(2, 70)), (5, prose(3, 70)), (6, prose(4, 90_000))]
+    scratch = Path(urlparse(new_folder(spark, "any")).path).parent
+    before, lengths = set(scratch.iterdir()), Counter()
+    folder = write_corpus(tmp_path, documents=[*rows, *rows[:2], (None, None)])
+    packed = corpus_pipeline.run(spark, folder)
+    for (doc_id, _), ids in zip(rows, library_ids(tokenizer_file(TRAINING_TOKENIZER), rows)):
+        lengths[doc_id] += len(ids) + 1
+    assert_rows(packed.groupBy("doc_id").sum("length"), lengths.items())
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

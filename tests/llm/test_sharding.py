@@ -1,13 +1,14 @@
 """Shards are contiguous, balanced and complete."""
 
 from collections import Counter
+from zlib import crc32
 
 import pyarrow.parquet as pq
 
 from advertmart.llm import queries
 from advertmart.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, largest_task, run_corpus_sql
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, read_rows
 
 
 def size(text):
@@ -53,3 +54,9 @@ def test_empty_table(spark):
 def test_query_matches_its_sql(spark, corpus_dir):
     columns, expected = run_corpus_sql(corpus_dir, queries.BALANCED_SHARDS_SQL)
     assert_rows(queries.balanced_shards(spark, corpus_dir).select(*columns), expected)
+
+
+def test_query_gives_the_checksum_of_each_text(spark, corpus_dir):
+    texts = {row["doc_id"]: row["text"] or "" for row in read_rows(corpus_dir, "documents")}
+    found = queries.balanced_shards(spark, corpus_dir).select("doc_id", "text_crc32")
+    assert_rows(found, [(doc_id, crc32(text.encode())) for doc_id, text in texts.items()])
