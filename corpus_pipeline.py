@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and works on all that the stage before it kept. All but
 the last return the columns of ``documents``; the last returns the place of every piece of text.
 Run as a script, it stores the cleaned documents and the token ids of the packed sequences.
+
+Every stage takes texts of any length whole, gives an empty table for an empty one, and is not
+affected by further columns or by null and shared ids.
 """
 
 import argparse
@@ -11,43 +14,65 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advertmart.llm.corpus import read_corpus, settle
+from advertmart.llm.corpus import read_corpus, settle_alone
 from advertmart.llm.decontamination import decontaminate
 from advertmart.llm.near_duplicates import drop_near_duplicates
 from advertmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from advertmart.llm.personal_data import replace_personal_data
 from advertmart.llm.quality import keep_good_documents, learn_quality_rules
-from advertmart.llm.queries import PACKED_END_ID, TRAINING_TOKENIZER, surrogate_key
+from advertmart.llm.queries import (
+    EXAMPLE_SURROGATE_KEY,
+    PACKED_END_ID,
+    SURROGATE_KEY_SETTING,
+    TRAINING_TOKENIZER,
+    surrogate_key,
+)
 from advertmart.llm.vocabulary import tokenizer_file
 from advertmart.session import build_session
 from advertmart.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the base rules, or rules learned from ``labels``, reject."""
+    """Drop the documents that the base rules, or rules learned from ``labels``, reject.
+
+    Null and empty texts have too few words, and go. Repeated rows share one verdict.
+    """
     rules = learn_quality_rules(docs, read_corpus(spark, data_dir, "labels"))
     return keep_good_documents(docs, rules)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    That is the one with the least id, a null id first; of repeated rows one stays. Null and empty
+    texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that take too many of their words from ``benchmark``."""
+    """Drop the documents that take too many of their words from ``benchmark``.
+
+    Null and empty texts stay, a text exactly at the limit goes, and repeated rows fare alike.
+    """
     return decontaminate(docs, read_corpus(spark, data_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and keep ``n_chars`` true where it is given."""
+    """Put surrogates in place of personal data, and keep ``n_chars`` true where it is given.
+
+    Every row stays. Null and empty texts do not change, and repeated rows get the same text.
+    """
     replaced = replace_personal_data(docs, surrogate_key(spark), with_count=False)
     length = F.coalesce(F.length("text"), "n_chars")
     return replaced.withColumn("n_chars", F.when(F.isnotnull("n_chars"), length))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str, with_ids: bool = False) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a training sequence.
+
+    A null or empty text is one piece, its end id. Repeated rows are each packed.
+    """
     tokenizer = tokenizer_file(TRAINING_TOKENIZER)
     return pack_pieces(cut_into_pieces(docs, tokenizer, PACKED_END_ID, with_ids=with_ids))
 
@@ -69,8 +94,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_training_data(spark: SparkSession, data_dir: str, target: str) -> None:
     """Store two new tables in ``target``: the cleaned ``documents``, and their ``sequences``.
 
-    A sequence has its token ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it.
+    A sequence has its token ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it. The
+    session must have a key of its own for the surrogates.
     """
+    if surrogate_key(spark) in ("", EXAMPLE_SURROGATE_KEY):
+        raise ValueError(f"Set {SURROGATE_KEY_SETTING}, or anyone could test guesses at originals")
     docs = _apply(spark, data_dir, STAGES[:-1])
     docs.write.parquet(table_path(target, "documents"))
     sequences = assemble_sequences(pack(spark, docs, data_dir, with_ids=True))
@@ -78,10 +106,11 @@ def write_training_data(spark: SparkSession, data_dir: str, target: str) -> None
 
 
 def _apply(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
-    docs = read_corpus(spark, data_dir, "documents")
-    for _, stage in stages:
-        docs = settle(stage(spark, docs, data_dir))
-    return docs
+    """A stage's input and working tables are freed as soon as its result is written."""
+    if not stages:
+        return read_corpus(spark, data_dir, "documents")
+    *earlier, (_, stage) = stages
+    return settle_alone(spark, lambda: stage(spark, _apply(spark, data_dir, earlier), data_dir))
 
 
 def main() -> None:
