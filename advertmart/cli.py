@@ -29,7 +29,7 @@ from advertmart.sources.jdbc import SqlDatabase
 from advertmart.sources.key_export import KeyExport
 from advertmart.sources.landing import LandingStore
 from advertmart.sources.rewrites import UnfinishedRewrite
-from advertmart.sources.tables import read_pages, read_table
+from advertmart.sources.tables import read_table
 from advertmart.sources.warehouse import STORED_SCHEMAS, Warehouse
 from advertmart.streaming.landing import load_arriving_files
 
@@ -72,8 +72,8 @@ def run(
     target = Warehouse(spark, warehouse, database)
     extract_and_load(
         searches=read_table(spark, data, "board_searches"),
-        listing_pages=read_pages(spark, data, "listing_pages"),
-        advert_pages=read_pages(spark, data, "advert_pages"),
+        listing_pages=read_table(spark, data, "listing_pages"),
+        advert_pages=read_table(spark, data, "advert_pages"),
         board_settings=read_table(spark, data, "job_boards"),
         gazetteer=read_table(spark, data, "gazetteer"),
         store=LandingStore(spark, landing),
@@ -198,7 +198,7 @@ def backfill(
     known = {each.name: each for each in read_boards(read_table(spark, data, "job_boards"))}
     if board not in known:
         raise FileNotFoundError(f"no settings for the board {board} in {data}")
-    pages = read_pages(spark, data, "advert_pages")
+    pages = read_table(spark, data, "advert_pages")
     changes = correct_salaries(_existing(spark, warehouse), pages, known[board], since, selector)
     print(f"{changes.count():,} facts corrected")
 

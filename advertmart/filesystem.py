@@ -90,12 +90,6 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {entry.name for entry in children(spark, folder)}
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def in_parallel(request: Callable, arguments: Iterable) -> list:
     """The results of a file system request for each of the ``arguments``, in their order."""
     with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:

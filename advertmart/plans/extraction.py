@@ -29,7 +29,7 @@ from advertmart.operators.quality import miss_rates
 from advertmart.plans.inputs import boards
 from advertmart.schema import POSTING_FIELDS
 from advertmart.sources.boards import FIELD_SELECTORS
-from advertmart.sources.tables import read_pages, read_table
+from advertmart.sources.tables import read_table
 
 ARTICLE_FIELDS = {
     "page_title": Selector("//title"),
@@ -41,13 +41,13 @@ ARTICLE_FIELDS = {
 
 
 def _records(spark: SparkSession, data_dir: str, text_mode: str) -> DataFrame:
-    pages = read_pages(spark, data_dir, "advert_pages")
+    pages = read_table(spark, data_dir, "advert_pages")
     return advert_records(pages, boards(spark, data_dir), text_mode)
 
 
 def _crawl(spark: SparkSession, data_dir: str, **options: bool) -> Crawl:
     searches = read_table(spark, data_dir, "board_searches")
-    pages = read_pages(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages")
     return crawl(searches, pages, boards(spark, data_dir), **options)
 
 
@@ -70,18 +70,18 @@ def extract_fields_from_messy_html(
     spark: SparkSession, data_dir: str, fields: Mapping[str, Selector] = ARTICLE_FIELDS
 ) -> DataFrame:
     """The caller's own selectors applied to arbitrary web pages; by default those of an article."""
-    return extract_fields(read_pages(spark, data_dir, "pages"), fields).select("page_id", *fields)
+    return extract_fields(read_table(spark, data_dir, "pages"), fields).select("page_id", *fields)
 
 
 def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages that yield no field and no link because they cannot be read, and why."""
-    pages = (read_pages(spark, data_dir, name) for name in ("listing_pages", "advert_pages"))
+    pages = (read_table(spark, data_dir, name) for name in ("listing_pages", "advert_pages"))
     return page_faults(*pages, boards(spark, data_dir))
 
 
 def extract_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute advert link of every card on the stored result pages, in page order."""
-    pages = read_pages(spark, data_dir, "listing_pages")
+    pages = read_table(spark, data_dir, "listing_pages")
     links = card_links(page_links(pages, boards(spark, data_dir)))
     return links.select("page_id", "position", "website_name", "job_url")
 
@@ -119,13 +119,13 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_next_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's work list: pages that searches need but that are missing or have failed."""
     listings = read_table(spark, data_dir, "listing_pages")
-    adverts = read_pages(spark, data_dir, "advert_pages")
+    adverts = read_table(spark, data_dir, "advert_pages")
     return pages_to_fetch(_crawl(spark, data_dir), listings, adverts, boards(spark, data_dir))
 
 
 def extract_board_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that every search leads to, read as its board's settings say."""
-    pages, known_boards = read_pages(spark, data_dir, "advert_pages"), boards(spark, data_dir)
+    pages, known_boards = read_table(spark, data_dir, "advert_pages"), boards(spark, data_dir)
     visits = advert_visits(_crawl(spark, data_dir).links, pages, known_boards)
     postings = with_postings(ranked_in_search(visits, "visit_number"), pages, known_boards)
     return postings.select("search_id", "visit_number", *POSTING_FIELDS)

@@ -15,8 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landing folders hold many small files; a lower cost per file packs more of them into a task.
-    "spark.sql.files.openCostInBytes": "512k",
+    # A low cost per file packs many small landing files into a task. It is also the least size of
+    # a split, and pages compress so well that little of them is worth a task.
+    "spark.sql.files.openCostInBytes": "64k",
     # One load generates several hundred classes; keep them compiled for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from advertmart.filesystem import append_parquet, size_in_bytes
+from advertmart.filesystem import append_parquet
 
 _STORED_PAGES = """
     page_id bigint, website_name string, url string, fetched_at timestamp_ntz, html string"""
@@ -41,25 +41,12 @@ INPUT_SCHEMAS = {
 # A file stream would otherwise skip files whose time stamp is a week older than the newest one's.
 ANY_FILE_AGE = "36500d"
 
-_SMALL_SCAN_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored in ``data_dir`` as the file or folder ``<name>.parquet``."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of HTML pages, dealt out to all cores if its files are too small to occupy them.
-
-    Pages compress well and are slow to parse, so a few megabytes are already worth a task.
-    """
-    pages = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = size_in_bytes(spark, table_path(data_dir, name)) < cores * _SMALL_SCAN_BYTES_PER_CORE
-    return pages.repartition(cores, "page_id") if is_small else pages
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
