@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filter, deduplicate, tokenize and pack.
 
-The operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise:
+Most operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise:
 
 - A null text counts as an empty one, and a text of any length is processed whole.
 - Every input row has its own result, also if it is repeated or its ``doc_id`` is null or shared.
