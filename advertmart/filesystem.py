@@ -33,7 +33,8 @@ class Entry(NamedTuple):
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``, under the session's settings."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return _able_to_name(file_system, path), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -114,7 +115,7 @@ def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
         file_system.mkdirs(target.getParent())
         # File systems differ in how a plain rename fails. The other form says why, or replaces.
         with suppress(Py4JJavaError):
-            if file_system.rename(source, target):
+            if _able_to_name(file_system, targets[path]).rename(source, target):
                 return
         overwrite(source, target)
         # That form forgets the checksum which Hadoop keeps beside a local file.
@@ -129,9 +130,6 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Stream one file to a new path, which may be on another file system."""
     reader, origin = hadoop_path(spark, source)
     writer, destination = hadoop_path(spark, target)
-    if source.startswith("file:") and ":" in origin.getName():
-        # Hadoop cannot form the name of such a file's checksum.
-        reader = reader.getRawFileSystem()
     with closing(reader.open(origin)) as old, closing(writer.create(destination, False)) as new:
         old.transferTo(new)
 
@@ -188,6 +186,12 @@ def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.write.options(**own_staging()).partitionBy(*partition_by).parquet(path, mode="append")
 
 
+def _able_to_name(file_system, path: str):
+    """Hadoop cannot name the checksum of a local file with a ':', so that must do without one."""
+    is_awkward = path.startswith("file:/") and ":" in path.rpartition("/")[2]
+    return file_system.getRawFileSystem() if is_awkward else file_system
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

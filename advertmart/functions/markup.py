@@ -1,5 +1,6 @@
 """Tidy HTML pages into XML, the only form that Spark's XPath functions accept."""
 
+import logging
 import re
 from collections.abc import Callable, Collection, Iterable
 from functools import lru_cache
@@ -7,6 +8,8 @@ from xml.sax.saxutils import escape, quoteattr
 
 from advertmart.functions.html_tree import HEADINGS, Element, TangledPage, page_parser, tag_names
 
+log = logging.getLogger(__name__)
+
 # How text is read: all of it, or without scripts and in lines.
 RAW, VISIBLE = "raw", "visible"
 
@@ -56,6 +59,8 @@ def tidy_pages(
 
 
 def _unread(fault: str) -> dict:
+    if fault != EMPTY:
+        log.warning("A page is %s to be read; the query unreadable_pages lists it", fault)
     return {"xml": None, "text": "", "hrefs": [], "fault": fault}
 
 

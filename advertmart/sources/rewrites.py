@@ -12,7 +12,14 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from advertmart.filesystem import exists, in_parallel, move_files, read_note, write_note
+from advertmart.filesystem import (
+    exists,
+    hadoop_path,
+    in_parallel,
+    move_files,
+    read_note,
+    write_note,
+)
 from advertmart.session import run_together
 from advertmart.sources.listing import walk
 
@@ -65,6 +72,8 @@ class Rewrites:
             ]
         write_note(self.spark, self._journal, steps)
         self.finish()
+        file_system, own_folder = hadoop_path(self.spark, staging)
+        file_system.delete(own_folder, True)
 
     def finish(self) -> None:
         """Complete a rewrite that was stopped, if there is one."""

@@ -44,11 +44,13 @@ def test_only_missing_and_damaged_files_are_sent(spark, tmp_path, mount):
 
 
 def test_other_bytes_of_the_same_length_are_replaced_and_other_files_stay(spark, tmp_path, capsys):
-    source = write_files(tmp_path / "source", {"a/x.csv": "new", "a/same.csv": "same"})
+    texts = {"a/x.csv": "new", "a/same.csv": "same", "a/at 10:30.csv": "timed"}
+    source = write_files(tmp_path / "source", texts)
     store = write_files(tmp_path / "store", {"a/x.csv": "old", "a/same.csv": "same", "b/y": "y"})
     assert main(["upload", "--source", source, "--landing", store]) == 0
-    assert capsys.readouterr().out == "1 files sent\n"
-    assert [(tmp_path / "store" / name).read_text() for name in ("a/x.csv", "b/y")] == ["new", "y"]
+    assert capsys.readouterr().out == "2 files sent\n"
+    for name, text in (texts | {"b/y": "y"}).items():
+        assert (tmp_path / "store" / name).read_text() == text
 
 
 def test_a_failed_upload_raises_and_leaves_no_part_behind(spark, tmp_path):
