@@ -6,7 +6,6 @@ nothing, and a load that stopped halfway is finished by repeating it.
 """
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -56,7 +55,13 @@ from advertmart.sources.boards import extra_field_names, read_boards
 from advertmart.sources.landing import LandingStore, delivery_of
 from advertmart.sources.member_table import IdSummary
 from advertmart.sources.tables import read_table
-from advertmart.sources.warehouse import DELIVERED_KEYS, DELIVERIES, QUARANTINE, Warehouse
+from advertmart.sources.warehouse import (
+    DELIVERED_KEYS,
+    DELIVERIES,
+    QUARANTINE,
+    WITHDRAWALS,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
@@ -308,13 +313,22 @@ def _with_is_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 def _deliver(warehouse: Warehouse, name: str | None, tables: Mapping[str, DataFrame]) -> None:
     """Record that this load delivered all these rows, and only then store the new ones."""
-    name = name or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     keys = union_by_name(
         rows.selectExpr(f"'{table}' AS table_name", f"{DELIVERED_KEYS[table]} AS row_id", "is_new")
         for table, rows in tables.items()
     )
-    run = {"load_name": F.lit(name), "run_id": F.lit(uuid.uuid4().hex)}
-    warehouse.append(DELIVERIES, keys.withColumns(run))
+    _record_once(warehouse, name, keys)
     appends = (partial(warehouse.append, t, rows.where("is_new")) for t, rows in tables.items())
     run_together(warehouse.spark, *appends)
-    log.info("Stored the load %s", name)
+
+
+def _record_once(warehouse: Warehouse, name: str | None, keys: DataFrame) -> None:
+    """A run is known by its name and rows, so a replay is the same run until it is withdrawn."""
+    content = content_uuid(F.lit(name), F.count("*"), F.bit_xor(F.xxhash64("row_id")))
+    identity, size = keys.agg(content, F.count("*")).first()
+    withdrawn = warehouse.scan(WITHDRAWALS).where(F.col("run_id").startswith(identity))
+    run_id = F.lit(f"{identity}/{withdrawn.count()}")
+    if warehouse.scan(DELIVERIES).where(F.col("run_id") == run_id).count() < size:
+        name = name or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        warehouse.append(DELIVERIES, keys.withColumns({"load_name": F.lit(name), "run_id": run_id}))
+        log.info("Recorded the load %s", name)

@@ -77,7 +77,7 @@ def test_withdrawing_keeps_what_other_loads_delivered(spark, tmp_path, monkeypat
     )
 
 
-def test_withdrawing_leaves_adopted_facts(spark, tmp_path):
+def test_adopted_facts_stay_and_a_withdrawn_batch_may_come_again(spark, tmp_path):
     source = loader_for(Warehouse(spark, str(tmp_path / "source")))
     source.load(with_urls(spark, "a"))
     tables = source.warehouse.tables()
@@ -88,6 +88,10 @@ def test_withdrawing_leaves_adopted_facts(spark, tmp_path):
     withdraw_load(loader.warehouse, "bad")
     assert_rows(url_usage(loader.warehouse), [(1, "a", 1)])
 
+    loader.load(with_urls(spark, "b", "a"), name="bad")
+    runs = load_history(loader.warehouse).select("is_withdrawn", "facts", "new_facts")
+    assert_rows(runs, [(True, 2, 1), (False, 2, 1)])
+
 
 def test_released_rows_are_loaded_once_and_the_widths_stay_raised(spark, tmp_path, monkeypatch):
     warehouse, time = Warehouse(spark, str(tmp_path)), datetime(2024, 1, 2)
