@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from advertmart.filesystem import append_parquet
-
 _STORED_PAGES = """
     page_id bigint, website_name string, url string, fetched_at timestamp_ntz, html string"""
 
@@ -57,13 +55,9 @@ def stream_table(
     return reader.schema(INPUT_SCHEMAS[name]).parquet(folder)
 
 
-def write_input_table(rows: DataFrame, data_dir: str, name: str, append: bool = False) -> None:
-    """Store ``rows`` where ``read_table`` finds them. Without ``append`` the table must be new."""
-    rows, path = rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])), table_path(data_dir, name)
-    if append:
-        append_parquet(rows, path)
-    else:
-        rows.write.parquet(path)
+def write_input_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Store ``rows`` as a new table where ``read_table`` finds them."""
+    rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])).write.parquet(table_path(data_dir, name))
 
 
 def table_path(data_dir: str, name: str) -> str:
