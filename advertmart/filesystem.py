@@ -126,14 +126,6 @@ def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
     in_parallel(move, targets)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream one file to a new path, which may be on another file system."""
-    reader, origin = hadoop_path(spark, source)
-    writer, destination = hadoop_path(spark, target)
-    with closing(reader.open(origin)) as old, closing(writer.create(destination, False)) as new:
-        old.transferTo(new)
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = hadoop_path(spark, path)
     with closing(file_system.create(location, True)) as stream:
@@ -186,10 +178,13 @@ def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.write.options(**own_staging()).partitionBy(*partition_by).parquet(path, mode="append")
 
 
-def _able_to_name(file_system, path: str):
+def has_no_checksum_name(path: str) -> bool:
     """Hadoop cannot name the checksum of a local file with a ':', so that must do without one."""
-    is_awkward = path.startswith("file:/") and ":" in path.rpartition("/")[2]
-    return file_system.getRawFileSystem() if is_awkward else file_system
+    return path.startswith("file:/") and ":" in path.rpartition("/")[2]
+
+
+def _able_to_name(file_system, path: str):
+    return file_system.getRawFileSystem() if has_no_checksum_name(path) else file_system
 
 
 def _java(spark: SparkSession, class_name: str):

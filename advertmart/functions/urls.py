@@ -55,3 +55,8 @@ def _without_dot_segments(url: Column) -> Column:
     path = F.regexp_replace(path, r"\A(?:\.\.?/)++", "")
     path = F.aggregate(F.split(path, "(?=/)"), F.lit(""), step)
     return F.when(url.rlike(r"[/:]\."), F.concat(origin, path, rest)).otherwise(url)
+
+
+def percent_decoded(text: Column) -> Column:
+    """``text`` with its %-escapes resolved. As in a path, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

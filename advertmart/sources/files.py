@@ -6,13 +6,11 @@ Executors move the bytes, under the session's storage settings; only names pass
 import re
 import uuid
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmart.filesystem import (
-    copy_file,
     hadoop_path,
     in_parallel,
     literal_path,
@@ -20,8 +18,9 @@ from advertmart.filesystem import (
     move_files,
     write_bytes,
 )
-from advertmart.scratch import scratch_path
+from advertmart.functions.urls import percent_decoded
 from advertmart.session import collect_at_most, limit_listing_tasks, run_together
+from advertmart.sources.aliases import openable_paths, original_path
 from advertmart.sources.listing import walk
 
 # Spark keeps an entry in memory for each file of a scan.
@@ -30,23 +29,18 @@ MAX_FILES_PER_SCAN = 5_000_000
 # Where Spark's partitioned writes, and ``write_files``, keep files until they are complete.
 UNFINISHED_WRITE = re.compile(r"\.spark-staging-[0-9a-f-]{36}")
 
-_NAME_SPARK_REFUSES = re.compile(r"/(?:[_.][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\Z")
-_COPY = r"(?s)\A.*[0-9a-f]{32}/renamed/(.*)/copy\z"
-
 
 def scan_files(files: DataFrame, source: str, **options) -> DataFrame:
     """Spark's file ``source`` over each ``path`` in ``files``, and over no other file.
 
     Adds ``file``, from which ``path_of`` gets that path back, and ``split``, the offset of the part
-    of the file that a row was read from. Spark opens no file whose name starts with '_' or '.' or
-    holds a ':', so those are first copied to the shared folder under a plain name.
+    of the file that a row was read from. A file of any name is read where it lies.
     """
     spark = files.sparkSession
     chosen = collect_at_most(files.select("path"), MAX_FILES_PER_SCAN, "files to read at once")
-    paths = [path for (path,) in chosen]
-    copies = _plainly_named(spark, list(filter(_NAME_SPARK_REFUSES.search, paths)))
+    paths = openable_paths(spark, [path for (path,) in chosen])
     limit_listing_tasks(spark)
-    rows = spark.read.load([literal_path(copies.get(p, p)) for p in paths], source, **options)
+    rows = spark.read.load(list(map(literal_path, paths)), source, **options)
     return rows.selectExpr(
         "*", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
     )
@@ -54,9 +48,7 @@ def scan_files(files: DataFrame, source: str, **options) -> DataFrame:
 
 def path_of(file: Column) -> Column:
     """The ``path`` that ``scan_files`` was given for a ``file``."""
-    opened = _unescaped(file)
-    original = _unescaped(F.regexp_extract(opened, _COPY, 1))
-    return F.when(opened.rlike(_COPY), original).otherwise(opened)
+    return original_path(percent_decoded(file))
 
 
 def read_contents(files: DataFrame, **options) -> DataFrame:
@@ -103,21 +95,3 @@ def write_files(contents: DataFrame, root: str) -> None:
         file_system.delete(own_folder, True)
     empty = [f"{root}/{file.file_path}" for file in files if not file.ending]
     in_parallel(partial(write_bytes, spark, content=b""), empty)
-
-
-def _plainly_named(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """Copy each file into a scratch folder that spells out its path. Returns the copies."""
-    if not paths:
-        return {}
-    folder = f"{scratch_path(spark)}/renamed"
-    copies = {path: f"{folder}/{_escaped(path)}/copy" for path in paths}
-    in_parallel(lambda path: copy_file(spark, path, copies[path]), paths)
-    return copies
-
-
-def _escaped(path: str) -> str:
-    return re.sub("[%:]|/(?=/)", lambda character: quote(character[0], safe=""), path)
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

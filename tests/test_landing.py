@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from advertmart.schema import POSTING_FIELDS, TEXT_FIELDS
-from advertmart.sources.files import scan_files
+from advertmart.sources.files import path_of, read_contents, scan_files
 from advertmart.sources.landing import FOLDER_COLUMNS, LandingStore, folder_parts
 from advertmart.sources.listing import list_files
 from advertmart.sources.tables import read_table
@@ -148,6 +148,17 @@ def test_every_name_is_read(spark, tmp_path):
         assert_rows(store.read(files).select("file_path", "job_url"), zip(expected, expected))
 
 
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_files_with_hidden_names_are_read_where_they_lie(spark, tmp_path, mount, is_mounted):
+    names = ["_a.csv", "x=1/.b 100%+é$1?#[*].csv", "c.csv._COPYING_", "_d/plain"]
+    write_files(tmp_path, dict.fromkeys(names, "old"))
+    store = LandingStore(spark, mount if is_mounted else str(tmp_path))
+    lines = scan_files(store.all_files(), "text").select(path_of(F.col("file")), "value")
+    contents = read_contents(store.all_files()).selectExpr("path", "string(content)")
+    write_files(tmp_path, dict.fromkeys(names, "new"))
+    assert_rows(contents.union(lines), [(f"{store.root}/{name}", "new") for name in names] * 2)
+
+
 def test_folders(spark, tmp_path):
     texts = {
         "a/2024/03/5/jobs_9.csv": "£",
