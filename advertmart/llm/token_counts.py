@@ -21,11 +21,11 @@ from advertmart.llm.hot_keys import origin
 from advertmart.llm.vocabulary import load_tokenizer, share_tokenizer
 
 COMMON_PRE_TOKENS = 200_000
+COMMON_BYTES = 64 << 20
 
-_COMMON_BYTES = 64
 _SAMPLE_FRACTION = 0.02
-# A least share of the sample bounds how many pre-tokens compete, in one task, to be common.
-_CANDIDATES_PER_PLACE = 25
+# What a pre-token's count adds to its size.
+_COUNT_BYTES = 8
 
 # Unicode white space, and the pre-token pattern of byte-level BPE.
 _SPACE = r"\p{IsWhite_Space}"
@@ -48,9 +48,9 @@ def count_tokens(
     Repeated rows, and rows with a null or shared id, each have their own result.
 
     The join of frequencies and piece counts has two sides, because pre-tokens are very skewed. Up
-    to ``common_pre_tokens`` short and frequent ones are broadcast and summed where the text is
-    read. The other short ones are shuffled by pre-token. A long one, such as a ruled line, may be
-    frequent too, so it is shuffled with its document. None of this changes any count.
+    to ``common_pre_tokens`` frequent ones, of any length but ``COMMON_BYTES`` in all, are broadcast
+    and summed where the text is read. All others are shuffled by pre-token. On either side a
+    distinct pre-token is encoded once, and its side changes no count.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     pre_tokens = _pre_tokens(F.col("text"), json.loads(tokenizer.value)).alias("pre_tokens")
@@ -63,11 +63,10 @@ def count_tokens(
             yield from _tallies(chunk, common.value)
 
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
-    if_short = F.when(F.octet_length("pre_token") <= _COMMON_BYTES, F.col("pre_token"))
     tallies = (
         texts.select("doc_id", F.xxhash64("text", origin()).alias("variant"), n_bytes, pre_tokens)
         .mapInArrow(tally, _TALLY_SCHEMA)
-        .repartition(F.coalesce(if_short, F.concat_ws(" ", "doc_id", "variant")))
+        .repartition(F.coalesce("pre_token", F.concat_ws(" ", "doc_id", "variant")))
         .sortWithinPartitions("pre_token")
     )
     return (
@@ -117,16 +116,15 @@ def _pre_tokens(text: Column, settings: dict) -> Column:
 
 
 def _common_piece_counts(sample: DataFrame, limit: int, tokenizer: Broadcast) -> Broadcast:
-    """A table of at most ``limit`` short ``pre_token``s, with their pieces as ``amount``."""
-    counts = (
-        sample.select(F.explode("pre_tokens").alias("pre_token"))
-        .where(F.octet_length("pre_token") <= _COMMON_BYTES)
-        .groupBy("pre_token")
-        .count()
-    )
-    total = counts.agg(F.sum("count")).scalar()
+    """A table of at most ``limit`` frequent ``pre_token``s, with their pieces as ``amount``.
+
+    Each occurs at least once per ``COMMON_BYTES`` of the sample, so together they fit into that.
+    """
+    counts = sample.select(F.explode("pre_tokens").alias("pre_token")).groupBy("pre_token").count()
+    size = F.octet_length("pre_token") + _COUNT_BYTES
+    sample_bytes = counts.agg(F.sum(F.col("count") * size)).scalar()
     frequent = (
-        counts.where(F.col("count") / total * (_CANDIDATES_PER_PLACE * limit) >= 1)
+        counts.where(F.col("count") >= sample_bytes / COMMON_BYTES)
         .orderBy(F.desc("count"), F.length("pre_token"))
         .limit(limit)
         .selectExpr("1L AS amount", "pre_token")
@@ -165,16 +163,20 @@ def _tallies(chunk: pa.RecordBatch, common: pa.Table) -> arrays.Batches:
 def _times_pieces(rows: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Multiply ``amount`` by the pieces of the row's ``pre_token``, if it has one.
 
-    Equal pre-tokens arrive together, so joining them to their count takes no further shuffle.
+    Equal pre-tokens arrive together, so joining them to their count takes no further shuffle. One
+    that runs on into the next batch takes its count along.
     """
 
     def multiply(batches: arrays.Batches) -> arrays.Batches:
-        library = None
+        library, carried = None, {}
         for batch in batches:
             library = library or load_tokenizer(tokenizer.value)
             coded = batch["pre_token"].dictionary_encode()
             distinct = coded.dictionary.to_pylist()
-            counts = map(len, library.encode_batch_fast(distinct, add_special_tokens=False))
+            counts = [carried[first] for first in distinct[:1] if first in carried]
+            encoded = library.encode_batch_fast(distinct[len(counts) :], add_special_tokens=False)
+            counts += map(len, encoded)
+            carried = dict(zip(distinct[-1:], counts[-1:]))
             pieces = pa.array(counts, pa.int64()).take(coded.indices).fill_null(1)
             amount = pc.multiply(batch["amount"], pieces)
             yield batch.set_column(batch.schema.get_field_index("amount"), "amount", amount)
