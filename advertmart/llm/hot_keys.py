@@ -52,7 +52,7 @@ class HotKeys:
         return cls(key, {cell: math.ceil(n / limit) for cell, n in heavy.items() if n > limit})
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left or semi join to ``table``, whose hot rows are copied to each slice."""
+        """An inner, left, semi or anti join to ``table``, whose hot rows go to each slice."""
         if not self.slices:
             return rows.join(table, list(self.key), how)
         salted = self._with_salt(rows, origin() % F.col("_slices"))

@@ -72,11 +72,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each of the ``near_duplicate_classes``, unchanged and only once."""
-    firsts = settle(_firsts(_classes(docs, similarity)).select("head.id", "head.node"))
+    """The first row of each of the ``near_duplicate_classes``, unchanged and only once.
+
+    Only the keys of rows that go are looked up. While those are few enough to broadcast, no text is
+    shuffled but that of a first row which is itself repeated; beyond that, each text is once.
+    """
+    key, members = ["id", "node"], _classes(docs, similarity)
+    by_class = HotKeys.find(members, ["component"], similarity.slice_rows)
+    surplus = settle(
+        by_class.join(members, _firsts(members).where("class_size > 1"))
+        .groupBy(*key, F.expr("head.id = id AND head.node = node AS is_first"))
+        .agg(F.count("*").alias("copies"))
+        .where("NOT is_first OR copies > 1")
+    )
+    by_row = HotKeys.find(surplus, key, similarity.slice_rows, F.col("copies"))
     keyed = docs.select(whole_row(), sortable_id().alias("id"), _node())
-    key = firsts.columns
-    return keyed.join(firsts, key, "left_semi").dropDuplicates(key).select("row.*")
+    kept = by_row.join(keyed, _broadcast_if_few(surplus.select(key)), "left_anti")
+    if not (repeated := surplus.where("is_first").select(key)).isEmpty():
+        copies = by_row.join(keyed, _broadcast_if_few(repeated), "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(key))
+    return kept.select("row.*")
 
 
 def _node() -> Column:

@@ -10,9 +10,12 @@ import pytest
 from advertmart.llm import near_duplicates
 from advertmart.llm.arrays import mix
 from advertmart.llm.bag_minhash import bag_minhash
+from advertmart.llm.corpus import settle
 from advertmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from advertmart.operators import joins
 from tests.llm.corpora import documents, prose
-from tests.support.tables import assert_rows
+from tests.support.plans import exchanged_columns
+from tests.support.tables import assert_rows, settings
 
 
 def bag_of(text):
@@ -90,5 +93,22 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(kept.select("doc_id", "text", "node"), expected)
 
 
+def test_texts_that_stay_are_not_shuffled(spark):
+    rows = [(n, prose(n % 7, 60)) for n in range(10)]
+    kept = drop_near_duplicates(settle(documents(spark, rows)))
+    assert_rows(kept.select("doc_id", "text"), rows[:7])
+    assert exchanged_columns(kept) == {"id", "node"}
+
+
+def test_the_same_rows_stay_when_keys_are_hot_and_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    staying = [(None, prose(1, 60)), (1, prose(2, 60)), (1, prose(3, 60))]
+    rows = staying + [staying[0], (2, prose(2, 60))] * 40
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(slice_rows=10))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
