@@ -4,9 +4,10 @@ Spark's CSV source binds columns by position, numbers no rows, rewrites line end
 fields and, if fields may span lines, gives a whole file to one task. So the lines come from its
 text source, which divides a large file among tasks, and are then put together as records.
 
-A block of lines does not show whether it starts inside a quoted field. It is read for both cases,
-and a window over one row per block settles which holds. The two readings soon agree, so the only
-text that is shuffled is a record or two at the border of a block.
+Unless it opens its file, a block of lines does not show whether it starts inside a quoted field.
+It is read for both cases, and a window over one row per block settles which holds. The text meets
+that answer and its file's header in a single join. While Spark can broadcast the blocks, the only
+text that is shuffled is a record or two at the border of a block, as the two readings soon agree.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advertmart.scratch import materialize
-from advertmart.sources.files import path_of, scan_files
+from advertmart.filesystem import append_parquet, read_or_empty
+from advertmart.scratch import materialize, scratch_path
+from advertmart.sources.files import path_of, scan_in_turns
 
 # RFC 4180. A quote is special only at the start of a field; one that never closes takes the rest.
 _FIELD = r'(?>"[^"]*+"?)*+[^,]*+'
@@ -30,6 +32,10 @@ _READING = "struct<records: bigint, starts_inside: boolean, ends_inside: boolean
 _PIECE_SCHEMA = f"""
     file string, split bigint, block bigint, place bigint, is_last boolean, text binary,
     if_outside {_READING}, if_inside {_READING}"""
+_BLOCK_KEY = ["turn", "block"]
+_MAY_BE_HEADER = "if_outside.records <= 1 OR if_inside.records = 0"
+_MAY_BE_PART = """if_outside.starts_inside OR if_outside.ends_inside
+    OR if_inside.starts_inside OR if_inside.ends_inside"""
 
 
 def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,23 +45,35 @@ def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     each file's own header: a column that it lacks is null and others are ignored. A byte-order mark
     and empty lines between records are skipped.
     """
-    records = _records(scan_files(files, "text", lineSep="\n"))
+    pieces = _pieces(files)
+    starts = materialize(_block_starts(pieces))
     places = _column_places(F.col("fields"), columns).alias("places")
-    headers = records.where("row_in_file = 0").select("file", places)
+    leading = _records(pieces.where(_MAY_BE_HEADER), starts)
+    headers = leading.where("row_in_file = 0").select("file", places)
     named = headers.join(files, path_of(F.col("file")) == F.col("path"), "left")
     unlisted = F.raise_error(F.concat(F.lit("not listed under its full path: "), "file"))
-    bindings = materialize(named.withColumn("path", F.coalesce("path", unlisted)))
+    bindings = named.withColumn("path", F.coalesce("path", unlisted))
+    blocks = materialize(starts.join(bindings, "file")).drop("path")
     values = (
         _unquoted(F.get("fields", F.col("places")[index])).alias(name)
         for index, name in enumerate(columns)
     )
-    bound = records.where("row_in_file > 0").join(bindings, "file", "left")
-    return bound.select(*files.drop("path").columns, "row_in_file", *values)
+    records = _records(pieces, blocks).where("row_in_file > 0")
+    return records.select(*files.drop("path").columns, "row_in_file", *values)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """``file``, ``row_in_file`` and the ``fields``, still quoted. The header is row 0."""
-    flagged = lines.select(
+def _pieces(files: DataFrame) -> DataFrame:
+    """One stored table of the pieces of any number of ``files``."""
+    spark, table = files.sparkSession, scratch_path(files.sparkSession)
+    for turn, lines in enumerate(scan_in_turns(files, "text", lineSep="\n")):
+        pieces = _flagged(lines).mapInArrow(_join_lines, _PIECE_SCHEMA)
+        append_parquet(pieces.withColumn("turn", F.lit(turn)), table)
+    return read_or_empty(spark, table, f"{_PIECE_SCHEMA}, turn int")
+
+
+def _flagged(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside quotes: ``opens`` from outside, ``stays_open`` from inside."""
+    return lines.select(
         "file",
         "split",
         F.monotonically_increasing_id().alias("place"),
@@ -64,19 +82,27 @@ def _records(lines: DataFrame) -> DataFrame:
         (~lines.value.rlike(rf"\A{_CLOSED_FIELDS}")).alias("opens"),
         (~lines.value.rlike(rf'\A[^"]*+"{_CLOSED_FIELDS}')).alias("stays_open"),
     )
-    pieces = materialize(flagged.mapInArrow(_join_lines, _PIECE_SCHEMA))
+
+
+def _records(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``file``, ``row_in_file`` and the ``fields``, still quoted. The header is row 0.
+
+    Columns that ``blocks`` has beyond those of ``_block_starts`` describe a file and are passed on.
+    """
+    key = [*blocks.drop(*_BLOCK_KEY, "is_inside", "records_before").columns, "row_in_file"]
     settled = (
-        pieces.join(materialize(_block_starts(pieces)), "block", "left")
+        pieces.join(blocks.drop("file"), _BLOCK_KEY, "left")
         .withColumn("reading", F.expr("IF(is_inside, if_inside, if_outside)"))
         .withColumn("row_in_file", F.expr("records_before + reading.records - 1"))
         .withColumn("text", F.col("text").cast("string"))
     )
     is_part = F.expr("reading.starts_inside OR reading.ends_inside")
-    parts = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    joined = settled.where(is_part).groupBy("file", "row_in_file").agg(F.array_join(parts, "\n"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
+    parts = settled.where(_MAY_BE_PART).where(is_part)
+    joined = parts.groupBy(*key).agg(F.array_join(in_order, "\n"))
     whole = settled.where(~is_part & ~F.col("text").isin("", "\r"))
-    records = whole.select("file", "row_in_file", "text").union(joined)
-    return records.select("file", "row_in_file", _fields(F.col("text")).alias("fields"))
+    records = whole.select(*key, "text").union(joined)
+    return records.select(*key, _fields(F.col("text")).alias("fields"))
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,18 +110,22 @@ def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A block is what one batch holds of one split of a file.
     """
+    unfinished = None
     for batch in filter(len, batches):
         lines = batch.drop_columns("text").to_pandas()
+        opens_file = (lines.split == 0) & (lines.file != unfinished)
+        unfinished = lines.file.iat[-1] if lines.split.iat[-1] == 0 else None
         starts_block = (lines.file != lines.file.shift()) | (lines.split != lines.split.shift())
         block = starts_block.cumsum()
         # Some lines end the same way from both starts. Any other keeps or swaps the state.
         decides = lines.opens == lines.stays_open
         from_outside = lines.opens.groupby((starts_block | decides).cumsum()).cumsum() % 2 == 1
-        from_inside = from_outside ^ ~decides.groupby(block).cummax()
+        from_inside = from_outside ^ ~(opens_file | decides.groupby(block).cummax())
 
         readings, is_continued = {}, ~starts_block
         for name, ends_inside in {"if_outside": from_outside, "if_inside": from_inside}.items():
             starts_inside = ends_inside.groupby(block).shift(fill_value=name == "if_inside")
+            starts_inside &= ~(starts_block & opens_file)
             records = (~starts_inside & ~lines.is_empty).groupby(block).cumsum()
             readings[name] = records.values, starts_inside.values, ends_inside.values
             is_continued &= starts_inside
@@ -129,7 +159,8 @@ def _block_starts(pieces: DataFrame) -> DataFrame:
         pieces.where("is_last")
         .withColumn("swaps", swaps)
         .withColumn("is_inside", (F.col("swaps") - void_swaps) % 2 == 1)
-        .select("block", "is_inside", F.coalesce(records, F.lit(0)).alias("records_before"))
+        .withColumn("records_before", F.coalesce(records, F.lit(0)))
+        .select(*_BLOCK_KEY, "file", "is_inside", "records_before")
     )
 
 

@@ -5,7 +5,9 @@ Executors move the bytes, under the session's storage settings; only names pass
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from advertmart.sources.listing import walk
 
 # Spark keeps an entry in memory for each file of a scan.
 MAX_FILES_PER_SCAN = 5_000_000
+FILES_PER_TURN = 200_000
 
 # Where Spark's partitioned writes, and ``write_files``, keep files until they are complete.
 UNFINISHED_WRITE = re.compile(r"\.spark-staging-[0-9a-f-]{36}")
@@ -36,14 +39,18 @@ def scan_files(files: DataFrame, source: str, **options) -> DataFrame:
     Adds ``file``, from which ``path_of`` gets that path back, and ``split``, the offset of the part
     of the file that a row was read from. A file of any name is read where it lies.
     """
-    spark = files.sparkSession
     chosen = collect_at_most(files.select("path"), MAX_FILES_PER_SCAN, "files to read at once")
-    paths = openable_paths(spark, [path for (path,) in chosen])
-    limit_listing_tasks(spark)
-    rows = spark.read.load(list(map(literal_path, paths)), source, **options)
-    return rows.selectExpr(
-        "*", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
-    )
+    return _scan(files.sparkSession, (path for (path,) in chosen), source, options)
+
+
+def scan_in_turns(files: DataFrame, source: str, **options) -> Iterator[DataFrame]:
+    """Like ``scan_files``, for any number of files: a scan for each ``FILES_PER_TURN`` of them.
+
+    Store the result of one before taking the next, and only its names are held in memory.
+    """
+    paths = (path for (path,) in files.select("path").toLocalIterator(prefetchPartitions=True))
+    for turn in batched(paths, FILES_PER_TURN):
+        yield _scan(files.sparkSession, turn, source, options)
 
 
 def path_of(file: Column) -> Column:
@@ -95,3 +102,11 @@ def write_files(contents: DataFrame, root: str) -> None:
         file_system.delete(own_folder, True)
     empty = [f"{root}/{file.file_path}" for file in files if not file.ending]
     in_parallel(partial(write_bytes, spark, content=b""), empty)
+
+
+def _scan(spark: SparkSession, paths: Iterable[str], source: str, options: dict) -> DataFrame:
+    limit_listing_tasks(spark)
+    rows = spark.read.load(list(map(literal_path, openable_paths(spark, paths))), source, **options)
+    return rows.selectExpr(
+        "*", "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    )

@@ -4,13 +4,14 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advertmart.filesystem import exists, literal_path, qualified
 from advertmart.functions.dates import parse_time
 from advertmart.functions.text import MISSING_MARKERS
 from advertmart.functions.urls import site_from_url
+from advertmart.operators.ordering import number_rows
 from advertmart.operators.validation import UNREADABLE_TIME, null_markers
 from advertmart.schema import POSTING_FIELDS
 from advertmart.scratch import materialize
@@ -221,17 +222,15 @@ class LandingStore:
         folder_names = F.explode(F.array("website_name", written_name)).alias("top_folder")
         ranks = board_settings.select(folder_names, "source_rank")
         ranks = ranks.groupBy("top_folder").agg(F.min("source_rank").alias("source_rank"))
-        # One task orders the names of the files, of which a scan takes a bounded number.
-        by_rank = F.asc_nulls_last("source_rank")
-        number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(by_rank, "file_path"))
-        numbered = (
+        ranked = (
             files.select("path", self.file_path())
             .withColumn("top_folder", F.substring_index("file_path", "/", 1))
             .join(ranks, "top_folder", "left")
-            .select("path", "file_path", number.cast("bigint").alias("file_number"))
+            .withColumn("is_unknown", F.isnull("source_rank"))
         )
+        numbered = number_rows(ranked, "file_number", ["is_unknown", "source_rank", "file_path"])
         return (
-            _postings_in(numbered, MISSING_MARKERS, extras)
+            _postings_in(numbered.select("path", "file_path", "file_number"), MISSING_MARKERS, extras)
             .withColumn("ingest_seq", F.expr("shiftleft(file_number, 32) + row_in_file"))
             .drop("file_number")
         )

@@ -1,36 +1,50 @@
 """A table of the files below a folder, on any store that the session can reach.
 
 Spark's own index of a folder leaves out empty files and names that start with '_' or '.', and all
-of those matter here. As for that index, names and sizes are gathered in one process; contents
-never are.
+of those matter here. As for that index, one process asks for the names and sizes, but it writes
+them out as it goes, so a store may hold more of them than fit in its memory.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from advertmart.filesystem import Entry, in_parallel, list_folders, qualified
+from advertmart.filesystem import (
+    Entry,
+    in_parallel,
+    list_folders,
+    qualified,
+    read_or_empty,
+    write_bytes,
+)
+from advertmart.scratch import scratch_path
+
+FOLDERS_AT_ONCE = 4096
+FILES_PER_PART = 200_000
 
 _COLUMNS = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+_SCHEMA = "file_path string, length bigint, modified bigint"
 _FOLDERS_PER_REQUEST = 256
 
 
 def walk(
     spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = lambda folder: True
 ) -> Iterator[Entry]:
-    """Every file below ``root``, with its path relative to that, one level of folders at a time.
+    """Every file below ``root``, with its path relative to that.
 
-    A folder is opened only if its relative path ``is_wanted``.
+    A folder is opened only if its relative path ``is_wanted``. The deepest ones go first,
+    ``FOLDERS_AT_ONCE`` at a time, so that few wait to be opened.
     """
     root = qualified(spark, root)
     folders = [f"{root}/"]
     while folders:
-        requests = batched(folders, _FOLDERS_PER_REQUEST)
-        found, folders = in_parallel(partial(list_folders, spark), requests), []
-        for entry in chain.from_iterable(found):
+        requests = batched(folders[-FOLDERS_AT_ONCE:], _FOLDERS_PER_REQUEST)
+        del folders[-FOLDERS_AT_ONCE:]
+        for entry in chain.from_iterable(in_parallel(partial(list_folders, spark), requests)):
             relative = entry.path[len(root) + 1 :]
             if not entry.is_folder:
                 yield entry._replace(path=relative)
@@ -42,6 +56,14 @@ def list_files(
     spark: SparkSession, root: str, is_wanted: Callable[[str], bool] = lambda folder: True
 ) -> DataFrame:
     """The ``file_path``, ``length`` and time ``modified`` of each file that ``walk`` finds."""
-    files = list(walk(spark, root, is_wanted))
+    table = scratch_path(spark)
+    for number, files in enumerate(batched(walk(spark, root, is_wanted), FILES_PER_PART)):
+        write_bytes(spark, f"{table}/part-{number}.parquet", _as_parquet(files))
+    return read_or_empty(spark, table, _SCHEMA)
+
+
+def _as_parquet(files: Sequence[Entry]) -> bytes:
     columns = [[getattr(file, name) for file in files] for name in ("path", "length", "modified")]
-    return spark.createDataFrame(pa.table(columns, schema=_COLUMNS))
+    stored = pa.BufferOutputStream()
+    pq.write_table(pa.table(columns, schema=_COLUMNS), stored)
+    return stored.getvalue().to_pybytes()

@@ -16,6 +16,7 @@ from advertmart.sources.listing import list_files
 from advertmart.sources.tables import read_table
 from tests.support.awkward import BOARDS
 from tests.support.load_model import file_records, landed_texts, records_in_load_order
+from tests.support.plans import shuffled_rows
 from tests.support.tables import assert_rows, frame, postings, read_rows, settings, write_files
 
 
@@ -104,6 +105,31 @@ def test_only_the_chosen_files_are_handed_to_the_scan(spark, tmp_path, mount):
     assert scan.inputFiles() == [f"{mount}/a/9.csv"]
 
 
+def test_a_store_may_hold_more_files_than_a_listing_or_scan_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("advertmart.sources.listing.FOLDERS_AT_ONCE", 2)
+    monkeypatch.setattr("advertmart.sources.listing.FILES_PER_PART", 4)
+    monkeypatch.setattr("advertmart.sources.files.FILES_PER_TURN", 5)
+    monkeypatch.setattr("advertmart.sources.files.MAX_FILES_PER_SCAN", 5)
+    headers = ["job_url,location", "location,job_url", '"two\nlines",job_url']
+    texts = {f"a/2024/{n % 4}/{n}/x.csv": f'{headers[n % 3]}\n{n},"b\nc"\nd,e' for n in range(13)}
+    store = LandingStore(spark, write_files(tmp_path, texts))
+    files = store.files()
+    assert len(files.inputFiles()) == 4
+    with cut_into(spark, split_bytes=1 << 20, block_lines=1):
+        records = store.read(files)
+    assert_rows(records, [record for file in texts.items() for record in file_records(*file)])
+
+
+def test_records_are_shuffled_once_when_nothing_can_be_broadcast(spark, tmp_path):
+    records = "".join(f'{n},"a\nb"\n' for n in range(500))
+    texts = {f"{n}.csv": f"job_url,location\n{records}" for n in range(4)}
+    store = LandingStore(spark, write_files(tmp_path, texts))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        read = store.read(store.files())
+        assert len(read.collect()) == 2000
+    assert 2000 <= shuffled_rows(read) < 2100
+
+
 def test_a_store_without_csv_files_gives_no_record(spark, tmp_path):
     store = LandingStore(spark, str(tmp_path))
     for rows in (store.read(store.files()), store.read(store.last_files()), store.inventory()):

@@ -140,7 +140,7 @@ def test_only_records_at_the_border_of_a_block_are_shuffled(spark, tmp_path):
     text = "job_url,location\n" + 'u,"two\nlines"\n' * 6_000
     store = LandingStore(spark, write_files(tmp_path, {"a.csv": text}))
     records = store.read(store.files())
-    assert len(records.collect()) == 6_000 and shuffled_rows(records) == 2
+    assert len(records.collect()) == 6_000 and shuffled_rows(records) == 1
 
 
 @pytest.mark.parametrize("rows_per_bucket, join", [(100, "ShuffledHash"), (0, "SortMerge")])
