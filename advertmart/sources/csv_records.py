@@ -10,7 +10,8 @@ that answer and its file's header in a single join. While Spark can broadcast th
 text that is shuffled is a record or two at the border of a block, as the two readings soon agree.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _BLOCK_KEY = ["turn", "block"]
 _MAY_BE_HEADER = "if_outside.records <= 1 OR if_inside.records = 0"
 _MAY_BE_PART = """if_outside.starts_inside OR if_outside.ends_inside
     OR if_inside.starts_inside OR if_inside.ends_inside"""
+_JOINED = r"array_join(sort_array(collect_list(struct(split, place, text))).text, '\n') AS text"
 
 
 def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,23 +45,50 @@ def read_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``files`` have a ``path``; their other columns are passed on to their records. Fields bind by
     each file's own header: a column that it lacks is null and others are ignored. A byte-order mark
-    and empty lines between records are skipped.
+    and empty lines between records are skipped. A quote that never closes takes the rest of its
+    file but for the final line end.
     """
+    records = _with_header(files, partial(_column_places, columns)).where("row_in_file > 0")
+    values = (
+        _unquoted(F.expr(f"get(fields, header[{index}])")).alias(name)
+        for index, name in enumerate(columns)
+    )
+    return records.select(*files.drop("path").columns, "row_in_file", *values)
+
+
+def record_shapes(files: DataFrame) -> DataFrame:
+    """What ``read_records`` passes over in silence, for each record and for the header, row 0.
+
+    A record has ``surplus_fields`` more than its header, or fewer if that is negative. It
+    ``is_open`` if its last quote never closes, and ``is_utf8`` or not. A header has its ``names``.
+    """
+    last_field = F.element_at("fields", -1)
+    return _with_header(files, F.size).select(
+        *files.drop("path").columns,
+        "row_in_file",
+        F.expr("size(fields) - header AS surplus_fields"),
+        (~last_field.rlike(rf"\A{_CLOSED_FIELD}\z")).alias("is_open"),
+        F.is_valid_utf8("text").alias("is_utf8"),
+        F.when(F.col("row_in_file") == 0, F.transform("fields", _unquoted)).alias("names"),
+    )
+
+
+def _with_header(files: DataFrame, summarise: Callable[[Column], Column]) -> DataFrame:
+    """The ``_records`` of ``files``. ``header`` is what ``summarise`` makes of a file's names."""
     pieces = _pieces(files)
     starts = materialize(_block_starts(pieces))
-    places = _column_places(F.col("fields"), columns).alias("places")
-    leading = _records(pieces.where(_MAY_BE_HEADER), starts)
-    headers = leading.where("row_in_file = 0").select("file", places)
+    headers = (
+        _settled(pieces.where(_MAY_BE_HEADER), starts)
+        .where("row_in_file = 0")
+        .groupBy("file")
+        .agg(F.expr(_JOINED))
+        .select("file", F.transform(_fields(F.col("text")), _unquoted).alias("names"))
+        .select("file", summarise(F.col("names")).alias("header"))
+    )
     named = headers.join(files, path_of(F.col("file")) == F.col("path"), "left")
     unlisted = F.raise_error(F.concat(F.lit("not listed under its full path: "), "file"))
     bindings = named.withColumn("path", F.coalesce("path", unlisted))
-    blocks = materialize(starts.join(bindings, "file")).drop("path")
-    values = (
-        _unquoted(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(columns)
-    )
-    records = _records(pieces, blocks).where("row_in_file > 0")
-    return records.select(*files.drop("path").columns, "row_in_file", *values)
+    return _records(pieces, materialize(starts.join(bindings, "file")).drop("path"))
 
 
 def _pieces(files: DataFrame) -> DataFrame:
@@ -73,36 +102,43 @@ def _pieces(files: DataFrame) -> DataFrame:
 
 def _flagged(lines: DataFrame) -> DataFrame:
     """Whether each line ends inside quotes: ``opens`` from outside, ``stays_open`` from inside."""
+    has_quote = lines.value.contains('"')
     return lines.select(
         "file",
         "split",
         F.monotonically_increasing_id().alias("place"),
         lines.value.cast("binary").alias("text"),
         lines.value.isin("", "\r").alias("is_empty"),
-        (~lines.value.rlike(rf"\A{_CLOSED_FIELDS}")).alias("opens"),
-        (~lines.value.rlike(rf'\A[^"]*+"{_CLOSED_FIELDS}')).alias("stays_open"),
+        (has_quote & ~lines.value.rlike(rf"\A{_CLOSED_FIELDS}")).alias("opens"),
+        (~has_quote | ~lines.value.rlike(rf'\A[^"]*+"{_CLOSED_FIELDS}')).alias("stays_open"),
+    )
+
+
+def _settled(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each piece of a record with its ``row_in_file``, and whether it ``is_part`` or all of it."""
+    return (
+        pieces.join(blocks.drop("file"), _BLOCK_KEY, "left")
+        .withColumn("reading", F.expr("IF(is_inside, if_inside, if_outside)"))
+        .selectExpr(
+            "* EXCEPT (text)",
+            "string(text) AS text",
+            "records_before + reading.records - 1 AS row_in_file",
+            "reading.starts_inside OR reading.ends_inside AS is_part",
+        )
+        .where(r"is_part OR text NOT IN ('', '\r')")
     )
 
 
 def _records(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``file``, ``row_in_file`` and the ``fields``, still quoted. The header is row 0.
+    """``file``, ``row_in_file``, the ``text`` and its ``fields``, still quoted. A header is row 0.
 
     Columns that ``blocks`` has beyond those of ``_block_starts`` describe a file and are passed on.
     """
     key = [*blocks.drop(*_BLOCK_KEY, "is_inside", "records_before").columns, "row_in_file"]
-    settled = (
-        pieces.join(blocks.drop("file"), _BLOCK_KEY, "left")
-        .withColumn("reading", F.expr("IF(is_inside, if_inside, if_outside)"))
-        .withColumn("row_in_file", F.expr("records_before + reading.records - 1"))
-        .withColumn("text", F.col("text").cast("string"))
-    )
-    is_part = F.expr("reading.starts_inside OR reading.ends_inside")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    parts = settled.where(_MAY_BE_PART).where(is_part)
-    joined = parts.groupBy(*key).agg(F.array_join(in_order, "\n"))
-    whole = settled.where(~is_part & ~F.col("text").isin("", "\r"))
-    records = whole.select(*key, "text").union(joined)
-    return records.select(*key, _fields(F.col("text")).alias("fields"))
+    settled = _settled(pieces, blocks)
+    joined = settled.where(_MAY_BE_PART).where("is_part").groupBy(*key).agg(F.expr(_JOINED))
+    records = settled.where("NOT is_part").select(*key, "text").union(joined)
+    return records.withColumn("fields", _fields(F.col("text")))
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +211,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), without_quoting).otherwise(field)
 
 
-def _column_places(header: Column, columns: Sequence[str]) -> Column:
-    """Where each column stands among the fields of the header, counted from 0, or -1."""
-    names = F.transform(header, _unquoted)
-    return F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
+def _column_places(columns: Sequence[str], names: Column) -> Column:
+    """Where each column stands among a header's ``names``, counted from 0, or -1."""
+    wanted = F.lit(list(columns))
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)

@@ -201,14 +201,19 @@ class LandingStore:
         return read_contents(files, **options).select(self.file_path(), "content")
 
     def read(
-        self, files: DataFrame, markers: Sequence[str] = MISSING_MARKERS, extras: Sequence[str] = ()
+        self,
+        files: DataFrame,
+        markers: Sequence[str] = MISSING_MARKERS,
+        extras: Sequence[str] = (),
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """The postings in ``files``, with ``file_path`` below the root and ``row_in_file``.
 
         A time that cannot be read is null, and its text is kept in ``unreadable_time``. ``extras``
-        are further text columns, null for files that lack them.
+        are further text columns, null for files that lack them. Records also ``carry`` the named
+        columns of ``files``.
         """
-        return _postings_in(files.select("path", self.file_path()), markers, extras)
+        return _postings_in(files.select("path", self.file_path(), *carry), markers, extras)
 
     def read_in_load_order(
         self, files: DataFrame, board_settings: DataFrame, extras: Sequence[str] = ()
