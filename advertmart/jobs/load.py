@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from advertmart.filesystem import no_rows
 from advertmart.functions.identity import content_uuid
-from advertmart.jobs.reach import known_members, stored_fact_ids
+from advertmart.jobs.reach import known_members, stored_fact_ids, stored_misfit_ids
 from advertmart.operators.geocoding import geocode
 from advertmart.operators.joins import union_by_name
 from advertmart.operators.keys import primary_keys, verify_new_facts
@@ -303,7 +303,7 @@ def _prepare_misfits(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
     record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
     misfits = misfit_rows(batch, warehouse.posting_schema()).withColumn("record_id", record_id)
-    return materialize(_with_is_new(misfits, warehouse.scan(QUARANTINE).select("record_id")))
+    return materialize(_with_is_new(misfits, stored_misfit_ids(warehouse, batch)))
 
 
 def _with_is_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:

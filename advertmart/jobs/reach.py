@@ -13,7 +13,7 @@ from advertmart.operators.joins import near_times_of, union_by_name
 from advertmart.operators.members import MEMBER
 from advertmart.schema import DATE, DIMENSIONS, FACT, Dimension
 from advertmart.session import run_together
-from advertmart.sources.warehouse import Warehouse
+from advertmart.sources.warehouse import QUARANTINE, Warehouse
 
 
 def known_members(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
@@ -46,3 +46,11 @@ def stored_fact_ids(warehouse: Warehouse, times: DataFrame) -> DataFrame:
     for _, lowest, highest in known.agg(F.min(date_id), F.max(date_id)).collect():
         in_range |= date_id.between(lowest, highest)
     return warehouse.scan(FACT).where(in_range).select("unique_id")
+
+
+def stored_misfit_ids(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The ``record_id`` of quarantined records, among them all at the times in ``batch``."""
+    stored = warehouse.scan(QUARANTINE)
+    if stored.inputFiles():
+        stored = stored.where(near_times_of(batch, DATE.field) | F.isnull(DATE.field))
+    return stored.select("record_id")

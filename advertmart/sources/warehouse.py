@@ -1,5 +1,7 @@
 """The warehouse as a folder with one Parquet table per subfolder."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -28,6 +30,7 @@ from advertmart.filesystem import (
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
 from advertmart.schema import (
+    DATE,
     DIMENSIONS,
     FACT,
     LANDING,
@@ -45,7 +48,7 @@ from advertmart.schema import (
 from advertmart.session import collect_at_most, run_together
 from advertmart.sources.files import MAX_FILES_PER_SCAN, path_of
 from advertmart.sources.member_table import IdSummary, MemberTable
-from advertmart.sources.rewrites import Replacement, Rewrites, is_data
+from advertmart.sources.rewrites import Replacement, Rewrites, data_files, is_data
 
 QUARANTINE = "quarantine"
 # Rows of an imported warehouse that break its keys.
@@ -55,6 +58,8 @@ DELIVERIES = "deliveries"
 DELIVERED_KEYS = {FACT: "unique_id", QUARANTINE: "record_id"}
 WITHDRAWALS = "withdrawals"
 
+MERGED_FILE_BYTES = 256 << 20
+
 _FINDING = (
     StructType()
     .add("column_name", StringType())
@@ -93,6 +98,12 @@ _DIMENSIONS = {dimension.table: dimension for dimension in DIMENSIONS}
 _FOLDER_COLUMNS = {FACT: [WEBSITE.id_column]}
 # These dimensions hardly grow with the postings, and get a sixteenth of the buckets.
 _SMALL_DIMENSIONS = (TITLE, LOCATION, WEBSITE)
+# A load looks rows up by the first of these columns. The second divides a frequent value.
+_MERGE_ORDER = {
+    FACT: (DATE.id_column, "unique_id"),
+    QUARANTINE: (DATE.field, "record_id"),
+    DELIVERIES: ("run_id", "row_id"),
+}
 
 
 class RowChange(NamedTuple):
@@ -216,6 +227,21 @@ class Warehouse:
             table.compact(table.buckets if self.buckets else None)
         self.create_views()
 
+    def compact_history(self, file_bytes: int = MERGED_FILE_BYTES) -> dict[str, int]:
+        """Merge the small files that loads have added to the fact, quarantine and deliveries.
+
+        A load opens the footer of each of those files, if only to skip it. Merged files have about
+        ``file_bytes`` and cover one range of what loads look up, so they can still be skipped.
+        Files of half that size or more are left alone, and so is a folder's only small one. Returns
+        how many files of each table were replaced. After a stop, any job that writes finishes this.
+        """
+        self.prepare()
+        merges = {name: self._merge(name, file_bytes) for name in _MERGE_ORDER}
+        if merges := {name: merge for name, merge in merges.items() if merge}:
+            self.rewrites.apply(merges)
+        self.create_views()
+        return {name: len(merge.old_files) for name, merge in merges.items()}
+
     def create_views(self) -> None:
         """Define the three role views over the tables as they are now."""
         self.rewrites.require_finished()
@@ -236,14 +262,32 @@ class Warehouse:
         paths = [path for (path,) in collect_at_most(files, MAX_FILES_PER_SCAN, "files to rewrite")]
         if not paths:
             return None
-        table = f"{self.path}/{name}"
-        reader = self.spark.read.schema(STORED_SCHEMAS[name]).option("basePath", table)
-        rows = change.apply(reader.parquet(*map(literal_path, paths)))
-        old_files = [path[len(table) + 1 :] for path in paths]
+        old_files = [path[len(f"{self.path}/{name}/") :] for path in paths]
+        rows = change.apply(self._read_files(name, old_files))
         if name in _DIMENSIONS:
             return self.members(_DIMENSIONS[name]).replacement(old_files, rows)
         return Replacement(old_files, partial(self._append_plain, name, rows))
 
+    def _merge(self, name: str, file_bytes: int) -> Replacement | None:
+        if name not in child_names(self.spark, self.path):
+            return None
+        lengths, small = data_files(self.spark, f"{self.path}/{name}"), defaultdict(list)
+        for file, length in lengths.items():
+            if 2 * length < file_bytes:
+                small[file.rpartition("/")[0]].append(file)
+        if not (old_files := [file for own in small.values() if len(own) > 1 for file in own]):
+            return None
+        tasks = math.ceil(sum(map(lengths.get, old_files)) / file_bytes)
+        order = [*_FOLDER_COLUMNS.get(name, ()), *_MERGE_ORDER[name]]
+        rows = self._read_files(name, old_files).repartitionByRange(tasks, *order)
+        write = partial(self._append_plain, name, rows.sortWithinPartitions(order))
+        return Replacement(old_files, write)
+
+    def _read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        table = f"{self.path}/{name}"
+        reader = self.spark.read.schema(STORED_SCHEMAS[name]).option("basePath", table)
+        return reader.parquet(*(literal_path(f"{table}/{file}") for file in files))
+
     def _enter_in_catalog(self) -> None:
         catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
