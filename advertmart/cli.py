@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from advertmart.jobs.archive import archive_export
 from advertmart.jobs.backfill import correct_salaries
 from advertmart.jobs.end_to_end import extract_and_load
+from advertmart.jobs.landing_audit import audit_files, superseded_records, without_damaged
 from advertmart.jobs.load import IncompleteWarehouse, Loader
 from advertmart.jobs.maintenance import adopt_export, repair_export
 from advertmart.jobs.release import release_quarantine
@@ -23,7 +24,7 @@ from advertmart.operators.keys import KeyViolation, verify_keys
 from advertmart.operators.views import ROLE_VIEWS
 from advertmart.plans.catalogue import QUERIES
 from advertmart.session import build_session
-from advertmart.sources.boards import read_boards
+from advertmart.sources.boards import extra_field_names, read_boards
 from advertmart.sources.catalog import WRITE_MODES
 from advertmart.sources.jdbc import SqlDatabase
 from advertmart.sources.key_export import KeyExport
@@ -46,6 +47,7 @@ _OPTIONS = {
     "database": {"help": "also enter the tables and views in this catalog database"},
     "day": {"type": date.fromisoformat, "nargs": "+", "help": "load only these run days"},
     "last_only": {"action": "store_true", "help": "read only the last CSV file of each folder"},
+    "hold_damaged": {"action": "store_true", "help": "leave out cut-off and unreadable files"},
     "unrepaired": {"action": "store_true", "help": "accept repeated ids in the stored dimensions"},
     "load_name": {"help": "the name by which a load is listed and withdrawn"},
     "buckets": {"type": int, "help": "number of buckets for each large dimension"},
@@ -55,7 +57,7 @@ _OPTIONS = {
     "target": {"help": "new folder for the result"},
     "export": {"help": "folder with the stored_ tables, if not that of the input tables"},
     "url": {"help": f"JDBC URL; also reads {' and '.join(CREDENTIAL_VARIABLES.values())}"},
-    "mode": {"choices": ["update", *WRITE_MODES], "help": "what to do with tables that exist"},
+    "mode": {"choices": ["update", "mirror", *WRITE_MODES], "help": "for tables that exist"},
     "before": {"type": datetime.fromisoformat, "help": "archive what was seen before this time"},
     "since": {"type": datetime.fromisoformat, "help": "correct what was seen from this time on"},
     "board": {"help": "a website_name in job_boards"},
@@ -89,6 +91,27 @@ def upload(spark: SparkSession, source: str, landing: str) -> None:
     print(f"{sent.count():,} files sent")
 
 
+def audit(
+    spark: SparkSession,
+    data: str,
+    landing: str,
+    day: list[date] | None = None,
+    target: str | None = None,
+) -> None:
+    """Print the first landed files that are not sound, or write all of them as Parquet."""
+    store, boards = LandingStore(spark, landing), read_boards(read_table(spark, data, "job_boards"))
+    files = audit_files(store, store.files(day), extra_field_names(boards))
+    _deliver(files.where("verdict != 'sound'"), target)
+
+
+def superseded(
+    spark: SparkSession, landing: str, day: list[date] | None = None, target: str | None = None
+) -> None:
+    """Print the first records that 'load --last-only' would lose, or write all as Parquet."""
+    store = LandingStore(spark, landing)
+    _deliver(superseded_records(store, store.files(day)), target)
+
+
 def load(
     spark: SparkSession,
     data: str,
@@ -96,6 +119,7 @@ def load(
     landing: str | None = None,
     day: list[date] | None = None,
     last_only: bool = False,
+    hold_damaged: bool = False,
     unrepaired: bool = False,
     database: str | None = None,
     load_name: str | None = None,
@@ -105,6 +129,8 @@ def load(
     if landing:
         store = LandingStore(spark, landing)
         files = store.last_files(day) if last_only else store.files(day)
+        if hold_damaged:
+            files = without_damaged(store, files)
         loader.load_files(store, files, name=load_name)
     else:
         postings = read_table(spark, data, "job_postings")
@@ -163,8 +189,11 @@ def release(
 
 
 def compact(spark: SparkSession, warehouse: str, buckets: int | None = None) -> None:
-    """Merge the files of the dimensions, and perhaps change their number of buckets."""
-    _existing(spark, warehouse, buckets).compact_dimensions()
+    """Merge the small files that loads have added, and perhaps change the number of buckets."""
+    stored = _existing(spark, warehouse, buckets)
+    stored.compact_dimensions()
+    for name, count in stored.compact_history().items():
+        print(f"{count:,} files of {name} merged")
 
 
 def repair(spark: SparkSession, data: str, target: str) -> None:
@@ -208,6 +237,8 @@ def publish(spark: SparkSession, warehouse: str, url: str, mode: str = "update")
     database, tables = _database(spark, url), _existing(spark, warehouse).tables()
     if mode == "update":
         database.bring_up_to_date(tables)
+    elif mode == "mirror":
+        database.mirror(tables)
     else:
         database.publish(tables, mode)
         if mode != "append":
@@ -243,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("advertmart", description="A job-advert warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (
-        *(run, upload, load, watch),
+        *(run, upload, audit, superseded, load, watch),
         *(check, history, withdraw, release, backfill, compact),
         *(repair, adopt, take_over, archive),
         *(publish, show, query),
