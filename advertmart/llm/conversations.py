@@ -43,7 +43,9 @@ _CROSSING_SCHEMA = """conv_id {}, segment bigint, repeats array<int>,
 _BORDER_SCHEMA = """conv_id {}, segment bigint, repeats array<int>,
     previous struct<turn: bigint, role: string>, entry int, exit int"""
 _AUDITED = f"conv_id {{}}, {', '.join(f'{name} bigint' for name in COUNTS)}, audit string"
-_REPAIR_SCHEMA = f"{_AUDITED}, segment bigint, turns array<struct<role: string, text: string>>"
+_REPORT_SCHEMA = f"{_AUDITED}, repaired_sha256 string"
+_REPAIR_SCHEMA = f"""{_REPORT_SCHEMA}, segment bigint,
+    turns array<struct<role: string, text: string>>"""
 
 Rows = Iterator[dict]
 
@@ -52,7 +54,8 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     """Repair rows of ``conv_id``, ``turn``, ``role`` and ``text`` with the cheapest edits.
 
     Returns a row for each ``segment`` of a conversation, a number that rises with the turns. It has
-    the repaired ``turns``, the edits' letters in ``audit``, and its share of the ``COUNTS``.
+    the repaired ``turns``, the edits' letters in ``audit``, and its share of the ``COUNTS``. One
+    that is known to be all of its conversation also has the report's ``repaired_sha256``.
 
     Blank turns, and turns with the role and text of an earlier one, are deleted. Any other is kept,
     given the role that is due, or deleted, and empty turns may be inserted; ``edit_lattice`` has
@@ -94,25 +97,33 @@ def repair_report(repairs: DataFrame, conv_ids: DataFrame | None = None) -> Data
     """Per conversation the ``COUNTS``, the whole ``audit`` and a digest of the repaired text.
 
     That text has a line 'role:text' per turn; it streams through the digest a segment at a time.
-    Any further ``conv_ids`` are reported as conversations without turns.
+    Only the texts of segments that have no digest yet are shuffled. Any further ``conv_ids`` are
+    reported as conversations without turns.
     """
+    repairs = repairs.withColumn("turns", F.expr("IF(repaired_sha256 IS NULL, turns, NULL)"))
     if conv_ids is not None:
         repairs = union_by_name([repairs, conv_ids.select("conv_id").distinct()])
 
     def report(segments: Rows) -> Rows:
         for conv_id, own in groupby(segments, itemgetter("conv_id")):
-            counts, audits, digest, separator = Counter(), [], hashlib.sha256(), ""
+            counts, audits, known = Counter(), [], None
+            digest, separator = hashlib.sha256(), b""
             for segment in filter(itemgetter("audit"), own):
                 counts.update({name: segment[name] for name in COUNTS})
                 audits.append(segment["audit"])
-                for turn in segment["turns"]:
-                    digest.update(f"{separator}{turn['role']}:{turn['text']}".encode())
-                    separator = "\n"
-            texts = {"audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+                known = segment["repaired_sha256"]
+                if segment["turns"]:
+                    digest.update(separator + _lines(segment["turns"]))
+                    separator = b"\n"
+            texts = {"audit": "".join(audits), "repaired_sha256": known or digest.hexdigest()}
             yield {"conv_id": conv_id, **{name: counts[name] for name in COUNTS}, **texts}
 
     in_order = repairs.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return _map_rows(in_order, report, f"{_AUDITED}, repaired_sha256 string")
+    return _map_rows(in_order, report, _REPORT_SCHEMA)
+
+
+def _lines(turns: list[dict]) -> bytes:
+    return "\n".join(f"{turn['role']}:{turn['text']}" for turn in turns).encode()
 
 
 def _own_fault(text: Column) -> Column:
@@ -217,7 +228,9 @@ def _repair(segment: dict) -> dict:
     for a, b in pairwise(filter(None, [segment["previous"], *segment["turns"]])):
         counts["illegal"] += (a["role"][:1], b["role"][:1]) not in _LEGAL_NEIGHBOURS
         counts["gaps"] += a["turn"] is not None and max(b["turn"] - a["turn"] - 1, 0)
-    return {**segment, **{name: counts[name] for name in COUNTS}, "audit": audit, "turns": repaired}
+    digest = hashlib.sha256(_lines(repaired)).hexdigest() if segment["is_whole"] else None
+    outcome = {"audit": audit, "turns": repaired, "repaired_sha256": digest}
+    return {**segment, **{name: counts[name] for name in COUNTS}, **outcome}
 
 
 def _schema(rows: DataFrame, template: str) -> StructType:
