@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -33,6 +34,7 @@ _IN_TILE_SCHEMA = f"{_POINT}, group bigint, cell bigint, slice bigint"
 _FOUND_SCHEMA = "query_id bigint, salt bigint, vec_id bigint, score bigint"
 _ROWS_PER_STEP = 1024
 _SCORES_PER_STEP = 1 << 21
+_STRIPS_PER_HIT = 8
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -187,26 +189,52 @@ def _solve(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     rows = rows.sort_by("id")
     asked, vectors = matrix(queries["vector"]), matrix(rows["vector"])
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    # Doubles hold every partial sum exactly while the norms' product fits their 53 bits.
+    contenders = _without_spare_copies(ids, vectors, k)
+    ids, vectors = ids[contenders], vectors[contenders]
+    # A float holds every partial sum exactly while the norms' product fits its significand.
     largest = voronoi.norms(asked).max(initial=0) * voronoi.norms(vectors).max(initial=0)
-    exact = float if largest < 2**52 else object
+    exact = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
     asked, vectors = asked.astype(exact), vectors.astype(exact)
+    first_own = np.searchsorted(ids, query_ids)
+    own_rows = np.searchsorted(ids, query_ids, side="right") - first_own
 
     hits, step = [np.empty((3, 0), np.int64)], max(_SCORES_PER_STEP // max(len(ids), 1), 1)
     for start in range(0, len(asked) if len(ids) else 0, step):
-        scores = voronoi.products(asked[start : start + step], vectors)
-        is_own = query_ids[start : start + step, None] == ids
-        scores[is_own] = -np.inf
-        query, row = np.nonzero(_is_among_best(scores, min(k, len(ids))) & ~is_own)
+        some = slice(start, start + step)
+        scores = voronoi.products(asked[some], vectors)
+        owners = arrays.owners_of(arrays.offsets_of(own_rows[some]))
+        scores[owners, arrays.ranges(first_own[some], own_rows[some])] = -np.inf
+        query, row = _best_places(scores, min(k, len(ids)))
         hits.append([start + query, row, scores[query, row].astype(np.int64)])
     query, row, score = np.hstack(hits)
     columns = [query_ids[query], queries["salt"].to_numpy()[query], ids[row], score]
     return pa.table(columns, ["query_id", "salt", "vec_id", "score"])
 
 
-def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Marks the ``k`` highest scores of each row; of tied ones, the first."""
-    threshold = np.partition(scores, -k, axis=1)[:, [-k]]
-    is_above, is_tied = scores > threshold, scores == threshold
-    room = k - is_above.sum(axis=1, keepdims=True)
-    return is_above | (is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= room))
+def _without_spare_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows, which come by id, but for those that always lose the tie to ``k`` equal vectors.
+
+    Among 2k copies of which at most k share an id, k are left whichever id is the query's own.
+    """
+    offsets = np.arange(len(ids) + 1) * vectors.shape[1] * vectors.itemsize
+    coded = arrays.binary_array(vectors.ravel().view(np.uint8), offsets).dictionary_encode()
+    rows = pd.DataFrame({"vector": coded.indices.to_numpy(), "id": ids})
+    return rows.groupby(["vector", "id"]).head(k).groupby("vector").head(2 * k).index.to_numpy()
+
+
+def _best_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of each row's ``k`` highest finite scores; of tied ones, the first.
+
+    At least k scores reach the k-th highest maximum of a row's strips, and as a rule few more, so
+    only those are sorted.
+    """
+    width = scores.shape[1]
+    strips = np.arange(0, width, max(width // (_STRIPS_PER_HIT * k), 1))
+    least = np.sort(np.maximum.reduceat(scores, strips, axis=1))[:, [-k]]
+    row, column = np.divmod(np.flatnonzero(scores >= least), width)
+    values = scores[row, column]
+    order = np.argsort(-values, kind="stable")
+    order = order[np.argsort(row[order], kind="stable")]
+    best = order[arrays.ranges(0, np.bincount(row)) < k]
+    best = best[values[best] != -np.inf]
+    return row[best], column[best]
