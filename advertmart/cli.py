@@ -146,11 +146,14 @@ def watch(
     warehouse: str,
     checkpoint: str,
     every: str | None = None,
+    hold_damaged: bool = False,
     database: str | None = None,
 ) -> None:
     """Load each file that has landed since the last time."""
     loader = Loader.from_folder(Warehouse(spark, warehouse, database), data)
-    load_arriving_files(LandingStore(spark, landing), loader, checkpoint, every).awaitTermination()
+    store = LandingStore(spark, landing)
+    stream = load_arriving_files(store, loader, checkpoint, every, hold_damaged=hold_damaged)
+    stream.awaitTermination()
     _print_sizes(loader.warehouse)
 
 

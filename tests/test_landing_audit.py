@@ -1,12 +1,14 @@
 """Reports on landed files. All damage here is made up for the tests."""
 
 import random
+from types import SimpleNamespace
 
 from advertmart.cli import main
 from advertmart.jobs.landing_audit import audit_files, superseded_records
 from advertmart.schema import POSTING_FIELDS, URL
 from advertmart.sources.landing import LandingStore
 from advertmart.sources.warehouse import Warehouse
+from advertmart.streaming.landing import load_arriving_files
 from tests.support.audit_model import file_audits, lost_records
 from tests.support.tables import assert_rows, settings, write_files
 
@@ -54,6 +56,18 @@ def test_damaged_files_are_reported_and_held_back(spark, awkward_dir, tmp_path):
     assert_rows(loaded, [("ragged",), ("sound",)])
 
 
+def test_a_stream_loads_a_damaged_file_once_it_is_mended(spark, tmp_path):
+    def load_files(store, files, files_may_repeat):
+        lengths.append([file.length for file in files.collect()])
+
+    lengths, whole, loader = [], 'location\n"New York"', SimpleNamespace(load_files=load_files)
+    for text, expected in ((whole[:-3], []), (whole, [[len(whole)]])):
+        store = LandingStore(spark, write_files(tmp_path / "landing", {"a.csv": text}))
+        stream = load_arriving_files(store, loader, str(tmp_path / "progress"), hold_damaged=True)
+        stream.awaitTermination()
+        assert lengths == expected
+
+
 def test_records_that_the_last_file_does_not_repeat(spark, tmp_path):
     texts = {
         "a/1.csv": "job_url,location\nsame,N/A\nedited,York\ngone,York\ngone,York\n,Hull",
