@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from advertmart.filesystem import make_folder
 from advertmart.scratch import materialize, scratch_scope
-from advertmart.session import collect_at_most, run_together
+from advertmart.session import collect_at_most, many_files_per_task, run_together
 from advertmart.sources.files import MAX_FILES_PER_SCAN, last_byte, write_files
 from advertmart.sources.landing import LandingStore, folder_of
+from advertmart.sources.mounted import mounted_path
 
 log = logging.getLogger(__name__)
 
@@ -26,20 +27,25 @@ def upload_files(source: LandingStore, files: DataFrame, target: LandingStore) -
     spark = target.spark
     make_folder(spark, target.root)
     offered = files.withColumn("file_path", source.file_path())
-    wanted, held = run_together(
-        spark,
-        lambda: materialize(_fingerprints(source.contents(files))),
-        lambda: materialize(_fingerprints(_likely_copies(offered, target))),
-    )
-    lacking = wanted.join(held, ["file_path", "digest"], "left_anti")
-    lacking = materialize(lacking.join(offered, "file_path"))
-
-    def send(ending: str) -> None:
-        write_files(source.contents(lacking.where(F.col("ending") == ending)), target.root)
-
-    counts = dict(lacking.groupBy("ending").count().collect())
-    with scratch_scope(spark):
-        run_together(spark, *(partial(send, ending) for ending in counts))
+    with many_files_per_task(spark):
+        wanted, held = run_together(
+            spark,
+            lambda: materialize(_fingerprints(source.contents(files))),
+            lambda: materialize(_fingerprints(_likely_copies(offered, target))),
+        )
+        lacking = wanted.join(held, ["file_path", "digest"], "left_anti")
+        lacking = materialize(lacking.join(offered, "file_path"))
+        counts = dict(lacking.groupBy("ending").count().collect())
+
+        def send(group: DataFrame) -> None:
+            write_files(source.contents(group), target.root)
+
+        # A remote store takes a pass over the files for each last byte, so they go by that.
+        groups = [lacking.where(F.col("ending") == ending) for ending in counts]
+        if groups and mounted_path(spark, target.root):
+            groups = [lacking]
+        with scratch_scope(spark):
+            run_together(spark, *(partial(send, group) for group in groups))
     log.info("Sent %d files to %s", sum(counts.values()), target.root)
     return lacking.select("file_path")
 

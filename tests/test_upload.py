@@ -5,6 +5,8 @@ from hashlib import sha256
 import pytest
 
 from advertmart.cli import main
+from advertmart.filesystem import write_bytes
+from advertmart.jobs import upload
 from advertmart.jobs.upload import upload_files
 from advertmart.sources import files
 from advertmart.sources.landing import LandingStore
@@ -65,3 +67,32 @@ def test_no_file_is_written_outside_the_store(spark, tmp_path):
     contents = spark.sql("SELECT 'a/../../x' AS file_path, X'FF' AS content")
     with pytest.raises(ValueError, match="outside"):
         files.write_files(contents, str(tmp_path / "store"))
+
+
+def test_tasks_write_a_mounted_store_themselves(spark, tmp_path, mount, monkeypatch):
+    for step in ("move_files", "write_bytes"):
+        monkeypatch.setattr(files, step, lambda *_, **__: pytest.fail("done by the session"))
+    source = LandingStore(spark, write_files(tmp_path / "source", TEXTS))
+    target = LandingStore(spark, f"{mount}/store")
+    # This leaves a checksum of other bytes behind.
+    write_bytes(spark, f"{target.root}/a/2024/1/2/jobs.csv", b"stale")
+    assert sent_by(source, target) == set(TEXTS)
+    stored = target.contents(target.all_files()).selectExpr("file_path", "string(content)")
+    assert_rows(stored, TEXTS.items())
+
+
+def test_a_mounted_file_gets_the_checksums_that_hadoop_would_write(spark, tmp_path):
+    content = bytes(range(256)) * 5
+    write_bytes(spark, str(tmp_path / "theirs"), content)
+    ours = spark.sql("SELECT 'ours' AS file_path, :content AS content", {"content": content})
+    files.write_files(ours, str(tmp_path))
+    assert (tmp_path / ".ours.crc").read_bytes() == (tmp_path / ".theirs.crc").read_bytes()
+
+
+def test_a_remote_store_gets_the_same_bytes(spark, tmp_path, mount, monkeypatch):
+    for module in (files, upload):
+        monkeypatch.setattr(module, "mounted_path", lambda *_: None)
+    source = LandingStore(spark, write_files(tmp_path / "source", TEXTS))
+    assert sent_by(source, LandingStore(spark, f"{mount}/store")) == set(TEXTS)
+    for name, text in TEXTS.items():
+        assert (tmp_path / "store" / name).read_bytes() == text.encode()
