@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 _REQUESTS_AT_ONCE = 16
 _SEPARATOR = "\0"
 
+# For tables full of UUIDs, digests and prose. Snappy cannot shorten hexadecimal text at all.
+DENSE_CODEC = "zstd"
+
 
 class Entry(NamedTuple):
     """A file or folder. ``modified`` counts milliseconds from 1970."""
@@ -181,8 +184,9 @@ def own_staging() -> dict[str, str]:
     return {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
 
 
-def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    rows.write.options(**own_staging()).partitionBy(*partition_by).parquet(path, mode="append")
+def append_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
+    writer = rows.write.options(**own_staging(), **options)
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
 
 
 def has_no_checksum_name(path: str) -> bool:

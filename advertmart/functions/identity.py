@@ -1,9 +1,12 @@
 """Digests and UUIDs that depend on content alone, so that retries and reruns agree on them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGEST_LENGTH = 64
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_UUID_BYTES = 16
+_UUID_COLUMNS = ("unique_id", "date_uuid", "record_id", "row_id")
 
 
 def compact_key(text: Column) -> Column:
@@ -26,3 +29,42 @@ def content_uuid(*values: Column) -> Column:
     """A name-based UUID (RFC 9562, version 8) of the values. It is never null."""
     groups = "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
     return F.regexp_replace(row_digest(*values), groups, "$1-$2-8$3-8$4-$5")
+
+
+def key_digest(key: Column) -> Column:
+    """The 32 bytes of the SHA-256 of the text that a ``compact_key`` stands for."""
+    return F.unhex(F.when(F.octet_length(key) < _DIGEST_LENGTH, F.sha2(key, 256)).otherwise(key))
+
+
+def packed(key: Column) -> Column:
+    """Any text as bytes that ``unpacked`` turns back into it; a UUID takes 16 instead of 36.
+
+    Shuffles do not compress hexadecimal text. Other text of 16 bytes or more gets one byte added,
+    so the length tells the two kinds apart.
+    """
+    size, plain = F.octet_length(key), key.cast("binary")
+    return (
+        F.when(size < _UUID_BYTES, plain)
+        .when(key.rlike(_UUID), F.unhex(F.replace(key, F.lit("-"))))
+        .otherwise(F.concat(plain, F.lit(b"\0")))
+    )
+
+
+def unpacked(key: Column) -> Column:
+    """The text that was ``packed``."""
+    size, groups = F.length(key), "(.{8})(.{4})(.{4})(.{4})(.{12})"
+    return (
+        F.when(size < _UUID_BYTES, key.cast("string"))
+        .when(size == _UUID_BYTES, F.regexp_replace(F.lower(F.hex(key)), groups, "$1-$2-$3-$4-$5"))
+        .otherwise(key.substr(F.lit(1), size - 1).cast("string"))
+    )
+
+
+def with_packed_uuids(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of the warehouse's UUID columns that they have ``packed``."""
+    return rows.withColumns({c: packed(F.col(c)) for c in _UUID_COLUMNS if c in rows.columns})
+
+
+def with_unpacked_uuids(rows: DataFrame) -> DataFrame:
+    """Undo ``with_packed_uuids``."""
+    return rows.withColumns({c: unpacked(F.col(c)) for c in _UUID_COLUMNS if c in rows.columns})

@@ -11,12 +11,13 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import Enum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.filesystem import no_rows
-from advertmart.functions.identity import content_uuid
+from advertmart.filesystem import DENSE_CODEC, no_rows
+from advertmart.functions.identity import content_uuid, with_packed_uuids, with_unpacked_uuids
 from advertmart.jobs.reach import known_members, stored_fact_ids, stored_misfit_ids
 from advertmart.operators.geocoding import geocode
 from advertmart.operators.joins import union_by_name
@@ -25,18 +26,20 @@ from advertmart.operators.members import (
     first_seen,
     highest_ids,
     keyed_postings,
-    merge_members,
     number_members,
+    number_unknown,
     with_descriptions,
 )
+from advertmart.operators.ordering import COPIES_PER_CHUNK
 from advertmart.operators.star import (
+    POSTING_ROW,
     date_rows,
+    fact_ids,
     fact_rows,
-    resolve_keys,
     split_members,
     with_date_uuids,
-    with_measures,
     with_website_url,
+    without_derived_uuids,
 )
 from advertmart.operators.validation import accepted_postings, misfit_rows
 from advertmart.schema import (
@@ -46,6 +49,7 @@ from advertmart.schema import (
     FACT,
     LOCATION,
     POSTING_FIELDS,
+    TABLES,
     WEBSITE,
     Dimension,
 )
@@ -66,7 +70,14 @@ from advertmart.sources.warehouse import (
 log = logging.getLogger(__name__)
 
 _DELIVERY = "delivery"
-_KNOWN_SCHEMA = "dim_name string, member_key string, member_id bigint, date_uuid string"
+_KNOWN_SCHEMA = "dim_name string, member_key string, member_id bigint, own struct<date_uuid:string>"
+
+
+class _Delivered(NamedTuple):
+    """The ``keys``, with ``is_new``, of all that a load has for a table, and the ``new`` rows."""
+
+    keys: DataFrame
+    new: DataFrame
 
 
 class LoadKind(Enum):
@@ -152,7 +163,7 @@ class Loader:
         """Like ``load``, for rows that all fit, but leave the landing table as it is."""
         warehouse, summaries = self.warehouse, self.warehouse.prepare()
         accepted = accepted_postings(batch, warehouse.posting_schema())
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(warehouse.spark, DENSE_CODEC):
             facts = self._prepare_facts(accepted, next_load_kind(warehouse), summaries)
             _deliver(warehouse, name, {FACT: facts})
         warehouse.create_views()
@@ -182,7 +193,7 @@ class Loader:
         accepted = accepted_postings(batch, warehouse.posting_schema())
         undeclared = self._undeclared().items()
         typed = {c: F.col(f"`{c}`").try_cast(to) for c, to in undeclared if c in batch.columns}
-        with scratch_scope(spark):
+        with scratch_scope(spark, DENSE_CODEC):
             facts, misfits = run_together(
                 spark,
                 partial(self._prepare_facts, accepted, kind, summaries, delivery, fact_id),
@@ -205,10 +216,11 @@ class Loader:
         summaries: Mapping[Dimension, IdSummary],
         delivery: str | None = None,
         fact_id: Column | None = None,
-    ) -> DataFrame:
-        """Store the batch's new members, and return all its facts, checked, with ``is_new``."""
+    ) -> _Delivered:
+        """Store the batch's new members, and return its facts, the new ones whole and checked."""
         spark, columns = self.warehouse.spark, ["ingest_seq", *POSTING_FIELDS, delivery]
-        keyed = materialize(keyed_postings(accepted.select(*filter(None, columns))))
+        keyed = keyed_postings(accepted.select(*filter(None, columns)))
+        keyed = materialize(keyed.withColumn(POSTING_ROW, F.monotonically_increasing_id()))
         numbered, known = self._assign_ids(keyed, kind, summaries)
         members, highest = run_together(
             spark,
@@ -219,17 +231,18 @@ class Loader:
         lookups = {**members, DATE: with_date_uuids(members[DATE], known)}
         stored = no_rows(spark, "unique_id string")
         if fact_id is not None:
-            facts = with_measures(resolve_keys(keyed, lookups).withColumn("unique_id", fact_id))
+            ids = keyed.select(fact_id.alias("unique_id"), POSTING_ROW, F.lit(1).alias("copy"))
         else:
-            facts = fact_rows(keyed, lookups, delivery)
+            ids = fact_ids(keyed, delivery)
             if kind is LoadKind.INCREMENTAL:
                 stored = stored_fact_ids(self.warehouse, members[DATE])
         facts, *_ = run_together(
             spark,
-            partial(materialize, _with_is_new(facts, stored)),
+            partial(_delivered_facts, ids, stored, keyed, lookups),
             *(partial(self._add_members, d, members[d], accepted) for d in DIMENSIONS),
         )
-        self._check_keys(facts.where("is_new"), lookups, summaries)
+        if not facts.new.isEmpty():
+            self._check_keys(facts.new, lookups, summaries)
 
         notes = ((self.warehouse.members(d), summaries[d].raised(highest, d)) for d in DIMENSIONS)
         run_together(spark, *(partial(table.record, summary) for table, summary in notes))
@@ -238,19 +251,22 @@ class Loader:
     def _assign_ids(
         self, keyed: DataFrame, kind: LoadKind, summaries: Mapping[Dimension, IdSummary]
     ) -> tuple[DataFrame, DataFrame]:
-        """The batch's members with their ids, and the stored rows of those that are known."""
+        """The batch's members with their ids, and with what is stored of those that are known."""
         seen = first_seen(keyed, DIMENSIONS)
         if kind is LoadKind.FIRST:
             return number_members(seen), no_rows(keyed.sparkSession, _KNOWN_SCHEMA)
         seen = materialize(seen)
-        known = materialize(known_members(self.warehouse, seen))
+        matched = known_members(self.warehouse, seen, unknown_too=True)
+        matched = materialize(without_derived_uuids(matched))
         highest = dict(item for summary in summaries.values() for item in summary.highest.items())
-        return merge_members(seen, known, highest), known
+        return number_unknown(matched, highest), matched
 
     def _add_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
         new = members.where("is_new")
         if dimension == DESCRIPTION:
             new = with_descriptions(new, accepted)
+        if dimension == DATE:
+            new = self.warehouse.members(DATE).in_buckets(new)
         self.warehouse.append(dimension.table, self.with_attributes(dimension, new))
 
     def _check_keys(
@@ -298,12 +314,25 @@ def _file_batch(
     return batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
 
 
-def _prepare_misfits(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """The misfits, whole, with ``is_new``. A record is known by its origin and values."""
+def _delivered_facts(
+    ids: DataFrame, stored: DataFrame, keyed: DataFrame, members: Mapping[Dimension, DataFrame]
+) -> _Delivered:
+    """The ``fact_ids`` meet the ``stored`` ones alone, and only those that are new get a row."""
+    ids = materialize(_with_is_new(with_packed_uuids(ids), with_packed_uuids(stored).hint("merge")))
+    new, facts = ids.where("is_new"), no_rows(keyed.sparkSession, TABLES[FACT])
+    if copies := new.agg(F.max("copy")).first()[0]:
+        wanted = new.select("unique_id", POSTING_ROW)
+        facts = fact_rows(wanted, keyed, members, many_copies=copies > COPIES_PER_CHUNK)
+    return _Delivered(with_unpacked_uuids(ids), facts)
+
+
+def _prepare_misfits(warehouse: Warehouse, batch: DataFrame) -> _Delivered:
+    """The misfits, whole. A record is known by its origin and values."""
     origin = [_DELIVERY, "row_in_file"] if _DELIVERY in batch.columns else ["ingest_seq"]
     record_id = content_uuid(*(batch[name] for name in (*origin, *POSTING_FIELDS)))
     misfits = misfit_rows(batch, warehouse.posting_schema()).withColumn("record_id", record_id)
-    return materialize(_with_is_new(misfits, stored_misfit_ids(warehouse, batch)))
+    misfits = materialize(_with_is_new(misfits, stored_misfit_ids(warehouse, batch)))
+    return _Delivered(misfits, misfits.where("is_new"))
 
 
 def _with_is_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -311,14 +340,14 @@ def _with_is_new(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return rows.drop("is_new").join(known, stored_keys.columns, "left").fillna({"is_new": True})
 
 
-def _deliver(warehouse: Warehouse, name: str | None, tables: Mapping[str, DataFrame]) -> None:
+def _deliver(warehouse: Warehouse, name: str | None, tables: Mapping[str, _Delivered]) -> None:
     """Record that this load delivered all these rows, and only then store the new ones."""
     keys = union_by_name(
         rows.selectExpr(f"'{table}' AS table_name", f"{DELIVERED_KEYS[table]} AS row_id", "is_new")
-        for table, rows in tables.items()
+        for table, (rows, _) in tables.items()
     )
     _record_once(warehouse, name, keys)
-    appends = (partial(warehouse.append, t, rows.where("is_new")) for t, rows in tables.items())
+    appends = (partial(warehouse.append, t, rows.new) for t, rows in tables.items())
     run_together(warehouse.spark, *appends)
 
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.operators.joins import near_times_of, union_by_name
-from advertmart.operators.members import MEMBER
 from advertmart.schema import DATE, DIMENSIONS, FACT, Dimension
 from advertmart.session import run_together
 from advertmart.sources.warehouse import QUARANTINE, Warehouse
 
 
-def known_members(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
-    """Each stored row of the members in ``seen``, with its ``member_id`` and any ``date_uuid``.
+def known_members(warehouse: Warehouse, seen: DataFrame, unknown_too: bool = False) -> DataFrame:
+    """The stored members of ``seen``, with their lowest ``member_id`` and that row's ``date_uuid``.
+
+    With ``unknown_too`` the other members follow, without an id.
 
     Each dimension is read once, where it lies. A file of dates holds the times of one load, so
     Parquet statistics skip most of those.
@@ -29,10 +30,10 @@ def known_members(warehouse: Warehouse, seen: DataFrame) -> DataFrame:
         if dimension == DATE:
             times = own.selectExpr(f"CAST(member_key AS timestamp_ntz) AS {DATE.field}")
             is_near = near_times_of(times, DATE.field) | F.isnull(DATE.field)
-        return warehouse.members(dimension).matching(own, batch_rows, is_near)
+        return warehouse.members(dimension).lowest_matches(own, batch_rows, is_near)
 
     found = run_together(warehouse.spark, *(partial(look_up, d) for d in DIMENSIONS))
-    return union_by_name(found).select(*MEMBER, "member_id", "date_uuid")
+    return union_by_name(found).where(F.isnotnull("member_id") | unknown_too)
 
 
 def stored_fact_ids(warehouse: Warehouse, times: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advertmart.functions.identity import packed, unpacked
 from advertmart.operators.joins import stack, union_by_name
 from advertmart.schema import FACT, FOREIGN_KEYS, PRIMARY_KEYS
 
@@ -75,7 +76,8 @@ def verify_new_facts(facts: DataFrame, dimension_keys: DataFrame, unrepaired: bo
 
 
 def _raise_on_any(violations: DataFrame) -> None:
-    if examples := violations.orderBy(*_KEY).take(_EXAMPLES_IN_ERROR):
+    readable = violations.withColumn("key_value", unpacked(F.col("key_value")))
+    if examples := readable.orderBy(*_KEY).take(_EXAMPLES_IN_ERROR):
         raise KeyViolation(
             "; ".join(
                 f"key {row.key_value} of {row.table_name} is held by {row.holders} rows"
@@ -85,9 +87,13 @@ def _raise_on_any(violations: DataFrame) -> None:
 
 
 def _key_usage(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each key, the rows that hold it (``holders``) and the ``facts`` that point to it."""
+    """For each key, the rows that hold it (``holders``) and the ``facts`` that point to it.
+
+    The ``key_value`` is ``packed``.
+    """
     return (
         union_by_name([keys.withColumn("is_held", F.lit(True)), foreign_keys(facts)])
+        .withColumn("key_value", packed(F.col("key_value")))
         .groupBy(*_KEY)
         .agg(F.count("is_held").alias("holders"), F.expr("count_if(is_held IS NULL) AS facts"))
     )

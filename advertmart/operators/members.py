@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advertmart.functions.identity import compact_key, row_digest
+from advertmart.functions.identity import compact_key, key_digest, row_digest
 from advertmart.functions.text import string_array
 from advertmart.operators.joins import fits_broadcast, join_null_safe, stack, union_by_name
 from advertmart.operators.ordering import number_rows
@@ -35,11 +35,10 @@ def keyed_members(members: DataFrame) -> DataFrame:
 
 def as_members(dimension: Dimension, table: DataFrame) -> DataFrame:
     """Add ``dim_name``, ``member_key`` and ``member_id`` to the rows of one dimension's table."""
-    value = F.col(dimension.field).cast("string")
     return table.withColumns(
         {
             "dim_name": F.lit(dimension.table),
-            "member_key": compact_key(value) if dimension == DESCRIPTION else value,
+            "member_key": _member_key(dimension),
             "member_id": F.col(dimension.id_column),
         }
     )
@@ -50,6 +49,11 @@ def member_digest() -> Column:
     return F.unhex(row_digest(*map(F.col, MEMBER)))
 
 
+def value_digest(dimension: Dimension) -> Column:
+    """The ``member_digest`` of a row of one dimension's table, straight from its value."""
+    return F.unhex(row_digest(F.lit(dimension.table), _member_key(dimension)))
+
+
 def each_member(dimensions: Sequence[Dimension]) -> Column:
     """For ``select`` on ``keyed_postings``: a row for the posting's member of each dimension."""
     return stack(*MEMBER, {d.table: f"string({d.key_column})" for d in dimensions})
@@ -94,6 +98,17 @@ def merge_members(batch: DataFrame, stored: DataFrame, highest: Mapping[str, int
     return moved.withColumn("member_id", F.coalesce("stored_id", "member_id")).drop("stored_id")
 
 
+def number_unknown(matched: DataFrame, highest: Mapping[str, int]) -> DataFrame:
+    """Like ``merge_members``, for members that come with their stored ``member_id`` or with null.
+
+    Only the new ones are shuffled.
+    """
+    members = matched.select(*MEMBER, "first_seq", "member_id")
+    new = number_members(members.where("member_id IS NULL").drop("member_id"))
+    known = members.where("member_id IS NOT NULL").withColumn("is_new", F.lit(False))
+    return known.unionByName(_moved_above(new, highest))
+
+
 def with_values(members: DataFrame, postings: DataFrame) -> DataFrame:
     """Add ``member_value`` to members of the text dimensions."""
     plain = members.where(~_is_description()).withColumn("member_value", F.col("member_key"))
@@ -110,13 +125,14 @@ def with_descriptions(members: DataFrame, postings: DataFrame) -> DataFrame:
     """
     text = F.col(DESCRIPTION.field)
     if fits_broadcast(members):
-        return postings.select(F.col("ingest_seq").alias("first_seq"), text).join(
-            F.broadcast(members), "first_seq"
-        )
-    distinct = postings.groupBy(compact_key(text).alias(DESCRIPTION_KEY)).agg(
+        texts = postings.select(F.col("ingest_seq").alias("first_seq"), text)
+        found = texts.join(F.broadcast(members.drop(DESCRIPTION_KEY)), "first_seq")
+        return found.withColumn(DESCRIPTION_KEY, compact_key(text))
+    distinct = postings.groupBy(F.unhex(F.sha2(text, 256)).alias("_digest")).agg(
         F.first(text).alias(DESCRIPTION.field)
     )
-    return members.join(distinct.hint("merge"), DESCRIPTION_KEY, "left")
+    wanted = members.withColumn("_digest", key_digest(F.col(DESCRIPTION_KEY)))
+    return wanted.join(distinct.hint("merge"), "_digest", "left").drop("_digest")
 
 
 def lowest_ids(stored: DataFrame) -> DataFrame:
@@ -171,5 +187,10 @@ def _moved_above(members: DataFrame, highest: Mapping[str, int]) -> DataFrame:
     return members.withColumn("member_id", F.col("member_id") + F.coalesce(*offsets, F.lit(0)))
 
 
+def _member_key(dimension: Dimension) -> Column:
+    value = F.col(dimension.field).cast("string")
+    return compact_key(value) if dimension == DESCRIPTION else value
+
+
 def _is_description() -> Column:
     return F.col("dim_name") == DESCRIPTION.table

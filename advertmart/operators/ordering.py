@@ -15,7 +15,7 @@ from advertmart.scratch import materialize
 BLOCK = "_block"
 PLACE = "_place"
 
-_COPIES_PER_CHUNK = 50_000
+COPIES_PER_CHUNK = 50_000
 
 
 def sorted_blocks(
@@ -90,7 +90,7 @@ def last_per_key(
 
 
 def repeat_rows(
-    rows: DataFrame, times: str, name: str, key: str, chunk_size: int = _COPIES_PER_CHUNK
+    rows: DataFrame, times: str, name: str, key: str, chunk_size: int = COPIES_PER_CHUNK
 ) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies in ``name``.
 

@@ -6,15 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advertmart.functions.dates import calendar_flags, calendar_parts, date_uuid, format_time
-from advertmart.functions.identity import content_uuid, row_digest
+from advertmart.functions.identity import (
+    content_uuid,
+    key_digest,
+    row_digest,
+    with_packed_uuids,
+    with_unpacked_uuids,
+)
 from advertmart.functions.salary import employment_flags, salary_bounds
 from advertmart.operators.joins import join_null_safe, stack, union_by_name
 from advertmart.operators.ordering import repeat_rows
-from advertmart.schema import DATE, DIMENSIONS, FACT, POSTING, TABLES, TEXT_DIMENSIONS, Dimension
-from advertmart.scratch import materialize_split
+from advertmart.schema import (
+    COMPANY,
+    DATE,
+    DESCRIPTION,
+    DIMENSIONS,
+    FACT,
+    LOCATION,
+    POSTING,
+    TABLES,
+    TEXT_DIMENSIONS,
+    TITLE,
+    URL,
+    WEBSITE,
+    Dimension,
+)
+from advertmart.scratch import materialize, materialize_split
 
 # Rows equal in all of these are copies of one sighting.
 _SIGHTING = (*(dimension.key_column for dimension in DIMENSIONS), "salary_range")
+# These have a member for every few postings. Broadcasting them batch after batch would pass much of
+# the warehouse through one process.
+_LARGE_DIMENSIONS = (DESCRIPTION, DATE, URL)
+# The texts that grow in number with the postings, by the width of what a listing takes from them.
+_VARIED_TEXTS = (DESCRIPTION, TITLE, COMPANY, URL)
+
+# Tells apart the rows of a written table of ``keyed_postings``.
+POSTING_ROW = "posting_row"
 
 
 def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -50,19 +78,24 @@ def with_website_url(rows: DataFrame, board_settings: DataFrame) -> DataFrame:
     return rows.join(board_settings.select("website_name", "website_url"), "website_name", "left")
 
 
+def without_derived_uuids(members: DataFrame) -> DataFrame:
+    """Replace the ``date_uuid`` of stored members by ``own``, null where the time implies it."""
+    is_stored_date = F.expr(f"dim_name = '{DATE.table}' AND member_id IS NOT NULL")
+    derived = date_uuid(F.col("member_key").try_cast("timestamp_ntz"))
+    own = F.when(is_stored_date & ~derived.eqNullSafe(F.col("date_uuid")), F.struct("date_uuid"))
+    return members.withColumn("own", own).drop("date_uuid")
+
+
 def with_date_uuids(times: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``date_uuid`` to date members: derived for a new time, as stored for a known one.
 
-    ``stored`` has members of any dimension, the dates among them with their ``date_uuid``.
+    ``stored`` has members of any dimension, each once and ``without_derived_uuids``.
     """
-    member = [DATE.id_column, DATE.field]
-    new = times.where("is_new").select(*member, date_uuid(F.col(DATE.field)).alias("date_uuid"))
-    known = (
-        stored.where(f"dim_name = '{DATE.table}' AND member_id IS NOT NULL")
-        .groupBy(F.col("member_key").cast("timestamp_ntz").alias(DATE.field))
-        .agg(F.min(F.struct("member_id", "date_uuid")).alias("lowest"))
+    known = stored.where(f"dim_name = '{DATE.table}' AND member_id IS NOT NULL").selectExpr(
+        f"member_id AS {DATE.id_column}", f"CAST(member_key AS timestamp_ntz) {DATE.field}", "own"
     )
-    return new.union(known.select("lowest.member_id", DATE.field, "lowest.date_uuid"))
+    new = times.where("is_new").select(DATE.id_column, DATE.field)
+    return union_by_name([new, known]).withColumn("date_uuid", _own_or_derived(F.col(DATE.field)))
 
 
 def resolve_keys(keyed: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -83,23 +116,60 @@ def sighting_digest() -> Column:
     return row_digest(*map(F.col, _SIGHTING))
 
 
-def fact_rows(
-    keyed: DataFrame, members: Mapping[Dimension, DataFrame], delivery: str | None = None
-) -> DataFrame:
-    """One fact for each of the ``keyed_postings``; the date members must have their UUIDs.
+def fact_ids(keyed: DataFrame, delivery: str | None = None) -> DataFrame:
+    """A ``unique_id`` for each of the ``keyed_postings``, with its sighting's ``POSTING_ROW``.
 
-    Copies of a sighting are counted, pass through the joins as one row and are then told apart by
-    a number. If the batch holds several deliveries that may repeat each other, name the column
-    that tells them apart: a sighting then counts as often as the delivery with most copies has it.
+    Copies of a sighting are counted and then told apart by a number, ``copy``. If the batch holds
+    several deliveries that may repeat each other, name the column that tells them apart: a sighting
+    then counts as often as the delivery with most copies has it.
     """
-    copies = F.count("*").alias("copies")
+    rows = keyed.withColumn("sighting", F.unhex(sighting_digest()))
+    copies, row = F.count("*").alias("copies"), F.min(POSTING_ROW).alias(POSTING_ROW)
     if delivery:
-        keyed = keyed.groupBy(*_SIGHTING, delivery).agg(copies)
+        rows = rows.groupBy("sighting", delivery).agg(copies, row)
         copies = F.max("copies").alias("copies")
-    sightings = keyed.groupBy(*_SIGHTING).agg(copies).withColumn("sighting", sighting_digest())
-    facts = repeat_rows(resolve_keys(sightings, members), "copies", "copy", key="sighting")
-    facts = facts.withColumn("unique_id", fact_id(F.col("sighting"), F.col("copy")))
-    return with_measures(facts).select(*TABLES[FACT].names)
+    sightings = rows.groupBy("sighting").agg(copies, row)
+    single = sightings.where("copies = 1").withColumnRenamed("copies", "copy")
+    repeated = repeat_rows(sightings.where("copies > 1"), "copies", "copy", key="sighting")
+    unique_id = fact_id(F.lower(F.hex("sighting")), F.col("copy")).alias("unique_id")
+    return single.unionByName(repeated).select(unique_id, POSTING_ROW, "copy")
+
+
+def fact_rows(
+    ids: DataFrame, keyed: DataFrame, members: Mapping[Dimension, DataFrame], many_copies: bool
+) -> DataFrame:
+    """The facts for ``packed`` ``fact_ids``, as a written table. Dates come ``with_date_uuids``.
+
+    With ``many_copies`` of one sighting, the join takes the shape in which tasks can share them.
+    """
+    keys = posting_keys(keyed, members).hint("merge")
+    facts = join_null_safe(ids, keys, [POSTING_ROW]) if many_copies else ids.join(keys, POSTING_ROW)
+    written = with_unpacked_uuids(materialize(facts.drop(POSTING_ROW)))
+    written = written.withColumn("date_uuid", _own_or_derived(F.col("time")))
+    return with_measures(written).select(*TABLES[FACT].names)
+
+
+def posting_keys(keyed: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Each ``POSTING_ROW`` with its seven ids, its salary, its ``time`` and that date's ``own``.
+
+    In one chain of joins every text would be shuffled again for each dimension before its own. So
+    the varied texts are looked up apart, with just the row number, and only their ids meet.
+    """
+
+    def look_up(dimensions: Sequence[Dimension], *carried: Column | str) -> DataFrame:
+        keys, lookups = keyed.select(POSTING_ROW, *carried, *(d.key_column for d in dimensions)), {}
+        for d in dimensions:
+            lookup = members[d].drop("date_uuid")
+            if d == DESCRIPTION:
+                digest = {d.key_column: key_digest(F.col(d.key_column))}
+                keys, lookup = keys.withColumns(digest), lookup.withColumns(digest)
+            lookups[d] = _never_broadcast_if_large(d, lookup)
+        return resolve_keys(keys, lookups)
+
+    rows = look_up((WEBSITE, LOCATION, DATE), "salary_range", F.col(DATE.field).alias("time"))
+    for dimension in _VARIED_TEXTS:
+        rows = rows.join(look_up([dimension]).hint("merge"), POSTING_ROW)
+    return rows
 
 
 def with_measures(facts: DataFrame) -> DataFrame:
@@ -109,17 +179,34 @@ def with_measures(facts: DataFrame) -> DataFrame:
 
 
 def denormalize(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every fact with the values that its ids point to; of the description, only its length."""
+    """Every fact with the values that its ids point to; of the description, only its length.
+
+    The varied texts are joined to the distinct combinations of their ids, and the facts then meet
+    all four in one shuffle instead of growing wider through four.
+    """
     columns = {
         "job_description": ["length(job_description) AS description_length"],
         "location": ["location", "latitude", "longitude"],
         "website_name": ["website_name", "website_url"],
     }
-    facts = tables[FACT]
-    for d in DIMENSIONS:
-        values = tables[d.table].selectExpr(d.id_column, *columns.get(d.field, [d.field]))
-        facts = facts.join(values, d.id_column, "left")
-    return facts
+    values = {
+        d: tables[d.table].selectExpr(d.id_column, *columns.get(d.field, [d.field]))
+        for d in DIMENSIONS
+    }
+
+    def with_values_of(dimensions: Sequence[Dimension], rows: DataFrame) -> DataFrame:
+        for d in dimensions:
+            rows = rows.join(_never_broadcast_if_large(d, values[d]), d.id_column, "left")
+        return rows
+
+    facts = with_packed_uuids(tables[FACT])
+    text_ids = [d.id_column for d in _VARIED_TEXTS]
+    texts = with_values_of(_VARIED_TEXTS, facts.select(text_ids).distinct())
+    facts = join_null_safe(with_values_of([DATE], facts), texts.hint("merge"), text_ids, "left")
+    facts = with_values_of((LOCATION, WEBSITE), facts)
+    names = [d.id_column for d in reversed(DIMENSIONS)]
+    names += (name for table in (tables[FACT], *values.values()) for name in table.columns)
+    return with_unpacked_uuids(facts).select(*dict.fromkeys(names))
 
 
 def member_usage(
@@ -141,3 +228,11 @@ def member_usage(
 def value_as_text(dimension: Dimension) -> Column:
     value = F.col(dimension.field)
     return format_time(value) if dimension == DATE else value
+
+
+def _own_or_derived(time: Column) -> Column:
+    return F.when(F.isnull("own"), date_uuid(time)).otherwise(F.col("own.date_uuid"))
+
+
+def _never_broadcast_if_large(dimension: Dimension, members: DataFrame) -> DataFrame:
+    return members.hint("merge") if dimension in _LARGE_DIMENSIONS else members

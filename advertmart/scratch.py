@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_ID = uuid.uuid4().hex
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
+_scope_codec: ContextVar[str | None] = ContextVar("scratch_scope_codec", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,22 +72,24 @@ def read_split(
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession, codec: str | None = None) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends.
 
     For jobs that store their result elsewhere, so that repeated loads leave nothing behind.
+    The tables are compressed with ``codec``, by default with that of the session.
     """
     own_folder = new_folder(spark, "scratch")
-    token = _scope_folder.set(own_folder)
+    token, codec_token = _scope_folder.set(own_folder), _scope_codec.set(codec)
     try:
         yield
     finally:
         _scope_folder.reset(token)
+        _scope_codec.reset(codec_token)
         file_system, location = hadoop_path(spark, own_folder)
         file_system.delete(location, True)
 
 
 def _write(rows: DataFrame, *partition_by: str) -> str:
     path = scratch_path(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=_scope_codec.get())
     return path

@@ -9,10 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from advertmart.filesystem import own_staging
+from advertmart.filesystem import DENSE_CODEC, own_staging
 
 
 @dataclass(frozen=True)
@@ -28,15 +28,16 @@ class BucketedFolder:
         with self._in_catalog() as name:
             return self.spark.table(name)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add at most one file to each bucket."""
+    def append(self, rows: DataFrame, value: Column) -> None:
+        """Add at most one file to each bucket. ``column`` gets its ``value`` after the shuffle."""
+        dealt = rows.repartition(self.buckets, value).withColumn(self.column, value)
         with self._in_catalog() as name:
-            rows.to(self.schema).repartition(self.buckets, self.column).write.insertInto(name)
+            dealt.to(self.schema).write.insertInto(name)
 
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
         name = f"advertmart_{uuid.uuid4().hex}"
-        options = {**own_staging(), "__globPaths__": "false"}
+        options = {**own_staging(), "__globPaths__": "false", "compression": DENSE_CODEC}
         columns = (f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
         self.spark.sql(
             f"""CREATE TABLE {name} ({", ".join(columns)}) USING parquet

@@ -17,7 +17,13 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from advertmart.filesystem import exists, no_rows, read_note, read_or_empty, write_note
 from advertmart.operators.joins import BROADCAST_ROWS, stack
-from advertmart.operators.members import MEMBER, MEMBER_DIGEST, as_members, member_digest
+from advertmart.operators.members import (
+    MEMBER,
+    MEMBER_DIGEST,
+    as_members,
+    member_digest,
+    value_digest,
+)
 from advertmart.schema import DIMENSIONS, PRIMARY_KEYS, Dimension
 from advertmart.session import run_together
 from advertmart.sources.buckets import BucketedFolder
@@ -46,6 +52,7 @@ class MemberTable:
 
     ``to_members`` adds ``dim_name``, ``member_key`` and ``member_id`` to its rows, and each of the
     ``key_columns`` should tell a dimension's rows apart. ``buckets`` matters only for a new table.
+    ``digest`` gives the digest of such a row.
     """
 
     spark: SparkSession
@@ -54,6 +61,7 @@ class MemberTable:
     buckets: int
     to_members: Callable[[DataFrame], DataFrame]
     key_columns: Sequence[str]
+    digest: Callable[[], Column] = member_digest
 
     @classmethod
     def of(
@@ -61,7 +69,8 @@ class MemberTable:
     ) -> "MemberTable":
         """A table that holds one dimension under that dimension's own column names."""
         keys = sorted({dimension.id_column, PRIMARY_KEYS[dimension.table]})
-        return cls(spark, path, schema, buckets, partial(as_members, dimension), keys)
+        to_members, digest = partial(as_members, dimension), partial(value_digest, dimension)
+        return cls(spark, path, schema, buckets, to_members, keys, digest)
 
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
@@ -84,8 +93,13 @@ class MemberTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add any rows. Unless ``record`` follows, the next ``summary`` examines the table."""
-        digested = self.to_members(rows.to(self.schema)).withColumn(MEMBER_DIGEST, member_digest())
-        self._bucketed().append(digested)
+        self._bucketed().append(self.to_members(rows.to(self.schema)), self.digest())
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt out as ``append`` needs them. Columns added now are never shuffled."""
+        note = read_note(self.spark, f"{self.path}/{_NOTE}") or {"buckets": self.buckets}
+        dealt = self.to_members(rows).repartition(note["buckets"], self.digest())
+        return dealt.select(*rows.columns)
 
     def matching(self, batch: DataFrame, batch_rows: int, among: Column | bool = True) -> DataFrame:
         """The ``member_id`` and keys of each stored row whose member is in ``batch``.
@@ -93,16 +107,18 @@ class MemberTable:
         ``batch`` holds at most ``batch_rows`` members, each once. Stored values are read only for
         the condition ``among``, which may rule out files that cannot match.
         """
-        stored, buckets = no_rows(self.spark, self._stored()), self.buckets
-        if self._exists():
-            folder = self._bucketed()
-            stored, buckets = folder.read(), folder.buckets
-        columns = sorted({MEMBER_DIGEST, "member_id", *self.key_columns})
-        keys = self.to_members(stored.where(F.lit(among))).select(*columns)
-        # A task holds its bucket's part of the batch in memory only while that is surely small.
-        strategy = "shuffle_hash" if batch_rows <= buckets * BROADCAST_ROWS else "merge"
-        wanted = batch.select(*MEMBER, member_digest().alias(MEMBER_DIGEST)).hint(strategy)
-        return keys.join(wanted, MEMBER_DIGEST).drop(MEMBER_DIGEST)
+        return self._joined(batch.select(*MEMBER), batch_rows, among, "inner")
+
+    def lowest_matches(self, batch: DataFrame, batch_rows: int, among: Column | bool) -> DataFrame:
+        """Like ``matching``, but each row of ``batch`` once: with its lowest stored id, or null."""
+        keys = F.struct(*dict.fromkeys(["member_id", *self.key_columns]))
+        return (
+            self._joined(batch, batch_rows, among, "right")
+            .withColumn(MEMBER_DIGEST, member_digest())
+            .groupBy(MEMBER_DIGEST, *batch.columns)
+            .agg(F.min(F.when(F.isnotnull("member_id"), keys)).alias("lowest"))
+            .select(*batch.columns, "lowest.*")
+        )
 
     def summary(self) -> IdSummary:
         """From the note, unless the files have changed since, as when a load stopped halfway."""
@@ -129,6 +145,20 @@ class MemberTable:
         """Rewrite the table with one file per bucket, and perhaps another number of them."""
         self._rewrite(buckets or self._note()["buckets"], self.summary())
 
+    def _joined(
+        self, batch: DataFrame, batch_rows: int, among: Column | bool, how: str
+    ) -> DataFrame:
+        stored, buckets = no_rows(self.spark, self._stored()), self.buckets
+        if self._exists():
+            folder = self._bucketed()
+            stored, buckets = folder.read(), folder.buckets
+        columns = sorted({MEMBER_DIGEST, "member_id", *self.key_columns})
+        keys = self.to_members(stored.where(F.lit(among))).select(*columns)
+        # A task holds its bucket's part of the batch in memory only while that is surely small.
+        strategy = "shuffle_hash" if batch_rows <= buckets * BROADCAST_ROWS else "merge"
+        is_same = F.col(MEMBER_DIGEST) == member_digest()
+        return keys.join(batch.hint(strategy), is_same, how).drop(MEMBER_DIGEST)
+
     def _examine(self, rows: DataFrame, at_least: Mapping[str, int] | None = None) -> IdSummary:
         """The summary of a table that holds ``rows``, and once held ids ``at_least`` so high."""
         key = stack("key_column", "key", {name: f"string({name})" for name in self.key_columns})

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from advertmart.filesystem import (
+    DENSE_CODEC,
     append_parquet,
     child_names,
     literal_path,
@@ -27,6 +28,7 @@ from advertmart.filesystem import (
     read_or_empty,
     write_note,
 )
+from advertmart.functions.identity import with_packed_uuids, with_unpacked_uuids
 from advertmart.operators.validation import UNREADABLE_TIME
 from advertmart.operators.views import LISTED_TABLES, ROLE_VIEWS, create_view, view_query
 from advertmart.schema import (
@@ -207,7 +209,8 @@ class Warehouse:
     def replace_landing(self, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
         """Store ``rows`` as the landing table, with any ``undeclared`` columns after its own."""
         schema = StructType([*POSTING, *(rows.schema[name] for name in undeclared)])
-        rows.to(schema).write.parquet(f"{self.path}/{LANDING}", mode="overwrite")
+        writer = rows.to(schema).write.mode("overwrite")
+        writer.parquet(f"{self.path}/{LANDING}", compression=DENSE_CODEC)
 
     def change_rows(self, changes: Mapping[str, RowChange]) -> None:
         """Rewrite just the files that hold affected rows, table by table in this order.
@@ -255,7 +258,8 @@ class Warehouse:
         return read_note(self.spark, f"{self.path}/_widths.json") or {}
 
     def _append_plain(self, name: str, rows: DataFrame, path: str) -> None:
-        append_parquet(rows.to(STORED_SCHEMAS[name]), path, *_FOLDER_COLUMNS.get(name, ()))
+        folders = _FOLDER_COLUMNS.get(name, ())
+        append_parquet(rows.to(STORED_SCHEMAS[name]), path, *folders, compression=DENSE_CODEC)
 
     def _replacement(self, name: str, change: RowChange) -> Replacement | None:
         files = change.affected.select("file").distinct().select(path_of(F.col("file")))
@@ -279,9 +283,9 @@ class Warehouse:
             return None
         tasks = math.ceil(sum(map(lengths.get, old_files)) / file_bytes)
         order = [*_FOLDER_COLUMNS.get(name, ()), *_MERGE_ORDER[name]]
-        rows = self._read_files(name, old_files).repartitionByRange(tasks, *order)
-        write = partial(self._append_plain, name, rows.sortWithinPartitions(order))
-        return Replacement(old_files, write)
+        rows = with_packed_uuids(self._read_files(name, old_files))
+        rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+        return Replacement(old_files, partial(self._append_plain, name, with_unpacked_uuids(rows)))
 
     def _read_files(self, name: str, files: Sequence[str]) -> DataFrame:
         table = f"{self.path}/{name}"
