@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,12 @@ _NO_ELEMENT = re.compile(
 # of the usual 1 MB holds several times this depth.
 MAX_TEXT_DEPTH = 2_000
 
+# As Python objects, pages take some ten times their bytes, so a task tidies only this many at once.
+HTML_BYTES_AT_ONCE = 512 << 10
+
+_TEXT = pa.string()
+_PAGE = pa.struct({"xml": _TEXT, "text": _TEXT, "hrefs": pa.list_(_TEXT), "fault": _TEXT})
+
 
 def depth_limit(paths: Iterable[str]) -> Column:
     """How deeply a page may nest for ``paths``; null unless one may test an element's text."""
@@ -43,16 +50,26 @@ def parse_page(html: Column, text_mode: Column, max_depth: Column, paths: Iterab
     """
     attributes = _attributes_in(paths)
 
-    def tidy(htmls: pa.Array, text_modes: pa.Array, max_depths: pa.Array) -> pa.Array:
-        text = pa.string()
-        fields = {"xml": text, "text": text, "hrefs": pa.list_(text), "fault": text}
-        columns = (column.to_pylist() for column in (htmls, text_modes, max_depths))
-        return pa.array(tidy_pages(zip(*columns), attributes), pa.struct(fields))
+    def tidy(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from tidy_in_slices(columns, attributes)
 
     schema = "xml string, text string, hrefs array<string>, fault string"
     return F.arrow_udf(tidy, schema)(html, text_mode, max_depth)
 
 
+def tidy_in_slices(columns: Sequence[pa.Array], attributes: set[str] | None) -> Iterator[pa.Array]:
+    """``tidy_pages`` over its three columns. A slice ends with the page that fills it."""
+    sizes = pc.binary_length(columns[0]).fill_null(0).to_pylist()
+    start = filled = 0
+    for end, size in enumerate(sizes, 1):
+        filled += size
+        if filled >= HTML_BYTES_AT_ONCE or end == len(sizes):
+            pages = zip(*(column[start:end].to_pylist() for column in columns))
+            yield pa.array(tidy_pages(pages, attributes), _PAGE)
+            start, filled = end, 0
+
+
 def first_matches(page: Column, paths: Sequence[str]) -> Column:
     """For each path the stamp of its first match in document order, or null if it has none.
 
