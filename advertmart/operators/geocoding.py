@@ -1,15 +1,17 @@
 """Coordinates for locations, from a gazetteer table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from advertmart.functions.geo import cells_in_reach, distance_km, grid_cell
 from advertmart.functions.text import words
 from advertmart.operators.joins import join_null_safe
 from advertmart.schema import COORDINATE
+from advertmart.scratch import materialize
 
 _PLACE = ("place_id", "latitude", "longitude")
 _PREFERENCE = "priority IS NULL, priority, place_id"
+_PLACES_PER_MASK = 64
 
 
 def usable_places(gazetteer: DataFrame) -> DataFrame:
@@ -59,8 +61,9 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
     """For every usable place, the adverts and distinct companies within ``radius_km`` of it.
 
     Adverts lie at gazetteer points, so distances are taken between points only, and only between
-    those in neighbouring grid cells. A company has at most one row per point, and these are brought
-    together before they fan out to the places in reach, so the fan-out is never shuffled.
+    those in neighbouring grid cells. Adverts are summed by point before they fan out to the places
+    in reach. The places that a company reaches are bits, in one mask for each patch of neighbouring
+    places, so no task holds a row for every company and place.
     """
     point = ["latitude", "longitude"]
     latitude, longitude = (F.col(name).cast("double") for name in point)
@@ -76,20 +79,41 @@ def count_near_places(adverts: DataFrame, gazetteer: DataFrame, radius_km: float
         places.withColumn("cell", F.explode(cells_in_reach(*own, radius_km)))
         .join(points, "cell")
         .where(distance_km(*own, latitude, longitude) <= radius_km)
-        .groupBy(*point)
-        .agg(F.collect_list("place_id").alias("place_ids"))
+        .select("place_id", *point)
     )
-    employers = geocode(adverts, gazetteer).groupBy("company_name", *point).count()
-    counts = (
-        join_null_safe(employers, in_reach, point, "left")
-        .repartition("company_name")
-        .select("company_name", "count", F.explode_outer("place_ids").alias("place_id"))
-        .groupBy("company_name", "place_id")
+    employers = geocode(adverts, gazetteer).dropna(subset=point).groupBy("company_name", *point)
+    employers = materialize(employers.count())
+    advert_counts = (
+        employers.groupBy(*point)
         .agg(F.sum("count").alias("count"))
+        .join(in_reach, point)
         .groupBy("place_id")
-        .agg(F.sum("count").alias("adverts"), F.count("company_name").alias("companies"))
+        .agg(F.sum("count").alias("adverts"))
     )
-    return places.select("place_id").join(counts, "place_id", "left").fillna(0)
+    bits = _place_bits(places.withColumn("cell", grid_cell(*own, 2 * radius_km)))
+    masks = in_reach.join(bits, "place_id").groupBy(*point, "patch")
+    company_counts = (
+        join_null_safe(employers, masks.agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")), point)
+        .where("company_name IS NOT NULL")
+        .groupBy("company_name", "patch")
+        .agg(F.bit_or("mask").alias("mask"))
+        .select("patch", "mask", F.explode(F.lit(list(range(_PLACES_PER_MASK)))).alias("bit"))
+        .where("bit_get(mask, bit) = 1")
+        .groupBy("patch", "bit")
+        .agg(F.count("*").alias("companies"))
+        .join(bits, ["patch", "bit"])
+    )
+    counts = places.join(advert_counts, "place_id", "left").join(company_counts, "place_id", "left")
+    return counts.select("place_id", "adverts", "companies").fillna(0)
+
+
+def _place_bits(places: DataFrame) -> DataFrame:
+    """Each place's ``bit`` in a ``patch`` of places of one ``cell``, named by its lowest id."""
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("place_id")) - 1
+    ranked = places.groupBy("place_id").agg(F.min("cell").alias("cell")).withColumn("rank", rank)
+    patch = Window.partitionBy("cell", F.expr(f"rank div {_PLACES_PER_MASK}"))
+    bit = F.col("rank") % _PLACES_PER_MASK
+    return ranked.select("place_id", F.min("place_id").over(patch).alias("patch"), bit.alias("bit"))
 
 
 def _preferred_places(gazetteer: DataFrame, name: Column) -> DataFrame:
