@@ -18,6 +18,12 @@ _SEPARATOR = "\0"
 
 # For tables full of UUIDs, digests and prose. Snappy cannot shorten hexadecimal text at all.
 DENSE_CODEC = "zstd"
+# Parquet writes repeats out in full once the dictionary of a row group is full. These options give
+# it room for the distinct texts of all the group's rows.
+WHOLE_DICTIONARIES = {
+    "parquet.dictionary.page.size": str(32 << 20),
+    "parquet.block.row.count.limit": "100000",
+}
 
 
 class Entry(NamedTuple):

@@ -262,11 +262,11 @@ class Loader:
         return number_unknown(matched, highest), matched
 
     def _add_members(self, dimension: Dimension, members: DataFrame, accepted: DataFrame) -> None:
-        new = members.where("is_new")
+        new, table = members.where("is_new"), self.warehouse.members(dimension)
         if dimension == DESCRIPTION:
-            new = with_descriptions(new, accepted)
+            new = with_descriptions(new, accepted, table.bucket_count())
         if dimension == DATE:
-            new = self.warehouse.members(DATE).in_buckets(new)
+            new = table.in_buckets(new)
         self.warehouse.append(dimension.table, self.with_attributes(dimension, new))
 
     def _check_keys(

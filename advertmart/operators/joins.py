@@ -44,6 +44,23 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
+def rows_numbered(rows: DataFrame, column: str, numbers: DataFrame) -> DataFrame | None:
+    """Exactly the ``rows`` whose integer ``column`` is among ``numbers``, without shuffling them.
+
+    Each 64 neighbouring numbers share a bit mask, and the masks are broadcast. Returns None if
+    there are more than ``BROADCAST_HASHES`` of them.
+    """
+    masks = (
+        numbers.toDF("_number")
+        .groupBy(F.shiftright("_number", 6).alias("_block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(_number & 63))) AS _mask"))
+    )
+    if masks.count() > BROADCAST_HASHES:
+        return None
+    is_set = f"shiftright(`{column}`, 6) = _block AND getbit(_mask, int(`{column}` & 63)) = 1"
+    return rows.join(F.broadcast(masks), F.expr(is_set), "left_semi")
+
+
 def near_times_of(rows: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
     """True at least where the wall-clock time ``column`` is within ``margin`` of one in ``rows``.
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from advertmart.functions.identity import compact_key, key_digest, row_digest
 from advertmart.functions.text import string_array
-from advertmart.operators.joins import fits_broadcast, join_null_safe, stack, union_by_name
+from advertmart.operators.joins import (
+    fits_broadcast,
+    join_null_safe,
+    rows_numbered,
+    stack,
+    union_by_name,
+)
 from advertmart.operators.ordering import number_rows
 from advertmart.schema import DESCRIPTION, DESCRIPTION_KEY, DIMENSIONS, TEXT_DIMENSIONS, Dimension
 
@@ -51,7 +57,7 @@ def member_digest() -> Column:
 
 def value_digest(dimension: Dimension) -> Column:
     """The ``member_digest`` of a row of one dimension's table, straight from its value."""
-    return F.unhex(row_digest(F.lit(dimension.table), _member_key(dimension)))
+    return _digest_of(dimension, _member_key(dimension))
 
 
 def each_member(dimensions: Sequence[Dimension]) -> Column:
@@ -117,17 +123,28 @@ def with_values(members: DataFrame, postings: DataFrame) -> DataFrame:
     return plain.unionByName(with_descriptions(keys, postings).withColumnsRenamed(names))
 
 
-def with_descriptions(members: DataFrame, postings: DataFrame) -> DataFrame:
+def with_descriptions(
+    members: DataFrame, postings: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Add each member's description from ``postings``.
 
     Few members are sent to the postings that had them first, and no text moves. For many, each task
     passes on one copy of each text. Texts are never broadcast, however well they compress.
+
+    Given the dimension's number of ``buckets``, many members instead meet the texts of their first
+    postings in those, if ``rows_numbered`` can pick them. They are then stored without a shuffle.
     """
     text = F.col(DESCRIPTION.field)
     if fits_broadcast(members):
         texts = postings.select(F.col("ingest_seq").alias("first_seq"), text)
         found = texts.join(F.broadcast(members.drop(DESCRIPTION_KEY)), "first_seq")
         return found.withColumn(DESCRIPTION_KEY, compact_key(text))
+    if buckets and (firsts := rows_numbered(postings, "ingest_seq", members.select("first_seq"))):
+        of_text, of_key = value_digest(DESCRIPTION), _digest_of(DESCRIPTION, F.col(DESCRIPTION_KEY))
+        texts = firsts.select(text).repartition(buckets, of_text)
+        # Spark would pick its own number of partitions if both sides ended in their shuffle.
+        wanted = members.repartition(buckets, of_key).withColumn("_digest", of_key)
+        return texts.join(wanted.hint("merge"), of_text == F.col("_digest")).drop("_digest")
     distinct = postings.groupBy(F.unhex(F.sha2(text, 256)).alias("_digest")).agg(
         F.first(text).alias(DESCRIPTION.field)
     )
@@ -192,5 +209,9 @@ def _member_key(dimension: Dimension) -> Column:
     return compact_key(value) if dimension == DESCRIPTION else value
 
 
+def _digest_of(dimension: Dimension, member_key: Column) -> Column:
+    return F.unhex(row_digest(F.lit(dimension.table), member_key))
+
+
 def _is_description() -> Column:
     return F.col("dim_name") == DESCRIPTION.table

@@ -12,11 +12,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advertmart.filesystem import hadoop_path, literal_path, read_or_empty
+from advertmart.filesystem import WHOLE_DICTIONARIES, hadoop_path, literal_path, read_or_empty
 from advertmart.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Version 2 stores rising numbers, and texts that begin alike, as differences.
+_DENSE_ENCODINGS = {**WHOLE_DICTIONARIES, "parquet.writer.version": "v2"}
+
 _RUN_ID = uuid.uuid4().hex
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope_folder", default=None)
 _scope_codec: ContextVar[str | None] = ContextVar("scratch_scope_codec", default=None)
@@ -76,7 +79,7 @@ def scratch_scope(spark: SparkSession, codec: str | None = None) -> Iterator[Non
     """Remove the scratch tables made inside the block when it ends.
 
     For jobs that store their result elsewhere, so that repeated loads leave nothing behind.
-    The tables are compressed with ``codec``, by default with that of the session.
+    Given a ``codec``, the tables are encoded densely and compressed with it.
     """
     own_folder = new_folder(spark, "scratch")
     token, codec_token = _scope_folder.set(own_folder), _scope_codec.set(codec)
@@ -90,6 +93,7 @@ def scratch_scope(spark: SparkSession, codec: str | None = None) -> Iterator[Non
 
 
 def _write(rows: DataFrame, *partition_by: str) -> str:
-    path = scratch_path(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path, compression=_scope_codec.get())
+    path, codec = scratch_path(rows.sparkSession), _scope_codec.get()
+    options = _DENSE_ENCODINGS if codec else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path, compression=codec)
     return path

@@ -95,10 +95,13 @@ class MemberTable:
         """Add any rows. Unless ``record`` follows, the next ``summary`` examines the table."""
         self._bucketed().append(self.to_members(rows.to(self.schema)), self.digest())
 
+    def bucket_count(self) -> int:
+        """How many buckets the table has, or will have once it is stored."""
+        return (read_note(self.spark, f"{self.path}/{_NOTE}") or {}).get("buckets", self.buckets)
+
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         """``rows`` dealt out as ``append`` needs them. Columns added now are never shuffled."""
-        note = read_note(self.spark, f"{self.path}/{_NOTE}") or {"buckets": self.buckets}
-        dealt = self.to_members(rows).repartition(note["buckets"], self.digest())
+        dealt = self.to_members(rows).repartition(self.bucket_count(), self.digest())
         return dealt.select(*rows.columns)
 
     def matching(self, batch: DataFrame, batch_rows: int, among: Column | bool = True) -> DataFrame:

@@ -9,10 +9,15 @@ def plan_of(rows) -> str:
 
 def exchanged_columns(rows) -> set[str]:
     """The columns that the plan shuffles or broadcasts."""
+    return set().union(*exchanges(rows))
+
+
+def exchanges(rows) -> list[set[str]]:
+    """The columns of each shuffle or broadcast in the plan."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     plan = explain(rows._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
 def shuffled_rows(rows) -> int:

@@ -2,7 +2,9 @@
 
 from advertmart.jobs.load import Loader
 from advertmart.sources import rewrites
+from advertmart.sources.buckets import BucketedFolder
 from tests.support.awkward import BOARDS, GAZETTEER
+from tests.support.plans import exchanges
 from tests.support.tables import frame, postings
 
 
@@ -16,6 +18,20 @@ def with_urls(spark, *urls):
     return postings(spark, *({"job_url": url} for url in urls))
 
 
+def member_exchanges(monkeypatch):
+    """By table, the ``exchanges`` of the latest append to each dimension from now on."""
+    moved, append = {}, BucketedFolder.append
+
+    def watched(folder, rows, value):
+        dealt = rows.repartition(folder.buckets, value).withColumn(folder.column, value)
+        # Spark drops a needless shuffle only below another step. This one stands in for the write.
+        moved[folder.path.rpartition("/")[2]] = exchanges(dealt.to(folder.schema).sample(0.5))
+        append(folder, rows, value)
+
+    monkeypatch.setattr(BucketedFolder, "append", watched)
+    return moved
+
+
 def stop_at_move(monkeypatch, is_due):
     """Move files one by one, and make up one failure at the first whose path ``is_due``."""
     move_files = rewrites.move_files
