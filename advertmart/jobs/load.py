@@ -236,11 +236,12 @@ class Loader:
             ids = fact_ids(keyed, delivery)
             if kind is LoadKind.INCREMENTAL:
                 stored = stored_fact_ids(self.warehouse, members[DATE])
-        facts, *_ = run_together(
+        ids, *_ = run_together(
             spark,
-            partial(_delivered_facts, ids, stored, keyed, lookups),
+            partial(_compared_ids, ids, stored),
             *(partial(self._add_members, d, members[d], accepted) for d in DIMENSIONS),
         )
+        facts = _delivered_facts(ids, keyed, lookups)
         if not facts.new.isEmpty():
             self._check_keys(facts.new, lookups, summaries)
 
@@ -314,11 +315,16 @@ def _file_batch(
     return batch.withColumn(_DELIVERY, delivery_of(F.col("file_path")))
 
 
+def _compared_ids(ids: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``fact_ids``, ``packed`` and with ``is_new``. They meet the ``stored`` ones alone."""
+    stored = with_packed_uuids(stored).hint("merge")
+    return materialize(_with_is_new(with_packed_uuids(ids), stored))
+
+
 def _delivered_facts(
-    ids: DataFrame, stored: DataFrame, keyed: DataFrame, members: Mapping[Dimension, DataFrame]
+    ids: DataFrame, keyed: DataFrame, members: Mapping[Dimension, DataFrame]
 ) -> _Delivered:
-    """The ``fact_ids`` meet the ``stored`` ones alone, and only those that are new get a row."""
-    ids = materialize(_with_is_new(with_packed_uuids(ids), with_packed_uuids(stored).hint("merge")))
+    """Of the ``_compared_ids`` only those that are new get a row."""
     new, facts = ids.where("is_new"), no_rows(keyed.sparkSession, TABLES[FACT])
     if copies := new.agg(F.max("copy")).first()[0]:
         wanted = new.select("unique_id", POSTING_ROW)

@@ -1,7 +1,8 @@
 """Primary and foreign key checks.
 
 Keys and the facts that point to them are counted in one aggregate rather than joined, so a key
-that most facts share is reduced inside each task.
+that most facts share is reduced inside each task. A verification first counts whole blocks of keys,
+which proves sound keys sound, and counts key by key only if a block is in doubt.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,10 @@ from advertmart.schema import FACT, FOREIGN_KEYS, PRIMARY_KEYS
 _KEY = ("table_name", "key_value")
 _BROKEN_PRIMARY = "(holders > 1 OR (holders > 0 AND key_value IS NULL))"
 _ORPHAN = "(holders = 0 AND key_value IS NOT NULL)"
+_NULL_BLOCK = "(block IS NULL AND text IS NULL)"
+_BROKEN_BLOCK = f"(holders > bit_count(held) OR {_NULL_BLOCK})"
+_ORPHAN_IN_BLOCK = f"(used & ~held != 0 AND NOT {_NULL_BLOCK})"
+_NUMBER = r"\A(0|[1-9][0-9]{0,17})\z"
 _EXAMPLES_IN_ERROR = 10
 
 
@@ -62,17 +67,25 @@ def foreign_key_report(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
 def verify_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raise ``KeyViolation`` unless all eight primary and seven foreign keys hold."""
-    usage = _key_usage(tables[FACT], primary_keys(tables))
-    _raise_on_any(usage.where(f"{_BROKEN_PRIMARY} OR {_ORPHAN}"))
+    facts, keys = tables[FACT], primary_keys(tables)
+    in_doubt = f"(holders > 0 AND {_BROKEN_BLOCK}) OR {_ORPHAN_IN_BLOCK}"
+    if _block_usage(facts, keys).where(in_doubt).count():
+        _raise_on_any(_key_usage(facts, keys).where(f"{_BROKEN_PRIMARY} OR {_ORPHAN}"))
 
 
 def verify_new_facts(facts: DataFrame, dimension_keys: DataFrame, unrepaired: bool = False) -> None:
     """Raise ``KeyViolation`` unless each fact has a key of its own and points to exactly one row of
     every dimension. In an ``unrepaired`` warehouse it may point to a null or shared key."""
-    usage = _key_usage(facts, dimension_keys.union(primary_keys({FACT: facts})))
-    must_be_sound = f"table_name = '{FACT}' OR (facts > 0 AND NOT {unrepaired})"
-    broken = "holders > 1 OR key_value IS NULL"
-    _raise_on_any(usage.where(f"(({must_be_sound}) AND ({broken})) OR {_ORPHAN}"))
+
+    def violation(is_used: str, is_broken: str, is_orphan: str) -> str:
+        must_be_sound = f"table_name = '{FACT}' OR ({is_used} AND NOT {unrepaired})"
+        return f"(({must_be_sound}) AND ({is_broken})) OR {is_orphan}"
+
+    keys = dimension_keys.union(primary_keys({FACT: facts}))
+    in_doubt = violation("used != 0", _BROKEN_BLOCK, _ORPHAN_IN_BLOCK)
+    if _block_usage(facts, keys).where(in_doubt).count():
+        is_wrong = violation("facts > 0", "holders > 1 OR key_value IS NULL", _ORPHAN)
+        _raise_on_any(_key_usage(facts, keys).where(is_wrong))
 
 
 def _raise_on_any(violations: DataFrame) -> None:
@@ -86,6 +99,28 @@ def _raise_on_any(violations: DataFrame) -> None:
         )
 
 
+def _block_usage(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each block of keys its ``holders``, and masks of those ``held`` and ``used`` by facts.
+
+    A ``block`` is 64 neighbouring numbers; any other key is a block by itself, as ``packed``
+    ``text``. Nothing points to a fact, so its key goes by a hash: a clash only puts it in doubt.
+    """
+    key, number, is_fact = F.col("key_value"), F.col("number"), F.col("table_name") == FACT
+    block = F.when(is_fact & key.isNotNull(), F.xxhash64(key)).otherwise(F.shiftright(number, 6))
+    text = F.when(~is_fact & number.isNull(), packed(key))
+    bit = "shiftleft(1L, int(ifnull(number, 0) & 63))"
+    return (
+        union_by_name([keys.withColumn("is_held", F.lit(True)), foreign_keys(facts)])
+        .withColumn("number", F.when(key.rlike(_NUMBER), key.cast("bigint")))
+        .groupBy("table_name", block.alias("block"), text.alias("text"))
+        .agg(
+            F.count("is_held").alias("holders"),
+            F.expr(f"bit_or(IF(is_held, {bit}, 0)) AS held"),
+            F.expr(f"bit_or(IF(is_held, 0, {bit})) AS used"),
+        )
+    )
+
+
 def _key_usage(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """For each key, the rows that hold it (``holders``) and the ``facts`` that point to it.
 
