@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 
 from advertmart.filesystem import (
     DENSE_CODEC,
+    WHOLE_DICTIONARIES,
     append_parquet,
     child_names,
     literal_path,
@@ -214,7 +215,7 @@ class Warehouse:
     def replace_landing(self, rows: DataFrame, undeclared: Sequence[str] = ()) -> None:
         """Store ``rows`` as the landing table, with any ``undeclared`` columns after its own."""
         schema = StructType([*POSTING, *(rows.schema[name] for name in undeclared)])
-        writer = rows.to(schema).write.mode("overwrite")
+        writer = rows.to(schema).write.mode("overwrite").options(**WHOLE_DICTIONARIES)
         writer.parquet(f"{self.path}/{LANDING}", compression=DENSE_CODEC)
 
     def change_rows(self, changes: Mapping[str, RowChange]) -> None:
