@@ -140,8 +140,9 @@ class Loader:
         earlier = (F.lit(self.warehouse.scan(name).count()) for name in (FACT, DELIVERIES))
         fact_id = content_uuid(*earlier, F.col("ingest_seq"))
         self._load(batch, fact_id=fact_id)
-        rows = batch.select("ingest_seq", fact_id.alias("unique_id"))
-        return rows.join(self.warehouse.scan(FACT), "unique_id")
+        rows = with_packed_uuids(batch.select("ingest_seq", fact_id.alias("unique_id")))
+        facts = with_packed_uuids(self.warehouse.scan(FACT))
+        return with_unpacked_uuids(rows.join(facts.hint("merge"), "unique_id"))
 
     def load_files(
         self,

@@ -75,7 +75,7 @@ def adopt_export(export: KeyExport, loader: Loader) -> None:
     """Fill the loader's empty warehouse from an export, keeping every row and id as it is."""
     warehouse = loader.warehouse
     warehouse.require_empty()
-    exported = export.tables()
+    exported = export.tables() | {DATE.table: warehouse.members(DATE).in_buckets(export.dates)}
     tables = {d.table: loader.with_attributes(d, exported[d.table]) for d in DIMENSIONS}
     run_together(warehouse.spark, *(partial(warehouse.append, *table) for table in tables.items()))
     warehouse.append(FACT, with_measures(export.facts))
